@@ -1,0 +1,100 @@
+"""The model interfaces that jobs call, and offline stand-ins for them.
+
+A model is given as a ``connect`` function. Each task calls it once, so clients, credentials and
+weights are set up on the executor and are never pickled. Under a quota, the function it returns is
+called from several threads.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import json
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
+from typing import Any
+
+import numpy as np
+
+Embed = Callable[[list[str]], Sequence[Sequence[float] | None]]
+Chat = Callable[[str | None, list[dict[str, str]]], str | Mapping[str, Any]]
+
+
+@dataclass(frozen=True)
+class EmbeddingModel:
+    """``connect()`` returns a function from texts to one vector of ``width``, or None, per text."""
+
+    connect: Callable[[], Embed]
+    width: int
+
+
+@dataclass(frozen=True)
+class ChatModel:
+    """``connect()`` returns a function from an engine name and messages to a JSON response."""
+
+    connect: Callable[[], Chat]
+
+
+class _TokenComponents(dict):
+    """Maps a token to its vector component, remembering a bounded number of tokens."""
+
+    MAX_TOKENS = 500_000
+
+    def __init__(self, width: int):
+        super().__init__()
+        self._width = width
+
+    def __missing__(self, token: bytes) -> int:
+        if len(self) >= self.MAX_TOKENS:
+            self.clear()
+        digest = hashlib.md5(token, usedforsecurity=False).digest()
+        self[token] = component = int.from_bytes(digest[:4]) % self._width
+        return component
+
+
+class HashingEmbedder:
+    """Feature hashing (Weinberger et al., 2009). It measures word overlap, not meaning.
+
+    The lower-cased text is split at ASCII white space. Each token counts towards the component
+    that the first 32 bits of its MD5 select, and the counts are scaled to unit length.
+    """
+
+    def __init__(self, width: int, max_chars: int | None = None):
+        self._width = width
+        self._max_chars = max_chars
+        self._components = _TokenComponents(width)
+
+    def __call__(self, texts: list[str]) -> list[np.ndarray | None]:
+        if None in texts:
+            raise ValueError("the request holds a null text")
+        if self._max_chars is not None and max(map(len, texts)) > self._max_chars:
+            raise ValueError(f"the request holds a text of over {self._max_chars} characters")
+        return [self._embed(text) for text in texts]
+
+    def _embed(self, text: str) -> np.ndarray | None:
+        tokens = text.lower().encode().split()
+        if not tokens:
+            return None
+        components = np.fromiter(map(self._components.__getitem__, tokens), np.intp, len(tokens))
+        counts = np.bincount(components, minlength=self._width)
+        return counts / np.sqrt(counts @ counts)
+
+
+def hashing_model(width: int = 768, max_chars: int | None = None) -> EmbeddingModel:
+    """The stand-in embedder. With ``max_chars`` it refuses long texts, as hosted models do."""
+    return EmbeddingModel(partial(HashingEmbedder, width, max_chars), width)
+
+
+class EchoChat:
+    """The stand-in chat model. It answers a user with the message count and their own words."""
+
+    def __call__(self, engine: str | None, messages: list[dict[str, str]]) -> str:
+        if messages[-1]["role"] != "user":
+            raise ValueError("the last message is not the user's")
+        reply = {"role": "assistant", "content": f"{len(messages)}: {messages[-1]['content']}"}
+        choice = {"index": 0, "finish_reason": "stop", "message": reply}
+        return json.dumps({"model": engine, "choices": [choice]}, ensure_ascii=False)
+
+
+HASHING_MODEL = hashing_model()
+ECHO_MODEL = ChatModel(EchoChat)

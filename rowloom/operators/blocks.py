@@ -1,0 +1,156 @@
+"""Bringing blocks of two vector tables together, so that one matrix product compares them.
+
+No row is ever made per pair: a kernel gets two blocks and returns only what it keeps.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from rowloom.functions.numeric import ceil_div
+from rowloom.operators.matrices import runs_of, to_lists, to_matrix
+from rowloom.operators.pinned import Pinned
+from rowloom.session import shuffle_partitions
+from rowloom.sources.tables import empty_frame
+
+Batches = Iterable[pa.RecordBatch]
+Kernel = Callable[[pa.RecordBatch, pa.RecordBatch], Batches]
+
+# With this many rows a side, a tile's arithmetic outweighs the cost of shuffling its rows.
+TILE_ROWS = 4096
+
+
+def block_join(
+    left: DataFrame,
+    right: Pinned,
+    kernel: Kernel,
+    schema: str,
+    *,
+    key: str | None = None,
+    combine: Callable[[Batches], Batches] = iter,
+) -> DataFrame:
+    """Run ``kernel`` so that each left row meets each right row, or those of its ``key``, once.
+
+    A small right side is broadcast and the left side is not shuffled; ``combine`` may then reduce a
+    task's whole output. Otherwise both sides go through ``tile_join``.
+    """
+    if not right.is_small:
+        return tile_join(left, right.frame, kernel, schema, key=key)
+    if not right.n_rows:
+        return empty_frame(left.sparkSession, schema)
+    shared = right.broadcast
+
+    def meet(batches: Batches) -> Iterator[pa.RecordBatch]:
+        partners = _split(_as_batch(shared.value), key)
+        for batch in batches:
+            for value, block in _split(batch, key).items():
+                if value in partners:
+                    yield from kernel(block, partners[value])
+
+    candidates = right.prune(left, key) if key else left
+    return candidates.mapInArrow(lambda batches: combine(meet(batches)), schema)
+
+
+def tile_join(
+    left: DataFrame,
+    right: DataFrame,
+    kernel: Kernel,
+    schema: str,
+    *,
+    key: str | None = None,
+    tile_rows: tuple[int, int] | None = None,
+) -> DataFrame:
+    """``block_join`` for two large sides, which are each read twice.
+
+    Each side, or each key's share of it, is cut into stripes of about ``tile_rows`` rows by a hash
+    of its first column. Two stripes make a tile, so a hot key becomes many groups of bounded size.
+    """
+    left_rows, right_rows = tile_rows or (TILE_ROWS, TILE_ROWS)
+    columns = left.columns, right.columns
+    if key:
+        stripes = _stripes_per_key(left, right, key, left_rows, right_rows).join_side
+        left, right = left.join(stripes, key), right.join(stripes, key)
+        n_left, n_right = F.col("_n_left"), F.col("_n_right")
+    else:
+        n_left = F.lit(max(1, math.ceil(left.count() / left_rows)))
+        n_right = F.lit(max(1, math.ceil(right.count() / right_rows)))
+    tile = [*([key] if key else []), "_left", "_right"]
+    # A fixed, generous count: tiles are heavy in arithmetic and must not be coalesced by size.
+    n_tasks = 4 * shuffle_partitions(left.sparkSession)
+    left = _replicate(left, columns[0][0], "_left", n_left, "_right", n_right)
+    right = _replicate(right, columns[1][0], "_right", n_right, "_left", n_left)
+    no_rows = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
+
+    def meet(left_tile: pa.Table, right_tile: pa.Table) -> pa.Table:
+        if not len(left_tile) or not len(right_tile):
+            return no_rows
+        blocks = _as_batch(left_tile.select(columns[0])), _as_batch(right_tile.select(columns[1]))
+        found = list(kernel(*blocks))
+        return pa.Table.from_batches(found) if found else no_rows
+
+    groups = [side.repartition(n_tasks, *tile).groupBy(*tile) for side in (left, right)]
+    return groups[0].cogroup(groups[1]).applyInArrow(meet, schema)
+
+
+def _stripes_per_key(
+    left: DataFrame, right: DataFrame, key: str, left_rows: int, right_rows: int
+) -> Pinned:
+    def stripes(side: DataFrame, rows: int, name: str) -> DataFrame:
+        return side.groupBy(key).agg(ceil_div(F.count("*"), rows).cast("int").alias(name))
+
+    both = stripes(left, left_rows, "_n_left").join(stripes(right, right_rows, "_n_right"), key)
+    return Pinned(both, row_bytes=64)
+
+
+def _replicate(
+    side: DataFrame, identity: str, own: str, n_own: Column, other: str, n_other: Column
+) -> DataFrame:
+    return side.select(
+        "*",
+        F.pmod(F.xxhash64(identity), n_own).cast("int").alias(own),
+        F.explode(F.sequence(F.lit(0), n_other - 1)).alias(other),
+    ).drop("_n_left", "_n_right")
+
+
+def _as_batch(table: pa.Table) -> pa.RecordBatch:
+    return table.combine_chunks().to_batches()[0]
+
+
+def _split(batch: pa.RecordBatch, key: str | None) -> dict[int | None, pa.RecordBatch]:
+    if key is None:
+        return {None: batch}
+    return {value: batch.take(rows) for value, rows in runs_of(batch[key].to_numpy()).items()}
+
+
+def add_up(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Add up ``(key, array)`` rows element by element, holding about one row per key."""
+    pending: list[pa.RecordBatch] = []
+    for batch in batches:
+        pending.append(batch)
+        if sum(map(len, pending)) >= 4 * len(pending[0]):
+            pending = [_summed(pending)]
+    if pending:
+        yield _summed(pending)
+
+
+def _summed(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    rows = pa.concat_batches(batches)
+    keys = rows.column(0).dictionary_encode()
+    values = to_matrix(rows.column(1))
+    width = values.shape[1]
+    cells = keys.indices.to_numpy()[:, None].astype(np.intp) * width + np.arange(width)
+    sums = np.bincount(cells.ravel(), values.ravel()).reshape(-1, width)
+    return pa.record_batch([keys.dictionary, to_lists(sums)], schema=rows.schema)
+
+
+def sum_arrays(partial_sums: DataFrame) -> DataFrame:
+    """Finish the sums that the tasks of an earlier stage began with ``add_up``."""
+    return partial_sums.repartition(partial_sums.columns[0]).mapInArrow(add_up, partial_sums.schema)

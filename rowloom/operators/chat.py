@@ -1,0 +1,110 @@
+"""Building message lists, sending them to a chat model and reading its responses."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Callable
+from functools import partial
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from rowloom.functions.json_values import integer_at, parse_object, string_at, type_at
+from rowloom.functions.reuse import computed_once
+from rowloom.models import ECHO_MODEL, ChatModel
+from rowloom.operators.requests import Quota, Service, call_service
+
+# The roles that chat models accept, and the prompt for conversations that bring none.
+ROLES = ("system", "user", "assistant")
+SYSTEM_PROMPT = "You are a helpful assistant."
+
+_FIRST_REPLY = "$.choices[0].message.content"
+
+
+def message(role: str, content: Column) -> Column:
+    return F.struct(F.lit(role).alias("role"), content.alias("content"))
+
+
+def is_sendable(messages: Column) -> Column:
+    """Whether there are messages and each has a known role and some content. Never null."""
+    sound = F.forall(messages, lambda one: one.role.isin(*ROLES) & one.content.isNotNull())
+    return F.coalesce((F.array_size(messages) > 0) & sound, F.lit(False))
+
+
+def assemble_conversations(turns: DataFrame, system_prompt: str = SYSTEM_PROMPT) -> DataFrame:
+    """Turn ``(conv_id, turn, role, text)`` rows into one ordered ``messages`` list each.
+
+    Incomplete turns and unknown roles drop, and copies of a turn collapse before the shuffle, so a
+    group holds no more than the one request that it becomes.
+    """
+    complete = turns.dropna(subset=["turn", "text"]).where(F.col("role").isin(*ROLES))
+    ordered = F.sort_array(F.collect_set(F.struct("turn", "role", "text")))
+    given = F.transform("turns", lambda turn: F.struct(turn.role, turn.text.alias("content")))
+    prompted = F.array_prepend(given, message("system", F.lit(system_prompt)))
+    messages = F.when(F.array_contains("turns.role", "system"), given).otherwise(prompted)
+    conversations = complete.groupBy("conv_id").agg(ordered.alias("turns"))
+    return conversations.select("conv_id", messages.alias("messages"))
+
+
+def _connect(model: ChatModel) -> Callable[[list[dict]], list[str]]:
+    chat = model.connect()
+
+    def complete(calls: list[dict]) -> list[str]:
+        responses = [chat(call["engine"], call["messages"]) for call in calls]
+        return [one if isinstance(one, str) else json.dumps(one) for one in responses]
+
+    return complete
+
+
+def complete_chats(
+    calls: DataFrame, *, model: ChatModel = ECHO_MODEL, quota: Quota | None = None
+) -> DataFrame:
+    """Send each row's ``engine`` and ``messages`` to the model, unless they are malformed.
+
+    ``messages`` gives way to ``sent`` and the whole ``response`` or the ``error``.
+    """
+    service = Service(
+        partial(_connect, model), "response", StringType(), partial(pa.array, type=pa.string())
+    )
+    checked = calls.withColumn("sent", is_sendable(F.col("messages")))
+    payload = F.when(F.col("sent"), F.struct("engine", "messages"))
+    completed = call_service(checked, payload, service, requests=1, quota=quota)
+    return completed.drop("messages", "request_id", "started_us")
+
+
+def with_replies(completed: DataFrame) -> DataFrame:
+    """Add ``reply`` and ``status`` (invalid, failed or ok) to stored ``complete_chats`` rows."""
+    parsed = completed.withColumn("_json", computed_once(parse_object(F.col("response"))))
+    replied = parsed.withColumn("reply", string_at(F.col("_json"), _FIRST_REPLY)).drop("_json")
+    status = F.when(~F.col("sent"), "invalid").when(F.col("reply").isNull(), "failed")
+    return replied.withColumn("status", status.otherwise("ok"))
+
+
+def read_responses(calls: DataFrame) -> DataFrame:
+    """Replace logged ``response`` text by its first reply, its token counts and a ``status``.
+
+    The status is 'no_response', 'bad_json', 'error', 'no_content' or 'ok', whichever applies first.
+    """
+    parsed = F.col("_json")
+    fields = {
+        "reply": string_at(parsed, _FIRST_REPLY),
+        "finish_reason": string_at(parsed, "$.choices[0].finish_reason"),
+        "error_code": string_at(parsed, "$.error.code"),
+        "prompt_tokens": integer_at(parsed, "$.usage.prompt_tokens"),
+        "completion_tokens": integer_at(parsed, "$.usage.completion_tokens"),
+    }
+    status = (
+        F.when(F.col("response").isNull(), "no_response")
+        .when(parsed.isNull(), "bad_json")
+        .when(type_at(parsed, "$.error") != "VOID", "error")
+        .when(F.col("reply").isNull(), "no_content")
+        .otherwise("ok")
+    )
+    return (
+        calls.withColumn("_json", computed_once(parse_object(F.col("response"))))
+        .withColumns(fields)
+        .withColumn("status", status)
+        .drop("_json", "response")
+    )

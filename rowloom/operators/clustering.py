@@ -1,0 +1,170 @@
+"""k-means for a number of centers that grows with the data.
+
+MLlib's KMeans holds all centers in one process and seeds them there, which stops working when
+there is a center for every few hundred rows. Here the centers are a table: they are seeded cell by
+cell on a sample, and then refined by Lloyd passes over all rows.
+"""
+
+from __future__ import annotations
+
+import logging
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rowloom.functions.arrays import total
+from rowloom.functions.numeric import floor_div
+from rowloom.operators.blocks import Batches, add_up, sum_arrays
+from rowloom.operators.leaves import LEAVES_PER_SHARD, Search, assign_leaves, shard_of
+from rowloom.operators.matrices import nearest_rows, to_lists, to_matrix, vector_bytes
+from rowloom.operators.ordering import with_ordinal
+from rowloom.operators.pinned import Pinned
+from rowloom.operators.sampling import sample_by_key
+from rowloom.sources.scratch import materialize
+
+log = logging.getLogger(__name__)
+
+SAMPLE_PER_CENTER = 64
+
+
+def fit_block(points: np.ndarray, weights: np.ndarray, k: int, steps: int = 12) -> np.ndarray:
+    """Up to ``k`` centers for one task's distinct, weighted points.
+
+    Lloyd's algorithm from a k-means++ start (Arthur and Vassilvitskii, 2007).
+    """
+    if len(points) <= k:
+        return points
+    random = np.random.default_rng(0)
+    shifted = points - points.mean(axis=0)
+    norms = np.square(shifted).sum(axis=1)
+    chosen, gaps, odds = [], np.inf, weights
+    for draw in random.random(k):
+        cumulative = np.cumsum(odds)
+        chosen.append(np.searchsorted(cumulative, draw * cumulative[-1]))
+        gaps = np.minimum(gaps, norms - shifted @ (2 * shifted[chosen[-1]]) + norms[chosen[-1]])
+        odds = weights * np.abs(gaps)
+    centers = points[chosen]
+    weighted = np.ascontiguousarray(points.T * weights)
+    for _ in range(steps):
+        nearest = nearest_rows(points, centers)
+        mass = np.bincount(nearest, weights, k)[:, None]
+        sums = np.column_stack([np.bincount(nearest, column, k) for column in weighted])
+        np.divide(sums, mass, out=centers, where=mass > 0)
+    return centers
+
+
+def seed_centers(
+    points: DataFrame, n_points: int, k: int, width: int, *, search: Search | None = None
+) -> Pinned:
+    """``k`` centers, numbered from 0, for ``n_points`` rows of ``(id, vector)``.
+
+    There are fewer only if there are fewer distinct vectors. Copies collapse before they are
+    shuffled, and the sample is widened for as long as they leave it too few distinct ones.
+    """
+    fraction = SAMPLE_PER_CENTER * k / max(n_points, 1)
+    while True:
+        sample = sample_by_key(points, "id", fraction, seed=f"centers-{k}").groupBy("vector")
+        distinct = sample.agg(F.min("id").alias("id"), F.count("*").alias("weight"))
+        centers = Pinned(_fit_cells(distinct, k, width, search), vector_bytes(width), max_rows=k)
+        if centers.n_rows == k or fraction >= 1:
+            return centers
+        fraction *= 4
+
+
+def _fit_cells(sample: DataFrame, k: int, width: int, search: Search | None) -> DataFrame:
+    """Fit each shard's centers in a task of its own, on an equal share of the sample.
+
+    The sample is ordered by a coarser clustering before it is cut. Shares are therefore compact,
+    and a dense region gets as many centers as its rows call for.
+    """
+    if k <= LEAVES_PER_SHARD:
+        cells = sample.withColumn("cell", F.lit(0))
+    else:
+        sample = materialize(sample, "sample")
+        n_sampled = sample.count()
+        k = min(k, n_sampled)
+        n_cells = math.ceil(k / LEAVES_PER_SHARD)
+        coarse = seed_centers(sample, n_sampled, n_cells, width, search=search)
+        placed = assign_leaves(sample, coarse, search=search)
+        numbered = with_ordinal(placed, ["leaf_id", F.col("vector")[0], "id"], keep=sample.columns)
+        leaf = floor_div(F.col("ordinal").cast("decimal(19,0)") * k, n_sampled)
+        cells = numbered.withColumn("cell", shard_of(leaf)).repartition(4 * n_cells, "cell")
+
+    def fit(cell: pa.Table) -> pa.Table:
+        cell = cell.sort_by("id")
+        first = cell["cell"][0].as_py() * LEAVES_PER_SHARD
+        vectors, weights = to_matrix(cell["vector"].combine_chunks()), cell["weight"].to_numpy()
+        centers = fit_block(vectors, weights, min(LEAVES_PER_SHARD, k - first))
+        ids = np.arange(first, first + len(centers), dtype=np.int32)
+        return pa.table({"id": ids, "vector": to_lists(centers)})
+
+    return cells.groupBy("cell").applyInArrow(fit, "id int, vector array<double>")
+
+
+def settle_centers(
+    points: DataFrame, centers: Pinned, width: int, *, tolerance: float = 0.01, max_passes: int = 50
+) -> Pinned:
+    """Refine centers until no leaf is empty and another pass would gain at most ``tolerance``.
+
+    Returns ``(id, vector, n_vectors, squared_error)``, measured against those very centers.
+    """
+    k, row_bytes = centers.n_rows, vector_bytes(width)
+    for number in range(max_passes):
+        leaves = Pinned(_measure_leaves(points, centers), 2 * row_bytes, max_rows=k).frame
+        totals = F.sum("squared_error"), F.sum("gain"), F.count_if(F.col("n_vectors") == 0)
+        error, gain, n_empty = leaves.agg(*totals).first()
+        log.info("Pass %d: error %s, possible gain %s, %d empty", number, error, gain, n_empty)
+        if not k or (not n_empty and gain <= tolerance * error):
+            return Pinned(leaves.drop("mean", "gain"), row_bytes, max_rows=k)
+        if n_empty:
+            moved = _revive_empty(leaves, assign_leaves(points, centers))
+        else:
+            moved = leaves.select("id", F.col("mean").alias("vector"))
+        centers = Pinned(moved, row_bytes, max_rows=k)
+    raise RuntimeError(f"The centers did not settle within {max_passes} passes")
+
+
+def _measure_leaves(points: DataFrame, centers: Pinned) -> DataFrame:
+    """One Lloyd pass. Each task sends on one row of sums per leaf, however large the leaf."""
+
+    def terms(assigned: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in assigned:
+            ones, distances = np.ones(len(batch)), batch["distance"].to_numpy()
+            rows = np.column_stack([ones, distances, to_matrix(batch["vector"])])
+            yield pa.record_batch([batch["leaf_id"], to_lists(rows)], ["id", "sums"])
+
+    partial_sums = assign_leaves(
+        points.select("id", "vector"),
+        centers,
+        then=lambda assigned: add_up(terms(assigned)),
+        schema="id int, sums array<double>",
+    )
+    sums = F.col("sums")
+    mean = F.transform(F.slice(sums, 3, F.array_size("vector")), lambda value: value / sums[0])
+    move = total(F.zip_with("mean", "vector", lambda a, b: (a - b) * (a - b)))
+    return (
+        centers.frame.join(sum_arrays(partial_sums), "id", "left")
+        .withColumn("mean", mean)
+        .select(
+            "id",
+            "vector",
+            F.coalesce(sums[0].cast("bigint"), F.lit(0)).alias("n_vectors"),
+            sums[1].alias("squared_error"),
+            "mean",
+            (sums[0] * move).alias("gain"),
+        )
+    )
+
+
+def _revive_empty(leaves: DataFrame, assigned: DataFrame) -> DataFrame:
+    """Move each empty leaf's center onto one of the vectors that lie farthest from any center."""
+    is_empty = F.col("n_vectors") == 0
+    vacant = with_ordinal(leaves.where(is_empty).select("id"), ["id"])
+    distinct = assigned.groupBy("vector").agg(F.max("distance").alias("distance"))
+    farthest = with_ordinal(distinct, [F.desc("distance"), "vector"], keep=["vector"])
+    revived = vacant.join(farthest, "ordinal").select("id", F.col("vector").cast("array<double>"))
+    return leaves.where(~is_empty).select("id", "vector").unionByName(revived)

@@ -1,0 +1,69 @@
+"""Embedding a text column with a replaceable model."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
+
+from rowloom.models import HASHING_MODEL, Embed, EmbeddingModel
+from rowloom.operators.requests import FixedRequests, Quota, Service, call_service
+
+# Hosted embedding models commonly take no more than this in one request.
+TEXTS_PER_REQUEST = 5
+
+
+def _checked(values: Sequence[float] | None, width: int) -> np.ndarray | None:
+    if values is None:
+        return None
+    vector = np.asarray(values, dtype=np.float32)
+    if vector.shape != (width,):
+        raise ValueError(f"got a vector of shape {vector.shape} from a model of width {width}")
+    if not np.isfinite(vector).all():
+        raise ValueError("got a vector with a component that is not finite")
+    return vector
+
+
+def _connect_checked(model: EmbeddingModel) -> Embed:
+    embed = model.connect()
+    return lambda texts: [_checked(values, model.width) for values in embed(texts)]
+
+
+def _vectors_to_arrow(vectors: list[np.ndarray | None]) -> pa.Array:
+    missing = [vector is None for vector in vectors]
+    offsets = np.cumsum([0, *(0 if vector is None else len(vector) for vector in vectors)])
+    values = np.concatenate([np.empty(0, np.float32), *(v for v in vectors if v is not None)])
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values, mask=pa.array(missing))
+
+
+def embed_texts(
+    frame: DataFrame,
+    text: str = "text",
+    *,
+    model: EmbeddingModel = HASHING_MODEL,
+    requests: int | FixedRequests = TEXTS_PER_REQUEST,
+    quota: Quota | None = None,
+) -> DataFrame:
+    """Add ``vector`` and ``status`` to every row, besides the columns of ``call_service``.
+
+    The status is 'failed' for all rows of a failed request, 'empty' for other texts without a
+    vector, and otherwise 'ok'. Null texts are sent only as members of ``FixedRequests``.
+    """
+    connect = partial(_connect_checked, model)
+    service = Service(connect, "vector", ArrayType(FloatType()), _vectors_to_arrow)
+    status = (
+        F.when(F.col("error").isNotNull(), "failed")
+        .when(F.col("vector").isNull(), "empty")
+        .otherwise("ok")
+    )
+    return call_service(frame, F.col(text), service, requests, quota).withColumn("status", status)
+
+
+def successful(embedded: DataFrame) -> DataFrame:
+    """The rows of ``embed_texts`` that got a vector."""
+    return embedded.where(F.col("vector").isNotNull())

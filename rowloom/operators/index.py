@@ -1,0 +1,283 @@
+"""Stored approximate indexes for dot-product search: partition, compress, shortlist, rescore.
+
+An index is a versioned table of ``(id, vector, leaf_id, distance, codes, shard)`` and any further
+columns of its records, clustered by leaf, with its centers and codebooks attached. It is published
+last, so a stopped build leaves nothing that can be opened.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import asdict, dataclass
+from functools import partial
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rowloom.functions.arrays import dot
+from rowloom.functions.numeric import floor_div
+from rowloom.functions.vectors import is_usable, rejection_reason
+from rowloom.operators.blocks import Batches, block_join
+from rowloom.operators.clustering import seed_centers, settle_centers
+from rowloom.operators.leaves import (
+    FINE_DECIMALS,
+    LEAVES_PER_SHARD,
+    Search,
+    assign_leaves,
+    leaf_scanner,
+    probe_leaves,
+    shard_of,
+)
+from rowloom.operators.matrices import to_matrix, vector_bytes
+from rowloom.operators.neighbors import approximate_search
+from rowloom.operators.ordering import latest_per_key
+from rowloom.operators.pinned import Pinned
+from rowloom.operators.quantization import (
+    Codebooks,
+    codebooks_from_frame,
+    codebooks_to_frame,
+    pack_codes,
+    train_codebooks,
+    unpack_codes,
+)
+from rowloom.operators.scoring import DOT, Ranking, rank_hits
+from rowloom.operators.search import HIT_BYTES, exact_search, hit_schema
+from rowloom.session import concurrently
+from rowloom.sources.scratch import materialize, scratch_scope
+from rowloom.sources.versioned import Catalog, VersionedTable
+
+LEAF_SIZE = 500
+# So many neighboring leaves are always written to the same file, unless they outgrow it.
+_LEAVES_KEPT_TOGETHER = 8
+
+
+@dataclass(frozen=True)
+class SearchSettings:
+    """Probe a share of the leaves, shortlist by compressed score, keep the best by true score.
+
+    Without a shortlist every member of a probed leaf is scored exactly.
+    """
+
+    n_neighbors: int = 10
+    probe_percent: float = 80
+    shortlist: int | None = 150
+
+    def __post_init__(self) -> None:
+        if not 0 < self.probe_percent <= 100:
+            raise ValueError(f"The probed share must be above 0 and at most 100: {self}")
+        if self.shortlist is not None and self.shortlist < self.n_neighbors:
+            raise ValueError(f"The shortlist must hold all neighbors: {self}")
+
+
+@dataclass(frozen=True)
+class Layout:
+    """What an index learns from its vectors. Several indexes may share one."""
+
+    width: int
+    centers: Pinned
+    codebooks: Codebooks
+    settled: bool
+
+
+def _leaf_search(width: int, settled: bool) -> Search | None:
+    return None if settled else partial(approximate_search, width=width)
+
+
+def _usable(records: DataFrame, width: int) -> DataFrame:
+    return records.where(is_usable(F.col("vector"), width))
+
+
+def learn_layout(
+    records: DataFrame, width: int, *, leaf_size: int = LEAF_SIZE, settle: bool = False
+) -> Layout:
+    """Learn leaves of about ``leaf_size`` rows, and codebooks, from ``(id, vector)`` records.
+
+    Centers fitted on a sample search well. With ``settle`` they are refined on all rows, and rows
+    always go to their very nearest center, at a cost of rows times leaves per pass.
+    """
+    points = _usable(records, width).select("id", "vector")
+    n_points = points.count()
+    # Errors average out over a wide vector, so it can do with fewer bits per component.
+    slice_width = math.gcd(width, 2 if width <= 128 else 8)
+
+    def learn_centers() -> Pinned:
+        k = math.ceil(n_points / leaf_size)
+        seeds = seed_centers(points, n_points, k, width, search=_leaf_search(width, False))
+        return settle_centers(points, seeds, width) if settle else seeds
+
+    learn_codebooks = partial(train_codebooks, points, n_points, width, slice_width)
+    centers, codebooks = concurrently(records.sparkSession, learn_centers, learn_codebooks)
+    return Layout(width, centers, codebooks, settle)
+
+
+def _encode(records: DataFrame, layout: Layout) -> DataFrame:
+    codebooks = layout.codebooks
+
+    def add_codes(assigned: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in assigned:
+            codes = codebooks.encode(to_matrix(batch["vector"]))
+            yield batch.append_column("codes", pack_codes(codes))
+
+    encoded = assign_leaves(
+        _usable(records, layout.width),
+        layout.centers,
+        search=_leaf_search(layout.width, layout.settled),
+        then=add_codes,
+        schema=f"{records.schema.toNullable().toDDL()}, leaf_id int, distance double, codes binary",
+    )
+    return encoded.withColumn("shard", shard_of(F.col("leaf_id")))
+
+
+def _cluster_by_leaf(rows: DataFrame) -> DataFrame:
+    """A rebalance, unlike a repartition, splits a leaf that is swollen with copies."""
+    grouped = rows.withColumn("_group", floor_div(F.col("leaf_id"), _LEAVES_KEPT_TOGETHER))
+    return grouped.hint("rebalance", "_group").drop("_group").sortWithinPartitions("leaf_id")
+
+
+class VectorIndex:
+    """A stored index. ``properties`` holds its name, width, metric, count and search settings."""
+
+    def __init__(self, table: VersionedTable, layout: Layout | None = None):
+        self._table = table
+        self._layout = layout
+        self.properties: dict[str, Any] = table.properties
+
+    @property
+    def count(self) -> int:
+        return self.properties["count"]
+
+    @property
+    def layout(self) -> Layout:
+        if self._layout is None:
+            width, n_leaves = self.properties["width"], self.properties["n_leaves"]
+            centers = Pinned(self.attachment("centers"), vector_bytes(width), max_rows=n_leaves)
+            codebooks = codebooks_from_frame(self.attachment("codebooks"))
+            self._layout = Layout(width, centers, codebooks, self.properties["settled"])
+        return self._layout
+
+    def read(self) -> DataFrame:
+        return self._table.read()
+
+    def attachment(self, name: str) -> DataFrame:
+        """The index's 'centers' or 'codebooks', or the records that its build 'rejected'."""
+        folder = self.properties["attachments"][name]
+        return self._table.spark.read.parquet(self._table.locate(folder))
+
+    def leaf_sizes(self) -> DataFrame:
+        return self.read().groupBy("leaf_id").agg(F.count("*").alias("leaf_size"))
+
+    def upsert(self, records: DataFrame, key: str, recency: Sequence[str]) -> None:
+        """Merge records into the learned leaves; per ``key`` the highest ``recency`` stays."""
+        if not self.properties["n_leaves"] and not _usable(records, self.layout.width).isEmpty():
+            raise ValueError("An index built from no vectors has no leaves; build it again")
+
+        def resolve(rows: DataFrame) -> DataFrame:
+            return _cluster_by_leaf(latest_per_key(rows, [key], recency))
+
+        layout = self.layout
+        with scratch_scope(self._table.spark):
+            self._table.merge(materialize(_encode(records, layout), "delta"), [key], resolve)
+        self.properties = self._table.properties
+
+    def probes(self, queries: Pinned, percent: float) -> DataFrame:
+        """The leaves that each query visits, as in ``probe_leaves``. The share is rounded up."""
+        n_probes = max(1, math.ceil(self.properties["n_leaves"] * percent / 100))
+        return probe_leaves(queries.frame, self.layout.centers, Ranking(n_probes, DOT, FINE_DECIMALS))
+
+    def search(self, queries: Pinned, settings: SearchSettings | None = None) -> DataFrame:
+        """``(query_id, rank, id, score)`` with true scores, by the stored settings by default."""
+        settings = settings or SearchSettings(**self.properties["search"])
+        ranking = Ranking(settings.n_neighbors)
+        if settings.probe_percent == 100 and settings.shortlist is None:
+            return exact_search(self.read(), queries, ranking)
+        hits = self._scan(queries, settings)
+        if settings.shortlist is not None:
+            shortlist = Pinned(hits, HIT_BYTES, max_rows=queries.n_rows * settings.shortlist)
+            hits = self._rescore(shortlist, queries, ranking)
+        return self._fill_short_lists(hits.drop("leaf_id"), queries, ranking)
+
+    def _scan(self, queries: Pinned, settings: SearchSettings) -> DataFrame:
+        """Rank the members of the probed leaves; for a shortlist only their codes are read."""
+        codebooks = self.layout.codebooks
+        ranking = Ranking(settings.shortlist or settings.n_neighbors)
+        if settings.shortlist is None:
+            column, kernel = "vector", leaf_scanner(ranking)
+        else:
+            column = "codes"
+            kernel = leaf_scanner(ranking, lambda rows: codebooks.decode(unpack_codes(rows[column])))
+        members = self.read().select("id", "shard", "leaf_id", column)
+        probe_bytes = vector_bytes(self.layout.width) + 4 * LEAVES_PER_SHARD
+        n_shards = math.ceil(self.properties["n_leaves"] / LEAVES_PER_SHARD)
+        visits = self.probes(queries, settings.probe_percent)
+        probes = Pinned(visits, probe_bytes, max_rows=queries.n_rows * n_shards)
+        schema = f"{hit_schema(members.schema, queries.schema)}, leaf_id int"
+        return rank_hits(block_join(members, probes, kernel, schema, key="shard"), ranking)
+
+    def _rescore(self, shortlist: Pinned, queries: Pinned, ranking: Ranking) -> DataFrame:
+        vectors = shortlist.prune(self.read(), "leaf_id").select("id", "vector")
+        asked = queries.join_side.withColumnRenamed("vector", "query")
+        pairs = vectors.join(shortlist.join_side, "id").join(asked, "query_id")
+        score = F.round(dot(F.col("vector"), F.col("query")), ranking.decimals)
+        return rank_hits(pairs.select("query_id", "id", score.alias("score")), ranking)
+
+    def _fill_short_lists(self, hits: DataFrame, queries: Pinned, ranking: Ranking) -> DataFrame:
+        """Search exactly for the rare query whose probed leaves held too few records."""
+        wanted = min(ranking.k, self.count)
+        found = Pinned(hits, HIT_BYTES, max_rows=queries.n_rows * wanted)
+        if found.n_rows == queries.n_rows * wanted:
+            return found.frame
+        full = found.frame.where(F.col("rank") == wanted - 1).select("query_id")
+        short = queries.frame.join(full, "query_id", "left_anti")
+        redone = exact_search(self.read(), Pinned(short, vector_bytes(self.layout.width)), ranking)
+        return found.frame.join(full, "query_id", "left_semi").unionByName(redone)
+
+
+class IndexStore:
+    """The named indexes below the folder ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._spark = spark
+        self._catalog = Catalog(spark, root, counted=True)
+
+    def build(
+        self,
+        name: str,
+        records: DataFrame,
+        layout: Layout,
+        settings: SearchSettings = SearchSettings(),
+        description: str = "",
+    ) -> VectorIndex:
+        """Create or replace an index of records with a unique ``id`` and a ``vector``."""
+        table = self._catalog.table(name)
+        reason = rejection_reason(F.col("vector"), layout.width)
+        side_tables = {
+            "centers": layout.centers.frame.select("id", "vector").hint("rebalance"),
+            "codebooks": codebooks_to_frame(self._spark, layout.codebooks),
+            "rejected": records.withColumn("reason", reason).where(reason.isNotNull()),
+        }
+        writes = [partial(table.attach, rows, label) for label, rows in side_tables.items()]
+        table.overwrite(
+            _cluster_by_leaf(_encode(records, layout)),
+            attachments=dict(zip(side_tables, concurrently(self._spark, *writes))),
+            name=name,
+            description=description,
+            width=layout.width,
+            metric=DOT,
+            n_leaves=layout.centers.n_rows,
+            settled=layout.settled,
+            search=asdict(settings),
+        )
+        return VectorIndex(table, layout)
+
+    def open(self, name: str) -> VectorIndex:
+        """Reopen an index from its files alone. Raises ``LookupError`` for an unknown name."""
+        return VectorIndex(self._catalog.existing(name))
+
+    def names(self) -> list[str]:
+        return self._catalog.names()
+
+    def drop(self, name: str) -> None:
+        self._catalog.drop(name)

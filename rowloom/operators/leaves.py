@@ -1,0 +1,145 @@
+"""Leaves: the groups of vectors around learned centers that approximate search works on.
+
+Centers are a pinned corpus ``(id, vector)`` whose ids are the leaf numbers. Their number grows
+with the data, so finding a vector's best centers is itself a search: a plain comparison inside
+each task while they are few, and a distributed ``search`` beyond that.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from rowloom.functions.numeric import floor_div
+from rowloom.operators.blocks import Batches, Kernel, block_join
+from rowloom.operators.matrices import nearest_rows, row_slices, runs_of, to_matrix
+from rowloom.operators.pinned import Pinned
+from rowloom.operators.scoring import SQUARED_L2, BestMatches, Ranking, closeness
+from rowloom.operators.search import exact_search, hit_batch, type_of
+
+# Takes a corpus, queries and a ranking, and returns hits like ``exact_search``.
+Search = Callable[[DataFrame, DataFrame, Ranking], DataFrame]
+
+# Consecutive leaves lie close together. A query travels once to each shard of them that it probes.
+LEAVES_PER_SHARD = 256
+# Beyond this many centers, an approximate search among them beats comparing with each.
+MAX_FLAT_CENTERS = 32_768
+# Internal rankings need far finer rounding than reported scores.
+FINE_DECIMALS = 12
+
+
+def shard_of(leaf: Column) -> Column:
+    return floor_div(leaf, LEAVES_PER_SHARD).cast("int")
+
+
+def _search_centers(
+    queries: DataFrame, centers: Pinned, ranking: Ranking, search: Search | None
+) -> DataFrame | None:
+    """Hits among the centers, or None if each task can simply compare with all of them."""
+    if search is not None and centers.n_rows > MAX_FLAT_CENTERS:
+        return search(centers.frame, queries, ranking)
+    if not centers.is_small:
+        return exact_search(centers.frame, Pinned.stored(queries), ranking)
+    return None
+
+
+def assign_leaves(
+    points: DataFrame,
+    centers: Pinned,
+    *,
+    search: Search | None = None,
+    then: Callable[[Batches], Batches] = iter,
+    schema: str | None = None,
+) -> DataFrame:
+    """Add ``leaf_id`` and squared ``distance`` to rows with a unique ``id`` and a ``vector``.
+
+    The leaf is that of the nearest center, the lower on a tie, unless an approximate ``search`` is
+    given and needed. ``then`` carries on in the same Python worker and returns rows of ``schema``.
+    """
+    schema = schema or f"{points.schema.toNullable().toDDL()}, leaf_id int, distance double"
+    queries = points.select(F.col("id").alias("query_id"), "vector")
+    hits = _search_centers(queries, centers, Ranking(1, SQUARED_L2, FINE_DECIMALS), search)
+    if hits is not None:
+        homes = hits.select("query_id", "id", "score").toDF("id", "leaf_id", "distance")
+        assigned = points.join(homes, "id").select(*points.columns, "leaf_id", "distance")
+        return assigned if then is iter else assigned.mapInArrow(then, schema)
+
+    def assign(block: pa.RecordBatch, leaves: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        leaves = leaves.sort_by("id")
+        vectors, positions = to_matrix(block["vector"]), to_matrix(leaves["vector"])
+        nearest = nearest_rows(vectors, positions)
+        offsets = vectors - positions[nearest]
+        block = block.append_column("leaf_id", leaves["id"].take(nearest))
+        yield block.append_column("distance", pa.array(np.einsum("ij,ij->i", offsets, offsets)))
+
+    return block_join(points, centers, assign, schema, combine=then)
+
+
+def probe_leaves(
+    queries: DataFrame, centers: Pinned, ranking: Ranking, *, search: Search | None = None
+) -> DataFrame:
+    """``(query_id, vector, shard, leaves)``: each query's ``ranking.k`` best leaves, by shard."""
+    hits = _search_centers(queries, centers, ranking, search)
+    if hits is not None:
+        by_shard = hits.groupBy("query_id", shard_of(F.col("id")).alias("shard"))
+        return queries.join(by_shard.agg(F.collect_list("id").alias("leaves")), "query_id")
+
+    def probe(block: pa.RecordBatch, leaves: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        leaves = leaves.sort_by("id")
+        vectors, positions = to_matrix(block["vector"]), to_matrix(leaves["vector"])
+        for part in row_slices(len(vectors), min(ranking.k, len(positions))):
+            chosen = _best_columns(vectors[part], positions, ranking)
+            yield _by_shard(block[part], leaves["id"].to_numpy()[chosen])
+
+    query_id, vector = (type_of(queries.schema, name) for name in ("query_id", "vector"))
+    schema = f"query_id {query_id}, vector {vector}, shard int, leaves array<int>"
+    return block_join(queries.select("query_id", "vector"), centers, probe, schema)
+
+
+def _best_columns(queries: np.ndarray, centers: np.ndarray, ranking: Ranking) -> np.ndarray:
+    """Each query's k best centers in ascending order; a larger k always keeps those of a smaller."""
+    k = min(ranking.k, len(centers))
+    chosen = []
+    for part in row_slices(len(queries), len(centers)):
+        scores = closeness(queries[part], centers, ranking.metric)
+        best = scores >= np.partition(scores, -k, axis=1)[:, [-k]]
+        tied = np.flatnonzero(np.count_nonzero(best, axis=1) > k)
+        best[tied[:, None], np.argsort(-scores[tied], axis=1, kind="stable")[:, k:]] = False
+        chosen.append(np.flatnonzero(best).reshape(-1, k) % len(centers))
+    return np.vstack(chosen)
+
+
+def _by_shard(queries: pa.RecordBatch, leaves: np.ndarray) -> pa.RecordBatch:
+    shards = leaves // LEAVES_PER_SHARD
+    starts = np.flatnonzero(np.diff(shards, axis=1, prepend=-1))
+    lists = pa.ListArray.from_arrays(np.append(starts, leaves.size).astype(np.int32), leaves.ravel())
+    visits = queries.take(starts // leaves.shape[1])
+    return visits.append_column("shard", pa.array(shards.flat[starts])).append_column("leaves", lists)
+
+
+def leaf_scanner(
+    ranking: Ranking, vectors_of: Callable[[pa.RecordBatch], np.ndarray] | None = None
+) -> Kernel:
+    """A kernel that compares probes with the members of just the leaves that they name.
+
+    It yields ``(query_id, id, score, leaf_id)``. ``vectors_of`` can decode compressed members.
+    """
+
+    def scan(members: pa.RecordBatch, probes: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        members = members.sort_by("id")
+        candidates = vectors_of(members) if vectors_of else to_matrix(members["vector"])
+        matches = BestMatches(to_matrix(probes["vector"]), candidates, ranking)
+        visitors = probes["leaves"].value_parent_indices().to_numpy()
+        visits = runs_of(probes["leaves"].flatten().to_numpy())
+        for leaf, rows in runs_of(members["leaf_id"].to_numpy()).items():
+            if leaf in visits:
+                matches.compare(visitors[visits[leaf]], rows)
+        query_rows, member_rows, scores = matches.result()
+        hits = hit_batch(members, probes, query_rows, member_rows, scores)
+        yield hits.append_column("leaf_id", members["leaf_id"].take(member_rows))
+
+    return scan

@@ -1,0 +1,50 @@
+"""Moving one task's block of vectors between Arrow and NumPy."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+
+# The most entries of a score matrix that exist at once; 2 MB stay in the processor's cache.
+MAX_CELLS = 1 << 18
+
+
+def vector_bytes(width: int) -> int:
+    """A bound on the size of a row with an id and one vector."""
+    return 8 * width + 64
+
+
+def to_matrix(vectors: pa.Array) -> np.ndarray:
+    """A non-empty column of equally wide arrays as the rows of a matrix of doubles."""
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1).astype(np.float64, copy=False)
+
+
+def to_lists(matrix: np.ndarray) -> pa.Array:
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def row_slices(n_rows: int, n_columns: int) -> Iterator[slice]:
+    """Cut the rows of a score matrix so that it is never held whole."""
+    step = max(16, MAX_CELLS // n_columns)
+    return (slice(start, start + step) for start in range(0, n_rows, step))
+
+
+def runs_of(values: np.ndarray) -> dict[int, np.ndarray]:
+    """The ascending positions at which each value stands."""
+    order = np.argsort(values, kind="stable")
+    runs = np.split(order, np.flatnonzero(np.diff(values[order])) + 1)
+    return {int(values[run[0]]): run for run in runs if len(run)}
+
+
+def nearest_rows(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """For each point the row of its nearest center, the first on a tie."""
+    # |x - c|² = |x|² - 2 x·c + |c|², whose first term is the same for every center.
+    origin = centers.mean(axis=0)
+    shifted = centers - origin
+    terms = np.vstack([-2 * shifted.T, np.square(shifted).sum(axis=1)])
+    extended = np.column_stack([points - origin, np.ones(len(points))])
+    slices = row_slices(len(points), len(centers))
+    return np.concatenate([(extended[rows] @ terms).argmin(axis=1) for rows in slices])

@@ -1,0 +1,108 @@
+"""Approximate nearest neighbors when the queries are as many as the corpus."""
+
+from __future__ import annotations
+
+import logging
+import math
+from dataclasses import replace
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rowloom.functions.vectors import is_zero
+from rowloom.operators.blocks import tile_join
+from rowloom.operators.clustering import seed_centers
+from rowloom.operators.leaves import (
+    FINE_DECIMALS,
+    LEAVES_PER_SHARD,
+    assign_leaves,
+    leaf_scanner,
+    probe_leaves,
+    shard_of,
+)
+from rowloom.operators.matrices import vector_bytes
+from rowloom.operators.ordering import top_per_group
+from rowloom.operators.pinned import Pinned
+from rowloom.operators.sampling import sample_by_key
+from rowloom.operators.scoring import Ranking, rank_hits
+from rowloom.operators.search import exact_search, hit_schema
+from rowloom.session import parallelism
+from rowloom.sources.scratch import materialize
+
+log = logging.getLogger(__name__)
+
+LEAF_SIZE = 256
+# This many trial queries measure recall to within about a percentage point.
+TRIAL_QUERIES = 256
+
+
+def approximate_search(
+    corpus: DataFrame, queries: DataFrame, ranking: Ranking, *, width: int, recall: float = 0.9
+) -> DataFrame:
+    """Like ``exact_search``, but a query meets only the members of its most promising leaves.
+
+    It probes as many leaves as a sample of the queries needs to reach ``recall``. Once the centers
+    are too many to compare with, this same search finds the leaves, one level up. Both tables are
+    read several times and neither is broadcast.
+    """
+    search = partial(approximate_search, width=width, recall=(3 + recall) / 4)
+    n_rows, n_queries = corpus.count(), queries.count()
+    seeds = seed_centers(corpus, n_rows, math.ceil(n_rows / LEAF_SIZE), width, search=search)
+    assigned = assign_leaves(corpus.select("id", "vector"), seeds, search=search).drop("distance")
+    members = materialize(assigned.withColumn("shard", shard_of(F.col("leaf_id"))), "members")
+
+    # With no leaf empty, k probes are sure to find k candidates.
+    used = members.select(F.col("leaf_id").alias("id")).distinct()
+    centers = Pinned(seeds.frame.join(used, "id"), vector_bytes(width), max_rows=seeds.n_rows)
+    n_probes = ranking.k
+    if n_probes < centers.n_rows:
+        trial = sample_by_key(queries, "query_id", TRIAL_QUERIES / max(n_queries, 1), seed="trial")
+        n_probes = max(n_probes, _probes_needed(members, centers, trial, ranking, width, recall))
+    log.info("Probing %d of %d leaves for each of %d queries", n_probes, centers.n_rows, n_queries)
+
+    leaves = Ranking(n_probes, ranking.metric, FINE_DECIMALS)
+    probes = materialize(probe_leaves(queries, centers, leaves, search=search), "probes")
+    shard_rows = LEAVES_PER_SHARD * LEAF_SIZE
+    per_core = max(LEAF_SIZE, math.ceil(n_queries / parallelism(corpus.sparkSession)))
+    hits = tile_join(
+        members,
+        probes,
+        leaf_scanner(ranking),
+        f"{hit_schema(corpus.schema, queries.schema)}, leaf_id int",
+        key="shard",
+        tile_rows=(2 * shard_rows, min(shard_rows, per_core)),
+    )
+    return rank_hits(hits.drop("leaf_id"), ranking)
+
+
+def _probes_needed(
+    members: DataFrame,
+    centers: Pinned,
+    trial: DataFrame,
+    ranking: Ranking,
+    width: int,
+    recall: float,
+) -> int:
+    """How far down its list of leaves a trial query must go to find that share of its true hits."""
+    # Every candidate ties for a zero vector, so it says nothing about the leaves.
+    asked = Pinned(trial.where(~is_zero(F.col("vector"))), vector_bytes(width))
+    by_leaf = members.select(F.col("leaf_id").alias("id"), "vector")
+    true_leaves = exact_search(by_leaf, asked, ranking).select("query_id", "id")
+    every_leaf = Ranking(centers.n_rows, ranking.metric, FINE_DECIMALS)
+    places = true_leaves.join(exact_search(centers.frame, asked, every_leaf), ["query_id", "id"])
+    return math.ceil(places.agg(F.percentile("rank", recall)).first()[0] or 0) + 1
+
+
+def nearest_others(
+    corpus: DataFrame, ranking: Ranking, *, width: int, recall: float = 0.9
+) -> DataFrame:
+    """``(query_id, rank, id, score)`` of every row's approximately best other rows."""
+    with_self = replace(ranking, k=ranking.k + 1)
+    # Ties go to the lower id, so later copies of a vector can never be listed. They still search.
+    digest = {"_high": F.xxhash64("vector"), "_low": F.xxhash64(F.lit(1), "vector")}
+    first_copies = top_per_group(corpus.withColumns(digest), list(digest), ["id"], with_self.k)
+    candidates = materialize(first_copies.select("id", "vector"), "candidates")
+    queries = corpus.select(F.col("id").alias("query_id"), "vector")
+    hits = approximate_search(candidates, queries, with_self, width=width, recall=recall)
+    return rank_hits(hits.where(F.col("id") != F.col("query_id")).drop("rank"), ranking)

@@ -1,0 +1,117 @@
+"""Product quantization (Jégou et al., 2011): one byte for each slice of a vector."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rowloom.operators.blocks import Batches
+from rowloom.operators.clustering import fit_block
+from rowloom.operators.matrices import nearest_rows, to_lists, to_matrix
+from rowloom.operators.sampling import sample_by_key
+from rowloom.operators.search import type_of
+from rowloom.session import parallelism
+
+ENTRIES = 256
+# Codebooks have a fixed size, so a fixed number of vectors trains them at any scale.
+TRAINING_ROWS = 24 * ENTRIES
+
+_SCHEMA = "slice_no int, code int, entry array<float>"
+
+
+@dataclass(frozen=True)
+class Codebooks:
+    """One matrix of at most 256 entries per slice: in all, the size of 256 vectors."""
+
+    books: tuple[np.ndarray, ...]
+
+    def encode(self, vectors: np.ndarray) -> np.ndarray:
+        slices = np.hsplit(vectors, len(self.books))
+        return np.column_stack(list(map(nearest_rows, slices, self.books))).astype(np.uint8)
+
+    def decode(self, codes: np.ndarray) -> np.ndarray:
+        return np.hstack([book[column] for book, column in zip(self.books, codes.T)])
+
+
+def codebooks_to_frame(spark: SparkSession, codebooks: Codebooks) -> DataFrame:
+    tables = [_entry_rows(slice_no, book) for slice_no, book in enumerate(codebooks.books)]
+    return spark.createDataFrame(pa.concat_tables(tables) if tables else [], _SCHEMA).coalesce(1)
+
+
+def codebooks_from_frame(entries: DataFrame) -> Codebooks:
+    rows = entries.toArrow().sort_by([("slice_no", "ascending"), ("code", "ascending")])
+    if not len(rows):
+        return Codebooks(())
+    starts = np.flatnonzero(rows["code"].to_numpy() == 0)
+    return Codebooks(tuple(np.split(to_matrix(rows["entry"].combine_chunks()), starts[1:])))
+
+
+def _entry_rows(slice_no: int, book: np.ndarray) -> pa.Table:
+    codes = np.arange(len(book), dtype=np.int32)
+    entries = to_lists(book.astype(np.float32))
+    return pa.table({"slice_no": np.full_like(codes, slice_no), "code": codes, "entry": entries})
+
+
+def train_codebooks(points: DataFrame, n_points: int, width: int, slice_width: int) -> Codebooks:
+    """Learn the codebooks on a sample of ``(id, vector)`` rows, a band of slices per task."""
+    if width % slice_width:
+        raise ValueError(f"Slices of {slice_width} components do not divide a width of {width}")
+    slices_per_band = math.ceil(width / slice_width / parallelism(points.sparkSession))
+    band_width = slices_per_band * slice_width
+    starts = range(0, width, band_width)
+
+    def fit(batches: Batches) -> Iterator[pa.RecordBatch]:
+        if not (received := list(batches)):
+            return
+        band = pa.concat_batches(received)
+        components = to_matrix(band["components"])
+        slices = np.hsplit(components, components.shape[1] // slice_width)
+        for slice_no, values in enumerate(slices, band["band"][0].as_py() * slices_per_band):
+            distinct, weights = np.unique(values, axis=0, return_counts=True)
+            book = fit_block(distinct, weights, ENTRIES, steps=6)
+            yield from _entry_rows(slice_no, book).to_batches()
+
+    sample = sample_by_key(points, "id", TRAINING_ROWS / max(n_points, 1), seed="codebooks")
+    bands = F.array(*[F.slice("vector", start + 1, band_width) for start in starts])
+    spread = sample.select(F.posexplode(bands).alias("band", "components"))
+    return codebooks_from_frame(spread.repartitionById(len(starts), "band").mapInArrow(fit, _SCHEMA))
+
+
+def pack_codes(codes: np.ndarray) -> pa.Array:
+    """One binary value per row of codes."""
+    buffers = [None, pa.py_buffer(np.ascontiguousarray(codes))]
+    return pa.Array.from_buffers(pa.binary(codes.shape[1]), len(codes), buffers).cast(pa.binary())
+
+
+def unpack_codes(packed: pa.Array) -> np.ndarray:
+    joined = b"".join(packed.to_numpy(zero_copy_only=False))
+    return np.frombuffer(joined, np.uint8).reshape(len(packed), -1)
+
+
+def quantize(points: DataFrame, codebooks: Codebooks) -> DataFrame:
+    """``(id, codes, decoded, squared_error)``: each vector's codes and what they lose."""
+
+    def run(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors = to_matrix(batch["vector"])
+            codes = codebooks.encode(vectors)
+            decoded = codebooks.decode(codes)
+            columns = {
+                "id": batch["id"],
+                "codes": to_lists(codes.astype(np.int32)),
+                "decoded": to_lists(decoded.astype(np.float32)),
+                "squared_error": np.square(vectors - decoded).sum(axis=1),
+            }
+            yield pa.record_batch(columns)
+
+    schema = (
+        f"id {type_of(points.schema, 'id')}, "
+        "codes array<int>, decoded array<float>, squared_error double"
+    )
+    return points.select("id", "vector").mapInArrow(run, schema)

@@ -1,0 +1,202 @@
+"""Calling an outside service for the rows of a table: batched, paced and isolated from failures.
+
+Spark repeats a lost task, so a request may be sent more than once. Every action on the result
+sends them all again: store it before using it twice.
+"""
+
+from __future__ import annotations
+
+import itertools
+import math
+import threading
+import time
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from typing import Any, NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, LongType, StringType, StructType
+
+from rowloom.session import parallelism, shuffle_partitions
+
+_PAYLOAD = "_payload"
+
+
+@dataclass(frozen=True)
+class Quota:
+    """A limit on request starts that holds for the whole cluster.
+
+    The rate is divided among at most ``max_tasks`` tasks, so any span of t seconds holds at most
+    ``per_second * t + 2 * max_tasks`` starts. Each task overlaps up to ``in_flight`` requests.
+    Keep ``spark.speculation`` off, since a duplicated task would use its share twice.
+    """
+
+    per_second: float = 1.0
+    in_flight: int = 16
+    max_tasks: int = 24
+
+    def __post_init__(self) -> None:
+        if min(self.per_second, self.in_flight, self.max_tasks) <= 0:
+            raise ValueError(f"All parts of a quota must be positive: {self}")
+
+    def n_tasks(self, spark: SparkSession) -> int:
+        return min(parallelism(spark), self.max_tasks, math.ceil(self.per_second))
+
+
+@dataclass(frozen=True)
+class FixedRequests:
+    """Requests that the table itself defines, so that they do not depend on its partitioning.
+
+    Rows with the same number in the column ``key`` form one request, in the order of the column
+    ``order``. ``together`` names a coarser number, such as an output file's, kept in one task.
+    """
+
+    key: str
+    order: str
+    together: str | None = None
+
+
+@dataclass(frozen=True)
+class Service:
+    """``connect()`` returns a function from a list of inputs to as many results."""
+
+    connect: Callable[[], Callable[[list], Sequence]]
+    result_name: str
+    result_type: DataType
+    to_arrow: Callable[[list], pa.Array]
+
+
+class Pacer:
+    """Lets the threads of one task start a request every ``interval`` seconds."""
+
+    def __init__(
+        self,
+        interval: float,
+        clock: Callable[[], float] = time.monotonic,
+        sleep: Callable[[float], None] = time.sleep,
+    ):
+        self._interval = interval
+        self._clock = clock
+        self._sleep = sleep
+        self._lock = threading.Lock()
+        # Waiting before the first start keeps a retried or following task within the rate too.
+        self._due = clock() + interval
+
+    def wait(self) -> None:
+        with self._lock:
+            self._sleep(max(0.0, self._due - self._clock()))
+            self._due = max(self._due + self._interval, self._clock())
+
+
+class _Reply(NamedTuple):
+    results: Sequence
+    error: str | None
+    started_us: int
+
+
+def _send(call: Callable[[list], Sequence], inputs: list, pacer: Pacer | None) -> _Reply:
+    if pacer:
+        pacer.wait()
+    started_us = time.time_ns() // 1000
+    try:
+        results = call(inputs)
+        if len(results) != len(inputs):
+            raise ValueError(f"got {len(results)} results for {len(inputs)} inputs")
+    except Exception as error:
+        return _Reply([None] * len(inputs), f"{type(error).__name__}: {error}", started_us)
+    return _Reply(results, None, started_us)
+
+
+def _free_requests(
+    batches: Iterable[pa.RecordBatch], size: int
+) -> Iterator[tuple[pa.RecordBatch, list[Sequence[int]]]]:
+    """Each batch with the row numbers of its requests. Null payloads are not sent."""
+    for batch in batches:
+        rows = np.flatnonzero(batch[_PAYLOAD].is_valid()).tolist()
+        yield batch, [rows[start : start + size] for start in range(0, len(rows), size)]
+
+
+def _fixed_requests(
+    batches: Iterable[pa.RecordBatch], key: str
+) -> Iterator[tuple[pa.RecordBatch, list[Sequence[int]]]]:
+    """Likewise, holding each batch's last request back, since it may continue in the next."""
+    held = None
+    for batch in batches:
+        rows = batch if held is None else pa.concat_batches([held, batch])
+        starts = [0, *(np.flatnonzero(np.diff(rows[key].to_numpy())) + 1).tolist()]
+        held = rows.slice(starts[-1])
+        yield rows.slice(0, starts[-1]), [range(*span) for span in itertools.pairwise(starts)]
+    if held is not None:
+        yield held, [range(len(held))]
+
+
+def _with_replies(
+    batch: pa.RecordBatch, service: Service, sent: Iterable[tuple[Sequence[int], _Reply, str]]
+) -> pa.RecordBatch:
+    outcomes: list[tuple[Any, ...]] = [(None, None, None, None)] * len(batch)
+    for rows, reply, request_id in sent:
+        for row, result in zip(rows, reply.results):
+            outcomes[row] = (result, reply.error, request_id, reply.started_us)
+    results, errors, request_ids, starts = zip(*outcomes)
+    return (
+        batch.drop_columns(_PAYLOAD)
+        .append_column(service.result_name, service.to_arrow(list(results)))
+        .append_column("error", pa.array(errors, pa.string()))
+        .append_column("request_id", pa.array(request_ids, pa.string()))
+        .append_column("started_us", pa.array(starts, pa.int64()))
+    )
+
+
+def _arrange(frame: DataFrame, requests: int | FixedRequests, n_tasks: int | None) -> DataFrame:
+    if not isinstance(requests, FixedRequests):
+        return frame.repartition(n_tasks) if n_tasks else frame
+    n_tasks = n_tasks or shuffle_partitions(frame.sparkSession)
+    task = F.pmod(requests.together or requests.key, F.lit(n_tasks)).cast("int")
+    return frame.repartitionById(n_tasks, task).sortWithinPartitions(requests.key, requests.order)
+
+
+def call_service(
+    frame: DataFrame,
+    payload: Column,
+    service: Service,
+    requests: int | FixedRequests,
+    quota: Quota | None = None,
+) -> DataFrame:
+    """Send each row's ``payload`` to the service, in requests of a given size or of fixed members.
+
+    Every row comes back with the service's result, ``error``, ``request_id`` and ``started_us``
+    (epoch microseconds). An exception or a reply of the wrong length fails only its own request.
+    """
+    fixed = isinstance(requests, FixedRequests)
+    if not fixed and requests < 1:
+        raise ValueError(f"A request holds at least one row, not {requests}")
+    n_tasks = quota.n_tasks(frame.sparkSession) if quota else None
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        call = service.connect()
+        pacer = Pacer(n_tasks / quota.per_second) if quota else None
+        task = TaskContext.get().partitionId()
+        request_ids = (f"{task}-{number}" for number in itertools.count())
+        cut = _fixed_requests(batches, requests.key) if fixed else _free_requests(batches, requests)
+        with ThreadPoolExecutor(quota.in_flight if quota else 1) as pool:
+            apply = pool.map if quota else map
+            for batch, members in cut:
+                if len(batch):
+                    values = batch[_PAYLOAD].to_pylist()
+                    inputs = [[values[row] for row in rows] for rows in members]
+                    replies = apply(lambda request: _send(call, request, pacer), inputs)
+                    yield _with_replies(batch, service, zip(members, replies, request_ids))
+
+    schema = (
+        StructType(list(frame.schema.fields))
+        .add(service.result_name, service.result_type)
+        .add("error", StringType())
+        .add("request_id", StringType())
+        .add("started_us", LongType())
+    )
+    return _arrange(frame, requests, n_tasks).withColumn(_PAYLOAD, payload).mapInArrow(run, schema)

@@ -1,0 +1,115 @@
+"""How vectors are compared, and how a task keeps its best matches."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rowloom.operators.matrices import row_slices
+from rowloom.operators.ordering import top_per_group
+
+DOT = "dot"
+SQUARED_L2 = "squared_l2"
+
+
+@dataclass(frozen=True)
+class Ranking:
+    """The ``k`` highest dot products or lowest squared distances, without any rescaling.
+
+    Scores are rounded before they are compared, and ties go to the lower id. That makes a result
+    independent of partitioning and of the order of floating-point operations.
+    """
+
+    k: int
+    metric: str = DOT
+    decimals: int = 6
+
+    def __post_init__(self) -> None:
+        if self.k < 1 or self.metric not in (DOT, SQUARED_L2):
+            raise ValueError(f"Expected k >= 1 and a metric of {DOT!r} or {SQUARED_L2!r}: {self}")
+
+
+def rank_hits(hits: DataFrame, ranking: Ranking) -> DataFrame:
+    """Reduce ``(query_id, id, score)`` candidates to each query's best, with ``rank`` from 0."""
+    best_first = F.desc("score") if ranking.metric == DOT else F.asc("score")
+    ranked = top_per_group(hits, ["query_id"], [best_first, "id"], ranking.k)
+    return ranked.select("query_id", "rank", *hits.drop("query_id").columns)
+
+
+def rounded(scores: np.ndarray, decimals: int) -> np.ndarray:
+    """Halves go away from zero, as in SQL, and there is no negative zero."""
+    scale = 10.0**decimals
+    return np.trunc(scores * scale + np.copysign(0.5, scores)) / scale + 0.0
+
+
+def closeness(queries: np.ndarray, candidates: np.ndarray, metric: str) -> np.ndarray:
+    """A queries-by-candidates matrix in which higher is better under either metric."""
+    scores = queries @ candidates.T
+    if metric == SQUARED_L2:
+        scores *= 2
+        scores -= np.einsum("ij,ij->i", candidates, candidates)
+        scores -= np.einsum("ij,ij->i", queries, queries)[:, None]
+    return scores
+
+
+class BestMatches:
+    """Collects each query's best candidates over several partial comparisons.
+
+    The candidates must be sorted by id, so that a lower row number wins a tie.
+    """
+
+    def __init__(self, queries: np.ndarray, candidates: np.ndarray, ranking: Ranking):
+        self._queries = queries
+        self._candidates = candidates
+        self._ranking = ranking
+        self._k = min(ranking.k, len(candidates))
+        self._best = np.full((len(queries), self._k), -np.inf)
+        self._found = [(np.empty(0, np.intp), np.empty(0, np.intp), np.empty(0))]
+
+    def compare(self, query_rows: np.ndarray, candidate_rows: np.ndarray) -> None:
+        candidates = self._candidates[candidate_rows]
+        for part in row_slices(len(query_rows), len(candidate_rows)):
+            rows = query_rows[part]
+            scores = closeness(self._queries[rows], candidates, self._ranking.metric)
+            merged = np.hstack([self._best[rows], scores])
+            merged.partition(-self._k, axis=1)
+            self._best[rows] = merged[:, -self._k :]
+            row, column = self._contenders(scores, self._floor(rows))
+            self._found.append((rows[row], candidate_rows[column], scores[row, column]))
+
+    def result(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query rows, candidate rows and rounded scores of at most ``k`` matches per query."""
+        query, candidate, estimate = map(np.concatenate, zip(*self._found))
+        alive = estimate >= self._floor(query)
+        query, candidate = query[alive], candidate[alive]
+        scores = rounded(self._pair_scores(query, candidate), self._ranking.decimals)
+        order = np.lexsort((candidate, -scores if self._ranking.metric == DOT else scores, query))
+        rank = np.arange(len(order)) - np.searchsorted(query[order], query[order])
+        kept = order[rank < self._k]
+        return query[kept], candidate[kept], scores[kept]
+
+    def _floor(self, query_rows: np.ndarray) -> np.ndarray:
+        """Below this a score cannot tie with the k-th best so far, even after rounding."""
+        return self._best[query_rows, 0] - 10.0**-self._ranking.decimals
+
+    def _contenders(self, scores: np.ndarray, floor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        close = scores >= floor[:, None]
+        if np.count_nonzero(close) > 2 * self._k * len(scores):
+            # Many copies of one vector tie, and only the first k of them can win.
+            tied = np.flatnonzero(close.sum(axis=1) > self._k)
+            order = np.argsort(-rounded(scores[tied], self._ranking.decimals), 1, kind="stable")
+            close[tied[:, None], order[:, self._k :]] = False
+        return np.divmod(np.flatnonzero(close), scores.shape[1])
+
+    def _pair_scores(self, query: np.ndarray, candidate: np.ndarray) -> np.ndarray:
+        """Score the winners directly: equal vectors get equal bits, and no terms cancel."""
+        scores = np.empty(len(query))
+        for part in row_slices(len(query), self._queries.shape[1]):
+            a, b = self._queries[query[part]], self._candidates[candidate[part]]
+            if self._ranking.metric == SQUARED_L2:
+                a = b = a - b
+            scores[part] = np.einsum("ij,ij->i", a, b)
+        return scores

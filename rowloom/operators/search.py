@@ -1,0 +1,140 @@
+"""Exact vector search in one scan of the corpus.
+
+A corpus has the columns ``(id, vector)`` and queries have ``(query_id, vector)``. Both must hold
+only usable vectors of one width; ``as_corpus`` and ``as_queries`` see to that.
+"""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from rowloom.functions.vectors import is_usable
+from rowloom.operators.blocks import block_join
+from rowloom.operators.matrices import row_slices, to_matrix, vector_bytes
+from rowloom.operators.pinned import Pinned
+from rowloom.operators.scoring import BestMatches, Ranking, rank_hits, rounded
+
+log = logging.getLogger(__name__)
+
+# A bound on the size of a hit: two ids, a rank and a score.
+HIT_BYTES = 128
+_MAX_LOGGED = 20
+
+
+def as_corpus(frame: DataFrame, key: str, vector: str, width: int) -> DataFrame:
+    usable = frame.where(is_usable(F.col(vector), width))
+    return usable.select(F.col(key).alias("id"), F.col(vector).alias("vector"))
+
+
+def as_queries(frame: DataFrame, vector: str, width: int) -> Pinned:
+    """The usable queries, pinned so that several searches can share them. The rest are logged."""
+    usable = is_usable(F.col(vector), width)
+    queries = frame.where(usable).select("query_id", F.col(vector).alias("vector"))
+    skipped = frame.where(~usable).select("query_id").orderBy("query_id").take(_MAX_LOGGED + 1)
+    if ids := [row.query_id for row in skipped[:_MAX_LOGGED]]:
+        more = " and more" if len(skipped) > _MAX_LOGGED else ""
+        log.warning("Not searched for lack of a usable vector: queries %s%s", ids, more)
+    return Pinned(queries, vector_bytes(width))
+
+
+def type_of(schema: StructType, name: str) -> str:
+    return schema[name].dataType.simpleString()
+
+
+def hit_schema(corpus: StructType, queries: StructType) -> str:
+    return f"query_id {type_of(queries, 'query_id')}, id {type_of(corpus, 'id')}, score double"
+
+
+def hit_batch(
+    corpus: pa.RecordBatch,
+    queries: pa.RecordBatch,
+    query_rows: np.ndarray,
+    corpus_rows: np.ndarray,
+    scores: np.ndarray,
+) -> pa.RecordBatch:
+    columns = [queries["query_id"].take(query_rows), corpus["id"].take(corpus_rows), scores]
+    return pa.record_batch(columns, ["query_id", "id", "score"])
+
+
+def exact_search(corpus: DataFrame, queries: Pinned, ranking: Ranking) -> DataFrame:
+    """``(query_id, rank, id, score)`` of each query's best. Only each block's best are shuffled."""
+
+    def best_of(block: pa.RecordBatch, asked: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        block = block.sort_by("id")
+        matches = BestMatches(to_matrix(asked["vector"]), to_matrix(block["vector"]), ranking)
+        matches.compare(np.arange(len(asked)), np.arange(len(block)))
+        yield hit_batch(block, asked, *matches.result())
+
+    schema = hit_schema(corpus.schema, queries.schema)
+    return rank_hits(block_join(corpus.select("id", "vector"), queries, best_of, schema), ranking)
+
+
+def range_search(
+    corpus: DataFrame, queries: Pinned, threshold: float, decimals: int = 6
+) -> DataFrame:
+    """Every ``(query_id, id, score)`` whose rounded dot product is above the threshold."""
+
+    def above(block: pa.RecordBatch, asked: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        candidates, wanted = to_matrix(block["vector"]), to_matrix(asked["vector"])
+        for part in row_slices(len(wanted), len(candidates)):
+            scores = wanted[part] @ candidates.T
+            row, column = np.nonzero(scores > threshold - 10.0**-decimals)
+            values = rounded(scores[row, column], decimals)
+            kept = values > threshold
+            yield hit_batch(block, asked, row[kept] + part.start, column[kept], values[kept])
+
+    schema = hit_schema(corpus.schema, queries.schema)
+    return block_join(corpus.select("id", "vector"), queries, above, schema)
+
+
+def score_statistics(corpus: DataFrame, queries: Pinned) -> DataFrame:
+    """Count, mean, population deviation and range of each query's dot products."""
+    # Summing differences from any one real score keeps a large mean from drowning the deviation.
+    anchor = np.array([row.vector for row in corpus.select("vector").take(1)])
+
+    def moments(block: pa.RecordBatch, asked: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        offsets, wanted = to_matrix(block["vector"]) - anchor, to_matrix(asked["vector"])
+        for part in row_slices(len(wanted), len(offsets)):
+            scores = wanted[part] @ offsets.T
+            columns = {
+                "query_id": asked["query_id"][part],
+                "base": wanted[part] @ anchor[0],
+                "n": np.full(len(scores), len(offsets)),
+                "total": scores.sum(axis=1),
+                "squares": np.einsum("ij,ij->i", scores, scores),
+                "low": scores.min(axis=1),
+                "high": scores.max(axis=1),
+            }
+            yield pa.record_batch(columns)
+
+    schema = (
+        f"query_id {type_of(queries.schema, 'query_id')}, base double, n bigint, "
+        "total double, squares double, low double, high double"
+    )
+    base, n = F.min("base"), F.sum("n")
+    shift = F.sum("total") / n
+    variance = F.greatest(F.sum("squares") / n - shift * shift, F.lit(0.0))
+    partial_moments = block_join(corpus.select("id", "vector"), queries, moments, schema)
+    return partial_moments.groupBy("query_id").agg(
+        n.alias("n_scores"),
+        (base + shift).alias("mean_score"),
+        F.sqrt(variance).alias("std_score"),
+        (base + F.min("low")).alias("min_score"),
+        (base + F.max("high")).alias("max_score"),
+    )
+
+
+def fetch_payload(
+    hits: DataFrame, records: DataFrame, *keys: str, row_bytes: int = HIT_BYTES
+) -> DataFrame:
+    """Add the columns of ``records`` to the hits, after ranking, so that text is never shuffled."""
+    found = Pinned(hits, row_bytes)
+    joined = found.prune(records, keys[0]).join(found.join_side, list(keys))
+    return joined.select(*hits.columns, *records.drop(*keys).columns)

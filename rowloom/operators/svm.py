@@ -1,0 +1,152 @@
+"""Exemplar SVMs (Malisiewicz et al., 2011): per query, a model that tells it from the whole corpus.
+
+Each model minimizes
+
+    strength * |weights|² + hinge(margin of the query)² + mean of hinge(-margin of a record)²
+
+so that both classes weigh the same. MLlib would need a hundred passes for every query. Here all
+queries share each pass of Newton's method (Keerthi and DeCoste, 2005), and a start fitted on a
+sample leaves only a few such passes to run over the corpus.
+"""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rowloom.operators.blocks import Batches, add_up, block_join, sum_arrays
+from rowloom.operators.leaves import FINE_DECIMALS
+from rowloom.operators.matrices import row_slices, to_lists, to_matrix, vector_bytes
+from rowloom.operators.pinned import Pinned
+from rowloom.operators.sampling import sample_by_key
+from rowloom.operators.scoring import Ranking
+from rowloom.operators.search import exact_search, type_of
+from rowloom.sources.tables import empty_frame
+
+log = logging.getLogger(__name__)
+
+START_SAMPLE_ROWS = 2048
+# A model gets the strongest regularization that leaves at most this share of records positive.
+STRENGTHS = (5e-2, 5e-3, 5e-4, 5e-5, 5e-6, 5e-7)
+MAX_POSITIVE_SHARE = 0.1
+
+# ``model`` is the best so far and ``trial`` the next to measure, each as weights and then bias.
+_STATE = (
+    "vector array<double>, strength double, model array<double>, loss double, "
+    "trial array<double>, done boolean"
+)
+
+
+def _with_ones(vectors: np.ndarray) -> np.ndarray:
+    return np.column_stack([vectors, np.ones(len(vectors))])
+
+
+def _gram(records: np.ndarray, model: np.ndarray) -> np.ndarray:
+    """All that a Newton step needs to know of the records inside the margin."""
+    inside = records[records @ model > -1]
+    return inside.T @ inside
+
+
+def _advance(state: dict, mean_gram: np.ndarray, tolerance: float) -> dict:
+    """Take a Newton step from the trial model if it lowered the loss, otherwise go back half way."""
+    query, trial = np.asarray(state["vector"]), np.asarray(state["trial"])
+    penalty = np.diag(np.append(np.full(len(query) - 1, state["strength"]), 0.0))
+    hessian = penalty + np.outer(query, query) + mean_gram
+    pull = query - mean_gram[-1]
+    loss = trial @ hessian @ trial - 2 * trial @ pull + 1 + mean_gram[-1, -1]
+    if loss > state["loss"]:
+        return state | {"trial": (trial + state["model"]) / 2}
+    step = np.linalg.solve(hessian, pull) - trial
+    done = bool(step @ hessian @ step <= tolerance * loss)
+    return state | {"model": trial, "loss": loss, "trial": trial + step, "done": done}
+
+
+def _start(query: np.ndarray, sample: np.ndarray, tolerance: float) -> dict:
+    """Choose the strength and a first model on the sample."""
+    tried = []
+    model = np.zeros(len(query))
+    for strength in STRENGTHS:
+        fresh = {"vector": query, "strength": strength, "loss": np.inf, "done": False}
+        state = fresh | {"model": model, "trial": model}
+        for _ in range(50):
+            state = _advance(state, _gram(sample, state["trial"]) / len(sample), tolerance)
+            if state["done"]:
+                break
+        model = state["model"]
+        share = np.mean(sample @ model >= 0).round(2)
+        tried.append((share, fresh | {"model": model, "trial": model}))
+        if share <= MAX_POSITIVE_SHARE:
+            break
+    return min(tried, key=lambda attempt: attempt[0])[1]
+
+
+def train_exemplar_svms(
+    corpus: DataFrame, queries: Pinned, width: int, *, tolerance: float = 1e-4, max_passes: int = 30
+) -> DataFrame:
+    """``(query_id, weights, bias)`` of each query's model; none if the corpus is empty."""
+    query_id = f"query_id {type_of(queries.schema, 'query_id')}"
+    schema = f"{query_id}, {_STATE}"
+    n_records = corpus.count()
+    if not n_records:
+        return empty_frame(corpus.sparkSession, f"{query_id}, weights array<double>, bias double")
+    sampled = sample_by_key(corpus, "id", START_SAMPLE_ROWS / n_records, seed="svm")
+    rows = sampled.orderBy("id").limit(2 * START_SAMPLE_ROWS).toArrow()
+    sample = _with_ones(to_matrix(rows["vector"].combine_chunks()))
+
+    def start(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            asked = zip(batch["query_id"], _with_ones(to_matrix(batch["vector"])))
+            yield _state_batch([{"query_id": i} | _start(q, sample, tolerance) for i, q in asked])
+
+    def measure(block: pa.RecordBatch, states: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        records, trials = _with_ones(to_matrix(block["vector"])), to_matrix(states["trial"])
+        for part in row_slices(len(trials), (width + 1) ** 2):
+            grams = np.array([_gram(records, trial).ravel() for trial in trials[part]])
+            yield pa.record_batch([states["query_id"][part], to_lists(grams)], ["query_id", "gram"])
+
+    def advance(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grams = to_matrix(batch["gram"]).reshape(-1, width + 1, width + 1) / n_records
+            before = batch.drop_columns("gram")
+            after = [
+                state if state["done"] else _advance(state, gram, tolerance)
+                for state, gram in zip(before.to_pylist(), grams)
+            ]
+            yield pa.RecordBatch.from_pylist(after, before.schema)
+
+    def pin(frame: DataFrame) -> Pinned:
+        # A task that is sent a model also sums up its matrix.
+        return Pinned(frame, vector_bytes((width + 4) * (width + 1)), max_rows=queries.n_rows)
+
+    states = pin(queries.frame.mapInArrow(start, schema))
+    for _ in range(max_passes):
+        grams = block_join(corpus, states, measure, f"{query_id}, gram array<double>", combine=add_up)
+        measured = states.join_side.join(sum_arrays(grams), "query_id")
+        states = pin(measured.mapInArrow(advance, schema))
+        if states.frame.where(~F.col("done")).isEmpty():
+            break
+    else:
+        log.warning("Some models were still improving after %d passes", max_passes)
+    weights, bias = F.slice("model", 1, width), F.col("model")[width]
+    return states.frame.select("query_id", weights.alias("weights"), bias.alias("bias"))
+
+
+def _state_batch(states: list[dict]) -> pa.RecordBatch:
+    order = ["query_id", "vector", "strength", "model", "loss", "trial", "done"]
+    return pa.RecordBatch.from_pylist(states).select(order)
+
+
+def svm_search(corpus: DataFrame, queries: Pinned, k: int, width: int) -> DataFrame:
+    """``(query_id, rank, id, margin, weights, bias)`` of each query's ``k`` highest margins."""
+    trained = train_exemplar_svms(corpus, queries, width).withColumnRenamed("weights", "vector")
+    models = Pinned(trained, vector_bytes(width), max_rows=queries.n_rows)
+    hits = exact_search(corpus, models, Ranking(k, decimals=FINE_DECIMALS))
+    margin = (F.col("score") + F.col("bias")).alias("margin")
+    return hits.join(models.join_side, "query_id").select(
+        "query_id", "rank", "id", margin, F.col("vector").alias("weights"), "bias"
+    )
