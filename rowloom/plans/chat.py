@@ -48,7 +48,8 @@ def chat_assemble(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_reply_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged call's first reply, or why it has none."""
     calls = read_responses(load_table(spark, data_dir, "chat_calls").select("call_id", "response"))
-    return calls.select("call_id", "status", "reply", "finish_reason", "error_code").distinct()
+    reply = F.when(F.col("status") == "ok", F.col("reply")).alias("reply")
+    return calls.select("call_id", "status", reply, "finish_reason", "error_code").distinct()
 
 
 def chat_usage_summary(spark: SparkSession, data_dir: str) -> DataFrame:

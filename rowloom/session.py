@@ -24,11 +24,16 @@ DEFAULT_BROADCAST_BUDGET = 64 << 20
 
 
 def get_session(
-    app_name: str = "rowloom", master: str | None = None, conf: Mapping[str, str] | None = None
+    app_name: str = "rowloom",
+    master: str | None = None,
+    conf: Mapping[str, str] | None = None,
+    *,
+    memory: str | None = None,
 ) -> SparkSession:
-    """Start or reuse a session. Without ``master``, spark-submit's choice applies."""
-    builder = SparkSession.builder.appName(app_name).config(map=SESSION_DEFAULTS | dict(conf or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start or reuse a session. ``master`` and ``memory`` are for runs without spark-submit."""
+    local = {"spark.master": master, "spark.driver.memory": memory}
+    settings = SESSION_DEFAULTS | {key: value for key, value in local.items() if value}
+    return SparkSession.builder.appName(app_name).config(map=settings | dict(conf or {})).getOrCreate()
 
 
 def parallelism(spark: SparkSession) -> int:
