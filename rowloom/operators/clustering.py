@@ -29,32 +29,40 @@ from rowloom.sources.scratch import materialize
 log = logging.getLogger(__name__)
 
 SAMPLE_PER_CENTER = 64
+_START_POOL_PER_CENTER = 16
 
 
-def fit_block(points: np.ndarray, weights: np.ndarray, k: int, steps: int = 12) -> np.ndarray:
-    """Up to ``k`` centers for one task's distinct, weighted points.
-
-    Lloyd's algorithm from a k-means++ start (Arthur and Vassilvitskii, 2007).
-    """
+def fit_block(points: np.ndarray, weights: np.ndarray, k: int, steps: int = 8) -> np.ndarray:
+    """Up to ``k`` centers for one task's distinct, weighted points, by Lloyd's algorithm."""
     if len(points) <= k:
         return points
+    # Single precision is twice as fast, and ample once the points are centered and scaled.
+    origin = points.mean(axis=0)
+    scale = np.abs(points - origin).max() or 1.0
+    scaled = ((points - origin) / scale).astype(np.float32)
+    centers = _spread_out(scaled, weights, k)
+    weighted = np.ascontiguousarray(scaled.T * weights)
+    for _ in range(steps):
+        nearest = nearest_rows(scaled, centers)
+        mass = np.bincount(nearest, weights, k)[:, None]
+        sums = np.column_stack([np.bincount(nearest, column, k) for column in weighted])
+        np.divide(sums, mass, out=centers, where=mass > 0, casting="same_kind")
+    return centers * scale + origin
+
+
+def _spread_out(points: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
+    """A k-means++ start (Arthur and Vassilvitskii, 2007) among some of the points."""
     random = np.random.default_rng(0)
-    shifted = points - points.mean(axis=0)
-    norms = np.square(shifted).sum(axis=1)
+    pool = random.permutation(len(points))[: _START_POOL_PER_CENTER * k]
+    points, weights = points[pool], weights[pool].astype(np.float64)
+    norms = np.square(points).sum(axis=1)
     chosen, gaps, odds = [], np.inf, weights
     for draw in random.random(k):
         cumulative = np.cumsum(odds)
         chosen.append(np.searchsorted(cumulative, draw * cumulative[-1]))
-        gaps = np.minimum(gaps, norms - shifted @ (2 * shifted[chosen[-1]]) + norms[chosen[-1]])
+        gaps = np.minimum(gaps, norms - points @ (2 * points[chosen[-1]]) + norms[chosen[-1]])
         odds = weights * np.abs(gaps)
-    centers = points[chosen]
-    weighted = np.ascontiguousarray(points.T * weights)
-    for _ in range(steps):
-        nearest = nearest_rows(points, centers)
-        mass = np.bincount(nearest, weights, k)[:, None]
-        sums = np.column_stack([np.bincount(nearest, column, k) for column in weighted])
-        np.divide(sums, mass, out=centers, where=mass > 0)
-    return centers
+    return points[chosen]
 
 
 def seed_centers(
@@ -67,8 +75,9 @@ def seed_centers(
     """
     fraction = SAMPLE_PER_CENTER * k / max(n_points, 1)
     while True:
-        sample = sample_by_key(points, "id", fraction, seed=f"centers-{k}").groupBy("vector")
-        distinct = sample.agg(F.min("id").alias("id"), F.count("*").alias("weight"))
+        sample = sample_by_key(points, "id", fraction, seed=f"centers-{k}")
+        copies = sample.groupBy(F.xxhash64("vector").alias("id"))
+        distinct = copies.agg(F.any_value("vector").alias("vector"), F.count("*").alias("weight"))
         centers = Pinned(_fit_cells(distinct, k, width, search), vector_bytes(width), max_rows=k)
         if centers.n_rows == k or fraction >= 1:
             return centers

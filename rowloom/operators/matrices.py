@@ -45,6 +45,6 @@ def nearest_rows(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
     origin = centers.mean(axis=0)
     shifted = centers - origin
     terms = np.vstack([-2 * shifted.T, np.square(shifted).sum(axis=1)])
-    extended = np.column_stack([points - origin, np.ones(len(points))])
+    extended = np.column_stack([points - origin, np.ones(len(points), points.dtype)])
     slices = row_slices(len(points), len(centers))
     return np.concatenate([(extended[rows] @ terms).argmin(axis=1) for rows in slices])

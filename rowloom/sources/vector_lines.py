@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowloom.functions.json_values import parse_object, string_at
+from rowloom.functions.json_values import parse_object, parse_record, string_at
 from rowloom.functions.reuse import computed_once
 from rowloom.functions.text import matches
 from rowloom.functions.vectors import is_damaged
@@ -19,10 +19,13 @@ RECORD_SCHEMA = "id string, embedding array<string>"
 
 def record_columns(key: str, vector: str = "vector") -> list[Column]:
     """The two members of a record. Each component is spelled so that it parses back exactly."""
-    return [
-        F.col(key).cast("string").alias("id"),
-        F.col(vector).cast("array<string>").alias("embedding"),
-    ]
+
+    def spell(value: Column) -> Column:
+        # Sparse vectors are mostly zeros, which the JVM formats slowly. -0.0 keeps its sign.
+        is_plain_zero = (value == 0) & (F.pow(value, -1) > 0)
+        return F.when(is_plain_zero, "0.0").otherwise(value.cast("string"))
+
+    return [F.col(key).cast("string").alias("id"), F.transform(vector, spell).alias("embedding")]
 
 
 def write_vector_folder(frame: DataFrame, folder: str, key: str, vector: str = "vector") -> None:
@@ -47,33 +50,36 @@ def check_vector_lines(lines: DataFrame, width: int) -> DataFrame:
     The status is the first of 'blank', 'bad_json', 'no_id', 'no_embedding', 'wrong_width',
     'bad_component' and 'ok' that applies. Valid lines keep their vector and the others their text.
     """
-    record, components, vector = F.col("_record"), F.col("_components"), F.col("embedding")
+    line, components, vector = F.col("line"), F.col("_record.embedding"), F.col("embedding")
+    # Only a line that does not fit the schema is parsed again without one, to say what it lacks.
+    misfit = F.when(components.isNull(), parse_object(line))
+    key = F.coalesce(string_at(F.col("_record.id"), "$"), string_at(F.col("_misfit"), "$.id"))
     # The cast alone would also take '1f', '0x1p3' and padded numbers.
     only_decimals = matches(F.array_join(components, ""), "[0-9.eE+-]*+")
     status = (
-        F.when(matches(F.col("line"), r"\s*+"), "blank")
-        .when(record.isNull(), "bad_json")
-        .when(F.col("id").isNull(), "no_id")
+        F.when(components.isNull() & matches(line, r"\s*+"), "blank")
+        .when(components.isNull() & F.isnull("_misfit"), "bad_json")
+        .when(F.isnull("id"), "no_id")
         .when(components.isNull(), "no_embedding")
         .when(F.array_size(components) != width, "wrong_width")
         .when(is_damaged(vector) | ~only_decimals, "bad_component")
         .otherwise(OK)
     )
-    as_strings = F.try_variant_get(record, "$.embedding", "array<string>")
+    record = parse_record(line, "id: variant, embedding: array<string>")
     return (
-        lines.withColumn("_record", computed_once(parse_object(F.col("line"))))
-        .withColumn("id", F.nullif(string_at(record, "$.id"), F.lit("")))
-        .withColumn("_components", computed_once(F.when(F.col("id").isNotNull(), as_strings)))
+        lines.withColumn("_record", computed_once(record))
+        .withColumn("_misfit", computed_once(misfit))
+        .withColumn("id", F.when(components.isNotNull() | F.isnotnull("_misfit"), F.nullif(key, F.lit(""))))
         .withColumn("embedding", computed_once(components.try_cast("array<float>")))
         .withColumn("status", computed_once(status))
         .withColumns(
             {
-                "width": F.array_size(components),
+                "width": F.when(F.isnotnull("id"), F.array_size(components)),
                 "embedding": F.when(is_ok(), vector),
-                "line": F.when(~is_ok(), F.col("line")),
+                "line": F.when(~is_ok(), line),
             }
         )
-        .drop("_record", "_components")
+        .drop("_record", "_misfit")
     )
 
 
