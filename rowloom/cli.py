@@ -1,0 +1,168 @@
+"""Command line for the batch jobs. Inputs and outputs are Parquet unless a job says otherwise."""
+
+from __future__ import annotations
+
+import argparse
+import logging
+import pkgutil
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import SparkSession
+
+from rowloom.models import ECHO_MODEL, HASHING_MODEL
+from rowloom.operators.embedding import TEXTS_PER_REQUEST
+from rowloom.operators.index import LEAF_SIZE, IndexStore, SearchSettings
+from rowloom.operators.requests import Quota
+from rowloom.operators.search import as_queries
+from rowloom.plans.chat import run_chat_batch
+from rowloom.plans.indexes import index_vector_folder
+from rowloom.plans.movies import RELEASED_AFTER, run_genre_ratings_etl
+from rowloom.plans.pages import retrieve_passages, run_page_download
+from rowloom.plans.people import run_people_etl
+from rowloom.plans.question_export import QuestionExport
+from rowloom.plans.questions import CHUNK_SIZE
+from rowloom.plans.search_texts import QUESTION_WIDTH, embed_searches
+from rowloom.session import get_session
+from rowloom.sources.tables import preview, replace_parquet
+from rowloom.sources.vector_store import VectorStore
+
+Arguments = argparse.Namespace
+
+
+def _quota(args: Arguments) -> Quota | None:
+    return Quota(args.rate) if args.rate else None
+
+
+def clean_people(spark: SparkSession, args: Arguments) -> None:
+    """Clean a headed people CSV."""
+    run_people_etl(spark, args.input, args.output, multiline=args.multiline)
+
+
+def genre_ratings(spark: SparkSession, args: Arguments) -> None:
+    """Average the ratings in three headed CSV inputs per combination of genres."""
+    inputs = args.movies, args.ratings, args.links
+    run_genre_ratings_etl(spark, *inputs, args.output, after_year=args.after_year)
+
+
+def export_questions(spark: SparkSession, args: Arguments) -> None:
+    """Embed questions into a JSON-lines folder, or resume doing so."""
+    sizes = {"chunk_size": args.chunk_size, "request_size": args.request_size}
+    export = QuestionExport(
+        spark, args.folder, args.model, quota=_quota(args), max_rows=args.max_rows, **sizes
+    )
+    export.run(spark.read.parquet(args.questions), args.max_chunks)
+
+
+def build_index(spark: SparkSession, args: Arguments) -> None:
+    """Build a named index from a JSON-lines folder."""
+    store, shape = IndexStore(spark, args.store), {"width": args.width, "leaf_size": args.leaf_size}
+    index_vector_folder(spark, args.folder, store, args.name, args.quarantine, **shape)
+
+
+def search_index(spark: SparkSession, args: Arguments) -> None:
+    """Answer (query_id, vector) or (query_id, text) rows from a named index."""
+    index, asked = IndexStore(spark, args.store).open(args.name), spark.read.parquet(args.queries)
+    if "vector" in asked.columns:
+        queries = as_queries(asked, "vector", index.properties["width"])
+    else:
+        queries = embed_searches(asked, args.model)
+    settings = SearchSettings(args.neighbors, args.probe_percent, args.shortlist or None)
+    replace_parquet(index.search(queries, settings), args.output)
+
+
+def list_indexes(spark: SparkSession, args: Arguments) -> None:
+    """Print the name, width and vector count of every stored index."""
+    store = IndexStore(spark, args.store)
+    for index in map(store.open, store.names()):
+        print(index.properties["name"], index.properties["width"], index.count, sep="\t")
+
+
+def drop_index(spark: SparkSession, args: Arguments) -> None:
+    """Withdraw an index and print the folders that can then be deleted."""
+    for folder in IndexStore(spark, args.store).drop(args.name):
+        print(folder)
+
+
+def download_pages(spark: SparkSession, args: Arguments) -> None:
+    """Download the url column of a table."""
+    run_page_download(spark.read.parquet(args.urls), args.output, quota=_quota(args))
+
+
+def retrieve(spark: SparkSession, args: Arguments) -> None:
+    """Store the passages of downloaded pages and find the nearest for (query_id, text) rows."""
+    pages, searches = spark.read.parquet(args.pages), spark.read.parquet(args.queries)
+    store = VectorStore(spark, args.store)
+    found = retrieve_passages(pages, searches, store, args.name, model=args.model, quota=_quota(args))
+    replace_parquet(found, args.output)
+
+
+def chat(spark: SparkSession, args: Arguments) -> None:
+    """Send (call_id, engine, messages) rows to a chat model and store the responses."""
+    run_chat_batch(spark.read.parquet(args.calls), args.output, model=args.model, quota=_quota(args))
+
+
+def report(spark: SparkSession, args: Arguments) -> None:
+    """Run a report or recipe, such as plans.movies:top_movies_per_genre, on a folder of tables."""
+    result = pkgutil.resolve_name(f"rowloom.{args.name}")(spark, args.data_dir)
+    print(preview(replace_parquet(result, args.output) if args.output else result))
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="rowloom", description=__doc__)
+    parser.add_argument("--master", help="Spark master, for runs without spark-submit")
+    commands = parser.add_subparsers(required=True, metavar="job")
+
+    def command(
+        job: Callable, *paths: str, model: object = None, paced: bool = False
+    ) -> Callable[..., object]:
+        name = job.__name__.replace("_", "-")
+        options = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+        options.set_defaults(job=job)
+        for path in paths:
+            options.add_argument(path)
+        if model is not None:
+            usage = "your own model as module:attribute, instead of the offline stand-in"
+            options.add_argument("--model", type=pkgutil.resolve_name, default=model, help=usage)
+        if paced:
+            usage = "requests per second for the whole cluster, 0 for no limit (default: 1)"
+            options.add_argument("--rate", type=float, default=1.0, help=usage)
+        return options.add_argument
+
+    option = command(clean_people, "input", "output")
+    option("--multiline", action="store_true", help="allow line breaks inside quoted fields")
+
+    option = command(genre_ratings, "movies", "ratings", "links", "output")
+    option("--after-year", type=int, default=RELEASED_AFTER)
+
+    option = command(export_questions, "questions", "folder", model=HASHING_MODEL, paced=True)
+    option("--chunk-size", type=int, default=CHUNK_SIZE, help="questions per file")
+    option("--request-size", type=int, default=TEXTS_PER_REQUEST, help="texts per request")
+    option("--max-rows", type=int, help="export only this many of the most viewed")
+    option("--max-chunks", type=int, help="stop this run after this many chunks")
+
+    option = command(build_index, "folder", "store", "name", "quarantine")
+    option("--width", type=int, default=QUESTION_WIDTH)
+    option("--leaf-size", type=int, default=LEAF_SIZE)
+
+    defaults = SearchSettings()
+    option = command(search_index, "store", "name", "queries", "output", model=HASHING_MODEL)
+    option("--neighbors", type=int, default=defaults.n_neighbors)
+    option("--probe-percent", type=float, default=defaults.probe_percent)
+    option("--shortlist", type=int, default=defaults.shortlist, help="0 scores all exactly")
+
+    command(list_indexes, "store")
+    command(drop_index, "store", "name")
+    command(download_pages, "urls", "output", paced=True)
+    command(retrieve, "pages", "queries", "store", "name", "output", model=HASHING_MODEL, paced=True)
+    command(chat, "calls", "output", model=ECHO_MODEL, paced=True)
+
+    option = command(report, "name", "data_dir")
+    option("--output", help="also write the whole result here")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("rowloom").setLevel(logging.INFO)
+    args.job(get_session(master=args.master), args)

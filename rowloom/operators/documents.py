@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rowloom.functions.chunks import text_chunks
 from rowloom.functions.markup import page_language, page_text, page_title
+from rowloom.functions.reuse import computed_once
 from rowloom.models import HASHING_MODEL, EmbeddingModel
 from rowloom.operators.embedding import embed_texts
 from rowloom.operators.ordering import latest_per_key
@@ -23,6 +24,12 @@ def pages_to_documents(pages: DataFrame) -> DataFrame:
     return pages.withColumns(parts).drop("html")
 
 
+def pages_with_title(pages: DataFrame, phrase: str) -> DataFrame:
+    """Replace ``html`` by ``title`` and keep the pages whose title has the phrase, in that case."""
+    titled = pages.withColumn("title", computed_once(page_title(F.col("html")))).drop("html")
+    return titled.where(F.col("title").contains(phrase))
+
+
 def latest_fetches(pages: DataFrame) -> DataFrame:
     """Each url's newest successful fetch. A failed fetch does not hide an earlier good one."""
     fetched = pages.where(F.col("html").isNotNull())

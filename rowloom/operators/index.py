@@ -153,18 +153,17 @@ class VectorIndex:
     def layout(self) -> Layout:
         if self._layout is None:
             width, n_leaves = self.properties["width"], self.properties["n_leaves"]
-            centers = Pinned(self.attachment("centers"), vector_bytes(width), max_rows=n_leaves)
-            codebooks = codebooks_from_frame(self.attachment("codebooks"))
+            centers = Pinned(self._attachment("centers"), vector_bytes(width), max_rows=n_leaves)
+            codebooks = codebooks_from_frame(self._attachment("codebooks"))
             self._layout = Layout(width, centers, codebooks, self.properties["settled"])
         return self._layout
 
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def attachment(self, name: str) -> DataFrame:
-        """The index's 'centers' or 'codebooks', or the records that its build 'rejected'."""
-        folder = self.properties["attachments"][name]
-        return self._table.spark.read.parquet(self._table.locate(folder))
+    def rejected(self) -> DataFrame:
+        """The records that the build set aside, each with its ``reason``."""
+        return self._attachment("rejected")
 
     def leaf_sizes(self) -> DataFrame:
         return self.read().groupBy("leaf_id").agg(F.count("*").alias("leaf_size"))
@@ -199,6 +198,10 @@ class VectorIndex:
             hits = self._rescore(shortlist, queries, ranking)
         return self._fill_short_lists(hits.drop("leaf_id"), queries, ranking)
 
+    def _attachment(self, name: str) -> DataFrame:
+        folder = self.properties["attachments"][name]
+        return self._table.spark.read.parquet(self._table.locate(folder))
+
     def _scan(self, queries: Pinned, settings: SearchSettings) -> DataFrame:
         """Rank the members of the probed leaves; for a shortlist only their codes are read."""
         codebooks = self.layout.codebooks
@@ -279,5 +282,6 @@ class IndexStore:
     def names(self) -> list[str]:
         return self._catalog.names()
 
-    def drop(self, name: str) -> None:
-        self._catalog.drop(name)
+    def drop(self, name: str) -> list[str]:
+        """See ``VersionedTable.drop``."""
+        return self._catalog.drop(name)

@@ -27,7 +27,7 @@ from rowloom.operators.pinned import Pinned
 from rowloom.operators.quantization import codebooks_to_frame, quantize, train_codebooks
 from rowloom.operators.scoring import Ranking
 from rowloom.operators.search import exact_search, fetch_payload
-from rowloom.plans.search_texts import PASSAGE_WIDTH, QUESTION_WIDTH, embed_queries, passage_queries
+from rowloom.plans.search_texts import PASSAGE_WIDTH, QUESTION_WIDTH, embed_searches, passage_queries
 from rowloom.plans.questions import embed_questions, liked, question_url
 from rowloom.plans.search import by_record, passage_corpus
 from rowloom.plans.vectors import CUTOVER, RECENCY
@@ -259,7 +259,7 @@ def question_export_index_search(
     vectors = embed_questions(load_table(spark, data_dir, "questions"), model)
     queries, _ = concurrently(
         spark,
-        lambda: embed_queries(load_table(spark, data_dir, "search_queries"), model),
+        lambda: embed_searches(load_table(spark, data_dir, "search_queries"), model),
         lambda: write_vector_folder(vectors, folder, "id"),
     )
     exported = read_vector_folder(spark, folder)

@@ -165,7 +165,7 @@ def _sum(expression: str) -> Column:
     return F.expr(f"coalesce(sum({expression}), 0)")
 
 
-def _catalogue(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ...]:
+def load_catalogue(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ...]:
     return tuple(load_table(spark, data_dir, name) for name in ("movies", "ratings", "movie_links"))
 
 
@@ -175,12 +175,12 @@ def _by_single_genre(films: DataFrame) -> DataFrame:
 
 def genre_combination_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean rating per combination of genres of films after 2000, from the stored tables."""
-    return genre_ratings(*_catalogue(spark, data_dir))
+    return genre_ratings(*load_catalogue(spark, data_dir))
 
 
 def single_genre_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean rating per single genre of linked films whose title ends in a year after 2000."""
-    movies, ratings, links = _catalogue(spark, data_dir)
+    movies, ratings, links = load_catalogue(spark, data_dir)
     recent = movies.where(trailing_year(F.col("title")) > RELEASED_AFTER)
     totals = rating_totals(ratings.where(is_finite(F.col("rating"))))
     films = totals.join(recent.join(links, "movie_id", "left_semi"), "movie_id")
@@ -203,13 +203,13 @@ def top_movies_per_genre(
 
 def ratings_enriched_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write ``enrich_ratings`` as one wide Parquet dataset and return its rows."""
-    enriched = enrich_ratings(*_catalogue(spark, data_dir))
+    enriched = enrich_ratings(*load_catalogue(spark, data_dir))
     return replace_parquet(enriched, scratch_path(spark, "enriched-ratings"))
 
 
 def movie_data_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows that break the documented rules, or that the joins would drop or multiply."""
-    return validate_movie_data(*_catalogue(spark, data_dir))
+    return validate_movie_data(*load_catalogue(spark, data_dir))
 
 
 def movie_year_extract(spark: SparkSession, data_dir: str) -> DataFrame:

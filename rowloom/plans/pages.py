@@ -2,29 +2,54 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowloom.functions.markup import page_title
-from rowloom.functions.reuse import computed_once
 from rowloom.models import HASHING_MODEL, EmbeddingModel
-from rowloom.operators.documents import embed_passages, latest_fetches, pages_to_documents
+from rowloom.operators.documents import (
+    embed_passages,
+    latest_fetches,
+    pages_to_documents,
+    pages_with_title,
+)
 from rowloom.operators.elements import LINK_TEXT, find_elements
 from rowloom.operators.embedding import embed_texts
 from rowloom.operators.requests import Quota
 from rowloom.operators.scoring import SQUARED_L2, Ranking
 from rowloom.operators.search import exact_search, fetch_payload
-from rowloom.plans.search_texts import embed_queries
+from rowloom.plans.search_texts import embed_searches
 from rowloom.session import concurrently
 from rowloom.sources.scratch import scratch_path
 from rowloom.sources.tables import literal_table, load_table
 from rowloom.sources.vector_store import VectorStore
+from rowloom.sources.web import UrlFetcher, download_pages
 
 # The record from which a new passage table takes its columns and width.
 SEED_ID = "1"
 SEED_TEXT = "Hello World"
 
 
+def run_page_download(
+    urls: DataFrame,
+    output_path: str,
+    *,
+    location: str = "url",
+    fetch: Callable[[str], str] = UrlFetcher(),
+    quota: Quota | None = None,
+) -> DataFrame:
+    """Store each row's page or failure in the form that ``retrieve_passages`` reads.
+
+    ``location`` may name a column with a mirror of the ``url``. Rows without a ``fetch_id`` get one.
+    """
+    if "fetch_id" not in urls.columns:
+        urls = urls.withColumn("fetch_id", F.monotonically_increasing_id())
+    pages = download_pages(urls, location, fetch=fetch, quota=quota)
+    stored = pages.select("fetch_id", "url", "fetched_at", "html", "error")
+    return replace_parquet(stored, output_path)
+
+
 def load_page_table(
     pages: DataFrame,
     store: VectorStore,
@@ -62,7 +87,7 @@ def retrieve_passages(
     table, queries = concurrently(
         pages.sparkSession,
         lambda: store.create(name, passages, model.width),
-        lambda: embed_queries(searches, model),
+        lambda: embed_searches(searches, model),
     )
     corpus = table.read().select(F.struct(*key).alias("id"), "vector")
     hits = exact_search(corpus, queries, Ranking(n_passages, SQUARED_L2))
@@ -82,9 +107,8 @@ def page_text_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_title_contains(spark: SparkSession, data_dir: str, phrase: str = "tutorial") -> DataFrame:
     """The pages whose title contains a phrase, in exactly that case."""
-    title = computed_once(page_title(F.col("html"))).alias("title")
-    titled = load_table(spark, data_dir, "web_pages").select("fetch_id", "url", title)
-    return titled.where(F.col("title").contains(phrase))
+    pages = load_table(spark, data_dir, "web_pages").select("fetch_id", "url", "html")
+    return pages_with_title(pages, phrase)
 
 
 def page_find_elements(spark: SparkSession, data_dir: str) -> DataFrame:

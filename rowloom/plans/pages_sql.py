@@ -23,7 +23,7 @@ def _decoded(text: str) -> str:
         END), '')""")
 
 
-def _documents(pages: str) -> str:
+def page_documents(pages: str) -> str:
     lang = r"""(?i)\slang\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*))"""
     return rf"""
         WITH fetches AS ({pages}),
@@ -69,7 +69,7 @@ def _documents(pages: str) -> str:
 
 
 def _passages(pages: str) -> str:
-    return chunked(f"SELECT fetch_id, url, text FROM ({_documents(pages)})", 500)
+    return chunked(f"SELECT fetch_id, url, text FROM ({page_documents(pages)})", 500)
 
 
 _LATEST_FETCHES = """
@@ -79,7 +79,7 @@ _LATEST_FETCHES = """
 
 CURRENT_PASSAGES = embedded(_passages(_LATEST_FETCHES))
 
-PAGE_TEXT_EXTRACT = _documents("SELECT * FROM web_pages")
+PAGE_TEXT_EXTRACT = page_documents("SELECT * FROM web_pages")
 
 PAGE_TITLE_CONTAINS = f"""
     SELECT fetch_id, url, title FROM ({PAGE_TEXT_EXTRACT}) WHERE contains(title, 'tutorial')

@@ -17,7 +17,7 @@ from rowloom.operators.ordering import Numbering, number_rows
 from rowloom.operators.sampling import pick_one
 from rowloom.operators.scoring import Ranking
 from rowloom.operators.search import as_queries, exact_search, fetch_payload
-from rowloom.plans.search_texts import QUESTION_WIDTH, embed_queries
+from rowloom.plans.search_texts import QUESTION_WIDTH, embed_searches
 from rowloom.sources.lines import is_ok
 from rowloom.sources.scratch import materialize, scratch_path
 from rowloom.sources.tables import load_table, replace_parquet
@@ -133,7 +133,7 @@ def question_text_search(
     spark: SparkSession, data_dir: str, model: EmbeddingModel = HASHING_MODEL
 ) -> DataFrame:
     """Each search text's exact ten best questions. Vectors are scored as they are made."""
-    queries = embed_queries(load_table(spark, data_dir, "search_queries"), model)
+    queries = embed_searches(load_table(spark, data_dir, "search_queries"), model)
     corpus = embed_questions(load_table(spark, data_dir, "questions"), model)
     return exact_search(corpus, queries, Ranking(10)).select("*", question_url())
 

@@ -17,7 +17,7 @@ QUESTION_WIDTH = 768
 PASSAGE_WIDTH = 64
 
 
-def embed_queries(searches: DataFrame, model: EmbeddingModel) -> Pinned:
+def embed_searches(searches: DataFrame, model: EmbeddingModel) -> Pinned:
     """Embed ``(query_id, text)`` rows once. Those that get no vector are logged and left out."""
     embedded = embed_texts(searches.select("query_id", "text"), model=model)
     stored = materialize(embedded.select("query_id", "vector"), "queries")

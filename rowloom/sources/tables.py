@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowloom.session import parallelism
@@ -54,6 +55,20 @@ def replace_parquet(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def describe_columns(frame: DataFrame) -> DataFrame:
+    """``(position, name, type, n_filled)`` of every column, from one scan."""
+    columns = [
+        F.struct(
+            F.lit(position).alias("position"),
+            F.lit(name).alias("name"),
+            F.lit(kind).alias("type"),
+            F.count(frame[position]).alias("n_filled"),
+        )
+        for position, (name, kind) in enumerate(frame.dtypes)
+    ]
+    return frame.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+
+
 def preview(frame: DataFrame, n_rows: int = 20) -> str:
     """The schema and the first rows as text. Pass a stored dataset, so nothing is recomputed."""
     rows = (" | ".join(map(str, row)) for row in frame.take(n_rows))

@@ -61,5 +61,6 @@ class VectorStore:
     def names(self) -> list[str]:
         return self._catalog.names()
 
-    def drop(self, name: str) -> None:
-        self._catalog.drop(name)
+    def drop(self, name: str) -> list[str]:
+        """See ``VersionedTable.drop``."""
+        return self._catalog.drop(name)

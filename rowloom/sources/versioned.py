@@ -136,10 +136,11 @@ class VersionedTable:
         rows.write.mode("append").parquet(folder.path)
         return folder.name
 
-    def drop(self) -> None:
-        """Withdraw the table and free what this handle wrote for it."""
+    def drop(self) -> list[str]:
+        """Withdraw the table, free what this handle wrote, and return the folders of other runs."""
         self._publish(Version(self._existing().number), {})
         self.vacuum()
+        return self.unused_folders()
 
     def unused_folders(self) -> list[str]:
         """Folders that the current version does not need, for a retention job to expire."""
@@ -254,5 +255,5 @@ class Catalog:
         folders = filter(_TABLE_NAME.fullmatch, SharedPath(self.spark, self.root).children())
         return [name for name in folders if self.table(name).exists()]
 
-    def drop(self, name: str) -> None:
-        self.existing(name).drop()
+    def drop(self, name: str) -> list[str]:
+        return self.existing(name).drop()

@@ -299,6 +299,7 @@ def write_tables(folder: Path, *, empty: bool = False) -> str:
         "passages": _passages(),
         "search_queries": _search_queries(),
         "web_pages": _web_pages(),
+        "pages": _web_pages().drop_columns("fetched_at").rename_columns({"fetch_id": "page_id"}),
         **_chat(),
         "array_pairs": _array_pairs(),
         "documents": _documents(),

@@ -52,6 +52,11 @@ def data_dir(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(params=["sample", "awkward"])
+def filled_dir(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
 @pytest.fixture(params=["broadcast", "shuffled"])
 def either_strategy(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
     """Run a test as usual, and again as if no table were small enough to broadcast."""
