@@ -16,11 +16,12 @@ from tests.support import configured
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     conf = {
+        "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         # A zone with daylight saving, to expose any dependence on it.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    session = get_session("rowloom-tests", "local[*]", conf, memory="6g")
+    session = get_session("rowloom-tests", "local[*]", conf)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
