@@ -9,11 +9,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from rowloom.models import ECHO_MODEL, HASHING_MODEL
-from rowloom.operators.embedding import TEXTS_PER_REQUEST
-from rowloom.operators.index import LEAF_SIZE, IndexStore, SearchSettings
-from rowloom.operators.requests import Quota
-from rowloom.operators.search import as_queries
+from rowloom.inference.embedding import TEXTS_PER_REQUEST
+from rowloom.inference.models import ECHO_MODEL, HASHING_MODEL
+from rowloom.inference.requests import Quota
 from rowloom.plans.chat import run_chat_batch
 from rowloom.plans.indexes import index_vector_folder
 from rowloom.plans.movies import RELEASED_AFTER, run_genre_ratings_etl
@@ -23,6 +21,8 @@ from rowloom.plans.question_export import QuestionExport
 from rowloom.plans.questions import CHUNK_SIZE
 from rowloom.plans.search_texts import QUESTION_WIDTH, embed_searches
 from rowloom.session import get_session
+from rowloom.similarity.exact import as_queries
+from rowloom.similarity.index import LEAF_SIZE, IndexStore, SearchSettings
 from rowloom.sources.tables import preview, replace_parquet
 from rowloom.sources.vector_store import VectorStore
 

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from rowloom.functions.chunks import text_chunks
 from rowloom.functions.markup import page_language, page_text, page_title
 from rowloom.functions.reuse import computed_once
-from rowloom.models import HASHING_MODEL, EmbeddingModel
-from rowloom.operators.embedding import embed_texts
+from rowloom.inference.embedding import embed_texts
+from rowloom.inference.models import HASHING_MODEL, EmbeddingModel
+from rowloom.inference.requests import Quota
 from rowloom.operators.ordering import latest_per_key
-from rowloom.operators.requests import Quota
 
 PASSAGE_CHARS = 500
 PASSAGES_PER_REQUEST = 16

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowloom.models import ECHO_MODEL, ChatModel
-from rowloom.operators.chat import (
+from rowloom.inference.chat import (
     assemble_conversations,
     complete_chats,
     read_responses,
     with_replies,
 )
-from rowloom.operators.requests import Quota
+from rowloom.inference.models import ECHO_MODEL, ChatModel
+from rowloom.inference.requests import Quota
 from rowloom.sources.scratch import scratch_path
 from rowloom.sources.tables import load_table, replace_parquet
 

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowloom.functions.numeric import ceil_div
-from rowloom.models import HASHING_MODEL, EmbeddingModel, hashing_model
+from rowloom.inference.embedding import TEXTS_PER_REQUEST, embed_texts
+from rowloom.inference.models import HASHING_MODEL, EmbeddingModel, hashing_model
+from rowloom.inference.requests import FixedRequests, Quota
 from rowloom.operators.batching import assign_batches
 from rowloom.operators.documents import PASSAGES_PER_REQUEST, chunk_documents
-from rowloom.operators.embedding import TEXTS_PER_REQUEST, embed_texts
-from rowloom.operators.requests import FixedRequests, Quota
 from rowloom.sources.files import SharedPath
 from rowloom.sources.scratch import scratch_path
 from rowloom.sources.tables import load_table, replace_parquet

@@ -12,26 +12,31 @@ from pyspark.sql import functions as F
 
 from rowloom.functions.times import time_literal
 from rowloom.functions.vectors import is_usable
-from rowloom.models import HASHING_MODEL, EmbeddingModel
-from rowloom.operators.clustering import seed_centers, settle_centers
-from rowloom.operators.index import (
-    LEAF_SIZE,
-    IndexStore,
-    SearchSettings,
-    VectorIndex,
-    learn_layout,
-)
+from rowloom.inference.models import HASHING_MODEL, EmbeddingModel
 from rowloom.operators.joins import join_dimension
 from rowloom.operators.ordering import latest_per_key
 from rowloom.operators.pinned import Pinned
-from rowloom.operators.quantization import codebooks_to_frame, quantize, train_codebooks
-from rowloom.operators.scoring import Ranking
-from rowloom.operators.search import exact_search, fetch_payload
-from rowloom.plans.search_texts import PASSAGE_WIDTH, QUESTION_WIDTH, embed_searches, passage_queries
 from rowloom.plans.questions import embed_questions, liked, question_url
 from rowloom.plans.search import by_record, passage_corpus
+from rowloom.plans.search_texts import (
+    PASSAGE_WIDTH,
+    QUESTION_WIDTH,
+    embed_searches,
+    passage_queries,
+)
 from rowloom.plans.vectors import CUTOVER, RECENCY
 from rowloom.session import concurrently
+from rowloom.similarity.clustering import seed_centers, settle_centers
+from rowloom.similarity.exact import exact_search, fetch_payload
+from rowloom.similarity.index import (
+    LEAF_SIZE,
+    IndexStore,
+    SearchSettings,
+    VectorIndex,
+    learn_layout,
+)
+from rowloom.similarity.quantization import codebooks_to_frame, quantize, train_codebooks
+from rowloom.similarity.scoring import Ranking
 from rowloom.sources.lines import rejected_lines
 from rowloom.sources.scratch import materialize, scratch_path
 from rowloom.sources.tables import load_table, replace_parquet

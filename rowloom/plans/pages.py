@@ -7,7 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowloom.models import HASHING_MODEL, EmbeddingModel
+from rowloom.inference.embedding import embed_texts
+from rowloom.inference.models import HASHING_MODEL, EmbeddingModel
+from rowloom.inference.requests import Quota
 from rowloom.operators.documents import (
     embed_passages,
     latest_fetches,
@@ -15,12 +17,10 @@ from rowloom.operators.documents import (
     pages_with_title,
 )
 from rowloom.operators.elements import LINK_TEXT, find_elements
-from rowloom.operators.embedding import embed_texts
-from rowloom.operators.requests import Quota
-from rowloom.operators.scoring import SQUARED_L2, Ranking
-from rowloom.operators.search import exact_search, fetch_payload
 from rowloom.plans.search_texts import embed_searches
 from rowloom.session import concurrently
+from rowloom.similarity.exact import exact_search, fetch_payload
+from rowloom.similarity.scoring import SQUARED_L2, Ranking
 from rowloom.sources.scratch import scratch_path
 from rowloom.sources.tables import literal_table, load_table, replace_parquet
 from rowloom.sources.vector_store import VectorStore

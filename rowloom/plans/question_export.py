@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowloom.functions.numeric import floor_div
-from rowloom.models import HASHING_MODEL, EmbeddingModel
+from rowloom.inference.embedding import TEXTS_PER_REQUEST, embed_texts, successful
+from rowloom.inference.models import HASHING_MODEL, EmbeddingModel
+from rowloom.inference.requests import FixedRequests, Quota
 from rowloom.operators.batching import select_chunks
-from rowloom.operators.embedding import TEXTS_PER_REQUEST, embed_texts, successful
 from rowloom.operators.ordering import Numbering, sort_with_positions
-from rowloom.operators.requests import FixedRequests, Quota
 from rowloom.plans.questions import CHUNK_SIZE, distinct_questions, popularity_order, question_text
 from rowloom.session import shuffle_partitions
 from rowloom.sources.scratch import scratch_path

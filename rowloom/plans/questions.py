@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 
 from rowloom.functions.numeric import floor_div
 from rowloom.functions.text import fill_template, join_text
-from rowloom.models import HASHING_MODEL, EmbeddingModel
+from rowloom.inference.embedding import TEXTS_PER_REQUEST, embed_texts, successful
+from rowloom.inference.models import HASHING_MODEL, EmbeddingModel
 from rowloom.operators.batching import select_chunks
 from rowloom.operators.documents import chunk_documents
-from rowloom.operators.embedding import TEXTS_PER_REQUEST, embed_texts, successful
 from rowloom.operators.ordering import Numbering, number_rows
 from rowloom.operators.sampling import pick_one
-from rowloom.operators.scoring import Ranking
-from rowloom.operators.search import as_queries, exact_search, fetch_payload
 from rowloom.plans.search_texts import QUESTION_WIDTH, embed_searches
+from rowloom.similarity.exact import as_queries, exact_search, fetch_payload
+from rowloom.similarity.scoring import Ranking
 from rowloom.sources.lines import is_ok
 from rowloom.sources.scratch import materialize, scratch_path
 from rowloom.sources.tables import load_table, replace_parquet

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowloom.models import HASHING_MODEL, EmbeddingModel
-from rowloom.operators.embedding import embed_texts
+from rowloom.inference.embedding import embed_texts
+from rowloom.inference.models import HASHING_MODEL, EmbeddingModel
 from rowloom.operators.pinned import Pinned
-from rowloom.operators.search import as_queries
+from rowloom.similarity.exact import as_queries
 from rowloom.sources.scratch import materialize
 from rowloom.sources.tables import load_table
 

@@ -10,7 +10,7 @@ from rowloom.functions.numeric import ceil_div, is_finite
 from rowloom.functions.text import join_text, parse_int, recode, split_item
 from rowloom.functions.times import add_seconds, format_micros
 from rowloom.functions.titles import first_parenthesis_year
-from rowloom.operators.chat import read_responses
+from rowloom.inference.chat import read_responses
 from rowloom.plans.people import GENDERS, UNKNOWN_GENDER
 from rowloom.plans.questions import question_url
 from rowloom.plans.search import passage_corpus

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowloom.models import HASHING_MODEL
-from rowloom.operators import embedding
-from rowloom.operators.chat import assemble_conversations
+from rowloom.inference import embedding
+from rowloom.inference.chat import assemble_conversations
+from rowloom.inference.models import HASHING_MODEL
 from rowloom.operators.documents import (
     PASSAGES_PER_REQUEST,
     chunk_documents,
@@ -15,12 +15,12 @@ from rowloom.operators.documents import (
     pages_with_title,
 )
 from rowloom.operators.elements import LINK_TEXT, find_elements
-from rowloom.operators.scoring import Ranking
-from rowloom.operators.search import exact_search, fetch_payload
 from rowloom.plans.chat import run_chat_batch
 from rowloom.plans.search import by_record, passage_corpus
 from rowloom.plans.search_texts import embed_searches, passage_queries
 from rowloom.plans.vectors import export_vectors
+from rowloom.similarity.exact import exact_search, fetch_payload
+from rowloom.similarity.scoring import Ranking
 from rowloom.sources.scratch import scratch_path
 from rowloom.sources.tables import load_table
 from rowloom.sources.vector_lines import read_vector_folder

@@ -16,9 +16,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rowloom.functions.numeric import ceil_div
-from rowloom.operators.matrices import runs_of, to_lists, to_matrix
 from rowloom.operators.pinned import Pinned
 from rowloom.session import shuffle_partitions
+from rowloom.similarity.matrices import runs_of, to_lists, to_matrix
 from rowloom.sources.tables import empty_frame
 
 Batches = Iterable[pa.RecordBatch]

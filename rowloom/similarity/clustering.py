@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from rowloom.functions.arrays import total
 from rowloom.functions.numeric import floor_div
-from rowloom.operators.blocks import Batches, add_up, sum_arrays
-from rowloom.operators.leaves import LEAVES_PER_SHARD, Search, assign_leaves, shard_of
-from rowloom.operators.matrices import nearest_rows, to_lists, to_matrix, vector_bytes
 from rowloom.operators.ordering import with_ordinal
 from rowloom.operators.pinned import Pinned
 from rowloom.operators.sampling import sample_by_key
+from rowloom.similarity.blocks import Batches, add_up, sum_arrays
+from rowloom.similarity.leaves import LEAVES_PER_SHARD, Search, assign_leaves, shard_of
+from rowloom.similarity.matrices import nearest_rows, to_lists, to_matrix, vector_bytes
 from rowloom.sources.scratch import materialize
 
 log = logging.getLogger(__name__)

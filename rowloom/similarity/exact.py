@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowloom.functions.vectors import is_usable
-from rowloom.operators.blocks import block_join
-from rowloom.operators.matrices import row_slices, to_matrix, vector_bytes
 from rowloom.operators.pinned import Pinned
-from rowloom.operators.scoring import BestMatches, Ranking, rank_hits, rounded
+from rowloom.similarity.blocks import block_join
+from rowloom.similarity.matrices import row_slices, to_matrix, vector_bytes
+from rowloom.similarity.scoring import BestMatches, Ranking, rank_hits, rounded
 
 log = logging.getLogger(__name__)
 

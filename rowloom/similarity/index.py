@@ -20,9 +20,13 @@ from pyspark.sql import functions as F
 from rowloom.functions.arrays import dot
 from rowloom.functions.numeric import floor_div
 from rowloom.functions.vectors import is_usable, rejection_reason
-from rowloom.operators.blocks import Batches, block_join
-from rowloom.operators.clustering import seed_centers, settle_centers
-from rowloom.operators.leaves import (
+from rowloom.operators.ordering import latest_per_key
+from rowloom.operators.pinned import Pinned
+from rowloom.session import concurrently
+from rowloom.similarity.blocks import Batches, block_join
+from rowloom.similarity.clustering import seed_centers, settle_centers
+from rowloom.similarity.exact import HIT_BYTES, exact_search, hit_schema
+from rowloom.similarity.leaves import (
     FINE_DECIMALS,
     LEAVES_PER_SHARD,
     Search,
@@ -31,11 +35,9 @@ from rowloom.operators.leaves import (
     probe_leaves,
     shard_of,
 )
-from rowloom.operators.matrices import to_matrix, vector_bytes
-from rowloom.operators.neighbors import approximate_search
-from rowloom.operators.ordering import latest_per_key
-from rowloom.operators.pinned import Pinned
-from rowloom.operators.quantization import (
+from rowloom.similarity.matrices import to_matrix, vector_bytes
+from rowloom.similarity.neighbors import approximate_search
+from rowloom.similarity.quantization import (
     Codebooks,
     codebooks_from_frame,
     codebooks_to_frame,
@@ -43,9 +45,7 @@ from rowloom.operators.quantization import (
     train_codebooks,
     unpack_codes,
 )
-from rowloom.operators.scoring import DOT, Ranking, rank_hits
-from rowloom.operators.search import HIT_BYTES, exact_search, hit_schema
-from rowloom.session import concurrently
+from rowloom.similarity.scoring import DOT, Ranking, rank_hits
 from rowloom.sources.scratch import materialize, scratch_scope
 from rowloom.sources.versioned import Catalog, VersionedTable
 

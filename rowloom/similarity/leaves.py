@@ -15,11 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowloom.functions.numeric import floor_div
-from rowloom.operators.blocks import Batches, Kernel, block_join
-from rowloom.operators.matrices import nearest_rows, row_slices, runs_of, to_matrix
 from rowloom.operators.pinned import Pinned
-from rowloom.operators.scoring import SQUARED_L2, BestMatches, Ranking, closeness
-from rowloom.operators.search import exact_search, hit_batch, type_of
+from rowloom.similarity.blocks import Batches, Kernel, block_join
+from rowloom.similarity.exact import exact_search, hit_batch, type_of
+from rowloom.similarity.matrices import nearest_rows, row_slices, runs_of, to_matrix
+from rowloom.similarity.scoring import SQUARED_L2, BestMatches, Ranking, closeness
 
 # Takes a corpus, queries and a ranking, and returns hits like ``exact_search``.
 Search = Callable[[DataFrame, DataFrame, Ranking], DataFrame]

@@ -11,9 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowloom.functions.vectors import is_zero
-from rowloom.operators.blocks import tile_join
-from rowloom.operators.clustering import seed_centers
-from rowloom.operators.leaves import (
+from rowloom.operators.ordering import top_per_group
+from rowloom.operators.pinned import Pinned
+from rowloom.operators.sampling import sample_by_key
+from rowloom.session import parallelism
+from rowloom.similarity.blocks import tile_join
+from rowloom.similarity.clustering import seed_centers
+from rowloom.similarity.exact import exact_search, hit_schema
+from rowloom.similarity.leaves import (
     FINE_DECIMALS,
     LEAVES_PER_SHARD,
     assign_leaves,
@@ -21,13 +26,8 @@ from rowloom.operators.leaves import (
     probe_leaves,
     shard_of,
 )
-from rowloom.operators.matrices import vector_bytes
-from rowloom.operators.ordering import top_per_group
-from rowloom.operators.pinned import Pinned
-from rowloom.operators.sampling import sample_by_key
-from rowloom.operators.scoring import Ranking, rank_hits
-from rowloom.operators.search import exact_search, hit_schema
-from rowloom.session import parallelism
+from rowloom.similarity.matrices import vector_bytes
+from rowloom.similarity.scoring import Ranking, rank_hits
 from rowloom.sources.scratch import materialize
 
 log = logging.getLogger(__name__)

@@ -11,12 +11,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowloom.operators.blocks import Batches
-from rowloom.operators.clustering import fit_block
-from rowloom.operators.matrices import nearest_rows, to_lists, to_matrix
 from rowloom.operators.sampling import sample_by_key
-from rowloom.operators.search import type_of
 from rowloom.session import parallelism
+from rowloom.similarity.blocks import Batches
+from rowloom.similarity.clustering import fit_block
+from rowloom.similarity.exact import type_of
+from rowloom.similarity.matrices import nearest_rows, to_lists, to_matrix
 
 ENTRIES = 256
 # Codebooks have a fixed size, so a fixed number of vectors trains them at any scale.

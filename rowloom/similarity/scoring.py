@@ -8,8 +8,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowloom.operators.matrices import row_slices
 from rowloom.operators.ordering import top_per_group
+from rowloom.similarity.matrices import row_slices
 
 DOT = "dot"
 SQUARED_L2 = "squared_l2"

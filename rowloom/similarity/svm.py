@@ -19,13 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowloom.operators.blocks import Batches, add_up, block_join, sum_arrays
-from rowloom.operators.leaves import FINE_DECIMALS
-from rowloom.operators.matrices import row_slices, to_lists, to_matrix, vector_bytes
 from rowloom.operators.pinned import Pinned
 from rowloom.operators.sampling import sample_by_key
-from rowloom.operators.scoring import Ranking
-from rowloom.operators.search import exact_search, type_of
+from rowloom.similarity.blocks import Batches, add_up, block_join, sum_arrays
+from rowloom.similarity.exact import exact_search, type_of
+from rowloom.similarity.leaves import FINE_DECIMALS
+from rowloom.similarity.matrices import row_slices, to_lists, to_matrix, vector_bytes
+from rowloom.similarity.scoring import Ranking
 from rowloom.sources.tables import empty_frame
 
 log = logging.getLogger(__name__)

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from rowloom.models import ECHO_MODEL, ChatModel
-from rowloom.operators.chat import complete_chats
+from rowloom.inference.chat import complete_chats
+from rowloom.inference.models import ECHO_MODEL, ChatModel
+from rowloom.inference.requests import Quota
 from rowloom.operators.joins import unseen
-from rowloom.operators.requests import Quota
 from rowloom.sources.scratch import materialize
 from rowloom.sources.versioned import VersionedTable
 from rowloom.streaming.runner import Stamp, keep_current

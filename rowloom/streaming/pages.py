@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rowloom.models import HASHING_MODEL, EmbeddingModel
+from rowloom.inference.models import HASHING_MODEL, EmbeddingModel
+from rowloom.inference.requests import Quota
 from rowloom.operators.documents import embed_passages, latest_fetches
-from rowloom.operators.requests import Quota
 from rowloom.sources.scratch import materialize
 from rowloom.sources.versioned import VersionedTable
 from rowloom.streaming.runner import Stamp, keep_current

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rowloom.models import HASHING_MODEL, EmbeddingModel
-from rowloom.operators.embedding import embed_texts, successful
+from rowloom.inference.embedding import embed_texts, successful
+from rowloom.inference.models import HASHING_MODEL, EmbeddingModel
+from rowloom.inference.requests import Quota
 from rowloom.operators.joins import unseen
-from rowloom.operators.requests import Quota
 from rowloom.plans.questions import liked, question_text
 from rowloom.sources.scratch import materialize
 from rowloom.sources.vector_lines import write_vector_folder

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowloom.operators.pinned import Pinned
-from rowloom.operators.scoring import Ranking, rank_hits
-from rowloom.operators.search import exact_search
+from rowloom.similarity.exact import exact_search
+from rowloom.similarity.scoring import Ranking, rank_hits
 from rowloom.sources.lines import is_ok, rejected_lines, store_lines
 from rowloom.sources.tables import replace_parquet
 from rowloom.sources.vector_lines import check_vector_lines

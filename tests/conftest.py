@@ -64,7 +64,7 @@ def either_strategy(request: pytest.FixtureRequest, spark: SparkSession) -> Iter
     if request.param == "broadcast":
         yield
         return
-    request.getfixturevalue("monkeypatch").setattr("rowloom.operators.blocks.TILE_ROWS", 97)
+    request.getfixturevalue("monkeypatch").setattr("rowloom.similarity.blocks.TILE_ROWS", 97)
     limits = {BROADCAST_BUDGET_KEY: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
     with configured(spark, limits):
         yield

@@ -7,11 +7,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from rowloom.operators.clustering import seed_centers, settle_centers
-from rowloom.operators.matrices import to_lists, vector_bytes
-from rowloom.operators.neighbors import nearest_others
 from rowloom.operators.pinned import Pinned
-from rowloom.operators.scoring import Ranking
+from rowloom.similarity.clustering import seed_centers, settle_centers
+from rowloom.similarity.matrices import to_lists, vector_bytes
+from rowloom.similarity.neighbors import nearest_others
+from rowloom.similarity.scoring import Ranking
 from tests.support import rows_of
 from tests.vector_support import assert_settled, clustered, corpus_of, share_missed
 
@@ -59,7 +59,7 @@ def missed_neighbors(spark, points, k):
 
 
 def test_neighbors_need_few_leaves_despite_copies_and_zeros(spark, caplog, monkeypatch):
-    monkeypatch.setattr("rowloom.operators.neighbors.LEAF_SIZE", 16)
+    monkeypatch.setattr("rowloom.similarity.neighbors.LEAF_SIZE", 16)
     points = np.vstack([clustered(4800, 16), np.tile(clustered(1, 16), (2000, 1)), np.zeros((2000, 16))])
     with caplog.at_level(logging.INFO, "rowloom"):
         assert missed_neighbors(spark, points, 5) <= 0.15
@@ -68,13 +68,13 @@ def test_neighbors_need_few_leaves_despite_copies_and_zeros(spark, caplog, monke
 
 
 def test_neighbors_without_any_broadcast(spark, either_strategy, monkeypatch):
-    monkeypatch.setattr("rowloom.operators.neighbors.LEAF_SIZE", 16)
+    monkeypatch.setattr("rowloom.similarity.neighbors.LEAF_SIZE", 16)
     assert missed_neighbors(spark, clustered(600, 8), 3) <= 0.15
 
 
 def test_too_many_centers_are_searched_through_leaves_of_their_own(spark, caplog, monkeypatch):
-    monkeypatch.setattr("rowloom.operators.neighbors.LEAF_SIZE", 12)
-    monkeypatch.setattr("rowloom.operators.leaves.MAX_FLAT_CENTERS", 50)
+    monkeypatch.setattr("rowloom.similarity.neighbors.LEAF_SIZE", 12)
+    monkeypatch.setattr("rowloom.similarity.leaves.MAX_FLAT_CENTERS", 50)
     with caplog.at_level(logging.INFO, "rowloom"):
         assert missed_neighbors(spark, clustered(2400, 8), 3) <= 0.2
     assert caplog.text.count("Probing") == 3

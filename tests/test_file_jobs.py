@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowloom.cli import main
-from rowloom.models import EmbeddingModel, hashing_model
+from rowloom.inference.models import EmbeddingModel, hashing_model
 from rowloom.plans.question_export import QuestionExport
 from rowloom.plans.ratings import export_active_users
 from rowloom.recipes.columns import vector_to_json

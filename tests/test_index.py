@@ -5,8 +5,8 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from rowloom.operators.index import IndexStore, SearchSettings, learn_layout
 from rowloom.plans.indexes import answer_from_vector_folder
+from rowloom.similarity.index import IndexStore, SearchSettings, learn_layout
 from tests.support import rows_of
 from tests.vector_support import clustered, corpus_of, queries_of, share_missed
 

@@ -9,9 +9,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rowloom.models import ChatModel, EmbeddingModel, hashing_model
-from rowloom.operators.embedding import embed_texts
-from rowloom.operators.requests import FixedRequests, Pacer, Quota
+from rowloom.inference.embedding import embed_texts
+from rowloom.inference.models import ChatModel, EmbeddingModel, hashing_model
+from rowloom.inference.requests import FixedRequests, Pacer, Quota
 from rowloom.plans.chat import run_chat_batch
 from rowloom.plans.documents import EmbeddingRun, embed_rate_limited
 from rowloom.plans.documents_sql import DOCUMENT_VECTOR_TABLE_BUILD

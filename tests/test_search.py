@@ -10,16 +10,16 @@ from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
 
 from rowloom.operators.pinned import Pinned
-from rowloom.operators.scoring import DOT, SQUARED_L2, BestMatches, Ranking, rounded
-from rowloom.operators.search import (
+from rowloom.session import BROADCAST_BUDGET_KEY
+from rowloom.similarity.exact import (
     as_queries,
     exact_search,
     fetch_payload,
     range_search,
     score_statistics,
 )
-from rowloom.operators.svm import svm_search
-from rowloom.session import BROADCAST_BUDGET_KEY
+from rowloom.similarity.scoring import DOT, SQUARED_L2, BestMatches, Ranking, rounded
+from rowloom.similarity.svm import svm_search
 from tests.support import configured, physical_plan, rows_of
 from tests.vector_support import clustered, corpus_of, queries_of, squared_distances
 

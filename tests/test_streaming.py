@@ -7,10 +7,10 @@ from datetime import datetime
 
 import pytest
 
-from rowloom.models import ChatModel, EmbeddingModel, hashing_model
-from rowloom.operators.chat import with_replies
-from rowloom.operators.scoring import Ranking
+from rowloom.inference.chat import with_replies
+from rowloom.inference.models import ChatModel, EmbeddingModel, hashing_model
 from rowloom.plans.movies import LINKS_SCHEMA, MOVIES_SCHEMA, RATINGS_SCHEMA
+from rowloom.similarity.scoring import Ranking
 from rowloom.sources.vector_lines import read_vector_folder
 from rowloom.sources.versioned import VersionedTable
 from rowloom.streaming.chat import CALLS_SCHEMA, start_chat_completion

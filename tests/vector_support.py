@@ -12,9 +12,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from rowloom.operators.matrices import to_lists
 from rowloom.operators.pinned import Pinned
-from rowloom.operators.search import as_queries
+from rowloom.similarity.exact import as_queries
+from rowloom.similarity.matrices import to_lists
 
 Vectors = Mapping[Any, np.ndarray]
 
