@@ -14,7 +14,8 @@ from pyspark.sql.types import StringType
 from rowloom.functions.json_values import integer_at, parse_object, string_at, type_at
 from rowloom.functions.reuse import computed_once
 from rowloom.inference.models import ECHO_MODEL, ChatModel
-from rowloom.inference.requests import Quota, Service, call_service
+from rowloom.inference.pacing import Quota
+from rowloom.inference.requests import Service, call_service
 
 # The roles that chat models accept, and the prompt for conversations that bring none.
 ROLES = ("system", "user", "assistant")

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
 from rowloom.inference.models import HASHING_MODEL, Embed, EmbeddingModel
-from rowloom.inference.requests import FixedRequests, Quota, Service, call_service
+from rowloom.inference.pacing import Quota
+from rowloom.inference.requests import FixedRequests, Service, call_service
 
 # Hosted embedding models commonly take no more than this in one request.
 TEXTS_PER_REQUEST = 5

@@ -1,51 +1,61 @@
 """Calling an outside service for the rows of a table: batched, paced and isolated from failures.
 
-Spark repeats a lost task, so a request may be sent more than once. Every action on the result
-sends them all again: store it before using it twice.
+Spark repeats a lost task, so a request may be sent more than once. Every action on the result may
+send them all again: store it before using it twice.
 """
 
 from __future__ import annotations
 
 import itertools
 import math
-import threading
 import time
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType, StringType, StructType
 
-from rowloom.session import parallelism, shuffle_partitions
+from rowloom.inference.pacing import Pacer, Quota, in_waves
+from rowloom.session import shuffle_partitions
 
 _PAYLOAD = "_payload"
 
+# A batch of rows, and the row numbers of each request within it.
+_Cut = tuple[pa.RecordBatch, list[Sequence[int]]]
 
-@dataclass(frozen=True)
-class Quota:
-    """A limit on request starts that holds for the whole cluster.
 
-    The rate is divided among at most ``max_tasks`` tasks, so any span of t seconds holds at most
-    ``per_second * t + 2 * max_tasks`` starts. Each task overlaps up to ``in_flight`` requests.
-    Keep ``spark.speculation`` off, since a duplicated task would use its share twice.
-    """
+@dataclass(frozen=True)
+class SizedRequests:
+    """Requests of up to ``size`` rows that happen to lie together. Null payloads are not sent."""
 
-    per_second: float = 1.0
-    in_flight: int = 16
-    max_tasks: int = 24
+    size: int
 
     def __post_init__(self) -> None:
-        if min(self.per_second, self.in_flight, self.max_tasks) <= 0:
-            raise ValueError(f"All parts of a quota must be positive: {self}")
+        if self.size < 1:
+            raise ValueError(f"A request holds at least one row, not {self.size}")
 
-    def n_tasks(self, spark: SparkSession) -> int:
-        return min(parallelism(spark), self.max_tasks, math.ceil(self.per_second))
+    @property
+    def keys(self) -> tuple[str, ...]:
+        return ()
+
+    def n_waves(self, frame: DataFrame, quota: Quota) -> int:
+        return math.ceil(frame.count() / self.size / quota.requests_per_wave)
+
+    def arrange(self, frame: DataFrame, n_tasks: int | None) -> DataFrame:
+        return frame.repartition(n_tasks) if n_tasks else frame
+
+    def cut(self, batches: Iterable[pa.RecordBatch]) -> Iterator[_Cut]:
+        for batch in batches:
+            rows = np.flatnonzero(batch[_PAYLOAD].is_valid()).tolist()
+            starts = range(0, len(rows), self.size)
+            yield batch, [rows[start : start + self.size] for start in starts]
 
 
 @dataclass(frozen=True)
@@ -53,13 +63,43 @@ class FixedRequests:
     """Requests that the table itself defines, so that they do not depend on its partitioning.
 
     Rows with the same number in the column ``key`` form one request, in the order of the column
-    ``order``. ``together`` names a coarser number, such as an output file's, kept in one task.
+    ``order``. ``together`` names a coarser number, such as an output file's, whose rows come back
+    in one task; the caller then passes no more than a wave at a time.
     """
 
     key: str
     order: str
     together: str | None = None
 
+    @property
+    def keys(self) -> tuple[str, ...]:
+        return (self.key,)
+
+    def n_waves(self, frame: DataFrame, quota: Quota) -> int:
+        if self.together:
+            return 1
+        n_requests = frame.agg(F.approx_count_distinct(self.key)).first()[0]
+        return math.ceil(n_requests / quota.requests_per_wave)
+
+    def arrange(self, frame: DataFrame, n_tasks: int | None) -> DataFrame:
+        n_tasks = n_tasks or shuffle_partitions(frame.sparkSession)
+        if self.together:
+            # Hashing would deal out a few consecutive numbers unevenly.
+            task = F.pmod(self.together, F.lit(n_tasks)).cast("int")
+            return frame.repartitionById(n_tasks, task).sortWithinPartitions(self.key, self.order)
+        return frame.repartition(n_tasks, self.key).sortWithinPartitions(self.key, self.order)
+
+    def cut(self, batches: Iterable[pa.RecordBatch]) -> Iterator[_Cut]:
+        """Hold each batch's last request back, since it may continue in the next batch."""
+        held = None
+        for batch in batches:
+            rows = batch if held is None else pa.concat_batches([held, batch])
+            starts = [0, *(np.flatnonzero(np.diff(rows[self.key].to_numpy())) + 1).tolist()]
+            held = rows.slice(starts[-1])
+            yield rows.slice(0, starts[-1]), [range(*span) for span in itertools.pairwise(starts)]
+        if held is not None:
+            yield held, [range(len(held))]
+
 
 @dataclass(frozen=True)
 class Service:
@@ -71,35 +111,13 @@ class Service:
     to_arrow: Callable[[list], pa.Array]
 
 
-class Pacer:
-    """Lets the threads of one task start a request every ``interval`` seconds."""
-
-    def __init__(
-        self,
-        interval: float,
-        clock: Callable[[], float] = time.monotonic,
-        sleep: Callable[[float], None] = time.sleep,
-    ):
-        self._interval = interval
-        self._clock = clock
-        self._sleep = sleep
-        self._lock = threading.Lock()
-        # Waiting before the first start keeps a retried or following task within the rate too.
-        self._due = clock() + interval
-
-    def wait(self) -> None:
-        with self._lock:
-            self._sleep(max(0.0, self._due - self._clock()))
-            self._due = max(self._due + self._interval, self._clock())
-
-
 class _Reply(NamedTuple):
     results: Sequence
     error: str | None
     started_us: int
 
 
-def _send(call: Callable[[list], Sequence], inputs: list, pacer: Pacer | None) -> _Reply:
+def _send(call: Callable[[list], Sequence], pacer: Pacer | None, inputs: list) -> _Reply:
     if pacer:
         pacer.wait()
     started_us = time.time_ns() // 1000
@@ -112,29 +130,6 @@ def _send(call: Callable[[list], Sequence], inputs: list, pacer: Pacer | None) -
     return _Reply(results, None, started_us)
 
 
-def _free_requests(
-    batches: Iterable[pa.RecordBatch], size: int
-) -> Iterator[tuple[pa.RecordBatch, list[Sequence[int]]]]:
-    """Each batch with the row numbers of its requests. Null payloads are not sent."""
-    for batch in batches:
-        rows = np.flatnonzero(batch[_PAYLOAD].is_valid()).tolist()
-        yield batch, [rows[start : start + size] for start in range(0, len(rows), size)]
-
-
-def _fixed_requests(
-    batches: Iterable[pa.RecordBatch], key: str
-) -> Iterator[tuple[pa.RecordBatch, list[Sequence[int]]]]:
-    """Likewise, holding each batch's last request back, since it may continue in the next."""
-    held = None
-    for batch in batches:
-        rows = batch if held is None else pa.concat_batches([held, batch])
-        starts = [0, *(np.flatnonzero(np.diff(rows[key].to_numpy())) + 1).tolist()]
-        held = rows.slice(starts[-1])
-        yield rows.slice(0, starts[-1]), [range(*span) for span in itertools.pairwise(starts)]
-    if held is not None:
-        yield held, [range(len(held))]
-
-
 def _with_replies(
     batch: pa.RecordBatch, service: Service, sent: Iterable[tuple[Sequence[int], _Reply, str]]
 ) -> pa.RecordBatch:
@@ -152,12 +147,19 @@ def _with_replies(
     )
 
 
-def _arrange(frame: DataFrame, requests: int | FixedRequests, n_tasks: int | None) -> DataFrame:
-    if not isinstance(requests, FixedRequests):
-        return frame.repartition(n_tasks) if n_tasks else frame
-    n_tasks = n_tasks or shuffle_partitions(frame.sparkSession)
-    task = F.pmod(requests.together or requests.key, F.lit(n_tasks)).cast("int")
-    return frame.repartitionById(n_tasks, task).sortWithinPartitions(requests.key, requests.order)
+def _answer(
+    cuts: Iterable[_Cut], service: Service, pacer: Pacer | None = None, apply: Callable = map
+) -> Iterator[pa.RecordBatch]:
+    """Send one task's requests through one connection."""
+    send = partial(_send, service.connect(), pacer)
+    # The stage tells the waves apart.
+    task = TaskContext.get()
+    request_ids = (f"{task.stageId()}-{task.partitionId()}-{n}" for n in itertools.count())
+    for batch, members in cuts:
+        if len(batch):
+            values = batch[_PAYLOAD].to_pylist()
+            replies = apply(send, [[values[row] for row in rows] for rows in members])
+            yield _with_replies(batch, service, zip(members, replies, request_ids))
 
 
 def call_service(
@@ -171,32 +173,30 @@ def call_service(
 
     Every row comes back with the service's result, ``error``, ``request_id`` and ``started_us``
     (epoch microseconds). An exception or a reply of the wrong length fails only its own request.
+    A table that needs several waves of the quota is sent at once; otherwise the result is lazy.
     """
-    fixed = isinstance(requests, FixedRequests)
-    if not fixed and requests < 1:
-        raise ValueError(f"A request holds at least one row, not {requests}")
+    grouping = SizedRequests(requests) if isinstance(requests, int) else requests
     n_tasks = quota.n_tasks(frame.sparkSession) if quota else None
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        call = service.connect()
-        pacer = Pacer(n_tasks / quota.per_second) if quota else None
-        task = TaskContext.get().partitionId()
-        request_ids = (f"{task}-{number}" for number in itertools.count())
-        cut = _fixed_requests(batches, requests.key) if fixed else _free_requests(batches, requests)
-        with ThreadPoolExecutor(quota.in_flight if quota else 1) as pool:
-            apply = pool.map if quota else map
-            for batch, members in cut:
-                if len(batch):
-                    values = batch[_PAYLOAD].to_pylist()
-                    inputs = [[values[row] for row in rows] for rows in members]
-                    replies = apply(lambda request: _send(call, request, pacer), inputs)
-                    yield _with_replies(batch, service, zip(members, replies, request_ids))
-
     schema = (
-        StructType(list(frame.schema.fields))
+        StructType(list(frame.schema.toNullable().fields))
         .add(service.result_name, service.result_type)
         .add("error", StringType())
         .add("request_id", StringType())
         .add("started_us", LongType())
     )
-    return _arrange(frame, requests, n_tasks).withColumn(_PAYLOAD, payload).mapInArrow(run, schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if quota is None:
+            yield from _answer(grouping.cut(batches), service)
+            return
+        with ThreadPoolExecutor(quota.in_flight) as pool:
+            pacer = Pacer(n_tasks / quota.per_second)
+            yield from _answer(grouping.cut(batches), service, pacer, pool.map)
+
+    def send(rows: DataFrame) -> DataFrame:
+        return grouping.arrange(rows, n_tasks).withColumn(_PAYLOAD, payload).mapInArrow(run, schema)
+
+    # A stream already comes in waves.
+    if quota is None or frame.isStreaming:
+        return send(frame)
+    return in_waves(frame, send, grouping.n_waves(frame, quota), *grouping.keys)

@@ -10,7 +10,7 @@ from rowloom.functions.markup import page_language, page_text, page_title
 from rowloom.functions.reuse import computed_once
 from rowloom.inference.embedding import embed_texts
 from rowloom.inference.models import HASHING_MODEL, EmbeddingModel
-from rowloom.inference.requests import Quota
+from rowloom.inference.pacing import Quota
 from rowloom.operators.ordering import latest_per_key
 
 PASSAGE_CHARS = 500

@@ -1,9 +1,10 @@
-"""Equi-joins that stay balanced when one key holds a large share of the rows."""
+"""Equi-joins that broadcast only what has been measured, and stay balanced under a hot key."""
 
 from __future__ import annotations
 
 import json
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,13 +17,19 @@ _ROW_BYTES = 32
 _FIELD_BYTES = 8
 
 
-def _memory_bytes(frame: DataFrame) -> int:
-    """The uncompressed size, which the size on disk can understate many times over."""
-    size = F.lit(_ROW_BYTES + _FIELD_BYTES * len(frame.columns)).cast("bigint")
-    for name, kind in frame.dtypes:
+def _fits_in_memory(stored: DataFrame) -> bool:
+    """Judge by the uncompressed size, which the size on disk can understate many times over."""
+    size = F.lit(_ROW_BYTES + _FIELD_BYTES * len(stored.columns)).cast("bigint")
+    for name, kind in stored.dtypes:
         if kind.startswith(("string", "binary", "array", "map", "struct")):
             size += F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0))
-    return frame.agg(F.sum(size)).first()[0] or 0
+    return (stored.agg(F.sum(size)).first()[0] or 0) <= broadcast_budget(stored.sparkSession)
+
+
+def key_set(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys of a stored table for semi and anti joins, broadcast if they fit the budget."""
+    wanted = stored.select(*keys)
+    return F.broadcast(wanted) if _fits_in_memory(wanted) else wanted.distinct()
 
 
 def _salts_per_key(facts: DataFrame, key: str) -> Column:
@@ -52,10 +59,10 @@ def join_dimension(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the replicated dimension rows")
     dimension = materialize(dimension, "dimension")
-    if _memory_bytes(dimension) <= broadcast_budget(facts.sparkSession):
+    if _fits_in_memory(dimension):
         return facts.join(F.broadcast(dimension), key, how)
     n_salts = _salts_per_key(facts, key)
-    # The input partition also separates identical rows, and stays the same when a task is retried.
+    # The input partition separates even identical rows, and is the same when a task is retried.
     salted = facts.withColumn("_salt", F.pmod(F.spark_partition_id(), n_salts))
     replicated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(replicated, [key, "_salt"], how).drop("_salt")

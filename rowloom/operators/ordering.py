@@ -10,6 +10,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowloom.operators.pinned import Pinned
 from rowloom.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -17,6 +18,8 @@ Order = Sequence[Column | str]
 POSITION = "_position"
 # monotonically_increasing_id() holds the partition above this many bits of row number.
 _ROW_BITS = 33
+# What a run's key, such as a file name, and its shift usually take.
+_RUN_BYTES = 256
 
 
 def top_per_group(
@@ -113,7 +116,7 @@ def number_runs(stored: DataFrame, group: Sequence[str], run: str, name: str) ->
     # A struct key makes a null group match itself.
     key = F.struct(*keys).alias("_key")
     shifts = runs.select(key, (rows_before - F.col("first")).alias("_shift"))
-    shifted = stored.select("*", key).join(shifts, "_key")
+    shifted = stored.select("*", key).join(Pinned(shifts, _RUN_BYTES).join_side, "_key")
     numbered = shifted.withColumn(name, F.col(POSITION) + F.col("_shift"))
     return numbered.drop("_key", "_shift", run, POSITION)
 

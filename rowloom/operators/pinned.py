@@ -1,4 +1,4 @@
-"""The one place where the vector operators decide whether a table may be broadcast."""
+"""Tables that are usually small, such as queries and centers, but that need not be."""
 
 from __future__ import annotations
 
@@ -17,23 +17,27 @@ from rowloom.sources.scratch import materialize
 MAX_PUSHED_VALUES = 10_000
 
 
+def _fetch_if_small(frame: DataFrame, row_bytes: int, max_rows: int | None) -> pa.Table | None:
+    budget = broadcast_budget(frame.sparkSession)
+    allowed = min(budget // row_bytes, 1 << 30)
+    if max_rows is not None and max_rows > allowed:
+        return None
+    rows = (frame.limit(allowed + 1) if max_rows is None else frame).toArrow()
+    return rows.combine_chunks() if len(rows) <= allowed and rows.nbytes <= budget else None
+
+
 class Pinned:
     """A table computed once: in memory if it fits the broadcast budget, otherwise in scratch.
 
-    ``row_bytes`` bounds the size of a row. Passing a known bound ``max_rows`` saves the trial run
-    that otherwise finds out whether the table fits.
+    No more rows of ``row_bytes`` are fetched than the budget holds, and what was fetched is then
+    measured. A known bound ``max_rows`` saves that trial for a table that cannot fit.
     """
 
     def __init__(self, frame: DataFrame, row_bytes: int, max_rows: int | None = None):
         self.spark = frame.sparkSession
         self.schema = frame.schema
-        allowed = min(broadcast_budget(self.spark) // row_bytes, 1 << 30)
-        if max_rows is None:
-            rows = frame.limit(allowed + 1).toArrow()
-        else:
-            rows = frame.toArrow() if max_rows <= allowed else None
-        self.is_small = rows is not None and len(rows) <= allowed
-        self._rows: pa.Table | None = rows.combine_chunks() if self.is_small else None
+        self._rows = _fetch_if_small(frame, row_bytes, max_rows)
+        self.is_small = self._rows is not None
         self._stored = None if self.is_small else materialize(frame, "pinned")
 
     @classmethod

@@ -1,7 +1,7 @@
 """Batch jobs and reports, one module per subject.
 
-Functions that take ``(spark, data_dir)`` run on a folder of ``<table>.parquet`` datasets and keep
-whatever they write in the shared scratch folder. The functions they call take DataFrames and
-output paths of your choice. Each ``*_sql`` module restates its neighbour's results in DuckDB SQL,
-which the tests compare against.
+Each module begins with its jobs, which take DataFrames and output paths of your choice. It ends
+with functions of ``(spark, data_dir)`` that run those jobs on the standard tables described in
+``inputs`` and keep whatever they write in the shared scratch folder. Each ``*_sql`` module restates
+its neighbor's results in DuckDB SQL, which the tests compare against.
 """

@@ -12,7 +12,7 @@ from rowloom.inference.chat import (
     with_replies,
 )
 from rowloom.inference.models import ECHO_MODEL, ChatModel
-from rowloom.inference.requests import Quota
+from rowloom.inference.pacing import Quota
 from rowloom.sources.scratch import scratch_path
 from rowloom.sources.tables import load_table, replace_parquet
 
@@ -20,12 +20,40 @@ from rowloom.sources.tables import load_table, replace_parquet
 def run_chat_batch(
     calls: DataFrame, output_path: str, *, model: ChatModel = ECHO_MODEL, quota: Quota | None = None
 ) -> DataFrame:
-    """Send each distinct call once, store its response or error, and read the replies from there."""
+    """Send each distinct call once, store its response or error, and read the replies from that."""
     distinct = calls.select("call_id", "engine", "messages").dropDuplicates(["call_id"])
     completed = complete_chats(distinct, model=model, quota=quota)
     return with_replies(replace_parquet(completed, output_path))
 
 
+def logged_replies(calls: DataFrame) -> DataFrame:
+    """Each logged call's first reply, or why it has none. Copies of a call count once."""
+    responses = read_responses(calls.select("call_id", "response"))
+    reply = F.when(F.col("status") == "ok", F.col("reply")).alias("reply")
+    return responses.select("call_id", "status", reply, "finish_reason", "error_code").distinct()
+
+
+def daily_usage(calls: DataFrame) -> DataFrame:
+    """Calls, replies and reported tokens per engine and day. No text is shuffled."""
+    tokens = ["prompt_tokens", "completion_tokens"]
+    figures = read_responses(calls).select(
+        "call_id",
+        "engine",
+        F.col("sent_at").cast("date").alias("sent_on"),
+        F.col("reply").isNotNull().alias("replied"),
+        *tokens,
+    )
+    return (
+        figures.distinct()
+        .groupBy("engine", "sent_on")
+        .agg(
+            F.count("*").alias("n_calls"),
+            F.count_if("replied").alias("n_replies"),
+            *[F.sum(F.coalesce(name, F.lit(0))).alias(name) for name in tokens],
+        )
+    )
+
+
 def chat_batch_complete(
     spark: SparkSession, data_dir: str, model: ChatModel = ECHO_MODEL
 ) -> DataFrame:
@@ -46,28 +74,10 @@ def chat_assemble(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_reply_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each logged call's first reply, or why it has none."""
-    calls = read_responses(load_table(spark, data_dir, "chat_calls").select("call_id", "response"))
-    reply = F.when(F.col("status") == "ok", F.col("reply")).alias("reply")
-    return calls.select("call_id", "status", reply, "finish_reason", "error_code").distinct()
+    """The first reply of every logged call, or why it has none."""
+    return logged_replies(load_table(spark, data_dir, "chat_calls", spread=True))
 
 
 def chat_usage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Calls, replies and reported tokens per engine and day. No text is shuffled."""
-    tokens = ["prompt_tokens", "completion_tokens"]
-    calls = read_responses(load_table(spark, data_dir, "chat_calls")).select(
-        "call_id",
-        "engine",
-        F.col("sent_at").cast("date").alias("sent_on"),
-        F.col("reply").isNotNull().alias("replied"),
-        *tokens,
-    )
-    return (
-        calls.distinct()
-        .groupBy("engine", "sent_on")
-        .agg(
-            F.count("*").alias("n_calls"),
-            F.count_if("replied").alias("n_replies"),
-            *[F.sum(F.coalesce(name, F.lit(0))).alias(name) for name in tokens],
-        )
-    )
+    """What the logged calls used, per engine and day."""
+    return daily_usage(load_table(spark, data_dir, "chat_calls", spread=True))

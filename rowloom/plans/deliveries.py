@@ -12,16 +12,10 @@ from rowloom.functions.csv_records import VALUE_TYPES, narrowest_type, record_fi
 from rowloom.functions.reuse import computed_once
 from rowloom.functions.text import matches
 from rowloom.functions.times import from_epoch_seconds
+from rowloom.plans.inputs import feed_lines
 from rowloom.plans.people import PEOPLE_COLUMNS
 from rowloom.session import concurrently
-from rowloom.sources.lines import (
-    OK,
-    data_lines,
-    is_ok,
-    rejected_lines,
-    split_records,
-    store_with_quarantine,
-)
+from rowloom.sources.lines import OK, is_ok, rejected_lines, split_records, store_with_quarantine
 from rowloom.sources.scratch import scratch_path
 from rowloom.sources.tables import load_table, replace_parquet
 from rowloom.sources.versioned import VersionedTable
@@ -32,19 +26,14 @@ _RATING_LINE = rf"{_ID},{_ID},[0-9]++(?:\.[0-9]++)?,{_ID}"
 _RATING_KEY = ["user_id", "movie_id"]
 
 
-def load_people_lines(
-    lines: DataFrame, output_path: str, quarantine_path: str
-) -> tuple[DataFrame, DataFrame]:
-    """Store sound people lines as text columns and quarantine the rest. Returns both datasets."""
+def load_people_lines(lines: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Store sound people lines as text columns and quarantine the rest. Returns both parts."""
     checked = split_records(lines, PEOPLE_COLUMNS)
-    accepted = checked.where(is_ok()).select("file_name", "line_no", *PEOPLE_COLUMNS)
-    return store_with_quarantine(accepted, output_path, checked, quarantine_path)
+    return store_with_quarantine(checked, folder, ["file_name", "line_no", *PEOPLE_COLUMNS])
 
 
-def load_tag_lines(
-    lines: DataFrame, output_path: str, quarantine_path: str
-) -> tuple[DataFrame, DataFrame]:
-    """Store tag lines that fit the declared types and quarantine the rest. Returns both datasets."""
+def load_tag_lines(lines: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Store tag lines that fit the declared types and quarantine the rest. Returns both parts."""
     status = (
         F.when(~is_ok(), F.col("status"))
         .when(F.isnull(F.concat("user_id", "movie_id", "tag", "seconds")), "empty_field")
@@ -52,17 +41,15 @@ def load_tag_lines(
         .when(~matches(F.col("seconds"), "[0-9]{1,10}"), "bad_time")
         .otherwise(OK)
     )
+    typed = {
+        "user_id": F.col("user_id").try_cast("bigint"),
+        "movie_id": F.col("movie_id").try_cast("bigint"),
+        "tag": F.col("tag"),
+        "tagged_at": F.when(is_ok(), from_epoch_seconds(F.col("seconds").try_cast("bigint"))),
+    }
     fields = split_records(lines, ["user_id", "movie_id", "tag", "seconds"])
-    checked = fields.withColumn("status", computed_once(status))
-    accepted = checked.where(is_ok()).select(
-        "file_name",
-        "line_no",
-        F.col("user_id").try_cast("bigint"),
-        F.col("movie_id").try_cast("bigint"),
-        "tag",
-        from_epoch_seconds(F.col("seconds").try_cast("bigint")).alias("tagged_at"),
-    )
-    return store_with_quarantine(accepted, output_path, checked, quarantine_path)
+    checked = fields.withColumn("status", computed_once(status)).withColumns(typed)
+    return store_with_quarantine(checked, folder, ["file_name", "line_no", *typed])
 
 
 def infer_feed_schemas(lines: DataFrame) -> DataFrame:
@@ -133,18 +120,14 @@ def merge_deliveries(delivered: DataFrame, table: VersionedTable) -> None:
     table.merge(flagged.drop("origin"), _RATING_KEY, _current_ratings)
 
 
-def _feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    return data_lines(load_table(spark, data_dir, "csv_lines"), feed)
-
-
 def _delivered_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return accept_ratings(_feed(spark, data_dir, "ratings"), scratch_path(spark, "quarantine"))
+    return accept_ratings(feed_lines(spark, data_dir, "ratings"), scratch_path(spark, "quarantine"))
 
 
 def csv_scan_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the people feed, and list every line with its fields or why it was set aside."""
-    paths = scratch_path(spark, "people"), scratch_path(spark, "quarantine")
-    stored, quarantined = load_people_lines(_feed(spark, data_dir, "people"), *paths)
+    lines = feed_lines(spark, data_dir, "people")
+    stored, quarantined = load_people_lines(lines, scratch_path(spark, "people"))
     accepted = stored.select("file_name", "line_no", F.lit(OK).alias("status"), *PEOPLE_COLUMNS)
     rejected = quarantined.select("file_name", "line_no", F.col("reason").alias("status"))
     return accepted.unionByName(rejected, allowMissingColumns=True)
@@ -157,8 +140,8 @@ def csv_schema_infer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_csv_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the tags feed under its declared types and return the stored rows."""
-    paths = scratch_path(spark, "tags"), scratch_path(spark, "quarantine")
-    return load_tag_lines(_feed(spark, data_dir, "tags"), *paths)[0]
+    stored, _ = load_tag_lines(feed_lines(spark, data_dir, "tags"), scratch_path(spark, "tags"))
+    return stored
 
 
 def rating_deliveries_union(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from rowloom.functions.numeric import ceil_div
 from rowloom.inference.embedding import TEXTS_PER_REQUEST, embed_texts
 from rowloom.inference.models import HASHING_MODEL, EmbeddingModel, hashing_model
-from rowloom.inference.requests import FixedRequests, Quota
+from rowloom.inference.pacing import Quota
+from rowloom.inference.requests import FixedRequests
 from rowloom.operators.batching import assign_batches
 from rowloom.operators.documents import PASSAGES_PER_REQUEST, chunk_documents
 from rowloom.sources.files import SharedPath
@@ -46,7 +47,8 @@ class EmbeddingRun:
     def embed(self, documents: DataFrame, request_size: int = TEXTS_PER_REQUEST) -> None:
         """Send consecutive documents together. A failing request loses only its own rows."""
         texts = documents.select("doc_id", "text")
-        self._attempt(1, assign_batches(texts, "doc_id", request_size, name="request_no"), "request_no")
+        numbered = assign_batches(texts, "doc_id", request_size, name="request_no")
+        self._attempt(1, numbered, "request_no")
 
     def retry_failed(self) -> None:
         """Send each document of a failed request alone, so that only the culprits fail again."""
@@ -100,6 +102,37 @@ def embed_documents(
     return replace_parquet(embedded, output_path)
 
 
+def pack_requests(documents: DataFrame, request_size: int = PASSAGES_PER_REQUEST) -> DataFrame:
+    """Each source's texts packed, in order, into model requests. No group exceeds a request."""
+    texts = documents.where(F.col("text").isNotNull())
+    batched = assign_batches(texts, "doc_id", request_size, group=["source"])
+    members = F.sort_array(F.collect_list(F.struct("doc_id", "text"))).alias("members")
+    return (
+        batched.groupBy("source", "batch_no")
+        .agg(members)
+        .withColumns({"doc_ids": F.col("members.doc_id"), "texts": F.col("members.text")})
+        .drop("members")
+    )
+
+
+def estimate_effort(
+    documents: DataFrame,
+    chunk_size: int = 500,
+    request_size: int = TEXTS_PER_REQUEST,
+    requests_per_minute: int = 60,
+) -> DataFrame:
+    """The files, requests and least time that embedding each source will take."""
+    n_texts = F.count("text")
+    n_requests = ceil_div(n_texts, request_size)
+    return documents.groupBy("source").agg(
+        n_texts.alias("n_texts"),
+        F.coalesce(F.sum(F.length("text")), F.lit(0)).alias("total_chars"),
+        ceil_div(n_texts, chunk_size).alias("n_chunks"),
+        n_requests.alias("n_requests"),
+        ceil_div(n_requests, requests_per_minute).alias("min_minutes"),
+    )
+
+
 def document_vector_table_build(
     spark: SparkSession, data_dir: str, model: EmbeddingModel = HASHING_MODEL
 ) -> DataFrame:
@@ -156,36 +189,11 @@ def document_chunks_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return chunk_documents(documents.select("doc_id", "text"), size=500, overlap=50)
 
 
-def document_request_batches(
-    spark: SparkSession, data_dir: str, request_size: int = PASSAGES_PER_REQUEST
-) -> DataFrame:
-    """Each source's documents packed, in order, into model requests. No group exceeds a request."""
-    documents = load_table(spark, data_dir, "documents").where(F.col("text").isNotNull())
-    batched = assign_batches(documents, "doc_id", request_size, group=["source"])
-    members = F.sort_array(F.collect_list(F.struct("doc_id", "text"))).alias("members")
-    return (
-        batched.groupBy("source", "batch_no")
-        .agg(members)
-        .withColumns({"doc_ids": F.col("members.doc_id"), "texts": F.col("members.text")})
-        .drop("members")
-    )
+def document_request_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source's documents in requests of 16 texts."""
+    return pack_requests(load_table(spark, data_dir, "documents"))
 
 
-def embedding_quota_estimate(
-    spark: SparkSession,
-    data_dir: str,
-    chunk_size: int = 500,
-    request_size: int = TEXTS_PER_REQUEST,
-    requests_per_minute: int = 60,
-) -> DataFrame:
-    """The files, requests and least time that embedding each source will take."""
-    n_texts = F.count("text")
-    n_requests = ceil_div(n_texts, request_size)
-    sources = load_table(spark, data_dir, "documents").groupBy("source")
-    return sources.agg(
-        n_texts.alias("n_texts"),
-        F.coalesce(F.sum(F.length("text")), F.lit(0)).alias("total_chars"),
-        ceil_div(n_texts, chunk_size).alias("n_chunks"),
-        n_requests.alias("n_requests"),
-        ceil_div(n_requests, requests_per_minute).alias("min_minutes"),
-    )
+def embedding_quota_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What embedding each source's documents will take at one request per second."""
+    return estimate_effort(load_table(spark, data_dir, "documents"))

@@ -13,17 +13,20 @@ from pyspark.sql import functions as F
 from rowloom.functions.times import time_literal
 from rowloom.functions.vectors import is_usable
 from rowloom.inference.models import HASHING_MODEL, EmbeddingModel
+from rowloom.inference.pacing import Quota
 from rowloom.operators.joins import join_dimension
 from rowloom.operators.ordering import latest_per_key
 from rowloom.operators.pinned import Pinned
-from rowloom.plans.questions import embed_questions, liked, question_url
-from rowloom.plans.search import by_record, passage_corpus
-from rowloom.plans.search_texts import (
+from rowloom.plans.inputs import (
     PASSAGE_WIDTH,
     QUESTION_WIDTH,
-    embed_searches,
+    by_record,
+    passage_corpus,
     passage_queries,
+    question_vector_lines,
 )
+from rowloom.plans.questions import embed_questions, liked, question_url
+from rowloom.plans.search_texts import embed_searches
 from rowloom.plans.vectors import CUTOVER, RECENCY
 from rowloom.session import concurrently
 from rowloom.similarity.clustering import seed_centers, settle_centers
@@ -35,14 +38,14 @@ from rowloom.similarity.index import (
     VectorIndex,
     learn_layout,
 )
+from rowloom.similarity.matrices import vector_bytes
 from rowloom.similarity.quantization import codebooks_to_frame, quantize, train_codebooks
 from rowloom.similarity.scoring import Ranking
 from rowloom.sources.lines import rejected_lines
 from rowloom.sources.scratch import materialize, scratch_path
-from rowloom.sources.tables import load_table, replace_parquet
+from rowloom.sources.tables import load_table, replace_parquet, spread_over_cores
 from rowloom.sources.vector_lines import (
     check_vector_folder,
-    check_vector_lines,
     latest_vectors,
     read_vector_folder,
     write_vector_folder,
@@ -57,8 +60,7 @@ def _build(store: IndexStore, name: str, records: DataFrame, width: int) -> Vect
 
 def _check_count(index: VectorIndex, expected: int) -> None:
     level = logging.INFO if index.count == expected else logging.WARNING
-    name = index.properties["name"]
-    log.log(level, "Index %r should hold %d vectors and holds %d", name, expected, index.count)
+    log.log(level, "Index %r holds %d of %d expected vectors", index.name, index.count, expected)
 
 
 def _line_records(checked: DataFrame) -> DataFrame:
@@ -113,6 +115,55 @@ def answer_from_vector_folder(
     return hits
 
 
+def answer_from_questions(
+    questions: DataFrame,
+    searches: DataFrame,
+    folder: str,
+    store: IndexStore,
+    name: str,
+    *,
+    model: EmbeddingModel = HASHING_MODEL,
+    quota: Quota | None = None,
+) -> DataFrame:
+    """Export the questions' vectors to a folder, index that, and answer search texts with URLs."""
+    queries = embed_searches(searches, model, quota)
+    write_vector_folder(embed_questions(questions, model, quota), folder, "id")
+    exported = read_vector_folder(questions.sparkSession, folder)
+    typed = exported.select(F.col("id").cast("bigint"), F.col("embedding").alias("vector"))
+    records = materialize(typed, "exported")
+    index = _build(store, name, records, model.width)
+    _check_count(index, records.count())
+    return index.search(queries).select("*", question_url())
+
+
+def store_leaf_centers(
+    corpus: DataFrame, width: int, path: str, leaf_size: int = LEAF_SIZE
+) -> DataFrame:
+    """Write settled centers as ``(leaf_id, centroid, n_vectors, squared_error)`` rows."""
+    n_rows = corpus.count()
+    seeds = seed_centers(corpus, n_rows, math.ceil(n_rows / leaf_size), width)
+    leaves = settle_centers(corpus, seeds, width).frame
+    return replace_parquet(leaves.withColumnsRenamed({"id": "leaf_id", "vector": "centroid"}), path)
+
+
+def read_leaf_centers(spark: SparkSession, path: str, width: int) -> Pinned:
+    """Stored centers as ``learn_layout`` takes them, which spares a build the clustering."""
+    centers = spark.read.parquet(path).select("leaf_id", "centroid").toDF("id", "vector")
+    return Pinned(centers, vector_bytes(width))
+
+
+def store_quantized(corpus: DataFrame, width: int, folder: str, slice_width: int = 4) -> DataFrame:
+    """Write every vector's ``codes`` and the ``codebooks`` below a folder, and return the codes."""
+    spark = corpus.sparkSession
+    codebooks = train_codebooks(corpus, corpus.count(), width, slice_width)
+    codes, _ = concurrently(
+        spark,
+        lambda: replace_parquet(quantize(spread_over_cores(corpus), codebooks), f"{folder}/codes"),
+        lambda: replace_parquet(codebooks_to_frame(spark, codebooks), f"{folder}/codebooks"),
+    )
+    return codes
+
+
 def reconcile_counts(store: IndexStore, expected: Mapping[str, int]) -> DataFrame:
     """Each named index's expected and stored number of vectors, and their 'total'."""
     counted = [
@@ -157,27 +208,21 @@ def _passage_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return passages.select(F.col("record_id").alias("id"), "vector")
 
 
-def ann_leaf_centroids(spark: SparkSession, data_dir: str, leaf_size: int = LEAF_SIZE) -> DataFrame:
+def _passage_index(spark: SparkSession, data_dir: str) -> VectorIndex:
+    records = _passage_records(spark, data_dir)
+    return _build(_scratch_store(spark), "passages", records, PASSAGE_WIDTH)
+
+
+def ann_leaf_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn settled leaf centers for the passages and store them for later builds."""
     corpus = passage_corpus(load_table(spark, data_dir, "passages"))
-    n_rows = corpus.count()
-    seeds = seed_centers(corpus, n_rows, math.ceil(n_rows / leaf_size), PASSAGE_WIDTH)
-    leaves = settle_centers(corpus, seeds, PASSAGE_WIDTH).frame
-    named = leaves.withColumnsRenamed({"id": "leaf_id", "vector": "centroid"})
-    return replace_parquet(named, scratch_path(spark, "leaf-centers"))
+    return store_leaf_centers(corpus, PASSAGE_WIDTH, scratch_path(spark, "leaf-centers"))
 
 
-def ann_vector_quantize(spark: SparkSession, data_dir: str, slice_width: int = 4) -> DataFrame:
-    """Compress every passage vector to one code per slice, and store codes and codebooks."""
-    corpus = passage_corpus(load_table(spark, data_dir, "passages", spread=True))
-    codebooks = train_codebooks(corpus, corpus.count(), PASSAGE_WIDTH, slice_width)
-    folder = scratch_path(spark, "quantized")
-    codes, _ = concurrently(
-        spark,
-        lambda: replace_parquet(by_record(quantize(corpus, codebooks)), f"{folder}/codes"),
-        lambda: replace_parquet(codebooks_to_frame(spark, codebooks), f"{folder}/codebooks"),
-    )
-    return codes
+def ann_vector_quantize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress every passage vector to 16 codes, and show what each one loses."""
+    corpus = passage_corpus(load_table(spark, data_dir, "passages"))
+    return by_record(store_quantized(corpus, PASSAGE_WIDTH, scratch_path(spark, "quantized")))
 
 
 def ann_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,7 +239,7 @@ def ann_search(
     spark: SparkSession, data_dir: str, settings: SearchSettings = SearchSettings()
 ) -> DataFrame:
     """Index the passages and answer every query from the index, with the passages' text."""
-    index = _build(_scratch_store(spark), "passages", _passage_records(spark, data_dir), PASSAGE_WIDTH)
+    index = _passage_index(spark, data_dir)
     hits = by_record(index.search(passage_queries(spark, data_dir), settings))
     texts = load_table(spark, data_dir, "passages").select("record_id", "text")
     return fetch_payload(hits, texts, "record_id")
@@ -202,7 +247,7 @@ def ann_search(
 
 def ann_recall_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recall and cost of one index at several probe shares, to choose its settings by."""
-    index = _build(_scratch_store(spark), "passages", _passage_records(spark, data_dir), PASSAGE_WIDTH)
+    index = _passage_index(spark, data_dir)
     trials = [SearchSettings(probe_percent=percent) for percent in (5, 20, 80)]
     trials.append(SearchSettings(probe_percent=100, shortlist=None))
     return measure_recall(index, passage_queries(spark, data_dir), trials)
@@ -212,7 +257,8 @@ def ann_index_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store two indexes, drop one, and search the other from nothing but its name and files."""
     root, records = scratch_path(spark, "indexes"), _passage_records(spark, data_dir)
     store, layout = IndexStore(spark, root), learn_layout(records, PASSAGE_WIDTH)
-    concurrently(spark, *[partial(store.build, name, records, layout) for name in ("live", "trial")])
+    builds = [partial(store.build, name, records, layout) for name in ("live", "trial")]
+    concurrently(spark, *builds)
     store.drop("trial")
 
     reopened = IndexStore(spark, root)
@@ -222,13 +268,13 @@ def ann_index_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ann_index_update(spark: SparkSession, data_dir: str, cutover: str = CUTOVER) -> DataFrame:
-    """Index the passages as they were at one time, merge all later writes, and search the result."""
-    passages = load_table(spark, data_dir, "passages").where(is_usable(F.col("vector"), PASSAGE_WIDTH))
-    records = passages.select(
+    """Index the passages as they were at one time, merge all later writes, and then search."""
+    passages = load_table(spark, data_dir, "passages")
+    records = passages.where(is_usable(F.col("vector"), PASSAGE_WIDTH)).select(
         F.col("record_id").alias("id"), "vector", F.col("id").alias("passage"), *RECENCY
     )
     is_earlier = F.col("written_at") < time_literal(cutover)
-    current = materialize(latest_per_key(records.where(is_earlier), ["passage"], RECENCY), "current")
+    current = materialize(latest_per_key(records.where(is_earlier), ["passage"], RECENCY))
     # An index that starts out empty has to learn its leaves from the rows that it will receive.
     layout = learn_layout(records if current.isEmpty() else current, PASSAGE_WIDTH)
     index = _scratch_store(spark).build("passages", current, layout)
@@ -243,9 +289,7 @@ def ann_index_update(spark: SparkSession, data_dir: str, cutover: str = CUTOVER)
 def index_count_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the question vectors and the passages, and compare their counts with the sources'."""
     store = _scratch_store(spark)
-    lines = load_table(spark, data_dir, "vector_lines", spread=True)
-    checked = check_vector_lines(lines, QUESTION_WIDTH)
-    passages = _passage_records(spark, data_dir)
+    checked, passages = question_vector_lines(spark, data_dir), _passage_records(spark, data_dir)
     n_questions, n_passages, *_ = concurrently(
         spark,
         liked(load_table(spark, data_dir, "questions")).select("id").distinct().count,
@@ -260,16 +304,11 @@ def question_export_index_search(
     spark: SparkSession, data_dir: str, model: EmbeddingModel = HASHING_MODEL
 ) -> DataFrame:
     """Question search from end to end: embed, export, index the export, and answer with URLs."""
-    folder = scratch_path(spark, "question-vectors")
-    vectors = embed_questions(load_table(spark, data_dir, "questions"), model)
-    queries, _ = concurrently(
-        spark,
-        lambda: embed_searches(load_table(spark, data_dir, "search_queries"), model),
-        lambda: write_vector_folder(vectors, folder, "id"),
+    return answer_from_questions(
+        load_table(spark, data_dir, "questions"),
+        load_table(spark, data_dir, "search_queries"),
+        scratch_path(spark, "question-vectors"),
+        _scratch_store(spark),
+        "questions",
+        model=model,
     )
-    exported = read_vector_folder(spark, folder)
-    typed = exported.select(F.col("id").cast("bigint"), F.col("embedding").alias("vector"))
-    records = materialize(typed, "exported")
-    index = _build(_scratch_store(spark), "questions", records, model.width)
-    _check_count(index, records.count())
-    return index.search(queries).select("*", question_url())

@@ -14,7 +14,8 @@ INDEX_COUNT_RECONCILE = f"""
         SELECT 'questions', (SELECT count(DISTINCT id) FROM questions WHERE score > 0),
                (SELECT count(DISTINCT id) FROM ({VALID_LINES}))
         UNION ALL
-        SELECT 'passages', (SELECT count(*) FROM passages), (SELECT count(*) FROM ({USABLE_PASSAGES}))
+        SELECT 'passages', (SELECT count(*) FROM passages),
+               (SELECT count(*) FROM ({USABLE_PASSAGES}))
     )
     SELECT *, expected - actual AS shortfall
     FROM (

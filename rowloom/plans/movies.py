@@ -6,6 +6,7 @@ row per film before it joins them; only the wide export joins single ratings, an
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,7 @@ from rowloom.functions.text import fill_template
 from rowloom.functions.titles import first_parenthesis_year, genre_list, trailing_year
 from rowloom.operators.joins import join_dimension
 from rowloom.operators.ordering import top_per_group
+from rowloom.plans.inputs import load_catalogue
 from rowloom.sources.csv_files import read_csv
 from rowloom.sources.scratch import scratch_path
 from rowloom.sources.tables import literal_table, load_table, log_preview, replace_parquet
@@ -62,7 +64,13 @@ def rating_totals(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy("movie_id").agg(*totals)
 
 
+def summed_totals(weight: Column | int = 1) -> list[Column]:
+    """Aggregates that add up rows of ``rating_totals``, each ``weight`` times."""
+    return [F.sum(F.col(name) * weight).alias(name) for name in ("n_ratings", "total")]
+
+
 def mean_rating() -> Column:
+    """The mean that a row of totals stands for; null without ratings."""
     return F.try_divide("total", "n_ratings").alias("avg_rating")
 
 
@@ -79,8 +87,7 @@ def genre_totals(ratings: DataFrame, linked_movies: DataFrame) -> DataFrame:
     A rating counts once per link row of its film, as it would in a row-by-row three-way join.
     """
     films = rating_totals(ratings).join(linked_movies, "movie_id")
-    weighted = [F.sum(F.col(name) * F.col("n_links")).alias(name) for name in ("n_ratings", "total")]
-    return films.groupBy("genres").agg(*weighted)
+    return films.groupBy("genres").agg(*summed_totals(weight=F.col("n_links")))
 
 
 def genre_ratings(
@@ -165,68 +172,54 @@ def _sum(expression: str) -> Column:
     return F.expr(f"coalesce(sum({expression}), 0)")
 
 
-def load_catalogue(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ...]:
-    return tuple(load_table(spark, data_dir, name) for name in ("movies", "ratings", "movie_links"))
+def _finite_totals(ratings: DataFrame) -> DataFrame:
+    return rating_totals(ratings.where(is_finite(F.col("rating"))))
 
 
 def _by_single_genre(films: DataFrame) -> DataFrame:
     return films.withColumn("genre", F.explode(genre_list(F.col("genres"))))
 
 
-def genre_combination_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean rating per combination of genres of films after 2000, from the stored tables."""
-    return genre_ratings(*load_catalogue(spark, data_dir))
+def ratings_per_genre(
+    movies: DataFrame, ratings: DataFrame, links: DataFrame, after_year: int = RELEASED_AFTER
+) -> DataFrame:
+    """The mean finite rating per single genre of linked films whose title ends in a later year."""
+    recent = movies.where(trailing_year(F.col("title")) > after_year)
+    films = _finite_totals(ratings).join(recent.join(links, "movie_id", "left_semi"), "movie_id")
+    return (
+        _by_single_genre(films)
+        .groupBy("genre")
+        .agg(F.count("*").alias("n_movies"), *summed_totals())
+        .select("genre", "n_movies", "n_ratings", mean_rating())
+    )
 
 
-def single_genre_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean rating per single genre of linked films whose title ends in a year after 2000."""
-    movies, ratings, links = load_catalogue(spark, data_dir)
-    recent = movies.where(trailing_year(F.col("title")) > RELEASED_AFTER)
-    totals = rating_totals(ratings.where(is_finite(F.col("rating"))))
-    films = totals.join(recent.join(links, "movie_id", "left_semi"), "movie_id")
-    sums = [F.sum(name).alias(name) for name in ("n_ratings", "total")]
-    genres = _by_single_genre(films).groupBy("genre").agg(F.count("*").alias("n_movies"), *sums)
-    return genres.select("genre", "n_movies", "n_ratings", mean_rating())
-
-
-def top_movies_per_genre(
-    spark: SparkSession, data_dir: str, n_movies: int = 20, min_ratings: int = 20
+def best_per_genre(
+    movies: DataFrame, ratings: DataFrame, n_movies: int = 20, min_ratings: int = 20
 ) -> DataFrame:
-    """Each single genre's best-rated films among those with enough ratings."""
-    ratings = load_table(spark, data_dir, "ratings").where(is_finite(F.col("rating")))
-    totals = rating_totals(ratings).where(F.col("n_ratings") >= min_ratings)
-    films = totals.select("*", mean_rating()).join(load_table(spark, data_dir, "movies"), "movie_id")
+    """Each single genre's best-rated films among those with enough finite ratings."""
+    totals = _finite_totals(ratings).where(F.col("n_ratings") >= min_ratings)
+    films = totals.select("*", mean_rating()).join(movies, "movie_id")
     order = [F.desc("avg_rating"), "movie_id"]
     best = top_per_group(_by_single_genre(films), ["genre"], order, n_movies)
     return best.select("genre", "rank", "movie_id", "title", "n_ratings", "avg_rating")
 
 
-def ratings_enriched_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write ``enrich_ratings`` as one wide Parquet dataset and return its rows."""
-    enriched = enrich_ratings(*load_catalogue(spark, data_dir))
-    return replace_parquet(enriched, scratch_path(spark, "enriched-ratings"))
-
-
-def movie_data_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows that break the documented rules, or that the joins would drop or multiply."""
-    return validate_movie_data(*load_catalogue(spark, data_dir))
-
-
-def movie_year_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each film's year by both parsing rules, to show where the first parenthesis misleads."""
-    first, trailing = first_parenthesis_year(F.col("title")), trailing_year(F.col("title"))
-    years = load_table(spark, data_dir, "movies").select(
-        "movie_id", first.alias("first_year"), trailing.alias("trailing_year")
+def compare_year_rules(movies: DataFrame) -> DataFrame:
+    """Each film's year by the first and by the last parenthesis, and whether the two agree."""
+    years = movies.select(
+        "movie_id",
+        first_parenthesis_year(F.col("title")).alias("first_year"),
+        trailing_year(F.col("title")).alias("trailing_year"),
     )
     return years.withColumn("agree", F.col("first_year").eqNullSafe(F.col("trailing_year")))
 
 
-def genre_vocabulary_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_genres(movies: DataFrame, documented: Sequence[str] = DOCUMENTED_GENRES) -> DataFrame:
     """Every genre that is documented or used, with the number of films that use it."""
-    used = _by_single_genre(load_table(spark, data_dir, "movies")).select("genre", "movie_id")
-    documented = literal_table(spark, {"genre": DOCUMENTED_GENRES})
+    used = _by_single_genre(movies).select("genre", "movie_id")
     return (
-        _stack(used, documented)
+        _stack(used, literal_table(movies.sparkSession, {"genre": documented}))
         .groupBy("genre")
         .agg(
             F.bool_or(F.isnull("movie_id")).alias("documented"),
@@ -236,12 +229,53 @@ def genre_vocabulary_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def movie_link_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+def link_urls(links: DataFrame) -> DataFrame:
     """The URLs of each distinct link row. Outside ids keep their leading zeros."""
-    links = load_table(spark, data_dir, "movie_links").distinct()
-    return links.select(
+    return links.dropDuplicates(["movie_id", "imdb_id", "tmdb_id"]).select(
         "movie_id",
         fill_template(MOVIE_URL, F.col("movie_id")).alias("movie_url"),
         fill_template(IMDB_URL, F.col("imdb_id")).alias("imdb_url"),
         fill_template(TMDB_URL, F.col("tmdb_id")).alias("tmdb_url"),
     )
+
+
+def genre_combination_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean rating per combination of genres of films after 2000, from the stored tables."""
+    return genre_ratings(*load_catalogue(spark, data_dir))
+
+
+def single_genre_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean rating per single genre of films after 2000."""
+    return ratings_per_genre(*load_catalogue(spark, data_dir))
+
+
+def top_movies_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best-rated films of every genre, among those with at least 20 ratings."""
+    movies, ratings = (load_table(spark, data_dir, name) for name in ("movies", "ratings"))
+    return best_per_genre(movies, ratings)
+
+
+def ratings_enriched_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every rating with its film as one wide Parquet dataset, and return its rows."""
+    enriched = enrich_ratings(*load_catalogue(spark, data_dir))
+    return replace_parquet(enriched, scratch_path(spark, "enriched-ratings"))
+
+
+def movie_data_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows that break the documented rules, or that the joins would drop or multiply."""
+    return validate_movie_data(*load_catalogue(spark, data_dir))
+
+
+def movie_year_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each film's year by both parsing rules, to show where the first parenthesis misleads."""
+    return compare_year_rules(load_table(spark, data_dir, "movies"))
+
+
+def genre_vocabulary_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The genres that the catalogue uses, compared with the documented ones."""
+    return check_genres(load_table(spark, data_dir, "movies"))
+
+
+def movie_link_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each film is found under its own and its outside ids."""
+    return link_urls(load_table(spark, data_dir, "movie_links"))

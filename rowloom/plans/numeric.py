@@ -10,17 +10,20 @@ from rowloom.functions.times import add_seconds, format_micros, time_literal
 from rowloom.sources.series import linspace
 from rowloom.sources.tables import load_table
 
+# A cut-off as people write it: without a zone, and with more fraction digits than a time holds.
+EVENT_CUTOFF = "2024-01-15 15:35:00.00000000"
 
-def array_arithmetic_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Element-wise sums and products of each pair, and the first array's mean and deviation."""
+
+def combine_arrays(pairs: DataFrame) -> DataFrame:
+    """Element-wise sums and products of ``a`` and ``b``, and the mean and deviation of ``a``."""
     a, b = F.col("a"), F.col("b")
     status = (
         F.when(a.isNull() | b.isNull(), "missing")
         .when(F.array_size(a) != F.array_size(b), "unequal")
         .otherwise("ok")
     )
-    pairs = load_table(spark, data_dir, "array_pairs", spread=True)
-    return pairs.withColumn("moments", arrays.mean_and_std(a, integers=True)).select(
+    integers = dict(pairs.dtypes)["a"] == "array<bigint>"
+    return pairs.withColumn("moments", arrays.mean_and_std(a, integers=integers)).select(
         "pair_id",
         status.alias("status"),
         arrays.add(a, b).alias("sums"),
@@ -30,25 +33,29 @@ def array_arithmetic_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sine_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A sine curve from 0 to 10, sampled at as many points as there are events."""
-    n_points = load_table(spark, data_dir, "events").count()
-    return linspace(spark, 0, 10, n_points).withColumn("y", F.sin("x"))
-
-
-def event_trigger_times(
-    spark: SparkSession,
-    data_dir: str,
-    cutoff: str = "2024-01-15 15:35:00.00000000",
-    delay_seconds: int = 60,
-) -> DataFrame:
+def delayed_triggers(events: DataFrame, cutoff: str, delay_seconds: int = 60) -> DataFrame:
     """The events after a cut-off, each with the time at which its delayed trigger fires."""
     time = F.col("ts").cast("timestamp_ntz")
     trigger = add_seconds(time, delay_seconds)
-    events = load_table(spark, data_dir, "events").where(time > time_literal(cutoff))
-    return events.select(
+    return events.where(time > time_literal(cutoff)).select(
         "event_id",
         format_micros(time).alias("ts_text"),
         trigger.alias("trigger_at"),
         format_micros(trigger).alias("trigger_text"),
     )
+
+
+def array_arithmetic_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sums, products, mean and population deviation of every stored pair of arrays."""
+    return combine_arrays(load_table(spark, data_dir, "array_pairs", spread=True))
+
+
+def sine_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A sine curve from 0 to 10, sampled at as many points as there are events."""
+    n_points = load_table(spark, data_dir, "events").count()
+    return linspace(spark, 0, 10, n_points).withColumn("y", F.sin("x"))
+
+
+def event_trigger_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events after the cut-off, each with a trigger one minute later."""
+    return delayed_triggers(load_table(spark, data_dir, "events"), EVENT_CUTOFF)

@@ -5,9 +5,11 @@ ARRAY_ARITHMETIC_REPORT = """
            CASE WHEN a IS NULL OR b IS NULL THEN 'missing'
                 WHEN len(a) <> len(b) THEN 'unequal' ELSE 'ok' END AS status,
            if(status = 'ok', list_transform(pairs, lambda p: p[1]::DOUBLE + p[2]), NULL) AS sums,
-           if(status = 'ok', list_transform(pairs, lambda p: p[1]::DOUBLE * p[2]), NULL) AS products,
+           if(status = 'ok', list_transform(pairs, lambda p: p[1]::DOUBLE * p[2]), NULL)
+               AS products,
            if(whole, list_avg(a), NULL) AS mean_a,
-           if(whole, list_stddev_pop(list_transform(a, lambda x: x::HUGEINT - lowest)), NULL) AS std_a
+           if(whole, list_stddev_pop(list_transform(a, lambda x: x::HUGEINT - lowest)), NULL)
+               AS std_a
     FROM (
         SELECT *, list_zip(a, b) AS pairs, list_count(a) = len(a) AS whole, list_min(a) AS lowest
         FROM array_pairs

@@ -7,9 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowloom.inference.embedding import embed_texts
+from rowloom.inference.embedding import embed_texts, successful
 from rowloom.inference.models import HASHING_MODEL, EmbeddingModel
-from rowloom.inference.requests import Quota
+from rowloom.inference.pacing import Quota
 from rowloom.operators.documents import (
     embed_passages,
     latest_fetches,
@@ -17,8 +17,8 @@ from rowloom.operators.documents import (
     pages_with_title,
 )
 from rowloom.operators.elements import LINK_TEXT, find_elements
+from rowloom.operators.pinned import Pinned
 from rowloom.plans.search_texts import embed_searches
-from rowloom.session import concurrently
 from rowloom.similarity.exact import exact_search, fetch_payload
 from rowloom.similarity.scoring import SQUARED_L2, Ranking
 from rowloom.sources.scratch import scratch_path
@@ -30,6 +30,8 @@ from rowloom.sources.web import UrlFetcher, download_pages
 SEED_ID = "1"
 SEED_TEXT = "Hello World"
 
+_PASSAGE_KEY = ("fetch_id", "chunk_no")
+
 
 def run_page_download(
     urls: DataFrame,
@@ -41,7 +43,7 @@ def run_page_download(
 ) -> DataFrame:
     """Store each row's page or failure in the form that ``retrieve_passages`` reads.
 
-    ``location`` may name a column with a mirror of the ``url``. Rows without a ``fetch_id`` get one.
+    ``location`` may name a column with a mirror of the ``url``. Rows get a ``fetch_id`` if needed.
     """
     if "fetch_id" not in urls.columns:
         urls = urls.withColumn("fetch_id", F.monotonically_increasing_id())
@@ -64,10 +66,11 @@ def load_page_table(
     """
     columns = ["id", "url", "text", "vector"]
     seed = literal_table(pages.sparkSession, {"id": [SEED_ID], "text": [SEED_TEXT]})
-    seed = embed_texts(seed.withColumn("url", F.lit(None).cast("string")), model=model)
+    seed = embed_texts(seed.withColumn("url", F.lit(None).cast("string")), model=model, quota=quota)
     table = store.create(name, seed.select(*columns), model.width)
     passages = embed_passages(pages.select("fetch_id", "url", "html"), model=model, quota=quota)
-    table.append(passages.withColumn("id", F.concat_ws(":", "fetch_id", "chunk_no")).select(*columns))
+    named = passages.withColumn("id", F.concat_ws(":", "fetch_id", "chunk_no"))
+    table.append(named.select(*columns))
 
 
 def retrieve_passages(
@@ -81,19 +84,20 @@ def retrieve_passages(
     n_passages: int = 4,
 ) -> DataFrame:
     """Store the passages of each url's newest page once, and find the nearest for every search."""
-    key = ["fetch_id", "chunk_no"]
     current = latest_fetches(pages).select("fetch_id", "url", "html")
-    passages = embed_passages(current, model=model, quota=quota).select(*key, "url", "text", "vector")
-    table, queries = concurrently(
-        pages.sparkSession,
-        lambda: store.create(name, passages, model.width),
-        lambda: embed_searches(searches, model),
-    )
-    corpus = table.read().select(F.struct(*key).alias("id"), "vector")
+    queries = embed_searches(searches, model, quota)
+    passages = embed_passages(current, model=model, quota=quota)
+    table = store.create(name, passages.select(*_PASSAGE_KEY, "url", "text", "vector"), model.width)
+    return nearest_passages(table.read(), queries, n_passages)
+
+
+def nearest_passages(passages: DataFrame, queries: Pinned, n_passages: int = 4) -> DataFrame:
+    """Each query's nearest stored passages, with their url, text and squared ``distance``."""
+    corpus = successful(passages).select(F.struct(*_PASSAGE_KEY).alias("id"), "vector")
     hits = exact_search(corpus, queries, Ranking(n_passages, SQUARED_L2))
     flat = hits.select("query_id", "rank", "id.*", F.col("score").alias("distance"))
-    answers = fetch_payload(flat, table.read().drop("vector"), *key)
-    return answers.select("query_id", "rank", *key, "url", "text", "distance")
+    answers = fetch_payload(flat, passages.select(*_PASSAGE_KEY, "url", "text"), *_PASSAGE_KEY)
+    return answers.select("query_id", "rank", *_PASSAGE_KEY, "url", "text", "distance")
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,18 +121,23 @@ def page_find_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_elements(_pages(spark, data_dir).drop("url"), lookups)
 
 
-def page_vector_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_vector_table_load(
+    spark: SparkSession, data_dir: str, model: EmbeddingModel = HASHING_MODEL
+) -> DataFrame:
     """Load the passages of all stored pages into a named vector table and reopen it."""
     store = VectorStore(spark, scratch_path(spark, "vector-store"))
-    load_page_table(_pages(spark, data_dir), store, "pages")
+    load_page_table(_pages(spark, data_dir), store, "pages", model=model)
     return store.open("pages").read()
 
 
-def page_passage_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_passage_retrieval(
+    spark: SparkSession, data_dir: str, model: EmbeddingModel = HASHING_MODEL
+) -> DataFrame:
     """The four passages of the stored pages that lie nearest to each search text."""
     return retrieve_passages(
         load_table(spark, data_dir, "web_pages"),
         load_table(spark, data_dir, "search_queries"),
         VectorStore(spark, scratch_path(spark, "vector-store")),
         "pages",
+        model=model,
     )

@@ -30,7 +30,8 @@ def page_documents(pages: str) -> str:
         tokens AS (
             SELECT fetch_id, unnest(found) AS token, generate_subscripts(found, 1) AS place
             FROM (
-                SELECT fetch_id, regexp_extract_all(html, $re$(?is){_HIDDEN}|{_TAG}|[^<]+|<$re$) AS found
+                SELECT fetch_id,
+                       regexp_extract_all(html, $re$(?is){_HIDDEN}|{_TAG}|[^<]+|<$re$) AS found
                 FROM fetches
             )
         ),
@@ -54,7 +55,7 @@ def page_documents(pages: str) -> str:
                        FILTER (place > title_start AND place < coalesce(title_end, place + 1))
                        AS raw_title,
                    arg_min(token, place) FILTER (name = 'html') AS html_tag,
-                   string_agg(CASE WHEN regexp_full_match(name, '/?(p|div|br|li|tr|pre|title|h[1-6])')
+                   string_agg(CASE WHEN name SIMILAR TO '/?(p|div|br|li|tr|pre|title|h[1-6])'
                                    THEN chr(10) WHEN NOT is_tag THEN token END, '' ORDER BY place)
                        AS raw_text
             FROM closed GROUP BY fetch_id

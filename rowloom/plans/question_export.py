@@ -5,14 +5,16 @@ from __future__ import annotations
 import logging
 import math
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rowloom.functions.numeric import floor_div
 from rowloom.inference.embedding import TEXTS_PER_REQUEST, embed_texts, successful
 from rowloom.inference.models import HASHING_MODEL, EmbeddingModel
-from rowloom.inference.requests import FixedRequests, Quota
+from rowloom.inference.pacing import Quota
+from rowloom.inference.requests import FixedRequests
 from rowloom.operators.batching import select_chunks
 from rowloom.operators.ordering import Numbering, sort_with_positions
 from rowloom.plans.questions import CHUNK_SIZE, distinct_questions, popularity_order, question_text
@@ -24,17 +26,19 @@ from rowloom.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
-# Progress is recorded after this much work, which is also the most that a stop can waste.
+# Without a quota, progress is recorded after this much work, the most that a stop can waste.
 _CHUNKS_PER_TASK = 64
-_PACED_SECONDS = 600
 
 
 @dataclass(frozen=True)
 class ExportProgress:
+    """Where an export stands. ``n_failed`` counts the questions that failed requests lost."""
+
     folder: str
     width: int
     n_chunks: int
     n_finished: int
+    n_failed: int
 
 
 @dataclass(frozen=True)
@@ -55,43 +59,51 @@ class QuestionExport:
     max_rows: int | None = None
 
     def prepare(self, questions: DataFrame) -> int:
-        """Freeze the order of the questions, unless that is done, and return the number of chunks."""
+        """Freeze the order of the questions, unless that is done. Returns the number of chunks."""
         return math.ceil(self._n_rows(self._plan(questions)) / self.chunk_size)
 
     def run(self, questions: DataFrame, max_chunks: int | None = None) -> ExportProgress:
         """Export all remaining chunks, or at most ``max_chunks`` of them to fit a day's budget."""
-        plan = self._plan(questions)
-        n_chunks = math.ceil(self._n_rows(plan) / self.chunk_size)
-        earlier_runs = self._progress.properties["finished_after_run"]
+        plan, state = self._plan(questions), self._progress.properties
+        n_rows = self._n_rows(plan)
+        n_chunks = math.ceil(n_rows / self.chunk_size)
+        earlier_runs, n_failed = state["finished_after_run"], state["n_failed"]
         finished = max(earlier_runs, default=0)
         last = n_chunks if max_chunks is None else min(n_chunks, finished + max_chunks)
-        self._progress.set_properties(finished_after_run=[*earlier_runs, finished])
-        while finished < last:
+        while True:
+            runs = [*earlier_runs, finished]
+            self._progress.set_properties(finished_after_run=runs, n_failed=n_failed)
+            if finished == last:
+                break
             start, finished = finished, min(last, finished + self._chunks_per_commit())
-            stop = min(self._n_rows(plan), finished * self.chunk_size)
-            self._write(select_chunks(plan, self.chunk_size, start_chunk=start, max_rows=stop))
-            self._progress.set_properties(finished_after_run=[*earlier_runs, finished])
-        progress = ExportProgress(self.folder, self.model.width, n_chunks, finished)
-        log.info("%s", progress)
+            stop = min(n_rows, finished * self.chunk_size)
+            chunks = select_chunks(plan, self.chunk_size, start_chunk=start, max_rows=stop)
+            n_failed += self._write(chunks)
+        progress = ExportProgress(self.folder, self.model.width, n_chunks, finished, n_failed)
+        log.log(logging.WARNING if n_failed else logging.INFO, "%s", progress)
         return progress
 
     def lines(self) -> DataFrame:
         """``(chunk_id, line_no, id, embedding)`` of the folder. A file never exceeds one chunk."""
         files = self.spark.read.text(self.folder, wholetext=True, recursiveFileLookup=True)
         chunk_id = F.regexp_extract("_metadata.file_path", r"chunk_id=([0-9]+)/[^/]*\z", 1)
-        chunks = files.select(chunk_id.cast("bigint").alias("chunk_id"), "value")
-        lines = chunks.select("chunk_id", F.posexplode(F.split("value", "\n")).alias("place", "line"))
-        records = lines.where(F.col("line") != "").withColumn("record", F.from_json("line", RECORD_SCHEMA))
-        return records.select(
-            "chunk_id",
-            (F.col("place") + 1).alias("line_no"),
-            "record.id",
-            F.col("record.embedding").cast("array<float>").alias("embedding"),
+        return (
+            files.select(chunk_id.cast("bigint").alias("chunk_id"), "value")
+            .select("chunk_id", F.posexplode(F.split("value", "\n")).alias("place", "line"))
+            .where(F.col("line") != "")
+            .withColumn("record", F.from_json("line", RECORD_SCHEMA))
+            .select(
+                "chunk_id",
+                (F.col("place") + 1).alias("line_no"),
+                "record.id",
+                F.col("record.embedding").cast("array<float>").alias("embedding"),
+            )
         )
 
     def chunk_report(self) -> DataFrame:
         """Each planned chunk with the run that finished it, if any, and the lines found for it."""
-        planned = select_chunks(Numbering(self._progress.read()), self.chunk_size, max_rows=self.max_rows)
+        plan = Numbering(self._progress.read())
+        planned = select_chunks(plan, self.chunk_size, max_rows=self.max_rows)
         written = self.lines().select("chunk_id", F.col("id").cast("bigint").alias("line_id"))
         both = planned.select("chunk_id", "ordinal").unionByName(written, allowMissingColumns=True)
         runs = enumerate(self._progress.properties["finished_after_run"], 1)
@@ -104,16 +116,20 @@ class QuestionExport:
             F.max("line_id").alias("max_id"),
         )
 
-    @property
+    @cached_property
     def _progress(self) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.folder}/_progress")
 
     def _plan(self, questions: DataFrame) -> Numbering:
-        settings = {"chunk_size": self.chunk_size, "max_rows": self.max_rows, "width": self.model.width}
+        settings = {
+            "chunk_size": self.chunk_size,
+            "max_rows": self.max_rows,
+            "width": self.model.width,
+        }
         if not self._progress.exists():
             keep = ["id", question_text()]
             ordered = sort_with_positions(distinct_questions(questions), popularity_order(), keep)
-            self._progress.overwrite(ordered, settings=settings, finished_after_run=[])
+            self._progress.overwrite(ordered, settings=settings, finished_after_run=[], n_failed=0)
         elif (begun_with := self._progress.properties["settings"]) != settings:
             raise ValueError(f"The export in {self.folder} began with {begun_with}, not {settings}")
         return Numbering(self._progress.read())
@@ -125,11 +141,11 @@ class QuestionExport:
         if self.quota is None:
             return _CHUNKS_PER_TASK * shuffle_partitions(self.spark)
         n_tasks = self.quota.n_tasks(self.spark)
-        n_rows = _PACED_SECONDS * self.quota.per_second * self.request_size
+        n_rows = self.quota.requests_per_wave * self.request_size
         return n_tasks * math.ceil(n_rows / self.chunk_size / n_tasks)
 
-    def _write(self, chunks: DataFrame) -> None:
-        """Embed and write in the same task, so that no vector is shuffled."""
+    def _write(self, chunks: DataFrame) -> int:
+        """Embed and write in one task, so that no vector is shuffled. Counts the failed rows."""
         place = F.col("ordinal") % self.chunk_size
         request = F.col("chunk_id") * self.chunk_size + floor_div(place, self.request_size)
         embedded = embed_texts(
@@ -138,14 +154,19 @@ class QuestionExport:
             requests=FixedRequests("request", order="ordinal", together="chunk_id"),
             quota=self.quota,
         )
-        in_order = successful(embedded).sortWithinPartitions("chunk_id", "ordinal")
+        failures = Observation()
+        observed = embedded.observe(failures, F.count("error").alias("n_rows"))
+        in_order = successful(observed).sortWithinPartitions("chunk_id", "ordinal")
         writer = in_order.select("chunk_id", *record_columns("id")).write.partitionBy("chunk_id")
         writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0)
         writer.mode("overwrite").json(self.folder)
+        return failures.get["n_rows"]
 
 
-def question_embed_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def question_embed_export(
+    spark: SparkSession, data_dir: str, model: EmbeddingModel = HASHING_MODEL
+) -> DataFrame:
     """Export the vectors of all positively scored questions and return the written lines."""
-    export = QuestionExport(spark, scratch_path(spark, "question-vectors"))
+    export = QuestionExport(spark, scratch_path(spark, "question-vectors"), model)
     export.run(load_table(spark, data_dir, "questions"))
     return export.lines()

@@ -11,17 +11,20 @@ from rowloom.functions.numeric import floor_div
 from rowloom.functions.text import fill_template, join_text
 from rowloom.inference.embedding import TEXTS_PER_REQUEST, embed_texts, successful
 from rowloom.inference.models import HASHING_MODEL, EmbeddingModel
+from rowloom.inference.pacing import Quota
 from rowloom.operators.batching import select_chunks
 from rowloom.operators.documents import chunk_documents
-from rowloom.operators.ordering import Numbering, number_rows
+from rowloom.operators.ordering import number_rows
+from rowloom.operators.pinned import Pinned
 from rowloom.operators.sampling import pick_one
-from rowloom.plans.search_texts import QUESTION_WIDTH, embed_searches
-from rowloom.similarity.exact import as_queries, exact_search, fetch_payload
+from rowloom.plans.inputs import question_vector_lines
+from rowloom.plans.search_texts import embed_searches
+from rowloom.similarity.exact import exact_search, fetch_payload
+from rowloom.similarity.matrices import vector_bytes
 from rowloom.similarity.scoring import Ranking
 from rowloom.sources.lines import is_ok
 from rowloom.sources.scratch import materialize, scratch_path
 from rowloom.sources.tables import load_table, replace_parquet
-from rowloom.sources.vector_lines import check_vector_lines
 
 log = logging.getLogger(__name__)
 
@@ -48,6 +51,7 @@ _PAGE_QUERY = """
 
 
 def liked(questions: DataFrame) -> DataFrame:
+    """The rows with a score above 0."""
     return questions.where(F.col("score") > 0)
 
 
@@ -62,19 +66,15 @@ def popularity_order() -> list[Column]:
 
 
 def question_text() -> Column:
+    """What a model gets to see of a question; null if its title or body is missing."""
     return join_text(F.col("title"), "\n", F.col("body")).alias("text")
 
 
 def question_url() -> Column:
+    """The address of the question with a row's ``id``."""
     return fill_template(QUESTION_URL, F.col("id")).alias("url")
 
 
-def embed_questions(questions: DataFrame, model: EmbeddingModel) -> DataFrame:
-    """``(id, vector)`` of every positively scored id. Of several texts the greatest stands for it."""
-    texts = liked(questions).groupBy("id").agg(F.max(question_text()).alias("text"))
-    return successful(embed_texts(texts, model=model)).select("id", "vector")
-
-
 def question_page(questions: DataFrame, limit: int, offset: int, score_above: int = 0) -> DataFrame:
     """One page of distinct questions, most viewed first.
 
@@ -85,36 +85,27 @@ def question_page(questions: DataFrame, limit: int, offset: int, score_above: in
     return questions.sparkSession.sql(_PAGE_QUERY, args=values, questions=questions)
 
 
-def question_page_query(spark: SparkSession, data_dir: str, limit: int = 500) -> DataFrame:
-    """The first two pages of positively scored questions."""
-    questions = load_table(spark, data_dir, "questions")
-    return question_page(questions, limit, 0).unionByName(question_page(questions, limit, limit))
-
-
-def question_chunk_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def plan_chunks(
+    questions: DataFrame, chunk_size: int = CHUNK_SIZE, request_size: int = TEXTS_PER_REQUEST
+) -> DataFrame:
     """Every question's place by popularity, and the export chunk and model request it falls in."""
-    questions = distinct_questions(load_table(spark, data_dir, "questions"))
     keep = ["id", "views", F.length(question_text()).alias("n_chars")]
-    chunks = select_chunks(number_rows(questions, popularity_order(), keep), CHUNK_SIZE)
-    request_no = floor_div(F.col("ordinal") % CHUNK_SIZE, TEXTS_PER_REQUEST).cast("int")
-    return chunks.select(
+    numbering = number_rows(distinct_questions(questions), popularity_order(), keep)
+    request_no = floor_div(F.col("ordinal") % chunk_size, request_size).cast("int")
+    return select_chunks(numbering, chunk_size).select(
         "ordinal", "id", "views", "chunk_id", request_no.alias("request_no"), "n_chars"
     )
 
 
-def question_body_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct body of each question in chunks of at most 500 characters."""
-    bodies = load_table(spark, data_dir, "questions").select("id", F.col("body").alias("text"))
-    return chunk_documents(bodies.distinct(), size=500)
-
+def check_coverage(questions: DataFrame, checked_lines: DataFrame, missing_path: str) -> DataFrame:
+    """Say of each id whether it is 'embedded', 'missing' or 'unwanted' among exported vectors.
 
-def question_vector_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair wanted questions with exported vectors, and write the ids that are still to embed."""
-    wanted = liked(load_table(spark, data_dir, "questions")).select(
+    The missing ids, which are the ones to embed next, are also written to ``missing_path``.
+    """
+    wanted = liked(questions).select(
         F.col("id").cast("string"), "view_count", F.lit(True).alias("wanted")
     )
-    lines = check_vector_lines(load_table(spark, data_dir, "vector_lines", spread=True), QUESTION_WIDTH)
-    exported = lines.where(is_ok()).select("id", F.lit(False).alias("wanted"))
+    exported = checked_lines.where(is_ok()).select("id", F.lit(False).alias("wanted"))
     n_lines = F.count_if(~F.col("wanted"))
     status = F.when(~F.bool_or("wanted"), "unwanted").when(n_lines == 0, "missing")
     by_id = wanted.unionByName(exported, allowMissingColumns=True).groupBy("id")
@@ -124,38 +115,37 @@ def question_vector_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("view_count").alias("views"),
     )
     stored = materialize(coverage, "coverage")
-    missing = stored.where(F.col("status") == "missing").select("id", "views")
-    replace_parquet(missing, scratch_path(spark, "to-embed"))
+    replace_parquet(stored.where(F.col("status") == "missing").select("id", "views"), missing_path)
     return stored
 
 
-def question_text_search(
-    spark: SparkSession, data_dir: str, model: EmbeddingModel = HASHING_MODEL
+def embed_questions(
+    questions: DataFrame, model: EmbeddingModel, quota: Quota | None = None
 ) -> DataFrame:
-    """Each search text's exact ten best questions. Vectors are scored as they are made."""
-    queries = embed_searches(load_table(spark, data_dir, "search_queries"), model)
-    corpus = embed_questions(load_table(spark, data_dir, "questions"), model)
-    return exact_search(corpus, queries, Ranking(10)).select("*", question_url())
-
-
-def _embed_titles(titles: DataFrame, model: EmbeddingModel) -> DataFrame:
-    return successful(embed_texts(titles, "title", model=model)).select("ordinal", "id", "vector")
+    """``(id, vector)`` of every positively scored id. Of several texts, the greatest is taken."""
+    texts = liked(questions).groupBy("id").agg(F.max(question_text()).alias("text"))
+    return successful(embed_texts(texts, model=model, quota=quota)).select("id", "vector")
 
 
-def _leading_titles(titles: Numbering, model: EmbeddingModel, n_titles: int) -> DataFrame:
-    """The first titles that have a vector, reading further only if too many have none."""
-    stop = 2 * n_titles
-    while True:
-        embedded = materialize(_embed_titles(titles.rows(0, stop), model), "leading-titles")
-        if stop >= titles.n_rows or embedded.count() >= n_titles:
-            return embedded.orderBy("ordinal").limit(n_titles)
-        stop *= 8
+def search_questions(
+    questions: DataFrame,
+    searches: DataFrame,
+    *,
+    model: EmbeddingModel = HASHING_MODEL,
+    quota: Quota | None = None,
+    n_matches: int = 10,
+) -> DataFrame:
+    """Each search text's exact best questions with their URL. Vectors are scored, not stored."""
+    queries = embed_searches(searches, model, quota)
+    hits = exact_search(embed_questions(questions, model, quota), queries, Ranking(n_matches))
+    return hits.select("*", question_url())
 
 
 def spot_check_titles(
     questions: DataFrame,
-    model: EmbeddingModel = HASHING_MODEL,
     *,
+    model: EmbeddingModel = HASHING_MODEL,
+    quota: Quota | None = None,
     seed: int = 0,
     pool: int = 100,
     n_matches: int = 20,
@@ -166,15 +156,62 @@ def spot_check_titles(
     scored as they are embedded and their vectors need not be stored.
     """
     titles = number_rows(distinct_questions(questions), popularity_order(), ["id", "title"])
-    drawn = pick_one(_leading_titles(titles, model, pool), "ordinal", seed)
-    probe = as_queries(drawn.withColumnRenamed("id", "query_id"), "vector", model.width)
     log.info("Comparing %d titles by vectors of width %d", titles.n_rows, model.width)
-    corpus = _embed_titles(titles.rows(), model).select(F.col("ordinal").alias("id"), "vector")
-    hits = exact_search(corpus, probe, Ranking(n_matches)).toDF("probe_id", "rank", "ordinal", "score")
-    matches = fetch_payload(hits, titles.rows(), "ordinal")
+
+    def embed(start: int, stop: int | None = None) -> DataFrame:
+        embedded = embed_texts(titles.rows(start, stop), "title", model=model, quota=quota)
+        return successful(embedded).select("ordinal", "id", "vector")
+
+    # Titles without a vector cannot be drawn, so the pool may reach further down the order.
+    stop = 2 * pool
+    leading = materialize(embed(0, stop), "titles")
+    while stop < titles.n_rows and leading.count() < pool:
+        leading = leading.union(materialize(embed(stop, 8 * stop), "titles"))
+        stop *= 8
+    drawn = pick_one(leading.orderBy("ordinal").limit(pool), "ordinal", seed)
+    probe = Pinned(drawn.withColumnRenamed("id", "query_id"), vector_bytes(model.width), max_rows=1)
+
+    corpus = leading.union(embed(stop)).select(F.col("ordinal").alias("id"), "vector")
+    hits = exact_search(corpus, probe, Ranking(n_matches))
+    named = hits.withColumnsRenamed({"query_id": "probe_id", "id": "ordinal"})
+    matches = fetch_payload(named, titles.rows(), "ordinal")
     return matches.select("rank", "probe_id", "id", "title", "score")
 
 
-def question_title_spot_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def question_page_query(spark: SparkSession, data_dir: str, limit: int = 500) -> DataFrame:
+    """The first two pages of positively scored questions."""
+    questions = load_table(spark, data_dir, "questions")
+    return question_page(questions, limit, 0).unionByName(question_page(questions, limit, limit))
+
+
+def question_chunk_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How an export would cut the questions into files of 500 and requests of five."""
+    return plan_chunks(load_table(spark, data_dir, "questions"))
+
+
+def question_body_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct body of each question in chunks of at most 500 characters."""
+    bodies = load_table(spark, data_dir, "questions").select("id", F.col("body").alias("text"))
+    return chunk_documents(bodies.distinct(), size=500)
+
+
+def question_vector_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair wanted questions with the delivered vectors, and write the ids still to embed."""
+    questions = load_table(spark, data_dir, "questions")
+    lines = question_vector_lines(spark, data_dir)
+    return check_coverage(questions, lines, scratch_path(spark, "to-embed"))
+
+
+def question_text_search(
+    spark: SparkSession, data_dir: str, model: EmbeddingModel = HASHING_MODEL
+) -> DataFrame:
+    """Each search text's exact ten best questions."""
+    searches = load_table(spark, data_dir, "search_queries")
+    return search_questions(load_table(spark, data_dir, "questions"), searches, model=model)
+
+
+def question_title_spot_check(
+    spark: SparkSession, data_dir: str, model: EmbeddingModel = HASHING_MODEL
+) -> DataFrame:
     """The 20 titles most like that of a randomly chosen popular question."""
-    return spot_check_titles(load_table(spark, data_dir, "questions"))
+    return spot_check_titles(load_table(spark, data_dir, "questions"), model=model)

@@ -28,8 +28,7 @@ QUESTION_BODY_CHUNKS = chunked("SELECT DISTINCT id, body AS text FROM questions"
 
 QUESTION_VECTOR_COVERAGE = f"""
     SELECT id,
-           CASE WHEN wanted IS NULL THEN 'unwanted' WHEN n IS NULL THEN 'missing' ELSE 'embedded' END
-               AS status,
+           if(wanted IS NULL, 'unwanted', if(n IS NULL, 'missing', 'embedded')) AS status,
            coalesce(n, 0) AS n_lines, views
     FROM (
         SELECT id::VARCHAR AS id, max(view_count) AS views, true AS wanted

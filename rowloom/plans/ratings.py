@@ -30,21 +30,19 @@ def export_active_users(ratings: DataFrame, output_path: str, min_movies: int =
     return read_csv(ratings.sparkSession, output_path, RATINGS_SCHEMA)
 
 
-def active_user_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the ratings of users with at least 20 films, and summarise the files per user."""
-    ratings = load_table(spark, data_dir, "ratings")
-    written = export_active_users(ratings, scratch_path(spark, "active-users"))
-    return written.groupBy("user_id").agg(
+def stats_per_user(ratings: DataFrame) -> DataFrame:
+    """Each user's rows, distinct films and mean finite rating."""
+    return ratings.groupBy("user_id").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("movie_id").alias("n_movies"),
         F.avg(F.when(is_finite(F.col("rating")), F.col("rating"))).alias("avg_rating"),
     )
 
 
-def movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each film's finite ratings in figures. A hot film's rows are spread by user first."""
-    ratings = load_table(spark, data_dir, "ratings").where(is_finite(F.col("rating")))
-    return ratings.groupBy("movie_id").agg(
+def stats_per_movie(ratings: DataFrame) -> DataFrame:
+    """Each film's finite ratings in figures. The distinct count spreads a hot film by user."""
+    finite = ratings.where(is_finite(F.col("rating")))
+    return finite.groupBy("movie_id").agg(
         F.count("*").alias("n_ratings"),
         F.count_distinct("user_id").alias("n_users"),
         F.avg("rating").alias("avg_rating"),
@@ -52,9 +50,8 @@ def movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def rating_summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole ratings table in one row. Null and NaN ratings count as rows but not as ratings."""
-    ratings = load_table(spark, data_dir, "ratings")
+def overall_stats(ratings: DataFrame) -> DataFrame:
+    """All ratings in one row. Null and NaN ratings count as rows but not as ratings."""
     rating = nan_to_null(F.col("rating"))
     totals = ratings.agg(
         F.count("*").alias("n_rows"),
@@ -65,10 +62,25 @@ def rating_summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("rated_at").alias("first_rated_at"),
         F.max("rated_at").alias("last_rated_at"),
     )
-    # Two distinct counts in one aggregate would triple every row; each scans its own column instead.
-    return totals.select(
-        "n_rows",
-        ratings.agg(F.count_distinct("user_id")).scalar().alias("n_users"),
-        ratings.agg(F.count_distinct("movie_id")).scalar().alias("n_movies"),
-        *totals.columns[1:],
-    )
+    # Two distinct counts in one aggregate would triple every row, so each scans its own column.
+    distinct_counts = [
+        ratings.select(key).distinct().agg(F.count("*")).scalar().alias(name)
+        for name, key in (("n_users", "user_id"), ("n_movies", "movie_id"))
+    ]
+    return totals.select("n_rows", *distinct_counts, *totals.columns[1:])
+
+
+def active_user_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the ratings of users with at least 20 films, and summarise the files per user."""
+    ratings = load_table(spark, data_dir, "ratings")
+    return stats_per_user(export_active_users(ratings, scratch_path(spark, "active-users")))
+
+
+def movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rated film's ratings, raters, mean and population deviation."""
+    return stats_per_movie(load_table(spark, data_dir, "ratings"))
+
+
+def rating_summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counts, mean, population deviation and time span of the whole ratings table."""
+    return overall_stats(load_table(spark, data_dir, "ratings"))

@@ -7,33 +7,22 @@ from pyspark.sql import functions as F
 
 from rowloom.inference.embedding import embed_texts
 from rowloom.inference.models import HASHING_MODEL, EmbeddingModel
+from rowloom.inference.pacing import Quota
 from rowloom.operators.pinned import Pinned
 from rowloom.similarity.exact import as_queries
 from rowloom.sources.scratch import materialize
 from rowloom.sources.tables import load_table
 
-# The widths of the two outside models whose vectors are stored in the tables.
-QUESTION_WIDTH = 768
-PASSAGE_WIDTH = 64
 
-
-def embed_searches(searches: DataFrame, model: EmbeddingModel) -> Pinned:
+def embed_searches(
+    searches: DataFrame, model: EmbeddingModel, quota: Quota | None = None
+) -> Pinned:
     """Embed ``(query_id, text)`` rows once. Those that get no vector are logged and left out."""
-    embedded = embed_texts(searches.select("query_id", "text"), model=model)
+    embedded = embed_texts(searches.select("query_id", "text"), model=model, quota=quota)
     stored = materialize(embedded.select("query_id", "vector"), "queries")
     return as_queries(stored, "vector", model.width)
 
 
-def question_queries(spark: SparkSession, data_dir: str) -> Pinned:
-    searches = load_table(spark, data_dir, "search_queries")
-    return as_queries(searches, "question_vector", QUESTION_WIDTH)
-
-
-def passage_queries(spark: SparkSession, data_dir: str) -> Pinned:
-    searches = load_table(spark, data_dir, "search_queries")
-    return as_queries(searches, "passage_vector", PASSAGE_WIDTH)
-
-
 def embed_search_queries(
     spark: SparkSession, data_dir: str, model: EmbeddingModel = HASHING_MODEL
 ) -> DataFrame:

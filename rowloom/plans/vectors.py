@@ -10,17 +10,12 @@ from pyspark.sql import functions as F
 from rowloom.functions.numeric import population_std
 from rowloom.functions.times import quarter_start, time_literal
 from rowloom.functions.vectors import is_damaged, is_usable, is_zero
-from rowloom.plans.search_texts import PASSAGE_WIDTH, QUESTION_WIDTH
+from rowloom.plans.inputs import PASSAGE_WIDTH, passage_corpus, question_vector_lines
 from rowloom.session import concurrently
 from rowloom.sources.lines import is_ok, store_with_quarantine
 from rowloom.sources.scratch import materialize, scratch_path
 from rowloom.sources.tables import load_table
-from rowloom.sources.vector_lines import (
-    check_vector_lines,
-    latest_vectors,
-    read_vector_folder,
-    write_vector_folder,
-)
+from rowloom.sources.vector_lines import read_vector_folder, without_superseded, write_vector_folder
 from rowloom.sources.vector_store import VectorStore, VectorTable
 
 log = logging.getLogger(__name__)
@@ -42,10 +37,10 @@ def mark_superseded(checked: DataFrame) -> DataFrame:
     return flagged.withColumn("status", status).drop("wins")
 
 
-def load_vectors(checked: DataFrame, output_path: str, quarantine_path: str) -> DataFrame:
-    """Write each id's newest vector as a typed table. Pass stored lines, which are read twice."""
-    latest = latest_vectors(checked).drop("line_no")
-    return store_with_quarantine(latest, output_path, checked, quarantine_path)[0]
+def load_vectors(checked: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Store each id's newest vector and quarantine the invalid lines. Returns both parts."""
+    columns = ["id", "embedding", "file_name"]
+    return store_with_quarantine(without_superseded(checked), folder, columns)
 
 
 def export_vectors(records: DataFrame, key: str, width: int, folder: str) -> int:
@@ -107,32 +102,53 @@ def _as_versions(passages: DataFrame) -> DataFrame:
 
 def _newest_per_id(versions: DataFrame) -> DataFrame:
     newest = F.max(F.struct(*RECENCY, "text", "vector")).alias("newest")
-    reduced = versions.groupBy("id").agg(newest, F.min("first_written_at").alias("first_written_at"))
-    return reduced.select("id", "newest.*", "first_written_at")
+    created = F.min("first_written_at").alias("first_written_at")
+    return versions.groupBy("id").agg(newest, created).select("id", "newest.*", "first_written_at")
 
 
 def upsert_passages(passages: DataFrame, store: VectorStore, name: str, width: int) -> VectorTable:
     """Merge records into a table, created if need be, so that each id has its newest vector."""
-    versions = _as_versions(passages)
-    table = store.open(name) if name in store.names() else store.create(name, versions.limit(0), width)
-    table.merge(versions, ["id"], _newest_per_id)
+    table = store.open_or_begin(name, width)
+    table.merge(_as_versions(passages), ["id"], _newest_per_id)
     return table
 
 
-def _checked_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = load_table(spark, data_dir, "vector_lines", spread=True)
-    return check_vector_lines(lines, QUESTION_WIDTH)
+def count_widths(vectors: DataFrame) -> DataFrame:
+    """The widths in ``(table_name, vector)`` rows, with counts of damaged and all-zero vectors.
+
+    ``is_main`` marks each table's most frequent width above 0, the smaller on a tie.
+    """
+    vector, width = F.col("vector"), F.col("width")
+    census = vectors.groupBy("table_name", F.array_size(vector).alias("width")).agg(
+        F.count("*").alias("n_vectors"),
+        F.count_if(is_damaged(vector)).alias("n_damaged"),
+        F.count_if(is_zero(vector)).alias("n_zero"),
+    )
+    commonness = F.when(width > 0, F.struct("n_vectors", -width))
+    # The window sees one row per width.
+    main = F.max_by(width, commonness).over(Window.partitionBy("table_name"))
+    return census.withColumn("is_main", F.coalesce(width == main, F.lit(False)))
+
+
+def describe_components(corpus: DataFrame) -> DataFrame:
+    """The mean and population deviation of each component. A task sends on one row for each."""
+    components = corpus.select(F.posexplode("vector").alias("component", "value"))
+    return components.groupBy("component").agg(
+        F.count("*").alias("n_vectors"),
+        F.avg("value").alias("mean"),
+        population_std(F.col("value")).alias("std"),
+    )
 
 
 def vector_lines_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of every delivered vector line whether it can be indexed, and if not, why."""
-    return mark_superseded(_checked_lines(spark, data_dir))
+    return mark_superseded(question_vector_lines(spark, data_dir))
 
 
 def vector_lines_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered vector lines into a typed table with one vector per id."""
-    checked = materialize(_checked_lines(spark, data_dir), "checked-lines")
-    return load_vectors(checked, scratch_path(spark, "vectors"), scratch_path(spark, "quarantine"))
+    stored, _ = load_vectors(question_vector_lines(spark, data_dir), scratch_path(spark, "vectors"))
+    return stored
 
 
 def vector_jsonl_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +162,8 @@ def vector_jsonl_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the passages to an empty vector table, one calendar quarter at a time."""
     store = VectorStore(spark, scratch_path(spark, "vector-store"))
-    return append_by_quarter(load_table(spark, data_dir, "passages"), store, "passages", PASSAGE_WIDTH)
+    passages = load_table(spark, data_dir, "passages")
+    return append_by_quarter(passages, store, "passages", PASSAGE_WIDTH)
 
 
 def vector_table_upsert(spark: SparkSession, data_dir: str, cutover: str = CUTOVER) -> DataFrame:
@@ -167,24 +184,9 @@ def vector_width_census(spark: SparkSession, data_dir: str) -> DataFrame:
         load_table(spark, data_dir, table).select(F.lit(table), column).toDF("table_name", "vector")
         for table, column in (("passages", "vector"), ("embeddings", "embedding"))
     )
-    vector, width = F.col("vector"), F.col("width")
-    by_width = passages.union(embeddings).groupBy("table_name", F.array_size(vector).alias("width"))
-    census = by_width.agg(
-        F.count("*").alias("n_vectors"),
-        F.count_if(is_damaged(vector)).alias("n_damaged"),
-        F.count_if(is_zero(vector)).alias("n_zero"),
-    )
-    commonness = F.when(width > 0, F.struct("n_vectors", -width))
-    main = F.max_by(width, commonness).over(Window.partitionBy("table_name"))
-    return census.withColumn("is_main", F.coalesce(width == main, F.lit(False)))
+    return count_widths(passages.union(embeddings))
 
 
 def vector_component_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean and population deviation of each component over all usable passage vectors."""
-    usable = load_table(spark, data_dir, "passages").where(is_usable(F.col("vector"), PASSAGE_WIDTH))
-    components = usable.select(F.posexplode("vector").alias("component", "value"))
-    return components.groupBy("component").agg(
-        F.count("*").alias("n_vectors"),
-        F.avg("value").alias("mean"),
-        population_std(F.col("value")).alias("std"),
-    )
+    return describe_components(passage_corpus(load_table(spark, data_dir, "passages")))

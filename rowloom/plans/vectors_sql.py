@@ -56,8 +56,8 @@ VECTOR_TABLE_APPEND = f"""
     SELECT *,
            (SELECT count(*) FROM offered o WHERE fits AND o.quarter_start <= q.quarter_start)
                AS n_table_rows,
-           (SELECT count(DISTINCT id) FROM offered o WHERE fits AND o.quarter_start <= q.quarter_start)
-               AS n_table_ids
+           (SELECT count(DISTINCT id) FROM offered o
+            WHERE fits AND o.quarter_start <= q.quarter_start) AS n_table_ids
     FROM (
         SELECT quarter_start, count(*) AS n_offered, count(*) FILTER (NOT fits) AS n_rejected,
                count(*) FILTER (fits) AS n_appended

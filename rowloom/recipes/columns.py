@@ -11,9 +11,9 @@ from rowloom.functions.text import join_text, parse_int, recode, split_item
 from rowloom.functions.times import add_seconds, format_micros
 from rowloom.functions.titles import first_parenthesis_year
 from rowloom.inference.chat import read_responses
+from rowloom.plans.inputs import passage_corpus
 from rowloom.plans.people import GENDERS, UNKNOWN_GENDER
 from rowloom.plans.questions import question_url
-from rowloom.plans.search import passage_corpus
 from rowloom.sources.series import linspace
 from rowloom.sources.tables import load_table
 from rowloom.sources.vector_lines import record_columns

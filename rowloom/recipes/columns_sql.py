@@ -8,7 +8,8 @@ from rowloom.plans.vectors_sql import USABLE_PASSAGES
 CAST_INT = f"SELECT age, {as_int('age')} AS years FROM people"
 
 RECODE_VALUES = """
-    SELECT gender, CASE gender WHEN 'M' THEN 'Male' WHEN 'F' THEN 'Female' ELSE 'Unknown' END AS label
+    SELECT gender,
+           CASE gender WHEN 'M' THEN 'Male' WHEN 'F' THEN 'Female' ELSE 'Unknown' END AS label
     FROM people
 """
 
@@ -38,7 +39,9 @@ MATH_SIN = """
     FROM array_pairs
 """
 
-CEIL_DIVIDE = "SELECT source, ceil(count(*) / 16)::BIGINT AS n_batches FROM documents GROUP BY source"
+CEIL_DIVIDE = """
+    SELECT source, ceil(count(*) / 16)::BIGINT AS n_batches FROM documents GROUP BY source
+"""
 
 ARRAY_ADD = f"SELECT pair_id, sums FROM ({ARRAY_ARITHMETIC_REPORT})"
 

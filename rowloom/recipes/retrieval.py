@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +17,13 @@ from rowloom.operators.documents import (
     pages_with_title,
 )
 from rowloom.operators.elements import LINK_TEXT, find_elements
+from rowloom.operators.pinned import Pinned
+from rowloom.operators.sampling import pick_one
 from rowloom.plans.chat import run_chat_batch
-from rowloom.plans.search import by_record, passage_corpus
-from rowloom.plans.search_texts import embed_searches, passage_queries
+from rowloom.plans.inputs import PASSAGE_WIDTH, by_record, passage_corpus, passage_queries
 from rowloom.plans.vectors import export_vectors
-from rowloom.similarity.exact import exact_search, fetch_payload
+from rowloom.similarity.exact import exact_search, fetch_payload, range_search
+from rowloom.similarity.matrices import vector_bytes
 from rowloom.similarity.scoring import Ranking
 from rowloom.sources.scratch import scratch_path
 from rowloom.sources.tables import load_table
@@ -60,8 +64,11 @@ def filter_successful(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embed_queries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The search texts as the ``(query_id, vector)`` rows that every search takes."""
-    return embed_searches(load_table(spark, data_dir, "search_queries"), HASHING_MODEL).frame
+    """The last message of each chat call as the ``(query_id, vector)`` rows that searches take."""
+    last_message = F.try_element_at("messages", F.lit(-1)).content.alias("text")
+    calls = load_table(spark, data_dir, "chat_calls")
+    searches = calls.select(F.col("call_id").alias("query_id"), last_message).distinct()
+    return embedding.successful(embedding.embed_texts(searches)).select("query_id", "vector")
 
 
 def vector_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +87,14 @@ def vector_jsonl_sink(spark: SparkSession, data_dir: str, width: int = 64) -> Da
     return read_vector_folder(spark, folder)
 
 
+def probe_similarity_scores(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """Every passage's dot product with one that is drawn at random: a whole row of scores."""
+    corpus = passage_corpus(load_table(spark, data_dir, "passages"))
+    drawn = pick_one(corpus, "id", seed).withColumnRenamed("id", "query_id")
+    probe = Pinned(drawn, vector_bytes(PASSAGE_WIDTH), max_rows=1)
+    return range_search(corpus, probe, -math.inf).toDF("probe_id", "record_id", "score")
+
+
 def rank_matches(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """Each query's best passages by dot product, ranked from 0."""
     corpus = passage_corpus(load_table(spark, data_dir, "passages"))

@@ -3,8 +3,8 @@
 from rowloom.plans.chat_sql import CHAT_ASSEMBLE
 from rowloom.plans.pages_sql import page_documents
 from rowloom.plans.search_sql import PASSAGE_SCORES
-from rowloom.plans.search_texts_sql import EMBED_SEARCH_QUERIES
-from rowloom.plans.shared_sql import chunked, embedded, ranked, usable
+from rowloom.plans.shared_sql import chunked, dot, embedded, ranked, usable
+from rowloom.plans.vectors_sql import USABLE_PASSAGES
 
 HTML_TO_DOCUMENT = f"""
     SELECT fetch_id AS page_id, url, title, lang, text
@@ -24,7 +24,11 @@ EMBED_TEXTS = f"""
 
 FILTER_SUCCESSFUL = "SELECT id, title FROM questions WHERE regexp_matches(title, '[^[:space:]]')"
 
-EMBED_QUERIES = f"SELECT query_id, embedding AS vector FROM ({EMBED_SEARCH_QUERIES}) WHERE searchable"
+EMBED_QUERIES = f"""
+    SELECT call_id AS query_id, vector
+    FROM ({embedded("SELECT DISTINCT call_id, messages[-1].content AS text FROM chat_calls")})
+    WHERE vector IS NOT NULL
+"""
 
 VECTOR_TABLE_BUILD = embedded(f"SELECT doc_id || ':' || chunk_no AS id, text FROM ({CHUNK_TEXT})")
 
@@ -32,6 +36,13 @@ VECTOR_JSONL_SINK = f"""
     SELECT vec_id::VARCHAR AS id, embedding FROM embeddings WHERE {usable("embedding", 64)}
 """
 
+PROBE_SIMILARITY_SCORES = f"""
+    SELECT probe.record_id AS probe_id, p.record_id,
+           round({dot("probe.vector", "p.vector")}, 6) + 0 AS score
+    FROM ({USABLE_PASSAGES}) p,
+         (FROM ({USABLE_PASSAGES}) ORDER BY md5('0:' || record_id) LIMIT 1) probe
+"""
+
 NEIGHBOR_PAYLOAD_JOIN = f"""
     SELECT query_id, rank, record_id, score, text
     FROM ({ranked(PASSAGE_SCORES, "score DESC, record_id", 20)})

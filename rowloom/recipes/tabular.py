@@ -12,7 +12,9 @@ from rowloom.operators import batching
 from rowloom.operators.joins import join_dimension
 from rowloom.operators.ordering import Numbering, number_rows
 from rowloom.operators.sampling import pick_one
-from rowloom.plans.movies import enrich_ratings, load_catalogue, mean_rating, rating_totals
+from rowloom.plans.inputs import load_catalogue
+from rowloom.plans.movies import enrich_ratings, mean_rating, rating_totals
+from rowloom.plans.numeric import EVENT_CUTOFF
 from rowloom.plans.people import GENDERS, clean_people
 from rowloom.plans.questions import (
     CHUNK_SIZE,
@@ -86,9 +88,7 @@ def filter_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     return liked(_questions(spark, data_dir))
 
 
-def filter_after_time(
-    spark: SparkSession, data_dir: str, cutoff: str = "2024-01-15 15:35:00.00000000"
-) -> DataFrame:
+def filter_after_time(spark: SparkSession, data_dir: str, cutoff: str = EVENT_CUTOFF) -> DataFrame:
     """The events strictly after a time given as text. The comparison reaches the Parquet scan."""
     events = load_table(spark, data_dir, "events")
     return events.where(F.col("ts") > time_literal(cutoff)).select("event_id", "ts")

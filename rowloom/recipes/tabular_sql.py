@@ -6,7 +6,8 @@ from rowloom.plans.questions_sql import NUMBERED_QUESTIONS
 from rowloom.plans.shared_sql import as_int
 
 LOCAL_TABLE = """
-    SELECT gender, count(*) AS n, CASE gender WHEN 'M' THEN 'Male' WHEN 'F' THEN 'Female' END AS label
+    SELECT gender, count(*) AS n,
+           CASE gender WHEN 'M' THEN 'Male' WHEN 'F' THEN 'Female' END AS label
     FROM people GROUP BY gender
 """
 
@@ -70,7 +71,8 @@ ASSIGN_BATCHES = """
 """
 
 TOP_K = """
-    SELECT id, max(score) AS score FROM questions GROUP BY id ORDER BY 2 DESC NULLS LAST, id LIMIT 20
+    SELECT id, max(score) AS score FROM questions
+    GROUP BY id ORDER BY 2 DESC NULLS LAST, id LIMIT 20
 """
 
 SAMPLE_QUERY_ROW = f"""

@@ -21,10 +21,12 @@ from rowloom.functions.numeric import floor_div
 from rowloom.operators.ordering import with_ordinal
 from rowloom.operators.pinned import Pinned
 from rowloom.operators.sampling import sample_by_key
+from rowloom.session import shuffle_partitions
 from rowloom.similarity.blocks import Batches, add_up, sum_arrays
 from rowloom.similarity.leaves import LEAVES_PER_SHARD, Search, assign_leaves, shard_of
 from rowloom.similarity.matrices import nearest_rows, to_lists, to_matrix, vector_bytes
 from rowloom.sources.scratch import materialize
+from rowloom.sources.tables import spread_over_cores
 
 log = logging.getLogger(__name__)
 
@@ -85,7 +87,7 @@ def seed_centers(
 
 
 def _fit_cells(sample: DataFrame, k: int, width: int, search: Search | None) -> DataFrame:
-    """Fit each shard's centers in a task of its own, on an equal share of the sample.
+    """Fit each shard's centers by themselves, on an equal share of the sample.
 
     The sample is ordered by a coarser clustering before it is cut. Shares are therefore compact,
     and a dense region gets as many centers as its rows call for.
@@ -101,7 +103,8 @@ def _fit_cells(sample: DataFrame, k: int, width: int, search: Search | None) ->
         placed = assign_leaves(sample, coarse, search=search)
         numbered = with_ordinal(placed, ["leaf_id", F.col("vector")[0], "id"], keep=sample.columns)
         leaf = floor_div(F.col("ordinal").cast("decimal(19,0)") * k, n_sampled)
-        cells = numbered.withColumn("cell", shard_of(leaf)).repartition(4 * n_cells, "cell")
+        n_tasks = min(n_cells, shuffle_partitions(sample.sparkSession))
+        cells = numbered.withColumn("cell", shard_of(leaf)).repartitionById(n_tasks, "cell")
 
     def fit(cell: pa.Table) -> pa.Table:
         cell = cell.sort_by("id")
@@ -122,6 +125,7 @@ def settle_centers(
     Returns ``(id, vector, n_vectors, squared_error)``, measured against those very centers.
     """
     k, row_bytes = centers.n_rows, vector_bytes(width)
+    points = spread_over_cores(points)
     for number in range(max_passes):
         leaves = Pinned(_measure_leaves(points, centers), 2 * row_bytes, max_rows=k).frame
         totals = F.sum("squared_error"), F.sum("gain"), F.count_if(F.col("n_vectors") == 0)

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowloom.functions.vectors import is_usable
+from rowloom.functions.vectors import is_usable, rejection_reason
 from rowloom.operators.pinned import Pinned
+from rowloom.session import concurrently
 from rowloom.similarity.blocks import block_join
 from rowloom.similarity.matrices import row_slices, to_matrix, vector_bytes
 from rowloom.similarity.scoring import BestMatches, Ranking, rank_hits, rounded
@@ -29,19 +30,33 @@ _MAX_LOGGED = 20
 
 
 def as_corpus(frame: DataFrame, key: str, vector: str, width: int) -> DataFrame:
+    """The rows whose vector has ``width`` finite components, as ``(id, vector)``."""
     usable = frame.where(is_usable(F.col(vector), width))
     return usable.select(F.col(key).alias("id"), F.col(vector).alias("vector"))
 
 
 def as_queries(frame: DataFrame, vector: str, width: int) -> Pinned:
     """The usable queries, pinned so that several searches can share them. The rest are logged."""
-    usable = is_usable(F.col(vector), width)
-    queries = frame.where(usable).select("query_id", F.col(vector).alias("vector"))
-    skipped = frame.where(~usable).select("query_id").orderBy("query_id").take(_MAX_LOGGED + 1)
-    if ids := [row.query_id for row in skipped[:_MAX_LOGGED]]:
-        more = " and more" if len(skipped) > _MAX_LOGGED else ""
-        log.warning("Not searched for lack of a usable vector: queries %s%s", ids, more)
-    return Pinned(queries, vector_bytes(width))
+    queries = as_corpus(frame, "query_id", vector, width).toDF("query_id", "vector")
+    pinned, _ = concurrently(
+        frame.sparkSession,
+        lambda: Pinned(queries, vector_bytes(width)),
+        lambda: _log_first(unsearchable(frame, vector, width)),
+    )
+    return pinned
+
+
+def unsearchable(frame: DataFrame, vector: str, width: int) -> DataFrame:
+    """``(query_id, reason)`` of every query that ``as_queries`` leaves out."""
+    reason = rejection_reason(F.col(vector), width)
+    return frame.where(reason.isNotNull()).select("query_id", reason.alias("reason"))
+
+
+def _log_first(left_out: DataFrame) -> None:
+    if rows := left_out.orderBy("query_id").take(_MAX_LOGGED + 1):
+        ids, reasons = map(list, zip(*rows[:_MAX_LOGGED]))
+        more = " and more" if len(rows) > _MAX_LOGGED else ""
+        log.warning("Cannot search for the queries %s%s: %s", ids, more, ", ".join(reasons))
 
 
 def type_of(schema: StructType, name: str) -> str:
@@ -134,7 +149,7 @@ def score_statistics(corpus: DataFrame, queries: Pinned) -> DataFrame:
 def fetch_payload(
     hits: DataFrame, records: DataFrame, *keys: str, row_bytes: int = HIT_BYTES
 ) -> DataFrame:
-    """Add the columns of ``records`` to the hits, after ranking, so that text is never shuffled."""
+    """Add the columns of ``records`` to ranked hits, so that the losers' text is never moved."""
     found = Pinned(hits, row_bytes)
     joined = found.prune(records, keys[0]).join(found.join_side, list(keys))
     return joined.select(*hits.columns, *records.drop(*keys).columns)

@@ -13,11 +13,11 @@ from dataclasses import asdict, dataclass
 from functools import partial
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowloom.functions.arrays import dot
 from rowloom.functions.numeric import floor_div
 from rowloom.functions.vectors import is_usable, rejection_reason
 from rowloom.operators.ordering import latest_per_key
@@ -45,8 +45,8 @@ from rowloom.similarity.quantization import (
     train_codebooks,
     unpack_codes,
 )
-from rowloom.similarity.scoring import DOT, Ranking, rank_hits
-from rowloom.sources.scratch import materialize, scratch_scope
+from rowloom.similarity.scoring import DOT, Ranking, rank_hits, rounded_dot
+from rowloom.sources.tables import spread_over_cores
 from rowloom.sources.versioned import Catalog, VersionedTable
 
 LEAF_SIZE = 500
@@ -71,6 +71,10 @@ class SearchSettings:
         if self.shortlist is not None and self.shortlist < self.n_neighbors:
             raise ValueError(f"The shortlist must hold all neighbors: {self}")
 
+    @property
+    def n_candidates(self) -> int:
+        return self.shortlist or self.n_neighbors
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -91,12 +95,18 @@ def _usable(records: DataFrame, width: int) -> DataFrame:
 
 
 def learn_layout(
-    records: DataFrame, width: int, *, leaf_size: int = LEAF_SIZE, settle: bool = False
+    records: DataFrame,
+    width: int,
+    *,
+    leaf_size: int = LEAF_SIZE,
+    settle: bool = False,
+    centers: Pinned | None = None,
 ) -> Layout:
     """Learn leaves of about ``leaf_size`` rows, and codebooks, from ``(id, vector)`` records.
 
-    Centers fitted on a sample search well. With ``settle`` they are refined on all rows, and rows
-    always go to their very nearest center, at a cost of rows times leaves per pass.
+    Centers fitted on a sample, or the stored ``centers`` of an earlier run, search well. With
+    ``settle`` they are refined on all rows, and rows always go to their very nearest center, at a
+    cost of rows times leaves per pass.
     """
     points = _usable(records, width).select("id", "vector")
     n_points = points.count()
@@ -104,13 +114,13 @@ def learn_layout(
     slice_width = math.gcd(width, 2 if width <= 128 else 8)
 
     def learn_centers() -> Pinned:
-        k = math.ceil(n_points / leaf_size)
-        seeds = seed_centers(points, n_points, k, width, search=_leaf_search(width, False))
+        k, search = math.ceil(n_points / leaf_size), _leaf_search(width, settled=False)
+        seeds = centers or seed_centers(points, n_points, k, width, search=search)
         return settle_centers(points, seeds, width) if settle else seeds
 
     learn_codebooks = partial(train_codebooks, points, n_points, width, slice_width)
-    centers, codebooks = concurrently(records.sparkSession, learn_centers, learn_codebooks)
-    return Layout(width, centers, codebooks, settle)
+    learned, codebooks = concurrently(records.sparkSession, learn_centers, learn_codebooks)
+    return Layout(width, learned, codebooks, settle)
 
 
 def _encode(records: DataFrame, layout: Layout) -> DataFrame:
@@ -118,11 +128,11 @@ def _encode(records: DataFrame, layout: Layout) -> DataFrame:
 
     def add_codes(assigned: Batches) -> Iterator[pa.RecordBatch]:
         for batch in assigned:
-            codes = codebooks.encode(to_matrix(batch["vector"]))
+            codes = codebooks.encode(to_matrix(batch["vector"], np.float32))
             yield batch.append_column("codes", pack_codes(codes))
 
     encoded = assign_leaves(
-        _usable(records, layout.width),
+        spread_over_cores(_usable(records, layout.width)),
         layout.centers,
         search=_leaf_search(layout.width, layout.settled),
         then=add_codes,
@@ -145,6 +155,14 @@ class VectorIndex:
         self._layout = layout
         self.properties: dict[str, Any] = table.properties
 
+    @property
+    def name(self) -> str:
+        return self.properties["name"]
+
+    @property
+    def width(self) -> int:
+        return self.properties["width"]
+
     @property
     def count(self) -> int:
         return self.properties["count"]
@@ -152,7 +170,7 @@ class VectorIndex:
     @property
     def layout(self) -> Layout:
         if self._layout is None:
-            width, n_leaves = self.properties["width"], self.properties["n_leaves"]
+            width, n_leaves = self.width, self.properties["n_leaves"]
             centers = Pinned(self._attachment("centers"), vector_bytes(width), max_rows=n_leaves)
             codebooks = codebooks_from_frame(self._attachment("codebooks"))
             self._layout = Layout(width, centers, codebooks, self.properties["settled"])
@@ -170,21 +188,20 @@ class VectorIndex:
 
     def upsert(self, records: DataFrame, key: str, recency: Sequence[str]) -> None:
         """Merge records into the learned leaves; per ``key`` the highest ``recency`` stays."""
-        if not self.properties["n_leaves"] and not _usable(records, self.layout.width).isEmpty():
+        if not self.properties["n_leaves"] and not _usable(records, self.width).isEmpty():
             raise ValueError("An index built from no vectors has no leaves; build it again")
 
         def resolve(rows: DataFrame) -> DataFrame:
             return _cluster_by_leaf(latest_per_key(rows, [key], recency))
 
-        layout = self.layout
-        with scratch_scope(self._table.spark):
-            self._table.merge(materialize(_encode(records, layout), "delta"), [key], resolve)
+        self._table.merge(_encode(records, self.layout), [key], resolve)
         self.properties = self._table.properties
 
     def probes(self, queries: Pinned, percent: float) -> DataFrame:
         """The leaves that each query visits, as in ``probe_leaves``. The share is rounded up."""
         n_probes = max(1, math.ceil(self.properties["n_leaves"] * percent / 100))
-        return probe_leaves(queries.frame, self.layout.centers, Ranking(n_probes, DOT, FINE_DECIMALS))
+        best_leaves = Ranking(n_probes, DOT, FINE_DECIMALS)
+        return probe_leaves(queries.frame, self.layout.centers, best_leaves)
 
     def search(self, queries: Pinned, settings: SearchSettings | None = None) -> DataFrame:
         """``(query_id, rank, id, score)`` with true scores, by the stored settings by default."""
@@ -192,11 +209,14 @@ class VectorIndex:
         ranking = Ranking(settings.n_neighbors)
         if settings.probe_percent == 100 and settings.shortlist is None:
             return exact_search(self.read(), queries, ranking)
-        hits = self._scan(queries, settings)
+        n_full = queries.n_rows * min(settings.n_candidates, self.count)
+        candidates = Pinned(self._scan(queries, settings), HIT_BYTES, max_rows=n_full)
+        hits = candidates.frame.drop("leaf_id")
         if settings.shortlist is not None:
-            shortlist = Pinned(hits, HIT_BYTES, max_rows=queries.n_rows * settings.shortlist)
-            hits = self._rescore(shortlist, queries, ranking)
-        return self._fill_short_lists(hits.drop("leaf_id"), queries, ranking)
+            hits = self._rescore(candidates, queries, ranking)
+        if candidates.n_rows == n_full:
+            return hits
+        return self._fill_short_lists(hits, candidates.frame, queries, ranking)
 
     def _attachment(self, name: str) -> DataFrame:
         folder = self.properties["attachments"][name]
@@ -205,14 +225,15 @@ class VectorIndex:
     def _scan(self, queries: Pinned, settings: SearchSettings) -> DataFrame:
         """Rank the members of the probed leaves; for a shortlist only their codes are read."""
         codebooks = self.layout.codebooks
-        ranking = Ranking(settings.shortlist or settings.n_neighbors)
-        if settings.shortlist is None:
-            column, kernel = "vector", leaf_scanner(ranking)
-        else:
-            column = "codes"
-            kernel = leaf_scanner(ranking, lambda rows: codebooks.decode(unpack_codes(rows[column])))
+        ranking = Ranking(settings.n_candidates)
+
+        def decoded(members: pa.RecordBatch) -> np.ndarray:
+            return codebooks.decode(unpack_codes(members["codes"]))
+
+        column, vectors_of = ("vector", None) if settings.shortlist is None else ("codes", decoded)
+        kernel = leaf_scanner(ranking, vectors_of)
         members = self.read().select("id", "shard", "leaf_id", column)
-        probe_bytes = vector_bytes(self.layout.width) + 4 * LEAVES_PER_SHARD
+        probe_bytes = vector_bytes(self.width) + 4 * LEAVES_PER_SHARD
         n_shards = math.ceil(self.properties["n_leaves"] / LEAVES_PER_SHARD)
         visits = self.probes(queries, settings.probe_percent)
         probes = Pinned(visits, probe_bytes, max_rows=queries.n_rows * n_shards)
@@ -220,22 +241,22 @@ class VectorIndex:
         return rank_hits(block_join(members, probes, kernel, schema, key="shard"), ranking)
 
     def _rescore(self, shortlist: Pinned, queries: Pinned, ranking: Ranking) -> DataFrame:
+        """Rank the shortlist by true score, reading only the vectors of the leaves it names."""
         vectors = shortlist.prune(self.read(), "leaf_id").select("id", "vector")
         asked = queries.join_side.withColumnRenamed("vector", "query")
         pairs = vectors.join(shortlist.join_side, "id").join(asked, "query_id")
-        score = F.round(dot(F.col("vector"), F.col("query")), ranking.decimals)
+        score = rounded_dot(F.col("query"), F.col("vector"), ranking.decimals)
         return rank_hits(pairs.select("query_id", "id", score.alias("score")), ranking)
 
-    def _fill_short_lists(self, hits: DataFrame, queries: Pinned, ranking: Ranking) -> DataFrame:
+    def _fill_short_lists(
+        self, hits: DataFrame, candidates: DataFrame, queries: Pinned, ranking: Ranking
+    ) -> DataFrame:
         """Search exactly for the rare query whose probed leaves held too few records."""
-        wanted = min(ranking.k, self.count)
-        found = Pinned(hits, HIT_BYTES, max_rows=queries.n_rows * wanted)
-        if found.n_rows == queries.n_rows * wanted:
-            return found.frame
-        full = found.frame.where(F.col("rank") == wanted - 1).select("query_id")
+        last_rank = min(ranking.k, self.count) - 1
+        full = candidates.where(F.col("rank") == last_rank).select("query_id")
         short = queries.frame.join(full, "query_id", "left_anti")
-        redone = exact_search(self.read(), Pinned(short, vector_bytes(self.layout.width)), ranking)
-        return found.frame.join(full, "query_id", "left_semi").unionByName(redone)
+        redone = exact_search(self.read(), Pinned(short, vector_bytes(self.width)), ranking)
+        return hits.join(full, "query_id", "left_semi").unionByName(redone)
 
 
 class IndexStore:

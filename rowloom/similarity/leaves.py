@@ -101,7 +101,7 @@ def probe_leaves(
 
 
 def _best_columns(queries: np.ndarray, centers: np.ndarray, ranking: Ranking) -> np.ndarray:
-    """Each query's k best centers in ascending order; a larger k always keeps those of a smaller."""
+    """Each query's k best centers in ascending order. A larger k keeps those of a smaller."""
     k = min(ranking.k, len(centers))
     chosen = []
     for part in row_slices(len(queries), len(centers)):
@@ -114,11 +114,15 @@ def _best_columns(queries: np.ndarray, centers: np.ndarray, ranking: Ranking) ->
 
 
 def _by_shard(queries: pa.RecordBatch, leaves: np.ndarray) -> pa.RecordBatch:
+    """Repeat each query once per shard that its row of ascending ``leaves`` reaches into."""
     shards = leaves // LEAVES_PER_SHARD
     starts = np.flatnonzero(np.diff(shards, axis=1, prepend=-1))
-    lists = pa.ListArray.from_arrays(np.append(starts, leaves.size).astype(np.int32), leaves.ravel())
-    visits = queries.take(starts // leaves.shape[1])
-    return visits.append_column("shard", pa.array(shards.flat[starts])).append_column("leaves", lists)
+    offsets = np.append(starts, leaves.size).astype(np.int32)
+    return (
+        queries.take(starts // leaves.shape[1])
+        .append_column("shard", pa.array(shards.flat[starts]))
+        .append_column("leaves", pa.ListArray.from_arrays(offsets, leaves.ravel()))
+    )
 
 
 def leaf_scanner(

@@ -16,9 +16,9 @@ def vector_bytes(width: int) -> int:
     return 8 * width + 64
 
 
-def to_matrix(vectors: pa.Array) -> np.ndarray:
-    """A non-empty column of equally wide arrays as the rows of a matrix of doubles."""
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1).astype(np.float64, copy=False)
+def to_matrix(vectors: pa.Array, dtype: type = np.float64) -> np.ndarray:
+    """A non-empty column of equally wide arrays as the rows of a matrix."""
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1).astype(dtype, copy=False)
 
 
 def to_lists(matrix: np.ndarray) -> pa.Array:

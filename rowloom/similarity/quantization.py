@@ -32,14 +32,17 @@ class Codebooks:
     books: tuple[np.ndarray, ...]
 
     def encode(self, vectors: np.ndarray) -> np.ndarray:
+        """Each slice's nearest entry, found in the precision of ``vectors``."""
         slices = np.hsplit(vectors, len(self.books))
-        return np.column_stack(list(map(nearest_rows, slices, self.books))).astype(np.uint8)
+        books = (book.astype(vectors.dtype) for book in self.books)
+        return np.column_stack(list(map(nearest_rows, slices, books))).astype(np.uint8)
 
     def decode(self, codes: np.ndarray) -> np.ndarray:
         return np.hstack([book[column] for book, column in zip(self.books, codes.T)])
 
 
 def codebooks_to_frame(spark: SparkSession, codebooks: Codebooks) -> DataFrame:
+    """The ``(slice_no, code, entry)`` rows in which codebooks are stored."""
     tables = [_entry_rows(slice_no, book) for slice_no, book in enumerate(codebooks.books)]
     return spark.createDataFrame(pa.concat_tables(tables) if tables else [], _SCHEMA).coalesce(1)
 
@@ -79,8 +82,9 @@ def train_codebooks(points: DataFrame, n_points: int, width: int, slice_width: i
 
     sample = sample_by_key(points, "id", TRAINING_ROWS / max(n_points, 1), seed="codebooks")
     bands = F.array(*[F.slice("vector", start + 1, band_width) for start in starts])
-    spread = sample.select(F.posexplode(bands).alias("band", "components"))
-    return codebooks_from_frame(spread.repartitionById(len(starts), "band").mapInArrow(fit, _SCHEMA))
+    banded = sample.select(F.posexplode(bands).alias("band", "components"))
+    entries = banded.repartitionById(len(starts), "band").mapInArrow(fit, _SCHEMA)
+    return codebooks_from_frame(entries)
 
 
 def pack_codes(codes: np.ndarray) -> pa.Array:

@@ -5,11 +5,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowloom.operators.ordering import top_per_group
-from rowloom.similarity.matrices import row_slices
+from rowloom.similarity.matrices import row_slices, to_matrix
 
 DOT = "dot"
 SQUARED_L2 = "squared_l2"
@@ -45,6 +46,16 @@ def rounded(scores: np.ndarray, decimals: int) -> np.ndarray:
     return np.trunc(scores * scale + np.copysign(0.5, scores)) / scale + 0.0
 
 
+def rounded_dot(a: Column, b: Column, decimals: int) -> Column:
+    """The score of two usable vectors in one row, to the bit as an exact search reports it."""
+
+    def score(left: pa.Array, right: pa.Array) -> pa.Array:
+        products = np.einsum("ij,ij->i", to_matrix(left), to_matrix(right))
+        return pa.array(rounded(products, decimals))
+
+    return F.arrow_udf(score, "double")(a, b)
+
+
 def closeness(queries: np.ndarray, candidates: np.ndarray, metric: str) -> np.ndarray:
     """A queries-by-candidates matrix in which higher is better under either metric."""
     scores = queries @ candidates.T

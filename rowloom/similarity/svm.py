@@ -53,7 +53,7 @@ def _gram(records: np.ndarray, model: np.ndarray) -> np.ndarray:
 
 
 def _advance(state: dict, mean_gram: np.ndarray, tolerance: float) -> dict:
-    """Take a Newton step from the trial model if it lowered the loss, otherwise go back half way."""
+    """Take a Newton step from the trial model if it lowered the loss, else go back half way."""
     query, trial = np.asarray(state["vector"]), np.asarray(state["trial"])
     penalty = np.diag(np.append(np.full(len(query) - 1, state["strength"]), 0.0))
     hessian = penalty + np.outer(query, query) + mean_gram
@@ -90,7 +90,7 @@ def train_exemplar_svms(
 ) -> DataFrame:
     """``(query_id, weights, bias)`` of each query's model; none if the corpus is empty."""
     query_id = f"query_id {type_of(queries.schema, 'query_id')}"
-    schema = f"{query_id}, {_STATE}"
+    schema, gram_schema = f"{query_id}, {_STATE}", f"{query_id}, gram array<double>"
     n_records = corpus.count()
     if not n_records:
         return empty_frame(corpus.sparkSession, f"{query_id}, weights array<double>, bias double")
@@ -125,7 +125,7 @@ def train_exemplar_svms(
 
     states = pin(queries.frame.mapInArrow(start, schema))
     for _ in range(max_passes):
-        grams = block_join(corpus, states, measure, f"{query_id}, gram array<double>", combine=add_up)
+        grams = block_join(corpus, states, measure, gram_schema, combine=add_up)
         measured = states.join_side.join(sum_arrays(grams), "query_id")
         states = pin(measured.mapInArrow(advance, schema))
         if states.frame.where(~F.col("done")).isEmpty():

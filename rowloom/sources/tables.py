@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,25 +23,25 @@ MIN_TASK_BYTES = 128 << 10
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
-    """Scan ``<data_dir>/<name>.parquet``.
-
-    Set ``spread`` when heavy per-row work follows. A table with too few row groups to occupy the
-    cluster is then dealt out over the cores; a large one is never shuffled for this.
-    """
-    path = f"{data_dir}/{name}.parquet"
-    table = spark.read.parquet(path)
-    if not spread:
-        return table
+    """Scan ``<data_dir>/<name>.parquet``. Set ``spread`` when heavy per-row work follows."""
+    table = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spread_over_cores(table) if spread else table
+
+
+def spread_over_cores(scan: DataFrame) -> DataFrame:
+    """Deal out a scan with too few row groups to occupy the cluster. A large one is left alone."""
+    spark, files = scan.sparkSession, scan.inputFiles()
     cores = parallelism(spark)
-    if len(table.inputFiles()) >= cores:
-        return table
-    size = SharedPath(spark, path).size()
+    if len(files) >= cores:
+        return scan
+    size = sum(SharedPath(spark, unquote(file)).size() for file in files)
     tasks = min(cores, size // MIN_TASK_BYTES)
-    return table.repartition(tasks) if tasks > 1 and size < cores * ROW_GROUP_BYTES / 2 else table
+    row_groups = max(1, len(files), size // ROW_GROUP_BYTES)
+    return scan.repartition(tasks) if tasks >= 2 * row_groups else scan
 
 
 def literal_table(spark: SparkSession, columns: Mapping[str, Sequence]) -> DataFrame:
-    """A small lookup table from lists of values. It becomes part of the plan and is never scanned."""
+    """A small lookup table from lists of values, which becomes part of the plan."""
     return spark.createDataFrame(pa.table(dict(columns)))
 
 

@@ -66,10 +66,11 @@ def check_vector_lines(lines: DataFrame, width: int) -> DataFrame:
         .otherwise(OK)
     )
     record = parse_record(line, "id: variant, embedding: array<string>")
+    is_object = components.isNotNull() | F.isnotnull("_misfit")
     return (
         lines.withColumn("_record", computed_once(record))
         .withColumn("_misfit", computed_once(misfit))
-        .withColumn("id", F.when(components.isNotNull() | F.isnotnull("_misfit"), F.nullif(key, F.lit(""))))
+        .withColumn("id", F.when(is_object, F.nullif(key, F.lit(""))))
         .withColumn("embedding", computed_once(components.try_cast("array<float>")))
         .withColumn("status", computed_once(status))
         .withColumns(
@@ -87,3 +88,11 @@ def latest_vectors(checked: DataFrame) -> DataFrame:
     """Each id's last valid line by file name and line number. An invalid line removes nothing."""
     valid = checked.where(is_ok()).select("id", "embedding", "file_name", "line_no")
     return latest_per_key(valid, ["id"], ["file_name", "line_no"])
+
+
+def without_superseded(checked: DataFrame) -> DataFrame:
+    """``latest_vectors`` with all columns, and with the invalid lines still among them."""
+    # An invalid line is a group of its own.
+    own_place = F.when(~is_ok(), F.struct("file_name", "line_no"))
+    grouped = checked.withColumn("_place", own_place)
+    return latest_per_key(grouped, ["id", "_place"], ["file_name", "line_no"]).drop("_place")

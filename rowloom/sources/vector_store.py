@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowloom.functions.vectors import rejection_reason
-from rowloom.sources.versioned import Catalog, VersionedTable
+from rowloom.sources.versioned import Catalog, Resolve, VersionedTable
 
 
 class VectorTable:
@@ -28,13 +28,11 @@ class VectorTable:
         self.table.overwrite(records, self._rejection(records), width=self.width)
 
     def append(self, records: DataFrame) -> None:
-        self.table.append(records, self._rejection(records))
+        self.table.append(records, self._rejection(records), width=self.width)
 
-    def merge(
-        self, records: DataFrame, keys: Sequence[str], resolve: Callable[[DataFrame], DataFrame]
-    ) -> None:
+    def merge(self, records: DataFrame, keys: Sequence[str], resolve: Resolve) -> None:
         """Merge by key as in ``VersionedTable.merge``. A rejected record replaces nothing."""
-        self.table.merge(records, keys, resolve, self._rejection(records))
+        self.table.merge(records, keys, resolve, self._rejection(records), width=self.width)
 
     def _rejection(self, records: DataFrame) -> Column:
         if dict(records.dtypes).get("vector") != "array<float>":
@@ -42,25 +40,23 @@ class VectorTable:
         return rejection_reason(F.col("vector"), self.width)
 
 
-class VectorStore:
-    """The vector tables below the folder ``root``."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self._catalog = Catalog(spark, root)
+class VectorStore(Catalog):
+    """The vector tables below one folder."""
 
     def create(self, name: str, records: DataFrame, width: int) -> VectorTable:
-        """Create or replace a table; ``records.limit(0)`` makes an empty one with those columns."""
-        table = VectorTable(self._catalog.table(name), width)
+        """Create or replace a table. ``records.limit(0)`` makes an empty one with those columns."""
+        table = VectorTable(self.table(name), width)
         table.replace(records)
         return table
 
     def open(self, name: str) -> VectorTable:
-        table = self._catalog.existing(name)
+        """Reopen a table with the width that it was created for."""
+        table = self.existing(name)
         return VectorTable(table, table.properties["width"])
 
-    def names(self) -> list[str]:
-        return self._catalog.names()
-
-    def drop(self, name: str) -> list[str]:
-        """See ``VersionedTable.drop``."""
-        return self._catalog.drop(name)
+    def open_or_begin(self, name: str, width: int) -> VectorTable:
+        """A table of the given width, which its first write creates if it does not exist yet."""
+        table = self.table(name)
+        if (stored := table.properties.get("width", width)) != width:
+            raise ValueError(f"The table {name!r} holds vectors of width {stored}, not {width}")
+        return VectorTable(table, width)

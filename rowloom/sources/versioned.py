@@ -1,7 +1,7 @@
 """Parquet tables that change atomically.
 
 Spark cannot overwrite a dataset that it is reading, and a stopped overwrite destroys the old rows.
-So every change here writes new files and then publishes a small JSON list of the files that make
+So every change here writes a new folder and then publishes a small JSON list of the paths that make
 up the new version. A stopped job publishes nothing. A table has one writer at a time.
 """
 
@@ -17,23 +17,35 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rowloom.operators.joins import key_set
 from rowloom.sources.files import OwnFolder, SharedPath
+from rowloom.sources.scratch import materialize, scratch_scope
 from rowloom.sources.tables import empty_frame
 
 _VERSION_FILE = re.compile(r"\d{12}\.json")
 _TABLE_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 
+# Takes the stored and the new rows of some keys, and returns the rows to keep for them.
+Resolve = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table. Without a schema, the table is new or dropped."""
+    """One published state of a table. Without a schema, the table is new or dropped.
+
+    A path names a whole written folder or, once a merge has replaced part of one, a single file.
+    """
 
     number: int = 0
     schema: dict[str, Any] = field(default_factory=dict)
-    files: list[str] = field(default_factory=list)
-    rejected_files: list[str] = field(default_factory=list)
+    paths: list[str] = field(default_factory=list)
+    rejected_paths: list[str] = field(default_factory=list)
     properties: dict[str, Any] = field(default_factory=dict)
 
+    def folders(self) -> set[str]:
+        attached = self.properties.get("attachments", {}).values()
+        return {path.partition("/")[0] for path in (*self.paths, *self.rejected_paths, *attached)}
+
 
 class VersionedTable:
     """The table in the folder ``path``.
@@ -58,8 +70,7 @@ class VersionedTable:
             number = max((int(name[:12]) for name in names if _VERSION_FILE.match(name)), default=0)
         while self._version_file(number + 1).exists():
             number += 1
-        if number != self._latest.number:
-            self._latest = Version(**json.loads(self._version_file(number).read_text()))
+        self._latest = self._load(number)
         return self._latest
 
     def exists(self) -> bool:
@@ -72,13 +83,13 @@ class VersionedTable:
     def read(self) -> DataFrame:
         """The current rows. The scan keeps returning them after later changes."""
         version = self._existing()
-        return self._scan(version.files, version.schema)
+        return self._scan(version.paths, version.schema)
 
     def rejected(self) -> DataFrame:
         """The rows quarantined since the last overwrite, each with its ``reason``."""
         version = self._existing()
         schema = StructType.fromJson(version.schema).add("reason", "string")
-        return self._scan(version.rejected_files, schema.jsonValue())
+        return self._scan(version.rejected_paths, schema.jsonValue())
 
     def overwrite(self, rows: DataFrame, reject: Column | None = None, **properties: Any) -> None:
         """Replace rows, schema, quarantine and properties."""
@@ -93,33 +104,34 @@ class VersionedTable:
         self,
         delta: DataFrame,
         keys: Sequence[str],
-        resolve: Callable[[DataFrame], DataFrame],
+        resolve: Resolve,
         reject: Column | None = None,
         **properties: Any,
     ) -> None:
         """Merge ``delta`` by non-null keys, rewriting only the files that hold one of them.
 
-        ``resolve`` gets the rows of those files together with the delta and returns those to keep.
+        Only the rows of those keys go through ``resolve``; the rest of each file is copied.
         """
-        base = self._fitting(delta)
-        if base.files or reject is not None:
-            staged = self._add(replace(base, files=[]), delta, reject)
-            offered = self._scan(staged.files, base.schema).select(*keys).distinct()
-            touched, untouched = self._split_files(base, offered)
-            base, delta = replace(staged, files=untouched), self._scan(touched + staged.files, base.schema)
-        self._publish(self._add(base, resolve(delta)), properties)
+        draft, reason = self._fitting(delta), F.col("reason")
+        with scratch_scope(self.spark):
+            if reject is None:
+                delta = materialize(delta, "delta")
+            else:
+                judged = materialize(delta.withColumn("reason", reject), "delta")
+                draft = self._add(draft, judged.where(reason.isNotNull()), reason)
+                delta = judged.where(reason.isNull()).drop("reason")
+            draft, matching, others = self._take_out(draft, delta, keys)
+            merged = resolve(matching.unionByName(delta)).unionByName(others)
+            self._publish(self._add(draft, merged), properties)
 
     def replace_keys(self, delta: DataFrame, keys: Sequence[str], **properties: Any) -> None:
         """Put ``delta`` in the place of all stored rows that share a key with it."""
         base = self._fitting(delta)
-        written = self._add(replace(base, files=[]), delta)
-        replaced = self._scan(written.files, base.schema).select(*keys).distinct()
-        touched, untouched = self._split_files(base, replaced)
-        draft = replace(base, files=untouched + written.files)
-        if touched:
-            kept = self._scan(touched, base.schema).join(replaced, list(keys), "left_anti")
-            draft = self._add(draft, kept)
-        self._publish(draft, properties)
+        added = self._add(replace(base, paths=[]), delta).paths
+        draft, _, others = self._take_out(base, self._scan(added, base.schema), keys)
+        if draft != base:
+            draft = self._add(draft, others)
+        self._publish(replace(draft, paths=draft.paths + added), properties)
 
     def set_properties(self, **properties: Any) -> None:
         self._publish(self._existing(), properties)
@@ -127,8 +139,8 @@ class VersionedTable:
     def compact(self) -> None:
         """Rewrite the small files that many appends leave behind into evenly sized ones."""
         base = self._existing()
-        rows = self._scan(base.files, base.schema).hint("rebalance")
-        self._publish(self._add(replace(base, files=[]), rows), {})
+        rows = self._scan(base.paths, base.schema).hint("rebalance")
+        self._publish(self._add(replace(base, paths=[]), rows), {})
 
     def attach(self, rows: DataFrame, label: str) -> str:
         """Store a side table; name the returned folder in the property ``attachments``."""
@@ -144,21 +156,23 @@ class VersionedTable:
 
     def unused_folders(self) -> list[str]:
         """Folders that the current version does not need, for a retention job to expire."""
-        version = self.version()
-        used = {name.partition("/")[0] for name in version.files + version.rejected_files}
-        used.update(version.properties.get("attachments", {}).values())
+        used = self.version().folders()
         stored = SharedPath(self.spark, f"{self.path}/data").children()
         return [self.locate(name) for name in stored if name not in used]
 
-    def vacuum(self) -> None:
-        """Remove the unused folders that this handle wrote. Scans of old versions then fail."""
-        unused = set(self.unused_folders())
-        for folder in [folder for folder in self._written if folder.path in unused]:
+    def vacuum(self, keep_versions: int = 1) -> None:
+        """Remove what this handle wrote and the latest versions do not need. Older scans fail."""
+        latest = self.version().number
+        if latest <= keep_versions:
+            return
+        kept = range(latest - keep_versions + 1, latest + 1)
+        used = {name for number in kept for name in self._load(number).folders()}
+        for folder in [folder for folder in self._written if folder.name not in used]:
             folder.remove()
             self._written.remove(folder)
 
     def locate(self, name: str) -> str:
-        """The full path of a data file or an attachment."""
+        """The full path of a listed path or an attachment."""
         return f"{self.path}/data/{name}"
 
     def _existing(self) -> Version:
@@ -178,53 +192,73 @@ class VersionedTable:
             raise ValueError(f"{self.path} has the columns {expected}, not {dict(rows.dtypes)}")
         return version
 
-    def _scan(self, files: Sequence[str], schema: dict[str, Any]) -> DataFrame:
+    def _scan(self, paths: Sequence[str], schema: dict[str, Any]) -> DataFrame:
         columns = StructType.fromJson(schema)
-        if not files:
+        if not paths:
             return empty_frame(self.spark, columns)
-        return self.spark.read.schema(columns).parquet(*map(self.locate, files))
-
-    def _split_files(self, version: Version, keys: DataFrame) -> tuple[list[str], list[str]]:
-        """The files that hold one of the keys, and the others. Only the key columns are read."""
-        if not version.files:
-            return [], []
-        stored = self._scan(version.files, version.schema)
-        located = stored.select(*keys.columns, F.col("_metadata.file_name").alias("_file"))
-        matches = located.join(keys, keys.columns, "left_semi").select("_file").distinct()
-        by_name = {name.rpartition("/")[2]: name for name in version.files}
-        touched = [by_name.pop(name) for (name,) in sorted(matches.collect())]
-        return touched, list(by_name.values())
+        return self.spark.read.schema(columns).parquet(*map(self.locate, paths))
+
+    def _take_out(
+        self, version: Version, delta: DataFrame, keys: Sequence[str]
+    ) -> tuple[Version, DataFrame, DataFrame]:
+        """Unlist the files that hold a key of the delta, finding them by their key columns alone.
+
+        Returns the version without them, their rows with such a key, and their other rows.
+        """
+        if not version.paths:
+            no_rows = self._scan([], version.schema)
+            return version, no_rows, no_rows
+        on, wanted = list(keys), key_set(delta, keys)
+        file = F.substring_index("_metadata.file_path", "/data/", -1).alias("_file")
+        located = self._scan(version.paths, version.schema).select(*on, file)
+        holders = located.join(wanted, on, "left_semi").select("_file").distinct()
+        touched = sorted(name for (name,) in holders.collect())
+        rows = self._scan(touched, version.schema)
+        remaining = replace(version, paths=self._paths_without(version.paths, set(touched)))
+        return remaining, rows.join(wanted, on, "left_semi"), rows.join(wanted, on, "left_anti")
+
+    def _paths_without(self, paths: Sequence[str], files: set[str]) -> list[str]:
+        opened = {file.rpartition("/")[0] for file in files}.intersection(paths)
+        singly = [
+            f"{folder}/{name}"
+            for folder in sorted(opened)
+            for name in SharedPath(self.spark, self.locate(folder)).children()
+            if name.startswith("part-")
+        ]
+        return [path for path in (*paths, *singly) if path not in opened and path not in files]
 
     def _new_folder(self, label: str) -> OwnFolder:
         folder = OwnFolder(self.spark, f"{self.path}/data", label)
         self._written.append(folder)
         return folder
 
-    def _parts(self, folder: str) -> list[str]:
-        names = SharedPath(self.spark, self.locate(folder)).children()
-        return [f"{folder}/{name}" for name in names if name.startswith("part-")]
-
     def _add(self, draft: Version, rows: DataFrame, reject: Column | None = None) -> Version:
-        """Write the rows to new files and list those in an unpublished version."""
+        """Write the rows to a new folder and list it in an unpublished version."""
         folder = self._new_folder("rows")
         if reject is None:
             rows.write.mode("append").parquet(folder.path)
-            return replace(draft, files=draft.files + self._parts(folder.name))
+            return replace(draft, paths=[*draft.paths, folder.name])
         judged = rows.withColumn("reason", reject).withColumn("accepted", F.isnull("reason"))
         judged.write.mode("append").partitionBy("accepted").parquet(folder.path)
+        written = {name: [f"{folder.name}/{name}"] for name in folder.children()}
         return replace(
             draft,
-            files=draft.files + self._parts(f"{folder.name}/accepted=true"),
-            rejected_files=draft.rejected_files + self._parts(f"{folder.name}/accepted=false"),
+            paths=draft.paths + written.get("accepted=true", []),
+            rejected_paths=draft.rejected_paths + written.get("accepted=false", []),
         )
 
     def _publish(self, draft: Version, properties: dict[str, Any]) -> None:
         properties = draft.properties | properties
         if self._counted and draft.schema:
-            properties["count"] = self._scan(draft.files, draft.schema).count()
+            properties["count"] = self._scan(draft.paths, draft.schema).count()
         version = replace(draft, number=draft.number + 1, properties=properties)
         self._version_file(version.number).publish_text(json.dumps(asdict(version)))
 
+    def _load(self, number: int) -> Version:
+        if number == self._latest.number:
+            return self._latest
+        return Version(**json.loads(self._version_file(number).read_text()))
+
     def _version_file(self, number: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.path}/_versions/{number:012d}.json")
 
@@ -246,6 +280,7 @@ class Catalog:
         return self._handles.setdefault(name, fresh)
 
     def existing(self, name: str) -> VersionedTable:
+        """The table of that name. Raises ``LookupError`` if there is none."""
         table = self.table(name)
         if not table.exists():
             raise LookupError(f"{self.root} holds {self.names()}, not {name!r}")
@@ -256,4 +291,5 @@ class Catalog:
         return [name for name in folders if self.table(name).exists()]
 
     def drop(self, name: str) -> list[str]:
+        """See ``VersionedTable.drop``."""
         return self.existing(name).drop()

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from rowloom.functions.times import from_epoch_seconds
-from rowloom.inference.requests import Quota, Service, call_service
+from rowloom.inference.pacing import Quota
+from rowloom.inference.requests import Service, call_service
 
 # Responses that mean "try again later".
 RETRY_STATUSES = frozenset({408, 429, 500, 502, 503, 504})

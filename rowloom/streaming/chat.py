@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowloom.inference.chat import complete_chats
 from rowloom.inference.models import ECHO_MODEL, ChatModel
-from rowloom.inference.requests import Quota
+from rowloom.inference.pacing import Quota
 from rowloom.operators.joins import unseen
 from rowloom.sources.scratch import materialize
 from rowloom.sources.versioned import VersionedTable

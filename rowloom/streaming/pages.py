@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowloom.inference.models import HASHING_MODEL, EmbeddingModel
-from rowloom.inference.requests import Quota
+from rowloom.inference.pacing import Quota
 from rowloom.operators.documents import embed_passages, latest_fetches
 from rowloom.sources.scratch import materialize
 from rowloom.sources.versioned import VersionedTable
@@ -48,7 +48,8 @@ def start_page_refresh(
         markers = newest.select("url", "fetch_id", "fetched_at")
         embedded = embed_passages(newest, model=model, quota=quota)
         passages = embedded.select(*markers.columns, "chunk_no", "text", "vector", "error")
-        table.replace_keys(passages.unionByName(markers, allowMissingColumns=True), ["url"], **stamp)
+        rows = passages.unionByName(markers, allowMissingColumns=True)
+        table.replace_keys(rows, ["url"], **stamp)
 
     return keep_current(pages, table, refresh, every)
 

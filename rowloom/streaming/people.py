@@ -5,29 +5,47 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowloom.plans.people import PEOPLE_COLUMNS, clean_people
-from rowloom.sources.lines import is_ok, split_records, store_lines, store_with_quarantine
+from rowloom.sources.lines import (
+    QUARANTINE_COLUMNS,
+    number_lines,
+    split_records,
+    store_with_quarantine,
+    without_headers,
+)
 from rowloom.streaming.runner import for_each_batch
 
+_COLUMNS = ("file_name", "line_no", "age", "gender", "full_name")
+_DATASET_SCHEMA = (
+    "file_name string, line_no bigint, age int, gender string, full_name string, "
+    "line string, reason string, batch bigint, accepted boolean"
+)
 
-def start_people_cleaning(lines: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Append cleaned lines to ``<folder>/people`` and malformed ones to ``<folder>/quarantine``.
 
-    Each batch owns one partition of both datasets, so repeating it rewrites the same rows.
+def start_people_cleaning(
+    lines: DataFrame, folder: str, every: str | None = None
+) -> StreamingQuery:
+    """Append cleaned lines to the Parquet dataset in ``folder``, and quarantine malformed ones.
+
+    Each batch owns one partition of the dataset, so repeating it rewrites the same rows.
     """
 
     def append(batch: DataFrame, number: int) -> None:
-        parsed = store_lines(batch, partial(split_records, columns=PEOPLE_COLUMNS))
-        checked = parsed.where(F.col("line_no") != 1)
-        people = clean_people(checked.where(is_ok()).select("file_name", "line_no", *PEOPLE_COLUMNS))
-        output, quarantine = (f"{folder}/{name}/batch={number}" for name in ("people", "quarantine"))
-        store_with_quarantine(people, output, checked, quarantine)
+        checked = number_lines(batch, partial(split_records, columns=PEOPLE_COLUMNS))
+        cleaned = clean_people(without_headers(checked))
+        store_with_quarantine(cleaned, f"{folder}/batch={number}", _COLUMNS)
 
     return for_each_batch(lines, f"{folder}/_checkpoint", append, every)
 
 
 def read_cleaned_people(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/people").drop("batch")
+    """The people cleaned so far, each with the place of their line."""
+    return spark.read.schema(_DATASET_SCHEMA).parquet(folder).where("accepted").select(*_COLUMNS)
+
+
+def read_rejected_people(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines quarantined so far, each with its ``reason``."""
+    rows = spark.read.schema(_DATASET_SCHEMA).parquet(folder)
+    return rows.where("NOT accepted").select(*QUARANTINE_COLUMNS)

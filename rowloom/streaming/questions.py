@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowloom.inference.embedding import embed_texts, successful
 from rowloom.inference.models import HASHING_MODEL, EmbeddingModel
-from rowloom.inference.requests import Quota
+from rowloom.inference.pacing import Quota
 from rowloom.operators.joins import unseen
 from rowloom.plans.questions import liked, question_text
 from rowloom.sources.scratch import materialize

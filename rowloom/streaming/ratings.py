@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rowloom.plans.movies import RELEASED_AFTER, genre_totals, mean_rating, recent_linked_movies
+from rowloom.plans.movies import (
+    RELEASED_AFTER,
+    genre_totals,
+    mean_rating,
+    recent_linked_movies,
+    summed_totals,
+)
 from rowloom.sources.scratch import materialize
 from rowloom.sources.versioned import VersionedTable
 from rowloom.streaming.runner import Stamp, keep_current
@@ -31,12 +36,12 @@ def start_genre_ratings(
     def add(batch: DataFrame, stamp: Stamp) -> None:
         totals = genre_totals(batch, catalogue)
         if table.exists():
-            sums = [F.sum(name).alias(name) for name in ("n_ratings", "total")]
-            totals = totals.unionByName(table.read()).groupBy("genres").agg(*sums)
+            totals = totals.unionByName(table.read()).groupBy("genres").agg(*summed_totals())
         table.overwrite(totals, **stamp)
 
     return keep_current(ratings.select("movie_id", "rating"), table, add, every)
 
 
 def read_genre_ratings(table: VersionedTable) -> DataFrame:
+    """The number and the mean of the ratings so far, per combination of genres."""
     return table.read().select("genres", "n_ratings", mean_rating())

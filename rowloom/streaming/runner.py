@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from rowloom.sources.lines import locate_lines
@@ -19,22 +19,31 @@ from rowloom.sources.versioned import VersionedTable
 # Table properties that record a batch as applied.
 Stamp = Mapping[str, int]
 
+# A reader has this many batches' time to finish before its version of a table is cleared away.
+KEPT_VERSIONS = 20
+
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream
+    reader = spark.readStream.option("recursiveFileLookup", True)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def watch_parquet(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The rows of the Parquet files that arrive in a folder."""
+    """The rows of the Parquet files that arrive in or below a folder."""
     return _reader(spark, files_per_batch).schema(schema).parquet(folder)
 
 
 def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The lines of the text files that arrive in a folder."""
-    return locate_lines(_reader(spark, files_per_batch).text(folder, recursiveFileLookup=True))
+    """The lines of the text files that arrive in or below a folder."""
+    return locate_lines(_reader(spark, files_per_batch).text(folder))
+
+
+def checkpointed(stream: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
+    """A writer that goes on where the query with the same ``checkpoint`` folder stopped."""
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
 
 
 def for_each_batch(
@@ -49,9 +58,7 @@ def for_each_batch(
         with scratch_scope(stream.sparkSession):
             apply(batch, number)
 
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
-    return writer.foreachBatch(run).start()
+    return checkpointed(stream, checkpoint, every).foreachBatch(run).start()
 
 
 def keep_current(
@@ -71,5 +78,6 @@ def keep_current(
             raise RuntimeError(f"{table.path} is at batch {applied}, its checkpoint at {number}")
         if number > applied:
             apply(batch, {"last_batch": number})
+            table.vacuum(KEPT_VERSIONS)
 
     return for_each_batch(stream, f"{table.path}/_checkpoint", apply_once, every)

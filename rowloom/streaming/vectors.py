@@ -11,38 +11,39 @@ from pyspark.sql.streaming import StreamingQuery
 from rowloom.operators.pinned import Pinned
 from rowloom.similarity.exact import exact_search
 from rowloom.similarity.scoring import Ranking, rank_hits
-from rowloom.sources.lines import is_ok, rejected_lines, store_lines
-from rowloom.sources.tables import replace_parquet
+from rowloom.sources.lines import line_fault, number_lines
 from rowloom.sources.vector_lines import check_vector_lines
 from rowloom.sources.versioned import VersionedTable
 from rowloom.streaming.runner import Stamp, keep_current
 
 
 def _last_line_per_id(rows: DataFrame) -> DataFrame:
-    last = F.max(F.struct("file_name", "line_no", "embedding")).alias("last")
+    last = F.max(F.struct("file_name", "line_no", "embedding", "line", "status")).alias("last")
     reduced = rows.groupBy("id").agg(last, F.sum("n_lines").alias("n_lines"))
-    return reduced.select("id", "last.embedding", "last.file_name", "last.line_no", "n_lines")
+    return reduced.select("id", "last.*", "n_lines")
 
 
 def start_vector_ingest(
-    lines: DataFrame,
-    table: VersionedTable,
-    quarantine_path: str,
-    width: int,
-    every: str | None = None,
+    lines: DataFrame, table: VersionedTable, width: int, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each id's vector from its last valid line by file and line number, in any arrival order."""
+    """Keep each id's vector from its last valid line by file and line, in any order of arrival.
+
+    Invalid lines go to the table's quarantine with their text.
+    """
 
     def merge(batch: DataFrame, stamp: Stamp) -> None:
-        checked = store_lines(batch, partial(check_vector_lines, width=width))
-        replace_parquet(rejected_lines(checked), f"{quarantine_path}/batch={stamp['last_batch']}")
-        one = F.lit(1).cast("bigint").alias("n_lines")
-        valid = checked.where(is_ok()).select("id", "embedding", "file_name", "line_no", one)
-        table.merge(valid, ["id"], _last_line_per_id, **stamp)
+        checked = number_lines(batch, partial(check_vector_lines, width=width))
+        rows = checked.withColumn("n_lines", F.lit(1).cast("bigint")).drop("width")
+        table.merge(rows, ["id"], _last_line_per_id, reject=line_fault(), **stamp)
 
     return keep_current(lines, table, merge, every)
 
 
+def read_ingested_vectors(table: VersionedTable) -> DataFrame:
+    """Each id's vector, the place of its line, and how many valid lines the id has had."""
+    return table.read().select("id", "embedding", "file_name", "line_no", "n_lines")
+
+
 def start_standing_search(
     corpus: DataFrame,
     queries: Pinned,

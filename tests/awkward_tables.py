@@ -64,7 +64,8 @@ RESPONSES = [
     '{"choices": []}, {"choices": []}',
     '{"choices": []}]',
     "{'choices': []}",
-    '{"error": null, "choices": [{"finish_reason": 7, "message": {"content": " \\u00e9\\n\\"\\\\ "}}]}',
+    '{"error": null, "choices": '
+    '[{"finish_reason": 7, "message": {"content": " \\u00e9\\n\\"\\\\ "}}]}',
     '{"error": {"code": 429}, "choices": [{"finish_reason": "stop", "message": {"content": "x"}}]}',
     '{"error": "down", "usage": {"prompt_tokens": "5", "completion_tokens": 5.0}}',
     '{"error": {"code": "busy"}, "usage": {"prompt_tokens": -2, "completion_tokens": 3000000000}}',
@@ -134,7 +135,8 @@ def _damaged(vector: list[float]) -> list:
 
 def _people() -> pa.Table:
     ages = [None, "", "30", "+31", "\t32\n", "33.0", "2147483647", "2147483648", "-1", "٣٤", "35 "]
-    names = [None, "", " padded ", 'a "b", c', "line\nbreak", "cr\r\nlf\r", "#", "back\\", '""', "漢"]
+    names = [None, "", " padded ", 'a "b", c', "line\nbreak", "cr\r\nlf\r"]
+    names += ["#", "back\\", '""', "漢"]
     genders = [None, "M", "F", "m", " F", ""]
     rows = [(names[n % 10], names[n // 3 % 10], ages[n % 11], genders[n % 6]) for n in range(60)]
     header = ("first_name", "last_name", "age", "gender")
@@ -167,7 +169,8 @@ def _films() -> dict[str, pa.Table]:
     ]
     links = [(n, f"{n:07d}", n) for n in (1, 2, 2, 3, 4, 5, 6, 8, 9, 10, BIG, 99)]
     links += [(2, None, None), (2, None, None), (3, "", -5)]
-    ratings = [(user, movie, (user * movie % 10 + 1) / 2, 100) for user in range(25) for movie in range(1, 10)]
+    pairs = [(user, movie) for user in range(25) for movie in range(1, 10)]
+    ratings = [(user, movie, (user * movie % 10 + 1) / 2, 100) for user, movie in pairs]
     ratings += [(BIG, movie, None, None) for movie in range(1, 21)]
     ratings += [(1, movie, 3.25, -5) for movie in range(11, 22)]
     ratings += [(2, movie, 3.3, 0) for movie in range(30, 40) for _ in range(7)]
@@ -175,7 +178,9 @@ def _films() -> dict[str, pa.Table]:
     return {
         "movies": _table({"movie_id": LONG, "title": TEXT, "genres": TEXT}, movies),
         "movie_links": _table({"movie_id": LONG, "imdb_id": TEXT, "tmdb_id": LONG}, links),
-        "ratings": _table({"user_id": LONG, "movie_id": LONG, "rating": DOUBLE, "rated_at": LONG}, ratings),
+        "ratings": _table(
+            {"user_id": LONG, "movie_id": LONG, "rating": DOUBLE, "rated_at": LONG}, ratings
+        ),
     }
 
 
@@ -183,9 +188,10 @@ def _questions() -> pa.Table:
     rows = [(n, TEXTS[n * 3 % 7], body, 1, [5, None, 9][n % 3]) for n, body in enumerate(TEXTS)]
     rows += [(5, "same", body, 2, 9) for body in ("b", "B", "é", "🌰", "￮", None)]
     rows += [(20, "a\nb", "c", 1, 1), (20, "a", "b\nc", 1, 1), (21, " ", "", 1, 70)]
-    rows += [(BIG, "t", "b", score, views) for score, views in ((0, 99), (1, 3), (4, 8), (None, 98))]
+    rows += [(BIG, "t", "b", *counts) for counts in ((0, 99), (1, 3), (4, 8), (None, 98))]
     rows += [(-3, "t", "b", 1, 8), (30, "unliked", "text", -1, 50), *rows[:8]]
-    return _table({"id": LONG, "title": TEXT, "body": TEXT, "score": LONG, "view_count": LONG}, rows)
+    columns = {"id": LONG, "title": TEXT, "body": TEXT, "score": LONG, "view_count": LONG}
+    return _table(columns, rows)
 
 
 def _vector_lines() -> pa.Table:
@@ -199,7 +205,8 @@ def _vector_lines() -> pa.Table:
     bad = (None, "nan", "inf", "None", "", " 1", "1f", "0x1p3", "1e", "1e999", True, [1], "1,2")
     lines += [line("1", [component, *spelled[0][1:]]) for component in bad]
     lines += [line(key, spelled[1]) for key in (None, "", 7, ["7"])]
-    lines += [line("2", value) for value in (None, "[]", {}, [], spelled[0][1:], [*spelled[0], "0"])]
+    misshapen = (None, "[]", {}, [], spelled[0][1:], [*spelled[0], "0"])
+    lines += [line("2", value) for value in misshapen]
     lines += ["", " \t", "[]", "null", lines[3][:-1], lines[3] + "x", lines[3] * 2]
     rows = [(f"vectors_{n % 3}.json", n // 3 + 1, text) for n, text in enumerate(lines)]
     return _table({"file_name": TEXT, "line_no": LONG, "line": TEXT}, rows)
@@ -210,9 +217,10 @@ def _passages() -> pa.Table:
     # A third of all records are copies of one vector.
     vectors = [*sound, *[sound[0]] * 560, [0.0] * 64, [-0.0] * 64, *_damaged(sound[1])]
     vectors.append([3 * value for value in sound[2]])
-    times = [NOON, NOON + timedelta(hours=12), NOON - timedelta(days=200), NOON + timedelta(days=95)]
+    times = [NOON + timedelta(days=days) for days in (0, 0.5, -200, 95)]
+    ids = ["hot" if n % 3 == 0 else f"p{n % 700}" for n in range(len(vectors))]
     rows = [
-        (BIG - n, "hot" if n % 3 == 0 else f"p{n % 700}", [None, "a"][n % 2], TEXTS[n % 7], vector, times[n % 11 % 4])
+        (BIG - n, ids[n], [None, "a"][n % 2], TEXTS[n % 7], vector, times[n % 11 % 4])
         for n, vector in enumerate(vectors)
     ]
     rows.append((0, "hot", None, "its quarter has no usable record", None, datetime(2026, 1, 1)))
@@ -234,7 +242,8 @@ def _search_queries() -> pa.Table:
 def _web_pages() -> pa.Table:
     rows = [(n, f"https://site.example/{n}", NOON, page) for n, page in enumerate(PAGES)]
     later = NOON + timedelta(days=1)
-    for n, (time, page) in enumerate([(later, None), (later, "<p>"), (NOON, "tie"), (later, "new")] * 3):
+    refetches = [(later, None), (later, "<p>"), (NOON, "tie"), (later, "new")] * 3
+    for n, (time, page) in enumerate(refetches):
         url = f"https://again.example/{n}"
         rows += [(100 + n, url, NOON, PAGES[-1]), (BIG + n, url, time, page)]
     return _table({"fetch_id": LONG, "url": TEXT, "fetched_at": TIME, "html": TEXT}, rows)
@@ -282,7 +291,8 @@ def _documents() -> pa.Table:
 def _events() -> pa.Table:
     cutoff = datetime(2024, 1, 15, 15, 35)
     # The last time does not exist on the clocks of the test session's zone.
-    times = [None, cutoff, cutoff + timedelta(microseconds=1), datetime(2024, 12, 31, 23, 59, 0, 120000)]
+    times = [None, cutoff, cutoff + timedelta(microseconds=1)]
+    times += [datetime(2024, 12, 31, 23, 59, 0, 120000)]
     times += [datetime(2024, 3, 10, 2, 30)] * 2
     return _table({"event_id": LONG, "ts": TIME}, [(n // 2, time) for n, time in enumerate(times)])
 

@@ -21,7 +21,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         # A zone with daylight saving, to expose any dependence on it.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    session = get_session("rowloom-tests", "local[*]", conf)
+    # As on a cluster, a task that fails is tried again.
+    session = get_session("rowloom-tests", "local[*,2]", conf)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))

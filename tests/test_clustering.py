@@ -60,7 +60,8 @@ def missed_neighbors(spark, points, k):
 
 def test_neighbors_need_few_leaves_despite_copies_and_zeros(spark, caplog, monkeypatch):
     monkeypatch.setattr("rowloom.similarity.neighbors.LEAF_SIZE", 16)
-    points = np.vstack([clustered(4800, 16), np.tile(clustered(1, 16), (2000, 1)), np.zeros((2000, 16))])
+    copies = np.tile(clustered(1, 16), (2000, 1))
+    points = np.vstack([clustered(4800, 16), copies, np.zeros((2000, 16))])
     with caplog.at_level(logging.INFO, "rowloom"):
         assert missed_neighbors(spark, points, 5) <= 0.15
     n_probes, n_leaves = map(int, re.search(r"Probing (\d+) of (\d+)", caplog.text).groups())

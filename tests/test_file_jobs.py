@@ -5,6 +5,7 @@ The people, films, pages and chat turns in here are made up for the tests.
 
 import csv
 import json
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -19,6 +20,7 @@ from rowloom.recipes.tabular import sort_desc
 from rowloom.recipes.tabular_sql import SORT_DESC
 from rowloom.sources.series import linspace
 from rowloom.sources.tables import load_table
+from rowloom.sources.versioned import VersionedTable
 from tests.support import configured, rows_of, run_sql
 from tests.vector_support import passage_vectors
 
@@ -34,7 +36,8 @@ def questions(spark):
     """23 questions, of which a lower id has more views and id 6 has no body."""
     body = F.when(F.col("id") != 6, F.concat(F.lit("word"), F.col("id"))).alias("body")
     views = (100 - F.col("id")).alias("view_count")
-    return spark.range(23).select("id", F.lit("title").alias("title"), body, F.lit(1).alias("score"), views)
+    title, score = F.lit("title").alias("title"), F.lit(1).alias("score")
+    return spark.range(23).select("id", title, body, score, views)
 
 
 def chunk_files(folder):
@@ -70,7 +73,47 @@ def test_genre_ratings_from_three_files(spark, tmp_path):
         with open(tmp_path / name, "w", newline="", encoding="utf-8") as file:
             csv.writer(file).writerows(rows)
     run("genre-ratings", *(tmp_path / name for name in tables), tmp_path / "out")
-    assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == [("Comedy|Drama", 3.5), ("Drama", 2)]
+    written = spark.read.parquet(str(tmp_path / "out"))
+    assert rows_of(written) == [("Comedy|Drama", 3.5), ("Drama", 2)]
+
+
+def folder_of(parent, **files):
+    (folder := parent / "delivered").mkdir(exist_ok=True)
+    for name, lines in files.items():
+        (folder / name).write_text("\n".join(lines))
+    return folder
+
+
+def test_loading_tags_again_replaces_the_rows_and_the_quarantine(spark, tmp_path, capsys):
+    header, output = "userId,movieId,tag,timestamp", tmp_path / "tags"
+    run("load-tags", folder_of(tmp_path, a=[header, "1,2,old,5", "1,2,x,99999999999999"]), output)
+    with configured(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        run("load-tags", folder_of(tmp_path, a=[header, '1,2,"so, so",60']), output)
+    assert capsys.readouterr().out == "1 lines accepted, 1 rejected\n1 lines accepted, 0 rejected\n"
+    stored = spark.read.parquet(str(output)).select("line_no", "tag", "tagged_at")
+    assert rows_of(stored) == [(2, "so, so", datetime(1970, 1, 1, 0, 1))]
+
+
+def test_a_late_delivery_does_not_replace_a_newer_rating(spark, tmp_path):
+    table, quarantine = tmp_path / "current", tmp_path / "quarantine"
+    for lines in (["1,1,4.0,200", "1,2,1.0,200"], ["1,1,0.5,100", "1,2,2.5,300", "1,3,four,1"]):
+        run("merge-ratings", folder_of(tmp_path, a=["header", *lines]), table, quarantine)
+    run("compact", table)
+    current = VersionedTable(spark, str(table)).read()
+    assert rows_of(current.select("movie_id", "rating")) == [(1, 4.0), (2, 2.5)]
+    assert [row.line for row in spark.read.parquet(str(quarantine)).collect()] == ["1,3,four,1"]
+
+
+def test_loading_vectors_keeps_every_invalid_line(spark, tmp_path):
+    def line(*components):
+        return json.dumps({"id": "a", "embedding": components})
+
+    folder = folder_of(tmp_path, a=[line("1"), "", line(), ""], b=[line("2"), line(), line("nan")])
+    run("load-vectors", folder, tmp_path / "out", "--width", 1)
+    accepted = spark.read.parquet(f"{tmp_path}/out/accepted=true")
+    assert rows_of(accepted.select("id", "embedding")) == [("a", [2])]
+    reasons = spark.read.parquet(f"{tmp_path}/out/accepted=false").groupBy("reason").count()
+    assert rows_of(reasons) == [("bad_component", 1), ("blank", 1), ("wrong_width", 2)]
 
 
 def test_active_users_ascend_across_files(spark, small_dir, tmp_path):
@@ -98,7 +141,8 @@ def test_a_resumed_export_equals_an_uninterrupted_one(spark, questions, tmp_path
     assert (progress.n_finished, progress.n_chunks, progress.width, len(resumed)) == (5, 5, 32, 5)
     assert [path.read_text() for path in resumed] == [path.read_text() for path in whole]
     assert {path: path.stat().st_mtime_ns for path in resumed[:2]} == finished
-    assert rows_of(export("resumed").chunk_report())[1:3] == [(1, 1, 5, 4, 5, 9), (2, 2, 5, 5, 10, 14)]
+    report = rows_of(export("resumed").chunk_report())
+    assert report[1:3] == [(1, 1, 5, 4, 5, 9), (2, 2, 5, 5, 10, 14)]
     with pytest.raises(ValueError, match="began with"):
         QuestionExport(spark, str(tmp_path / "resumed"), NARROW_MODEL, chunk_size=6).run(questions)
 
@@ -109,15 +153,23 @@ def test_a_failed_request_drops_only_its_own_lines(spark, questions, tmp_path):
 
     model = EmbeddingModel(lambda: embed, 1)
     export = QuestionExport(spark, str(tmp_path), model, chunk_size=8, request_size=3, max_rows=10)
-    export.run(questions)
+    assert export.run(questions).n_failed == 3
     first_request = [(0, n + 1, str(n), [3]) for n in range(3)]
-    assert rows_of(export.lines()) == [*first_request, (0, 4, "7", [1]), (1, 1, "8", [2]), (1, 2, "9", [2])]
+    later_requests = [(0, 4, "7", [1]), (1, 1, "8", [2]), (1, 2, "9", [2])]
+    assert rows_of(export.lines()) == first_request + later_requests
+
+
+def test_an_export_finishes_when_no_question_has_a_text(spark, questions, tmp_path):
+    export = QuestionExport(spark, str(tmp_path), NARROW_MODEL)
+    progress = export.run(questions.where("body IS NULL"))
+    assert (progress.n_finished, progress.n_failed) == (1, 0) and export.lines().isEmpty()
 
 
 def test_questions_from_export_to_answers(spark, questions, tmp_path, capsys):
     source, folder, store, asked, hits = (tmp_path / name for name in "abcde")
     questions.write.parquet(str(source))
-    spark.createDataFrame([(1, "WORD0 title")], "query_id int, text string").write.parquet(str(asked))
+    searches = spark.createDataFrame([(1, "WORD0 title")], "query_id int, text string")
+    searches.write.parquet(str(asked))
     model = ("--model", f"{__name__}:NARROW_MODEL")
     run("export-questions", source, folder, "--rate", 100, "--chunk-size", 10, *model)
     run("build-index", folder, store, "forum", tmp_path / "quarantine", "--width", 32)
@@ -143,12 +195,14 @@ def test_pages_answer_questions(spark, tmp_path):
     assert rows_of(spark.read.parquet(str(answers)))[0] == (1, 0, 2, 0, "two", "dogs bark", 0.0)
 
 
-def test_chat_download_and_report_commands(spark, small_dir, tmp_path, capsys):
+def test_chat_download_embed_and_report_commands(spark, small_dir, tmp_path, capsys):
     run("chat", f"{small_dir}/chat_calls.parquet", tmp_path / "responses", "--rate", 0)
     assert spark.read.parquet(str(tmp_path / "responses")).where("response IS NOT NULL").count()
     spark.createDataFrame([("no scheme",)], "url string").write.parquet(str(tmp_path / "urls"))
     run("download-pages", tmp_path / "urls", tmp_path / "pages", "--rate", 50)
     assert "scheme" in spark.read.parquet(str(tmp_path / "pages")).first().error
+    run("embed", f"{small_dir}/documents.parquet", tmp_path / "vectors", "--rate", 500)
+    assert spark.read.parquet(str(tmp_path / "vectors")).where("status = 'ok'").count()
     run("report", "plans.movies:movie_data_validation", small_dir)
     assert "rating_off_scale" in capsys.readouterr().out
 
@@ -157,11 +211,13 @@ def test_chat_download_and_report_commands(spark, small_dir, tmp_path, capsys):
 def test_a_series_includes_both_ends_exactly(spark, n_points):
     found = [x for _, x in rows_of(linspace(spark, 0.1, 0.7, n_points))]
     expected = np.linspace(0.1, 0.7, n_points).tolist()
-    assert found == pytest.approx(expected) and found[:1] + found[-1:] == expected[:1] + expected[-1:]
+    assert found == pytest.approx(expected)
+    assert found[:1] + found[-1:] == expected[:1] + expected[-1:]
 
 
 def test_questions_come_out_in_order(spark, awkward_dir):
-    assert sort_desc(spark, awkward_dir).toArrow().to_pylist() == run_sql(SORT_DESC, awkward_dir).to_pylist()
+    found = sort_desc(spark, awkward_dir).toArrow()
+    assert found.to_pylist() == run_sql(SORT_DESC, awkward_dir).to_pylist()
 
 
 def test_a_vector_line_holds_only_strings(spark, awkward_dir):

@@ -5,7 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from rowloom.plans.indexes import answer_from_vector_folder
+from rowloom.plans.indexes import answer_from_vector_folder, read_leaf_centers, store_leaf_centers
 from rowloom.similarity.index import IndexStore, SearchSettings, learn_layout
 from tests.support import rows_of
 from tests.vector_support import clustered, corpus_of, queries_of, share_missed
@@ -42,11 +42,20 @@ def test_lists_are_full_even_if_the_probed_leaves_are_too_small(spark, store):
     assert missed(spark, index, SearchSettings(300, probe_percent=1, shortlist=300), k=300) == 0
 
 
+def test_a_build_can_use_stored_centers(spark, store, tmp_path):
+    corpus, path = corpus_of(spark, CORPUS), str(tmp_path / "centers")
+    sizes = rows_of(store_leaf_centers(corpus, 8, path, 100).select("leaf_id", "n_vectors"))
+    layout = learn_layout(corpus, 8, centers=read_leaf_centers(spark, path, 8))
+    index = store.build("main", corpus, layout)
+    assert len(sizes) == 8 and rows_of(index.leaf_sizes()) == sizes and missed(spark, index) == 0
+
+
 def test_unusable_vectors_are_set_aside(spark, store):
     damaged = spark.createDataFrame([(-1, None), (-2, [1.0])], "id bigint, vector array<float>")
     index = build(store, corpus_of(spark, CORPUS).union(damaged))
     assert index.count == 800
-    assert rows_of(index.rejected().select("id", "reason")) == [(-2, "wrong_width"), (-1, "no_vector")]
+    rejected = index.rejected().select("id", "reason")
+    assert rows_of(rejected) == [(-2, "wrong_width"), (-1, "no_vector")]
 
 
 def test_dropping_one_index_leaves_the_other(spark, store, tmp_path):
@@ -62,7 +71,8 @@ def test_dropping_one_index_leaves_the_other(spark, store, tmp_path):
 
 def test_a_stopped_build_leaves_no_index(spark, store):
     records = corpus_of(spark, CORPUS)
-    failing = records.withColumn("note", F.when(F.col("id") == 700, F.raise_error("lost")).cast("int"))
+    stop = F.when(F.col("id") == 700, F.raise_error("lost")).cast("int")
+    failing = records.withColumn("note", stop)
     with pytest.raises(Exception, match="lost"):
         store.build("main", failing, learn_layout(records, 8))
     assert store.names() == []
@@ -105,7 +115,9 @@ def test_answers_from_a_vector_folder_outlive_its_index(spark, store, tmp_path):
     assert rows_of(quarantine.select("line_no", "reason")) == [(13, "bad_json")]
 
 
-@pytest.mark.parametrize("options", [{"probe_percent": 0}, {"probe_percent": 101}, {"shortlist": 3}])
+@pytest.mark.parametrize(
+    "options", [{"probe_percent": 0}, {"probe_percent": 101}, {"shortlist": 3}]
+)
 def test_senseless_settings_are_refused(options):
     with pytest.raises(ValueError):
         SearchSettings(**options)

@@ -1,5 +1,6 @@
 """Batching, pacing and failure isolation of model calls and downloads."""
 
+import logging
 import time
 from collections import Counter
 from datetime import UTC, datetime
@@ -11,13 +12,14 @@ from pyspark.sql import functions as F
 
 from rowloom.inference.embedding import embed_texts
 from rowloom.inference.models import ChatModel, EmbeddingModel, hashing_model
-from rowloom.inference.requests import FixedRequests, Pacer, Quota
+from rowloom.inference.pacing import Pacer, Quota
+from rowloom.inference.requests import FixedRequests
 from rowloom.plans.chat import run_chat_batch
 from rowloom.plans.documents import EmbeddingRun, embed_rate_limited
 from rowloom.plans.documents_sql import DOCUMENT_VECTOR_TABLE_BUILD
 from rowloom.plans.pages import run_page_download
 from rowloom.sources.web import UrlFetcher
-from tests.support import assert_matches_sql, configured, rows_of
+from tests.support import assert_matches_sql, configured, physical_plan, rows_of
 
 
 def numbered_texts(spark, n, n_partitions=3):
@@ -54,7 +56,8 @@ def test_a_bad_reply_fails_only_its_own_request(spark, faulty, message):
         return faulty(texts) if "7" in texts else [[float(text)] for text in texts]
 
     embedded = embed_texts(numbered_texts(spark, 12, 1), model=EmbeddingModel(lambda: embed, 1))
-    for number, status, vector, error in rows_of(embedded.select("id", "status", "vector", "error")):
+    outcomes = rows_of(embedded.select("id", "status", "vector", "error"))
+    for number, status, vector, error in outcomes:
         if 5 <= number < 10:
             assert (status, vector) == ("failed", None) and message in error
         else:
@@ -84,12 +87,28 @@ def test_slow_requests_overlap_within_the_quota(spark):
     assert np.ptp(starts) < 60 * 0.5 / 2 / 3
 
 
+@pytest.mark.parametrize("requests", [5, FixedRequests("request", "id")])
+def test_a_long_job_is_sent_in_stored_waves(spark, caplog, requests):
+    model = EmbeddingModel(lambda: lambda texts: [[int(text)] for text in texts], 1)
+    texts = numbered_texts(spark, 150).withColumn("request", F.expr("id div 5"))
+    quota = Quota(per_second=100, max_tasks=2, wave_seconds=0.11)
+    with caplog.at_level(logging.INFO, "rowloom"):
+        embedded = embed_texts(texts, model=model, requests=requests, quota=quota)
+
+    assert "wave 3 of 3" in caplog.text and "MapInArrow" not in physical_plan(embedded)
+    assert rows_of(embedded.select("id", "vector")) == [(n, [n]) for n in range(150)]
+    sent = rows_of(embedded.select("request_id", "started_us").distinct())
+    assert len(dict(sent)) == len(sent) and (requests == 5 or len(sent) == 30)
+    assert largest_burst(np.array([start for _, start in sent]) / 1e6, 100) <= 4
+
+
 def test_paced_embedding_keeps_the_quota_and_the_vectors(spark, filled_dir):
     stored = embed_rate_limited(spark, filled_dir)
     vectors = f"SELECT doc_id, vector AS embedding FROM ({DOCUMENT_VECTOR_TABLE_BUILD})"
     assert_matches_sql(stored.select("doc_id", "embedding"), vectors, filled_dir)
     sent = stored.dropna(subset=["request_id", "started_us"])
-    assert_matches_sql(sent.select("doc_id"), "SELECT doc_id FROM documents WHERE text NOTNULL", filled_dir)
+    with_text = "SELECT doc_id FROM documents WHERE text NOTNULL"
+    assert_matches_sql(sent.select("doc_id"), with_text, filled_dir)
     requests = Counter(rows_of(sent.select("request_id", "started_us")))
     assert max(requests.values()) == 5 and len(dict(requests.keys())) == len(requests)
     assert largest_burst(np.array([start for _, start in requests]) / 1e6, 1000) <= 50
@@ -120,7 +139,8 @@ def test_an_own_chat_model_gets_the_engine_and_may_answer_with_a_mapping(spark,
     # These chat turns are made up for the test.
     rows = [(1, "small", [("user", "hi")]), (2, "busy", [("user", "hi")]), (3, "small", [])]
     schema = "call_id bigint, engine string, messages array<struct<role: string, content: string>>"
-    replies = run_chat_batch(spark.createDataFrame(rows * 2, schema), str(tmp_path), model=ChatModel(lambda: chat))
+    calls = spark.createDataFrame(rows * 2, schema)
+    replies = run_chat_batch(calls, str(tmp_path), model=ChatModel(lambda: chat))
     found = rows_of(replies.select("call_id", "status", "reply"))
     assert found == [(1, "ok", "small heard hi"), (2, "failed", None), (3, "invalid", None)]
 

@@ -58,14 +58,16 @@ def test_exact_search_equals_brute_force(spark, either_strategy, metric):
 def test_range_search_misses_no_pair(spark, either_strategy):
     everything = brute_force(QUERIES, CORPUS, Ranking(len(CORPUS)))
     expected = sorted((query, key, score) for query, _, key, score in everything if score > 0.7)
-    assert rows_of(range_search(corpus_of(spark, CORPUS), queries_of(spark, QUERIES), 0.7)) == expected
+    pairs = range_search(corpus_of(spark, CORPUS), queries_of(spark, QUERIES), 0.7)
+    assert rows_of(pairs) == expected
 
 
 def test_score_statistics_survive_a_large_mean(spark, either_strategy):
     corpus = np.column_stack([CORPUS, np.full(len(CORPUS), 1e4)])
     queries = np.column_stack([QUERIES, np.full(len(QUERIES), 1e4)])
     scores = queries @ corpus.T
-    found = np.array(rows_of(score_statistics(corpus_of(spark, corpus), queries_of(spark, queries))))
+    statistics = score_statistics(corpus_of(spark, corpus), queries_of(spark, queries))
+    found = np.array(rows_of(statistics))
     expected = [scores.mean(axis=1), scores.std(axis=1), scores.min(axis=1), scores.max(axis=1)]
     assert set(found[:, 1]) == {len(corpus)}
     assert found[:, 2:] == pytest.approx(np.column_stack(expected), rel=1e-7)
@@ -86,7 +88,8 @@ def test_svm_separates_a_query_from_many_close_copies(spark, either_strategy):
 
 
 def test_a_search_for_few_queries_shuffles_only_hits(spark):
-    plan = physical_plan(exact_search(corpus_of(spark, CORPUS), queries_of(spark, QUERIES), Ranking(3)))
+    hits = exact_search(corpus_of(spark, CORPUS), queries_of(spark, QUERIES), Ranking(3))
+    plan = physical_plan(hits)
     assert plan.count("Exchange") == 1 and plan.index("Exchange") < plan.index("MapInArrow")
 
 
@@ -97,6 +100,12 @@ def test_only_a_table_within_the_budget_is_held_in_memory(spark):
     assert (too_large.is_small, too_large.n_rows) == (False, 101)
 
 
+def test_rows_that_are_wider_than_declared_are_not_held_in_memory(spark):
+    with configured(spark, {BROADCAST_BUDGET_KEY: 800}):
+        pinned = Pinned(spark.range(3).withColumn("text", F.lit("x" * 400)), row_bytes=8)
+    assert (pinned.is_small, pinned.n_rows) == (False, 3)
+
+
 def test_unusable_queries_are_reported(spark, caplog):
     rows = [(1, [1.0, 0.0]), (2, None), (3, [1.0]), (4, [1.0, float("nan")])]
     with caplog.at_level(logging.WARNING):
@@ -115,5 +124,6 @@ def test_best_matches_do_not_depend_on_how_candidates_are_split(corpus, ranking,
     matches = BestMatches(queries, corpus, ranking)
     for part in reversed(range(n_parts)):
         matches.compare(np.arange(len(queries)), np.arange(part, len(corpus), n_parts))
-    expected = [(query, key, score) for query, _, key, score in brute_force(queries, corpus, ranking)]
+    ranked = brute_force(queries, corpus, ranking)
+    expected = [(query, key, score) for query, _, key, score in ranked]
     assert list(zip(*matches.result())) == expected

@@ -41,6 +41,25 @@ def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, table):
     assert rows_of(first) == [("a", 1)] and table.properties == {"note": "kept"}
 
 
+def test_a_merge_keeps_the_other_files_of_a_folder(spark, table, either_strategy):
+    table.overwrite(counts(spark, ("a", 1), ("b", 1), ("c", 1)).repartitionByRange(2, "key"))
+    before = set(table.read().inputFiles())
+    table.merge(counts(spark, ("a", 2)), ["key"], lambda rows: rows.withColumn("n", -F.col("n")))
+    assert rows_of(table.read()) == [("a", -2), ("a", -1), ("b", 1), ("c", 1)]
+    assert len(before) == 2 and len(before & set(table.read().inputFiles())) == 1
+    table.merge(counts(spark, ("c", 2)), ["key"], add_counts)
+    assert rows_of(table.read().where("key >= 'b'")) == [("b", 1), ("c", 3)]
+
+
+def test_a_vacuum_spares_the_latest_versions(spark, table):
+    scans = []
+    for n in range(3):
+        table.overwrite(counts(spark, ("a", n)))
+        scans.append(table.read())
+    table.vacuum(keep_versions=2)
+    assert len(table.unused_folders()) == 1 and rows_of(scans[1]) == [("a", 1)]
+
+
 def test_replacing_a_key_removes_all_its_rows(spark, table):
     table.replace_keys(counts(spark, ("a", 1), ("a", 2), ("b", 1)), ["key"])
     table.replace_keys(counts(spark, ("a", 3), ("c", 1)), ["key"])
@@ -103,9 +122,12 @@ def test_a_vector_table_refuses_what_does_not_fit(spark, tmp_path):
     assert table.width == 2 and rows_of(table.read()) == [(1, [0, 0]), (6, [1, 2])]
     reasons = [reason for _, reason in rows_of(table.rejected().select("id", "reason"))]
     assert reasons == ["no_vector", "wrong_width", "bad_component", "bad_component"]
-    for misfit in (records.drop("id"), records.withColumn("id", F.lit("text")), records.drop("vector")):
+    misfits = records.drop("id"), records.withColumn("id", F.lit("text")), records.drop("vector")
+    for misfit in misfits:
         with pytest.raises(ValueError):
             table.append(misfit)
+    with pytest.raises(ValueError, match="width 2"):
+        store.open_or_begin("notes", width=3)
 
 
 def test_any_finite_float_survives_the_exchange_format(spark, tmp_path):

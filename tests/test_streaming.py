@@ -6,21 +6,34 @@ The people, pages, chat turns and damaged lines in here are made up for the test
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
+from rowloom.cli import main
 from rowloom.inference.chat import with_replies
 from rowloom.inference.models import ChatModel, EmbeddingModel, hashing_model
+from rowloom.inference.pacing import Quota
 from rowloom.plans.movies import LINKS_SCHEMA, MOVIES_SCHEMA, RATINGS_SCHEMA
 from rowloom.similarity.scoring import Ranking
+from rowloom.sources.tables import load_table
 from rowloom.sources.vector_lines import read_vector_folder
 from rowloom.sources.versioned import VersionedTable
 from rowloom.streaming.chat import CALLS_SCHEMA, start_chat_completion
+from rowloom.streaming.documents import DOCUMENTS_SCHEMA, start_document_export
 from rowloom.streaming.pages import PAGES_SCHEMA, read_passages, start_page_refresh
-from rowloom.streaming.people import read_cleaned_people, start_people_cleaning
+from rowloom.streaming.people import (
+    read_cleaned_people,
+    read_rejected_people,
+    start_people_cleaning,
+)
 from rowloom.streaming.questions import QUESTIONS_SCHEMA, export_ledger, start_question_export
 from rowloom.streaming.ratings import read_genre_ratings, start_genre_ratings
-from rowloom.streaming.runner import watch_lines, watch_parquet
-from rowloom.streaming.vectors import start_standing_search, start_vector_ingest
-from tests.support import rows_of
+from rowloom.streaming.runner import keep_current, watch_lines, watch_parquet
+from rowloom.streaming.vectors import (
+    read_ingested_vectors,
+    start_standing_search,
+    start_vector_ingest,
+)
+from tests.support import assert_matches_sql, rows_of
 from tests.vector_support import queries_of
 
 
@@ -37,7 +50,8 @@ class Site:
         return VersionedTable(self.spark, self.output)
 
     def deliver(self, schema, *rows):
-        self.spark.createDataFrame(list(rows), schema).coalesce(1).write.mode("append").parquet(self.inbox)
+        one_file = self.spark.createDataFrame(list(rows), schema).coalesce(1)
+        one_file.write.mode("append").parquet(self.inbox)
         return watch_parquet(self.spark, self.inbox, schema, files_per_batch=1)
 
     def deliver_text(self, name, *lines):
@@ -67,8 +81,8 @@ def test_people_lines_are_cleaned_once(spark, site):
     start_people_cleaning(lines, site.output).awaitTermination()
 
     cleaned = [row[1:] for row in rows_of(read_cleaned_people(spark, site.output))]
-    assert cleaned == [(2, 30, "Female", "Ada Q"), (2, 30, "Female", "Ada Q"), (3, None, "Male", None)]
-    rejected = spark.read.parquet(f"{site.output}/quarantine").select("line_no", "line", "reason")
+    assert cleaned == [(2, 30, "Female", "Ada Q")] * 2 + [(3, None, "Male", None)]
+    rejected = read_rejected_people(spark, site.output).select("line_no", "line", "reason")
     assert rows_of(rejected) == [(2, "", "blank"), (3, 'bad"quote,Q,1,M', "bad_quoting")]
 
 
@@ -86,7 +100,8 @@ def test_genre_ratings_count_each_batch_once(spark, site):
 def test_a_question_is_exported_once_and_a_failed_one_is_tried_again(spark, site):
     def start(value, *rows):
         model = EmbeddingModel(lambda: lambda texts: [[value]] * len(texts), 1)
-        return start_question_export(site.deliver(QUESTIONS_SCHEMA, *rows), site.output, model=model)
+        questions = site.deliver(QUESTIONS_SCHEMA, *rows)
+        return start_question_export(questions, site.output, model=model)
 
     first, edited, other = (1, "t", "b", 1, 5), (1, "t", "edited", 1, 5), (2, "t", "b", 1, 5)
     site.finish_and_crash(start(1.0, first, first, (3, "t", "b", 0, 5), (4, None, "b", 1, 5)))
@@ -97,6 +112,46 @@ def test_a_question_is_exported_once_and_a_failed_one_is_tried_again(spark, site
     assert rows_of(export_ledger(spark, site.output).rejected().select("id")) == [(2,)]
 
 
+def test_a_document_is_exported_once_and_a_failed_one_is_counted(spark, site):
+    def start(*rows):
+        documents = site.deliver(DOCUMENTS_SCHEMA, *rows)
+        model, quota = hashing_model(1, max_chars=3), Quota(per_second=100)
+        return start_document_export(documents, site.output, model=model, quota=quota)
+
+    site.finish_and_crash(start((1, "a"), (2, None), (3, " ")))
+    site.finish_and_crash(start((4, "b")))
+    (last := start((5, "too long"))).awaitTermination()
+    assert rows_of(read_vector_folder(spark, site.output)) == [("1", [1]), ("4", [1])]
+    assert last.lastProgress.observedMetrics["embedding"].n_failed == 1
+
+
+def test_a_stream_clears_away_old_versions(spark, site, monkeypatch):
+    monkeypatch.setattr("rowloom.streaming.runner.KEPT_VERSIONS", 2)
+    for n in range(4):
+        numbers = site.deliver("n int", (n,))
+    table = site.table
+    query = keep_current(numbers, table, lambda batch, stamp: table.overwrite(batch, **stamp))
+    query.awaitTermination()
+    assert rows_of(table.read()) == [(3,)] and len(table.unused_folders()) == 1
+
+
+@pytest.mark.parametrize(
+    "job, table, n_rows",
+    [
+        ("watch-chat", "chat_calls", "count(DISTINCT call_id)"),
+        ("watch-pages", "web_pages", "count(DISTINCT url) FILTER (html NOTNULL)"),
+    ],
+)
+def test_a_watch_command_can_be_run_again(spark, site, small_dir, job, table, n_rows):
+    load_table(spark, small_dir, table).write.parquet(f"{site.inbox}/monday")
+    for _ in range(2):
+        main([job, site.inbox, site.output, "--rate", "0"])
+    stored = site.table.read()
+    found = stored.agg(F.count_distinct(stored[0]).alias("n"))
+    assert_matches_sql(found, f"SELECT {n_rows} AS n FROM {table}", small_dir)
+    assert site.table.properties == {"last_batch": 0}
+
+
 def test_a_stored_call_is_not_sent_again(site):
     def start(answer, *ids):
         response = {"choices": [{"message": {"content": answer}}]}
@@ -113,26 +168,28 @@ def test_a_stored_call_is_not_sent_again(site):
 def test_only_the_newest_fetch_of_a_page_has_passages(site):
     def start(*fetches):
         rows = [(day, url, datetime(2024, 1, day), html) for day, url, html in fetches]
-        return start_page_refresh(site.deliver(PAGES_SCHEMA, *rows), site.table, model=hashing_model(4))
+        pages = site.deliver(PAGES_SCHEMA, *rows)
+        return start_page_refresh(pages, site.table, model=hashing_model(4))
 
     long = "word " * 300
     site.finish_and_crash(start((5, "shrinks", long), (6, "empties", long), (7, "fails", "kept")))
-    site.finish_and_crash(start((8, "shrinks", "short"), (9, "empties", "<p>"), (10, "fails", None)))
+    refetches = (8, "shrinks", "short"), (9, "empties", "<p>"), (10, "fails", None)
+    site.finish_and_crash(start(*refetches))
     start((1, "shrinks", "late"), (2, "empties", "late")).awaitTermination()
     passages = read_passages(site.table).select("url", "fetch_id", "chunk_no", "text")
     assert rows_of(passages) == [("fails", 7, 0, "kept"), ("shrinks", 8, 0, "short")]
 
 
-def test_the_last_valid_line_wins_even_if_it_arrives_first(spark, site, tmp_path):
+def test_the_last_valid_line_wins_even_if_it_arrives_first(site):
     def start(name, *values):
         lines = [f'{{"id": "a", "embedding": ["{value}"]}}' for value in values]
-        return start_vector_ingest(site.deliver_text(name, *lines), site.table, quarantine, width=1)
+        return start_vector_ingest(site.deliver_text(name, *lines), site.table, width=1)
 
-    quarantine = str(tmp_path / "quarantine")
     site.finish_and_crash(start("2.json", 3, 4, "nan"))
     start("1.json", 1, 1, 2).awaitTermination()
-    assert rows_of(site.table.read().drop("file_name")) == [("a", [4], 2, 5)]
-    assert rows_of(spark.read.parquet(quarantine).select("line_no", "reason")) == [(3, "bad_component")]
+    assert rows_of(read_ingested_vectors(site.table).drop("file_name")) == [("a", [4], 2, 5)]
+    rejected = site.table.rejected().select("line_no", "line", "reason")
+    assert rows_of(rejected) == [(3, '{"id": "a", "embedding": ["nan"]}', "bad_component")]
 
 
 def test_standing_lists_follow_a_running_stream(spark, site):

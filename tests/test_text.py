@@ -52,7 +52,8 @@ def test_chunks_equal_those_packed_piece_by_piece(tmp_path, size, overlap):
         SELECT n, translate(md5(n::TEXT), '012345', '   ' || repeat(chr(10), 3)) AS text
         FROM range(300) t(n)
     """
-    expected = sorted(tuple(row.values()) for row in run_sql(chunked(source, size, overlap), tmp_path).to_pylist())
+    packed = run_sql(chunked(source, size, overlap), tmp_path).to_pylist()
+    expected = sorted(tuple(row.values()) for row in packed)
     found = [
         (row["n"], number, chunk)
         for row in run_sql(source, tmp_path).to_pylist()
@@ -84,7 +85,10 @@ def test_very_long_markup_is_processed_whole(spark):
         ("<DIV ID=select_all> a<div>\nb</div> &amp; c </div>d", ("id", "div", "a b & c", None)),
         ("<input name='q'>text</input>", ("name", "input", "", None)),
         ('<p name="q">runs <b>on<script>x</script>', ("name", "p", "runs on", None)),
-        ("<a>Sign in now</a><a href='?a&amp;b'> <b>Sign</b>\tin</a>", ("link_text", "a", "Sign in", "?a&b")),
+        (
+            "<a>Sign in now</a><a href='?a&amp;b'> <b>Sign</b>\tin</a>",
+            ("link_text", "a", "Sign in", "?a&b"),
+        ),
         ("<a href>Si<!-- x -->gn&#32;in", ("link_text", "a", "Sign in", "")),
         ("<a>x" * 30_000 + "<a>Sign in", ("link_text", "a", "Sign in", None)),
         ("<i data-id=select_all title='id=select_all' id=Select_all name=qq>Sign in</i>", None),

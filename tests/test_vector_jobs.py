@@ -20,7 +20,8 @@ from tests.vector_support import (
 
 
 def passages_by_record(data_dir):
-    return {row["record_id"]: row for row in pq.read_table(f"{data_dir}/passages.parquet").to_pylist()}
+    passages = pq.read_table(f"{data_dir}/passages.parquet").to_pylist()
+    return {row["record_id"]: row for row in passages}
 
 
 def converged_error(points, k):
@@ -133,7 +134,12 @@ def test_svm_models_are_optimal_and_rank_by_margin(spark, filled_dir):
 
 @pytest.mark.parametrize(
     "job",
-    [indexes.ann_leaf_centroids, indexes.ann_index_build, indexes.ann_vector_quantize, search.svm_rank],
+    [
+        indexes.ann_leaf_centroids,
+        indexes.ann_index_build,
+        indexes.ann_vector_quantize,
+        search.svm_rank,
+    ],
 )
 def test_nothing_is_learned_from_no_vectors(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []
