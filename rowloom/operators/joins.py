@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,20 +32,23 @@ def key_set(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     return F.broadcast(wanted) if _fits_in_memory(wanted) else wanted.distinct()
 
 
-def _salts_per_key(facts: DataFrame, key: str) -> Column:
-    """How many tasks each key's rows should be spread over; 1 for all but the hot keys.
+def find_hot_keys(sizes: DataFrame, n_rows: int, min_rows: int = 1) -> dict[str, int]:
+    """From ``(key, size)`` rows, the hot keys as text and how many tasks each should be split over.
 
-    A key is hot when it outgrows one of ``n_slices`` equal slices of the table, so fewer than
+    A key is hot when it outgrows one of ``n_slices`` equal slices of all ``n_rows``, so fewer than
     ``n_slices`` keys are ever collected.
     """
-    n_slices = 4 * shuffle_partitions(facts.sparkSession)
-    slice_rows = max(1.0, facts.count() / n_slices)
-    label = F.col(key).cast("string")
-    counts = facts.where(label.isNotNull()).groupBy(key).count()
-    hot = counts.where(F.col("count") > slice_rows).select(label, "count").collect()
-    salts = {value: math.ceil(count / slice_rows) for value, count in hot}
-    lookup = F.from_json(F.lit(json.dumps(salts)), "map<string,int>")
-    return F.coalesce(F.try_element_at(lookup, label), F.lit(1))
+    n_slices = 4 * shuffle_partitions(sizes.sparkSession)
+    slice_rows = max(min_rows, n_rows / n_slices)
+    key, size = sizes[0].cast("string"), sizes[1]
+    hot = sizes.where(key.isNotNull() & (size > slice_rows)).select(key, size).collect()
+    return {value: math.ceil(count / slice_rows) for value, count in hot}
+
+
+def salts_per_key(key: str, hot_keys: Mapping[str, int]) -> Column:
+    """How many tasks a row's key is split over; 1 for all but the hot keys."""
+    lookup = F.from_json(F.lit(json.dumps(hot_keys)), "map<string,int>")
+    return F.coalesce(F.try_element_at(lookup, F.col(key).cast("string")), F.lit(1))
 
 
 def join_dimension(
@@ -61,7 +64,7 @@ def join_dimension(
     dimension = materialize(dimension, "dimension")
     if _fits_in_memory(dimension):
         return facts.join(F.broadcast(dimension), key, how)
-    n_salts = _salts_per_key(facts, key)
+    n_salts = salts_per_key(key, find_hot_keys(facts.groupBy(key).count(), facts.count()))
     # The input partition separates even identical rows, and is the same when a task is retried.
     salted = facts.withColumn("_salt", F.pmod(F.spark_partition_id(), n_salts))
     replicated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))

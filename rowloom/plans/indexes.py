@@ -148,7 +148,7 @@ def store_leaf_centers(
 
 def read_leaf_centers(spark: SparkSession, path: str, width: int) -> Pinned:
     """Stored centers as ``learn_layout`` takes them, which spares a build the clustering."""
-    centers = spark.read.parquet(path).select("leaf_id", "centroid").toDF("id", "vector")
+    centers = spark.read.parquet(path).withColumnsRenamed({"leaf_id": "id", "centroid": "vector"})
     return Pinned(centers, vector_bytes(width))
 
 

@@ -10,14 +10,14 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rowloom.functions.numeric import ceil_div
 from rowloom.operators.pinned import Pinned
-from rowloom.session import shuffle_partitions
+from rowloom.session import parallelism, shuffle_partitions
 from rowloom.similarity.matrices import runs_of, to_lists, to_matrix
 from rowloom.sources.tables import empty_frame
 
@@ -76,15 +76,16 @@ def tile_join(
     left_rows, right_rows = tile_rows or (TILE_ROWS, TILE_ROWS)
     columns = left.columns, right.columns
     if key:
-        stripes = _stripes_per_key(left, right, key, left_rows, right_rows).join_side
-        left, right = left.join(stripes, key), right.join(stripes, key)
+        stripes = _stripes_per_key(left, right, key, left_rows, right_rows)
+        left, right = left.join(stripes.join_side, key), right.join(stripes.join_side, key)
         n_left, n_right = F.col("_n_left"), F.col("_n_right")
+        n_tiles = stripes.frame.agg(F.sum(n_left.cast("bigint") * n_right)).first()[0] or 1
     else:
-        n_left = F.lit(max(1, math.ceil(left.count() / left_rows)))
-        n_right = F.lit(max(1, math.ceil(right.count() / right_rows)))
+        n_left = max(1, math.ceil(left.count() / left_rows))
+        n_right = max(1, math.ceil(right.count() / right_rows))
+        n_left, n_right, n_tiles = F.lit(n_left), F.lit(n_right), n_left * n_right
     tile = [*([key] if key else []), "_left", "_right"]
-    # A fixed, generous count: tiles are heavy in arithmetic and must not be coalesced by size.
-    n_tasks = 4 * shuffle_partitions(left.sparkSession)
+    n_tasks = _n_tasks(left.sparkSession, n_tiles)
     left = _replicate(left, columns[0][0], "_left", n_left, "_right", n_right)
     right = _replicate(right, columns[1][0], "_right", n_right, "_left", n_left)
     no_rows = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
@@ -100,6 +101,11 @@ def tile_join(
     return groups[0].cogroup(groups[1]).applyInArrow(meet, schema)
 
 
+def _n_tasks(spark: SparkSession, n_tiles: int) -> int:
+    """Tiles are heavy in arithmetic, so few should share a task, however few their bytes."""
+    return min(4 * n_tiles, max(shuffle_partitions(spark), 32 * parallelism(spark)))
+
+
 def _stripes_per_key(
     left: DataFrame, right: DataFrame, key: str, left_rows: int, right_rows: int
 ) -> Pinned:

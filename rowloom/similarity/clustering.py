@@ -72,14 +72,17 @@ def seed_centers(
 ) -> Pinned:
     """``k`` centers, numbered from 0, for ``n_points`` rows of ``(id, vector)``.
 
-    There are fewer only if there are fewer distinct vectors. Copies collapse before they are
-    shuffled, and the sample is widened for as long as they leave it too few distinct ones.
+    Each comes with an estimate of its ``n_vectors``. There are fewer only if there are fewer
+    distinct vectors. Copies collapse before they are shuffled, and the sample is widened for as
+    long as they leave it too few distinct ones.
     """
-    fraction = SAMPLE_PER_CENTER * k / max(n_points, 1)
+    fraction = SAMPLE_PER_CENTER * k / n_points if n_points else 1.0
     while True:
         sample = sample_by_key(points, "id", fraction, seed=f"centers-{k}")
-        copies = sample.groupBy(F.xxhash64("vector").alias("id"))
-        distinct = copies.agg(F.any_value("vector").alias("vector"), F.count("*").alias("weight"))
+        distinct = sample.groupBy(F.xxhash64("vector").alias("id")).agg(
+            F.any_value("vector").alias("vector"),
+            (F.count("*") / min(fraction, 1.0)).alias("weight"),
+        )
         centers = Pinned(_fit_cells(distinct, k, width, search), vector_bytes(width), max_rows=k)
         if centers.n_rows == k or fraction >= 1:
             return centers
@@ -112,9 +115,10 @@ def _fit_cells(sample: DataFrame, k: int, width: int, search: Search | None) ->
         vectors, weights = to_matrix(cell["vector"].combine_chunks()), cell["weight"].to_numpy()
         centers = fit_block(vectors, weights, min(LEAVES_PER_SHARD, k - first))
         ids = np.arange(first, first + len(centers), dtype=np.int32)
-        return pa.table({"id": ids, "vector": to_lists(centers)})
+        sizes = np.bincount(nearest_rows(vectors, centers), weights, len(centers)).astype(np.int64)
+        return pa.table({"id": ids, "vector": to_lists(centers), "n_vectors": sizes})
 
-    return cells.groupBy("cell").applyInArrow(fit, "id int, vector array<double>")
+    return cells.groupBy("cell").applyInArrow(fit, "id int, vector array<double>, n_vectors bigint")
 
 
 def settle_centers(

@@ -20,7 +20,7 @@ from rowloom.operators.pinned import Pinned
 from rowloom.session import concurrently
 from rowloom.similarity.blocks import block_join
 from rowloom.similarity.matrices import row_slices, to_matrix, vector_bytes
-from rowloom.similarity.scoring import BestMatches, Ranking, rank_hits, rounded
+from rowloom.similarity.scoring import Ranking, best_matches, rank_hits, rounded
 
 log = logging.getLogger(__name__)
 
@@ -83,9 +83,8 @@ def exact_search(corpus: DataFrame, queries: Pinned, ranking: Ranking) -> DataFr
 
     def best_of(block: pa.RecordBatch, asked: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         block = block.sort_by("id")
-        matches = BestMatches(to_matrix(asked["vector"]), to_matrix(block["vector"]), ranking)
-        matches.compare(np.arange(len(asked)), np.arange(len(block)))
-        yield hit_batch(block, asked, *matches.result())
+        matches = best_matches(to_matrix(asked["vector"]), to_matrix(block["vector"]), ranking)
+        yield hit_batch(block, asked, *matches)
 
     schema = hit_schema(corpus.schema, queries.schema)
     return rank_hits(block_join(corpus.select("id", "vector"), queries, best_of, schema), ranking)

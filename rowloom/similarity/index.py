@@ -8,8 +8,8 @@ last, so a stopped build leaves nothing that can be opened.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 from functools import partial
 from typing import Any
 
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from rowloom.functions.numeric import floor_div
 from rowloom.functions.vectors import is_usable, rejection_reason
+from rowloom.operators.joins import find_hot_keys, salts_per_key
 from rowloom.operators.ordering import latest_per_key
 from rowloom.operators.pinned import Pinned
 from rowloom.session import concurrently
@@ -51,7 +52,7 @@ from rowloom.sources.versioned import Catalog, VersionedTable
 
 LEAF_SIZE = 500
 # So many neighboring leaves are always written to the same file, unless they outgrow it.
-_LEAVES_KEPT_TOGETHER = 8
+_LEAVES_KEPT_TOGETHER = 4
 
 
 @dataclass(frozen=True)
@@ -84,6 +85,8 @@ class Layout:
     centers: Pinned
     codebooks: Codebooks
     settled: bool
+    # The leaves that are swollen with copies, and the number of tasks that write each.
+    hot_leaves: Mapping[str, int] = field(default_factory=dict)
 
 
 def _leaf_search(width: int, settled: bool) -> Search | None:
@@ -120,7 +123,9 @@ def learn_layout(
 
     learn_codebooks = partial(train_codebooks, points, n_points, width, slice_width)
     learned, codebooks = concurrently(records.sparkSession, learn_centers, learn_codebooks)
-    return Layout(width, learned, codebooks, settle)
+    sizes = learned.frame.select("id", "n_vectors")
+    hot_leaves = find_hot_keys(sizes, n_points, min_rows=_LEAVES_KEPT_TOGETHER * leaf_size)
+    return Layout(width, learned, codebooks, settle, hot_leaves)
 
 
 def _encode(records: DataFrame, layout: Layout) -> DataFrame:
@@ -141,10 +146,14 @@ def _encode(records: DataFrame, layout: Layout) -> DataFrame:
     return encoded.withColumn("shard", shard_of(F.col("leaf_id")))
 
 
-def _cluster_by_leaf(rows: DataFrame) -> DataFrame:
-    """A rebalance, unlike a repartition, splits a leaf that is swollen with copies."""
-    grouped = rows.withColumn("_group", floor_div(F.col("leaf_id"), _LEAVES_KEPT_TOGETHER))
-    return grouped.hint("rebalance", "_group").drop("_group").sortWithinPartitions("leaf_id")
+def _cluster_by_leaf(rows: DataFrame, layout: Layout) -> DataFrame:
+    """Salt the leaves that are known to be hot. The rebalance splits any that swell later."""
+    keys = {
+        "_group": floor_div(F.col("leaf_id"), _LEAVES_KEPT_TOGETHER),
+        "_salt": F.pmod(F.xxhash64("id"), salts_per_key("leaf_id", layout.hot_leaves)),
+    }
+    grouped = rows.withColumns(keys).hint("rebalance", *keys).drop(*keys)
+    return grouped.sortWithinPartitions("leaf_id")
 
 
 class VectorIndex:
@@ -192,7 +201,7 @@ class VectorIndex:
             raise ValueError("An index built from no vectors has no leaves; build it again")
 
         def resolve(rows: DataFrame) -> DataFrame:
-            return _cluster_by_leaf(latest_per_key(rows, [key], recency))
+            return _cluster_by_leaf(latest_per_key(rows, [key], recency), self.layout)
 
         self._table.merge(_encode(records, self.layout), [key], resolve)
         self.properties = self._table.properties
@@ -284,7 +293,7 @@ class IndexStore:
         }
         writes = [partial(table.attach, rows, label) for label, rows in side_tables.items()]
         table.overwrite(
-            _cluster_by_leaf(_encode(records, layout)),
+            _cluster_by_leaf(_encode(records, layout), layout),
             attachments=dict(zip(side_tables, concurrently(self._spark, *writes))),
             name=name,
             description=description,

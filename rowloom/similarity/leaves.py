@@ -19,7 +19,7 @@ from rowloom.operators.pinned import Pinned
 from rowloom.similarity.blocks import Batches, Kernel, block_join
 from rowloom.similarity.exact import exact_search, hit_batch, type_of
 from rowloom.similarity.matrices import nearest_rows, row_slices, runs_of, to_matrix
-from rowloom.similarity.scoring import SQUARED_L2, BestMatches, Ranking, closeness
+from rowloom.similarity.scoring import SQUARED_L2, BestMatches, Ranking, best_matches
 
 # Takes a corpus, queries and a ranking, and returns hits like ``exact_search``.
 Search = Callable[[DataFrame, DataFrame, Ranking], DataFrame]
@@ -91,28 +91,17 @@ def probe_leaves(
     def probe(block: pa.RecordBatch, leaves: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         leaves = leaves.sort_by("id")
         vectors, positions = to_matrix(block["vector"]), to_matrix(leaves["vector"])
-        for part in row_slices(len(vectors), min(ranking.k, len(positions))):
-            chosen = _best_columns(vectors[part], positions, ranking)
-            yield _by_shard(block[part], leaves["id"].to_numpy()[chosen])
+        n_probes = min(ranking.k, len(positions))
+        for part in row_slices(len(vectors), n_probes):
+            _, chosen, _ = best_matches(vectors[part], positions, ranking)
+            probed = leaves["id"].to_numpy()[chosen].reshape(-1, n_probes)
+            yield _by_shard(block[part], np.sort(probed, axis=1))
 
     query_id, vector = (type_of(queries.schema, name) for name in ("query_id", "vector"))
     schema = f"query_id {query_id}, vector {vector}, shard int, leaves array<int>"
     return block_join(queries.select("query_id", "vector"), centers, probe, schema)
 
 
-def _best_columns(queries: np.ndarray, centers: np.ndarray, ranking: Ranking) -> np.ndarray:
-    """Each query's k best centers in ascending order. A larger k keeps those of a smaller."""
-    k = min(ranking.k, len(centers))
-    chosen = []
-    for part in row_slices(len(queries), len(centers)):
-        scores = closeness(queries[part], centers, ranking.metric)
-        best = scores >= np.partition(scores, -k, axis=1)[:, [-k]]
-        tied = np.flatnonzero(np.count_nonzero(best, axis=1) > k)
-        best[tied[:, None], np.argsort(-scores[tied], axis=1, kind="stable")[:, k:]] = False
-        chosen.append(np.flatnonzero(best).reshape(-1, k) % len(centers))
-    return np.vstack(chosen)
-
-
 def _by_shard(queries: pa.RecordBatch, leaves: np.ndarray) -> pa.RecordBatch:
     """Repeat each query once per shard that its row of ascending ``leaves`` reaches into."""
     shards = leaves // LEAVES_PER_SHARD

@@ -56,19 +56,45 @@ def rounded_dot(a: Column, b: Column, decimals: int) -> Column:
     return F.arrow_udf(score, "double")(a, b)
 
 
-def closeness(queries: np.ndarray, candidates: np.ndarray, metric: str) -> np.ndarray:
-    """A queries-by-candidates matrix in which higher is better under either metric."""
-    scores = queries @ candidates.T
-    if metric == SQUARED_L2:
-        scores *= 2
-        scores -= np.einsum("ij,ij->i", candidates, candidates)
-        scores -= np.einsum("ij,ij->i", queries, queries)[:, None]
-    return scores
+def _squared_lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", vectors, vectors)
+
+
+class _Screen:
+    """Rough scores in single precision, which is twice as fast. Higher is better in either metric.
+
+    A candidate that trails another by more than the query's ``slack`` is certain to be worse, also
+    after both true scores are rounded.
+    """
+
+    def __init__(self, queries: np.ndarray, candidates: np.ndarray, ranking: Ranking):
+        if ranking.metric == SQUARED_L2:
+            # The nearest candidate has the highest 2 q·c - |c|², which is a dot product again.
+            queries = np.column_stack([2 * queries, np.ones(len(queries))])
+            candidates = np.column_stack([candidates, -_squared_lengths(candidates)])
+        # At lengths of at most 1 nothing overflows, and each component adds a bounded error.
+        lengths = np.sqrt(_squared_lengths(queries))
+        lengths[lengths == 0] = 1.0
+        longest = np.sqrt(_squared_lengths(candidates).max()) or 1.0
+        self.queries = (queries / lengths[:, None]).astype(np.float32)
+        self.candidates = (candidates / longest).astype(np.float32)
+        error = (queries.shape[1] + 4) * float(np.finfo(np.float32).eps)
+        self.slack = error + np.minimum(10.0**-ranking.decimals / (lengths * longest), 2.0)
+
+
+def _group_maxima(scores: np.ndarray, n_groups: int) -> np.ndarray:
+    """Per row, the highest score in each group of columns. No column counts twice."""
+    grouped = scores.shape[1] // n_groups * n_groups
+    if grouped <= n_groups:
+        return scores
+    maxima = scores[:, :grouped].reshape(len(scores), -1, n_groups).max(axis=1)
+    return np.hstack([maxima, scores[:, grouped:]])
 
 
 class BestMatches:
-    """Collects each query's best candidates over several partial comparisons.
+    """Collects each query's exact best candidates over several partial comparisons.
 
+    Rough scores rule out nearly all candidates, and only the rest are scored in double precision.
     The candidates must be sorted by id, so that a lower row number wins a tie.
     """
 
@@ -77,50 +103,71 @@ class BestMatches:
         self._candidates = candidates
         self._ranking = ranking
         self._k = min(ranking.k, len(candidates))
-        self._best = np.full((len(queries), self._k), -np.inf)
-        self._found = [(np.empty(0, np.intp), np.empty(0, np.intp), np.empty(0))]
+        self._screen = _Screen(queries, candidates, ranking)
+        # Per query the rough scores of k good candidates, the lowest first.
+        self._leaders = np.full((len(queries), self._k), -np.inf, np.float32)
+        self._found = [(np.empty(0, np.intp), np.empty(0, np.intp), np.empty(0, np.float32))]
 
     def compare(self, query_rows: np.ndarray, candidate_rows: np.ndarray) -> None:
-        candidates = self._candidates[candidate_rows]
+        """Let some queries meet some candidates, given in ascending order, for the first time."""
+        candidates = self._screen.candidates[candidate_rows]
         for part in row_slices(len(query_rows), len(candidate_rows)):
             rows = query_rows[part]
-            scores = closeness(self._queries[rows], candidates, self._ranking.metric)
-            merged = np.hstack([self._best[rows], scores])
-            merged.partition(-self._k, axis=1)
-            self._best[rows] = merged[:, -self._k :]
-            row, column = self._contenders(scores, self._floor(rows))
+            scores = self._screen.queries[rows] @ candidates.T
+            leaders = np.hstack([self._leaders[rows], _group_maxima(scores, max(32, 2 * self._k))])
+            leaders.partition(-self._k, axis=1)
+            self._leaders[rows] = leaders[:, -self._k :]
+            close = scores >= self._floor(rows)[:, None]
+            if np.count_nonzero(close) > 3 * self._k * len(rows):
+                self._break_ties(close, rows, candidate_rows)
+            row, column = np.divmod(np.flatnonzero(close), len(candidate_rows))
             self._found.append((rows[row], candidate_rows[column], scores[row, column]))
 
     def result(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Query rows, candidate rows and rounded scores of at most ``k`` matches per query."""
-        query, candidate, estimate = map(np.concatenate, zip(*self._found))
-        alive = estimate >= self._floor(query)
+        query, candidate, rough = map(np.concatenate, zip(*self._found))
+        alive = rough >= self._floor(query)
         query, candidate = query[alive], candidate[alive]
-        scores = rounded(self._pair_scores(query, candidate), self._ranking.decimals)
-        order = np.lexsort((candidate, -scores if self._ranking.metric == DOT else scores, query))
+        scores = self._true_scores(query, candidate)
+        order = np.lexsort((candidate, self._worst_last(scores), query))
         rank = np.arange(len(order)) - np.searchsorted(query[order], query[order])
         kept = order[rank < self._k]
         return query[kept], candidate[kept], scores[kept]
 
     def _floor(self, query_rows: np.ndarray) -> np.ndarray:
-        """Below this a score cannot tie with the k-th best so far, even after rounding."""
-        return self._best[query_rows, 0] - 10.0**-self._ranking.decimals
-
-    def _contenders(self, scores: np.ndarray, floor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        close = scores >= floor[:, None]
-        if np.count_nonzero(close) > 2 * self._k * len(scores):
-            # Many copies of one vector tie, and only the first k of them can win.
-            tied = np.flatnonzero(close.sum(axis=1) > self._k)
-            order = np.argsort(-rounded(scores[tied], self._ranking.decimals), 1, kind="stable")
-            close[tied[:, None], order[:, self._k :]] = False
-        return np.divmod(np.flatnonzero(close), scores.shape[1])
-
-    def _pair_scores(self, query: np.ndarray, candidate: np.ndarray) -> np.ndarray:
-        """Score the winners directly: equal vectors get equal bits, and no terms cancel."""
+        """Below this rough score, k other candidates are certain to be better."""
+        return (self._leaders[query_rows, 0] - self._screen.slack[query_rows]).astype(np.float32)
+
+    def _worst_last(self, scores: np.ndarray) -> np.ndarray:
+        return -scores if self._ranking.metric == DOT else scores
+
+    def _break_ties(self, close: np.ndarray, rows: np.ndarray, candidate_rows: np.ndarray) -> None:
+        """Of a crowd of close candidates, such as copies of one vector, leave only the best k."""
+        crowded = np.flatnonzero(np.count_nonzero(close, axis=1) > 2 * self._k)
+        queries, candidates = self._queries[rows[crowded]], self._candidates[candidate_rows]
+        if self._ranking.metric == DOT:
+            scores = queries @ candidates.T
+        else:
+            scores = np.array([_squared_lengths(query - candidates) for query in queries])
+        scores = rounded(scores, self._ranking.decimals)
+        order = np.argsort(self._worst_last(scores), axis=1, kind="stable")
+        close[crowded[:, None], order[:, self._k :]] = False
+
+    def _true_scores(self, query: np.ndarray, candidate: np.ndarray) -> np.ndarray:
+        """Score pairs one by one: equal vectors get equal bits, and no terms cancel."""
         scores = np.empty(len(query))
         for part in row_slices(len(query), self._queries.shape[1]):
             a, b = self._queries[query[part]], self._candidates[candidate[part]]
             if self._ranking.metric == SQUARED_L2:
                 a = b = a - b
             scores[part] = np.einsum("ij,ij->i", a, b)
-        return scores
+        return rounded(scores, self._ranking.decimals)
+
+
+def best_matches(
+    queries: np.ndarray, candidates: np.ndarray, ranking: Ranking
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``BestMatches.result`` of comparing every query with every candidate."""
+    matches = BestMatches(queries, candidates, ranking)
+    matches.compare(np.arange(len(queries)), np.arange(len(candidates)))
+    return matches.result()

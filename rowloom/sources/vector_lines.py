@@ -54,8 +54,8 @@ def check_vector_lines(lines: DataFrame, width: int) -> DataFrame:
     # Only a line that does not fit the schema is parsed again without one, to say what it lacks.
     misfit = F.when(components.isNull(), parse_object(line))
     key = F.coalesce(string_at(F.col("_record.id"), "$"), string_at(F.col("_misfit"), "$.id"))
-    # The cast alone would also take '1f', '0x1p3' and padded numbers.
-    only_decimals = matches(F.array_join(components, ""), "[0-9.eE+-]*+")
+    # The cast alone would take '1f', '0x1p3' and padding. Java matches a list faster than a range.
+    only_decimals = matches(F.array_join(components, ""), "[0123456789.eE+-]*")
     status = (
         F.when(components.isNull() & matches(line, r"\s*+"), "blank")
         .when(components.isNull() & F.isnull("_misfit"), "bad_json")

@@ -2,12 +2,13 @@
 
 import json
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from rowloom.plans.indexes import answer_from_vector_folder, read_leaf_centers, store_leaf_centers
 from rowloom.similarity.index import IndexStore, SearchSettings, learn_layout
-from tests.support import rows_of
+from tests.support import configured, rows_of
 from tests.vector_support import clustered, corpus_of, queries_of, share_missed
 
 CORPUS, QUERIES = clustered(800, 8), clustered(12, 8, seed=1)
@@ -50,6 +51,15 @@ def test_a_build_can_use_stored_centers(spark, store, tmp_path):
     assert len(sizes) == 8 and rows_of(index.leaf_sizes()) == sizes and missed(spark, index) == 0
 
 
+def test_a_leaf_of_copies_is_written_by_several_tasks(spark, store):
+    records = corpus_of(spark, np.vstack([clustered(4000, 8), np.tile(QUERIES[0], (2000, 1))]))
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        index = build(store, records)
+    copies = index.read().where("id >= 4000").groupBy("leaf_id", "_metadata.file_name").count()
+    leaves, _, sizes = zip(*copies.collect())
+    assert len(set(leaves)) == 1 and sum(sizes) == 2000 and len(sizes) > 2
+
+
 def test_unusable_vectors_are_set_aside(spark, store):
     damaged = spark.createDataFrame([(-1, None), (-2, [1.0])], "id bigint, vector array<float>")
     index = build(store, corpus_of(spark, CORPUS).union(damaged))

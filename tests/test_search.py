@@ -18,7 +18,7 @@ from rowloom.similarity.exact import (
     range_search,
     score_statistics,
 )
-from rowloom.similarity.scoring import DOT, SQUARED_L2, BestMatches, Ranking, rounded
+from rowloom.similarity.scoring import DOT, SQUARED_L2, BestMatches, Ranking, best_matches, rounded
 from rowloom.similarity.svm import svm_search
 from tests.support import configured, physical_plan, rows_of
 from tests.vector_support import clustered, corpus_of, queries_of, squared_distances
@@ -127,3 +127,12 @@ def test_best_matches_do_not_depend_on_how_candidates_are_split(corpus, ranking,
     ranked = brute_force(queries, corpus, ranking)
     expected = [(query, key, score) for query, _, key, score in ranked]
     assert list(zip(*matches.result())) == expected
+
+
+@pytest.mark.parametrize("metric", [DOT, SQUARED_L2])
+@pytest.mark.parametrize("scale, offset", [(1, 0), (1e-4, 1), (1, 1e4), (1e30, 0), (1e-30, 0)])
+def test_screening_in_single_precision_loses_no_match(metric, scale, offset):
+    queries, corpus = (scale * clustered(n, 8, seed=n) + offset for n in (30, 900))
+    query_rows, corpus_rows, _ = best_matches(queries, corpus, Ranking(5, metric))
+    expected = brute_force(queries, corpus, Ranking(5, metric))
+    assert list(zip(query_rows, corpus_rows)) == [(query, key) for query, _, key, _ in expected]
