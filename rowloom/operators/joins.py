@@ -74,8 +74,8 @@ def join_dimension(
 def unseen(batch: DataFrame, history: DataFrame, key: str) -> DataFrame:
     """The rows of a stored batch whose key is not in a far larger history.
 
-    A plain anti join would shuffle the whole history. Reducing it to the batch's keys first lets
-    Spark broadcast those when they are few, and only scan the history's key column.
+    A plain anti join would shuffle the whole history. Reducing it to the batch's keys first takes
+    only a scan of its key column.
     """
-    known = history.select(key).join(batch.select(key), key, "left_semi")
+    known = history.select(key).join(key_set(batch, [key]), key, "left_semi")
     return batch.join(known, key, "left_anti")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
@@ -29,13 +28,13 @@ from rowloom.plans.questions import embed_questions, liked, question_url
 from rowloom.plans.search_texts import embed_searches
 from rowloom.plans.vectors import CUTOVER, RECENCY
 from rowloom.session import concurrently
-from rowloom.similarity.clustering import seed_centers, settle_centers
 from rowloom.similarity.exact import exact_search, fetch_payload
 from rowloom.similarity.index import (
     LEAF_SIZE,
     IndexStore,
     SearchSettings,
     VectorIndex,
+    learn_centers,
     learn_layout,
 )
 from rowloom.similarity.matrices import vector_bytes
@@ -140,9 +139,7 @@ def store_leaf_centers(
     corpus: DataFrame, width: int, path: str, leaf_size: int = LEAF_SIZE
 ) -> DataFrame:
     """Write settled centers as ``(leaf_id, centroid, n_vectors, squared_error)`` rows."""
-    n_rows = corpus.count()
-    seeds = seed_centers(corpus, n_rows, math.ceil(n_rows / leaf_size), width)
-    leaves = settle_centers(corpus, seeds, width).frame
+    leaves = learn_centers(corpus, corpus.count(), width, leaf_size, settle=True).frame
     return replace_parquet(leaves.withColumnsRenamed({"id": "leaf_id", "vector": "centroid"}), path)
 
 

@@ -37,7 +37,7 @@ from rowloom.similarity.leaves import (
     shard_of,
 )
 from rowloom.similarity.matrices import to_matrix, vector_bytes
-from rowloom.similarity.neighbors import approximate_search
+from rowloom.similarity.neighbors import approximate_search, pruned_search
 from rowloom.similarity.quantization import (
     Codebooks,
     codebooks_from_frame,
@@ -89,14 +89,25 @@ class Layout:
     hot_leaves: Mapping[str, int] = field(default_factory=dict)
 
 
-def _leaf_search(width: int, settled: bool) -> Search | None:
-    return None if settled else partial(approximate_search, width=width)
+def _leaf_search(width: int, settled: bool) -> Search:
+    return partial(pruned_search if settled else approximate_search, width=width)
 
 
 def _usable(records: DataFrame, width: int) -> DataFrame:
     return records.where(is_usable(F.col("vector"), width))
 
 
+def learn_centers(
+    points: DataFrame, n_points: int, width: int, leaf_size: int, *, settle: bool
+) -> Pinned:
+    """One center per ``leaf_size`` points, fitted on a sample and then, with ``settle``, on all."""
+    k, search = math.ceil(n_points / leaf_size), _leaf_search(width, settled=False)
+    seeds = seed_centers(points, n_points, k, width, search=search)
+    if not settle:
+        return seeds
+    return settle_centers(points, seeds, width, search=_leaf_search(width, settled=True))
+
+
 def learn_layout(
     records: DataFrame,
     width: int,
@@ -107,22 +118,19 @@ def learn_layout(
 ) -> Layout:
     """Learn leaves of about ``leaf_size`` rows, and codebooks, from ``(id, vector)`` records.
 
-    Centers fitted on a sample, or the stored ``centers`` of an earlier run, search well. With
-    ``settle`` they are refined on all rows, and rows always go to their very nearest center, at a
-    cost of rows times leaves per pass.
+    Centers fitted on a sample search well. With ``settle`` they are refined on all rows, and rows
+    always go to their very nearest center, which costs far more. The stored ``centers`` of an
+    earlier run are taken as they are.
     """
     points = _usable(records, width).select("id", "vector")
     n_points = points.count()
     # Errors average out over a wide vector, so it can do with fewer bits per component.
     slice_width = math.gcd(width, 2 if width <= 128 else 8)
-
-    def learn_centers() -> Pinned:
-        k, search = math.ceil(n_points / leaf_size), _leaf_search(width, settled=False)
-        seeds = centers or seed_centers(points, n_points, k, width, search=search)
-        return settle_centers(points, seeds, width) if settle else seeds
-
-    learn_codebooks = partial(train_codebooks, points, n_points, width, slice_width)
-    learned, codebooks = concurrently(records.sparkSession, learn_centers, learn_codebooks)
+    learned, codebooks = concurrently(
+        records.sparkSession,
+        lambda: centers or learn_centers(points, n_points, width, leaf_size, settle=settle),
+        lambda: train_codebooks(points, n_points, width, slice_width),
+    )
     sizes = learned.frame.select("id", "n_vectors")
     hot_leaves = find_hot_keys(sizes, n_points, min_rows=_LEAVES_KEPT_TOGETHER * leaf_size)
     return Layout(width, learned, codebooks, settle, hot_leaves)

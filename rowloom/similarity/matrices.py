@@ -22,6 +22,7 @@ def to_matrix(vectors: pa.Array, dtype: type = np.float64) -> np.ndarray:
 
 
 def to_lists(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as a column of arrays."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
@@ -39,6 +40,18 @@ def runs_of(values: np.ndarray) -> dict[int, np.ndarray]:
     return {int(values[run[0]]): run for run in runs if len(run)}
 
 
+def squared_lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", vectors, vectors)
+
+
+def squared_gaps(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """The points-by-centers matrix of squared distances."""
+    origin = centers.mean(axis=0)
+    points, centers = points - origin, centers - origin
+    gaps = squared_lengths(points)[:, None] - 2 * points @ centers.T + squared_lengths(centers)
+    return np.maximum(gaps, 0.0)
+
+
 def nearest_rows(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
     """For each point the row of its nearest center, the first on a tie."""
     # |x - c|² = |x|² - 2 x·c + |c|², whose first term is the same for every center.

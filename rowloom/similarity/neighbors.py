@@ -1,4 +1,8 @@
-"""Approximate nearest neighbors when the queries are as many as the corpus."""
+"""Nearest neighbors when both the queries and the corpus are large.
+
+The corpus is cut into leaves, and each query meets only the members of some of them. Both tables
+are read several times and neither is broadcast.
+"""
 
 from __future__ import annotations
 
@@ -21,14 +25,17 @@ from rowloom.similarity.exact import exact_search, hit_schema
 from rowloom.similarity.leaves import (
     FINE_DECIMALS,
     LEAVES_PER_SHARD,
+    Search,
     assign_leaves,
     leaf_scanner,
+    leaves_within_reach,
     probe_leaves,
     shard_of,
 )
 from rowloom.similarity.matrices import vector_bytes
-from rowloom.similarity.scoring import Ranking, rank_hits
+from rowloom.similarity.scoring import SQUARED_L2, Ranking, rank_hits
 from rowloom.sources.scratch import materialize
+from rowloom.sources.tables import spread_over_cores
 
 log = logging.getLogger(__name__)
 
@@ -43,14 +50,11 @@ def approximate_search(
     """Like ``exact_search``, but a query meets only the members of its most promising leaves.
 
     It probes as many leaves as a sample of the queries needs to reach ``recall``. Once the centers
-    are too many to compare with, this same search finds the leaves, one level up. Both tables are
-    read several times and neither is broadcast.
+    are too many to compare with, this same search finds the leaves, one level up.
     """
     search = partial(approximate_search, width=width, recall=(3 + recall) / 4)
-    n_rows, n_queries = corpus.count(), queries.count()
-    seeds = seed_centers(corpus, n_rows, math.ceil(n_rows / LEAF_SIZE), width, search=search)
-    assigned = assign_leaves(corpus.select("id", "vector"), seeds, search=search).drop("distance")
-    members = materialize(assigned.withColumn("shard", shard_of(F.col("leaf_id"))), "members")
+    seeds, members = _cut_into_leaves(corpus, width, search)
+    n_queries = queries.count()
 
     # With no leaf empty, k probes are sure to find k candidates.
     used = members.select(F.col("leaf_id").alias("id")).distinct()
@@ -61,19 +65,49 @@ def approximate_search(
         n_probes = max(n_probes, _probes_needed(members, centers, trial, ranking, width, recall))
     log.info("Probing %d of %d leaves for each of %d queries", n_probes, centers.n_rows, n_queries)
 
-    leaves = Ranking(n_probes, ranking.metric, FINE_DECIMALS)
-    probes = materialize(probe_leaves(queries, centers, leaves, search=search), "probes")
-    shard_rows = LEAVES_PER_SHARD * LEAF_SIZE
-    per_core = max(LEAF_SIZE, math.ceil(n_queries / parallelism(corpus.sparkSession)))
-    hits = tile_join(
-        members,
-        probes,
-        leaf_scanner(ranking),
-        f"{hit_schema(corpus.schema, queries.schema)}, leaf_id int",
-        key="shard",
-        tile_rows=(2 * shard_rows, min(shard_rows, per_core)),
+    best_leaves = Ranking(n_probes, ranking.metric, FINE_DECIMALS)
+    probes = probe_leaves(spread_over_cores(queries), centers, best_leaves, search=search)
+    return _scan_leaves(members, probes, ranking, n_queries)
+
+
+def pruned_search(
+    corpus: DataFrame, queries: DataFrame, ranking: Ranking, *, width: int
+) -> DataFrame:
+    """Each query's very nearest row, skipping the leaves that are certain to lie too far away.
+
+    The result is that of ``exact_search``. The more clustered the rows are, the more is skipped.
+    """
+    if (ranking.k, ranking.metric) != (1, SQUARED_L2):
+        raise ValueError(f"Only the one nearest row can be found this way, not {ranking}")
+    search = partial(approximate_search, width=width)
+    seeds, members = _cut_into_leaves(corpus, width, search)
+    extents = members.groupBy(F.col("leaf_id").alias("id")).agg(
+        F.min_by("vector", "distance").alias("member"), F.max("distance").alias("max_distance")
     )
-    return rank_hits(hits.drop("leaf_id"), ranking)
+    leaves = Pinned(seeds.frame.join(extents, "id"), vector_bytes(2 * width), max_rows=seeds.n_rows)
+    return _scan_leaves(members, leaves_within_reach(queries, leaves), ranking, queries.count())
+
+
+def nearest_others(
+    corpus: DataFrame, ranking: Ranking, *, width: int, recall: float = 0.9
+) -> DataFrame:
+    """``(query_id, rank, id, score)`` of every row's approximately best other rows."""
+    with_self = replace(ranking, k=ranking.k + 1)
+    # Ties go to the lower id, so later copies of a vector can never be listed. They still search.
+    digest = {"_high": F.xxhash64("vector"), "_low": F.xxhash64(F.lit(1), "vector")}
+    first_copies = top_per_group(corpus.withColumns(digest), list(digest), ["id"], with_self.k)
+    candidates = materialize(first_copies.select("id", "vector"), "candidates")
+    queries = corpus.select(F.col("id").alias("query_id"), "vector")
+    hits = approximate_search(candidates, queries, with_self, width=width, recall=recall)
+    return rank_hits(hits.where(F.col("id") != F.col("query_id")).drop("rank"), ranking)
+
+
+def _cut_into_leaves(corpus: DataFrame, width: int, search: Search) -> tuple[Pinned, DataFrame]:
+    """The centers of the leaves, and the stored rows with their leaf, distance and shard."""
+    n_rows = corpus.count()
+    seeds = seed_centers(corpus, n_rows, math.ceil(n_rows / LEAF_SIZE), width, search=search)
+    assigned = assign_leaves(corpus.select("id", "vector"), seeds, search=search)
+    return seeds, materialize(assigned.withColumn("shard", shard_of(F.col("leaf_id"))), "members")
 
 
 def _probes_needed(
@@ -94,15 +128,18 @@ def _probes_needed(
     return math.ceil(places.agg(F.percentile("rank", recall)).first()[0] or 0) + 1
 
 
-def nearest_others(
-    corpus: DataFrame, ranking: Ranking, *, width: int, recall: float = 0.9
+def _scan_leaves(
+    members: DataFrame, probes: DataFrame, ranking: Ranking, n_queries: int
 ) -> DataFrame:
-    """``(query_id, rank, id, score)`` of every row's approximately best other rows."""
-    with_self = replace(ranking, k=ranking.k + 1)
-    # Ties go to the lower id, so later copies of a vector can never be listed. They still search.
-    digest = {"_high": F.xxhash64("vector"), "_low": F.xxhash64(F.lit(1), "vector")}
-    first_copies = top_per_group(corpus.withColumns(digest), list(digest), ["id"], with_self.k)
-    candidates = materialize(first_copies.select("id", "vector"), "candidates")
-    queries = corpus.select(F.col("id").alias("query_id"), "vector")
-    hits = approximate_search(candidates, queries, with_self, width=width, recall=recall)
-    return rank_hits(hits.where(F.col("id") != F.col("query_id")).drop("rank"), ranking)
+    """Bring the probes to the shards that they name, and rank what they find there."""
+    shard_rows = LEAVES_PER_SHARD * LEAF_SIZE
+    per_core = max(LEAF_SIZE, math.ceil(n_queries / parallelism(members.sparkSession)))
+    hits = tile_join(
+        members.drop("distance"),
+        materialize(probes, "probes"),
+        leaf_scanner(ranking),
+        f"{hit_schema(members.schema, probes.schema)}, leaf_id int",
+        key="shard",
+        tile_rows=(2 * shard_rows, min(shard_rows, per_core)),
+    )
+    return rank_hits(hits.drop("leaf_id"), ranking)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowloom.operators.ordering import top_per_group
-from rowloom.similarity.matrices import row_slices, to_matrix
+from rowloom.similarity.matrices import row_slices, squared_lengths, to_matrix
 
 DOT = "dot"
 SQUARED_L2 = "squared_l2"
@@ -56,10 +56,6 @@ def rounded_dot(a: Column, b: Column, decimals: int) -> Column:
     return F.arrow_udf(score, "double")(a, b)
 
 
-def _squared_lengths(vectors: np.ndarray) -> np.ndarray:
-    return np.einsum("ij,ij->i", vectors, vectors)
-
-
 class _Screen:
     """Rough scores in single precision, which is twice as fast. Higher is better in either metric.
 
@@ -71,11 +67,11 @@ class _Screen:
         if ranking.metric == SQUARED_L2:
             # The nearest candidate has the highest 2 q·c - |c|², which is a dot product again.
             queries = np.column_stack([2 * queries, np.ones(len(queries))])
-            candidates = np.column_stack([candidates, -_squared_lengths(candidates)])
+            candidates = np.column_stack([candidates, -squared_lengths(candidates)])
         # At lengths of at most 1 nothing overflows, and each component adds a bounded error.
-        lengths = np.sqrt(_squared_lengths(queries))
+        lengths = np.sqrt(squared_lengths(queries))
         lengths[lengths == 0] = 1.0
-        longest = np.sqrt(_squared_lengths(candidates).max()) or 1.0
+        longest = np.sqrt(squared_lengths(candidates).max()) or 1.0
         self.queries = (queries / lengths[:, None]).astype(np.float32)
         self.candidates = (candidates / longest).astype(np.float32)
         error = (queries.shape[1] + 4) * float(np.finfo(np.float32).eps)
@@ -148,7 +144,7 @@ class BestMatches:
         if self._ranking.metric == DOT:
             scores = queries @ candidates.T
         else:
-            scores = np.array([_squared_lengths(query - candidates) for query in queries])
+            scores = np.array([squared_lengths(query - candidates) for query in queries])
         scores = rounded(scores, self._ranking.decimals)
         order = np.argsort(self._worst_last(scores), axis=1, kind="stable")
         close[crowded[:, None], order[:, self._k :]] = False

@@ -12,7 +12,9 @@ sample leaves only a few such passes to run over the corpus.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,19 +33,48 @@ from rowloom.sources.tables import empty_frame
 log = logging.getLogger(__name__)
 
 START_SAMPLE_ROWS = 2048
+_MAX_SAMPLE_STEPS = 50
 # A model gets the strongest regularization that leaves at most this share of records positive.
 STRENGTHS = (5e-2, 5e-3, 5e-4, 5e-5, 5e-6, 5e-7)
 MAX_POSITIVE_SHARE = 0.1
 
-# ``model`` is the best so far and ``trial`` the next to measure, each as weights and then bias.
-_STATE = (
-    "vector array<double>, strength double, model array<double>, loss double, "
-    "trial array<double>, done boolean"
+_FIT_SCHEMA = (
+    "query array<double>, strength double, model array<double>, trial array<double>, "
+    "loss double, done boolean"
 )
 
 
-def _with_ones(vectors: np.ndarray) -> np.ndarray:
-    return np.column_stack([vectors, np.ones(len(vectors))])
+class _Fit(NamedTuple):
+    """One query's training so far. Vectors end in a 1, so that a model is its weights and bias.
+
+    ``model`` is the best yet and has the given ``loss``, and ``trial`` is the next to measure.
+    """
+
+    query: np.ndarray
+    strength: float
+    model: np.ndarray
+    trial: np.ndarray
+    loss: float = math.inf
+    done: bool = False
+
+    def advance(self, mean_gram: np.ndarray, tolerance: float) -> _Fit:
+        """Take a Newton step from the trial model if it lowered the loss, else go back half way."""
+        if self.done:
+            return self
+        query, trial = np.asarray(self.query), np.asarray(self.trial)
+        penalty = np.diag(np.append(np.full(len(query) - 1, self.strength), 0.0))
+        hessian = penalty + np.outer(query, query) + mean_gram
+        pull = query - mean_gram[-1]
+        loss = trial @ hessian @ trial - 2 * trial @ pull + 1 + mean_gram[-1, -1]
+        if loss > self.loss:
+            return self._replace(trial=(trial + self.model) / 2)
+        step = np.linalg.solve(hessian, pull) - trial
+        done = bool(step @ hessian @ step <= tolerance * loss)
+        return self._replace(model=trial, trial=trial + step, loss=loss, done=done)
+
+
+def _with_ones(vectors: pa.Array) -> np.ndarray:
+    return np.column_stack([to_matrix(vectors), np.ones(len(vectors))])
 
 
 def _gram(records: np.ndarray, model: np.ndarray) -> np.ndarray:
@@ -52,93 +83,89 @@ def _gram(records: np.ndarray, model: np.ndarray) -> np.ndarray:
     return inside.T @ inside
 
 
-def _advance(state: dict, mean_gram: np.ndarray, tolerance: float) -> dict:
-    """Take a Newton step from the trial model if it lowered the loss, else go back half way."""
-    query, trial = np.asarray(state["vector"]), np.asarray(state["trial"])
-    penalty = np.diag(np.append(np.full(len(query) - 1, state["strength"]), 0.0))
-    hessian = penalty + np.outer(query, query) + mean_gram
-    pull = query - mean_gram[-1]
-    loss = trial @ hessian @ trial - 2 * trial @ pull + 1 + mean_gram[-1, -1]
-    if loss > state["loss"]:
-        return state | {"trial": (trial + state["model"]) / 2}
-    step = np.linalg.solve(hessian, pull) - trial
-    done = bool(step @ hessian @ step <= tolerance * loss)
-    return state | {"model": trial, "loss": loss, "trial": trial + step, "done": done}
+def _fit_rows(query_ids: pa.Array, fits: Iterable[_Fit]) -> pa.RecordBatch:
+    rows = pa.RecordBatch.from_pylist([fit._asdict() for fit in fits])
+    return rows.add_column(0, "query_id", query_ids)
 
 
-def _start(query: np.ndarray, sample: np.ndarray, tolerance: float) -> dict:
+def _first_fit(query: np.ndarray, sample: np.ndarray, tolerance: float) -> _Fit:
     """Choose the strength and a first model on the sample."""
-    tried = []
-    model = np.zeros(len(query))
+    model, tried = np.zeros(len(query)), []
     for strength in STRENGTHS:
-        fresh = {"vector": query, "strength": strength, "loss": np.inf, "done": False}
-        state = fresh | {"model": model, "trial": model}
-        for _ in range(50):
-            state = _advance(state, _gram(sample, state["trial"]) / len(sample), tolerance)
-            if state["done"]:
+        fit = _Fit(query, strength, model, trial=model)
+        for _ in range(_MAX_SAMPLE_STEPS):
+            fit = fit.advance(_gram(sample, fit.trial) / len(sample), tolerance)
+            if fit.done:
                 break
-        model = state["model"]
-        share = np.mean(sample @ model >= 0).round(2)
-        tried.append((share, fresh | {"model": model, "trial": model}))
-        if share <= MAX_POSITIVE_SHARE:
+        model = fit.model
+        positive_share = np.mean(sample @ model >= 0).round(2)
+        tried.append((positive_share, _Fit(query, strength, model, trial=model)))
+        if positive_share <= MAX_POSITIVE_SHARE:
             break
     return min(tried, key=lambda attempt: attempt[0])[1]
 
 
-def train_exemplar_svms(
-    corpus: DataFrame, queries: Pinned, width: int, *, tolerance: float = 1e-4, max_passes: int = 30
+def _start_on_sample(
+    corpus: DataFrame, n_records: int, queries: Pinned, tolerance: float
 ) -> DataFrame:
-    """``(query_id, weights, bias)`` of each query's model; none if the corpus is empty."""
-    query_id = f"query_id {type_of(queries.schema, 'query_id')}"
-    schema, gram_schema = f"{query_id}, {_STATE}", f"{query_id}, gram array<double>"
-    n_records = corpus.count()
-    if not n_records:
-        return empty_frame(corpus.sparkSession, f"{query_id}, weights array<double>, bias double")
+    """Each query's ``_Fit`` on a sample of fixed size, which every task gets a copy of."""
     sampled = sample_by_key(corpus, "id", START_SAMPLE_ROWS / n_records, seed="svm")
     rows = sampled.orderBy("id").limit(2 * START_SAMPLE_ROWS).toArrow()
-    sample = _with_ones(to_matrix(rows["vector"].combine_chunks()))
+    sample = _with_ones(rows["vector"].combine_chunks())
 
     def start(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            asked = zip(batch["query_id"], _with_ones(to_matrix(batch["vector"])))
-            yield _state_batch([{"query_id": i} | _start(q, sample, tolerance) for i, q in asked])
+            fits = (_first_fit(query, sample, tolerance) for query in _with_ones(batch["vector"]))
+            yield _fit_rows(batch["query_id"], fits)
+
+    schema = f"query_id {type_of(queries.schema, 'query_id')}, {_FIT_SCHEMA}"
+    return queries.frame.mapInArrow(start, schema)
+
 
-    def measure(block: pa.RecordBatch, states: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        records, trials = _with_ones(to_matrix(block["vector"])), to_matrix(states["trial"])
-        for part in row_slices(len(trials), (width + 1) ** 2):
+def _newton_pass(corpus: DataFrame, n_records: int, fits: Pinned, tolerance: float) -> DataFrame:
+    """Measure all trial models in one scan of the corpus, and advance each ``_Fit``."""
+
+    def measure(block: pa.RecordBatch, trying: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        records, trials = _with_ones(block["vector"]), to_matrix(trying["trial"])
+        for part in row_slices(len(trials), records.shape[1] ** 2):
             grams = np.array([_gram(records, trial).ravel() for trial in trials[part]])
-            yield pa.record_batch([states["query_id"][part], to_lists(grams)], ["query_id", "gram"])
+            yield pa.record_batch([trying["query_id"][part], to_lists(grams)], ["query_id", "gram"])
 
     def advance(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            grams = to_matrix(batch["gram"]).reshape(-1, width + 1, width + 1) / n_records
-            before = batch.drop_columns("gram")
-            after = [
-                state if state["done"] else _advance(state, gram, tolerance)
-                for state, gram in zip(before.to_pylist(), grams)
-            ]
-            yield pa.RecordBatch.from_pylist(after, before.schema)
+            before = [_Fit(**row) for row in batch.select(_Fit._fields).to_pylist()]
+            side = len(before[0].query)
+            grams = to_matrix(batch["gram"]).reshape(-1, side, side) / n_records
+            after = (fit.advance(gram, tolerance) for fit, gram in zip(before, grams))
+            yield _fit_rows(batch["query_id"], after)
+
+    gram_schema = f"query_id {type_of(fits.schema, 'query_id')}, gram array<double>"
+    grams = sum_arrays(block_join(corpus, fits, measure, gram_schema, combine=add_up))
+    return fits.join_side.join(grams, "query_id").mapInArrow(advance, fits.schema)
+
+
+def train_exemplar_svms(
+    corpus: DataFrame, queries: Pinned, width: int, *, tolerance: float = 1e-4, max_passes: int = 30
+) -> DataFrame:
+    """``(query_id, weights, bias)`` of each query's model; none if the corpus is empty."""
+    n_records = corpus.count()
+    if not n_records:
+        key = f"query_id {type_of(queries.schema, 'query_id')}"
+        return empty_frame(corpus.sparkSession, f"{key}, weights array<double>, bias double")
 
     def pin(frame: DataFrame) -> Pinned:
         # A task that is sent a model also sums up its matrix.
         return Pinned(frame, vector_bytes((width + 4) * (width + 1)), max_rows=queries.n_rows)
 
-    states = pin(queries.frame.mapInArrow(start, schema))
+    fits = pin(_start_on_sample(corpus, n_records, queries, tolerance))
     for _ in range(max_passes):
-        grams = block_join(corpus, states, measure, gram_schema, combine=add_up)
-        measured = states.join_side.join(sum_arrays(grams), "query_id")
-        states = pin(measured.mapInArrow(advance, schema))
-        if states.frame.where(~F.col("done")).isEmpty():
+        fits = pin(_newton_pass(corpus, n_records, fits, tolerance))
+        if fits.frame.where(~F.col("done")).isEmpty():
             break
     else:
         log.warning("Some models were still improving after %d passes", max_passes)
     weights, bias = F.slice("model", 1, width), F.col("model")[width]
-    return states.frame.select("query_id", weights.alias("weights"), bias.alias("bias"))
-
-
-def _state_batch(states: list[dict]) -> pa.RecordBatch:
-    order = ["query_id", "vector", "strength", "model", "loss", "trial", "done"]
-    return pa.RecordBatch.from_pylist(states).select(order)
+    return fits.frame.select("query_id", weights.alias("weights"), bias.alias("bias"))
 
 
 def svm_search(corpus: DataFrame, queries: Pinned, k: int, width: int) -> DataFrame:

@@ -2,18 +2,28 @@
 
 from __future__ import annotations
 
+import functools
 import uuid
+from typing import Any
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
+@functools.cache
+def _hadoop(context: SparkContext) -> tuple[Any, Any]:
+    """Hadoop's path class and the session's file system settings. PySpark has no API for them."""
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
+
+
 class SharedPath:
     """A path on the cluster's file system."""
 
     def __init__(self, spark: SparkSession, path: str):
+        hadoop_path, settings = _hadoop(spark.sparkContext)
         self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = hadoop_path(path)
+        self._fs = self._path.getFileSystem(settings)
         self.path = path
 
     def exists(self) -> bool:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rowloom.inference.models import HASHING_MODEL, EmbeddingModel
 from rowloom.inference.pacing import Quota
 from rowloom.operators.documents import embed_passages, latest_fetches
+from rowloom.operators.joins import key_set
 from rowloom.sources.scratch import materialize
 from rowloom.sources.versioned import VersionedTable
 from rowloom.streaming.runner import Stamp, keep_current
@@ -22,7 +23,7 @@ def _fetch() -> Column:
 
 def _newer_than_stored(pages: DataFrame, stored: DataFrame) -> DataFrame:
     markers = stored.where(F.col("chunk_no").isNull()).select("url", _fetch().alias("stored"))
-    known = markers.join(pages.select("url"), "url", "left_semi")
+    known = markers.join(key_set(pages, ["url"]), "url", "left_semi")
     is_newer = F.col("stored").isNull() | (_fetch() > F.col("stored"))
     return pages.join(known, "url", "left").where(is_newer).drop("stored")
 
