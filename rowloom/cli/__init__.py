@@ -6,7 +6,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 
-from rowloom.cli import etl, inference, search, streams
+from rowloom.cli import etl, inference, reports, search, streams
 from rowloom.cli.options import Commands
 from rowloom.session import get_session
 
@@ -15,7 +15,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rowloom", description=__doc__)
     parser.add_argument("--master", help="Spark master, for runs without spark-submit")
     commands = Commands(parser)
-    for group in (etl, inference, search, streams):
+    for group in (etl, inference, search, streams, reports):
         group.register(commands)
     return parser
 

@@ -1,9 +1,7 @@
-"""Commands that read CSV files or report on stored tables."""
+"""Commands that turn CSV files into tables."""
 
 from __future__ import annotations
 
-import pkgutil
-
 from pyspark.sql import SparkSession
 
 from rowloom.cli.options import Arguments, Commands
@@ -11,7 +9,6 @@ from rowloom.plans.deliveries import accept_ratings, load_tag_lines, merge_deliv
 from rowloom.plans.movies import RELEASED_AFTER, run_genre_ratings_etl
 from rowloom.plans.people import run_people_etl
 from rowloom.sources.lines import read_lines, without_headers
-from rowloom.sources.tables import preview, replace_parquet
 from rowloom.sources.versioned import VersionedTable
 
 
@@ -47,12 +44,6 @@ def compact(spark: SparkSession, args: Arguments) -> None:
         print(folder)
 
 
-def report(spark: SparkSession, args: Arguments) -> None:
-    """Run a report or recipe, such as plans.movies:top_movies_per_genre, on a folder of tables."""
-    result = pkgutil.resolve_name(f"rowloom.{args.name}")(spark, args.data_dir)
-    print(preview(replace_parquet(result, args.output) if args.output else result))
-
-
 def register(commands: Commands) -> None:
     option = commands.add(clean_people, "input", "output").add_argument
     option("--multiline", action="store_true", help="allow line breaks inside quoted fields")
@@ -63,6 +54,3 @@ def register(commands: Commands) -> None:
     commands.add(load_tags, "folder", "output")
     commands.add(merge_ratings, "folder", "table", "quarantine")
     commands.add(compact, "table")
-
-    option = commands.add(report, "name", "data_dir").add_argument
-    option("--output", help="also write the whole result here")

@@ -36,7 +36,9 @@ def export_questions(spark: SparkSession, args: Arguments) -> None:
         quota=args.quota,
         max_rows=args.max_rows,
     )
-    export.run(spark.read.parquet(args.questions), args.max_chunks)
+    progress = export.run(spark.read.parquet(args.questions), args.max_chunks)
+    if args.backfill and progress.n_failed and progress.n_finished == progress.n_chunks:
+        export.backfill()
 
 
 def chat(spark: SparkSession, args: Arguments) -> None:
@@ -58,6 +60,7 @@ def register(commands: Commands) -> None:
     option("--request-size", type=int, default=TEXTS_PER_REQUEST, help="texts per request")
     option("--max-rows", type=int, help="export only this many of the most viewed")
     option("--max-chunks", type=int, help="stop this run after this many chunks")
+    option("--backfill", action="store_true", help="at the end, retry failed questions one by one")
 
     commands.add(chat, "calls", "output", model=ECHO_MODEL)
     add_rate(commands.add(download_pages, "urls", "output"))

@@ -97,4 +97,6 @@ class EchoChat:
 
 
 HASHING_MODEL = hashing_model()
+# Like a hosted model, this one refuses a whole request over one long text.
+LIMITED_MODEL = hashing_model(max_chars=8000)
 ECHO_MODEL = ChatModel(EchoChat)

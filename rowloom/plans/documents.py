@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rowloom.functions.numeric import ceil_div
 from rowloom.inference.embedding import TEXTS_PER_REQUEST, embed_texts
-from rowloom.inference.models import HASHING_MODEL, EmbeddingModel, hashing_model
+from rowloom.inference.models import HASHING_MODEL, LIMITED_MODEL, EmbeddingModel
 from rowloom.inference.pacing import Quota
 from rowloom.inference.requests import FixedRequests
 from rowloom.operators.batching import assign_batches
@@ -16,9 +16,6 @@ from rowloom.sources.files import SharedPath
 from rowloom.sources.scratch import scratch_path
 from rowloom.sources.tables import load_table, replace_parquet
 
-# A stand-in that, like a hosted model, refuses a whole request over one long text.
-LIMITED_MODEL = hashing_model(max_chars=8000)
-
 
 class EmbeddingRun:
     """One embedding of a document table into a new ``folder``, with a second try for failures.

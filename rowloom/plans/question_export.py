@@ -12,16 +12,17 @@ from pyspark.sql import functions as F
 
 from rowloom.functions.numeric import floor_div
 from rowloom.inference.embedding import TEXTS_PER_REQUEST, embed_texts, successful
-from rowloom.inference.models import HASHING_MODEL, EmbeddingModel
+from rowloom.inference.models import HASHING_MODEL, LIMITED_MODEL, EmbeddingModel
 from rowloom.inference.pacing import Quota
 from rowloom.inference.requests import FixedRequests
 from rowloom.operators.batching import select_chunks
+from rowloom.operators.joins import join_dimension
 from rowloom.operators.ordering import Numbering, sort_with_positions
 from rowloom.plans.questions import CHUNK_SIZE, distinct_questions, popularity_order, question_text
 from rowloom.session import shuffle_partitions
 from rowloom.sources.scratch import scratch_path
 from rowloom.sources.tables import load_table
-from rowloom.sources.vector_lines import RECORD_SCHEMA, record_columns
+from rowloom.sources.vector_lines import RECORD_SCHEMA, read_vector_folder, record_columns
 from rowloom.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -83,12 +84,29 @@ class QuestionExport:
         log.log(logging.WARNING if n_failed else logging.INFO, "%s", progress)
         return progress
 
+    def backfill(self) -> None:
+        """Send each question of a finished export whose id has no line again, this time alone.
+
+        What a failed request lost is thus added to the subfolder ``backfill``, and no chunk's file
+        changes. Doing it again sends only what is still missing.
+        """
+        plan = Numbering(self._progress.read())
+        n_finished = max(self._progress.properties["finished_after_run"], default=0)
+        if n_finished * self.chunk_size < self._n_rows(plan):
+            raise ValueError(f"The export in {self.folder} is not finished; run it again first")
+        exported = read_vector_folder(self.spark, self.folder).select(F.col("id").cast("bigint"))
+        planned = plan.rows(0, self.max_rows).where(F.col("text").isNotNull())
+        missing = join_dimension(planned, exported.distinct(), "id", "left_anti")
+        recovered = successful(embed_texts(missing, model=self.model, requests=1, quota=self.quota))
+        recovered.select(*record_columns("id")).write.mode("append").json(f"{self.folder}/backfill")
+
     def lines(self) -> DataFrame:
-        """``(chunk_id, line_no, id, embedding)`` of the folder. A file never exceeds one chunk."""
+        """``(chunk_id, line_no, id, embedding)`` of the chunks. A file never exceeds one chunk."""
         files = self.spark.read.text(self.folder, wholetext=True, recursiveFileLookup=True)
         chunk_id = F.regexp_extract("_metadata.file_path", r"chunk_id=([0-9]+)/[^/]*\z", 1)
         return (
-            files.select(chunk_id.cast("bigint").alias("chunk_id"), "value")
+            files.where(chunk_id != "")
+            .select(chunk_id.cast("bigint").alias("chunk_id"), "value")
             .select("chunk_id", F.posexplode(F.split("value", "\n")).alias("place", "line"))
             .where(F.col("line") != "")
             .withColumn("record", F.from_json("line", RECORD_SCHEMA))
@@ -170,3 +188,13 @@ def question_embed_export(
     export = QuestionExport(spark, scratch_path(spark, "question-vectors"), model)
     export.run(load_table(spark, data_dir, "questions"))
     return export.lines()
+
+
+def question_export_backfill(
+    spark: SparkSession, data_dir: str, model: EmbeddingModel = LIMITED_MODEL
+) -> DataFrame:
+    """The ids exported by a model that refuses some requests, once their losses are recovered."""
+    export = QuestionExport(spark, scratch_path(spark, "question-vectors"), model)
+    if export.run(load_table(spark, data_dir, "questions")).n_failed:
+        export.backfill()
+    return read_vector_folder(spark, export.folder).select("id").distinct()

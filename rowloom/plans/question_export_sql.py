@@ -9,3 +9,8 @@ QUESTION_EMBED_EXPORT = f"""
            id::VARCHAR AS id, vector AS embedding
     FROM ({embedded(NUMBERED_QUESTIONS)}) WHERE vector IS NOT NULL
 """
+
+QUESTION_EXPORT_BACKFILL = f"""
+    SELECT DISTINCT id::VARCHAR AS id FROM ({NUMBERED_QUESTIONS})
+    WHERE length(text) <= 8000 AND regexp_matches(text, '[^[:space:]]')
+"""

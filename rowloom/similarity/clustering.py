@@ -26,7 +26,7 @@ from rowloom.similarity.blocks import Batches, add_up, sum_arrays
 from rowloom.similarity.leaves import LEAVES_PER_SHARD, Search, assign_leaves, shard_of
 from rowloom.similarity.matrices import (
     nearest_rows,
-    squared_gaps,
+    squared_lengths,
     to_lists,
     to_matrix,
     vector_bytes,
@@ -75,7 +75,7 @@ def _spread_out(points: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
 
 def _as_tour(centers: np.ndarray) -> np.ndarray:
     """Follow each center by the nearest one left, so that close leaves get close numbers."""
-    gaps, tour = squared_gaps(centers, centers), [0]
+    gaps, tour = np.array([squared_lengths(centers - center) for center in centers]), [0]
     for _ in centers[1:]:
         gaps[:, tour[-1]] = np.inf
         tour.append(gaps[tour[-1]].argmin())
@@ -137,37 +137,30 @@ def _fit_cells(sample: DataFrame, k: int, width: int, search: Search | None) ->
 
 
 def settle_centers(
-    points: DataFrame,
-    centers: Pinned,
-    width: int,
-    *,
-    search: Search | None = None,
-    tolerance: float = 0.01,
-    max_passes: int = 50,
+    points: DataFrame, centers: Pinned, width: int, *, tolerance: float = 0.01, max_passes: int = 50
 ) -> Pinned:
     """Refine centers until no leaf is empty and another pass would gain at most ``tolerance``.
 
-    Returns ``(id, vector, n_vectors, squared_error)``, measured against those very centers. The
-    ``search`` that finds a row's center among very many must be an exact one.
+    Returns ``(id, vector, n_vectors, squared_error)``, measured against those very centers.
     """
     k, row_bytes = centers.n_rows, vector_bytes(width)
     points = spread_over_cores(points)
     for number in range(max_passes):
-        leaves = Pinned(_measure_leaves(points, centers, search), 2 * row_bytes, max_rows=k).frame
+        leaves = Pinned(_measure_leaves(points, centers), 2 * row_bytes, max_rows=k).frame
         totals = F.sum("squared_error"), F.sum("gain"), F.count_if(F.col("n_vectors") == 0)
         error, gain, n_empty = leaves.agg(*totals).first()
         log.info("Pass %d: error %s, possible gain %s, %d empty", number, error, gain, n_empty)
         if not k or (not n_empty and gain <= tolerance * error):
             return Pinned(leaves.drop("mean", "gain"), row_bytes, max_rows=k)
         if n_empty:
-            moved = _revive_empty(leaves, assign_leaves(points, centers, search=search))
+            moved = _revive_empty(leaves, assign_leaves(points, centers))
         else:
             moved = leaves.select("id", F.col("mean").alias("vector"))
         centers = Pinned(moved, row_bytes, max_rows=k)
     raise RuntimeError(f"The centers did not settle within {max_passes} passes")
 
 
-def _measure_leaves(points: DataFrame, centers: Pinned, search: Search | None) -> DataFrame:
+def _measure_leaves(points: DataFrame, centers: Pinned) -> DataFrame:
     """One Lloyd pass. Each task sends on one row of sums per leaf, however large the leaf."""
 
     def terms(assigned: Batches) -> Iterator[pa.RecordBatch]:
@@ -179,7 +172,6 @@ def _measure_leaves(points: DataFrame, centers: Pinned, search: Search | None) -
     partial_sums = assign_leaves(
         points.select("id", "vector"),
         centers,
-        search=search,
         then=lambda assigned: add_up(terms(assigned)),
         schema="id int, sums array<double>",
     )

@@ -37,7 +37,7 @@ from rowloom.similarity.leaves import (
     shard_of,
 )
 from rowloom.similarity.matrices import to_matrix, vector_bytes
-from rowloom.similarity.neighbors import approximate_search, pruned_search
+from rowloom.similarity.neighbors import approximate_search
 from rowloom.similarity.quantization import (
     Codebooks,
     codebooks_from_frame,
@@ -89,8 +89,8 @@ class Layout:
     hot_leaves: Mapping[str, int] = field(default_factory=dict)
 
 
-def _leaf_search(width: int, settled: bool) -> Search:
-    return partial(pruned_search if settled else approximate_search, width=width)
+def _leaf_search(width: int, settled: bool) -> Search | None:
+    return None if settled else partial(approximate_search, width=width)
 
 
 def _usable(records: DataFrame, width: int) -> DataFrame:
@@ -103,9 +103,7 @@ def learn_centers(
     """One center per ``leaf_size`` points, fitted on a sample and then, with ``settle``, on all."""
     k, search = math.ceil(n_points / leaf_size), _leaf_search(width, settled=False)
     seeds = seed_centers(points, n_points, k, width, search=search)
-    if not settle:
-        return seeds
-    return settle_centers(points, seeds, width, search=_leaf_search(width, settled=True))
+    return settle_centers(points, seeds, width) if settle else seeds
 
 
 def learn_layout(
@@ -119,8 +117,8 @@ def learn_layout(
     """Learn leaves of about ``leaf_size`` rows, and codebooks, from ``(id, vector)`` records.
 
     Centers fitted on a sample search well. With ``settle`` they are refined on all rows, and rows
-    always go to their very nearest center, which costs far more. The stored ``centers`` of an
-    earlier run are taken as they are.
+    always go to their very nearest center, at a cost of rows times leaves per pass. The stored
+    ``centers`` of an earlier run are taken as they are.
     """
     points = _usable(records, width).select("id", "vector")
     n_points = points.count()

@@ -19,10 +19,9 @@ from rowloom.operators.pinned import Pinned
 from rowloom.similarity.blocks import Batches, Kernel, block_join
 from rowloom.similarity.exact import exact_search, hit_batch, type_of
 from rowloom.similarity.matrices import (
-    nearest_rows,
+    nearest_rows_screened,
     row_slices,
     runs_of,
-    squared_gaps,
     squared_lengths,
     to_matrix,
 )
@@ -33,12 +32,10 @@ Search = Callable[[DataFrame, DataFrame, Ranking], DataFrame]
 
 # Consecutive leaves lie close together. A query travels once to each shard of them that it probes.
 LEAVES_PER_SHARD = 256
-# Beyond this many centers, a search through leaves of their own beats comparing with each.
-MAX_FLAT_CENTERS = 16_384
+# Beyond this many centers, an approximate search among them beats comparing with each.
+MAX_FLAT_CENTERS = 32_768
 # Internal rankings need far finer rounding than reported scores.
 FINE_DECIMALS = 12
-# More than the share of a distance that rounding can hide.
-_SAFETY = 1e-5
 
 
 def shard_of(leaf: Column) -> Column:
@@ -67,8 +64,8 @@ def assign_leaves(
 ) -> DataFrame:
     """Add ``leaf_id`` and squared ``distance`` to rows with a unique ``id`` and a ``vector``.
 
-    The leaf is that of the nearest center, the lower on a tie, unless ``search`` is needed and is
-    approximate. ``then`` carries on in the same Python worker and returns rows of ``schema``.
+    The leaf is that of the nearest center, the lower on a tie, unless an approximate ``search`` is
+    given and needed. ``then`` carries on in the same Python worker and returns rows of ``schema``.
     """
     schema = schema or f"{points.schema.toNullable().toDDL()}, leaf_id int, distance double"
     queries = points.select(F.col("id").alias("query_id"), "vector")
@@ -81,7 +78,7 @@ def assign_leaves(
     def assign(block: pa.RecordBatch, leaves: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         leaves = leaves.sort_by("id")
         vectors, positions = to_matrix(block["vector"]), to_matrix(leaves["vector"])
-        nearest = nearest_rows(vectors, positions)
+        nearest = nearest_rows_screened(vectors, positions)
         distances = squared_lengths(vectors - positions[nearest])
         block = block.append_column("leaf_id", leaves["id"].take(nearest))
         yield block.append_column("distance", pa.array(distances))
@@ -105,34 +102,9 @@ def probe_leaves(
             rows, chosen, _ = best_matches(vectors[part], positions, ranking)
             yield _by_shard(block[part], rows, leaves["id"].to_numpy()[chosen])
 
-    return _probes(queries, centers, probe)
-
-
-def leaves_within_reach(queries: DataFrame, leaves: Pinned) -> DataFrame:
-    """Like ``probe_leaves``, but with every leaf that could hold a query's nearest member.
-
-    Beside its center, each leaf gives one ``member`` and the squared ``max_distance`` of all. The
-    member of the nearest leaf sets a query's reach. By the triangle inequality, a leaf has nothing
-    within that reach if its center lies farther beyond it than its own radius.
-    """
-
-    def probe(block: pa.RecordBatch, balls: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        vectors, positions = to_matrix(block["vector"]), to_matrix(balls["vector"])
-        members, radius = to_matrix(balls["member"]), np.sqrt(balls["max_distance"].to_numpy())
-        for part in row_slices(len(vectors), len(positions)):
-            gaps = np.sqrt(squared_gaps(vectors[part], positions))
-            reach = np.sqrt(squared_lengths(vectors[part] - members[gaps.argmin(axis=1)]))
-            reach += _SAFETY * (1 + gaps.max(axis=1))
-            rows, chosen = np.nonzero(gaps - radius <= reach[:, None])
-            yield _by_shard(block[part], rows, balls["id"].to_numpy()[chosen])
-
-    return _probes(queries, leaves, probe)
-
-
-def _probes(queries: DataFrame, leaves: Pinned, choose: Kernel) -> DataFrame:
     query_id, vector = (type_of(queries.schema, name) for name in ("query_id", "vector"))
     schema = f"query_id {query_id}, vector {vector}, shard int, leaves array<int>"
-    return block_join(queries.select("query_id", "vector"), leaves, choose, schema)
+    return block_join(queries.select("query_id", "vector"), centers, probe, schema)
 
 
 def _by_shard(queries: pa.RecordBatch, rows: np.ndarray, leaves: np.ndarray) -> pa.RecordBatch:

@@ -44,20 +44,39 @@ def squared_lengths(vectors: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", vectors, vectors)
 
 
-def squared_gaps(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    """The points-by-centers matrix of squared distances."""
+def _as_product(points: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two matrices whose product is, for each point, lowest at its nearest center."""
+    # |x - c|² = |x|² - 2 x·c + |c|², whose first term is the same for every center.
     origin = centers.mean(axis=0)
-    points, centers = points - origin, centers - origin
-    gaps = squared_lengths(points)[:, None] - 2 * points @ centers.T + squared_lengths(centers)
-    return np.maximum(gaps, 0.0)
+    shifted = centers - origin
+    extended = np.column_stack([points - origin, np.ones(len(points), points.dtype)])
+    return extended, np.vstack([-2 * shifted.T, squared_lengths(shifted)])
 
 
 def nearest_rows(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
     """For each point the row of its nearest center, the first on a tie."""
-    # |x - c|² = |x|² - 2 x·c + |c|², whose first term is the same for every center.
-    origin = centers.mean(axis=0)
-    shifted = centers - origin
-    terms = np.vstack([-2 * shifted.T, np.square(shifted).sum(axis=1)])
-    extended = np.column_stack([points - origin, np.ones(len(points), points.dtype)])
+    left, right = _as_product(points, centers)
     slices = row_slices(len(points), len(centers))
-    return np.concatenate([(extended[rows] @ terms).argmin(axis=1) for rows in slices])
+    return np.concatenate([(left[rows] @ right).argmin(axis=1) for rows in slices])
+
+
+def nearest_rows_screened(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """``nearest_rows``, but faster for many centers: only close calls need double precision."""
+    left, right = _as_product(points, centers)
+    left = (left / np.sqrt(squared_lengths(left))[:, None]).astype(np.float32)
+    right = (right / (np.sqrt(squared_lengths(right.T).max()) or 1.0)).astype(np.float32)
+    nearest, leads = np.empty(len(points), np.intp), np.empty(len(points))
+    for rows in row_slices(len(points), len(centers)):
+        scores = left[rows] @ right
+        nearest[rows] = scores.argmin(axis=1)
+        winners = np.arange(len(scores)), nearest[rows]
+        best, scores[winners] = scores[winners], np.inf
+        leads[rows] = scores.min(axis=1) - best
+    if len(close := np.flatnonzero(leads <= single_precision_slack(left.shape[1]))):
+        nearest[close] = nearest_rows(points[close], centers)
+    return nearest
+
+
+def single_precision_slack(width: int) -> float:
+    """The most by which two dot products of vectors up to length 1 can be wrongly set apart."""
+    return (width + 4) * float(np.finfo(np.float32).eps)

@@ -1,4 +1,4 @@
-"""Nearest neighbors when both the queries and the corpus are large.
+"""Approximate nearest neighbors when both the queries and the corpus are large.
 
 The corpus is cut into leaves, and each query meets only the members of some of them. Both tables
 are read several times and neither is broadcast.
@@ -28,12 +28,11 @@ from rowloom.similarity.leaves import (
     Search,
     assign_leaves,
     leaf_scanner,
-    leaves_within_reach,
     probe_leaves,
     shard_of,
 )
 from rowloom.similarity.matrices import vector_bytes
-from rowloom.similarity.scoring import SQUARED_L2, Ranking, rank_hits
+from rowloom.similarity.scoring import Ranking, rank_hits
 from rowloom.sources.scratch import materialize
 from rowloom.sources.tables import spread_over_cores
 
@@ -70,24 +69,6 @@ def approximate_search(
     return _scan_leaves(members, probes, ranking, n_queries)
 
 
-def pruned_search(
-    corpus: DataFrame, queries: DataFrame, ranking: Ranking, *, width: int
-) -> DataFrame:
-    """Each query's very nearest row, skipping the leaves that are certain to lie too far away.
-
-    The result is that of ``exact_search``. The more clustered the rows are, the more is skipped.
-    """
-    if (ranking.k, ranking.metric) != (1, SQUARED_L2):
-        raise ValueError(f"Only the one nearest row can be found this way, not {ranking}")
-    search = partial(approximate_search, width=width)
-    seeds, members = _cut_into_leaves(corpus, width, search)
-    extents = members.groupBy(F.col("leaf_id").alias("id")).agg(
-        F.min_by("vector", "distance").alias("member"), F.max("distance").alias("max_distance")
-    )
-    leaves = Pinned(seeds.frame.join(extents, "id"), vector_bytes(2 * width), max_rows=seeds.n_rows)
-    return _scan_leaves(members, leaves_within_reach(queries, leaves), ranking, queries.count())
-
-
 def nearest_others(
     corpus: DataFrame, ranking: Ranking, *, width: int, recall: float = 0.9
 ) -> DataFrame:
@@ -103,10 +84,10 @@ def nearest_others(
 
 
 def _cut_into_leaves(corpus: DataFrame, width: int, search: Search) -> tuple[Pinned, DataFrame]:
-    """The centers of the leaves, and the stored rows with their leaf, distance and shard."""
+    """The centers of the leaves, and the stored rows with their leaf and shard."""
     n_rows = corpus.count()
     seeds = seed_centers(corpus, n_rows, math.ceil(n_rows / LEAF_SIZE), width, search=search)
-    assigned = assign_leaves(corpus.select("id", "vector"), seeds, search=search)
+    assigned = assign_leaves(corpus.select("id", "vector"), seeds, search=search).drop("distance")
     return seeds, materialize(assigned.withColumn("shard", shard_of(F.col("leaf_id"))), "members")
 
 
@@ -135,7 +116,7 @@ def _scan_leaves(
     shard_rows = LEAVES_PER_SHARD * LEAF_SIZE
     per_core = max(LEAF_SIZE, math.ceil(n_queries / parallelism(members.sparkSession)))
     hits = tile_join(
-        members.drop("distance"),
+        members,
         materialize(probes, "probes"),
         leaf_scanner(ranking),
         f"{hit_schema(members.schema, probes.schema)}, leaf_id int",

@@ -10,7 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowloom.operators.ordering import top_per_group
-from rowloom.similarity.matrices import row_slices, squared_lengths, to_matrix
+from rowloom.similarity.matrices import (
+    row_slices,
+    single_precision_slack,
+    squared_lengths,
+    to_matrix,
+)
 
 DOT = "dot"
 SQUARED_L2 = "squared_l2"
@@ -74,7 +79,7 @@ class _Screen:
         longest = np.sqrt(squared_lengths(candidates).max()) or 1.0
         self.queries = (queries / lengths[:, None]).astype(np.float32)
         self.candidates = (candidates / longest).astype(np.float32)
-        error = (queries.shape[1] + 4) * float(np.finfo(np.float32).eps)
+        error = single_precision_slack(queries.shape[1])
         self.slack = error + np.minimum(10.0**-ranking.decimals / (lengths * longest), 2.0)
 
 

@@ -9,11 +9,9 @@ import pytest
 
 from rowloom.operators.pinned import Pinned
 from rowloom.similarity.clustering import seed_centers, settle_centers
-from rowloom.similarity.index import learn_centers
-from rowloom.similarity.leaves import leaves_within_reach
-from rowloom.similarity.matrices import to_lists, vector_bytes
-from rowloom.similarity.neighbors import nearest_others, pruned_search
-from rowloom.similarity.scoring import SQUARED_L2, Ranking
+from rowloom.similarity.matrices import nearest_rows_screened, to_lists, vector_bytes
+from rowloom.similarity.neighbors import nearest_others
+from rowloom.similarity.scoring import Ranking
 from tests.support import rows_of
 from tests.vector_support import (
     assert_settled,
@@ -60,32 +58,13 @@ def test_an_empty_leaf_is_given_a_new_center(spark):
     assert_settled(points, leaves)
 
 
-def test_a_pruned_search_is_exact(spark, either_strategy, monkeypatch):
-    monkeypatch.setattr("rowloom.similarity.neighbors.LEAF_SIZE", 4)
-    corpus = np.vstack([clustered(600, 8), np.tile(clustered(1, 8), (300, 1)), np.full(8, 40.0)])
-    queries = np.vstack([clustered(300, 8, seed=1), corpus[-2:], np.zeros(8), np.full(8, -9.0)])
-    asked = corpus_of(spark, queries).toDF("query_id", "vector")
-    hits = pruned_search(corpus_of(spark, corpus), asked, Ranking(1, SQUARED_L2, 12), width=8)
-    nearest = squared_distances(queries, corpus).round(12).argmin(axis=1)
-    assert rows_of(hits.select("query_id", "id")) == list(enumerate(nearest))
-
-
-def test_only_leaves_within_reach_are_probed(spark):
-    rows = [(0, [0.0], [1.0], 1.0), (1, [5.0], [5.0], 4.0), (300, [9.0], [9.0], 49.0)]
-    schema = "id int, vector array<double>, member array<double>, max_distance double"
-    leaves = Pinned(spark.createDataFrame(rows, schema), vector_bytes(2))
-    queries = corpus_of(spark, [[0.5], [2.0], [30.0]]).toDF("query_id", "vector")
-    probes = leaves_within_reach(queries, leaves).drop("vector")
-    assert rows_of(probes) == [(0, 0, [0]), (1, 0, [0, 1]), (1, 1, [300]), (2, 1, [300])]
-
-
-def test_too_many_centers_settle_through_a_pruned_search(spark, monkeypatch):
-    monkeypatch.setattr("rowloom.similarity.neighbors.LEAF_SIZE", 4)
-    monkeypatch.setattr("rowloom.similarity.leaves.MAX_FLAT_CENTERS", 20)
-    points = clustered(1200, 8)
-    leaves = rows_of(learn_centers(corpus_of(spark, points), 1200, 8, 20, settle=True).frame)
-    assert len(leaves) == 60
-    assert_settled(points, leaves)
+@pytest.mark.parametrize("scale, offset", [(1, 0), (1, 1e4), (1e30, 0), (1e-30, 0)])
+def test_screening_finds_the_very_nearest_center(scale, offset):
+    twins = np.vstack([clustered(40, 8), clustered(40, 8) + 1e-9 * clustered(40, 8, seed=3)])
+    points, centers = scale * clustered(500, 8, seed=1) + offset, scale * twins + offset
+    for chosen in (centers, centers[:40], centers[:1]):
+        expected = squared_distances(points, chosen).argmin(axis=1)
+        assert nearest_rows_screened(points, chosen).tolist() == expected.tolist()
 
 
 def missed_neighbors(spark, points, k):

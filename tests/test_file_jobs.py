@@ -20,6 +20,7 @@ from rowloom.recipes.tabular import sort_desc
 from rowloom.recipes.tabular_sql import SORT_DESC
 from rowloom.sources.series import linspace
 from rowloom.sources.tables import load_table
+from rowloom.sources.vector_lines import read_vector_folder
 from rowloom.sources.versioned import VersionedTable
 from tests.support import configured, rows_of, run_sql
 from tests.vector_support import passage_vectors
@@ -159,6 +160,25 @@ def test_a_failed_request_drops_only_its_own_lines(spark, questions, tmp_path):
     assert rows_of(export.lines()) == first_request + later_requests
 
 
+def test_a_backfill_adds_only_what_failed_requests_lost(spark, questions, tmp_path):
+    def embed(texts):
+        return [] if "title\nword4" in texts else [[len(texts)]] * len(texts)
+
+    export = QuestionExport(spark, str(tmp_path), EmbeddingModel(lambda: embed, 1), chunk_size=20)
+    export.run(questions, max_chunks=1)
+    with pytest.raises(ValueError, match="not finished"):
+        export.backfill()
+    assert export.run(questions).n_failed == 5
+    chunks = rows_of(export.lines())
+    for _ in range(2):
+        export.backfill()
+
+    recovered = [(str(n), [1]) for n in range(4)]
+    expected = sorted([line[2:] for line in chunks] + recovered)
+    assert rows_of(read_vector_folder(spark, str(tmp_path))) == expected
+    assert rows_of(export.lines()) == chunks
+
+
 def test_an_export_finishes_when_no_question_has_a_text(spark, questions, tmp_path):
     export = QuestionExport(spark, str(tmp_path), NARROW_MODEL)
     progress = export.run(questions.where("body IS NULL"))
