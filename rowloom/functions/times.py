@@ -17,6 +17,7 @@ def time_literal(text: str) -> Column:
 
 
 def add_seconds(time: Column, seconds: Column | int) -> Column:
+    """A later time. The seconds may have a fraction."""
     return time + F.expr("INTERVAL 1 SECOND") * seconds
 
 
@@ -30,9 +31,9 @@ def format_micros(time: Column) -> Column:
 
     ``date_format`` would pass through the session's zone and shift times in a daylight-saving gap.
     """
-    padded = F.concat(time.cast("string"), F.lit(".000000"))
-    fraction = F.rpad(F.split_part(padded, F.lit("."), F.lit(2)), 6, "0")
-    return F.concat(F.substring_index(padded, ".", 1), F.lit("."), fraction)
+    dotted = F.substring_index(F.concat(time.cast("string"), F.lit(".0")), ".", 2)
+    fraction = F.rpad(F.substring_index(dotted, ".", -1), 6, "0")
+    return F.concat(F.substring_index(dotted, ".", 1), F.lit("."), fraction)
 
 
 def quarter_start(time: Column) -> Column:

@@ -25,6 +25,7 @@ _FIRST_REPLY = "$.choices[0].message.content"
 
 
 def message(role: str, content: Column) -> Column:
+    """One entry of a message list."""
     return F.struct(F.lit(role).alias("role"), content.alias("content"))
 
 

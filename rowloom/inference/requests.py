@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType, StringType, StructType
 
 from rowloom.inference.pacing import Pacer, Quota, in_waves
-from rowloom.session import shuffle_partitions
 
 _PAYLOAD = "_payload"
 
@@ -63,31 +62,30 @@ class FixedRequests:
     """Requests that the table itself defines, so that they do not depend on its partitioning.
 
     Rows with the same number in the column ``key`` form one request, in the order of the column
-    ``order``. ``together`` names a coarser number, such as an output file's, whose rows come back
-    in one task; the caller then passes no more than a wave at a time.
+    ``order``. Set ``arranged`` if no request spans two partitions. The rows then stay together as
+    they are, so under a quota it is up to the caller to pass no more than a wave at a time.
     """
 
     key: str
     order: str
-    together: str | None = None
+    arranged: bool = False
 
     @property
     def keys(self) -> tuple[str, ...]:
         return (self.key,)
 
     def n_waves(self, frame: DataFrame, quota: Quota) -> int:
-        if self.together:
+        if self.arranged:
             return 1
         n_requests = frame.agg(F.approx_count_distinct(self.key)).first()[0]
         return math.ceil(n_requests / quota.requests_per_wave)
 
     def arrange(self, frame: DataFrame, n_tasks: int | None) -> DataFrame:
-        n_tasks = n_tasks or shuffle_partitions(frame.sparkSession)
-        if self.together:
-            # Hashing would deal out a few consecutive numbers unevenly.
-            task = F.pmod(self.together, F.lit(n_tasks)).cast("int")
-            return frame.repartitionById(n_tasks, task).sortWithinPartitions(self.key, self.order)
-        return frame.repartition(n_tasks, self.key).sortWithinPartitions(self.key, self.order)
+        if self.arranged:
+            dealt = frame.coalesce(n_tasks) if n_tasks else frame
+        else:
+            dealt = frame.repartition(n_tasks, self.key) if n_tasks else frame.repartition(self.key)
+        return dealt.sortWithinPartitions(self.key, self.order)
 
     def cut(self, batches: Iterable[pa.RecordBatch]) -> Iterator[_Cut]:
         """Hold each batch's last request back, since it may continue in the next batch."""
@@ -150,13 +148,14 @@ def _with_replies(
 def _answer(
     cuts: Iterable[_Cut], service: Service, pacer: Pacer | None = None, apply: Callable = map
 ) -> Iterator[pa.RecordBatch]:
-    """Send one task's requests through one connection."""
-    send = partial(_send, service.connect(), pacer)
+    """Send one task's requests through one connection, which a task without rows never opens."""
+    send = None
     # The stage tells the waves apart.
     task = TaskContext.get()
     request_ids = (f"{task.stageId()}-{task.partitionId()}-{n}" for n in itertools.count())
     for batch, members in cuts:
         if len(batch):
+            send = send or partial(_send, service.connect(), pacer)
             values = batch[_PAYLOAD].to_pylist()
             replies = apply(send, [[values[row] for row in rows] for rows in members])
             yield _with_replies(batch, service, zip(members, replies, request_ids))

@@ -2,13 +2,24 @@
 
 from __future__ import annotations
 
+import math
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowloom.functions.numeric import floor_div
+from rowloom.functions.reuse import bind
 from rowloom.operators.ordering import Numbering, with_ordinal
+from rowloom.session import shuffle_partitions
+
+# The ordinal at which a row's slice begins within its group. No batch spans two slices.
+SLICE = "_slice"
+
+_MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+_EXACT_TIMES = {"timestampNTZFormat": _MICROSECONDS, "timestampFormat": f"{_MICROSECONDS}XXX"}
 
 
 def assign_batches(
@@ -16,10 +27,46 @@ def assign_batches(
 ) -> DataFrame:
     """Number runs of ``size`` rows from 0, in the order of the unique ``key``, within each group.
 
-    Only the keys are sorted and numbered; the wide rows join them afterwards.
+    The keys alone are sorted first, to cut large groups into even slices of whole batches. The wide
+    rows are then shuffled just once, by group and ``SLICE``, and stay that way for what follows.
     """
-    numbered = with_ordinal(frame.select(*group, key), [key], group=group)
-    return frame.join(numbered.select(key, floor_div(F.col("ordinal"), size).alias(name)), key)
+    sliced = frame.withColumn(SLICE, _slice_of_row(frame.select(*group, key), group, key, size))
+    place = F.row_number().over(Window.partitionBy(*group, SLICE).orderBy(key)) - 1
+    return sliced.withColumn(name, floor_div(F.col(SLICE) + place, size))
+
+
+def _slice_of_row(keys: DataFrame, group: Sequence[str], key: str, size: int) -> Column:
+    """Look a row up among the cuts, of which there are fewer than ``n_slices`` in all groups."""
+    n_slices = 4 * shuffle_partitions(keys.sparkSession)
+    slice_rows = size * max(1, math.ceil(keys.count() / n_slices / size))
+    ordinal, place = F.col("ordinal"), F.struct(*group, key)
+    numbered = with_ordinal(keys, [key], group=group)
+    cuts = numbered.where((ordinal > 0) & (ordinal % slice_rows == 0))
+    ascending = F.sort_array(F.collect_list(F.struct(place.alias("place"), ordinal)))
+
+    def ordinal_if_in_group(cut: Column) -> Column:
+        same = [cut.place[column].eqNullSafe(F.col(column)) for column in group]
+        return F.when(reduce(operator.and_, same, cut.isNotNull()), cut.ordinal).otherwise(0)
+
+    last_cut = _last_up_to(_as_constant(cuts.agg(ascending)), n_slices, place)
+    return bind(last_cut, ordinal_if_in_group)
+
+
+def _as_constant(one_value: DataFrame) -> Column:
+    """The only cell of a table as a literal, which unlike a subquery may stand in a lambda."""
+    (spelled,) = one_value.select(F.to_json(one_value[0], _EXACT_TIMES)).first()
+    return F.from_json(F.lit(spelled), one_value.schema[0].dataType, _EXACT_TIMES)
+
+
+def _last_up_to(cuts: Column, max_cuts: int, place: Column) -> Column:
+    """The last of the ascending cuts that is not after ``place``, by binary search."""
+
+    def advance(passed: Column, step: Column) -> Column:
+        reached = F.get(cuts, passed + step - 1).place <= place
+        return F.when(reached, passed + step).otherwise(passed)
+
+    steps = [1 << bit for bit in reversed(range(max_cuts.bit_length()))]
+    return F.get(cuts, F.aggregate(F.lit(steps), F.lit(0), advance) - 1)
 
 
 def select_chunks(

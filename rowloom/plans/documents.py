@@ -10,7 +10,7 @@ from rowloom.inference.embedding import TEXTS_PER_REQUEST, embed_texts
 from rowloom.inference.models import HASHING_MODEL, LIMITED_MODEL, EmbeddingModel
 from rowloom.inference.pacing import Quota
 from rowloom.inference.requests import FixedRequests
-from rowloom.operators.batching import assign_batches
+from rowloom.operators.batching import SLICE, assign_batches
 from rowloom.operators.documents import PASSAGES_PER_REQUEST, chunk_documents
 from rowloom.sources.files import SharedPath
 from rowloom.sources.scratch import scratch_path
@@ -64,7 +64,8 @@ class EmbeddingRun:
         return self._failures(2).select("doc_id", "text", "error")
 
     def _attempt(self, number: int, texts: DataFrame, request_key: str) -> None:
-        requests = FixedRequests(request_key, order="doc_id")
+        # Each request's rows share a task already; only a quota needs them dealt out anew.
+        requests = FixedRequests(request_key, order="doc_id", arranged=self._quota is None)
         embedded = embed_texts(texts, model=self._model, requests=requests, quota=self._quota)
         results = embedded.select(
             "doc_id",
@@ -105,10 +106,10 @@ def pack_requests(documents: DataFrame, request_size: int = PASSAGES_PER_REQUEST
     batched = assign_batches(texts, "doc_id", request_size, group=["source"])
     members = F.sort_array(F.collect_list(F.struct("doc_id", "text"))).alias("members")
     return (
-        batched.groupBy("source", "batch_no")
+        batched.groupBy("source", SLICE, "batch_no")
         .agg(members)
         .withColumns({"doc_ids": F.col("members.doc_id"), "texts": F.col("members.text")})
-        .drop("members")
+        .drop(SLICE, "members")
     )
 
 

@@ -79,7 +79,7 @@ class QuestionExport:
             start, finished = finished, min(last, finished + self._chunks_per_commit())
             stop = min(n_rows, finished * self.chunk_size)
             chunks = select_chunks(plan, self.chunk_size, start_chunk=start, max_rows=stop)
-            n_failed += self._write(chunks)
+            n_failed += self._write(chunks, finished - start)
         progress = ExportProgress(self.folder, self.model.width, n_chunks, finished, n_failed)
         log.log(logging.WARNING if n_failed else logging.INFO, "%s", progress)
         return progress
@@ -155,21 +155,26 @@ class QuestionExport:
     def _n_rows(self, plan: Numbering) -> int:
         return plan.n_rows if self.max_rows is None else min(plan.n_rows, self.max_rows)
 
+    def _n_tasks(self) -> int:
+        return self.quota.n_tasks(self.spark) if self.quota else shuffle_partitions(self.spark)
+
     def _chunks_per_commit(self) -> int:
         if self.quota is None:
-            return _CHUNKS_PER_TASK * shuffle_partitions(self.spark)
-        n_tasks = self.quota.n_tasks(self.spark)
+            return self._n_tasks() * _CHUNKS_PER_TASK
         n_rows = self.quota.requests_per_wave * self.request_size
-        return n_tasks * math.ceil(n_rows / self.chunk_size / n_tasks)
+        return self._n_tasks() * math.ceil(n_rows / self.chunk_size / self._n_tasks())
 
-    def _write(self, chunks: DataFrame) -> int:
+    def _write(self, chunks: DataFrame, n_chunks: int) -> int:
         """Embed and write in one task, so that no vector is shuffled. Counts the failed rows."""
         place = F.col("ordinal") % self.chunk_size
         request = F.col("chunk_id") * self.chunk_size + floor_div(place, self.request_size)
+        texts = chunks.where(F.col("text").isNotNull()).withColumn("request", request)
+        # Hashing would deal out a few consecutive chunks unevenly.
+        n_tasks = min(n_chunks, self._n_tasks())
         embedded = embed_texts(
-            chunks.where(F.col("text").isNotNull()).withColumn("request", request),
+            texts.repartitionById(n_tasks, (F.col("chunk_id") % n_tasks).cast("int")),
             model=self.model,
-            requests=FixedRequests("request", order="ordinal", together="chunk_id"),
+            requests=FixedRequests("request", order="ordinal", arranged=True),
             quota=self.quota,
         )
         failures = Observation()

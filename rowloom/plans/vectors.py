@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowloom.functions.numeric import population_std
 from rowloom.functions.times import quarter_start, time_literal
 from rowloom.functions.vectors import is_damaged, is_usable, is_zero
 from rowloom.plans.inputs import PASSAGE_WIDTH, passage_corpus, question_vector_lines
-from rowloom.session import concurrently
 from rowloom.sources.lines import is_ok, store_with_quarantine
 from rowloom.sources.scratch import materialize, scratch_path
 from rowloom.sources.tables import load_table
@@ -45,14 +44,12 @@ def load_vectors(checked: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]
 
 def export_vectors(records: DataFrame, key: str, width: int, folder: str) -> int:
     """Write the usable vectors as JSON lines and return how many records were left out."""
-    usable = is_usable(F.col("vector"), width)
-    n_left_out, _ = concurrently(
-        records.sparkSession,
-        records.where(~usable).count,
-        lambda: write_vector_folder(records.where(usable), folder, key),
-    )
-    log.info("Exported vectors to %s, leaving out %d unusable records", folder, n_left_out)
-    return n_left_out
+    judged = records.select(key, "vector", is_usable(F.col("vector"), width).alias("usable"))
+    left_out = Observation()
+    observed = judged.observe(left_out, F.count_if(~F.col("usable")).alias("n"))
+    write_vector_folder(observed.where("usable"), folder, key)
+    log.info("Exported vectors to %s, leaving out %d unusable records", folder, left_out.get["n"])
+    return left_out.get["n"]
 
 
 def append_by_quarter(passages: DataFrame, store: VectorStore, name: str, width: int) -> DataFrame:

@@ -169,7 +169,7 @@ def chunked_scan(
 def assign_batches(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
     """Each document's batch within its source."""
     documents = load_table(spark, data_dir, "documents").select("doc_id", "source")
-    return batching.assign_batches(documents, "doc_id", size, group=["source"])
+    return batching.assign_batches(documents, "doc_id", size, group=["source"]).drop(batching.SLICE)
 
 
 def top_k(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:

@@ -38,6 +38,9 @@ log = logging.getLogger(__name__)
 
 SAMPLE_PER_CENTER = 64
 _START_POOL_PER_CENTER = 16
+_MEDIAN_ROWS = 512
+# While centers are first fitted, a point counts as at most this many times as far out as is usual.
+_MAX_EXTENT = 100.0
 
 
 def fit_block(points: np.ndarray, weights: np.ndarray, k: int, steps: int = 8) -> np.ndarray:
@@ -45,9 +48,11 @@ def fit_block(points: np.ndarray, weights: np.ndarray, k: int, steps: int = 8) -
     if len(points) <= k:
         return points
     # Single precision is twice as fast, and ample once the points are centered and scaled.
-    origin = points.mean(axis=0)
-    scale = np.abs(points - origin).max() or 1.0
-    scaled = ((points - origin) / scale).astype(np.float32)
+    origin = np.median(points[:: math.ceil(len(points) / _MEDIAN_ROWS)], axis=0)
+    extents = np.abs(points - origin).max(axis=1)
+    scale = np.median(extents) or 1.0
+    shrunk = np.maximum(scale, extents / _MAX_EXTENT)[:, None]
+    scaled = ((points - origin) / shrunk).astype(np.float32)
     centers = _spread_out(scaled, weights, k)
     weighted = np.ascontiguousarray(scaled.T * weights)
     for _ in range(steps):

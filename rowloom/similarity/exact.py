@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowloom.functions.vectors import is_usable, rejection_reason
+from rowloom.operators.ordering import top_per_group
 from rowloom.operators.pinned import Pinned
 from rowloom.session import concurrently
 from rowloom.similarity.blocks import block_join
 from rowloom.similarity.matrices import row_slices, to_matrix, vector_bytes
-from rowloom.similarity.scoring import Ranking, best_matches, rank_hits, rounded
+from rowloom.similarity.scoring import DOT, SQUARED_L2, Ranking, best_matches, rank_hits, rounded
 
 log = logging.getLogger(__name__)
 
@@ -60,10 +61,12 @@ def _log_first(left_out: DataFrame) -> None:
 
 
 def type_of(schema: StructType, name: str) -> str:
+    """A column's type as it is spelled in a schema string. Ids may be of any orderable type."""
     return schema[name].dataType.simpleString()
 
 
 def hit_schema(corpus: StructType, queries: StructType) -> str:
+    """The schema of a ``hit_batch``."""
     return f"query_id {type_of(queries, 'query_id')}, id {type_of(corpus, 'id')}, score double"
 
 
@@ -74,6 +77,7 @@ def hit_batch(
     corpus_rows: np.ndarray,
     scores: np.ndarray,
 ) -> pa.RecordBatch:
+    """``(query_id, id, score)`` for pairs given as row numbers within two blocks."""
     columns = [queries["query_id"].take(query_rows), corpus["id"].take(corpus_rows), scores]
     return pa.record_batch(columns, ["query_id", "id", "score"])
 
@@ -90,6 +94,22 @@ def exact_search(corpus: DataFrame, queries: Pinned, ranking: Ranking) -> DataFr
     return rank_hits(block_join(corpus.select("id", "vector"), queries, best_of, schema), ranking)
 
 
+def search_by_both_metrics(corpus: DataFrame, queries: Pinned, k: int) -> DataFrame:
+    """The hits of an ``exact_search`` for each ``metric``, from a single scan of the corpus."""
+
+    def best_of(block: pa.RecordBatch, asked: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        block = block.sort_by("id")
+        wanted, candidates = to_matrix(asked["vector"]), to_matrix(block["vector"])
+        for metric in (DOT, SQUARED_L2):
+            hits = hit_batch(block, asked, *best_matches(wanted, candidates, Ranking(k, metric)))
+            yield hits.append_column("metric", pa.repeat(metric, len(hits)))
+
+    schema = f"{hit_schema(corpus.schema, queries.schema)}, metric string"
+    found = block_join(corpus.select("id", "vector"), queries, best_of, schema)
+    best_first = F.when(F.col("metric") == DOT, -F.col("score")).otherwise(F.col("score"))
+    return top_per_group(found, ["query_id", "metric"], [best_first, "id"], k)
+
+
 def range_search(
     corpus: DataFrame, queries: Pinned, threshold: float, decimals: int = 6
 ) -> DataFrame:

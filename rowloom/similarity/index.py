@@ -184,6 +184,7 @@ class VectorIndex:
 
     @property
     def layout(self) -> Layout:
+        """The centers and codebooks, which a reopened index loads on first use."""
         if self._layout is None:
             width, n_leaves = self.width, self.properties["n_leaves"]
             centers = Pinned(self._attachment("centers"), vector_bytes(width), max_rows=n_leaves)
@@ -192,6 +193,7 @@ class VectorIndex:
         return self._layout
 
     def read(self) -> DataFrame:
+        """The stored records with their leaf and codes."""
         return self._table.read()
 
     def rejected(self) -> DataFrame:
@@ -199,6 +201,7 @@ class VectorIndex:
         return self._attachment("rejected")
 
     def leaf_sizes(self) -> DataFrame:
+        """Each leaf's number of records. After many upserts, uneven sizes call for a rebuild."""
         return self.read().groupBy("leaf_id").agg(F.count("*").alias("leaf_size"))
 
     def upsert(self, records: DataFrame, key: str, recency: Sequence[str]) -> None:

@@ -47,7 +47,8 @@ def squared_lengths(vectors: np.ndarray) -> np.ndarray:
 def _as_product(points: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Two matrices whose product is, for each point, lowest at its nearest center."""
     # |x - c|² = |x|² - 2 x·c + |c|², whose first term is the same for every center.
-    origin = centers.mean(axis=0)
+    # Measuring from the median keeps the terms small, even beside a center that lies far out.
+    origin = np.median(centers, axis=0)
     shifted = centers - origin
     extended = np.column_stack([points - origin, np.ones(len(points), points.dtype)])
     return extended, np.vstack([-2 * shifted.T, squared_lengths(shifted)])

@@ -38,6 +38,7 @@ class Codebooks:
         return np.column_stack(list(map(nearest_rows, slices, books))).astype(np.uint8)
 
     def decode(self, codes: np.ndarray) -> np.ndarray:
+        """The approximate vectors: each code's entry, end to end."""
         return np.hstack([book[column] for book, column in zip(self.books, codes.T)])
 
 
@@ -48,6 +49,7 @@ def codebooks_to_frame(spark: SparkSession, codebooks: Codebooks) -> DataFrame:
 
 
 def codebooks_from_frame(entries: DataFrame) -> Codebooks:
+    """Load the rows of ``codebooks_to_frame``, whose number does not depend on the data."""
     rows = entries.toArrow().sort_by([("slice_no", "ascending"), ("code", "ascending")])
     if not len(rows):
         return Codebooks(())
@@ -94,6 +96,7 @@ def pack_codes(codes: np.ndarray) -> pa.Array:
 
 
 def unpack_codes(packed: pa.Array) -> np.ndarray:
+    """The matrix that ``pack_codes`` was given."""
     joined = b"".join(packed.to_numpy(zero_copy_only=False))
     return np.frombuffer(joined, np.uint8).reshape(len(packed), -1)
 

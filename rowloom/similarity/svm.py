@@ -26,9 +26,15 @@ from rowloom.operators.sampling import sample_by_key
 from rowloom.similarity.blocks import Batches, add_up, block_join, sum_arrays
 from rowloom.similarity.exact import exact_search, type_of
 from rowloom.similarity.leaves import FINE_DECIMALS
-from rowloom.similarity.matrices import row_slices, to_lists, to_matrix, vector_bytes
+from rowloom.similarity.matrices import (
+    row_slices,
+    squared_lengths,
+    to_lists,
+    to_matrix,
+    vector_bytes,
+)
 from rowloom.similarity.scoring import Ranking
-from rowloom.sources.tables import empty_frame
+from rowloom.sources.tables import empty_frame, spread_over_cores
 
 log = logging.getLogger(__name__)
 
@@ -37,6 +43,8 @@ _MAX_SAMPLE_STEPS = 50
 # A model gets the strongest regularization that leaves at most this share of records positive.
 STRENGTHS = (5e-2, 5e-3, 5e-4, 5e-5, 5e-6, 5e-7)
 MAX_POSITIVE_SHARE = 0.1
+# A record over this many times as long as is usual gets less weight, or it would dictate the model.
+MAX_LENGTH_RATIO = 4.0
 
 _FIT_SCHEMA = (
     "query array<double>, strength double, model array<double>, trial array<double>, "
@@ -77,9 +85,14 @@ def _with_ones(vectors: pa.Array) -> np.ndarray:
     return np.column_stack([to_matrix(vectors), np.ones(len(vectors))])
 
 
+def _weighted(records: np.ndarray, max_length: float) -> np.ndarray:
+    """Shrink overlong records. Their final 1 thereby becomes the root of their weight."""
+    return records / np.maximum(1.0, np.sqrt(squared_lengths(records)) / max_length)[:, None]
+
+
 def _gram(records: np.ndarray, model: np.ndarray) -> np.ndarray:
-    """All that a Newton step needs to know of the records inside the margin."""
-    inside = records[records @ model > -1]
+    """All that a Newton step needs to know of the weighted records inside the margin."""
+    inside = records[records @ model > -records[:, -1]]
     return inside.T @ inside
 
 
@@ -105,43 +118,59 @@ def _first_fit(query: np.ndarray, sample: np.ndarray, tolerance: float) -> _Fit:
     return min(tried, key=lambda attempt: attempt[0])[1]
 
 
-def _start_on_sample(
-    corpus: DataFrame, n_records: int, queries: Pinned, tolerance: float
-) -> DataFrame:
-    """Each query's ``_Fit`` on a sample of fixed size, which every task gets a copy of."""
-    sampled = sample_by_key(corpus, "id", START_SAMPLE_ROWS / n_records, seed="svm")
-    rows = sampled.orderBy("id").limit(2 * START_SAMPLE_ROWS).toArrow()
-    sample = _with_ones(rows["vector"].combine_chunks())
+class _Trainer:
+    """Fits models against one corpus: first on a sample of fixed size, then pass by pass."""
+
+    def __init__(self, corpus: DataFrame, n_records: int, tolerance: float):
+        sampled = sample_by_key(corpus, "id", START_SAMPLE_ROWS / n_records, seed="svm")
+        rows = sampled.orderBy("id").limit(2 * START_SAMPLE_ROWS).toArrow()
+        self._sample = _with_ones(rows["vector"].combine_chunks())
+        self._max_length = MAX_LENGTH_RATIO * np.sqrt(np.median(squared_lengths(self._sample)))
+        self._corpus = spread_over_cores(corpus)
+        self._n_records = n_records
+        self._tolerance = tolerance
+
+    def start(self, queries: Pinned) -> DataFrame:
+        """Each query's ``_Fit`` on the sample, of which every task gets a copy."""
+        sample, tolerance = _weighted(self._sample, self._max_length), self._tolerance
+
+        def fit(batches: Batches) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                fits = (_first_fit(one, sample, tolerance) for one in _with_ones(batch["vector"]))
+                yield _fit_rows(batch["query_id"], fits)
+
+        return queries.frame.mapInArrow(fit, f"{_key_of(queries)}, {_FIT_SCHEMA}")
+
+    def improve(self, fits: Pinned) -> DataFrame:
+        """Measure all trial models in one scan of the corpus, and advance each ``_Fit``."""
+        n_records, tolerance = self._n_records, self._tolerance
 
-    def start(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            fits = (_first_fit(query, sample, tolerance) for query in _with_ones(batch["vector"]))
-            yield _fit_rows(batch["query_id"], fits)
+        def advance(batches: Batches) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                before = [_Fit(**row) for row in batch.select(_Fit._fields).to_pylist()]
+                side = len(before[0].query)
+                grams = to_matrix(batch["gram"]).reshape(-1, side, side) / n_records
+                after = (fit.advance(gram, tolerance) for fit, gram in zip(before, grams))
+                yield _fit_rows(batch["query_id"], after)
 
-    schema = f"query_id {type_of(queries.schema, 'query_id')}, {_FIT_SCHEMA}"
-    return queries.frame.mapInArrow(start, schema)
+        return fits.join_side.join(self._grams(fits), "query_id").mapInArrow(advance, fits.schema)
 
+    def _grams(self, fits: Pinned) -> DataFrame:
+        max_length = self._max_length
 
-def _newton_pass(corpus: DataFrame, n_records: int, fits: Pinned, tolerance: float) -> DataFrame:
-    """Measure all trial models in one scan of the corpus, and advance each ``_Fit``."""
+        def measure(block: pa.RecordBatch, trying: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            records = _weighted(_with_ones(block["vector"]), max_length)
+            trials = to_matrix(trying["trial"])
+            for part in row_slices(len(trials), records.shape[1] ** 2):
+                grams = to_lists(np.array([_gram(records, one).ravel() for one in trials[part]]))
+                yield pa.record_batch([trying["query_id"][part], grams], ["query_id", "gram"])
 
-    def measure(block: pa.RecordBatch, trying: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        records, trials = _with_ones(block["vector"]), to_matrix(trying["trial"])
-        for part in row_slices(len(trials), records.shape[1] ** 2):
-            grams = np.array([_gram(records, trial).ravel() for trial in trials[part]])
-            yield pa.record_batch([trying["query_id"][part], to_lists(grams)], ["query_id", "gram"])
+        schema = f"{_key_of(fits)}, gram array<double>"
+        return sum_arrays(block_join(self._corpus, fits, measure, schema, combine=add_up))
 
-    def advance(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            before = [_Fit(**row) for row in batch.select(_Fit._fields).to_pylist()]
-            side = len(before[0].query)
-            grams = to_matrix(batch["gram"]).reshape(-1, side, side) / n_records
-            after = (fit.advance(gram, tolerance) for fit, gram in zip(before, grams))
-            yield _fit_rows(batch["query_id"], after)
 
-    gram_schema = f"query_id {type_of(fits.schema, 'query_id')}, gram array<double>"
-    grams = sum_arrays(block_join(corpus, fits, measure, gram_schema, combine=add_up))
-    return fits.join_side.join(grams, "query_id").mapInArrow(advance, fits.schema)
+def _key_of(table: Pinned) -> str:
+    return f"query_id {type_of(table.schema, 'query_id')}"
 
 
 def train_exemplar_svms(
@@ -150,16 +179,16 @@ def train_exemplar_svms(
     """``(query_id, weights, bias)`` of each query's model; none if the corpus is empty."""
     n_records = corpus.count()
     if not n_records:
-        key = f"query_id {type_of(queries.schema, 'query_id')}"
-        return empty_frame(corpus.sparkSession, f"{key}, weights array<double>, bias double")
+        return empty_frame(queries.spark, f"{_key_of(queries)}, weights array<double>, bias double")
 
     def pin(frame: DataFrame) -> Pinned:
         # A task that is sent a model also sums up its matrix.
         return Pinned(frame, vector_bytes((width + 4) * (width + 1)), max_rows=queries.n_rows)
 
-    fits = pin(_start_on_sample(corpus, n_records, queries, tolerance))
+    trainer = _Trainer(corpus, n_records, tolerance)
+    fits = pin(trainer.start(queries))
     for _ in range(max_passes):
-        fits = pin(_newton_pass(corpus, n_records, fits, tolerance))
+        fits = pin(trainer.improve(fits))
         if fits.frame.where(~F.col("done")).isEmpty():
             break
     else:

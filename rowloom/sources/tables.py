@@ -77,4 +77,5 @@ def preview(frame: DataFrame, n_rows: int = 20) -> str:
 
 
 def log_preview(title: str, frame: DataFrame, n_rows: int = 20) -> None:
+    """Log a ``preview`` of what a job has written."""
     log.info("%s\n%s", title, preview(frame, n_rows))

@@ -22,12 +22,15 @@ class VectorTable:
         return self.table.read()
 
     def rejected(self) -> DataFrame:
+        """The quarantined records, each with its ``reason``."""
         return self.table.rejected()
 
     def replace(self, records: DataFrame) -> None:
+        """Leave nothing of the earlier rows, columns and quarantine."""
         self.table.overwrite(records, self._rejection(records), width=self.width)
 
     def append(self, records: DataFrame) -> None:
+        """Add records without rewriting or removing any."""
         self.table.append(records, self._rejection(records), width=self.width)
 
     def merge(self, records: DataFrame, keys: Sequence[str], resolve: Resolve) -> None:

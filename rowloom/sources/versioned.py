@@ -25,6 +25,8 @@ from rowloom.sources.tables import empty_frame
 _VERSION_FILE = re.compile(r"\d{12}\.json")
 _TABLE_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 
+SMALL_FILE_BYTES = 16 << 20
+
 # Takes the stored and the new rows of some keys, and returns the rows to keep for them.
 Resolve = Callable[[DataFrame], DataFrame]
 
@@ -47,6 +49,15 @@ class Version:
         return {path.partition("/")[0] for path in (*self.paths, *self.rejected_paths, *attached)}
 
 
+def _file_of_row() -> Column:
+    """A scanned row's file, spelled as a version lists it."""
+    return F.substring_index("_metadata.file_path", "/data/", -1)
+
+
+def _files_of(rows: DataFrame) -> list[str]:
+    return sorted(name for (name,) in rows.select("_file").distinct().collect())
+
+
 class VersionedTable:
     """The table in the folder ``path``.
 
@@ -137,10 +148,13 @@ class VersionedTable:
         self._publish(self._existing(), properties)
 
     def compact(self) -> None:
-        """Rewrite the small files that many appends leave behind into evenly sized ones."""
+        """Rewrite the small files that many appends leave behind. Large files stay as they are."""
         base = self._existing()
-        rows = self._scan(base.paths, base.schema).hint("rebalance")
-        self._publish(self._add(replace(base, paths=[]), rows), {})
+        rows = self._scan(base.paths, base.schema).withColumn("_file", _file_of_row())
+        small = _files_of(rows.where(F.col("_metadata.file_size") < SMALL_FILE_BYTES))
+        if len(small) > 1:
+            evened = self._scan(small, base.schema).hint("rebalance")
+            self._publish(self._add(self._without(base, small), evened), {})
 
     def attach(self, rows: DataFrame, label: str) -> str:
         """Store a side table; name the returned folder in the property ``attachments``."""
@@ -209,23 +223,22 @@ class VersionedTable:
             no_rows = self._scan([], version.schema)
             return version, no_rows, no_rows
         on, wanted = list(keys), key_set(delta, keys)
-        file = F.substring_index("_metadata.file_path", "/data/", -1).alias("_file")
-        located = self._scan(version.paths, version.schema).select(*on, file)
-        holders = located.join(wanted, on, "left_semi").select("_file").distinct()
-        touched = sorted(name for (name,) in holders.collect())
-        rows = self._scan(touched, version.schema)
-        remaining = replace(version, paths=self._paths_without(version.paths, set(touched)))
+        located = self._scan(version.paths, version.schema).withColumn("_file", _file_of_row())
+        touched = _files_of(located.join(wanted, on, "left_semi"))
+        rows, remaining = self._scan(touched, version.schema), self._without(version, touched)
         return remaining, rows.join(wanted, on, "left_semi"), rows.join(wanted, on, "left_anti")
 
-    def _paths_without(self, paths: Sequence[str], files: set[str]) -> list[str]:
-        opened = {file.rpartition("/")[0] for file in files}.intersection(paths)
+    def _without(self, version: Version, files: Sequence[str]) -> Version:
+        """Unlist some files. The other files of their folders are listed one by one from now on."""
+        opened = {file.rpartition("/")[0] for file in files}.intersection(version.paths)
         singly = [
             f"{folder}/{name}"
             for folder in sorted(opened)
             for name in SharedPath(self.spark, self.locate(folder)).children()
             if name.startswith("part-")
         ]
-        return [path for path in (*paths, *singly) if path not in opened and path not in files]
+        gone = opened.union(files)
+        return replace(version, paths=[path for path in version.paths + singly if path not in gone])
 
     def _new_folder(self, label: str) -> OwnFolder:
         folder = OwnFolder(self.spark, f"{self.path}/data", label)

@@ -21,6 +21,8 @@ Stamp = Mapping[str, int]
 
 # A reader has this many batches' time to finish before its version of a table is cleared away.
 KEPT_VERSIONS = 20
+# Every batch adds a few files, and after this many the small ones are put together.
+BATCHES_PER_COMPACTION = 50
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
@@ -78,6 +80,8 @@ def keep_current(
             raise RuntimeError(f"{table.path} is at batch {applied}, its checkpoint at {number}")
         if number > applied:
             apply(batch, {"last_batch": number})
+            if (number + 1) % BATCHES_PER_COMPACTION == 0:
+                table.compact()
             table.vacuum(KEPT_VERSIONS)
 
     return for_each_batch(stream, f"{table.path}/_checkpoint", apply_once, every)

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from rowloom.operators.batching import select_chunks
+from rowloom.operators.batching import assign_batches, select_chunks
 from rowloom.operators.joins import join_dimension, unseen
 from rowloom.operators.ordering import number_rows, sort_evenly, top_per_group, with_ordinal
 from rowloom.operators.sampling import sample_by_key
@@ -37,6 +37,23 @@ def test_a_group_is_numbered_across_tasks(spark, skewed):
     assert numbered == places_by_key(skewed)
 
 
+@pytest.mark.parametrize("size", [1, 16, 5000])
+def test_a_hot_group_is_batched_by_several_tasks_in_one_shuffle(spark, skewed, size):
+    with configured(spark, AS_PLANNED):
+        batched = assign_batches(skewed.withColumn("id", -F.col("id")), "id", size, group=["key"])
+        found = rows_of(batched.select(-F.col("id"), "key", "batch_no"))
+        assert size == 5000 or largest_share(batched) < 0.25
+        plan = physical_plan(batched)
+    assert plan.count("Exchange") == 1 and "from_json" not in plan
+    assert found == [(n, key, place // size) for n, key, place in places_by_key(skewed)]
+
+
+def test_batches_can_follow_times_a_microsecond_apart(spark):
+    events = spark.range(200).withColumn("at", F.timestamp_micros("id"))
+    batched = assign_batches(events, "at", 3).select("id", "batch_no")
+    assert rows_of(batched) == [(n, n // 3) for n in range(200)]
+
+
 def test_any_range_of_ordinals_can_be_read(spark, skewed):
     with configured(spark, AS_PLANNED):
         numbering = number_rows(skewed, [F.desc("id")], ["id"])

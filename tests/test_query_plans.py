@@ -5,7 +5,8 @@ import re
 import pytest
 
 from rowloom.operators.documents import embed_passages
-from rowloom.plans import chat, movies, numeric, people, questions, ratings
+from rowloom.plans import chat, movies, numeric, people, questions, ratings, search
+from rowloom.plans.documents import pack_requests
 from rowloom.session import parallelism
 from rowloom.sources.tables import load_table, replace_parquet, spread_over_cores
 from tests.support import physical_plan
@@ -34,6 +35,15 @@ def test_all_rules_are_checked_in_one_scan_of_each_table(spark, small_dir):
     assert len(scanned_columns(result)) == 3 and "Join" not in physical_plan(result)
 
 
+def test_both_metrics_share_one_scan_of_the_vectors(spark, small_dir):
+    assert scanned_columns(search.search_metric_agreement(spark, small_dir)) == ["record_id,vector"]
+
+
+def test_texts_are_packed_into_requests_with_one_shuffle(spark, small_dir):
+    packed = pack_requests(load_table(spark, small_dir, "documents"))
+    assert physical_plan(packed).count("Exchange") == 1
+
+
 def test_distinct_counts_do_not_multiply_the_rows(spark, small_dir):
     assert "Expand" not in physical_plan(ratings.rating_summary_stats(spark, small_dir))
 

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from rowloom.plans.vectors import export_vectors
 from rowloom.sources.files import SharedPath
 from rowloom.sources.lines import read_lines
 from rowloom.sources.scratch import materialize, scratch_path, scratch_scope, shared_folder
@@ -51,6 +52,17 @@ def test_a_merge_keeps_the_other_files_of_a_folder(spark, table, either_strategy
     assert rows_of(table.read().where("key >= 'b'")) == [("b", 1), ("c", 3)]
 
 
+def test_compaction_leaves_large_files_alone(spark, table, monkeypatch):
+    monkeypatch.setattr("rowloom.sources.versioned.SMALL_FILE_BYTES", 5000)
+    table.append(spark.range(9000, numPartitions=1))
+    (large,) = table.read().inputFiles()
+    table.append(spark.range(9000, 9006, numPartitions=3), note="kept")
+    table.compact()
+    files = table.read().inputFiles()
+    assert len(files) == 2 and large in files and table.properties == {"note": "kept"}
+    assert rows_of(table.read()) == [(n,) for n in range(9006)]
+
+
 def test_a_vacuum_spares_the_latest_versions(spark, table):
     scans = []
     for n in range(3):
@@ -139,6 +151,13 @@ def test_any_finite_float_survives_the_exchange_format(spark, tmp_path):
     assert key == "0" and np.float32(embedding).tobytes() == vector.tobytes()
 
 
+def test_an_export_counts_the_records_that_it_leaves_out(spark, tmp_path):
+    rows = [(1, [1.0]), (2, None), (3, [float("nan")]), (4, [1.0, 2.0])]
+    records = spark.createDataFrame(rows, "id bigint, vector array<float>")
+    assert export_vectors(records, "id", 1, str(tmp_path)) == 3
+    assert rows_of(read_vector_folder(spark, str(tmp_path))) == [("1", [1.0])]
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     lines = ["" if n % 50 == 0 else f"line {n}" for n in range(1, 2001)]
     (tmp_path / "a.txt").write_text("\n".join(lines) + "\n")

@@ -135,6 +135,16 @@ def test_a_stream_clears_away_old_versions(spark, site, monkeypatch):
     assert rows_of(table.read()) == [(3,)] and len(table.unused_folders()) == 1
 
 
+def test_a_stream_compacts_the_files_of_its_batches(spark, site, monkeypatch):
+    monkeypatch.setattr("rowloom.streaming.runner.BATCHES_PER_COMPACTION", 3)
+    for n in range(4):
+        numbers = site.deliver("n int", (n,))
+    table = site.table
+    query = keep_current(numbers, table, lambda batch, stamp: table.append(batch, **stamp))
+    query.awaitTermination()
+    assert rows_of(table.read()) == [(n,) for n in range(4)] and len(table.read().inputFiles()) == 2
+
+
 @pytest.mark.parametrize(
     "job, table, n_rows",
     [
