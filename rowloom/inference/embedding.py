@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, FloatType
+from pyspark.sql.types import DataType
 
 from rowloom.inference.models import HASHING_MODEL, Embed, EmbeddingModel
 from rowloom.inference.pacing import Quota
@@ -18,13 +18,15 @@ from rowloom.inference.requests import FixedRequests, Service, call_service
 # Hosted embedding models commonly take no more than this in one request.
 TEXTS_PER_REQUEST = 5
 
+_NUMPY_TYPES = {"float": np.float32, "double": np.float64}
 
-def _checked(values: Sequence[float] | None, width: int) -> np.ndarray | None:
+
+def _checked(values: Sequence[float] | None, model: EmbeddingModel) -> np.ndarray | None:
     if values is None:
         return None
-    vector = np.asarray(values, dtype=np.float32)
-    if vector.shape != (width,):
-        raise ValueError(f"got a vector of shape {vector.shape} from a model of width {width}")
+    vector = np.asarray(values, dtype=_NUMPY_TYPES[model.precision])
+    if vector.shape != (model.width,):
+        raise ValueError(f"got the shape {vector.shape} from a model of width {model.width}")
     if not np.isfinite(vector).all():
         raise ValueError("got a vector with a component that is not finite")
     return vector
@@ -32,13 +34,13 @@ def _checked(values: Sequence[float] | None, width: int) -> np.ndarray | None:
 
 def _connect_checked(model: EmbeddingModel) -> Embed:
     embed = model.connect()
-    return lambda texts: [_checked(values, model.width) for values in embed(texts)]
+    return lambda texts: [_checked(values, model) for values in embed(texts)]
 
 
-def _vectors_to_arrow(vectors: list[np.ndarray | None]) -> pa.Array:
+def _vectors_to_arrow(vectors: list[np.ndarray | None], dtype: type) -> pa.Array:
     missing = [vector is None for vector in vectors]
     offsets = np.cumsum([0, *(0 if vector is None else len(vector) for vector in vectors)])
-    values = np.concatenate([np.empty(0, np.float32), *(v for v in vectors if v is not None)])
+    values = np.concatenate([np.empty(0, dtype), *(v for v in vectors if v is not None)])
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values, mask=pa.array(missing))
 
 
@@ -55,8 +57,12 @@ def embed_texts(
     The status is 'failed' for all rows of a failed request, 'empty' for other texts without a
     vector, and otherwise 'ok'. Null texts are sent only as members of ``FixedRequests``.
     """
-    connect = partial(_connect_checked, model)
-    service = Service(connect, "vector", ArrayType(FloatType()), _vectors_to_arrow)
+    service = Service(
+        connect=partial(_connect_checked, model),
+        result_name="vector",
+        result_type=DataType.fromDDL(f"array<{model.precision}>"),
+        to_arrow=partial(_vectors_to_arrow, dtype=_NUMPY_TYPES[model.precision]),
+    )
     status = (
         F.when(F.col("error").isNotNull(), "failed")
         .when(F.col("vector").isNull(), "empty")

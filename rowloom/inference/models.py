@@ -10,9 +10,9 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
-from typing import Any
+from typing import Any, Literal
 
 import numpy as np
 
@@ -22,10 +22,15 @@ Chat = Callable[[str | None, list[dict[str, str]]], str | Mapping[str, Any]]
 
 @dataclass(frozen=True)
 class EmbeddingModel:
-    """``connect()`` returns a function from texts to one vector of ``width``, or None, per text."""
+    """``connect()`` returns a function from texts to one vector of ``width``, or None, per text.
+
+    Components are kept as the SQL type ``precision``. A 'double' takes twice the space, but a
+    'float' now and then moves a score in its sixth decimal.
+    """
 
     connect: Callable[[], Embed]
     width: int
+    precision: Literal["float", "double"] = "float"
 
 
 @dataclass(frozen=True)
@@ -97,6 +102,8 @@ class EchoChat:
 
 
 HASHING_MODEL = hashing_model()
+# For searches whose scores should be right to the last reported decimal.
+PRECISE_MODEL = replace(HASHING_MODEL, precision="double")
 # Like a hosted model, this one refuses a whole request over one long text.
 LIMITED_MODEL = hashing_model(max_chars=8000)
 ECHO_MODEL = ChatModel(EchoChat)

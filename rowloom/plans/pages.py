@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowloom.inference.embedding import embed_texts, successful
-from rowloom.inference.models import HASHING_MODEL, EmbeddingModel
+from rowloom.inference.models import HASHING_MODEL, PRECISE_MODEL, EmbeddingModel
 from rowloom.inference.pacing import Quota
 from rowloom.operators.documents import (
     embed_passages,
@@ -131,7 +131,7 @@ def page_vector_table_load(
 
 
 def page_passage_retrieval(
-    spark: SparkSession, data_dir: str, model: EmbeddingModel = HASHING_MODEL
+    spark: SparkSession, data_dir: str, model: EmbeddingModel = PRECISE_MODEL
 ) -> DataFrame:
     """The four passages of the stored pages that lie nearest to each search text."""
     return retrieve_passages(

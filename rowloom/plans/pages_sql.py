@@ -1,6 +1,6 @@
 """The results of ``pages`` in DuckDB SQL. Of the named entities it knows only the commonest."""
 
-from rowloom.plans.search_texts_sql import EMBED_SEARCH_QUERIES
+from rowloom.plans.search_texts_sql import PRECISE_SEARCH_VECTORS
 from rowloom.plans.shared_sql import chunked, embedded, ranked, squared_distance, trimmed
 
 _TAG_REST = r"""(?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*>"""
@@ -95,7 +95,7 @@ PAGE_VECTOR_TABLE_LOAD = embedded(f"""
 _PASSAGE_DISTANCES = f"""
     SELECT query_id, fetch_id, chunk_no, url, text,
            round({squared_distance("embedding", "vector")}, 6) AS distance
-    FROM ({CURRENT_PASSAGES}), ({EMBED_SEARCH_QUERIES}) WHERE searchable
+    FROM ({embedded(_passages(_LATEST_FETCHES), "DOUBLE")}), ({PRECISE_SEARCH_VECTORS})
 """
 
 PAGE_PASSAGE_RETRIEVAL = ranked(_PASSAGE_DISTANCES, "distance, fetch_id, chunk_no", 4)

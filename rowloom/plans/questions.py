@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rowloom.functions.numeric import floor_div
 from rowloom.functions.text import fill_template, join_text
 from rowloom.inference.embedding import TEXTS_PER_REQUEST, embed_texts, successful
-from rowloom.inference.models import HASHING_MODEL, EmbeddingModel
+from rowloom.inference.models import HASHING_MODEL, PRECISE_MODEL, EmbeddingModel
 from rowloom.inference.pacing import Quota
 from rowloom.operators.batching import select_chunks
 from rowloom.operators.documents import chunk_documents
@@ -203,7 +203,7 @@ def question_vector_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def question_text_search(
-    spark: SparkSession, data_dir: str, model: EmbeddingModel = HASHING_MODEL
+    spark: SparkSession, data_dir: str, model: EmbeddingModel = PRECISE_MODEL
 ) -> DataFrame:
     """Each search text's exact ten best questions."""
     searches = load_table(spark, data_dir, "search_queries")
@@ -211,7 +211,7 @@ def question_text_search(
 
 
 def question_title_spot_check(
-    spark: SparkSession, data_dir: str, model: EmbeddingModel = HASHING_MODEL
+    spark: SparkSession, data_dir: str, model: EmbeddingModel = PRECISE_MODEL
 ) -> DataFrame:
     """The 20 titles most like that of a randomly chosen popular question."""
     return spot_check_titles(load_table(spark, data_dir, "questions"), model=model)

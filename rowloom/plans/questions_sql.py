@@ -1,6 +1,6 @@
 """The results of ``questions`` in DuckDB SQL."""
 
-from rowloom.plans.search_texts_sql import EMBED_SEARCH_QUERIES
+from rowloom.plans.search_texts_sql import PRECISE_SEARCH_VECTORS
 from rowloom.plans.shared_sql import chunked, dot, embedded, ranked
 from rowloom.plans.vectors_sql import VALID_LINES
 
@@ -36,20 +36,23 @@ QUESTION_VECTOR_COVERAGE = f"""
     ) FULL JOIN (SELECT id, count(*) AS n FROM ({VALID_LINES}) GROUP BY id) USING (id)
 """
 
+_GREATEST_TEXTS = f"SELECT id, max(text) AS text FROM ({NUMBERED_QUESTIONS}) GROUP BY id"
+
 QUESTION_TEXT_SCORES = f"""
     SELECT query_id, id, round({dot("embedding", "vector")}, 6) AS score,
            'https://qa.example/questions/' || id AS url
-    FROM ({embedded(f"SELECT id, max(text) AS text FROM ({NUMBERED_QUESTIONS}) GROUP BY id")}),
-         ({EMBED_SEARCH_QUERIES})
-    WHERE searchable AND vector IS NOT NULL
+    FROM ({embedded(_GREATEST_TEXTS, "DOUBLE")}), ({PRECISE_SEARCH_VECTORS})
+    WHERE vector IS NOT NULL
 """
 
 QUESTION_TEXT_SEARCH = ranked(QUESTION_TEXT_SCORES, "score DESC, id", 10)
 
+_TITLES = f"SELECT ordinal, id, title AS text FROM ({NUMBERED_QUESTIONS})"
+
 QUESTION_TITLE_SPOT_CHECK = f"""
     WITH titles AS (
         SELECT *
-        FROM ({embedded(f"SELECT ordinal, id, title AS text FROM ({NUMBERED_QUESTIONS})")})
+        FROM ({embedded(_TITLES, "DOUBLE")})
         WHERE vector IS NOT NULL
     ),
     probe AS (

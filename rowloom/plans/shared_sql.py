@@ -46,7 +46,7 @@ def ranked(scored: str, order: str, k: int) -> str:
     """
 
 
-def embedded(source: str) -> str:
+def embedded(source: str, precision: str = "FLOAT") -> str:
     """The rows of a query with a ``text`` column, and that text's hashed ``vector``."""
     return f"""
         WITH to_embed AS MATERIALIZED ({source}),
@@ -60,7 +60,8 @@ def embedded(source: str) -> str:
             FROM tokens GROUP BY ALL
         ),
         vectors AS (
-            SELECT text_key, list((coalesce(n, 0) / norm)::FLOAT ORDER BY component) AS vector
+            SELECT text_key,
+                   list((coalesce(n, 0) / norm)::{precision} ORDER BY component) AS vector
             FROM (
                 SELECT text_key, sqrt(sum(n * n)) AS norm, unnest(range(768)) AS component
                 FROM counts GROUP BY text_key

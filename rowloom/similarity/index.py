@@ -197,8 +197,9 @@ class VectorIndex:
         return self._table.read()
 
     def rejected(self) -> DataFrame:
-        """The records that the build set aside, each with its ``reason``."""
-        return self._attachment("rejected")
+        """The records that the build and later upserts set aside, each with its ``reason``."""
+        at_build = self._attachment("rejected")
+        return at_build.union(self._table.rejected().select(*at_build.columns))
 
     def leaf_sizes(self) -> DataFrame:
         """Each leaf's number of records. After many upserts, uneven sizes call for a rebuild."""
@@ -212,7 +213,10 @@ class VectorIndex:
         def resolve(rows: DataFrame) -> DataFrame:
             return _cluster_by_leaf(latest_per_key(rows, [key], recency), self.layout)
 
-        self._table.merge(_encode(records, self.layout), [key], resolve)
+        reason = rejection_reason(F.col("vector"), self.width)
+        unusable = records.where(reason.isNotNull())
+        delta = _encode(records, self.layout).unionByName(unusable, allowMissingColumns=True)
+        self._table.merge(delta, [key], resolve, reject=reason)
         self.properties = self._table.properties
 
     def probes(self, queries: Pinned, percent: float) -> DataFrame:

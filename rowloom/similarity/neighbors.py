@@ -24,7 +24,6 @@ from rowloom.similarity.clustering import seed_centers
 from rowloom.similarity.exact import exact_search, hit_schema
 from rowloom.similarity.leaves import (
     FINE_DECIMALS,
-    LEAVES_PER_SHARD,
     Search,
     assign_leaves,
     leaf_scanner,
@@ -41,6 +40,8 @@ log = logging.getLogger(__name__)
 LEAF_SIZE = 256
 # This many trial queries measure recall to within about a percentage point.
 TRIAL_QUERIES = 256
+# The most vector data that either side of a comparison brings into one task at a time.
+MAX_TILE_BYTES = 64 << 20
 
 
 def approximate_search(
@@ -66,7 +67,7 @@ def approximate_search(
 
     best_leaves = Ranking(n_probes, ranking.metric, FINE_DECIMALS)
     probes = probe_leaves(spread_over_cores(queries), centers, best_leaves, search=search)
-    return _scan_leaves(members, probes, ranking, n_queries)
+    return _scan_leaves(members, probes, ranking, n_queries, width)
 
 
 def nearest_others(
@@ -110,10 +111,10 @@ def _probes_needed(
 
 
 def _scan_leaves(
-    members: DataFrame, probes: DataFrame, ranking: Ranking, n_queries: int
+    members: DataFrame, probes: DataFrame, ranking: Ranking, n_queries: int, width: int
 ) -> DataFrame:
     """Bring the probes to the shards that they name, and rank what they find there."""
-    shard_rows = LEAVES_PER_SHARD * LEAF_SIZE
+    max_rows = MAX_TILE_BYTES // vector_bytes(width)
     per_core = max(LEAF_SIZE, math.ceil(n_queries / parallelism(members.sparkSession)))
     hits = tile_join(
         members,
@@ -121,6 +122,6 @@ def _scan_leaves(
         leaf_scanner(ranking),
         f"{hit_schema(members.schema, probes.schema)}, leaf_id int",
         key="shard",
-        tile_rows=(2 * shard_rows, min(shard_rows, per_core)),
+        tile_rows=(max_rows, min(max_rows // 2, per_core)),
     )
     return rank_hits(hits.drop("leaf_id"), ranking)

@@ -38,8 +38,8 @@ class VectorTable:
         self.table.merge(records, keys, resolve, self._rejection(records), width=self.width)
 
     def _rejection(self, records: DataFrame) -> Column:
-        if dict(records.dtypes).get("vector") != "array<float>":
-            raise ValueError(f"Records need a column 'vector' of array<float>: {records.dtypes}")
+        if dict(records.dtypes).get("vector") not in ("array<float>", "array<double>"):
+            raise ValueError(f"Records need a 'vector' of floats or doubles: {records.dtypes}")
         return rejection_reason(F.col("vector"), self.width)
 
 

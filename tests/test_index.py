@@ -66,6 +66,9 @@ def test_unusable_vectors_are_set_aside(spark, store):
     assert index.count == 800
     rejected = index.rejected().select("id", "reason")
     assert rows_of(rejected) == [(-2, "wrong_width"), (-1, "no_vector")]
+    index.upsert(corpus_of(spark, [[float("nan")] * 8]), "id", ["id"])
+    assert index.count == 800
+    assert rows_of(index.rejected().select("id", "reason"))[2:] == [(0, "bad_component")]
 
 
 def test_dropping_one_index_leaves_the_other(spark, store, tmp_path):
