@@ -300,7 +300,7 @@ class IndexStore:
         table = self._catalog.table(name)
         reason = rejection_reason(F.col("vector"), layout.width)
         side_tables = {
-            "centers": layout.centers.frame.select("id", "vector").hint("rebalance"),
+            "centers": layout.centers.frame.select("id", "vector", "n_vectors").hint("rebalance"),
             "codebooks": codebooks_to_frame(self._spark, layout.codebooks),
             "rejected": records.withColumn("reason", reason).where(reason.isNotNull()),
         }

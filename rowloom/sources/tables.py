@@ -28,16 +28,19 @@ def load_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool =
     return spread_over_cores(table) if spread else table
 
 
-def spread_over_cores(scan: DataFrame) -> DataFrame:
-    """Deal out a scan with too few row groups to occupy the cluster. A large one is left alone."""
-    spark, files = scan.sparkSession, scan.inputFiles()
+def spread_over_cores(frame: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """Deal out rows from too few row groups to occupy the cluster. A large table is left alone.
+
+    If ``frame`` reads several tables, pass the ``source`` of its rows to judge their size by.
+    """
+    spark, files = frame.sparkSession, (source or frame).inputFiles()
     cores = parallelism(spark)
     if len(files) >= cores:
-        return scan
+        return frame
     size = sum(SharedPath(spark, unquote(file)).size() for file in files)
     tasks = min(cores, size // MIN_TASK_BYTES)
     row_groups = max(1, len(files), size // ROW_GROUP_BYTES)
-    return scan.repartition(tasks) if tasks >= 2 * row_groups else scan
+    return frame.repartition(tasks) if tasks >= 2 * row_groups else frame
 
 
 def literal_table(spark: SparkSession, columns: Mapping[str, Sequence]) -> DataFrame:

@@ -11,6 +11,7 @@ from rowloom.inference.pacing import Quota
 from rowloom.operators.documents import embed_passages, latest_fetches
 from rowloom.operators.joins import key_set
 from rowloom.sources.scratch import materialize
+from rowloom.sources.tables import spread_over_cores
 from rowloom.sources.versioned import VersionedTable
 from rowloom.streaming.runner import Stamp, keep_current
 
@@ -43,11 +44,10 @@ def start_page_refresh(
     """
 
     def refresh(batch: DataFrame, stamp: Stamp) -> None:
-        newest = materialize(latest_fetches(batch), "batch")
-        if table.exists():
-            newest = _newer_than_stored(newest, table.read())
+        arrived = materialize(latest_fetches(batch), "batch")
+        newest = _newer_than_stored(arrived, table.read()) if table.exists() else arrived
         markers = newest.select("url", "fetch_id", "fetched_at")
-        embedded = embed_passages(newest, model=model, quota=quota)
+        embedded = embed_passages(spread_over_cores(newest, arrived), model=model, quota=quota)
         passages = embedded.select(*markers.columns, "chunk_no", "text", "vector", "error")
         rows = passages.unionByName(markers, allowMissingColumns=True)
         table.replace_keys(rows, ["url"], **stamp)

@@ -12,6 +12,7 @@ from rowloom.inference.pacing import Quota
 from rowloom.operators.joins import unseen
 from rowloom.plans.questions import liked, question_text
 from rowloom.sources.scratch import materialize
+from rowloom.sources.tables import spread_over_cores
 from rowloom.sources.vector_lines import write_vector_folder
 from rowloom.sources.versioned import VersionedTable
 from rowloom.streaming.runner import Stamp, keep_current
@@ -40,10 +41,9 @@ def start_question_export(
     ledger = export_ledger(questions.sparkSession, folder)
 
     def export(batch: DataFrame, stamp: Stamp) -> None:
-        fresh = batch.distinct()
-        if ledger.exists():
-            fresh = unseen(materialize(fresh, "batch"), ledger.read(), "digest")
-        embedded = embed_texts(fresh, model=model, quota=quota)
+        arrived = materialize(batch.distinct(), "batch")
+        fresh = unseen(arrived, ledger.read(), "digest") if ledger.exists() else arrived
+        embedded = embed_texts(spread_over_cores(fresh, arrived), model=model, quota=quota)
         stored = materialize(embedded.select("digest", "id", "vector", "error"), "embedded")
         write_vector_folder(successful(stored), f"{folder}/batch={stamp['last_batch']:010d}", "id")
         ledger.append(stored.drop("vector"), reject=F.col("error"), **stamp)
