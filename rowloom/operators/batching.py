@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rowloom.functions.numeric import floor_div
 from rowloom.functions.reuse import bind
 from rowloom.operators.ordering import Numbering, with_ordinal
-from rowloom.session import shuffle_partitions
+from rowloom.session import slice_count
 
 # The ordinal at which a row's slice begins within its group. No batch spans two slices.
 SLICE = "_slice"
@@ -37,7 +37,7 @@ def assign_batches(
 
 def _slice_of_row(keys: DataFrame, group: Sequence[str], key: str, size: int) -> Column:
     """Look a row up among the cuts, of which there are fewer than ``n_slices`` in all groups."""
-    n_slices = 4 * shuffle_partitions(keys.sparkSession)
+    n_slices = slice_count(keys.sparkSession)
     slice_rows = size * max(1, math.ceil(keys.count() / n_slices / size))
     ordinal, place = F.col("ordinal"), F.struct(*group, key)
     numbered = with_ordinal(keys, [key], group=group)

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-import json
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowloom.session import broadcast_budget, shuffle_partitions
+from rowloom.session import broadcast_budget, slice_count
 from rowloom.sources.scratch import materialize
 
 # What a row costs in a hash relation beyond its values, and what a fixed-width value costs.
@@ -32,23 +33,28 @@ def key_set(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     return F.broadcast(wanted) if _fits_in_memory(wanted) else wanted.distinct()
 
 
-def find_hot_keys(sizes: DataFrame, n_rows: int, min_rows: int = 1) -> dict[str, int]:
-    """From ``(key, size)`` rows, the hot keys as text and how many tasks each should be split over.
+def find_hot_keys(sizes: DataFrame, n_rows: int, min_rows: int = 1) -> dict[Any, int]:
+    """From ``(key, size)`` rows, the hot keys and how many tasks each should be split over.
 
-    A key is hot when it outgrows one of ``n_slices`` equal slices of all ``n_rows``, so fewer than
-    ``n_slices`` keys are ever collected.
+    A key is hot when it outgrows one of ``slice_count`` equal slices of all ``n_rows``, so fewer
+    keys than that are ever collected.
     """
-    n_slices = 4 * shuffle_partitions(sizes.sparkSession)
-    slice_rows = max(min_rows, n_rows / n_slices)
-    key, size = sizes[0].cast("string"), sizes[1]
-    hot = sizes.where(key.isNotNull() & (size > slice_rows)).select(key, size).collect()
-    return {value: math.ceil(count / slice_rows) for value, count in hot}
+    slice_rows = max(min_rows, n_rows / slice_count(sizes.sparkSession))
+    hot = sizes.where(sizes[1] > slice_rows).collect()
+    return {key: math.ceil(size / slice_rows) for key, size in hot}
 
 
-def salts_per_key(key: str, hot_keys: Mapping[str, int]) -> Column:
-    """How many tasks a row's key is split over; 1 for all but the hot keys."""
-    lookup = F.from_json(F.lit(json.dumps(hot_keys)), "map<string,int>")
-    return F.coalesce(F.try_element_at(lookup, F.col(key).cast("string")), F.lit(1))
+def salts_per_key(key: str, hot_keys: Mapping[Any, int]) -> Column:
+    """How many tasks a row's key is split over; 1 for all but the hot keys.
+
+    Spark would search a map from end to end. Rounded up to powers of two, the counts fall into a
+    few classes instead, each of which is one look-up in a hash set.
+    """
+    classes = defaultdict(list)
+    for value, n_salts in hot_keys.items():
+        classes[1 << (n_salts - 1).bit_length()].append(value)
+    matches = [F.when(F.col(key).isin(values), n_salts) for n_salts, values in classes.items()]
+    return F.coalesce(*matches, F.when(F.isnull(key), hot_keys.get(None, 1)), F.lit(1))
 
 
 def join_dimension(

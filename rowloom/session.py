@@ -41,6 +41,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), parallelism(spark))
 
 
+def slice_count(spark: SparkSession) -> int:
+    """Into how many slices to cut a skewed table, so that hashing them fills the tasks evenly."""
+    return max(4 * shuffle_partitions(spark), 1024)
+
+
 def broadcast_budget(spark: SparkSession) -> int:
     """The most bytes that an operator may broadcast. Larger tables are shuffled instead."""
     return int(spark.conf.get(BROADCAST_BUDGET_KEY, str(DEFAULT_BROADCAST_BUDGET)))

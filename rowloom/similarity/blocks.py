@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from rowloom.functions.numeric import ceil_div
 from rowloom.operators.pinned import Pinned
 from rowloom.session import parallelism, shuffle_partitions
-from rowloom.similarity.matrices import runs_of, to_lists, to_matrix
+from rowloom.similarity.matrices import runs_of, to_lists, to_matrix, vector_bytes
 from rowloom.sources.tables import empty_frame
 
 Batches = Iterable[pa.RecordBatch]
@@ -26,6 +26,12 @@ Kernel = Callable[[pa.RecordBatch, pa.RecordBatch], Batches]
 
 # With this many rows a side, a tile's arithmetic outweighs the cost of shuffling its rows.
 TILE_ROWS = 4096
+MAX_TILE_BYTES = 64 << 20
+
+
+def max_tile_rows(width: int) -> int:
+    """The most vectors that one side of a tile should bring into a task."""
+    return MAX_TILE_BYTES // vector_bytes(width)
 
 
 def block_join(
@@ -36,6 +42,7 @@ def block_join(
     *,
     key: str | None = None,
     combine: Callable[[Batches], Batches] = iter,
+    left_rows: int | None = None,
 ) -> DataFrame:
     """Run ``kernel`` so that each left row meets each right row, or those of its ``key``, once.
 
@@ -43,7 +50,7 @@ def block_join(
     task's whole output. Otherwise both sides go through ``tile_join``.
     """
     if not right.is_small:
-        return tile_join(left, right.frame, kernel, schema, key=key)
+        return tile_join(left, right.frame, kernel, schema, key=key, left_rows=left_rows)
     if not right.n_rows:
         return empty_frame(left.sparkSession, schema)
     shared = right.broadcast
@@ -66,14 +73,15 @@ def tile_join(
     schema: str,
     *,
     key: str | None = None,
-    tile_rows: tuple[int, int] | None = None,
+    left_rows: int | None = None,
+    right_rows: int | None = None,
 ) -> DataFrame:
     """``block_join`` for two large sides, which are each read twice.
 
-    Each side, or each key's share of it, is cut into stripes of about ``tile_rows`` rows by a hash
+    Each side, or each key's share of it, is cut into stripes of about the given size by a hash
     of its first column. Two stripes make a tile, so a hot key becomes many groups of bounded size.
     """
-    left_rows, right_rows = tile_rows or (TILE_ROWS, TILE_ROWS)
+    left_rows, right_rows = left_rows or TILE_ROWS, right_rows or TILE_ROWS
     columns = left.columns, right.columns
     if key:
         stripes = _stripes_per_key(left, right, key, left_rows, right_rows)

@@ -24,7 +24,7 @@ from rowloom.operators.joins import find_hot_keys, salts_per_key
 from rowloom.operators.ordering import latest_per_key
 from rowloom.operators.pinned import Pinned
 from rowloom.session import concurrently
-from rowloom.similarity.blocks import Batches, block_join
+from rowloom.similarity.blocks import Batches, block_join, max_tile_rows
 from rowloom.similarity.clustering import seed_centers, settle_centers
 from rowloom.similarity.exact import HIT_BYTES, exact_search, hit_schema
 from rowloom.similarity.leaves import (
@@ -86,7 +86,7 @@ class Layout:
     codebooks: Codebooks
     settled: bool
     # The leaves that are swollen with copies, and the number of tasks that write each.
-    hot_leaves: Mapping[str, int] = field(default_factory=dict)
+    hot_leaves: Mapping[int, int] = field(default_factory=dict)
 
 
 def _leaf_search(width: int, settled: bool) -> Search | None:
@@ -260,7 +260,10 @@ class VectorIndex:
         visits = self.probes(queries, settings.probe_percent)
         probes = Pinned(visits, probe_bytes, max_rows=queries.n_rows * n_shards)
         schema = f"{hit_schema(members.schema, queries.schema)}, leaf_id int"
-        return rank_hits(block_join(members, probes, kernel, schema, key="shard"), ranking)
+        # Every tile yields a whole shortlist per query, so a shard is cut into as few as will fit.
+        stripe = max_tile_rows(self.width)
+        hits = block_join(members, probes, kernel, schema, key="shard", left_rows=stripe)
+        return rank_hits(hits, ranking)
 
     def _rescore(self, shortlist: Pinned, queries: Pinned, ranking: Ranking) -> DataFrame:
         """Rank the shortlist by true score, reading only the vectors of the leaves it names."""

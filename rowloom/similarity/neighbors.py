@@ -19,7 +19,7 @@ from rowloom.operators.ordering import top_per_group
 from rowloom.operators.pinned import Pinned
 from rowloom.operators.sampling import sample_by_key
 from rowloom.session import parallelism
-from rowloom.similarity.blocks import tile_join
+from rowloom.similarity.blocks import max_tile_rows, tile_join
 from rowloom.similarity.clustering import seed_centers
 from rowloom.similarity.exact import exact_search, hit_schema
 from rowloom.similarity.leaves import (
@@ -40,8 +40,6 @@ log = logging.getLogger(__name__)
 LEAF_SIZE = 256
 # This many trial queries measure recall to within about a percentage point.
 TRIAL_QUERIES = 256
-# The most vector data that either side of a comparison brings into one task at a time.
-MAX_TILE_BYTES = 64 << 20
 
 
 def approximate_search(
@@ -114,7 +112,6 @@ def _scan_leaves(
     members: DataFrame, probes: DataFrame, ranking: Ranking, n_queries: int, width: int
 ) -> DataFrame:
     """Bring the probes to the shards that they name, and rank what they find there."""
-    max_rows = MAX_TILE_BYTES // vector_bytes(width)
     per_core = max(LEAF_SIZE, math.ceil(n_queries / parallelism(members.sparkSession)))
     hits = tile_join(
         members,
@@ -122,6 +119,7 @@ def _scan_leaves(
         leaf_scanner(ranking),
         f"{hit_schema(members.schema, probes.schema)}, leaf_id int",
         key="shard",
-        tile_rows=(max_rows, min(max_rows // 2, per_core)),
+        left_rows=max_tile_rows(width),
+        right_rows=min(max_tile_rows(width) // 2, per_core),
     )
     return rank_hits(hits.drop("leaf_id"), ranking)
