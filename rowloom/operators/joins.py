@@ -65,12 +65,26 @@ def join_dimension(
     The dimension is measured and broadcast if it fits. Otherwise the rows of each hot key are
     salted over several tasks, and only those keys' dimension rows are replicated.
     """
+    return join_stored(facts, materialize(dimension, "dimension"), key, how)
+
+
+def join_stored(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """``join_dimension`` for a dimension that is already stored, and so is cheap to read twice."""
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the replicated dimension rows")
-    dimension = materialize(dimension, "dimension")
     if _fits_in_memory(dimension):
         return facts.join(F.broadcast(dimension), key, how)
-    n_salts = salts_per_key(key, find_hot_keys(facts.groupBy(key).count(), facts.count()))
+    hot_keys = find_hot_keys(facts.groupBy(key).count(), facts.count())
+    return join_salted(facts, dimension, key, hot_keys, how)
+
+
+def join_salted(
+    facts: DataFrame, dimension: DataFrame, key: str, hot_keys: Mapping[Any, int], how: str = "inner"
+) -> DataFrame:
+    """A shuffled join that splits the facts of each of ``find_hot_keys`` over several tasks."""
+    if not hot_keys:
+        return facts.join(dimension, key, how)
+    n_salts = salts_per_key(key, hot_keys)
     # The input partition separates even identical rows, and is the same when a task is retried.
     salted = facts.withColumn("_salt", F.pmod(F.spark_partition_id(), n_salts))
     replicated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))

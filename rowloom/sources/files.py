@@ -26,6 +26,10 @@ class SharedPath:
         self._fs = self._path.getFileSystem(settings)
         self.path = path
 
+    def uri(self) -> str:
+        """The path with its scheme and authority, so that it means the same on every machine."""
+        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowloom.sources.files import OwnFolder
 
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -59,7 +61,27 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def materialize(frame: DataFrame, label: str = "table") -> DataFrame:
     """Compute ``frame`` once into a scratch table and return a scan of that table."""
-    spark = frame.sparkSession
+    return _store(frame, scratch_path(frame.sparkSession, label))
+
+
+def materialize_steps(
+    spark: SparkSession, steps: Callable[[], DataFrame], label: str = "table"
+) -> DataFrame:
+    """``materialize`` the result of a long job, and keep nothing else of it on disk.
+
+    Each step's shuffle files go as soon as the step is stored, instead of whenever the garbage
+    collector finds them, and the steps' own scratch tables go at the end.
+    """
     path = scratch_path(spark, label)
+    before = spark.conf.get(_DROP_SHUFFLE_FILES)
+    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        with scratch_scope(spark):
+            return _store(steps(), path)
+    finally:
+        spark.conf.set(_DROP_SHUFFLE_FILES, before)
+
+
+def _store(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
