@@ -2,7 +2,8 @@
 
 Markup is recognised in one left-to-right pass, so a tag inside a script or a comment inside an
 attribute is never mistaken for one. The patterns mean the same to Java and to Python, and are
-possessive so that long pages neither backtrack nor overflow the matcher's stack.
+possessive so that long pages neither backtrack nor overflow the matcher's stack. From a tag that is
+never closed on, a page is text, so no stretch is searched for a '>' more than a few times.
 """
 
 from __future__ import annotations
@@ -26,14 +27,16 @@ ATTRIBUTE_VALUE = r""""[^"]*+"|'[^']*+'|[^\s>]*+"""
 
 
 def _with_content(name: str) -> str:
-    end = f"/{name}{_NAME_END}{TAG_REST}"
-    return f"{name}{_NAME_END}{TAG_REST}(?:[^<]++|<(?!{end}))*+(?:<{end})?"
+    end = f"/{name}{_NAME_END}"
+    return rf"{name}{_NAME_END}{TAG_REST}(?:[^<]++|<(?!{end}))*+(?:<{end}(?:{TAG_REST}|[\s\S]*+))?"
 
 
-# These three continue after a '<'. Comments, scripts and styles that are not closed run to the end.
-_COMMENT = "!--(?:[^-]++|-(?!->))*+(?:-->)?"
-HIDDEN = f"{_COMMENT}|{_with_content('script')}|{_with_content('style')}"
+# These continue after a '<'. Comments, scripts and styles that are not closed run to the end.
+_COMMENT_TEXT = "!--(?:[^-]++|-(?!->))*+"
+HIDDEN = f"{_COMMENT_TEXT}(?:-->)?|{_with_content('script')}|{_with_content('style')}"
 TAG = f"[a-z/!]{TAG_REST}"
+# Where TAG finds no end: the rest of the page, up to a comment that is not closed either.
+UNCLOSED = f"[a-z/!](?:[^<]++|<(?!!--)|<{_COMMENT_TEXT}-->)*+"
 
 # Python refuses to convert very long digit strings, and eight digits already exceed Unicode.
 _LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -54,7 +57,7 @@ def _decoded_and_trimmed(text: Column) -> Column:
 
 
 def _everything_before(tag: str) -> str:
-    return f"(?:[^<]++|<(?!{tag}{_NAME_END})(?:{HIDDEN}|{TAG})?+)*+"
+    return f"(?:[^<]++|<(?!{tag}{_NAME_END})(?:{HIDDEN}|{TAG}|{UNCLOSED})?+)*+"
 
 
 def _leading_capture(text: Column, pattern: str) -> Column:
@@ -67,7 +70,7 @@ def page_text(page: Column) -> Column:
     # Each piece of markup first shrinks to '<!name>' or '<!>', which cannot occur in text.
     # Removing it right away could join two halves of text into something that looks like a tag.
     block = f"/?({'|'.join(BLOCK_ELEMENTS)}){_NAME_END}{TAG_REST}"
-    marked = F.regexp_replace(page, f"(?i)<(?:{HIDDEN}|{block}|{TAG})", "<!$1>")
+    marked = F.regexp_replace(page, f"(?i)<(?:{HIDDEN}|{block}|{TAG})|(<{UNCLOSED})", "$2<!$1>")
     return _decoded_and_trimmed(F.replace(F.regexp_replace(marked, r"<!\w++>", "\n"), F.lit("<!>")))
 
 
@@ -75,7 +78,8 @@ def page_title(page: Column) -> Column:
     """The content of the first title element; null without one."""
     pattern = f"{_everything_before('title')}<title{TAG_REST}({_everything_before('/title')})"
     content = _leading_capture(page, pattern)
-    return _decoded_and_trimmed(F.regexp_replace(content, f"(?i)<(?:{HIDDEN})|(<{TAG})", "$1"))
+    shown = F.regexp_replace(content, f"(?i)<(?:{HIDDEN})|(<(?:{TAG}|{UNCLOSED}))", "$1")
+    return _decoded_and_trimmed(shown)
 
 
 def page_language(page: Column) -> Column:

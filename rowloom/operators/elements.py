@@ -6,6 +6,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,8 +18,10 @@ from rowloom.functions.markup import (
     HIDDEN,
     TAG,
     TAG_REST,
+    UNCLOSED,
     decode_entities,
 )
+from rowloom.functions.text import ASCII_WHITESPACE
 
 LINK_TEXT = "link_text"
 # The HTML elements that have neither content nor an end tag.
@@ -27,7 +30,7 @@ VOID_ELEMENTS = frozenset(
 )
 
 _FIELDS = ("lookup", "tag", "text", "href")
-_MARKUP = re.compile(rf"(?ai)<(?:{HIDDEN}|(/?)([a-z][^\s/>=]*+)({TAG_REST})|{TAG})")
+_MARKUP = re.compile(rf"(?ai)<(?:{HIDDEN}|(/?)([a-z][^\s/>=]*+)({TAG_REST})|{TAG}|({UNCLOSED}))")
 _ATTRIBUTE = re.compile(rf"(?a)({ATTRIBUTE_NAME})(?:\s*+=\s*+({ATTRIBUTE_VALUE}))?")
 _SPACES = re.compile(r"(?a)\s+")
 
@@ -53,40 +56,46 @@ class _Element:
         content = decode_entities("".join(self.pieces[self.start : self.end]))
         return _SPACES.sub(" ", content).strip(" ")
 
-    def matches(self, lookup: str, value: str) -> bool:
-        if lookup != LINK_TEXT:
-            return self.attribute(lookup) == value
-        # Stopping at the first foreign word keeps a page of unclosed links from being quadratic.
-        pieces = (self.pieces[index] for index in range(self.start, self.end))
-        for piece in pieces if self.tag == "a" else ():
-            if "&" in piece:
-                break
-            if not all(word in value for word in _SPACES.split(piece)):
-                return False
-        return self.tag == "a" and self.text() == value
-
 
 def _elements(page: str) -> list[_Element]:
+    """The start tags. Empty texts, and blank ones after a blank one, make no piece."""
     parts = _MARKUP.split(page)
-    pieces = parts[::4]
-    elements = []
-    unclosed = defaultdict(list)
-    for after, (slash, name, source) in enumerate(zip(parts[1::4], parts[2::4], parts[3::4]), 1):
+    pieces, elements, unclosed = [], [], defaultdict(list)
+    after_blank = False
+    for slash, name, source, rest, text in zip(*(parts[offset::5] for offset in range(1, 6))):
         tag = (name or "").lower()
         if slash and unclosed[tag]:
-            unclosed[tag].pop().end = after
+            unclosed[tag].pop().end = len(pieces)
         elif tag and not slash:
-            void = tag in VOID_ELEMENTS
-            elements.append(_Element(tag, source, pieces, after, after if void else len(pieces)))
-            if not void:
+            elements.append(_Element(tag, source, pieces, len(pieces), len(pieces)))
+            if tag not in VOID_ELEMENTS:
                 unclosed[tag].append(elements[-1])
+        text = f"<{rest}" if rest else text
+        is_blank = not text.strip(ASCII_WHITESPACE)
+        if text and not (is_blank and after_blank):
+            pieces.append(text)
+            after_blank = is_blank
+    for element in chain.from_iterable(unclosed.values()):
+        element.end = len(pieces)
     return elements
 
 
+def _matching(elements: list[_Element], lookup: str, value: str) -> Iterator[_Element]:
+    if lookup != LINK_TEXT:
+        return (one for one in elements if one.attribute(lookup) == value)
+    # Unclosed links all run to the end of the page. Their texts are spelled out only if they have
+    # few enough pieces to match, and only once for each range of pieces.
+    links: dict[tuple[int, int], _Element] = {}
+    for one in elements:
+        if one.tag == "a" and one.end - one.start <= 2 * len(value) + 1:
+            links.setdefault((one.start, one.end), one)
+    return (link for link in links.values() if link.text() == value)
+
+
 def _first_matches(page: str, lookups: Mapping[str, str]) -> Iterator[tuple[str | None, ...]]:
     elements = _elements(page)
     for lookup, value in lookups.items():
-        if found := next((one for one in elements if one.matches(lookup, value)), None):
+        if found := next(_matching(elements, lookup, value), None):
             yield lookup, found.tag, found.text(), found.attribute("href")
 
 

@@ -1,6 +1,7 @@
 """Chunking and HTML handling. All pages in here are made up for the tests."""
 
 import re
+import time
 from html.parser import HTMLParser
 
 import pyarrow.parquet as pq
@@ -79,6 +80,24 @@ def test_very_long_markup_is_processed_whole(spark):
     assert document == ("last", "fr", "word " * 40_000 + "\nlast")
 
 
+@pytest.mark.parametrize(
+    "start, piece, is_shown",
+    [
+        ("", "a<b ", True),
+        ("", '<i x=">" ', True),
+        ("", "<a> ", False),
+        ("<style>", "</style ", False),
+    ],
+)
+def test_a_megabyte_of_unclosed_markup_takes_seconds(spark, start, piece, is_shown):
+    n = 1_000_000 // len(piece)
+    pages = spark.createDataFrame([(f"<a>x</a>{start}{piece * n}<!-- open",)], "html string")
+    started = time.perf_counter()
+    assert pages_to_documents(pages).collect() == [(None, None, f"x{piece * n * is_shown}".strip())]
+    assert find_elements(pages, LOOKUPS).collect() == []
+    assert time.perf_counter() - started < 60
+
+
 @pytest.mark.parametrize(
     "page, match",
     [
