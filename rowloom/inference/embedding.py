@@ -2,31 +2,43 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from rowloom.inference.models import HASHING_MODEL, Embed, EmbeddingModel
 from rowloom.inference.pacing import Quota
 from rowloom.inference.requests import FixedRequests, Service, call_service
+from rowloom.sources.quarantine import set_aside
+from rowloom.sources.scratch import materialize
+from rowloom.sources.tables import literal_table
+
+log = logging.getLogger(__name__)
 
 # Hosted embedding models commonly take no more than this in one request.
 TEXTS_PER_REQUEST = 5
 
+_TRIAL_TEXT = "a"
 _NUMPY_TYPES = {"float": np.float32, "double": np.float64}
 
 
+class WrongWidth(ValueError):
+    """A model's vector does not have the width that the model was declared with."""
+
+
 def _checked(values: Sequence[float] | None, model: EmbeddingModel) -> np.ndarray | None:
     if values is None:
         return None
     vector = np.asarray(values, dtype=_NUMPY_TYPES[model.precision])
-    if vector.shape != (model.width,):
-        raise ValueError(f"got the shape {vector.shape} from a model of width {model.width}")
+    if not vector.size or vector.shape != (model.width or vector.size,):
+        raise WrongWidth(f"got the shape {vector.shape} from a model of width {model.width}")
     if not np.isfinite(vector).all():
         raise ValueError("got a vector with a component that is not finite")
     return vector
@@ -74,3 +86,37 @@ def embed_texts(
 def successful(embedded: DataFrame) -> DataFrame:
     """The rows of ``embed_texts`` that got a vector."""
     return embedded.where(F.col("vector").isNotNull())
+
+
+def store_embedded(embedded: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Store the ``keys``, ``vector`` and ``error`` of ``embed_texts`` rows, to call the model once.
+
+    Raises ``WrongWidth`` if the model's vectors all have another width than it was declared with.
+    """
+    stored = materialize(embedded.select(*keys, "vector", "error"), "embedded")
+    misfit = stored.where(F.col("error").startswith(WrongWidth.__name__)).select("error").first()
+    if misfit and successful(stored).isEmpty():
+        raise WrongWidth(misfit.error)
+    return stored
+
+
+def keep_successful(embedded: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
+    """The stored ``keys`` and ``vector`` of the rows that got one. Failures are ``set_aside``."""
+    stored = store_embedded(embedded, keys)
+    set_aside(stored.where("error IS NOT NULL").drop("vector"), label)
+    return successful(stored).drop("error")
+
+
+def measured(
+    spark: SparkSession, model: EmbeddingModel, quota: Quota | None = None
+) -> EmbeddingModel:
+    """The model with the width of its reply to one short text. A declared width must agree."""
+    trial = literal_table(spark, {"text": [_TRIAL_TEXT]})
+    (reply,) = embed_texts(trial, model=replace(model, width=None), quota=quota).collect()
+    if reply.vector is None and model.width is None:
+        raise RuntimeError(f"The model gave no vector to take its width from: {reply.error}")
+    width = model.width if reply.vector is None else len(reply.vector)
+    if model.width not in (None, width):
+        raise WrongWidth(f"got a vector of width {width} from a model of width {model.width}")
+    log.info("The model's vectors have width %d", width)
+    return replace(model, width=width)

@@ -25,11 +25,12 @@ class EmbeddingModel:
     """``connect()`` returns a function from texts to one vector of ``width``, or None, per text.
 
     Components are kept as the SQL type ``precision``. A 'double' takes twice the space, but a
-    'float' now and then moves a score in its sixth decimal.
+    'float' now and then moves a score in its sixth decimal. Without a ``width``, vectors of any
+    width are accepted; ``measured`` finds it out.
     """
 
     connect: Callable[[], Embed]
-    width: int
+    width: int | None = None
     precision: Literal["float", "double"] = "float"
 
 

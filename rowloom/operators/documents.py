@@ -12,6 +12,7 @@ from rowloom.inference.embedding import embed_texts
 from rowloom.inference.models import HASHING_MODEL, EmbeddingModel
 from rowloom.inference.pacing import Quota
 from rowloom.operators.ordering import latest_per_key
+from rowloom.sources.scratch import materialize
 
 PASSAGE_CHARS = 500
 PASSAGES_PER_REQUEST = 16
@@ -53,4 +54,7 @@ def embed_passages(
     """Replace ``html`` by one embedded row per passage. Without a quota nothing is shuffled."""
     texts = pages.withColumn("text", page_text(F.col("html"))).drop("html")
     passages = chunk_documents(texts, size, overlap)
+    if quota:
+        # A paced job counts its rows first, which would otherwise parse every page twice.
+        passages = materialize(passages, "passages")
     return embed_texts(passages, model=model, requests=PASSAGES_PER_REQUEST, quota=quota)

@@ -5,22 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowloom.inference.embedding import embed_texts
+from rowloom.inference.embedding import embed_texts, store_embedded
 from rowloom.inference.models import HASHING_MODEL, EmbeddingModel
 from rowloom.inference.pacing import Quota
 from rowloom.operators.pinned import Pinned
 from rowloom.similarity.exact import as_queries
-from rowloom.sources.scratch import materialize
 from rowloom.sources.tables import load_table
 
 
 def embed_searches(
     searches: DataFrame, model: EmbeddingModel, quota: Quota | None = None
 ) -> Pinned:
-    """Embed ``(query_id, text)`` rows once. Those that get no vector are logged and left out."""
+    """Embed ``(query_id, text)`` rows once. Those that get no vector are ``set_aside``."""
     embedded = embed_texts(searches.select("query_id", "text"), model=model, quota=quota)
-    stored = materialize(embedded.select("query_id", "vector"), "queries")
-    return as_queries(stored, "vector", model.width)
+    return as_queries(store_embedded(embedded, ["query_id"]), "vector", model.width)
 
 
 def embed_search_queries(

@@ -6,7 +6,6 @@ only usable vectors of one width; ``as_corpus`` and ``as_queries`` see to that.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,15 +18,13 @@ from rowloom.functions.vectors import is_usable, rejection_reason
 from rowloom.operators.ordering import top_per_group
 from rowloom.operators.pinned import Pinned
 from rowloom.session import concurrently
-from rowloom.similarity.blocks import block_join
+from rowloom.similarity.blocks import Kernel, block_join
 from rowloom.similarity.matrices import row_slices, to_matrix, vector_bytes
 from rowloom.similarity.scoring import DOT, SQUARED_L2, Ranking, best_matches, rank_hits, rounded
-
-log = logging.getLogger(__name__)
+from rowloom.sources.quarantine import set_aside
 
 # A bound on the size of a hit: two ids, a rank and a score.
 HIT_BYTES = 128
-_MAX_LOGGED = 20
 
 
 def as_corpus(frame: DataFrame, key: str, vector: str, width: int) -> DataFrame:
@@ -37,27 +34,20 @@ def as_corpus(frame: DataFrame, key: str, vector: str, width: int) -> DataFrame:
 
 
 def as_queries(frame: DataFrame, vector: str, width: int) -> Pinned:
-    """The usable queries, pinned so that several searches can share them. The rest are logged."""
+    """The usable queries, pinned for several searches to share. The rest are ``set_aside``."""
     queries = as_corpus(frame, "query_id", vector, width).toDF("query_id", "vector")
     pinned, _ = concurrently(
         frame.sparkSession,
         lambda: Pinned(queries, vector_bytes(width)),
-        lambda: _log_first(unsearchable(frame, vector, width)),
+        lambda: set_aside(unsearchable(frame, vector, width), "unsearchable-queries"),
     )
     return pinned
 
 
 def unsearchable(frame: DataFrame, vector: str, width: int) -> DataFrame:
-    """``(query_id, reason)`` of every query that ``as_queries`` leaves out."""
-    reason = rejection_reason(F.col(vector), width)
-    return frame.where(reason.isNotNull()).select("query_id", reason.alias("reason"))
-
-
-def _log_first(left_out: DataFrame) -> None:
-    if rows := left_out.orderBy("query_id").take(_MAX_LOGGED + 1):
-        ids, reasons = map(list, zip(*rows[:_MAX_LOGGED]))
-        more = " and more" if len(rows) > _MAX_LOGGED else ""
-        log.warning("Cannot search for the queries %s%s: %s", ids, more, ", ".join(reasons))
+    """The ``query_id``, ``reason`` and any model's ``error`` of what ``as_queries`` leaves out."""
+    reason, details = rejection_reason(F.col(vector), width), {"error"} & set(frame.columns)
+    return frame.where(reason.isNotNull()).select("query_id", reason.alias("reason"), *details)
 
 
 def type_of(schema: StructType, name: str) -> str:
@@ -82,16 +72,21 @@ def hit_batch(
     return pa.record_batch(columns, ["query_id", "id", "score"])
 
 
-def exact_search(corpus: DataFrame, queries: Pinned, ranking: Ranking) -> DataFrame:
-    """``(query_id, rank, id, score)`` of each query's best. Only each block's best are shuffled."""
+def best_of_block(ranking: Ranking) -> Kernel:
+    """A kernel that yields a ``hit_batch`` of each query's best in a block of the corpus."""
 
     def best_of(block: pa.RecordBatch, asked: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         block = block.sort_by("id")
         matches = best_matches(to_matrix(asked["vector"]), to_matrix(block["vector"]), ranking)
         yield hit_batch(block, asked, *matches)
 
-    schema = hit_schema(corpus.schema, queries.schema)
-    return rank_hits(block_join(corpus.select("id", "vector"), queries, best_of, schema), ranking)
+    return best_of
+
+
+def exact_search(corpus: DataFrame, queries: Pinned, ranking: Ranking) -> DataFrame:
+    """``(query_id, rank, id, score)`` of each query's best. Only each block's best are shuffled."""
+    schema, kernel = hit_schema(corpus.schema, queries.schema), best_of_block(ranking)
+    return rank_hits(block_join(corpus.select("id", "vector"), queries, kernel, schema), ranking)
 
 
 def search_by_both_metrics(corpus: DataFrame, queries: Pinned, k: int) -> DataFrame:

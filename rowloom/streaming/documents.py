@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowloom.inference.embedding import embed_texts, successful
 from rowloom.inference.models import HASHING_MODEL, EmbeddingModel
 from rowloom.inference.pacing import Quota
-from rowloom.sources.vector_lines import record_columns
-from rowloom.streaming.runner import checkpointed
+from rowloom.sources.scratch import materialize
+from rowloom.sources.tables import replace_parquet
+from rowloom.sources.vector_lines import write_vector_folder
+from rowloom.streaming.runner import for_each_batch
 
 DOCUMENTS_SCHEMA = "doc_id bigint, text string"
+_FAILURES = "_failed/documents"
 
 
 def start_document_export(
@@ -25,10 +28,25 @@ def start_document_export(
 ) -> StreamingQuery:
     """Append one line per embedded document, for a source that delivers each document once.
 
-    Nothing needs remembering, so Spark's file sink alone makes this exactly-once for those who read
-    the folder through Spark. A batch's progress counts its failed rows as ``embedding.n_failed``.
+    Each batch replaces a subfolder of its own, so a batch that comes again doubles nothing. The
+    documents of failed requests are kept for ``read_failed_documents``, and a batch's progress
+    counts them as ``embedding.n_failed``.
     """
+
+    def export(batch: DataFrame, number: int) -> None:
+        stored, name = materialize(batch, "embedded"), f"batch={number:010d}"
+        write_vector_folder(successful(stored), f"{folder}/{name}", "doc_id")
+        failed = stored.where("error IS NOT NULL").drop("vector")
+        replace_parquet(failed, f"{folder}/{_FAILURES}/{name}")
+
     embedded = embed_texts(documents.select("doc_id", "text"), model=model, quota=quota)
-    observed = embedded.observe("embedding", F.count("error").alias("n_failed"))
-    records = successful(observed).select(*record_columns("doc_id"))
-    return checkpointed(records, f"{folder}/_checkpoint", every).format("json").start(folder)
+    failed_text = F.when(F.isnotnull("error"), F.col("text")).alias("text")
+    outcomes = embedded.select("doc_id", failed_text, "error", "vector")
+    observed = outcomes.observe("embedding", F.count("error").alias("n_failed"))
+    return for_each_batch(observed, f"{folder}/_checkpoint", export, every)
+
+
+def read_failed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that an export lost to failed requests, each with its ``error``."""
+    reader = spark.read.schema(f"{DOCUMENTS_SCHEMA}, error string")
+    return reader.parquet(f"{folder}/{_FAILURES}", recursiveFileLookup=True)

@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import hypothesis
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from rowloom.session import BROADCAST_BUDGET_KEY, get_session
+from rowloom.sources.quarantine import QUARANTINE_DIR_KEY
 from tests.awkward_tables import write_tables
 from tests.support import configured
 
+# A first call may import a library or wait for a busy machine, which says nothing about a property.
+hypothesis.settings.register_profile("patient", deadline=None)
+hypothesis.settings.load_profile("patient")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -29,14 +35,20 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return session
 
 
+def _tables(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -69,3 +81,13 @@ def either_strategy(request: pytest.FixtureRequest, spark: SparkSession) -> Iter
     limits = {BROADCAST_BUDGET_KEY: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
     with configured(spark, limits):
         yield
+
+
+@pytest.fixture
+def quarantined(
+    spark: SparkSession, tmp_path_factory: pytest.TempPathFactory
+) -> Iterator[Callable[[str], DataFrame]]:
+    """Reads the rows that a test's jobs have set aside under a label."""
+    root = tmp_path_factory.mktemp("quarantine")
+    with configured(spark, {QUARANTINE_DIR_KEY: str(root)}):
+        yield lambda label: spark.read.parquet(f"{root}/{label}", recursiveFileLookup=True)

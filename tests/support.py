@@ -10,6 +10,7 @@ from typing import Any
 
 import duckdb
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -77,3 +78,15 @@ def configured(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[Non
 
 def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def unreliable(frame: DataFrame) -> DataFrame:
+    """The same rows, but the first attempt of every task dies after passing on its first batch."""
+
+    def relay(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("the executor was lost")
+
+    return frame.mapInArrow(relay, frame.schema)
