@@ -45,6 +45,19 @@ def latest_per_key(frame: DataFrame, keys: Sequence[str], recency: Sequence[str]
     return top_per_group(frame, keys, order, 1, rank="_rank").drop("_rank")
 
 
+def leading_rows(frame: DataFrame, order: Order, start: int, stop: int) -> DataFrame:
+    """The rows from ``start`` to before ``stop`` in ``order``, with their ``ordinal``.
+
+    Each task keeps its first ``stop`` rows and one task merges those, so this suits the first pages
+    of a table. For deep ones, store one ``number_rows`` and read ranges of it.
+    """
+    first = frame.orderBy(*order).limit(stop)
+    numbered = first.withColumn(
+        "ordinal", F.row_number().over(Window.orderBy(*order)).cast("bigint") - 1
+    )
+    return numbered.where(F.col("ordinal") >= start)
+
+
 def with_ordinal(
     frame: DataFrame,
     order: Order,
@@ -105,13 +118,17 @@ class Numbering:
         return (task << _ROW_BITS) + ordinal - self._offsets[task]
 
 
-def number_runs(stored: DataFrame, group: Sequence[str], run: str, name: str) -> DataFrame:
+def number_runs(
+    stored: DataFrame, group: Sequence[str], run: str, name: str, among: DataFrame | None = None
+) -> DataFrame:
     """Number the rows of groups that are stored as several runs of consecutive positions.
 
-    The window sees one row per run, and the join key includes the run, so neither is skewed.
+    The window sees one row per run, and the join key includes the run, so neither is skewed. If
+    only some of the rows were stored, pass all of them as ``among``.
     """
     keys = [*group, run]
-    runs = stored.groupBy(*keys).agg(F.min(POSITION).alias("first"), F.count("*").alias("size"))
+    runs = (among or stored).groupBy(*keys)
+    runs = runs.agg(F.min(POSITION).alias("first"), F.count("*").alias("size"))
     rows_before = F.sum("size").over(Window.partitionBy(*group).orderBy(run)) - F.col("size")
     # A struct key makes a null group match itself.
     key = F.struct(*keys).alias("_key")

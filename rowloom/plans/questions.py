@@ -9,22 +9,22 @@ from pyspark.sql import functions as F
 
 from rowloom.functions.numeric import floor_div
 from rowloom.functions.text import fill_template, join_text
-from rowloom.inference.embedding import TEXTS_PER_REQUEST, embed_texts, successful
+from rowloom.inference.embedding import TEXTS_PER_REQUEST, embed_texts, keep_successful
 from rowloom.inference.models import HASHING_MODEL, PRECISE_MODEL, EmbeddingModel
 from rowloom.inference.pacing import Quota
 from rowloom.operators.batching import select_chunks
 from rowloom.operators.documents import chunk_documents
-from rowloom.operators.ordering import number_rows
+from rowloom.operators.ordering import leading_rows, number_rows
 from rowloom.operators.pinned import Pinned
 from rowloom.operators.sampling import pick_one
 from rowloom.plans.inputs import question_vector_lines
 from rowloom.plans.search_texts import embed_searches
-from rowloom.similarity.exact import exact_search, fetch_payload
+from rowloom.similarity.exact import exact_search
 from rowloom.similarity.matrices import vector_bytes
 from rowloom.similarity.scoring import Ranking
 from rowloom.sources.lines import is_ok
 from rowloom.sources.scratch import materialize, scratch_path
-from rowloom.sources.tables import load_table, replace_parquet
+from rowloom.sources.tables import load_table, replace_parquet, spread_over_cores
 
 log = logging.getLogger(__name__)
 
@@ -122,9 +122,13 @@ def check_coverage(questions: DataFrame, checked_lines: DataFrame, missing_path:
 def embed_questions(
     questions: DataFrame, model: EmbeddingModel, quota: Quota | None = None
 ) -> DataFrame:
-    """``(id, vector)`` of every positively scored id. Of several texts, the greatest is taken."""
+    """Stored ``(id, vector)`` rows of every positively scored id, from the greatest of its texts.
+
+    The ids of failed requests are ``set_aside`` with their errors.
+    """
     texts = liked(questions).groupBy("id").agg(F.max(question_text()).alias("text"))
-    return successful(embed_texts(texts, model=model, quota=quota)).select("id", "vector")
+    embedded = embed_texts(spread_over_cores(texts), model=model, quota=quota)
+    return keep_successful(embedded, ["id"], "failed-questions")
 
 
 def search_questions(
@@ -135,7 +139,7 @@ def search_questions(
     quota: Quota | None = None,
     n_matches: int = 10,
 ) -> DataFrame:
-    """Each search text's exact best questions with their URL. Vectors are scored, not stored."""
+    """Each search text's exact best questions with their URL."""
     queries = embed_searches(searches, model, quota)
     hits = exact_search(embed_questions(questions, model, quota), queries, Ranking(n_matches))
     return hits.select("*", question_url())
@@ -152,30 +156,23 @@ def spot_check_titles(
 ) -> DataFrame:
     """The titles most like one drawn from the ``pool`` most viewed, to judge a model by eye.
 
-    Ties keep the order of popularity. The probe is drawn first, so that all other titles can be
-    scored as they are embedded and their vectors need not be stored.
+    Ties keep the order of popularity, which each title carries as its key, so nothing is sorted
+    whole. The titles of failed requests are ``set_aside`` with their errors.
     """
-    titles = number_rows(distinct_questions(questions), popularity_order(), ["id", "title"])
-    log.info("Comparing %d titles by vectors of width %d", titles.n_rows, model.width)
-
-    def embed(start: int, stop: int | None = None) -> DataFrame:
-        embedded = embed_texts(titles.rows(start, stop), "title", model=model, quota=quota)
-        return successful(embedded).select("ordinal", "id", "vector")
-
-    # Titles without a vector cannot be drawn, so the pool may reach further down the order.
-    stop = 2 * pool
-    leading = materialize(embed(0, stop), "titles")
-    while stop < titles.n_rows and leading.count() < pool:
-        leading = leading.union(materialize(embed(stop, 8 * stop), "titles"))
-        stop *= 8
-    drawn = pick_one(leading.orderBy("ordinal").limit(pool), "ordinal", seed)
-    probe = Pinned(drawn.withColumnRenamed("id", "query_id"), vector_bytes(model.width), max_rows=1)
-
-    corpus = leading.union(embed(stop)).select(F.col("ordinal").alias("id"), "vector")
+    unviewed = F.isnull("views").alias("unviewed")
+    rarity = F.coalesce(F.bitwise_not("views"), F.lit(0)).alias("rarity")
+    key = F.struct(unviewed, rarity, "id", "title").alias("id")
+    titles = spread_over_cores(distinct_questions(questions).select(key))
+    embedded = embed_texts(titles, "id.title", model=model, quota=quota)
+    corpus = keep_successful(embedded, ["id"], "failed-titles")
+
+    drawn = pick_one(leading_rows(corpus, ["id"], 0, pool), "ordinal", seed)
+    asked = drawn.select(F.col("id.id").alias("query_id"), "vector")
+    probe = Pinned(asked, vector_bytes(model.width or 0), max_rows=1)
+    (width,) = probe.frame.agg(F.max(F.size("vector"))).first()
+    log.info("Comparing titles by vectors of width %s", width)
     hits = exact_search(corpus, probe, Ranking(n_matches))
-    named = hits.withColumnsRenamed({"query_id": "probe_id", "id": "ordinal"})
-    matches = fetch_payload(named, titles.rows(), "ordinal")
-    return matches.select("rank", "probe_id", "id", "title", "score")
+    return hits.select("rank", F.col("query_id").alias("probe_id"), "id.id", "id.title", "score")
 
 
 def question_page_query(spark: SparkSession, data_dir: str, limit: int = 500) -> DataFrame:

@@ -51,7 +51,7 @@ _TITLES = f"SELECT ordinal, id, title AS text FROM ({NUMBERED_QUESTIONS})"
 
 QUESTION_TITLE_SPOT_CHECK = f"""
     WITH titles AS (
-        SELECT *
+        SELECT * REPLACE (row_number() OVER (ORDER BY ordinal) - 1 AS ordinal)
         FROM ({embedded(_TITLES, "DOUBLE")})
         WHERE vector IS NOT NULL
     ),

@@ -10,7 +10,7 @@ from rowloom.functions.text import parse_int
 from rowloom.functions.times import time_literal
 from rowloom.operators import batching
 from rowloom.operators.joins import join_dimension
-from rowloom.operators.ordering import Numbering, number_rows
+from rowloom.operators.ordering import leading_rows, number_rows
 from rowloom.operators.sampling import pick_one
 from rowloom.plans.inputs import load_catalogue
 from rowloom.plans.movies import enrich_ratings, mean_rating, rating_totals
@@ -37,8 +37,9 @@ def _questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "questions")
 
 
-def _by_popularity(spark: SparkSession, data_dir: str) -> Numbering:
-    return number_rows(distinct_rows(spark, data_dir), popularity_order(), ["id", "title", "body"])
+def _most_viewed(spark: SparkSession, data_dir: str, start: int, stop: int) -> DataFrame:
+    questions = distinct_rows(spark, data_dir)
+    return leading_rows(questions, popularity_order(), start, stop).drop("views")
 
 
 def local_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,15 +155,16 @@ def limit_rows(spark: SparkSession, data_dir: str, n_rows: int = 1000) -> DataFr
 def limit_offset_page(
     spark: SparkSession, data_dir: str, limit: int = 500, offset: int = 250
 ) -> DataFrame:
-    """One page of the questions by popularity, at the same cost however deep it lies."""
-    return _by_popularity(spark, data_dir).rows(offset, offset + limit)
+    """One of the first pages of the questions by popularity, without sorting them all."""
+    return _most_viewed(spark, data_dir, offset, offset + limit)
 
 
 def chunked_scan(
     spark: SparkSession, data_dir: str, start_chunk: int = 0, max_rows: int | None = None
 ) -> DataFrame:
     """The questions by popularity in numbered chunks, from one sort instead of one per page."""
-    numbering = _by_popularity(spark, data_dir)
+    questions = distinct_rows(spark, data_dir)
+    numbering = number_rows(questions, popularity_order(), ["id", "title", "body"])
     return batching.select_chunks(numbering, CHUNK_SIZE, start_chunk=start_chunk, max_rows=max_rows)
 
 
@@ -180,7 +182,7 @@ def top_k(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
 
 def sample_query_row(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """One of the 100 most viewed questions, drawn at random but repeatably."""
-    return pick_one(_by_popularity(spark, data_dir).rows(0, 100), "ordinal", seed)
+    return pick_one(_most_viewed(spark, data_dir, 0, 100), "ordinal", seed)
 
 
 def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from rowloom.operators.documents import embed_passages
 from rowloom.plans import chat, movies, numeric, people, questions, ratings, search
 from rowloom.plans.documents import pack_requests
+from rowloom.recipes import tabular
 from rowloom.session import parallelism
 from rowloom.sources.tables import load_table, replace_parquet, spread_over_cores
 from tests.support import physical_plan
@@ -44,6 +45,16 @@ def test_texts_are_packed_into_requests_with_one_shuffle(spark, small_dir):
     assert physical_plan(packed).count("Exchange") == 1
 
 
+@pytest.mark.parametrize(
+    "report", [
+        questions.question_title_spot_check, tabular.sample_query_row, tabular.limit_offset_page
+    ]
+)
+def test_a_few_leading_rows_need_no_global_sort(spark, small_dir, monkeypatch, report):
+    monkeypatch.delattr("rowloom.operators.ordering.sort_with_positions")
+    assert "rangepartitioning" not in physical_plan(report(spark, small_dir))
+
+
 def test_distinct_counts_do_not_multiply_the_rows(spark, small_dir):
     assert "Expand" not in physical_plan(ratings.rating_summary_stats(spark, small_dir))
 
