@@ -75,13 +75,6 @@ def join_stored(facts: DataFrame, dimension: DataFrame, key: str, how: str = "in
     if _fits_in_memory(dimension):
         return facts.join(F.broadcast(dimension), key, how)
     hot_keys = find_hot_keys(facts.groupBy(key).count(), facts.count())
-    return join_salted(facts, dimension, key, hot_keys, how)
-
-
-def join_salted(
-    facts: DataFrame, dimension: DataFrame, key: str, hot_keys: Mapping[Any, int], how: str = "inner"
-) -> DataFrame:
-    """A shuffled join that splits the facts of each of ``find_hot_keys`` over several tasks."""
     if not hot_keys:
         return facts.join(dimension, key, how)
     n_salts = salts_per_key(key, hot_keys)
@@ -91,11 +84,14 @@ def join_salted(
     return salted.join(replicated, [key, "_salt"], how).drop("_salt")
 
 
-def unseen(batch: DataFrame, history: DataFrame, key: str) -> DataFrame:
+def unseen(batch: DataFrame, history: DataFrame, key: str, serial: str | None = None) -> DataFrame:
     """The rows of a stored batch whose key is not in a far larger history.
 
-    A plain anti join would shuffle the whole history. Reducing it to the batch's keys first takes
-    only a scan of its key column.
+    A plain anti join would shuffle the whole history, so it is first reduced to the batch's keys.
+    ``serial``, by default the key, is a non-null column that the key determines and that tends to
+    grow over time. Files of the history outside the batch's range of it are not read at all.
     """
-    known = history.select(key).join(key_set(batch, [key]), key, "left_semi")
+    serial = serial or key
+    nearby = history.where(F.col(serial).between(*batch.agg(F.min(serial), F.max(serial)).first()))
+    known = nearby.select(key).join(key_set(batch, [key]), key, "left_semi")
     return batch.join(known, key, "left_anti")

@@ -12,6 +12,7 @@ from rowloom.functions.csv_records import VALUE_TYPES, narrowest_type, record_fi
 from rowloom.functions.reuse import computed_once
 from rowloom.functions.text import matches
 from rowloom.functions.times import from_epoch_seconds
+from rowloom.operators.merging import MergeRule
 from rowloom.plans.inputs import feed_lines
 from rowloom.plans.people import PEOPLE_COLUMNS
 from rowloom.session import concurrently
@@ -24,6 +25,8 @@ from rowloom.sources.versioned import VersionedTable
 _ID = "[0-9]{1,18}"
 _RATING_LINE = rf"{_ID},{_ID},[0-9]++(?:\.[0-9]++)?,{_ID}"
 _RATING_KEY = ["user_id", "movie_id"]
+# Per user and film the newest row, then a delivered one, then the highest rating.
+_CURRENT_RATING = MergeRule(_RATING_KEY, ["rated_at", "delivered", "rating"], {"was_stored": "max"})
 
 
 def load_people_lines(lines: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -101,23 +104,16 @@ def accept_ratings(lines: DataFrame, quarantine_path: str) -> DataFrame:
     return lines.where(sound).select(*typed, F.col("file_name").alias("origin"))
 
 
-def _current_ratings(rows: DataFrame) -> DataFrame:
-    """Per user and film the newest row, then a delivered one, then the highest rating."""
-    winner = F.max(F.struct("rated_at", "delivered", "rating")).alias("winner")
-    reduced = rows.groupBy(*_RATING_KEY).agg(winner, F.bool_or("was_stored").alias("was_stored"))
-    return reduced.select(*_RATING_KEY, "winner.*", "was_stored")
-
-
 def store_current_ratings(ratings: DataFrame, table: VersionedTable) -> None:
     """Start a table of each user's current rating of each film."""
     flagged = ratings.withColumns({"delivered": F.lit(False), "was_stored": F.lit(True)})
-    table.overwrite(_current_ratings(flagged))
+    table.overwrite(_CURRENT_RATING.resolve(flagged))
 
 
 def merge_deliveries(delivered: DataFrame, table: VersionedTable) -> None:
     """Merge accepted ratings in. Neither their order nor merging them twice changes the result."""
     flagged = delivered.withColumns({"delivered": F.lit(True), "was_stored": F.lit(False)})
-    table.merge(flagged.drop("origin"), _RATING_KEY, _current_ratings)
+    table.merge(flagged.drop("origin"), _CURRENT_RATING)
 
 
 def _delivered_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowloom.functions.vectors import rejection_reason
-from rowloom.sources.versioned import Catalog, Resolve, VersionedTable
+from rowloom.operators.merging import MergeRule
+from rowloom.sources.versioned import Catalog, VersionedTable
+
+log = logging.getLogger(__name__)
 
 
 class VectorTable:
-    """Every write checks the records' columns and quarantines vectors that do not fit."""
+    """Every write checks the records' columns and quarantines vectors that do not fit.
+
+    Records may bring a column ``reason``, such as the error of a failed request, which is kept
+    with them in the quarantine.
+    """
 
     def __init__(self, table: VersionedTable, width: int):
         self.table = table
@@ -25,6 +32,17 @@ class VectorTable:
         """The quarantined records, each with its ``reason``."""
         return self.table.rejected()
 
+    def report_rejected(self) -> int:
+        """Log and return the number of quarantined records."""
+        n_rejected = self.rejected().count() if self.table.version().rejected_paths else 0
+        level = logging.WARNING if n_rejected else logging.INFO
+        log.log(level, "The quarantine of %s holds %d records", self.table.path, n_rejected)
+        return n_rejected
+
+    def require_width(self, width: int | None) -> None:
+        if width != self.width:
+            raise ValueError(f"{self.table.path} holds vectors of width {self.width}, not {width}")
+
     def replace(self, records: DataFrame) -> None:
         """Leave nothing of the earlier rows, columns and quarantine."""
         self.table.overwrite(records, self._rejection(records), width=self.width)
@@ -33,14 +51,15 @@ class VectorTable:
         """Add records without rewriting or removing any."""
         self.table.append(records, self._rejection(records), width=self.width)
 
-    def merge(self, records: DataFrame, keys: Sequence[str], resolve: Resolve) -> None:
-        """Merge by key as in ``VersionedTable.merge``. A rejected record replaces nothing."""
-        self.table.merge(records, keys, resolve, self._rejection(records), width=self.width)
+    def merge(self, records: DataFrame, rule: MergeRule) -> None:
+        """Merge as in ``VersionedTable.merge``. A rejected record replaces nothing."""
+        self.table.merge(records, rule, self._rejection(records), width=self.width)
 
     def _rejection(self, records: DataFrame) -> Column:
         if dict(records.dtypes).get("vector") not in ("array<float>", "array<double>"):
             raise ValueError(f"Records need a 'vector' of floats or doubles: {records.dtypes}")
-        return rejection_reason(F.col("vector"), self.width)
+        misfit = rejection_reason(F.col("vector"), self.width)
+        return F.coalesce("reason", misfit) if "reason" in records.columns else misfit
 
 
 class VectorStore(Catalog):
@@ -60,6 +79,6 @@ class VectorStore(Catalog):
     def open_or_begin(self, name: str, width: int) -> VectorTable:
         """A table of the given width, which its first write creates if it does not exist yet."""
         table = self.table(name)
-        if (stored := table.properties.get("width", width)) != width:
-            raise ValueError(f"The table {name!r} holds vectors of width {stored}, not {width}")
-        return VectorTable(table, width)
+        begun = VectorTable(table, table.properties.get("width", width))
+        begun.require_width(width)
+        return begun

@@ -1,15 +1,18 @@
 """Parquet tables that change atomically.
 
 Spark cannot overwrite a dataset that it is reading, and a stopped overwrite destroys the old rows.
-So every change here writes a new folder and then publishes a small JSON list of the paths that make
-up the new version. A stopped job publishes nothing. A table has one writer at a time.
+So every change here writes a new folder and then publishes a small JSON list of the folders that
+make up the new version. A stopped job publishes nothing. A table has one writer at a time.
+
+A merge writes only its delta. Readers resolve the keys that deltas name, until ``compact`` folds
+the deltas in.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
@@ -18,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowloom.operators.joins import key_set
+from rowloom.operators.merging import MergeRule
 from rowloom.sources.files import OwnFolder, SharedPath
 from rowloom.sources.scratch import materialize, scratch_scope
 from rowloom.sources.tables import empty_frame
@@ -25,45 +29,43 @@ from rowloom.sources.tables import empty_frame
 _VERSION_FILE = re.compile(r"\d{12}\.json")
 _TABLE_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 
-SMALL_FILE_BYTES = 16 << 20
-
-# Takes the stored and the new rows of some keys, and returns the rows to keep for them.
-Resolve = Callable[[DataFrame], DataFrame]
+SMALL_FOLDER_BYTES = 128 << 20
+# Deltas are folded into the other rows once they have this share of their size, so that a row is
+# rewritten only a few times however many merges follow it.
+FOLD_SHARE = 0.25
+# A merge that leaves more deltas than this also compacts the table.
+MAX_DELTAS = 64
 
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table. Without a schema, the table is new or dropped.
-
-    A path names a whole written folder or, once a merge has replaced part of one, a single file.
-    """
+    """One published state of a table. Without a schema, the table is new or dropped."""
 
     number: int = 0
     schema: dict[str, Any] = field(default_factory=dict)
     paths: list[str] = field(default_factory=list)
     rejected_paths: list[str] = field(default_factory=list)
     properties: dict[str, Any] = field(default_factory=dict)
+    delta_paths: list[str] = field(default_factory=list)
+    merge_rule: dict[str, Any] = field(default_factory=dict)
 
     def folders(self) -> set[str]:
         attached = self.properties.get("attachments", {}).values()
-        return {path.partition("/")[0] for path in (*self.paths, *self.rejected_paths, *attached)}
-
+        listed = *self.paths, *self.delta_paths, *self.rejected_paths, *attached
+        return {path.partition("/")[0] for path in listed}
 
-def _file_of_row() -> Column:
-    """A scanned row's file, spelled as a version lists it."""
-    return F.substring_index("_metadata.file_path", "/data/", -1)
 
-
-def _files_of(rows: DataFrame) -> list[str]:
-    return sorted(name for (name,) in rows.select("_file").distinct().collect())
+def _with_reason(schema: dict[str, Any]) -> dict[str, Any]:
+    return StructType.fromJson(schema).add("reason", "string").jsonValue()
 
 
 class VersionedTable:
     """The table in the folder ``path``.
 
     The writing methods evaluate their rows once. Rows for which ``reject`` gives a reason go to the
-    table's quarantine, and further keyword arguments become properties of the new version. With
-    ``counted``, every version also records its number of rows as the property ``count``.
+    table's quarantine; the rows may bring a column ``reason`` for it to use. Further keyword
+    arguments become properties of the new version. With ``counted``, every version also records its
+    number of rows as the property ``count``.
     """
 
     def __init__(self, spark: SparkSession, path: str, *, counted: bool = False):
@@ -93,18 +95,21 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The current rows. The scan keeps returning them after later changes."""
+        return self._current(self._existing())
+
+    def received(self) -> DataFrame:
+        """A plain scan of the stored rows, including those that a delta has superseded."""
         version = self._existing()
-        return self._scan(version.paths, version.schema)
+        return self._scan(version.paths + version.delta_paths, version.schema)
 
     def rejected(self) -> DataFrame:
         """The rows quarantined since the last overwrite, each with its ``reason``."""
         version = self._existing()
-        schema = StructType.fromJson(version.schema).add("reason", "string")
-        return self._scan(version.rejected_paths, schema.jsonValue())
+        return self._scan(version.rejected_paths, _with_reason(version.schema))
 
     def overwrite(self, rows: DataFrame, reject: Column | None = None, **properties: Any) -> None:
         """Replace rows, schema, quarantine and properties."""
-        blank = Version(self.version().number, rows.schema.jsonValue())
+        blank = Version(self.version().number, rows.drop("reason").schema.jsonValue())
         self._publish(self._add(blank, rows, reject), properties)
 
     def append(self, rows: DataFrame, reject: Column | None = None, **properties: Any) -> None:
@@ -112,49 +117,42 @@ class VersionedTable:
         self._publish(self._add(self._fitting(rows), rows, reject), properties)
 
     def merge(
-        self,
-        delta: DataFrame,
-        keys: Sequence[str],
-        resolve: Resolve,
-        reject: Column | None = None,
-        **properties: Any,
+        self, delta: DataFrame, rule: MergeRule, reject: Column | None = None, **properties: Any
     ) -> None:
-        """Merge ``delta`` by non-null keys, rewriting only the files that hold one of them.
-
-        Only the rows of those keys go through ``resolve``; the rest of each file is copied.
-        """
+        """Merge ``delta`` by the table's one ``rule``. No stored row is read or rewritten."""
         draft, reason = self._fitting(delta), F.col("reason")
+        stated = json.loads(json.dumps(asdict(rule)))
+        if draft.merge_rule not in ({}, stated):
+            raise ValueError(f"{self.path} is merged by {draft.merge_rule}, not by {stated}")
         with scratch_scope(self.spark):
-            if reject is None:
-                delta = materialize(delta, "delta")
-            else:
+            if reject is not None:
                 judged = materialize(delta.withColumn("reason", reject), "delta")
                 draft = self._add(draft, judged.where(reason.isNotNull()), reason)
                 delta = judged.where(reason.isNull()).drop("reason")
-            draft, matching, others = self._take_out(draft, delta, keys)
-            merged = resolve(matching.unionByName(delta)).unionByName(others)
-            self._publish(self._add(draft, merged), properties)
-
-    def replace_keys(self, delta: DataFrame, keys: Sequence[str], **properties: Any) -> None:
-        """Put ``delta`` in the place of all stored rows that share a key with it."""
-        base = self._fitting(delta)
-        added = self._add(replace(base, paths=[]), delta).paths
-        draft, _, others = self._take_out(base, self._scan(added, base.schema), keys)
-        if draft != base:
-            draft = self._add(draft, others)
-        self._publish(replace(draft, paths=draft.paths + added), properties)
+            written = self.attach(rule.resolve(delta), "rows")
+        listed = {"delta_paths": [*draft.delta_paths, written]} if draft.paths else {
+            "paths": [written]
+        }
+        self._publish(replace(draft, merge_rule=stated, **listed), properties)
+        if len(draft.delta_paths) >= MAX_DELTAS:
+            self.compact()
 
     def set_properties(self, **properties: Any) -> None:
         self._publish(self._existing(), properties)
 
     def compact(self) -> None:
-        """Rewrite the small files that many appends leave behind. Large files stay as they are."""
-        base = self._existing()
-        rows = self._scan(base.paths, base.schema).withColumn("_file", _file_of_row())
-        small = _files_of(rows.where(F.col("_metadata.file_size") < SMALL_FILE_BYTES))
-        if len(small) > 1:
-            evened = self._scan(small, base.schema).hint("rebalance")
-            self._publish(self._add(self._without(base, small), evened), {})
+        """Fold in the deltas if they have grown large, and put small folders together."""
+        base = draft = self._existing()
+        if base.delta_paths and self._size(base.delta_paths) >= FOLD_SHARE * self._size(base.paths):
+            draft = replace(base, paths=[self.attach(self._current(base), "rows")], delta_paths=[])
+        draft = replace(
+            draft,
+            paths=self._put_together(draft.paths, draft.schema),
+            delta_paths=self._put_together(draft.delta_paths, draft.schema),
+            rejected_paths=self._put_together(draft.rejected_paths, _with_reason(draft.schema)),
+        )
+        if draft != base:
+            self._publish(draft, {})
 
     def attach(self, rows: DataFrame, label: str) -> str:
         """Store a side table; name the returned folder in the property ``attachments``."""
@@ -197,7 +195,7 @@ class VersionedTable:
 
     def _fitting(self, rows: DataFrame) -> Version:
         """The current version, if the rows have its columns. A new table adopts theirs."""
-        version = self.version()
+        version, rows = self.version(), rows.drop("reason")
         if not version.schema:
             return replace(version, schema=rows.schema.jsonValue())
         fields = StructType.fromJson(version.schema).fields
@@ -212,33 +210,27 @@ class VersionedTable:
             return empty_frame(self.spark, columns)
         return self.spark.read.schema(columns).parquet(*map(self.locate, paths))
 
-    def _take_out(
-        self, version: Version, delta: DataFrame, keys: Sequence[str]
-    ) -> tuple[Version, DataFrame, DataFrame]:
-        """Unlist the files that hold a key of the delta, finding them by their key columns alone.
-
-        Returns the version without them, their rows with such a key, and their other rows.
-        """
-        if not version.paths:
-            no_rows = self._scan([], version.schema)
-            return version, no_rows, no_rows
-        on, wanted = list(keys), key_set(delta, keys)
-        located = self._scan(version.paths, version.schema).withColumn("_file", _file_of_row())
-        touched = _files_of(located.join(wanted, on, "left_semi"))
-        rows, remaining = self._scan(touched, version.schema), self._without(version, touched)
-        return remaining, rows.join(wanted, on, "left_semi"), rows.join(wanted, on, "left_anti")
-
-    def _without(self, version: Version, files: Sequence[str]) -> Version:
-        """Unlist some files. The other files of their folders are listed one by one from now on."""
-        opened = {file.rpartition("/")[0] for file in files}.intersection(version.paths)
-        singly = [
-            f"{folder}/{name}"
-            for folder in sorted(opened)
-            for name in SharedPath(self.spark, self.locate(folder)).children()
-            if name.startswith("part-")
-        ]
-        gone = opened.union(files)
-        return replace(version, paths=[path for path in version.paths + singly if path not in gone])
+    def _current(self, version: Version) -> DataFrame:
+        """Only the rows of keys that a delta names are resolved; the others pass as they are."""
+        rows = self._scan(version.paths, version.schema)
+        if not version.delta_paths:
+            return rows
+        rule, deltas = MergeRule(**version.merge_rule), self._scan(
+            version.delta_paths, version.schema
+        )
+        changed = key_set(deltas, rule.keys)
+        resolved = rule.resolve(deltas.unionByName(rows.join(changed, rule.keys, "left_semi")))
+        return resolved.unionByName(rows.join(changed, rule.keys, "left_anti"))
+
+    def _size(self, paths: Sequence[str]) -> int:
+        return sum(SharedPath(self.spark, self.locate(path)).size() for path in paths)
+
+    def _put_together(self, paths: list[str], schema: dict[str, Any]) -> list[str]:
+        small = [path for path in paths if self._size([path]) < SMALL_FOLDER_BYTES]
+        if len(small) < 2:
+            return paths
+        together = self.attach(self._scan(small, schema).hint("rebalance"), "rows")
+        return [*(path for path in paths if path not in small), together]
 
     def _new_folder(self, label: str) -> OwnFolder:
         folder = OwnFolder(self.spark, f"{self.path}/data", label)
@@ -247,10 +239,9 @@ class VersionedTable:
 
     def _add(self, draft: Version, rows: DataFrame, reject: Column | None = None) -> Version:
         """Write the rows to a new folder and list it in an unpublished version."""
-        folder = self._new_folder("rows")
         if reject is None:
-            rows.write.mode("append").parquet(folder.path)
-            return replace(draft, paths=[*draft.paths, folder.name])
+            return replace(draft, paths=[*draft.paths, self.attach(rows, "rows")])
+        folder = self._new_folder("rows")
         judged = rows.withColumn("reason", reject).withColumn("accepted", F.isnull("reason"))
         judged.write.mode("append").partitionBy("accepted").parquet(folder.path)
         written = {name: [f"{folder.name}/{name}"] for name in folder.children()}
@@ -263,7 +254,7 @@ class VersionedTable:
     def _publish(self, draft: Version, properties: dict[str, Any]) -> None:
         properties = draft.properties | properties
         if self._counted and draft.schema:
-            properties["count"] = self._scan(draft.paths, draft.schema).count()
+            properties["count"] = self._current(draft).count()
         version = replace(draft, number=draft.number + 1, properties=properties)
         self._version_file(version.number).publish_text(json.dumps(asdict(version)))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,21 +12,26 @@ from rowloom.inference.models import HASHING_MODEL, EmbeddingModel
 from rowloom.inference.pacing import Quota
 from rowloom.operators.documents import embed_passages, latest_fetches
 from rowloom.operators.joins import key_set
+from rowloom.operators.merging import MergeRule
 from rowloom.sources.scratch import materialize
 from rowloom.sources.tables import spread_over_cores
 from rowloom.sources.versioned import VersionedTable
 from rowloom.streaming.runner import Stamp, keep_current
 
+log = logging.getLogger(__name__)
+
 PAGES_SCHEMA = "fetch_id bigint, url string, fetched_at timestamp_ntz, html string"
+_NEWEST_FETCH = MergeRule(["url"], ["fetched_at", "fetch_id"], keep_ties=True)
 
 
 def _fetch() -> Column:
-    return F.struct("fetched_at", "fetch_id")
+    return F.struct(*_NEWEST_FETCH.recency)
 
 
 def _newer_than_stored(pages: DataFrame, stored: DataFrame) -> DataFrame:
     markers = stored.where(F.col("chunk_no").isNull()).select("url", _fetch().alias("stored"))
     known = markers.join(key_set(pages, ["url"]), "url", "left_semi")
+    known = known.groupBy("url").agg(F.max("stored").alias("stored"))
     is_newer = F.col("stored").isNull() | (_fetch() > F.col("stored"))
     return pages.join(known, "url", "left").where(is_newer).drop("stored")
 
@@ -41,20 +48,32 @@ def start_page_refresh(
 
     Beside its passages each url has one marker row without ``chunk_no``. That is how even a page
     without text keeps a late, older fetch out, before anything is sent to the model.
+
+    If a request fails, its passages go to the table's quarantine with the error, and their pages
+    keep their earlier passages and markers. Delivering such a fetch again retries it.
     """
 
     def refresh(batch: DataFrame, stamp: Stamp) -> None:
         arrived = materialize(latest_fetches(batch), "batch")
-        newest = _newer_than_stored(arrived, table.read()) if table.exists() else arrived
+        newest = _newer_than_stored(arrived, table.received()) if table.exists() else arrived
         markers = newest.select("url", "fetch_id", "fetched_at")
         embedded = embed_passages(spread_over_cores(newest, arrived), model=model, quota=quota)
-        passages = embedded.select(*markers.columns, "chunk_no", "text", "vector", "error")
+        reason = F.col("error").alias("reason")
+        passages = materialize(
+            embedded.select(*markers.columns, "chunk_no", "text", "vector", reason)
+        )
         rows = passages.unionByName(markers, allowMissingColumns=True)
-        table.replace_keys(rows, ["url"], **stamp)
+        failed = passages.where("reason IS NOT NULL")
+        if n_failed := failed.count():
+            log.warning("%d passages failed; their pages were not refreshed", n_failed)
+            complete = rows.join(key_set(failed, ["url"]), "url", "left_anti")
+            table.merge(complete.unionByName(failed), _NEWEST_FETCH, F.col("reason"), **stamp)
+        else:
+            table.merge(rows.drop("reason"), _NEWEST_FETCH, **stamp)
 
     return keep_current(pages, table, refresh, every)
 
 
 def read_passages(table: VersionedTable) -> DataFrame:
-    """The current passages. One whose request failed has an ``error`` instead of a ``vector``."""
+    """The current passages."""
     return table.read().where(F.col("chunk_no").isNotNull())

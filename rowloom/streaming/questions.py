@@ -42,7 +42,7 @@ def start_question_export(
 
     def export(batch: DataFrame, stamp: Stamp) -> None:
         arrived = materialize(batch.distinct(), "batch")
-        fresh = unseen(arrived, ledger.read(), "digest") if ledger.exists() else arrived
+        fresh = unseen(arrived, ledger.read(), "digest", "id") if ledger.exists() else arrived
         embedded = embed_texts(spread_over_cores(fresh, arrived), model=model, quota=quota)
         stored = materialize(embedded.select("digest", "id", "vector", "error"), "embedded")
         write_vector_folder(successful(stored), f"{folder}/batch={stamp['last_batch']:010d}", "id")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rowloom.operators.merging import MergeRule
 from rowloom.operators.pinned import Pinned
 from rowloom.similarity.exact import exact_search
 from rowloom.similarity.scoring import Ranking, rank_hits
@@ -16,11 +17,7 @@ from rowloom.sources.vector_lines import check_vector_lines
 from rowloom.sources.versioned import VersionedTable
 from rowloom.streaming.runner import Stamp, keep_current
 
-
-def _last_line_per_id(rows: DataFrame) -> DataFrame:
-    last = F.max(F.struct("file_name", "line_no", "embedding", "line", "status")).alias("last")
-    reduced = rows.groupBy("id").agg(last, F.sum("n_lines").alias("n_lines"))
-    return reduced.select("id", "last.*", "n_lines")
+_LAST_LINE = MergeRule(["id"], ["file_name", "line_no"], {"n_lines": "sum"})
 
 
 def start_vector_ingest(
@@ -34,7 +31,7 @@ def start_vector_ingest(
     def merge(batch: DataFrame, stamp: Stamp) -> None:
         checked = number_lines(batch, partial(check_vector_lines, width=width))
         rows = checked.withColumn("n_lines", F.lit(1).cast("bigint")).drop("width")
-        table.merge(rows, ["id"], _last_line_per_id, reject=line_fault(), **stamp)
+        table.merge(rows, _LAST_LINE, reject=line_fault(), **stamp)
 
     return keep_current(lines, table, merge, every)
 

@@ -5,27 +5,16 @@ from pyspark.sql import functions as F
 
 from rowloom.inference.models import EmbeddingModel, hashing_model
 from rowloom.operators.joins import join_dimension
+from rowloom.operators.merging import MergeRule
 from rowloom.operators.ordering import with_ordinal
 from rowloom.plans.question_export import QuestionExport
 from rowloom.similarity.index import IndexStore, learn_layout
 from rowloom.sources.tables import load_table
 from rowloom.sources.versioned import VersionedTable
-from tests.support import rows_of
+from tests.support import rows_of, unreliable
 from tests.vector_support import clustered, corpus_of
 
 
-def unreliable(frame):
-    """The same rows, but the first attempt of every task dies after passing on its first batch."""
-
-    def relay(batches):
-        for batch in batches:
-            yield batch
-            if TaskContext.get().attemptNumber() == 0:
-                raise ConnectionError("the executor was lost")
-
-    return frame.mapInArrow(relay, frame.schema)
-
-
 def test_numbering_has_no_gaps_or_repeats(spark):
     numbered = with_ordinal(unreliable(spark.range(500, numPartitions=3)), [F.desc("id")])
     assert rows_of(numbered) == [(n, 499 - n) for n in range(500)]
@@ -38,13 +27,10 @@ def test_a_salted_join_keeps_every_row(spark, either_strategy):
 
 
 def test_a_merge_counts_each_row_once(spark, tmp_path):
-    def add_up_counts(rows):
-        return unreliable(rows.groupBy("id").agg(F.sum("n").alias("n")))
-
     table = VersionedTable(spark, str(tmp_path))
     for stop in (40, 20):
         ones = spark.range(stop, numPartitions=2).withColumn("n", F.lit(1).cast("bigint"))
-        table.merge(unreliable(ones), ["id"], add_up_counts)
+        table.merge(unreliable(ones), MergeRule(["id"], totals={"n": "sum"}))
     assert rows_of(table.read()) == [(n, 2 if n < 20 else 1) for n in range(40)]
 
 

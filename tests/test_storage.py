@@ -7,16 +7,25 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from rowloom.operators.merging import MergeRule
 from rowloom.plans.vectors import export_vectors
 from rowloom.sources.files import SharedPath
 from rowloom.sources.lines import read_lines
-from rowloom.sources.scratch import materialize, scratch_path, scratch_scope, shared_folder
+from rowloom.sources.scratch import (
+    materialize,
+    materialize_steps,
+    scratch_path,
+    scratch_scope,
+    shared_folder,
+)
 from rowloom.sources.vector_lines import read_vector_folder, write_vector_folder
 from rowloom.sources.vector_store import VectorStore
 from rowloom.sources.versioned import Catalog, VersionedTable
 from tests.support import configured, rows_of
 from tests.vector_support import corpus_of
 
+ADD_COUNTS = MergeRule(["key"], totals={"n": "sum"})
+
 
 @pytest.fixture
 def table(spark, tmp_path):
@@ -27,36 +36,53 @@ def counts(spark, *rows):
     return spark.createDataFrame(list(rows), "key string, n bigint").coalesce(1)
 
 
-def add_counts(rows):
-    return rows.groupBy("key").agg(F.sum("n").alias("n"))
-
-
-def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, table):
+def test_a_merge_rewrites_no_stored_file(spark, table, either_strategy):
     table.append(counts(spark, ("a", 1)))
-    first = table.read()
     table.append(counts(spark, ("b", 1), ("c", 1)), note="kept")
-    table.merge(counts(spark, ("b", 2), ("d", 1), ("d", 1)), ["key"], add_counts)
-
-    assert rows_of(table.read()) == [("a", 1), ("b", 3), ("c", 1), ("d", 2)]
-    assert set(first.inputFiles()) < set(table.read().inputFiles())
-    assert rows_of(first) == [("a", 1)] and table.properties == {"note": "kept"}
-
-
-def test_a_merge_keeps_the_other_files_of_a_folder(spark, table, either_strategy):
-    table.overwrite(counts(spark, ("a", 1), ("b", 1), ("c", 1)).repartitionByRange(2, "key"))
-    before = set(table.read().inputFiles())
-    table.merge(counts(spark, ("a", 2)), ["key"], lambda rows: rows.withColumn("n", -F.col("n")))
-    assert rows_of(table.read()) == [("a", -2), ("a", -1), ("b", 1), ("c", 1)]
-    assert len(before) == 2 and len(before & set(table.read().inputFiles())) == 1
-    table.merge(counts(spark, ("c", 2)), ["key"], add_counts)
-    assert rows_of(table.read().where("key >= 'b'")) == [("b", 1), ("c", 3)]
+    before = table.read()
+    table.merge(counts(spark, ("b", 2), ("d", 1), ("d", 1)), ADD_COUNTS)
+    table.merge(counts(spark, ("b", 4)), ADD_COUNTS)
+
+    reopened = VersionedTable(spark, table.path)
+    assert rows_of(reopened.read()) == [("a", 1), ("b", 7), ("c", 1), ("d", 2)]
+    assert set(before.inputFiles()) < set(reopened.read().inputFiles())
+    assert before.count() == 3 and reopened.properties == {"note": "kept"}
+    with pytest.raises(ValueError, match="is merged by"):
+        table.merge(counts(spark), MergeRule(["key"], ["n"]))
+
+
+def test_a_scattered_delta_costs_the_same_in_a_larger_table(spark, tmp_path):
+    def bytes_written(n_rows):
+        table = VersionedTable(spark, str(tmp_path / str(n_rows)))
+        table.overwrite(spark.range(n_rows).selectExpr("md5(string(id)) AS key", "id AS n"))
+        before = SharedPath(spark, table.path).size()
+        table.merge(
+            spark.range(0, 5000, 50).selectExpr("md5(string(id)) AS key", "1L AS n"), ADD_COUNTS
+        )
+        return SharedPath(spark, table.path).size() - before
+
+    assert bytes_written(50_000) == pytest.approx(bytes_written(5000), rel=0.05)
+
+
+def test_deltas_are_put_together_while_small_and_folded_in_once_large(spark, table, monkeypatch):
+    monkeypatch.setattr("rowloom.sources.versioned.MAX_DELTAS", 1)
+    many = spark.range(5000).selectExpr("md5(string(id)) AS key", "1L AS n")
+    table.merge(many, ADD_COUNTS)
+    for _ in range(2):
+        table.merge(counts(spark, ("a", 1)), ADD_COUNTS)
+    assert (len(table.version().delta_paths), table.received().count()) == (1, 5002)
+    table.merge(many, ADD_COUNTS)
+    assert table.version().delta_paths == [] and rows_of(
+        table.read().groupBy("n").count()
+    ) == [(2, 5001)]
 
 
-def test_compaction_leaves_large_files_alone(spark, table, monkeypatch):
-    monkeypatch.setattr("rowloom.sources.versioned.SMALL_FILE_BYTES", 5000)
+def test_compaction_leaves_large_folders_alone(spark, table, monkeypatch):
+    monkeypatch.setattr("rowloom.sources.versioned.SMALL_FOLDER_BYTES", 5000)
     table.append(spark.range(9000, numPartitions=1))
     (large,) = table.read().inputFiles()
-    table.append(spark.range(9000, 9006, numPartitions=3), note="kept")
+    for start in (9000, 9003):
+        table.append(spark.range(start, start + 3, numPartitions=3), note="kept")
     table.compact()
     files = table.read().inputFiles()
     assert len(files) == 2 and large in files and table.properties == {"note": "kept"}
@@ -72,17 +98,18 @@ def test_a_vacuum_spares_the_latest_versions(spark, table):
     assert len(table.unused_folders()) == 1 and rows_of(scans[1]) == [("a", 1)]
 
 
-def test_replacing_a_key_removes_all_its_rows(spark, table):
-    table.replace_keys(counts(spark, ("a", 1), ("a", 2), ("b", 1)), ["key"])
-    table.replace_keys(counts(spark, ("a", 3), ("c", 1)), ["key"])
-    assert rows_of(table.read()) == [("a", 3), ("b", 1), ("c", 1)]
+def test_newer_rows_of_a_key_replace_all_its_older_ones(spark, table):
+    newest = MergeRule(["key"], ["n"], keep_ties=True)
+    table.merge(counts(spark, ("a", 1), ("a", 1), ("b", 2), ("b", 2)), newest)
+    table.merge(counts(spark, ("a", 3), ("b", 1), ("c", 1)), newest)
+    assert rows_of(table.read()) == [("a", 3), ("b", 2), ("b", 2), ("c", 1)]
 
 
 def test_a_stopped_merge_leaves_the_table_as_it_was(spark, table):
     table.overwrite(counts(spark, ("a", 1)))
     with pytest.raises(Exception, match="lost"):
         failing = F.raise_error("lost").cast("bigint")
-        table.merge(counts(spark, ("a", 5)), ["key"], lambda rows: rows.withColumn("n", failing))
+        table.merge(counts(spark, ("a", 5)).withColumn("n", failing), ADD_COUNTS)
     assert rows_of(VersionedTable(spark, table.path).read()) == [("a", 1)]
 
 
@@ -94,14 +121,15 @@ def test_a_handle_sees_what_another_has_written(spark, table):
     assert table.read().count() == 3
 
 
-def test_the_slower_of_two_writers_fails(spark, table):
-    def overtaken(rows):
+def test_the_slower_of_two_writers_fails(spark, table, monkeypatch):
+    def overtaken(rule, rows):
         VersionedTable(spark, table.path).append(counts(spark, ("b", 1)))
         return rows
 
     table.overwrite(counts(spark, ("a", 1)))
+    monkeypatch.setattr(MergeRule, "resolve", overtaken)
     with pytest.raises(FileExistsError):
-        table.merge(counts(spark, ("a", 5)), ["key"], overtaken)
+        table.merge(counts(spark, ("a", 5)), ADD_COUNTS)
     assert rows_of(table.read()) == [("a", 1), ("b", 1)]
 
 
@@ -176,7 +204,19 @@ def test_scratch_lies_in_the_shared_folder_and_ends_with_its_scope(spark):
     assert not SharedPath(spark, path).exists() and lasting.count() == 3
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_job_in_steps_leaves_only_its_result(spark):
+    interim = []
+
+    def steps():
+        interim.append(materialize(spark.range(9).selectExpr("id % 3 AS key")))
+        return interim[0].groupBy("key").count()
+
+    assert rows_of(materialize_steps(spark, steps)) == [(0, 3), (1, 3), (2, 3)]
+    assert not SharedPath(spark, interim[0].inputFiles()[0]).exists()
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))

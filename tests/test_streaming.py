@@ -18,7 +18,11 @@ from rowloom.sources.tables import load_table
 from rowloom.sources.vector_lines import read_vector_folder
 from rowloom.sources.versioned import VersionedTable
 from rowloom.streaming.chat import CALLS_SCHEMA, start_chat_completion
-from rowloom.streaming.documents import DOCUMENTS_SCHEMA, start_document_export
+from rowloom.streaming.documents import (
+    DOCUMENTS_SCHEMA,
+    read_failed_documents,
+    start_document_export,
+)
 from rowloom.streaming.pages import PAGES_SCHEMA, read_passages, start_page_refresh
 from rowloom.streaming.people import (
     read_cleaned_people,
@@ -123,6 +127,8 @@ def test_a_document_is_exported_once_and_a_failed_one_is_counted(spark, site):
     (last := start((5, "too long"))).awaitTermination()
     assert rows_of(read_vector_folder(spark, site.output)) == [("1", [1]), ("4", [1])]
     assert last.lastProgress.observedMetrics["embedding"].n_failed == 1
+    (failure,) = read_failed_documents(spark, site.output).collect()
+    assert failure[:2] == (5, "too long") and "over 3 characters" in failure.error
 
 
 def test_a_stream_clears_away_old_versions(spark, site, monkeypatch):
@@ -190,6 +196,17 @@ def test_only_the_newest_fetch_of_a_page_has_passages(site):
     assert rows_of(passages) == [("fails", 7, 0, "kept"), ("shrinks", 8, 0, "short")]
 
 
+def test_a_failed_refresh_keeps_the_old_passages_and_can_be_retried(site):
+    def run(day, html, max_chars):
+        pages = site.deliver(PAGES_SCHEMA, (day, "url", datetime(2024, 1, day), html))
+        start_page_refresh(pages, site.table, model=hashing_model(1, max_chars)).awaitTermination()
+        return rows_of(read_passages(site.table).select("text", "vector"))
+
+    assert run(1, "old", 3) == run(2, "newer", 3) == [("old", [1])]
+    assert "over 3 characters" in site.table.rejected().where("text = 'newer'").first().reason
+    assert run(2, "newer", 9) == [("newer", [1])]
+
+
 def test_the_last_valid_line_wins_even_if_it_arrives_first(site):
     def start(name, *values):
         lines = [f'{{"id": "a", "embedding": ["{value}"]}}' for value in values]
