@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,12 +41,11 @@ from rowloom.similarity.index import (
 from rowloom.similarity.matrices import vector_bytes
 from rowloom.similarity.quantization import codebooks_to_frame, quantize, train_codebooks
 from rowloom.similarity.scoring import Ranking
-from rowloom.sources.lines import rejected_lines
 from rowloom.sources.scratch import materialize, scratch_path
 from rowloom.sources.tables import load_table, replace_parquet, spread_over_cores
 from rowloom.sources.vector_lines import (
-    check_vector_folder,
     latest_vectors,
+    newest_in_folder,
     read_vector_folder,
     write_vector_folder,
 )
@@ -80,14 +80,15 @@ def index_vector_folder(
     settings: SearchSettings = SearchSettings(),
 ) -> VectorIndex:
     """Index each id's newest vector in a folder of JSON lines, setting invalid lines aside."""
-    checked = check_vector_folder(spark, folder, width)
-    records, _ = concurrently(
+    newest, invalid = newest_in_folder(spark, folder, width)
+    records = newest.withColumnRenamed("embedding", "vector")
+    layout, _ = concurrently(
         spark,
-        lambda: _line_records(checked),
-        lambda: replace_parquet(rejected_lines(checked), quarantine_path),
+        lambda: learn_layout(records, width, leaf_size=leaf_size),
+        lambda: replace_parquet(invalid, quarantine_path),
     )
-    index = store.build(name, records, learn_layout(records, width, leaf_size=leaf_size), settings)
-    _check_count(index, records.count())
+    index = store.build(name, records, layout, settings)
+    _check_count(index, layout.n_learned)
     return index
 
 
@@ -131,7 +132,7 @@ def answer_from_questions(
     typed = exported.select(F.col("id").cast("bigint"), F.col("embedding").alias("vector"))
     records = materialize(typed, "exported")
     index = _build(store, name, records, model.width)
-    _check_count(index, records.count())
+    _check_count(index, index.layout.n_learned)
     return index.search(queries).select("*", question_url())
 
 
@@ -176,9 +177,12 @@ def reconcile_counts(store: IndexStore, expected: Mapping[str, int]) -> DataFram
 def measure_recall(
     index: VectorIndex, queries: Pinned, trials: Sequence[SearchSettings], k: int = 10
 ) -> DataFrame:
-    """Per query and trial, the share of hits that reach the exact k-th best score, and the cost."""
+    """Per query and trial, the share of hits that reach the exact k-th best score, and the cost.
+
+    Short lists are not widened here, so both figures are those of the trial's own share of leaves.
+    """
     exact = exact_search(index.read(), queries, Ranking(k))
-    cutoffs = exact.groupBy("query_id").agg(F.min("score").alias("exact_cutoff"))
+    cutoffs = materialize(exact.groupBy("query_id").agg(F.min("score").alias("exact_cutoff")))
 
     def tagged(frames: Sequence[DataFrame]) -> DataFrame:
         percents = (F.lit(settings.probe_percent) for settings in trials)
@@ -186,14 +190,15 @@ def measure_recall(
         return reduce(DataFrame.unionByName, named)
 
     key = ["query_id", "probe_percent"]
-    searches = [partial(index.search, queries, settings) for settings in trials]
+    searches = [partial(index.search, queries, replace(trial, widen=False)) for trial in trials]
     hits = tagged(concurrently(queries.spark, *searches)).where(F.col("rank") < k)
     recall = F.count_if(F.col("score") >= F.col("exact_cutoff")) / max(1, min(k, index.count))
-    found = hits.join(cutoffs, "query_id").groupBy(*key, "exact_cutoff").agg(recall.alias("recall"))
+    found = tagged([cutoffs] * len(trials)).join(hits, key, "left")
+    found = found.groupBy(*key, "exact_cutoff").agg(recall.alias("recall"))
     probes = tagged([index.probes(queries, settings.probe_percent) for settings in trials])
     visits = probes.select(*key, F.explode("leaves").alias("leaf_id"))
-    scanned = visits.join(index.leaf_sizes(), "leaf_id").groupBy(*key)
-    return found.join(scanned.agg(F.sum("leaf_size").alias("n_scanned")), key)
+    scanned = visits.join(index.leaf_sizes(), "leaf_id", "left").groupBy(*key)
+    return found.join(scanned.agg(F.coalesce(F.sum("leaf_size"), F.lit(0)).alias("n_scanned")), key)
 
 
 def _scratch_store(spark: SparkSession) -> IndexStore:

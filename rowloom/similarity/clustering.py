@@ -2,7 +2,7 @@
 
 MLlib's KMeans holds all centers in one process and seeds them there, which stops working when
 there is a center for every few hundred rows. Here the centers are a table: they are seeded cell by
-cell on a sample, and then refined by Lloyd passes over all rows.
+cell on a sample, which is only their start, and then moved by Lloyd passes over all rows.
 """
 
 from __future__ import annotations
@@ -23,7 +23,13 @@ from rowloom.operators.pinned import Pinned
 from rowloom.operators.sampling import sample_by_key
 from rowloom.session import shuffle_partitions
 from rowloom.similarity.blocks import Batches, add_up, sum_arrays
-from rowloom.similarity.leaves import LEAVES_PER_SHARD, Search, assign_leaves, shard_of
+from rowloom.similarity.leaves import (
+    LEAVES_PER_SHARD,
+    SHARD_PROBES,
+    assign_leaves,
+    shard_of,
+    skips_shards,
+)
 from rowloom.similarity.matrices import (
     nearest_rows,
     squared_lengths,
@@ -87,10 +93,8 @@ def _as_tour(centers: np.ndarray) -> np.ndarray:
     return centers[tour]
 
 
-def seed_centers(
-    points: DataFrame, n_points: int, k: int, width: int, *, search: Search | None = None
-) -> Pinned:
-    """``k`` centers, numbered from 0, for ``n_points`` rows of ``(id, vector)``.
+def seed_centers(points: DataFrame, n_points: int, k: int, width: int) -> Pinned:
+    """A start for ``k`` centers, numbered from 0, for ``n_points`` rows of ``(id, vector)``.
 
     Each comes with an estimate of its ``n_vectors``. There are fewer only if there are fewer
     distinct vectors. Copies collapse before they are shuffled, and the sample is widened for as
@@ -103,13 +107,13 @@ def seed_centers(
             F.any_value("vector").alias("vector"),
             (F.count("*") / min(fraction, 1.0)).alias("weight"),
         )
-        centers = Pinned(_fit_cells(distinct, k, width, search), vector_bytes(width), max_rows=k)
+        centers = Pinned(_fit_cells(distinct, k, width), vector_bytes(width), max_rows=k)
         if centers.n_rows == k or fraction >= 1:
             return centers
         fraction *= 4
 
 
-def _fit_cells(sample: DataFrame, k: int, width: int, search: Search | None) -> DataFrame:
+def _fit_cells(sample: DataFrame, k: int, width: int) -> DataFrame:
     """Fit each shard's centers by themselves, on an equal share of the sample.
 
     The sample is ordered by a coarser clustering before it is cut. Shares are therefore compact,
@@ -122,8 +126,8 @@ def _fit_cells(sample: DataFrame, k: int, width: int, search: Search | None) ->
         n_sampled = sample.count()
         k = min(k, n_sampled)
         n_cells = math.ceil(k / LEAVES_PER_SHARD)
-        coarse = seed_centers(sample, n_sampled, n_cells, width, search=search)
-        placed = assign_leaves(sample, coarse, search=search)
+        coarse = seed_centers(sample, n_sampled, n_cells, width)
+        placed = assign_leaves(sample, coarse, shard_probes=SHARD_PROBES)
         numbered = with_ordinal(placed, ["leaf_id", F.col("vector")[0], "id"], keep=sample.columns)
         leaf = floor_div(F.col("ordinal").cast("decimal(19,0)") * k, n_sampled)
         n_tasks = min(n_cells, shuffle_partitions(sample.sparkSession))
@@ -141,31 +145,56 @@ def _fit_cells(sample: DataFrame, k: int, width: int, search: Search | None) ->
     return cells.groupBy("cell").applyInArrow(fit, "id int, vector array<double>, n_vectors bigint")
 
 
+def refine_centers(
+    points: DataFrame, centers: Pinned, width: int, *, passes: int, shard_probes: int | None
+) -> Pinned:
+    """Move each center to the mean of all points routed to it, ``passes`` times."""
+    points, moved = spread_over_cores(points), F.coalesce("mean", "vector").alias("vector")
+    for _ in range(passes):
+        leaves = _measure_leaves(points, centers, shard_probes).select("id", moved, "n_vectors")
+        centers = Pinned(leaves, vector_bytes(width), max_rows=centers.n_rows)
+    return centers
+
+
 def settle_centers(
-    points: DataFrame, centers: Pinned, width: int, *, tolerance: float = 0.01, max_passes: int = 50
+    points: DataFrame,
+    centers: Pinned,
+    width: int,
+    *,
+    shard_probes: int | None = SHARD_PROBES,
+    tolerance: float = 0.01,
+    max_passes: int = 50,
 ) -> Pinned:
     """Refine centers until no leaf is empty and another pass would gain at most ``tolerance``.
 
-    Returns ``(id, vector, n_vectors, squared_error)``, measured against those very centers.
+    The passes route the points until that is so. Only then does one compare every point with every
+    center, to return an exact ``(id, vector, n_vectors, squared_error)`` and confirm it.
     """
     k, row_bytes = centers.n_rows, vector_bytes(width)
     points = spread_over_cores(points)
     for number in range(max_passes):
-        leaves = Pinned(_measure_leaves(points, centers), 2 * row_bytes, max_rows=k).frame
+        measured = _measure_leaves(points, centers, shard_probes)
+        leaves = Pinned(measured, 2 * row_bytes, max_rows=k).frame
         totals = F.sum("squared_error"), F.sum("gain"), F.count_if(F.col("n_vectors") == 0)
         error, gain, n_empty = leaves.agg(*totals).first()
-        log.info("Pass %d: error %s, possible gain %s, %d empty", number, error, gain, n_empty)
-        if not k or (not n_empty and gain <= tolerance * error):
+        is_routed = skips_shards(centers, shard_probes)
+        kind = "Routed" if is_routed else "Exact"
+        log.info(
+            "%s pass %d: error %s, possible gain %s, %d empty", kind, number, error, gain, n_empty
+        )
+        is_calm = not k or gain <= tolerance * error
+        if is_calm and not n_empty and not is_routed:
             return Pinned(leaves.drop("mean", "gain"), row_bytes, max_rows=k)
-        if n_empty:
+        if n_empty and not is_routed:
             moved = _revive_empty(leaves, assign_leaves(points, centers))
         else:
-            moved = leaves.select("id", F.col("mean").alias("vector"))
+            moved = leaves.select("id", F.coalesce("mean", "vector").alias("vector"))
         centers = Pinned(moved, row_bytes, max_rows=k)
+        shard_probes = None if is_calm else shard_probes
     raise RuntimeError(f"The centers did not settle within {max_passes} passes")
 
 
-def _measure_leaves(points: DataFrame, centers: Pinned) -> DataFrame:
+def _measure_leaves(points: DataFrame, centers: Pinned, shard_probes: int | None) -> DataFrame:
     """One Lloyd pass. Each task sends on one row of sums per leaf, however large the leaf."""
 
     def terms(assigned: Batches) -> Iterator[pa.RecordBatch]:
@@ -177,6 +206,7 @@ def _measure_leaves(points: DataFrame, centers: Pinned) -> DataFrame:
     partial_sums = assign_leaves(
         points.select("id", "vector"),
         centers,
+        shard_probes=shard_probes,
         then=lambda assigned: add_up(terms(assigned)),
         schema="id int, sums array<double>",
     )

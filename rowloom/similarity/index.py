@@ -7,9 +7,10 @@ last, so a stopped build leaves nothing that can be opened.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from typing import Any
 
@@ -21,23 +22,22 @@ from pyspark.sql import functions as F
 from rowloom.functions.numeric import floor_div
 from rowloom.functions.vectors import is_usable, rejection_reason
 from rowloom.operators.joins import find_hot_keys, salts_per_key
-from rowloom.operators.ordering import latest_per_key
+from rowloom.operators.merging import MergeRule
 from rowloom.operators.pinned import Pinned
 from rowloom.session import concurrently
 from rowloom.similarity.blocks import Batches, block_join, max_tile_rows
-from rowloom.similarity.clustering import seed_centers, settle_centers
+from rowloom.similarity.clustering import refine_centers, seed_centers, settle_centers
 from rowloom.similarity.exact import HIT_BYTES, exact_search, hit_schema
 from rowloom.similarity.leaves import (
     FINE_DECIMALS,
     LEAVES_PER_SHARD,
-    Search,
+    SHARD_PROBES,
     assign_leaves,
     leaf_scanner,
     probe_leaves,
     shard_of,
 )
 from rowloom.similarity.matrices import to_matrix, vector_bytes
-from rowloom.similarity.neighbors import approximate_search
 from rowloom.similarity.quantization import (
     Codebooks,
     codebooks_from_frame,
@@ -50,6 +50,8 @@ from rowloom.similarity.scoring import DOT, Ranking, rank_hits, rounded_dot
 from rowloom.sources.tables import spread_over_cores
 from rowloom.sources.versioned import Catalog, VersionedTable
 
+log = logging.getLogger(__name__)
+
 LEAF_SIZE = 500
 # So many neighboring leaves are always written to the same file, unless they outgrow it.
 _LEAVES_KEPT_TOGETHER = 4
@@ -59,12 +61,14 @@ _LEAVES_KEPT_TOGETHER = 4
 class SearchSettings:
     """Probe a share of the leaves, shortlist by compressed score, keep the best by true score.
 
-    Without a shortlist every member of a probed leaf is scored exactly.
+    Without a shortlist every member of a probed leaf is scored exactly. With ``widen``, a query
+    whose leaves hold fewer than ``n_neighbors`` records probes twice as many until they suffice.
     """
 
     n_neighbors: int = 10
     probe_percent: float = 80
     shortlist: int | None = 150
+    widen: bool = True
 
     def __post_init__(self) -> None:
         if not 0 < self.probe_percent <= 100:
@@ -84,13 +88,12 @@ class Layout:
     width: int
     centers: Pinned
     codebooks: Codebooks
-    settled: bool
+    # How many shards of centers a new vector is compared with; None for all of them.
+    shard_probes: int | None
     # The leaves that are swollen with copies, and the number of tasks that write each.
     hot_leaves: Mapping[int, int] = field(default_factory=dict)
-
-
-def _leaf_search(width: int, settled: bool) -> Search | None:
-    return None if settled else partial(approximate_search, width=width)
+    # How many vectors it was learned from. A reopened index does not know.
+    n_learned: int | None = None
 
 
 def _usable(records: DataFrame, width: int) -> DataFrame:
@@ -98,12 +101,20 @@ def _usable(records: DataFrame, width: int) -> DataFrame:
 
 
 def learn_centers(
-    points: DataFrame, n_points: int, width: int, leaf_size: int, *, settle: bool
+    points: DataFrame,
+    n_points: int,
+    width: int,
+    leaf_size: int,
+    *,
+    settle: bool,
+    passes: int = 1,
+    shard_probes: int | None = SHARD_PROBES,
 ) -> Pinned:
-    """One center per ``leaf_size`` points, fitted on a sample and then, with ``settle``, on all."""
-    k, search = math.ceil(n_points / leaf_size), _leaf_search(width, settled=False)
-    seeds = seed_centers(points, n_points, k, width, search=search)
-    return settle_centers(points, seeds, width) if settle else seeds
+    """One center per ``leaf_size`` points, after ``passes`` over all or once they ``settle``."""
+    seeds = seed_centers(points, n_points, math.ceil(n_points / leaf_size), width)
+    if settle:
+        return settle_centers(points, seeds, width, shard_probes=shard_probes)
+    return refine_centers(points, seeds, width, passes=passes, shard_probes=shard_probes)
 
 
 def learn_layout(
@@ -111,27 +122,32 @@ def learn_layout(
     width: int,
     *,
     leaf_size: int = LEAF_SIZE,
+    passes: int = 1,
+    shard_probes: int | None = SHARD_PROBES,
     settle: bool = False,
     centers: Pinned | None = None,
 ) -> Layout:
     """Learn leaves of about ``leaf_size`` rows, and codebooks, from ``(id, vector)`` records.
 
-    Centers fitted on a sample search well. With ``settle`` they are refined on all rows, and rows
-    always go to their very nearest center, at a cost of rows times leaves per pass. The stored
-    ``centers`` of an earlier run are taken as they are.
+    Both end in Lloyd ``passes`` over every usable vector. A vector finds its leaf within its
+    ``shard_probes`` nearest shards, and the index keeps that number for later upserts. With
+    ``settle`` the passes go on until the centers stop moving and every row goes to its very nearest
+    center, at a cost of rows times leaves. An earlier run's ``centers`` are taken as they are.
     """
     points = _usable(records, width).select("id", "vector")
-    n_points = points.count()
+    n_points, options = points.count(), {"passes": passes, "shard_probes": shard_probes}
     # Errors average out over a wide vector, so it can do with fewer bits per component.
     slice_width = math.gcd(width, 2 if width <= 128 else 8)
     learned, codebooks = concurrently(
         records.sparkSession,
-        lambda: centers or learn_centers(points, n_points, width, leaf_size, settle=settle),
-        lambda: train_codebooks(points, n_points, width, slice_width),
+        lambda: centers or learn_centers(
+            points, n_points, width, leaf_size, settle=settle, **options
+        ),
+        lambda: train_codebooks(points, n_points, width, slice_width, passes),
     )
     sizes = learned.frame.select("id", "n_vectors")
     hot_leaves = find_hot_keys(sizes, n_points, min_rows=_LEAVES_KEPT_TOGETHER * leaf_size)
-    return Layout(width, learned, codebooks, settle, hot_leaves)
+    return Layout(width, learned, codebooks, None if settle else shard_probes, hot_leaves, n_points)
 
 
 def _encode(records: DataFrame, layout: Layout) -> DataFrame:
@@ -145,7 +161,7 @@ def _encode(records: DataFrame, layout: Layout) -> DataFrame:
     encoded = assign_leaves(
         spread_over_cores(_usable(records, layout.width)),
         layout.centers,
-        search=_leaf_search(layout.width, layout.settled),
+        shard_probes=layout.shard_probes,
         then=add_codes,
         schema=f"{records.schema.toNullable().toDDL()}, leaf_id int, distance double, codes binary",
     )
@@ -189,7 +205,7 @@ class VectorIndex:
             width, n_leaves = self.width, self.properties["n_leaves"]
             centers = Pinned(self._attachment("centers"), vector_bytes(width), max_rows=n_leaves)
             codebooks = codebooks_from_frame(self._attachment("codebooks"))
-            self._layout = Layout(width, centers, codebooks, self.properties["settled"])
+            self._layout = Layout(width, centers, codebooks, self.properties["shard_probes"])
         return self._layout
 
     def read(self) -> DataFrame:
@@ -209,14 +225,10 @@ class VectorIndex:
         """Merge records into the learned leaves; per ``key`` the highest ``recency`` stays."""
         if not self.properties["n_leaves"] and not _usable(records, self.width).isEmpty():
             raise ValueError("An index built from no vectors has no leaves; build it again")
-
-        def resolve(rows: DataFrame) -> DataFrame:
-            return _cluster_by_leaf(latest_per_key(rows, [key], recency), self.layout)
-
         reason = rejection_reason(F.col("vector"), self.width)
         unusable = records.where(reason.isNotNull())
         delta = _encode(records, self.layout).unionByName(unusable, allowMissingColumns=True)
-        self._table.merge(delta, [key], resolve, reject=reason)
+        self._table.merge(delta, MergeRule([key], recency), reject=reason)
         self.properties = self._table.properties
 
     def probes(self, queries: Pinned, percent: float) -> DataFrame:
@@ -236,9 +248,9 @@ class VectorIndex:
         hits = candidates.frame.drop("leaf_id")
         if settings.shortlist is not None:
             hits = self._rescore(candidates, queries, ranking)
-        if candidates.n_rows == n_full:
+        if candidates.n_rows == n_full or not settings.widen or settings.probe_percent == 100:
             return hits
-        return self._fill_short_lists(hits, candidates.frame, queries, ranking)
+        return self._widen_short_lists(hits, candidates.frame, queries, settings)
 
     def _attachment(self, name: str) -> DataFrame:
         folder = self.properties["attachments"][name]
@@ -273,14 +285,20 @@ class VectorIndex:
         score = rounded_dot(F.col("query"), F.col("vector"), ranking.decimals)
         return rank_hits(pairs.select("query_id", "id", score.alias("score")), ranking)
 
-    def _fill_short_lists(
-        self, hits: DataFrame, candidates: DataFrame, queries: Pinned, ranking: Ranking
+    def _widen_short_lists(
+        self, hits: DataFrame, candidates: DataFrame, queries: Pinned, settings: SearchSettings
     ) -> DataFrame:
-        """Search exactly for the rare query whose probed leaves held too few records."""
-        last_rank = min(ranking.k, self.count) - 1
+        """Probe twice as many leaves for the queries whose leaves held too few records."""
+        last_rank = min(settings.n_neighbors, self.count) - 1
         full = candidates.where(F.col("rank") == last_rank).select("query_id")
-        short = queries.frame.join(full, "query_id", "left_anti")
-        redone = exact_search(self.read(), Pinned(short, vector_bytes(self.width)), ranking)
+        short = Pinned(queries.frame.join(full, "query_id", "left_anti"), vector_bytes(self.width))
+        if not short.n_rows:
+            return hits
+        percent = min(100, 2 * max(settings.probe_percent, 100 / self.properties["n_leaves"]))
+        log.info(
+            "Probing %.3g%% of the leaves for %d queries with short lists", percent, short.n_rows
+        )
+        redone = self.search(short, replace(settings, probe_percent=percent))
         return hits.join(full, "query_id", "left_semi").unionByName(redone)
 
 
@@ -316,7 +334,7 @@ class IndexStore:
             width=layout.width,
             metric=DOT,
             n_leaves=layout.centers.n_rows,
-            settled=layout.settled,
+            shard_probes=layout.shard_probes,
             search=asdict(settings),
         )
         return VectorIndex(table, layout)

@@ -1,8 +1,9 @@
 """Leaves: the groups of vectors around learned centers that approximate search works on.
 
 Centers are a pinned corpus ``(id, vector)`` whose ids are the leaf numbers. Their number grows
-with the data, so finding a vector's best centers is itself a search: a plain comparison inside
-each task while they are few, and a distributed ``search`` beyond that.
+with the data, so a vector is routed: it is compared with the mean of each shard of leaves, and then
+with the centers of its ``shard_probes`` best shards only. With ``shard_probes=None`` it is compared
+with every center. Whether the centers are broadcast changes the plan, but not the result.
 """
 
 from __future__ import annotations
@@ -16,24 +17,23 @@ from pyspark.sql import functions as F
 
 from rowloom.functions.numeric import floor_div
 from rowloom.operators.pinned import Pinned
-from rowloom.similarity.blocks import Batches, Kernel, block_join
-from rowloom.similarity.exact import exact_search, hit_batch, type_of
+from rowloom.similarity.blocks import Batches, Kernel, block_join, tile_join
+from rowloom.similarity.exact import best_of_block, exact_search, hit_batch, hit_schema, type_of
 from rowloom.similarity.matrices import (
     nearest_rows_screened,
     row_slices,
     runs_of,
     squared_lengths,
+    to_lists,
     to_matrix,
+    vector_bytes,
 )
-from rowloom.similarity.scoring import SQUARED_L2, BestMatches, Ranking, best_matches
-
-# Takes a corpus, queries and a ranking, and returns hits like ``exact_search``.
-Search = Callable[[DataFrame, DataFrame, Ranking], DataFrame]
+from rowloom.similarity.scoring import SQUARED_L2, BestMatches, Ranking, best_matches, rank_hits
+from rowloom.sources.scratch import materialize
 
 # Consecutive leaves lie close together. A query travels once to each shard of them that it probes.
 LEAVES_PER_SHARD = 256
-# Beyond this many centers, an approximate search among them beats comparing with each.
-MAX_FLAT_CENTERS = 32_768
+SHARD_PROBES = 8
 # Internal rankings need far finer rounding than reported scores.
 FINE_DECIMALS = 12
 
@@ -43,34 +43,71 @@ def shard_of(leaf: Column) -> Column:
     return floor_div(leaf, LEAVES_PER_SHARD).cast("int")
 
 
-def _search_centers(
-    queries: DataFrame, centers: Pinned, ranking: Ranking, search: Search | None
-) -> DataFrame | None:
-    """Hits among the centers, or None if each task can simply compare with all of them."""
-    if search is not None and centers.n_rows > MAX_FLAT_CENTERS:
-        return search(centers.frame, queries, ranking)
-    if not centers.is_small:
+def skips_shards(centers: Pinned, shard_probes: int | None) -> bool:
+    """Whether routing leaves any shard out. If not, it is a comparison with every center."""
+    return shard_probes is not None and centers.n_rows > shard_probes * LEAVES_PER_SHARD
+
+
+def _best_centers(
+    vectors: np.ndarray, leaves: pa.RecordBatch, ranking: Ranking, shard_probes: int | None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a vector's row and a row of its best among all centers, which are sorted by id."""
+    positions = to_matrix(leaves["vector"])
+    if shard_probes is None:
+        return best_matches(vectors, positions, ranking)[:2]
+    members = list(runs_of(leaves["id"].to_numpy() // LEAVES_PER_SHARD).values())
+    means = np.array([positions[rows].mean(axis=0) for rows in members])
+    best_shards = Ranking(shard_probes, ranking.metric, FINE_DECIMALS)
+    visitors, visited, _ = best_matches(vectors, means, best_shards)
+    matches = BestMatches(vectors, positions, ranking)
+    for shard, visits in runs_of(visited).items():
+        matches.compare(visitors[visits], members[shard])
+    return matches.result()[:2]
+
+
+def _search_stored_centers(
+    queries: DataFrame, centers: Pinned, ranking: Ranking, shard_probes: int | None
+) -> DataFrame:
+    """``_best_centers`` as hits, for centers that are too many to broadcast."""
+    if not skips_shards(centers, shard_probes):
         return exact_search(centers.frame, Pinned.stored(queries), ranking)
-    return None
+
+    def mean_of(shard: pa.Table) -> pa.Table:
+        mean = to_matrix(shard.sort_by("id")["vector"].combine_chunks()).mean(axis=0, keepdims=True)
+        return pa.table({"id": shard["shard"][:1], "vector": to_lists(mean)})
+
+    sharded = centers.frame.select("id", "vector", shard_of(F.col("id")).alias("shard"))
+    means = sharded.groupBy("shard").applyInArrow(mean_of, "id int, vector array<double>")
+    row_bytes = vector_bytes(len(sharded.first().vector))
+    best_shards = Ranking(shard_probes, ranking.metric, FINE_DECIMALS)
+    routes = probe_leaves(queries, Pinned(means, row_bytes), best_shards)
+    visits = materialize(routes.select("query_id", "vector", F.explode("leaves").alias("shard")))
+    schema = hit_schema(sharded.schema, queries.schema)
+    return rank_hits(
+        tile_join(sharded, visits, best_of_block(ranking), schema, key="shard"), ranking
+    )
 
 
 def assign_leaves(
     points: DataFrame,
     centers: Pinned,
     *,
-    search: Search | None = None,
+    shard_probes: int | None = None,
     then: Callable[[Batches], Batches] = iter,
     schema: str | None = None,
 ) -> DataFrame:
     """Add ``leaf_id`` and squared ``distance`` to rows with a unique ``id`` and a ``vector``.
 
-    The leaf is that of the nearest center, the lower on a tie, unless an approximate ``search`` is
-    given and needed. ``then`` carries on in the same Python worker and returns rows of ``schema``.
+    The leaf is that of the nearest center in the probed shards, the lower on a tie. ``then``
+    carries on in the same Python worker and returns rows of ``schema``.
     """
     schema = schema or f"{points.schema.toNullable().toDDL()}, leaf_id int, distance double"
-    queries = points.select(F.col("id").alias("query_id"), "vector")
-    hits = _search_centers(queries, centers, Ranking(1, SQUARED_L2, FINE_DECIMALS), search)
-    if hits is not None:
+    nearest_one, is_routed = Ranking(1, SQUARED_L2, FINE_DECIMALS), skips_shards(
+        centers, shard_probes
+    )
+    if not centers.is_small:
+        queries = points.select(F.col("id").alias("query_id"), "vector")
+        hits = _search_stored_centers(queries, centers, nearest_one, shard_probes)
         homes = hits.select("query_id", "id", "score").toDF("id", "leaf_id", "distance")
         assigned = points.join(homes, "id").select(*points.columns, "leaf_id", "distance")
         return assigned if then is iter else assigned.mapInArrow(then, schema)
@@ -78,7 +115,10 @@ def assign_leaves(
     def assign(block: pa.RecordBatch, leaves: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         leaves = leaves.sort_by("id")
         vectors, positions = to_matrix(block["vector"]), to_matrix(leaves["vector"])
-        nearest = nearest_rows_screened(vectors, positions)
+        if is_routed:
+            _, nearest = _best_centers(vectors, leaves, nearest_one, shard_probes)
+        else:
+            nearest = nearest_rows_screened(vectors, positions)
         distances = squared_lengths(vectors - positions[nearest])
         block = block.append_column("leaf_id", leaves["id"].take(nearest))
         yield block.append_column("distance", pa.array(distances))
@@ -87,19 +127,19 @@ def assign_leaves(
 
 
 def probe_leaves(
-    queries: DataFrame, centers: Pinned, ranking: Ranking, *, search: Search | None = None
+    queries: DataFrame, centers: Pinned, ranking: Ranking, *, shard_probes: int | None = None
 ) -> DataFrame:
     """``(query_id, vector, shard, leaves)``: each query's ``ranking.k`` best leaves, by shard."""
-    hits = _search_centers(queries, centers, ranking, search)
-    if hits is not None:
+    if not centers.is_small:
+        hits = _search_stored_centers(queries, centers, ranking, shard_probes)
         by_shard = hits.groupBy("query_id", shard_of(F.col("id")).alias("shard"))
         return queries.join(by_shard.agg(F.collect_list("id").alias("leaves")), "query_id")
+    shard_probes = shard_probes if skips_shards(centers, shard_probes) else None
 
     def probe(block: pa.RecordBatch, leaves: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        leaves = leaves.sort_by("id")
-        vectors, positions = to_matrix(block["vector"]), to_matrix(leaves["vector"])
-        for part in row_slices(len(vectors), min(ranking.k, len(positions))):
-            rows, chosen, _ = best_matches(vectors[part], positions, ranking)
+        leaves, vectors = leaves.sort_by("id"), to_matrix(block["vector"])
+        for part in row_slices(len(vectors), min(ranking.k, len(leaves))):
+            rows, chosen = _best_centers(vectors[part], leaves, ranking, shard_probes)
             yield _by_shard(block[part], rows, leaves["id"].to_numpy()[chosen])
 
     query_id, vector = (type_of(queries.schema, name) for name in ("query_id", "vector"))

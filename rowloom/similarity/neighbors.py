@@ -8,23 +8,20 @@ from __future__ import annotations
 
 import logging
 import math
-from dataclasses import replace
-from functools import partial
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowloom.functions.vectors import is_zero
 from rowloom.operators.ordering import top_per_group
 from rowloom.operators.pinned import Pinned
-from rowloom.operators.sampling import sample_by_key
 from rowloom.session import parallelism
 from rowloom.similarity.blocks import max_tile_rows, tile_join
-from rowloom.similarity.clustering import seed_centers
-from rowloom.similarity.exact import exact_search, hit_schema
+from rowloom.similarity.clustering import refine_centers, seed_centers
+from rowloom.similarity.exact import hit_schema
 from rowloom.similarity.leaves import (
     FINE_DECIMALS,
-    Search,
+    SHARD_PROBES,
     assign_leaves,
     leaf_scanner,
     probe_leaves,
@@ -37,39 +34,49 @@ from rowloom.sources.tables import spread_over_cores
 
 log = logging.getLogger(__name__)
 
-LEAF_SIZE = 256
-# This many trial queries measure recall to within about a percentage point.
-TRIAL_QUERIES = 256
+_MIN_QUERIES_PER_TILE = 256
 
 
-def approximate_search(
-    corpus: DataFrame, queries: DataFrame, ranking: Ranking, *, width: int, recall: float = 0.9
-) -> DataFrame:
-    """Like ``exact_search``, but a query meets only the members of its most promising leaves.
+@dataclass(frozen=True)
+class Effort:
+    """A query meets the members of ``n_probes`` leaves, found in ``shard_probes`` shards.
 
-    It probes as many leaves as a sample of the queries needs to reach ``recall``. Once the centers
-    are too many to compare with, this same search finds the leaves, one level up.
+    Its cost therefore hardly grows with the corpus. Its recall slowly falls, which more probes
+    make up for. The leaves are refined by ``passes`` over the whole corpus.
     """
-    search = partial(approximate_search, width=width, recall=(3 + recall) / 4)
-    seeds, members = _cut_into_leaves(corpus, width, search)
+
+    n_probes: int = 64
+    leaf_size: int = 256
+    shard_probes: int | None = SHARD_PROBES
+    passes: int = 1
+
+
+def approximate_search(
+    corpus: DataFrame,
+    queries: DataFrame,
+    ranking: Ranking,
+    *,
+    width: int,
+    effort: Effort = Effort(),
+) -> DataFrame:
+    """Like ``exact_search``, but a query meets only the members of its most promising leaves."""
+    learned, members = _cut_into_leaves(corpus, width, effort)
     n_queries = queries.count()
 
     # With no leaf empty, k probes are sure to find k candidates.
     used = members.select(F.col("leaf_id").alias("id")).distinct()
-    centers = Pinned(seeds.frame.join(used, "id"), vector_bytes(width), max_rows=seeds.n_rows)
-    n_probes = ranking.k
-    if n_probes < centers.n_rows:
-        trial = sample_by_key(queries, "query_id", TRIAL_QUERIES / max(n_queries, 1), seed="trial")
-        n_probes = max(n_probes, _probes_needed(members, centers, trial, ranking, width, recall))
+    centers = Pinned(learned.frame.join(used, "id"), vector_bytes(width), max_rows=learned.n_rows)
+    n_probes = max(effort.n_probes, ranking.k)
     log.info("Probing %d of %d leaves for each of %d queries", n_probes, centers.n_rows, n_queries)
 
     best_leaves = Ranking(n_probes, ranking.metric, FINE_DECIMALS)
-    probes = probe_leaves(spread_over_cores(queries), centers, best_leaves, search=search)
+    asked = spread_over_cores(queries)
+    probes = probe_leaves(asked, centers, best_leaves, shard_probes=effort.shard_probes)
     return _scan_leaves(members, probes, ranking, n_queries, width)
 
 
 def nearest_others(
-    corpus: DataFrame, ranking: Ranking, *, width: int, recall: float = 0.9
+    corpus: DataFrame, ranking: Ranking, *, width: int, effort: Effort = Effort()
 ) -> DataFrame:
     """``(query_id, rank, id, score)`` of every row's approximately best other rows."""
     with_self = replace(ranking, k=ranking.k + 1)
@@ -78,41 +85,24 @@ def nearest_others(
     first_copies = top_per_group(corpus.withColumns(digest), list(digest), ["id"], with_self.k)
     candidates = materialize(first_copies.select("id", "vector"), "candidates")
     queries = corpus.select(F.col("id").alias("query_id"), "vector")
-    hits = approximate_search(candidates, queries, with_self, width=width, recall=recall)
+    hits = approximate_search(candidates, queries, with_self, width=width, effort=effort)
     return rank_hits(hits.where(F.col("id") != F.col("query_id")).drop("rank"), ranking)
 
 
-def _cut_into_leaves(corpus: DataFrame, width: int, search: Search) -> tuple[Pinned, DataFrame]:
+def _cut_into_leaves(corpus: DataFrame, width: int, effort: Effort) -> tuple[Pinned, DataFrame]:
     """The centers of the leaves, and the stored rows with their leaf and shard."""
-    n_rows = corpus.count()
-    seeds = seed_centers(corpus, n_rows, math.ceil(n_rows / LEAF_SIZE), width, search=search)
-    assigned = assign_leaves(corpus.select("id", "vector"), seeds, search=search).drop("distance")
-    return seeds, materialize(assigned.withColumn("shard", shard_of(F.col("leaf_id"))), "members")
-
-
-def _probes_needed(
-    members: DataFrame,
-    centers: Pinned,
-    trial: DataFrame,
-    ranking: Ranking,
-    width: int,
-    recall: float,
-) -> int:
-    """How far down its list of leaves a trial query must go to find that share of its true hits."""
-    # Every candidate ties for a zero vector, so it says nothing about the leaves.
-    asked = Pinned(trial.where(~is_zero(F.col("vector"))), vector_bytes(width))
-    by_leaf = members.select(F.col("leaf_id").alias("id"), "vector")
-    true_leaves = exact_search(by_leaf, asked, ranking).select("query_id", "id")
-    every_leaf = Ranking(centers.n_rows, ranking.metric, FINE_DECIMALS)
-    places = true_leaves.join(exact_search(centers.frame, asked, every_leaf), ["query_id", "id"])
-    return math.ceil(places.agg(F.percentile("rank", recall)).first()[0] or 0) + 1
+    n_rows, routing = corpus.count(), {"shard_probes": effort.shard_probes}
+    seeds = seed_centers(corpus, n_rows, math.ceil(n_rows / effort.leaf_size), width)
+    centers = refine_centers(corpus, seeds, width, passes=effort.passes, **routing)
+    assigned = assign_leaves(corpus.select("id", "vector"), centers, **routing).drop("distance")
+    return centers, materialize(assigned.withColumn("shard", shard_of(F.col("leaf_id"))), "members")
 
 
 def _scan_leaves(
     members: DataFrame, probes: DataFrame, ranking: Ranking, n_queries: int, width: int
 ) -> DataFrame:
     """Bring the probes to the shards that they name, and rank what they find there."""
-    per_core = max(LEAF_SIZE, math.ceil(n_queries / parallelism(members.sparkSession)))
+    per_core = max(_MIN_QUERIES_PER_TILE, math.ceil(n_queries / parallelism(members.sparkSession)))
     hits = tile_join(
         members,
         materialize(probes, "probes"),

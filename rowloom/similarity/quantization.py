@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from rowloom.operators.sampling import sample_by_key
 from rowloom.session import parallelism
-from rowloom.similarity.blocks import Batches
+from rowloom.similarity.blocks import Batches, add_up, sum_arrays
 from rowloom.similarity.clustering import fit_block
 from rowloom.similarity.exact import type_of
 from rowloom.similarity.matrices import nearest_rows, to_lists, to_matrix
+from rowloom.sources.tables import spread_over_cores
 
 ENTRIES = 256
-# Codebooks have a fixed size, so a fixed number of vectors trains them at any scale.
-TRAINING_ROWS = 24 * ENTRIES
+_START_ROWS = 24 * ENTRIES
 
 _SCHEMA = "slice_no int, code int, entry array<float>"
 
@@ -63,10 +63,50 @@ def _entry_rows(slice_no: int, book: np.ndarray) -> pa.Table:
     return pa.table({"slice_no": np.full_like(codes, slice_no), "code": codes, "entry": entries})
 
 
-def train_codebooks(points: DataFrame, n_points: int, width: int, slice_width: int) -> Codebooks:
-    """Learn the codebooks on a sample of ``(id, vector)`` rows, a band of slices per task."""
+def train_codebooks(
+    points: DataFrame, n_points: int, width: int, slice_width: int, passes: int = 1
+) -> Codebooks:
+    """Learn codebooks by Lloyd ``passes`` over all ``(id, vector)`` rows, from a sampled start."""
     if width % slice_width:
         raise ValueError(f"Slices of {slice_width} components do not divide a width of {width}")
+    codebooks = _seed_codebooks(points, n_points, width, slice_width)
+    for _ in range(passes if n_points else 0):
+        codebooks = _refine_codebooks(spread_over_cores(points), codebooks)
+    return codebooks
+
+
+def _refine_codebooks(points: DataFrame, codebooks: Codebooks) -> Codebooks:
+    """Move each entry to the mean of all slices coded by it. A task sends a row per codebook."""
+
+    def terms(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors = to_matrix(batch["vector"], np.float32)
+            codes = codebooks.encode(vectors)
+            slices = zip(codes.T, np.hsplit(vectors, len(codebooks.books)))
+            sums = [
+                [np.bincount(code, weights, ENTRIES) for weights in (None, *part.T)]
+                for code, part in slices
+            ]
+            flat = to_lists(np.array(sums, np.float64).reshape(len(sums), -1))
+            yield pa.record_batch({"slice_no": np.arange(len(sums)), "sums": flat})
+
+    schema = "slice_no bigint, sums array<double>"
+    partial_sums = points.select("vector").mapInArrow(lambda rows: add_up(terms(rows)), schema)
+    totals = to_matrix(
+        sum_arrays(partial_sums).toArrow().sort_by("slice_no")["sums"].combine_chunks()
+    )
+
+    def moved(book: np.ndarray, total: np.ndarray) -> np.ndarray:
+        counts, sums = np.hsplit(total.reshape(-1, ENTRIES).T[: len(book)], [1])
+        means = np.where(counts > 0, sums / counts.clip(1), book)
+        # Entries are stored in single precision, and must code alike before and after.
+        return means.astype(np.float32).astype(np.float64)
+
+    return Codebooks(tuple(map(moved, codebooks.books, totals)))
+
+
+def _seed_codebooks(points: DataFrame, n_points: int, width: int, slice_width: int) -> Codebooks:
+    """A start that is fitted on a sample, a band of slices per task."""
     slices_per_band = math.ceil(width / slice_width / parallelism(points.sparkSession))
     band_width = slices_per_band * slice_width
     starts = range(0, width, band_width)
@@ -82,7 +122,7 @@ def train_codebooks(points: DataFrame, n_points: int, width: int, slice_width: i
             book = fit_block(distinct, weights, ENTRIES, steps=6)
             yield from _entry_rows(slice_no, book).to_batches()
 
-    sample = sample_by_key(points, "id", TRAINING_ROWS / max(n_points, 1), seed="codebooks")
+    sample = sample_by_key(points, "id", _START_ROWS / max(n_points, 1), seed="codebooks")
     bands = F.array(*[F.slice("vector", start + 1, band_width) for start in starts])
     banded = sample.select(F.posexplode(bands).alias("band", "components"))
     entries = banded.repartitionById(len(starts), "band").mapInArrow(fit, _SCHEMA)

@@ -2,25 +2,27 @@
 
 Each model minimizes
 
-    strength * |weights|² + hinge(margin of the query)² + mean of hinge(-margin of a record)²
+    strength * |weights|² + hinge(query's margin)² + weighted mean of hinge(-record's margin)²
 
 so that both classes weigh the same. MLlib would need a hundred passes for every query. Here all
 queries share each pass of Newton's method (Keerthi and DeCoste, 2005), and a start fitted on a
-sample leaves only a few such passes to run over the corpus.
+sample leaves only a few such passes to run over the corpus. A last pass checks on all records that
+each model really sets its query apart.
 """
 
 from __future__ import annotations
 
-import logging
 import math
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowloom.functions.arrays import total
 from rowloom.operators.pinned import Pinned
 from rowloom.operators.sampling import sample_by_key
 from rowloom.similarity.blocks import Batches, add_up, block_join, sum_arrays
@@ -34,22 +36,36 @@ from rowloom.similarity.matrices import (
     vector_bytes,
 )
 from rowloom.similarity.scoring import Ranking
+from rowloom.sources.quarantine import set_aside
+from rowloom.sources.scratch import materialize
 from rowloom.sources.tables import empty_frame, spread_over_cores
 
-log = logging.getLogger(__name__)
-
-START_SAMPLE_ROWS = 2048
 _MAX_SAMPLE_STEPS = 50
-# A model gets the strongest regularization that leaves at most this share of records positive.
-STRENGTHS = (5e-2, 5e-3, 5e-4, 5e-5, 5e-6, 5e-7)
-MAX_POSITIVE_SHARE = 0.1
-# A record over this many times as long as is usual gets less weight, or it would dictate the model.
-MAX_LENGTH_RATIO = 4.0
-
 _FIT_SCHEMA = (
     "query array<double>, strength double, model array<double>, trial array<double>, "
     "loss double, done boolean"
 )
+_MODEL_SCHEMA = (
+    "weights array<double>, bias double, converged boolean, query array<double>, "
+    "offset array<double>"
+)
+
+
+@dataclass(frozen=True)
+class SvmTraining:
+    """How the models are fitted and what they must achieve."""
+
+    # At most this many records, chosen by hash, give each model its strength and its start.
+    start_rows: int = 2048
+    # A model gets the first of these that leaves at most the target share of them positive.
+    strengths: tuple[float, ...] = (5e-2, 5e-3, 5e-4, 5e-5, 5e-6, 5e-7)
+    target_positive_share: float = 0.1
+    # A record over this many times the median length weighs less, and all others weigh that much
+    # more, since its squared loss would otherwise dictate the model.
+    full_weight_length: float = 4.0
+    tolerance: float = 1e-4
+    max_passes: int = 30
+    min_negative_share: float = 0.8
 
 
 class _Fit(NamedTuple):
@@ -101,19 +117,19 @@ def _fit_rows(query_ids: pa.Array, fits: Iterable[_Fit]) -> pa.RecordBatch:
     return rows.add_column(0, "query_id", query_ids)
 
 
-def _first_fit(query: np.ndarray, sample: np.ndarray, tolerance: float) -> _Fit:
+def _first_fit(query: np.ndarray, sample: np.ndarray, training: SvmTraining) -> _Fit:
     """Choose the strength and a first model on the sample."""
-    model, tried = np.zeros(len(query)), []
-    for strength in STRENGTHS:
+    model, tried, weight = np.zeros(len(query)), [], sample[:, -1] @ sample[:, -1]
+    for strength in training.strengths:
         fit = _Fit(query, strength, model, trial=model)
         for _ in range(_MAX_SAMPLE_STEPS):
-            fit = fit.advance(_gram(sample, fit.trial) / len(sample), tolerance)
+            fit = fit.advance(_gram(sample, fit.trial) / weight, training.tolerance)
             if fit.done:
                 break
         model = fit.model
         positive_share = np.mean(sample @ model >= 0).round(2)
         tried.append((positive_share, _Fit(query, strength, model, trial=model)))
-        if positive_share <= MAX_POSITIVE_SHARE:
+        if positive_share <= training.target_positive_share:
             break
     return min(tried, key=lambda attempt: attempt[0])[1]
 
@@ -121,35 +137,50 @@ def _first_fit(query: np.ndarray, sample: np.ndarray, tolerance: float) -> _Fit:
 class _Trainer:
     """Fits models against one corpus: first on a sample of fixed size, then pass by pass."""
 
-    def __init__(self, corpus: DataFrame, n_records: int, tolerance: float):
-        sampled = sample_by_key(corpus, "id", START_SAMPLE_ROWS / n_records, seed="svm")
-        rows = sampled.orderBy("id").limit(2 * START_SAMPLE_ROWS).toArrow()
+    def __init__(
+        self, corpus: DataFrame, n_records: int, median_square: float, training: SvmTraining
+    ):
+        sampled = sample_by_key(corpus, "id", 2 * training.start_rows / n_records, seed="svm")
+        rows = sampled.orderBy(F.xxhash64("id")).limit(training.start_rows).toArrow()
         self._sample = _with_ones(rows["vector"].combine_chunks())
-        self._max_length = MAX_LENGTH_RATIO * np.sqrt(np.median(squared_lengths(self._sample)))
+        self._max_length = max_length = training.full_weight_length * math.sqrt(1 + median_square)
         self._corpus = spread_over_cores(corpus)
-        self._n_records = n_records
-        self._tolerance = tolerance
+        self._training = training
+
+        def terms(batches: Batches) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                records = _with_ones(batch["vector"])
+                records[:, -1] = _weighted(records, max_length)[:, -1] ** 2
+                yield pa.record_batch(
+                    {"all": [0], "sums": to_lists(records.sum(axis=0, keepdims=True))}
+                )
+
+        sums = self._corpus.mapInArrow(
+            lambda rows: add_up(terms(rows)), "all long, sums array<double>"
+        )
+        *vector_sum, self._total_weight = sum_arrays(sums).first().sums
+        self.mean = np.array(vector_sum) / n_records
 
     def start(self, queries: Pinned) -> DataFrame:
         """Each query's ``_Fit`` on the sample, of which every task gets a copy."""
-        sample, tolerance = _weighted(self._sample, self._max_length), self._tolerance
+        sample, training = _weighted(self._sample, self._max_length), self._training
 
         def fit(batches: Batches) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                fits = (_first_fit(one, sample, tolerance) for one in _with_ones(batch["vector"]))
+                fits = (_first_fit(one, sample, training) for one in _with_ones(batch["vector"]))
                 yield _fit_rows(batch["query_id"], fits)
 
         return queries.frame.mapInArrow(fit, f"{_key_of(queries)}, {_FIT_SCHEMA}")
 
     def improve(self, fits: Pinned) -> DataFrame:
         """Measure all trial models in one scan of the corpus, and advance each ``_Fit``."""
-        n_records, tolerance = self._n_records, self._tolerance
+        total_weight, tolerance = self._total_weight, self._training.tolerance
 
         def advance(batches: Batches) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 before = [_Fit(**row) for row in batch.select(_Fit._fields).to_pylist()]
                 side = len(before[0].query)
-                grams = to_matrix(batch["gram"]).reshape(-1, side, side) / n_records
+                grams = to_matrix(batch["gram"]).reshape(-1, side, side) / total_weight
                 after = (fit.advance(gram, tolerance) for fit, gram in zip(before, grams))
                 yield _fit_rows(batch["query_id"], after)
 
@@ -174,32 +205,104 @@ def _key_of(table: Pinned) -> str:
 
 
 def train_exemplar_svms(
-    corpus: DataFrame, queries: Pinned, width: int, *, tolerance: float = 1e-4, max_passes: int = 30
+    corpus: DataFrame, queries: Pinned, width: int, training: SvmTraining = SvmTraining()
 ) -> DataFrame:
-    """``(query_id, weights, bias)`` of each query's model; none if the corpus is empty."""
-    n_records = corpus.count()
+    """Each query's ``weights`` and ``bias``, and whether they ``converged``; none for no corpus.
+
+    The rows also hold the ``query`` and its ``offset`` from the mean of the records.
+    """
+    square = total(F.transform("vector", lambda x: x.cast("double") * x))
+    n_records, median_square = corpus.agg(F.count("*"), F.percentile_approx(square, 0.5)).first()
     if not n_records:
-        return empty_frame(queries.spark, f"{_key_of(queries)}, weights array<double>, bias double")
+        return empty_frame(queries.spark, f"{_key_of(queries)}, {_MODEL_SCHEMA}")
 
     def pin(frame: DataFrame) -> Pinned:
         # A task that is sent a model also sums up its matrix.
         return Pinned(frame, vector_bytes((width + 4) * (width + 1)), max_rows=queries.n_rows)
 
-    trainer = _Trainer(corpus, n_records, tolerance)
+    trainer = _Trainer(corpus, n_records, median_square, training)
     fits = pin(trainer.start(queries))
-    for _ in range(max_passes):
+    for _ in range(training.max_passes):
         fits = pin(trainer.improve(fits))
         if fits.frame.where(~F.col("done")).isEmpty():
             break
-    else:
-        log.warning("Some models were still improving after %d passes", max_passes)
-    weights, bias = F.slice("model", 1, width), F.col("model")[width]
-    return fits.frame.select("query_id", weights.alias("weights"), bias.alias("bias"))
+    query = F.slice("query", 1, width)
+    return fits.frame.select(
+        "query_id",
+        F.slice("model", 1, width).alias("weights"),
+        F.col("model")[width].alias("bias"),
+        F.col("done").alias("converged"),
+        query.alias("query"),
+        F.zip_with(query, F.lit(trainer.mean.tolist()), lambda a, b: a - b).alias("offset"),
+    )
 
 
-def svm_search(corpus: DataFrame, queries: Pinned, k: int, width: int) -> DataFrame:
+def _audit(block: pa.RecordBatch, models: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """How a block's records lie to each model, and how far they lead its query along the offset."""
+    records, found = to_matrix(block["vector"]), []
+    for model in models.to_pylist():
+        leads = (records - model["query"]) @ model["offset"]
+        figures = {
+            "n_records": len(records),
+            "n_negative": np.count_nonzero(records @ model["weights"] + model["bias"] < 0),
+            "n_behind": np.count_nonzero(leads < 0),
+            "gap": -leads.max(where=leads < 0, initial=-np.inf),
+            "extent": np.abs(leads).max(),
+        }
+        found.append(figures)
+    yield pa.RecordBatch.from_pylist(found).add_column(0, "query_id", models["query_id"])
+
+
+def confirm_separation(corpus: DataFrame, models: Pinned, min_negative_share: float) -> DataFrame:
+    """``(query_id, weights, bias, negative_share)``, with failing models replaced.
+
+    A model must have converged, give its query a positive margin above the records' mean one, and
+    leave enough records negative. The other choice is the SVM of the plain hinge loss under
+    regularization so strong that every example lies inside the margin. Its weights point from the
+    records' mean to the query and any bias that keeps the examples there is optimal, so it cuts
+    just behind the query. A query that neither separates keeps the better model, and is reported.
+    """
+
+    def dot(a: str, b: str) -> Column:
+        return total(F.zip_with(a, b, lambda x, y: x * y))
+
+    counts = "n_records long, n_negative long, n_behind long"
+    blocks = block_join(
+        corpus, models, _audit, f"{_key_of(models)}, {counts}, gap double, extent double"
+    )
+    figures = blocks.groupBy("query_id").agg(
+        (F.sum("n_negative") / F.sum("n_records")).alias("fitted"),
+        (F.sum("n_behind") / F.sum("n_records")).alias("plain"),
+        F.min("gap").alias("gap"),
+        F.max("extent").alias("extent"),
+    )
+    ranks_query_high = (dot("weights", "query") + F.col("bias") > 0) & (
+        dot("weights", "offset") > 0
+    )
+    separates = F.col("fitted") >= F.least(F.lit(min_negative_share), "plain")
+    stays = (F.col("converged") & ranks_query_high & separates) | (F.col("plain") == 0)
+    scale = 2 * F.col("extent")
+    plain_weights = F.transform("offset", lambda component: component / scale)
+    plain_bias = (F.col("gap") / 2 - dot("offset", "query")) / scale
+    chosen = models.join_side.join(figures, "query_id").select(
+        "query_id",
+        F.when(stays, F.col("weights")).otherwise(plain_weights).alias("weights"),
+        F.when(stays, F.col("bias")).otherwise(plain_bias).alias("bias"),
+        F.when(stays, F.col("fitted")).otherwise(F.col("plain")).alias("negative_share"),
+    )
+    stored = materialize(chosen, "svms")
+    set_aside(stored.where(F.col("negative_share") < min_negative_share), "inseparable-queries")
+    return stored
+
+
+def svm_search(
+    corpus: DataFrame, queries: Pinned, k: int, width: int, training: SvmTraining = SvmTraining()
+) -> DataFrame:
     """``(query_id, rank, id, margin, weights, bias)`` of each query's ``k`` highest margins."""
-    trained = train_exemplar_svms(corpus, queries, width).withColumnRenamed("weights", "vector")
+    fitted = train_exemplar_svms(corpus, queries, width, training)
+    candidates = Pinned(fitted, 3 * vector_bytes(width), max_rows=queries.n_rows)
+    trained = confirm_separation(corpus, candidates, training.min_negative_share)
+    trained = trained.withColumnRenamed("weights", "vector")
     models = Pinned(trained, vector_bytes(width), max_rows=queries.n_rows)
     hits = exact_search(corpus, models, Ranking(k, decimals=FINE_DECIMALS))
     margin = (F.col("score") + F.col("bias")).alias("margin")

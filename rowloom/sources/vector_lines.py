@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,9 +13,21 @@ from rowloom.functions.reuse import computed_once
 from rowloom.functions.text import matches
 from rowloom.functions.vectors import is_damaged
 from rowloom.operators.ordering import latest_per_key
-from rowloom.sources.lines import OK, is_ok, read_lines
+from rowloom.sources.lines import (
+    OK,
+    PLACE_IN_SCAN,
+    is_ok,
+    read_lines,
+    rejected_lines,
+    scan_lines,
+    with_line_numbers,
+    with_positions,
+)
+from rowloom.sources.scratch import materialize
 
 RECORD_SCHEMA = "id string, embedding array<string>"
+# The status of a well-formed line with a number that no 32-bit float can hold.
+OUT_OF_RANGE = "out_of_range"
 
 
 def record_columns(key: str, vector: str = "vector") -> list[Column]:
@@ -44,11 +57,25 @@ def check_vector_folder(spark: SparkSession, folder: str, width: int) -> DataFra
     return read_lines(spark, folder, partial(check_vector_lines, width=width))
 
 
+def newest_in_folder(spark: SparkSession, folder: str, width: int) -> tuple[DataFrame, DataFrame]:
+    """Each id's last valid ``(id, embedding)``, and the quarantine rows of the invalid lines.
+
+    The vectors are parsed and stored once. Only the invalid lines need their numbers.
+    """
+    lines = with_positions(scan_lines(spark, folder))
+    stored = materialize(
+        without_superseded(check_vector_lines(lines, width), PLACE_IN_SCAN), "lines"
+    )
+    invalid = with_line_numbers(stored.where(~is_ok()), lines)
+    return stored.where(is_ok()).select("id", "embedding"), rejected_lines(invalid)
+
+
 def check_vector_lines(lines: DataFrame, width: int) -> DataFrame:
     """Parse each ``line`` into ``status``, ``id``, ``width`` and ``embedding``.
 
     The status is the first of 'blank', 'bad_json', 'no_id', 'no_embedding', 'wrong_width',
-    'bad_component' and 'ok' that applies. Valid lines keep their vector and the others their text.
+    'bad_component', 'out_of_range' and 'ok' that applies. Valid lines keep their vector and the
+    others their text.
     """
     line, components, vector = F.col("line"), F.col("_record.embedding"), F.col("embedding")
     # Only a line that does not fit the schema is parsed again without one, to say what it lacks.
@@ -62,8 +89,10 @@ def check_vector_lines(lines: DataFrame, width: int) -> DataFrame:
         .when(F.isnull("id"), "no_id")
         .when(components.isNull(), "no_embedding")
         .when(F.array_size(components) != width, "wrong_width")
-        .when(is_damaged(vector) | ~only_decimals, "bad_component")
-        .otherwise(OK)
+        .when(~only_decimals, "bad_component")
+        .when(~is_damaged(vector), OK)
+        .when(is_damaged(components.try_cast("array<double>")), "bad_component")
+        .otherwise(OUT_OF_RANGE)
     )
     record = parse_record(line, "id: variant, embedding: array<string>")
     is_object = components.isNotNull() | F.isnotnull("_misfit")
@@ -90,9 +119,10 @@ def latest_vectors(checked: DataFrame) -> DataFrame:
     return latest_per_key(valid, ["id"], ["file_name", "line_no"])
 
 
-def without_superseded(checked: DataFrame) -> DataFrame:
+def without_superseded(
+    checked: DataFrame, place: Sequence[str] = ("file_name", "line_no")
+) -> DataFrame:
     """``latest_vectors`` with all columns, and with the invalid lines still among them."""
     # An invalid line is a group of its own.
-    own_place = F.when(~is_ok(), F.struct("file_name", "line_no"))
-    grouped = checked.withColumn("_place", own_place)
-    return latest_per_key(grouped, ["id", "_place"], ["file_name", "line_no"]).drop("_place")
+    grouped = checked.withColumn("_place", F.when(~is_ok(), F.struct(*place)))
+    return latest_per_key(grouped, ["id", "_place"], place).drop("_place")

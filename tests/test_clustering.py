@@ -9,8 +9,9 @@ import pytest
 
 from rowloom.operators.pinned import Pinned
 from rowloom.similarity.clustering import seed_centers, settle_centers
+from rowloom.similarity.leaves import assign_leaves
 from rowloom.similarity.matrices import nearest_rows_screened, to_lists, vector_bytes
-from rowloom.similarity.neighbors import nearest_others
+from rowloom.similarity.neighbors import Effort, nearest_others
 from rowloom.similarity.scoring import Ranking
 from tests.support import rows_of
 from tests.vector_support import (
@@ -67,33 +68,44 @@ def test_screening_finds_the_very_nearest_center(scale, offset):
         assert nearest_rows_screened(points, chosen).tolist() == expected.tolist()
 
 
-def missed_neighbors(spark, points, k):
-    hits = nearest_others(corpus_of(spark, points), Ranking(k), width=points.shape[1])
+def test_routing_is_the_same_with_stored_centers_and_spares_the_early_passes(spark, caplog):
+    points = clustered(4000, 8)
+    corpus = corpus_of(spark, points)
+    seeds = seed_centers(corpus, len(points), 900, 8)
+    broadcast, stored, exact = (
+        rows_of(assign_leaves(corpus, centers, shard_probes=n).select("id", "leaf_id"))
+        for centers, n in ((seeds, 2), (Pinned.stored(seeds.frame), 2), (seeds, None))
+    )
+    assert broadcast == stored and 0.9 * len(points) < len(set(stored) & set(exact))
+    with caplog.at_level(logging.INFO, "rowloom"):
+        assert_settled(points, rows_of(settle_centers(corpus, seeds, 8, shard_probes=2).frame))
+    assert "Routed pass 0" in caplog.text and caplog.text.count("Exact pass") <= 2
+
+
+def missed_neighbors(spark, points, k, **effort):
+    corpus = corpus_of(spark, points)
+    hits = nearest_others(corpus, Ranking(k), width=points.shape[1], effort=Effort(**effort))
     vectors = dict(enumerate(points))
     return share_missed(rows_of(hits), vectors, vectors, k, others_only=True)
 
 
-def test_neighbors_need_few_leaves_despite_copies_and_zeros(spark, caplog, monkeypatch):
-    monkeypatch.setattr("rowloom.similarity.neighbors.LEAF_SIZE", 16)
+def test_neighbors_need_few_leaves_despite_copies_and_zeros(spark, caplog):
     copies = np.tile(clustered(1, 16), (2000, 1))
     points = np.vstack([clustered(4800, 16), copies, np.zeros((2000, 16))])
     with caplog.at_level(logging.INFO, "rowloom"):
-        assert missed_neighbors(spark, points, 5) <= 0.15
+        assert missed_neighbors(spark, points, 5, leaf_size=16, n_probes=12) <= 0.15
     n_probes, n_leaves = map(int, re.search(r"Probing (\d+) of (\d+)", caplog.text).groups())
     assert n_leaves > 256 and n_probes < n_leaves / 10
 
 
-def test_neighbors_without_any_broadcast(spark, either_strategy, monkeypatch):
-    monkeypatch.setattr("rowloom.similarity.neighbors.LEAF_SIZE", 16)
-    assert missed_neighbors(spark, clustered(600, 8), 3) <= 0.15
+def test_neighbors_without_any_broadcast(spark, either_strategy):
+    assert missed_neighbors(spark, clustered(600, 8), 3, leaf_size=16, n_probes=4) <= 0.15
 
 
-def test_too_many_centers_are_searched_through_leaves_of_their_own(spark, caplog, monkeypatch):
-    monkeypatch.setattr("rowloom.similarity.neighbors.LEAF_SIZE", 12)
-    monkeypatch.setattr("rowloom.similarity.leaves.MAX_FLAT_CENTERS", 50)
-    with caplog.at_level(logging.INFO, "rowloom"):
-        assert missed_neighbors(spark, clustered(2400, 8), 3) <= 0.2
-    assert caplog.text.count("Probing") == 3
+def test_neighbors_are_found_in_a_few_of_the_shards(spark):
+    assert missed_neighbors(
+        spark, clustered(4800, 8), 3, leaf_size=4, n_probes=12, shard_probes=2
+    ) <= 0.2
 
 
 @pytest.mark.parametrize("n", [1, 2, 5])

@@ -43,6 +43,6 @@ def test_an_index_finds_nine_in_ten(spark, points, tmp_path):
 
 def test_an_svm_sets_the_query_apart(spark, points):
     models = train_exemplar_svms(corpus_of(spark, points), queries_of(spark, QUERIES), 8)
-    for query, weights, bias in models.collect():
+    for query, weights, bias in models.select("query_id", "weights", "bias").collect():
         assert QUERIES[query] @ weights + bias > 0
         assert np.mean(points @ weights + bias < 0) >= 0.8

@@ -6,8 +6,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rowloom.plans.indexes import answer_from_vector_folder, read_leaf_centers, store_leaf_centers
-from rowloom.similarity.index import IndexStore, SearchSettings, learn_layout
+from rowloom.plans.indexes import (
+    answer_from_vector_folder,
+    measure_recall,
+    read_leaf_centers,
+    store_leaf_centers,
+)
+from rowloom.similarity.index import IndexStore, SearchSettings, learn_centers, learn_layout
 from tests.support import configured, rows_of
 from tests.vector_support import clustered, corpus_of, queries_of, share_missed
 
@@ -38,9 +43,38 @@ def test_a_reopened_index_searches_well_at_any_effort(spark, store, tmp_path, ei
     assert missed(spark, index, SearchSettings(probe_percent=100, shortlist=None)) == 0
 
 
-def test_lists_are_full_even_if_the_probed_leaves_are_too_small(spark, store):
-    index = build(store, corpus_of(spark, CORPUS))
-    assert missed(spark, index, SearchSettings(300, probe_percent=1, shortlist=300), k=300) == 0
+def test_short_lists_probe_further_leaves_but_not_in_a_recall_report(spark, store):
+    points = np.vstack([clustered(997, 8), np.float32(100 * QUERIES[0] + clustered(3, 8))])
+    records, asked = corpus_of(spark, points), queries_of(spark, QUERIES[:1])
+    centers = learn_centers(corpus_of(spark, points[-4:-2]), 2, 8, 1, settle=False)
+    index = store.build("main", records, learn_layout(records, 8, centers=centers))
+    sparing = SearchSettings(probe_percent=5)
+    assert sorted(size for _, size in index.leaf_sizes().collect()) == [3, 997]
+    hits = rows_of(index.search(asked, sparing))
+    assert share_missed(hits, {0: QUERIES[0]}, dict(enumerate(points)), 10) == 0
+    assert rows_of(
+        measure_recall(index, asked, [sparing]).select("recall", "n_scanned")
+    ) == [(0.3, 3)]
+
+
+def test_every_vector_shapes_the_centers_and_the_codebooks(spark):
+    points = clustered(9000, 8)
+    layout = learn_layout(corpus_of(spark, points), 8, leaf_size=3000)
+    _, centers, sizes = zip(*layout.centers.frame.select("id", "vector", "n_vectors").collect())
+    assert sum(sizes) == 9000 and np.array(sizes) @ centers == pytest.approx(points.sum(axis=0))
+    start = learn_layout(corpus_of(spark, points), 8, leaf_size=3000, passes=0).codebooks
+    codes = start.encode(np.float32(points))
+    assert layout.codebooks.decode(codes).sum(axis=0) == pytest.approx(points.sum(axis=0), abs=1e-3)
+
+
+def test_an_index_of_several_shards_keeps_its_routing_and_its_recall(spark, store):
+    points = clustered(4000, 8)
+    records = corpus_of(spark, points)
+    store.build("main", records, learn_layout(records, 8, leaf_size=5, shard_probes=2))
+    index = store.open("main")
+    assert (index.properties["n_leaves"], index.layout.shard_probes) == (800, 2)
+    hits = rows_of(index.search(queries_of(spark, QUERIES), SearchSettings(probe_percent=5)))
+    assert share_missed(hits, dict(enumerate(QUERIES)), dict(enumerate(points)), 10) <= 0.1
 
 
 def test_a_build_can_use_stored_centers(spark, store, tmp_path):

@@ -19,7 +19,7 @@ from rowloom.similarity.exact import (
     score_statistics,
 )
 from rowloom.similarity.scoring import DOT, SQUARED_L2, BestMatches, Ranking, best_matches, rounded
-from rowloom.similarity.svm import svm_search
+from rowloom.similarity.svm import SvmTraining, svm_search, train_exemplar_svms
 from tests.support import configured, physical_plan, rows_of
 from tests.vector_support import clustered, corpus_of, queries_of, squared_distances
 
@@ -87,6 +87,40 @@ def test_svm_separates_a_query_from_many_close_copies(spark, either_strategy):
     assert np.mean(CORPUS @ hit.weights + hit.bias < 0) >= 0.8
 
 
+def test_svm_classes_weigh_the_same_among_records_of_mixed_length(spark, quarantined):
+    directions = np.random.default_rng(0).normal(size=(1012, 64))
+    directions /= np.linalg.norm(directions, axis=1)[:, None]
+    lengths = np.repeat([1, 100, 1, 0], [550, 450, 11, 1])[:, None]
+    records, queries = np.split(np.float32(directions * lengths).astype(float), [1000])
+    corpus, asked = corpus_of(spark, records), queries_of(spark, queries)
+    record_weights = np.minimum(1, 4**2 * 2 / (1 + lengths[:1000, 0] ** 2))
+    for model in train_exemplar_svms(corpus, asked, 64).collect():
+        pull = np.average(
+            np.maximum(1 + records @ model.weights + model.bias, 0), weights=record_weights
+        )
+        assert 1 - queries[model.query_id] @ model.weights - model.bias == pytest.approx(
+            pull, abs=0.01
+        )
+
+    short = set()
+    for hit in svm_search(corpus, asked, 1, 64).collect():
+        query, margins = queries[hit.query_id], records @ hit.weights + hit.bias
+        assert query @ hit.weights + hit.bias > max(0, margins.mean())
+        if np.mean(margins < 0) < 0.8:
+            assert np.mean((records - query) @ (query - records.mean(axis=0)) >= 0) > 0.2
+            short.add((hit.query_id,))
+    assert set(rows_of(quarantined("inseparable-queries").select("query_id"))) == short
+
+
+def test_an_svm_that_did_not_converge_is_replaced_by_the_strongly_regularized_one(spark):
+    records, query = CORPUS[:200], 2 * QUERIES[0]
+    training = SvmTraining(max_passes=0)
+    hit = svm_search(corpus_of(spark, records), queries_of(spark, [query]), 1, 8, training).first()
+    ratios = hit.weights / (query - records.mean(axis=0))
+    assert ratios == pytest.approx([ratios[0]] * 8) and 0 < query @ hit.weights + hit.bias <= 1
+    assert all(-1 <= margin < 0 for margin in records @ hit.weights + hit.bias)
+
+
 def test_a_search_for_few_queries_shuffles_only_hits(spark):
     hits = exact_search(corpus_of(spark, CORPUS), queries_of(spark, QUERIES), Ranking(3))
     plan = physical_plan(hits)
@@ -106,11 +140,15 @@ def test_rows_that_are_wider_than_declared_are_not_held_in_memory(spark):
     assert (pinned.is_small, pinned.n_rows) == (False, 3)
 
 
-def test_unusable_queries_are_reported(spark, caplog):
-    rows = [(1, [1.0, 0.0]), (2, None), (3, [1.0]), (4, [1.0, float("nan")])]
+def test_all_unusable_queries_are_reported(spark, caplog, quarantined):
+    rows = [
+        (1, [1.0, 0.0]), (2, [1.0]), (3, [1.0, float("nan")]), *((n, None) for n in range(4, 50))
+    ]
     with caplog.at_level(logging.WARNING):
         queries = as_queries(spark.createDataFrame(rows, "query_id int, v array<float>"), "v", 2)
-    assert queries.n_rows == 1 and "[2, 3, 4]" in caplog.text
+    assert queries.n_rows == 1 and "48 unsearchable queries" in caplog.text
+    reasons = ["wrong_width", "bad_component", *["no_vector"] * 46]
+    assert rows_of(quarantined("unsearchable-queries")) == list(enumerate(reasons, 2))
 
 
 @settings(deadline=None)

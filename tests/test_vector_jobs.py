@@ -77,6 +77,7 @@ def test_recall_report_is_exact_at_full_effort(spark, data_dir):
         _, _, cutoffs, recalls, scanned = zip(*(row for row in report if row[0] == query))
         assert cutoffs == pytest.approx([np.sort(corpus @ queries[query])[-10]] * 4, abs=5.1e-7)
         assert list(scanned) == sorted(scanned)
+        assert all(10 * recall <= n for recall, n in zip(recalls, scanned))
         assert (recalls[-1], scanned[-1]) == (1, len(corpus))
     assert sum(row[3] for row in report if row[1] == 80) >= 0.9 * len(asked)
 
