@@ -7,28 +7,33 @@ import math
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowloom.functions.numeric import floor_div
-from rowloom.inference.embedding import TEXTS_PER_REQUEST, embed_texts, successful
+from rowloom.inference.embedding import TEXTS_PER_REQUEST, embed_texts, store_embedded, successful
 from rowloom.inference.models import HASHING_MODEL, LIMITED_MODEL, EmbeddingModel
 from rowloom.inference.pacing import Quota
 from rowloom.inference.requests import FixedRequests
 from rowloom.operators.batching import select_chunks
-from rowloom.operators.joins import join_dimension
 from rowloom.operators.ordering import Numbering, sort_with_positions
 from rowloom.plans.questions import CHUNK_SIZE, distinct_questions, popularity_order, question_text
-from rowloom.session import shuffle_partitions
-from rowloom.sources.scratch import scratch_path
-from rowloom.sources.tables import load_table
-from rowloom.sources.vector_lines import RECORD_SCHEMA, read_vector_folder, record_columns
+from rowloom.session import concurrently, shuffle_partitions
+from rowloom.sources.scratch import scratch_path, scratch_scope
+from rowloom.sources.tables import empty_frame, load_table, replace_parquet
+from rowloom.sources.vector_lines import (
+    RECORD_SCHEMA,
+    read_vector_folder,
+    record_columns,
+    write_vector_folder,
+)
 from rowloom.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
 # Without a quota, progress is recorded after this much work, the most that a stop can waste.
 _CHUNKS_PER_TASK = 64
+_FAILURE_SCHEMA = "ordinal bigint, id bigint, text string, error string"
 
 
 @dataclass(frozen=True)
@@ -79,26 +84,40 @@ class QuestionExport:
             start, finished = finished, min(last, finished + self._chunks_per_commit())
             stop = min(n_rows, finished * self.chunk_size)
             chunks = select_chunks(plan, self.chunk_size, start_chunk=start, max_rows=stop)
-            n_failed += self._write(chunks, finished - start)
+            n_failed += self._write(chunks, range(start, finished))
         progress = ExportProgress(self.folder, self.model.width, n_chunks, finished, n_failed)
         log.log(logging.WARNING if n_failed else logging.INFO, "%s", progress)
         return progress
 
-    def backfill(self) -> None:
-        """Send each question of a finished export whose id has no line again, this time alone.
+    def failures(self) -> DataFrame:
+        """``(ordinal, id, text, error)`` of the questions that still lack a line for a failure."""
+        state = self._progress.properties
+        if not state["n_failed"]:
+            return empty_frame(self.spark, _FAILURE_SCHEMA)
+        folder = self._failure_folder(state["n_backfills"])
+        return self.spark.read.schema(_FAILURE_SCHEMA).parquet(folder, recursiveFileLookup=True)
 
-        What a failed request lost is thus added to the subfolder ``backfill``, and no chunk's file
-        changes. Doing it again sends only what is still missing.
+    def backfill(self) -> int:
+        """Send each of a finished export's ``failures`` again, alone. Returns how many remain.
+
+        The recovered lines are added below the subfolder ``backfill``, and no chunk's file changes.
         """
-        plan = Numbering(self._progress.read())
-        n_finished = max(self._progress.properties["finished_after_run"], default=0)
-        if n_finished * self.chunk_size < self._n_rows(plan):
+        state = self._progress.properties
+        n_finished = max(state["finished_after_run"], default=0)
+        if n_finished * self.chunk_size < self._n_rows(Numbering(self._progress.read())):
             raise ValueError(f"The export in {self.folder} is not finished; run it again first")
-        exported = read_vector_folder(self.spark, self.folder).select(F.col("id").cast("bigint"))
-        planned = plan.rows(0, self.max_rows).where(F.col("text").isNotNull())
-        missing = join_dimension(planned, exported.distinct(), "id", "left_anti")
-        recovered = successful(embed_texts(missing, model=self.model, requests=1, quota=self.quota))
-        recovered.select(*record_columns("id")).write.mode("append").json(f"{self.folder}/backfill")
+        if not state["n_failed"]:
+            return 0
+        attempt = state["n_backfills"] + 1
+        with scratch_scope(self.spark):
+            embedded = self._embed(self.failures().drop("error"), requests=1)
+            write_vector_folder(successful(embedded), f"{self.folder}/backfill/{attempt}", "id")
+            n_failed = _store_failures(embedded, self._failure_folder(attempt))
+        self._progress.set_properties(n_backfills=attempt, n_failed=n_failed)
+        log.log(
+            logging.WARNING if n_failed else logging.INFO, "%d questions failed again", n_failed
+        )
+        return n_failed
 
     def lines(self) -> DataFrame:
         """``(chunk_id, line_no, id, embedding)`` of the chunks. A file never exceeds one chunk."""
@@ -147,7 +166,8 @@ class QuestionExport:
         if not self._progress.exists():
             keep = ["id", question_text()]
             ordered = sort_with_positions(distinct_questions(questions), popularity_order(), keep)
-            self._progress.overwrite(ordered, settings=settings, finished_after_run=[], n_failed=0)
+            nothing_done = {"finished_after_run": [], "n_failed": 0, "n_backfills": 0}
+            self._progress.overwrite(ordered, settings=settings, **nothing_done)
         elif (begun_with := self._progress.properties["settings"]) != settings:
             raise ValueError(f"The export in {self.folder} began with {begun_with}, not {settings}")
         return Numbering(self._progress.read())
@@ -164,26 +184,53 @@ class QuestionExport:
         n_rows = self.quota.requests_per_wave * self.request_size
         return self._n_tasks() * math.ceil(n_rows / self.chunk_size / self._n_tasks())
 
-    def _write(self, chunks: DataFrame, n_chunks: int) -> int:
-        """Embed and write in one task, so that no vector is shuffled. Counts the failed rows."""
+    def _failure_folder(self, attempt: int) -> str:
+        return f"{self.folder}/_progress/failures/{attempt}"
+
+    def _embed(self, texts: DataFrame, requests: int | FixedRequests) -> DataFrame:
+        """The stored outcome of each text. Only those that failed keep their text."""
+        embedded = embed_texts(texts, model=self.model, requests=requests, quota=self.quota)
+        kept = {
+            "id": F.col("id").cast("bigint"), "text": F.when(F.isnotnull("error"), F.col("text"))
+        }
+        return store_embedded(embedded.withColumns(kept), ["ordinal", "id", "text"])
+
+    def _by_chunk(self, rows: DataFrame, chunk_ids: range) -> DataFrame:
+        """Hashing would deal out a few consecutive chunks unevenly."""
+        n_tasks = min(len(chunk_ids), self._n_tasks())
+        chunked = rows.withColumn("chunk_id", floor_div(F.col("ordinal"), self.chunk_size))
+        return chunked.repartitionById(n_tasks, (F.col("chunk_id") % n_tasks).cast("int"))
+
+    def _write(self, chunks: DataFrame, chunk_ids: range) -> int:
+        """Embed some chunks and replace their files. Returns the number of failed questions."""
         place = F.col("ordinal") % self.chunk_size
         request = F.col("chunk_id") * self.chunk_size + floor_div(place, self.request_size)
         texts = chunks.where(F.col("text").isNotNull()).withColumn("request", request)
-        # Hashing would deal out a few consecutive chunks unevenly.
-        n_tasks = min(n_chunks, self._n_tasks())
-        embedded = embed_texts(
-            texts.repartitionById(n_tasks, (F.col("chunk_id") % n_tasks).cast("int")),
-            model=self.model,
-            requests=FixedRequests("request", order="ordinal", arranged=True),
-            quota=self.quota,
-        )
-        failures = Observation()
-        observed = embedded.observe(failures, F.count("error").alias("n_rows"))
-        in_order = successful(observed).sortWithinPartitions("chunk_id", "ordinal")
+        requests = FixedRequests("request", order="ordinal", arranged=True)
+        with scratch_scope(self.spark):
+            embedded = self._embed(self._by_chunk(texts, chunk_ids), requests)
+            n_failed, _ = concurrently(
+                self.spark,
+                lambda: _store_failures(embedded, f"{self._failure_folder(0)}/{chunk_ids.start}"),
+                lambda: self._replace_files(successful(embedded), chunk_ids),
+            )
+        return n_failed
+
+    def _replace_files(self, vectors: DataFrame, chunk_ids: range) -> None:
+        """Every chunk gets one file, even an empty one, in place of what a stopped run left."""
+        dealt = self._by_chunk(vectors, chunk_ids)
+        in_order = dealt.sortWithinPartitions("chunk_id", "ordinal")
         writer = in_order.select("chunk_id", *record_columns("id")).write.partitionBy("chunk_id")
         writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0)
         writer.mode("overwrite").json(self.folder)
-        return failures.get["n_rows"]
+        chunk_of_row = floor_div(F.col("ordinal"), self.chunk_size)
+        (written,) = vectors.agg(F.collect_set(chunk_of_row)).first()
+        for chunk_id in set(chunk_ids).difference(written):
+            write_vector_folder(vectors.limit(0), f"{self.folder}/chunk_id={chunk_id}", "id")
+
+
+def _store_failures(embedded: DataFrame, folder: str) -> int:
+    return replace_parquet(embedded.where("error IS NOT NULL").drop("vector"), folder).count()
 
 
 def question_embed_export(
@@ -198,8 +245,8 @@ def question_embed_export(
 def question_export_backfill(
     spark: SparkSession, data_dir: str, model: EmbeddingModel = LIMITED_MODEL
 ) -> DataFrame:
-    """The ids exported by a model that refuses some requests, once their losses are recovered."""
+    """The lines exported by a model that refuses some requests, once their losses are recovered."""
     export = QuestionExport(spark, scratch_path(spark, "question-vectors"), model)
-    if export.run(load_table(spark, data_dir, "questions")).n_failed:
-        export.backfill()
-    return read_vector_folder(spark, export.folder).select("id").distinct()
+    export.run(load_table(spark, data_dir, "questions"))
+    export.backfill()
+    return read_vector_folder(spark, export.folder)

@@ -11,6 +11,6 @@ QUESTION_EMBED_EXPORT = f"""
 """
 
 QUESTION_EXPORT_BACKFILL = f"""
-    SELECT DISTINCT id::VARCHAR AS id FROM ({NUMBERED_QUESTIONS})
-    WHERE length(text) <= 8000 AND regexp_matches(text, '[^[:space:]]')
+    SELECT id::VARCHAR AS id, vector AS embedding FROM ({embedded(NUMBERED_QUESTIONS)})
+    WHERE length(text) <= 8000 AND vector IS NOT NULL
 """
