@@ -2,7 +2,7 @@
 
 _FIELD = '("(?:[^"]|"")*"|[^",]*)'
 
-_RECORDS = f"""
+CSV_RECORDS = f"""
     SELECT *, CASE WHEN regexp_full_match(',' || line, '(?:,{_FIELD})+') THEN list_transform(
         regexp_extract_all(',' || line, ',{_FIELD}', 1),
         lambda f: if(f[1] = '"', replace(f[2:-2], '""', '"'), f)
@@ -27,11 +27,11 @@ CSV_SCAN_QUARANTINE = f"""
            if(status = 'ok', nullif(fields[2], ''), NULL) AS last_name,
            if(status = 'ok', nullif(fields[3], ''), NULL) AS age,
            if(status = 'ok', nullif(fields[4], ''), NULL) AS gender
-    FROM ({_RECORDS}) WHERE feed = 'people' AND line_no > 1
+    FROM ({CSV_RECORDS}) WHERE feed = 'people' AND line_no > 1
 """
 
 CSV_SCHEMA_INFER = f"""
-    WITH records AS ({_RECORDS}),
+    WITH records AS ({CSV_RECORDS}),
     headers AS (
         SELECT feed, len(fields) AS n_fields, generate_subscripts(fields, 1) AS place,
                unnest(fields) AS column_name
@@ -63,7 +63,7 @@ CSV_SCHEMA_INFER = f"""
 TAG_CSV_TYPED_LOAD = f"""
     SELECT file_name, line_no, fields[1]::BIGINT AS user_id, fields[2]::BIGINT AS movie_id,
            fields[3] AS tag, make_timestamp(fields[4]::BIGINT * 1000000) AS tagged_at
-    FROM ({_RECORDS})
+    FROM ({CSV_RECORDS})
     WHERE feed = 'tags' AND line_no > 1 AND len(fields) = 4 AND fields[3] <> ''
       AND regexp_full_match(fields[1], '[0-9]{{1,18}}')
       AND regexp_full_match(fields[2], '[0-9]{{1,18}}')

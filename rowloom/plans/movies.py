@@ -7,7 +7,7 @@ row per film before it joins them; only the wide export joins single ratings, an
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,14 +18,23 @@ from rowloom.functions.titles import first_parenthesis_year, genre_list, trailin
 from rowloom.operators.joins import join_dimension
 from rowloom.operators.ordering import top_per_group
 from rowloom.plans.inputs import load_catalogue
-from rowloom.sources.csv_files import read_csv
-from rowloom.sources.scratch import scratch_path
+from rowloom.session import concurrently
+from rowloom.sources.csv_files import MALFORMED, malformed, read_records, well_formed
+from rowloom.sources.quarantine import set_aside
+from rowloom.sources.scratch import materialize, scratch_path
 from rowloom.sources.tables import literal_table, load_table, log_preview, replace_parquet
 
-# The columns of the three CSV inputs, by position.
+# The columns of the three CSV inputs, and the other names that headers give them.
 MOVIES_SCHEMA = "movie_id bigint, title string, genres string"
 RATINGS_SCHEMA = "user_id bigint, movie_id bigint, rating double, rated_at bigint"
 LINKS_SCHEMA = "movie_id bigint, imdb_id string, tmdb_id bigint"
+HEADER_ALIASES = {
+    "userId": "user_id",
+    "movieId": "movie_id",
+    "imdbId": "imdb_id",
+    "tmdbId": "tmdb_id",
+    "timestamp": "rated_at",
+}
 
 # The genres that the catalogue's documentation lists.
 DOCUMENTED_GENRES = (
@@ -58,10 +67,10 @@ IMDB_URL = "https://titles.example/title/tt{}/"
 TMDB_URL = "https://archive.example/movie/{}"
 
 
-def rating_totals(ratings: DataFrame) -> DataFrame:
+def rating_totals(ratings: DataFrame, *further_keys: str) -> DataFrame:
     """Each rated film's ``n_ratings`` and their ``total``; null ratings add to neither."""
     totals = F.count("rating").alias("n_ratings"), F.sum("rating").alias("total")
-    return ratings.groupBy("movie_id").agg(*totals)
+    return ratings.groupBy("movie_id", *further_keys).agg(*totals)
 
 
 def summed_totals(weight: Column | int = 1) -> list[Column]:
@@ -86,7 +95,11 @@ def genre_totals(ratings: DataFrame, linked_movies: DataFrame) -> DataFrame:
 
     A rating counts once per link row of its film, as it would in a row-by-row three-way join.
     """
-    films = rating_totals(ratings).join(linked_movies, "movie_id")
+    return _by_genres(rating_totals(ratings), linked_movies)
+
+
+def _by_genres(film_totals: DataFrame, linked_movies: DataFrame) -> DataFrame:
+    films = film_totals.join(linked_movies, "movie_id")
     return films.groupBy("genres").agg(*summed_totals(weight=F.col("n_links")))
 
 
@@ -107,16 +120,39 @@ def run_genre_ratings_etl(
     *,
     after_year: int = RELEASED_AFTER,
 ) -> DataFrame:
-    """Write ``genre_ratings`` of three headed CSV inputs as Parquet and return its rows."""
-    # Ratings hold no text, so however large their files are, they can be split at any line.
-    ratings = read_csv(spark, ratings_path, RATINGS_SCHEMA)
-    movies = read_csv(spark, movies_path, MOVIES_SCHEMA, multiline=True)
-    links = read_csv(spark, links_path, LINKS_SCHEMA, multiline=True)
-    written = replace_parquet(genre_ratings(movies, ratings, links, after_year), output_path)
+    """Write ``genre_ratings`` of three headed CSV inputs as Parquet and return its rows.
+
+    Columns are found by their header names, and records that do not fit are ``set_aside``.
+    """
+    movies, links, film_totals = concurrently(
+        spark,
+        partial(_read_catalogue_csv, spark, movies_path, MOVIES_SCHEMA, "malformed-movies"),
+        partial(_read_catalogue_csv, spark, links_path, LINKS_SCHEMA, "malformed-links"),
+        partial(_total_ratings_csv, spark, ratings_path),
+    )
+    totals = _by_genres(film_totals, recent_linked_movies(movies, links, after_year))
+    written = replace_parquet(totals.select("genres", mean_rating()), output_path)
     log_preview("Mean rating by genres", written, 100)
     return written
 
 
+def _read_catalogue_csv(spark: SparkSession, path: str, schema: str, label: str) -> DataFrame:
+    records = read_records(spark, path, schema, aliases=HEADER_ALIASES)
+    set_aside(malformed(records), label)
+    return well_formed(records)
+
+
+def _total_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The stored ``rating_totals``. The files are read again only if a record is malformed."""
+    # Ratings hold no text, so however large their files are, they can be split at any line.
+    records = read_records(spark, path, RATINGS_SCHEMA, aliases=HEADER_ALIASES, multiline=False)
+    flagged = records.withColumn("is_malformed", F.isnotnull(MALFORMED))
+    totals = materialize(rating_totals(flagged, "is_malformed"), "film-totals")
+    if not totals.where("is_malformed").isEmpty():
+        set_aside(malformed(records), "malformed-ratings")
+    return totals.where("NOT is_malformed")
+
+
 def enrich_ratings(movies: DataFrame, ratings: DataFrame, links: DataFrame) -> DataFrame:
     """Every rating with its film's title, genres, year and outside ids, once per link row."""
     dated = movies.withColumn("release_year", first_parenthesis_year(F.col("title")))

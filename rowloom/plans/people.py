@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rowloom.functions.text import join_text, parse_int, recode
-from rowloom.sources.csv_files import read_csv
+from rowloom.sources.csv_files import MALFORMED, malformed, read_records, well_formed
+from rowloom.sources.quarantine import set_aside
 from rowloom.sources.tables import load_table, log_preview, replace_parquet
 
 PEOPLE_COLUMNS = ("first_name", "last_name", "age", "gender")
@@ -26,11 +27,18 @@ def clean_people(people: DataFrame) -> DataFrame:
 
 
 def run_people_etl(
-    spark: SparkSession, input_path: str, output_path: str, *, multiline: bool = False
+    spark: SparkSession, input_path: str, output_path: str, *, multiline: bool | None = None
 ) -> DataFrame:
-    """Clean a headed people CSV into a Parquet dataset, without a shuffle, and return its rows."""
-    people = read_csv(spark, input_path, multiline=multiline)
-    written = replace_parquet(clean_people(people), output_path)
+    """Clean a headed people CSV into a Parquet dataset, without a shuffle, and return its rows.
+
+    Records with a wrong number of fields are ``set_aside``.
+    """
+    schema, seen = ", ".join(f"{name} string" for name in PEOPLE_COLUMNS), Observation()
+    people = read_records(spark, input_path, schema, multiline=multiline)
+    counted = people.observe(seen, F.count(MALFORMED).alias("n_malformed"))
+    written = replace_parquet(clean_people(well_formed(counted)), output_path)
+    if seen.get["n_malformed"]:
+        set_aside(malformed(people), "malformed-people")
     log_preview("Cleaned people", written, 20)
     return written
 

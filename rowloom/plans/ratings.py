@@ -27,7 +27,7 @@ def export_active_users(ratings: DataFrame, output_path: str, min_movies: int =
     kept = join_dimension(ratings, active, "user_id", "left_semi")
     columns = kept.select("user_id", "movie_id", "rating", "rated_at")
     write_csv(sort_evenly(columns, ["user_id", "movie_id"]).toDF(*RATINGS_HEADER), output_path)
-    return read_csv(ratings.sparkSession, output_path, RATINGS_SCHEMA)
+    return read_csv(ratings.sparkSession, output_path, RATINGS_SCHEMA, multiline=False)
 
 
 def stats_per_user(ratings: DataFrame) -> DataFrame:

@@ -2,7 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+# The column in which ``read_records`` gives the text of a record that does not fit.
+MALFORMED = "_malformed"
 
 # Spark's defaults escape with a backslash and trim on writing; both would alter values.
 DIALECT = {
@@ -13,23 +20,79 @@ DIALECT = {
 }
 
 
+def has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether any line leaves a quote open. This is a plain text scan, which splits at any line."""
+    line = F.col("value")
+    n_quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    return spark.read.text(path).where(n_quotes % 2 == 1).count() > 0
+
+
+def _options(spark: SparkSession, path: str, multiline: bool | None) -> dict:
+    return DIALECT | {
+        "multiLine": has_quoted_line_breaks(spark, path) if multiline is None else multiline
+    }
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
     schema: str | None = None,
     *,
     infer_types: bool = False,
-    multiline: bool = False,
+    multiline: bool | None = None,
 ) -> DataFrame:
-    """Read CSV with declared types, inferred types or, by default, every column as text.
+    """Read CSV with types declared by position, with inferred types or, by default, as text.
 
     Empty fields are null. Inference costs a second pass and strips the leading zeros of ids.
-    ``multiline`` allows line breaks inside quotes, at the price of one task per file.
+    ``multiline`` allows line breaks inside quotes, at the price of one task per file. Unless it is
+    given, a first scan finds out whether the files need it.
     """
-    reader = spark.read.options(**DIALECT, inferSchema=infer_types, multiLine=multiline)
+    reader = spark.read.options(**_options(spark, path, multiline), inferSchema=infer_types)
     return reader.csv(path, schema=schema)
 
 
+def read_records(
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    *,
+    aliases: Mapping[str, str] | None = None,
+    multiline: bool | None = None,
+) -> DataFrame:
+    """Like ``read_csv``, with the columns of ``schema`` found by their header names and typed.
+
+    ``aliases`` maps other header names to those of the schema. Further columns stay text. A header
+    that lacks a column is refused, and so are files whose headers differ from each other. A record
+    with a wrong number of fields or an unreadable value has its text in the column ``MALFORMED``.
+    """
+    options, aliases = _options(spark, path, multiline), aliases or {}
+    header = spark.read.options(**options).csv(path).columns
+    names = [aliases.get(name, name) for name in header]
+    types = {column.name: column.dataType for column in StructType.fromDDL(schema)}
+    if any(names.count(name) != 1 for name in types):
+        raise ValueError(f"{path} has the header {header}, but needs each of {list(types)} once")
+    fields = [
+        StructField(given, types.get(name, StringType())) for given, name in zip(header, names)
+    ]
+    checks = {
+        "enforceSchema": False, "columnPruning": False, "columnNameOfCorruptRecord": MALFORMED
+    }
+    reader = spark.read.options(**options, **checks).schema(
+        StructType(fields).add(MALFORMED, "string")
+    )
+    return reader.csv(path).toDF(*names, MALFORMED)
+
+
+def well_formed(records: DataFrame) -> DataFrame:
+    """The rows of ``read_records`` that fit their header and types."""
+    return records.where(F.isnull(MALFORMED)).drop(MALFORMED)
+
+
+def malformed(records: DataFrame) -> DataFrame:
+    """The other rows, each with the text of its ``record`` and the fields that could be read."""
+    return records.where(F.isnotnull(MALFORMED)).withColumnRenamed(MALFORMED, "record")
+
+
 def write_csv(frame: DataFrame, path: str) -> None:
     """Write CSV in place of the dataset at ``path``, leaving every value as it is."""
     frame.write.mode("overwrite").options(**DIALECT).csv(path)

@@ -13,14 +13,17 @@ from pyspark.sql import functions as F
 
 from rowloom.cli import main
 from rowloom.inference.models import EmbeddingModel, hashing_model
+from rowloom.plans.movie_folder import MovieFolder, describe_arrivals
+from rowloom.plans.movies import MOVIES_SCHEMA
 from rowloom.plans.question_export import QuestionExport
 from rowloom.plans.ratings import export_active_users
+from rowloom.plans.vectors import mark_superseded
 from rowloom.recipes.columns import vector_to_json
 from rowloom.recipes.tabular import sort_desc
 from rowloom.recipes.tabular_sql import SORT_DESC
 from rowloom.sources.series import linspace
 from rowloom.sources.tables import load_table
-from rowloom.sources.vector_lines import read_vector_folder
+from rowloom.sources.vector_lines import check_vector_folder, read_vector_folder
 from rowloom.sources.versioned import VersionedTable
 from tests.support import configured, rows_of, run_sql
 from tests.vector_support import passage_vectors
@@ -55,6 +58,54 @@ def test_cleaning_people_twice_leaves_one_copy(spark, tmp_path, caplog):
     assert "age: integer" in caplog.text and "30 | Female" in caplog.text
 
 
+def test_a_quoted_line_break_is_one_person_and_a_short_record_none(spark, tmp_path, quarantined):
+    source, output = tmp_path / "people.csv", tmp_path / "people"
+    source.write_text('gender,age,first_name,last_name\nM,31,"A\nB",C\nF,2\n')
+    run("clean-people", source, output)
+    cleaned = spark.read.parquet(str(output)).select("age", "gender", "full_name")
+    assert rows_of(cleaned) == [(31, "Male", "A\nB C")]
+    assert rows_of(quarantined("malformed-people").select("record")) == [("F,2",)]
+
+
+def test_rating_columns_go_by_name_and_bad_values_are_set_aside(spark, tmp_path, quarantined):
+    (tmp_path / "movies").write_text("genres,title,movieId\nWar,A (2001),1\nDrama,B (2002),2")
+    (tmp_path / "links").write_text("movieId,imdbId,tmdbId\n1,1,1\n2,2,2")
+    ratings = folder_of(tmp_path, a=["movieId,userId,rating,timestamp", "1,2,4,9", "1,2,four,9"])
+    arguments = "genre-ratings", tmp_path / "movies", ratings, tmp_path / "links", tmp_path / "out"
+    run(*arguments)
+    assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == [("War", 4)]
+    assert rows_of(quarantined("malformed-ratings").select("record")) == [("1,2,four,9",)]
+    folder_of(tmp_path, b=["userId,movieId,rating,timestamp", "1,2,4,9"])
+    with pytest.raises(Exception, match="header"):
+        run(*arguments)
+    folder_of(tmp_path, a=["film,userId,rating,timestamp"], b=[])
+    with pytest.raises(ValueError, match="needs each of"):
+        run(*arguments)
+
+
+def test_each_file_of_a_mixed_folder_is_read_by_its_own_header(spark, tmp_path):
+    folder = folder_of(
+        tmp_path,
+        a=["rating,note,movieId,userId", "4,x,1,07", "3.5,,1,7", "4.,x,1,7", "4,x,2,", "5,x,3,8"],
+        b=["title,movieId,genres", '"Old, The",1,War', ",1,Drama", 'bad"quote,4,War', "short,5"],
+        c=['"tmdbId",imdbId,movieId', ",007,9", "1,1,x"],
+        d=["movieId,movieId,title,genres", "1,1,Twice,War"],
+    )
+    run("load-movies", folder, tmp_path / "out")
+    loaded = MovieFolder(
+        *(spark.read.parquet(f"{tmp_path}/out/{name}") for name in MovieFolder._fields)
+    )
+    movies = spark.createDataFrame([(1, "Stored", "Comedy"), (3, "Kept", None)], MOVIES_SCHEMA)
+    assert rows_of(describe_arrivals(loaded, movies)) == [
+        (1, None, "Drama", None, None, 2, 1, 3.75),
+        (3, "Kept", None, None, None, 1, 1, 5.0),
+        (9, None, None, "007", None, 0, 0, None),
+    ]
+    reasons = ["bad_rating", "bad_user_id", "bad_quoting", "wrong_field_count", "bad_movie_id"]
+    assert [row[-1] for row in rows_of(loaded.quarantine)] == reasons
+    assert rows_of(loaded.refused_files.select("header")) == [("movieId,movieId,title,genres",)]
+
+
 def test_genre_ratings_from_three_files(spark, tmp_path):
     tables = {
         "movies": [
@@ -117,6 +168,17 @@ def test_loading_vectors_keeps_every_invalid_line(spark, tmp_path):
     assert rows_of(reasons) == [("bad_component", 1), ("blank", 1), ("wrong_width", 2)]
 
 
+def test_a_number_beyond_32_bits_is_valid_but_cannot_be_loaded(spark, tmp_path):
+    folder = folder_of(
+        tmp_path, a=[json.dumps({"id": "a", "embedding": [n]}) for n in ("1", "1e39")]
+    )
+    checked = check_vector_folder(spark, str(folder), 1)
+    assert rows_of(checked.select("line_no", "status")) == [(1, "ok"), (2, "out_of_range")]
+    assert rows_of(mark_superseded(checked).select("line_no", "status")) == [
+        (1, "superseded"), (2, "ok")
+    ]
+
+
 def test_active_users_ascend_across_files(spark, small_dir, tmp_path):
     with configured(spark, {"spark.sql.adaptive.enabled": False}):
         export_active_users(load_table(spark, small_dir, "ratings"), str(tmp_path))
@@ -170,8 +232,8 @@ def test_a_backfill_adds_only_what_failed_requests_lost(spark, questions, tmp_pa
         export.backfill()
     assert export.run(questions).n_failed == 5
     chunks = rows_of(export.lines())
-    for _ in range(2):
-        export.backfill()
+    assert [export.backfill() for _ in range(2)] == [1, 1]
+    assert rows_of(export.failures().drop("error")) == [(4, 4, "title\nword4")]
 
     recovered = [(str(n), [1]) for n in range(4)]
     expected = sorted([line[2:] for line in chunks] + recovered)
@@ -179,6 +241,28 @@ def test_a_backfill_adds_only_what_failed_requests_lost(spark, questions, tmp_pa
     assert rows_of(export.lines()) == chunks
 
 
+def test_a_backfill_recovers_the_second_text_of_an_exported_id(spark, questions, tmp_path):
+    def embed(texts):
+        return [] if "title\nword2" in texts and len(texts) > 1 else [[int(t[-1])] for t in texts]
+
+    export = QuestionExport(spark, str(tmp_path), EmbeddingModel(lambda: embed, 1), request_size=2)
+    assert export.run(questions.where("id < 4").withColumn("id", F.lit(1))).n_failed == 2
+    assert export.backfill() == 0
+    assert rows_of(read_vector_folder(spark, str(tmp_path))) == [("1", [n]) for n in range(4)]
+
+
+def test_a_chunk_without_vectors_gets_an_empty_file_in_place_of_a_remnant(
+    spark, questions, tmp_path
+):
+    # What a crash might leave of the second chunk, made up for the test.
+    (tmp_path / "chunk_id=1").mkdir()
+    (tmp_path / "chunk_id=1" / "part-0.json").write_text('{"id":"-1","embedding":["0.5"]}\n')
+    export = QuestionExport(spark, str(tmp_path), NARROW_MODEL, chunk_size=6)
+    export.run(questions.where("id <= 6"))
+    assert [len(path.read_text().splitlines()) for path in chunk_files(tmp_path)] == [6, 0]
+    assert rows_of(export.chunk_report())[1] == (1, 1, 1, 0, None, None)
+
+
 def test_an_export_finishes_when_no_question_has_a_text(spark, questions, tmp_path):
     export = QuestionExport(spark, str(tmp_path), NARROW_MODEL)
     progress = export.run(questions.where("body IS NULL"))
