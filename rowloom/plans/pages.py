@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowloom.inference.embedding import embed_texts, successful
+from rowloom.functions.times import time_literal
+from rowloom.inference.embedding import embed_texts, measured, successful
 from rowloom.inference.models import HASHING_MODEL, PRECISE_MODEL, EmbeddingModel
 from rowloom.inference.pacing import Quota
 from rowloom.operators.documents import (
@@ -19,12 +18,13 @@ from rowloom.operators.documents import (
 from rowloom.operators.elements import LINK_TEXT, find_elements
 from rowloom.operators.pinned import Pinned
 from rowloom.plans.search_texts import embed_searches
+from rowloom.plans.vectors import CUTOVER
 from rowloom.similarity.exact import exact_search, fetch_payload
 from rowloom.similarity.scoring import SQUARED_L2, Ranking
 from rowloom.sources.scratch import scratch_path
 from rowloom.sources.tables import literal_table, load_table, replace_parquet
-from rowloom.sources.vector_store import VectorStore
-from rowloom.sources.web import UrlFetcher, download_pages
+from rowloom.sources.vector_store import VectorStore, VectorTable
+from rowloom.sources.web import DownloadPolicy, Transport, download_pages, from_recording
 
 # The record from which a new passage table takes its columns and width.
 SEED_ID = "1"
@@ -36,41 +36,101 @@ _PASSAGE_KEY = ("fetch_id", "chunk_no")
 def run_page_download(
     urls: DataFrame,
     output_path: str,
-    *,
-    location: str = "url",
-    fetch: Callable[[str], str] = UrlFetcher(),
-    quota: Quota | None = None,
+    transport: Transport,
+    policy: DownloadPolicy = DownloadPolicy(),
 ) -> DataFrame:
     """Store each row's page or failure in the form that ``retrieve_passages`` reads.
 
-    ``location`` may name a column with a mirror of the ``url``. Rows get a ``fetch_id`` if needed.
+    Rows get a ``fetch_id`` if they have none.
     """
+    pages = download_pages(urls.select("url", *{"fetch_id"} & set(urls.columns)), transport, policy)
     if "fetch_id" not in urls.columns:
-        urls = urls.withColumn("fetch_id", F.monotonically_increasing_id())
-    pages = download_pages(urls, location, fetch=fetch, quota=quota)
-    stored = pages.select("fetch_id", "url", "fetched_at", "html", "error")
+        pages = pages.withColumn("fetch_id", F.monotonically_increasing_id())
+    details = "final_url", "status", "n_requests"
+    stored = pages.select("fetch_id", "url", "fetched_at", "html", "error", *details)
     return replace_parquet(stored, output_path)
 
 
-def load_page_table(
+def _as_records(embedded: DataFrame, *keys: str) -> DataFrame:
+    """A failed request's error becomes the reason for which a vector table quarantines its rows."""
+    return embedded.select(*keys, "url", "text", "vector", F.col("error").alias("reason"))
+
+
+def create_page_table(
+    store: VectorStore,
+    name: str,
+    *,
+    model: EmbeddingModel = HASHING_MODEL,
+    quota: Quota | None = None,
+) -> VectorTable:
+    """Create or replace a passage table that holds only the seed record, at the model's width."""
+    model = measured(store.spark, model, quota)
+    seed = literal_table(store.spark, {"id": [SEED_ID], "text": [SEED_TEXT]})
+    seed = embed_texts(seed.withColumn("url", F.lit(None).cast("string")), model=model, quota=quota)
+    return store.create(name, _as_records(seed, "id"), model.width)
+
+
+def _append_pages(
+    pages: DataFrame, table: VectorTable, model: EmbeddingModel, quota: Quota | None
+) -> int:
+    passages = embed_passages(pages.select("fetch_id", "url", "html"), model=model, quota=quota)
+    table.append(_as_records(passages.withColumn("id", F.concat_ws(":", *_PASSAGE_KEY)), "id"))
+    return table.report_rejected()
+
+
+def add_pages(
     pages: DataFrame,
     store: VectorStore,
     name: str,
     *,
     model: EmbeddingModel = HASHING_MODEL,
     quota: Quota | None = None,
-) -> None:
-    """Create or replace a table from the seed record, then append the passages of every page.
+) -> int:
+    """Append the passages of further pages to a table, embedding and rewriting nothing stored.
 
-    Embedding the seed first tries the model on one text before the whole corpus is sent to it.
+    The model must have the table's width. The passages of failed requests go to the table's
+    quarantine with their error, and its size is returned.
     """
-    columns = ["id", "url", "text", "vector"]
-    seed = literal_table(pages.sparkSession, {"id": [SEED_ID], "text": [SEED_TEXT]})
-    seed = embed_texts(seed.withColumn("url", F.lit(None).cast("string")), model=model, quota=quota)
-    table = store.create(name, seed.select(*columns), model.width)
-    passages = embed_passages(pages.select("fetch_id", "url", "html"), model=model, quota=quota)
-    named = passages.withColumn("id", F.concat_ws(":", "fetch_id", "chunk_no"))
-    table.append(named.select(*columns))
+    table, model = store.open(name), measured(store.spark, model, quota)
+    table.require_width(model.width)
+    return _append_pages(pages, table, model, quota)
+
+
+def ask_table(
+    searches: DataFrame,
+    store: VectorStore,
+    name: str,
+    *,
+    model: EmbeddingModel = HASHING_MODEL,
+    quota: Quota | None = None,
+    n_passages: int = 4,
+    key: str = "id",
+) -> DataFrame:
+    """The stored records nearest to each search text, with their squared ``distance``.
+
+    Only the searches are embedded, by a model of the table's width. ``key`` must be unique.
+    """
+    table, model = store.open(name), measured(store.spark, model, quota)
+    table.require_width(model.width)
+    records, queries = table.read(), embed_searches(searches, model, quota)
+    corpus = successful(records).select(F.col(key).alias("id"), "vector")
+    hits = exact_search(corpus, queries, Ranking(n_passages, SQUARED_L2))
+    found = fetch_payload(hits.withColumnRenamed("id", key), records.drop("vector"), key)
+    return found.withColumn("distance", F.col("score")).drop("score")
+
+
+def load_page_table(
+    pages: DataFrame,
+    store: VectorStore,
+    name: str,
+    *,
+    model: EmbeddingModel = HASHING_MODEL,
+    quota: Quota | None = None,
+) -> int:
+    """``create_page_table`` and then ``add_pages``."""
+    return _append_pages(
+        pages, create_page_table(store, name, model=model, quota=quota), model, quota
+    )
 
 
 def retrieve_passages(
@@ -87,7 +147,8 @@ def retrieve_passages(
     current = latest_fetches(pages).select("fetch_id", "url", "html")
     queries = embed_searches(searches, model, quota)
     passages = embed_passages(current, model=model, quota=quota)
-    table = store.create(name, passages.select(*_PASSAGE_KEY, "url", "text", "vector"), model.width)
+    table = store.create(name, _as_records(passages, *_PASSAGE_KEY), model.width)
+    table.report_rejected()
     return nearest_passages(table.read(), queries, n_passages)
 
 
@@ -104,6 +165,14 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "web_pages", spread=True).select("fetch_id", "url", "html")
 
 
+def page_download(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Download the listed URLs, with retries and redirects, from the recorded responses."""
+    policy = DownloadPolicy(backoff_seconds=0)
+    recording = from_recording(load_table(spark, data_dir, "url_responses"), policy)
+    urls = load_table(spark, data_dir, "page_urls")
+    return run_page_download(urls, scratch_path(spark, "pages"), recording, policy)
+
+
 def page_text_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored page as a document with its source, title, language and text."""
     return pages_to_documents(_pages(spark, data_dir))
@@ -141,3 +210,24 @@ def page_passage_retrieval(
         "pages",
         model=model,
     )
+
+
+def page_table_add_and_ask(
+    spark: SparkSession, data_dir: str, model: EmbeddingModel = PRECISE_MODEL
+) -> DataFrame:
+    """Add the earlier and then the later pages to one table, and search it each time."""
+    root, pages = scratch_path(spark, "vector-store"), load_table(
+        spark, data_dir, "web_pages", spread=True
+    )
+    searches = load_table(spark, data_dir, "search_queries")
+    is_earlier = F.col("fetched_at") < time_literal(CUTOVER)
+    create_page_table(VectorStore(spark, root), "pages", model=model)
+
+    def add_and_ask(number: int, added: DataFrame) -> DataFrame:
+        store = VectorStore(spark, root)
+        add_pages(added, store, "pages", model=model)
+        n_rows = F.lit(store.open("pages").read().count()).cast("bigint")
+        answers = ask_table(searches, store, "pages", model=model)
+        return answers.select(F.lit(number).alias("round_no"), "*", n_rows.alias("n_table_rows"))
+
+    return add_and_ask(1, pages.where(is_earlier)).union(add_and_ask(2, pages.where(~is_earlier)))

@@ -99,3 +99,24 @@ _PASSAGE_DISTANCES = f"""
 """
 
 PAGE_PASSAGE_RETRIEVAL = ranked(_PASSAGE_DISTANCES, "distance, fetch_id, chunk_no", 4)
+
+_TABLE_RECORDS = f"""
+    SELECT fetch_id || ':' || chunk_no AS id, url, text,
+           if(fetched_at < TIMESTAMP '2024-07-01', 1, 2) AS added_in
+    FROM ({_passages("SELECT * FROM web_pages")}) JOIN web_pages USING (fetch_id, url)
+    UNION ALL SELECT '1', NULL, 'Hello World', 1
+"""
+
+PAGE_TABLE_ADD_AND_ASK = f"""
+    WITH scored AS MATERIALIZED (
+        SELECT query_id, id, url, text, added_in,
+               round({squared_distance("embedding", "vector")}, 6) AS distance
+        FROM ({embedded(_TABLE_RECORDS, "DOUBLE")}), ({PRECISE_SEARCH_VECTORS})
+    )
+    SELECT round_no, query_id,
+           (row_number() OVER (PARTITION BY round_no, query_id ORDER BY distance, id) - 1)::INTEGER
+               AS rank,
+           id, url, text, distance, count(*) OVER (PARTITION BY round_no, query_id) AS n_table_rows
+    FROM scored JOIN (VALUES (1), (2)) AS additions(round_no) ON added_in <= round_no
+    QUALIFY rank < 4
+"""

@@ -1,81 +1,231 @@
-"""Downloading a table of URLs."""
+"""Downloading a table of URLs in rounds.
+
+In each round every unfinished download makes one request, and the answers are stored. Retries and
+redirects are thus requests like any other: they count towards the quota, and a lost executor
+repeats part of one round only. A round is answered by the network or by a recording.
+"""
 
 from __future__ import annotations
 
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from urllib.error import HTTPError
-from urllib.parse import urlsplit
-from urllib.request import Request, urlopen
+from urllib.parse import urljoin, urlsplit
+from urllib.request import HTTPRedirectHandler, Request, build_opener
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.pandas.types import from_arrow_type
 
+from rowloom.functions.charsets import decoded_page
 from rowloom.functions.times import from_epoch_seconds
 from rowloom.inference.pacing import Quota
 from rowloom.inference.requests import Service, call_service
+from rowloom.operators.joins import join_stored
+from rowloom.operators.ordering import latest_per_key, top_per_group
+from rowloom.sources.scratch import materialize
+
+# Responses that mean "try again later", and those that mean "look elsewhere".
+RETRY_STATUSES = (408, 429, 500, 502, 503, 504)
+REDIRECT_STATUSES = (301, 302, 303, 307, 308)
 
-# Responses that mean "try again later".
-RETRY_STATUSES = frozenset({408, 429, 500, 502, 503, 504})
+RESPONSE = pa.struct(
+    {
+        "status": pa.int32(),
+        "location": pa.string(),
+        "content_type": pa.string(),
+        "body": pa.binary(),
+    }
+)
+
+# Takes rows with an ``address`` and the number of its ``attempt``, from 0. Adds the ``response`` or
+# an ``error``, and ``started_us``.
+Transport = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
-class UrlFetcher:
-    """Fetches one page as text, waiting twice as long before each further attempt.
+class DownloadPolicy:
+    """When to give up. The wait before an address is tried again doubles each time.
 
-    Only the listed ``schemes`` are followed, so that a URL in the data cannot read the executor's
-    own files. A page over ``max_bytes`` is a failure and is never cut short.
+    Only the listed ``schemes`` are followed, so that neither a URL in the data nor a redirect can
+    read the executor's own files.
     """
 
-    schemes: tuple[str, ...] = ("http", "https")
-    timeout_seconds: float = 30.0
     attempts: int = 3
+    max_redirects: int = 10
     backoff_seconds: float = 1.0
-    max_bytes: int = 256 << 20
+    schemes: tuple[str, ...] = ("http", "https")
+
+
+class _NoRedirects(HTTPRedirectHandler):
+    def redirect_request(self, *_: object) -> None:
+        return None
+
+
+@dataclass(frozen=True)
+class UrlFetcher:
+    """Makes one request and returns its ``RESPONSE``. A body over ``max_bytes`` is a failure."""
+
+    timeout_seconds: float = 30.0
+    max_bytes: int | None = None
     user_agent: str = "rowloom"
 
-    def __call__(self, url: str) -> str:
-        if urlsplit(url).scheme not in self.schemes:
-            raise ValueError(f"the scheme is not one of {self.schemes}")
-        for attempt in range(self.attempts - 1):
-            try:
-                return self._read(url)
-            except OSError as error:
-                if isinstance(error, HTTPError) and error.code not in RETRY_STATUSES:
-                    raise
-                time.sleep(self.backoff_seconds * 2**attempt)
-        return self._read(url)
-
-    def _read(self, url: str) -> str:
+    def __call__(self, url: str) -> dict:
         request = Request(url, headers={"User-Agent": self.user_agent})
-        with urlopen(request, timeout=self.timeout_seconds) as response:
-            body = response.read(self.max_bytes + 1)
-            if len(body) > self.max_bytes:
-                raise ValueError(f"the page has over {self.max_bytes} bytes")
-            return body.decode(response.headers.get_content_charset("utf-8"), errors="replace")
+        try:
+            response = build_opener(_NoRedirects).open(request, timeout=self.timeout_seconds)
+        except HTTPError as refusal:
+            response = refusal
+        with response:
+            body = response.read(None if self.max_bytes is None else self.max_bytes + 1)
+        if self.max_bytes is not None and len(body) > self.max_bytes:
+            raise ValueError(f"the page has over {self.max_bytes} bytes")
+        return {
+            "status": response.status or 200,
+            "location": response.headers["Location"],
+            "content_type": response.headers["Content-Type"],
+            "body": body,
+        }
+
+
+def over_network(
+    fetch: Callable[[str], dict] = UrlFetcher(), quota: Quota | None = None
+) -> Transport:
+    """Call ``fetch`` on the executors. Rows are not grouped by host, so no site fills a task."""
+
+    def connect() -> Callable[[list[str]], list[dict]]:
+        return lambda addresses: [fetch(address) for address in addresses]
 
+    service = Service(
+        connect, "response", from_arrow_type(RESPONSE), partial(pa.array, type=RESPONSE)
+    )
+    return lambda asked: call_service(asked, F.col("address"), service, requests=1, quota=quota)
 
-def download_pages(
-    urls: DataFrame,
-    location: str = "url",
-    *,
-    fetch: Callable[[str], str] = UrlFetcher(),
-    quota: Quota | None = None,
-) -> DataFrame:
-    """Add ``html`` or ``error``, and ``fetched_at`` in UTC, to every row.
 
-    Rows are not grouped by host, so one large site does not end up in one task. A ``quota`` limits
-    the pages started per second across the cluster and lets slow downloads overlap.
+def from_recording(responses: DataFrame, policy: DownloadPolicy = DownloadPolicy()) -> Transport:
+    """Replay a log with ``response_id``, ``url`` and the fields of ``RESPONSE``.
+
+    An address's attempts get its responses in order, and then its last one again.
     """
+    answers = responses.select("response_id", "url", F.struct(*RESPONSE.names).alias("response"))
+    earliest = top_per_group(answers, ["url"], ["response_id"], policy.attempts)
+    attempts = F.explode(F.sequence("rank", F.lit(policy.attempts - 1)))
+    keyed = earliest.withColumn("attempt", attempts).withColumn("request", _request_key("url"))
+    latest = latest_per_key(keyed, ["url", "attempt"], ["rank"])
+    recording = materialize(latest.select("request", "response"), "recording")
 
-    def connect() -> Callable[[list[str]], list[str]]:
-        return lambda addresses: [fetch(address) for address in addresses]
+    def answer(asked: DataFrame) -> DataFrame:
+        keyed = asked.withColumn("request", _request_key("address"))
+        outcome = {
+            "error": F.when(F.isnull("response.status"), "no answer"),
+            "started_us": F.unix_micros(F.current_timestamp()),
+        }
+        return join_stored(keyed, recording, "request", "left").withColumns(outcome).drop("request")
 
-    service = Service(connect, "html", StringType(), partial(pa.array, type=pa.string()))
-    fetched = call_service(urls, F.col(location), service, requests=1, quota=quota)
-    fetched_at = from_epoch_seconds(F.col("started_us").cast("decimal(20,0)") / 1_000_000)
-    return fetched.withColumn("fetched_at", fetched_at).drop("request_id", "started_us")
+    return answer
+
+
+def download_pages(
+    urls: DataFrame, transport: Transport, policy: DownloadPolicy = DownloadPolicy()
+) -> DataFrame:
+    """Add to every row its ``html`` or ``error``, and how the download went.
+
+    That is the ``final_url`` and its ``status``, ``n_requests``, and ``fetched_at`` in UTC. A
+    ``url`` that is listed many times is downloaded once. ``urls`` is read twice.
+    """
+    listed = urls.withColumn("_listed", F.coalesce("url", F.lit("")))
+    counters = {name: F.lit(0) for name in ("attempt", "n_redirects", "n_requests")}
+    pending = listed.select("_listed", F.col("_listed").alias("address")).distinct()
+    pending, finished = materialize(pending.withColumns(counters), "downloads"), []
+    is_allowed = F.lower(F.regexp_extract("address", r"\A([^:/]*):", 1)).isin(*policy.schemes)
+    while True:
+        answered = materialize(_judged(transport(pending.where(is_allowed)), policy), "answers")
+        finished += [_refused(pending.where(~is_allowed), policy), _results(answered)]
+        pending = _follow_ups(answered)
+        highest_attempt = pending.agg(F.max("attempt")).first()[0]
+        if highest_attempt is None:
+            break
+        time.sleep(policy.backoff_seconds * (2**highest_attempt // 2))
+    pages = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), finished)
+    decoded = pages.withColumn("html", decoded_page(F.col("body"), F.col("content_type")))
+    stored = materialize(decoded.drop("body", "content_type"), "pages")
+    return join_stored(listed, stored, "_listed").drop("_listed")
+
+
+def _request_key(address: str) -> Column:
+    return F.concat_ws(" ", "attempt", address)
+
+
+def _utc(epoch_microseconds: Column) -> Column:
+    return from_epoch_seconds(epoch_microseconds.cast("decimal(20,0)") / 1_000_000).alias(
+        "fetched_at"
+    )
+
+
+def _resolve(addresses: pa.Array, locations: pa.Array) -> pa.Array:
+    def target(address: str, location: str | None) -> str | None:
+        try:
+            return location and urlsplit(urljoin(address, location))._replace(fragment="").geturl()
+        except ValueError:
+            return None
+
+    return pa.array(list(map(target, addresses.to_pylist(), locations.to_pylist())), pa.string())
+
+
+def _judged(answered: DataFrame, policy: DownloadPolicy) -> DataFrame:
+    """Say of each answer whether to ``retry``, which ``target`` to go on to, or its error."""
+    status, target = F.col("response.status"), F.col("target")
+    location = F.when(status.isin(*REDIRECT_STATUSES), F.nullif("response.location", F.lit("")))
+    may_redirect = F.col("n_redirects") < policy.max_redirects
+    is_passing = status.isNull() | status.isin(*RETRY_STATUSES)
+    error = (
+        F.when(target.isNotNull() & ~may_redirect, f"more than {policy.max_redirects} redirects")
+        .when(~status.between(200, 299), F.concat(F.lit("HTTP status "), status.cast("string")))
+        .otherwise(F.col("error"))
+    )
+    resolved = answered.withColumn("target", F.arrow_udf(_resolve, "string")("address", location))
+    return resolved.withColumns(
+        {
+            "error": error,
+            "target": F.when(may_redirect, target),
+            "retry": is_passing & (F.col("attempt") + 1 < policy.attempts),
+            "n_requests": F.col("n_requests") + 1,
+        }
+    )
+
+
+def _follow_ups(answered: DataFrame) -> DataFrame:
+    retry = F.col("retry")
+    return answered.where(retry | F.isnotnull("target")).select(
+        "_listed",
+        F.coalesce("target", "address").alias("address"),
+        F.when(retry, F.col("attempt") + 1).otherwise(0).alias("attempt"),
+        (F.col("n_redirects") + (~retry).cast("int")).alias("n_redirects"),
+        "n_requests",
+    )
+
+
+def _results(answered: DataFrame) -> DataFrame:
+    return answered.where(~F.col("retry") & F.isnull("target")).select(
+        "_listed",
+        F.col("address").alias("final_url"),
+        "n_requests",
+        "error",
+        _utc(F.col("started_us")),
+        "response.status",
+        "response.content_type",
+        F.when(F.isnull("error"), F.coalesce("response.body", F.lit(b""))).alias("body"),
+    )
+
+
+def _refused(pending: DataFrame, policy: DownloadPolicy) -> DataFrame:
+    return pending.select(
+        "_listed",
+        F.col("address").alias("final_url"),
+        "n_requests",
+        F.lit(f"the scheme is not one of {', '.join(policy.schemes)}").alias("error"),
+        _utc(F.unix_micros(F.current_timestamp())),
+    )

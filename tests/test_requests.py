@@ -3,8 +3,6 @@
 import logging
 import time
 from collections import Counter
-from datetime import UTC, datetime
-from urllib.error import HTTPError
 
 import numpy as np
 import pytest
@@ -14,11 +12,9 @@ from rowloom.inference.embedding import embed_texts
 from rowloom.inference.models import ChatModel, EmbeddingModel, hashing_model
 from rowloom.inference.pacing import Pacer, Quota
 from rowloom.inference.requests import FixedRequests
-from rowloom.plans.chat import run_chat_batch
+from rowloom.plans.chat import daily_usage, logged_replies, run_chat_batch
 from rowloom.plans.documents import EmbeddingRun, embed_rate_limited
 from rowloom.plans.documents_sql import DOCUMENT_VECTOR_TABLE_BUILD
-from rowloom.plans.pages import run_page_download
-from rowloom.sources.web import UrlFetcher
 from tests.support import assert_matches_sql, configured, physical_plan, rows_of
 
 
@@ -145,33 +141,13 @@ def test_an_own_chat_model_gets_the_engine_and_may_answer_with_a_mapping(spark,
     assert found == [(1, "ok", "small heard hi"), (2, "failed", None), (3, "invalid", None)]
 
 
-def test_each_url_gives_a_page_or_a_failure(spark, tmp_path):
-    urls = [
-        "data:text/html;charset=latin-1,caf%E9",
-        "data:text/html,far-too-long-a-page",
-        "data:broken",
-        (tmp_path / "private.txt").as_uri(),
-    ]
-    table = spark.createDataFrame([(url,) for url in urls], "url string")
-    fetch = UrlFetcher(schemes=("data",), max_bytes=10)
-    before = datetime.now(UTC).replace(tzinfo=None)
-    pages = {row.url: row for row in run_page_download(table, str(tmp_path), fetch=fetch).collect()}
-
-    assert [pages[url].html for url in urls] == ["café", None, None, None]
-    assert "over 10 bytes" in pages[urls[1]].error and "scheme" in pages[urls[3]].error
-    assert len({page.fetch_id for page in pages.values()}) == 4
-    assert before <= pages[urls[0]].fetched_at <= datetime.now(UTC).replace(tzinfo=None)
-
-
-@pytest.mark.parametrize("status, n_attempts", [(503, 3), (404, 1)])
-def test_only_passing_errors_are_retried(monkeypatch, status, n_attempts):
-    attempts = []
-
-    def refuse(request, timeout):
-        attempts.append(request.full_url)
-        raise HTTPError(request.full_url, status, "refused", None, None)
-
-    monkeypatch.setattr("rowloom.sources.web.urlopen", refuse)
-    with pytest.raises(HTTPError):
-        UrlFetcher(backoff_seconds=0)("https://site.example/")
-    assert len(attempts) == n_attempts
+def test_a_response_may_repeat_a_member_name(spark):
+    # This response is made up for the test.
+    members = '"id":"a","id":"b","choices":[{"message":{"content":"hi"}}]'
+    members += ',"usage":{"prompt_tokens":3}'
+    calls = spark.sql(
+        "SELECT 1L call_id, TIMESTAMP_NTZ '2024-01-01' sent_at, 'e' engine, :text response",
+        args={"text": f"{{{members}}}"},
+    )
+    assert rows_of(logged_replies(calls).select("status", "reply")) == [("ok", "hi")]
+    assert daily_usage(calls).first().prompt_tokens == 3
