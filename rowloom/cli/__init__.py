@@ -8,6 +8,8 @@ from collections.abc import Sequence
 
 from rowloom.cli import etl, inference, reports, search, streams
 from rowloom.cli.options import Commands
+from rowloom.inference.embedding import measured
+from rowloom.inference.models import EmbeddingModel
 from rowloom.session import get_session
 
 
@@ -24,4 +26,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("rowloom").setLevel(logging.INFO)
-    args.job(get_session(master=args.master), args)
+    spark, model = get_session(master=args.master), getattr(args, "model", None)
+    if isinstance(model, EmbeddingModel) and model.width is None:
+        args.model = measured(spark, model, args.quota)
+    args.job(spark, args)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import SparkSession
 
 from rowloom.cli.options import Arguments, Commands
 from rowloom.plans.deliveries import accept_ratings, load_tag_lines, merge_deliveries
+from rowloom.plans.movie_folder import load_movie_folder
 from rowloom.plans.movies import RELEASED_AFTER, run_genre_ratings_etl
 from rowloom.plans.people import run_people_etl
 from rowloom.sources.lines import read_lines, without_headers
@@ -23,6 +26,11 @@ def genre_ratings(spark: SparkSession, args: Arguments) -> None:
     run_genre_ratings_etl(spark, *inputs, args.output, after_year=args.after_year)
 
 
+def load_movies(spark: SparkSession, args: Arguments) -> None:
+    """Sort a mixed folder of film, link and rating CSVs into typed tables by their headers."""
+    load_movie_folder(read_lines(spark, args.folder), args.output)
+
+
 def load_tags(spark: SparkSession, args: Arguments) -> None:
     """Type a folder of headed tag CSVs and quarantine the lines that do not fit."""
     lines = without_headers(read_lines(spark, args.folder))
@@ -37,7 +45,7 @@ def merge_ratings(spark: SparkSession, args: Arguments) -> None:
 
 
 def compact(spark: SparkSession, args: Arguments) -> None:
-    """Rewrite a versioned table's small files and print the folders that can then be deleted."""
+    """Fold a versioned table's deltas and small folders, and print what can then be deleted."""
     table = VersionedTable(spark, args.table)
     table.compact()
     for folder in table.unused_folders():
@@ -46,11 +54,13 @@ def compact(spark: SparkSession, args: Arguments) -> None:
 
 def register(commands: Commands) -> None:
     option = commands.add(clean_people, "input", "output").add_argument
-    option("--multiline", action="store_true", help="allow line breaks inside quoted fields")
+    usage = "whether quoted fields hold line breaks (default: scan the files to find out)"
+    option("--multiline", action=argparse.BooleanOptionalAction, help=usage)
 
     option = commands.add(genre_ratings, "movies", "ratings", "links", "output").add_argument
     option("--after-year", type=int, default=RELEASED_AFTER)
 
+    commands.add(load_movies, "folder", "output")
     commands.add(load_tags, "folder", "output")
     commands.add(merge_ratings, "folder", "table", "quarantine")
     commands.add(compact, "table")

@@ -12,6 +12,7 @@ from rowloom.plans.documents import embed_documents
 from rowloom.plans.pages import run_page_download
 from rowloom.plans.question_export import QuestionExport
 from rowloom.plans.questions import CHUNK_SIZE
+from rowloom.sources.web import over_network
 
 
 def embed(spark: SparkSession, args: Arguments) -> None:
@@ -48,7 +49,7 @@ def chat(spark: SparkSession, args: Arguments) -> None:
 
 def download_pages(spark: SparkSession, args: Arguments) -> None:
     """Download the url column of a table."""
-    run_page_download(spark.read.parquet(args.urls), args.output, quota=args.quota)
+    run_page_download(spark.read.parquet(args.urls), args.output, over_network(quota=args.quota))
 
 
 def register(commands: Commands) -> None:

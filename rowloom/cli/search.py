@@ -6,10 +6,9 @@ from pyspark.sql import SparkSession
 
 from rowloom.cli.options import Arguments, Commands
 from rowloom.inference.models import HASHING_MODEL
-from rowloom.plans import vectors
+from rowloom.plans import pages, vectors
 from rowloom.plans.indexes import index_vector_folder
 from rowloom.plans.inputs import QUESTION_WIDTH
-from rowloom.plans.pages import retrieve_passages
 from rowloom.plans.search_texts import embed_searches
 from rowloom.similarity.exact import as_queries
 from rowloom.similarity.index import LEAF_SIZE, IndexStore, SearchSettings
@@ -59,10 +58,34 @@ def drop_index(spark: SparkSession, args: Arguments) -> None:
 
 def retrieve(spark: SparkSession, args: Arguments) -> None:
     """Store the passages of downloaded pages and find the nearest for (query_id, text) rows."""
-    pages, searches = spark.read.parquet(args.pages), spark.read.parquet(args.queries)
+    fetched, searches = spark.read.parquet(args.pages), spark.read.parquet(args.queries)
+    store, options = VectorStore(spark, args.store), {"model": args.model, "quota": args.quota}
+    replace_parquet(
+        pages.retrieve_passages(fetched, searches, store, args.name, **options), args.output
+    )
+
+
+def add_pages(spark: SparkSession, args: Arguments) -> None:
+    """Add the passages of downloaded pages to a named table, creating it if need be."""
+    store, options = VectorStore(spark, args.store), {"model": args.model, "quota": args.quota}
+    if not store.table(args.name).exists():
+        pages.create_page_table(store, args.name, **options)
+    pages.add_pages(spark.read.parquet(args.pages), store, args.name, **options)
+
+
+def ask(spark: SparkSession, args: Arguments) -> None:
+    """Find a named table's nearest records for (query_id, text) rows."""
+    store, options = VectorStore(spark, args.store), {"model": args.model, "quota": args.quota}
+    searches = spark.read.parquet(args.queries)
+    replace_parquet(
+        pages.ask_table(searches, store, args.name, key=args.key, **options), args.output
+    )
+
+
+def switch_model(spark: SparkSession, args: Arguments) -> None:
+    """Embed a named table's texts with another model, and print its new width."""
     store = VectorStore(spark, args.store)
-    found = retrieve_passages(pages, searches, store, args.name, model=args.model, quota=args.quota)
-    replace_parquet(found, args.output)
+    print(vectors.switch_model(store, args.name, args.model, args.quota).width)
 
 
 def register(commands: Commands) -> None:
@@ -82,3 +105,7 @@ def register(commands: Commands) -> None:
     commands.add(list_indexes, "store")
     commands.add(drop_index, "store", "name")
     commands.add(retrieve, "pages", "queries", "store", "name", "output", model=HASHING_MODEL)
+    commands.add(add_pages, "pages", "store", "name", model=HASHING_MODEL)
+    command = commands.add(ask, "store", "name", "queries", "output", model=HASHING_MODEL)
+    command.add_argument("--key", default="id", help="the table's unique column")
+    commands.add(switch_model, "store", "name", model=vectors.SUCCESSOR_MODEL)

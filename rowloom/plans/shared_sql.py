@@ -14,7 +14,7 @@ def as_int(text: str) -> str:
     return f"TRY_CAST({digits} AS INTEGER)"
 
 
-def usable(vector: str, width: int) -> str:
+def usable(vector: str, width: int | str) -> str:
     finite = f"list_filter({vector}, lambda x: isfinite(x))"
     return f"coalesce(len({vector}) = {width} AND len({finite}) = {width}, false)"
 
@@ -46,7 +46,7 @@ def ranked(scored: str, order: str, k: int) -> str:
     """
 
 
-def embedded(source: str, precision: str = "FLOAT") -> str:
+def embedded(source: str, precision: str = "FLOAT", width: int = 768) -> str:
     """The rows of a query with a ``text`` column, and that text's hashed ``vector``."""
     return f"""
         WITH to_embed AS MATERIALIZED ({source}),
@@ -56,14 +56,15 @@ def embedded(source: str, precision: str = "FLOAT") -> str:
             FROM (SELECT DISTINCT text FROM to_embed)
         ),
         counts AS (
-            SELECT text_key, ('0x' || md5(token)[:8])::BIGINT % 768 AS component, count(*) AS n
+            SELECT text_key, ('0x' || md5(token)[:8])::BIGINT % {width} AS component,
+                   count(*) AS n
             FROM tokens GROUP BY ALL
         ),
         vectors AS (
             SELECT text_key,
                    list((coalesce(n, 0) / norm)::{precision} ORDER BY component) AS vector
             FROM (
-                SELECT text_key, sqrt(sum(n * n)) AS norm, unnest(range(768)) AS component
+                SELECT text_key, sqrt(sum(n * n)) AS norm, unnest(range({width})) AS component
                 FROM counts GROUP BY text_key
             ) LEFT JOIN counts USING (text_key, component)
             GROUP BY text_key

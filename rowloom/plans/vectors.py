@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,11 +11,22 @@ from pyspark.sql import functions as F
 from rowloom.functions.numeric import population_std
 from rowloom.functions.times import quarter_start, time_literal
 from rowloom.functions.vectors import is_damaged, is_usable, is_zero
+from rowloom.inference.embedding import embed_texts, successful
+from rowloom.inference.models import EmbeddingModel, hashing_model
+from rowloom.inference.pacing import Quota
+from rowloom.operators.documents import PASSAGES_PER_REQUEST
+from rowloom.operators.merging import MergeRule
 from rowloom.plans.inputs import PASSAGE_WIDTH, passage_corpus, question_vector_lines
-from rowloom.sources.lines import is_ok, store_with_quarantine
-from rowloom.sources.scratch import materialize, scratch_path
-from rowloom.sources.tables import load_table
-from rowloom.sources.vector_lines import read_vector_folder, without_superseded, write_vector_folder
+from rowloom.sources.lines import OK, is_ok, store_with_quarantine
+from rowloom.sources.quarantine import set_aside
+from rowloom.sources.scratch import materialize, scratch_path, scratch_scope
+from rowloom.sources.tables import load_table, spread_over_cores
+from rowloom.sources.vector_lines import (
+    OUT_OF_RANGE,
+    read_vector_folder,
+    without_superseded,
+    write_vector_folder,
+)
 from rowloom.sources.vector_store import VectorStore, VectorTable
 
 log = logging.getLogger(__name__)
@@ -23,11 +35,17 @@ log = logging.getLogger(__name__)
 CUTOVER = "2024-07-01"
 # Of the records with one id, the highest in these columns is the current one.
 RECENCY = ("written_at", "record_id")
+_NEWEST_PER_ID = MergeRule(["id"], RECENCY, {"first_written_at": "min"})
+# A stand-in for a successor model, which does not say how wide its vectors are.
+SUCCESSOR_MODEL = replace(hashing_model(384), width=None)
 
 
 def mark_superseded(checked: DataFrame) -> DataFrame:
-    """Give the status 'superseded' to valid lines that a later valid line of their id replaces."""
-    place = ["file_name", "line_no"]
+    """Give the status 'superseded' to valid lines that a later valid line of their id replaces.
+
+    A finite number is valid here however large; only a load needs it to fit 32 bits.
+    """
+    place, checked = ["file_name", "line_no"], checked.replace(OUT_OF_RANGE, OK, "status")
     stored = materialize(checked.select(*place, "status", "id", "width"), "line-statuses")
     last = stored.where(is_ok()).groupBy("id").agg(F.max(F.struct(*place)).alias("last"))
     # Joining on the line's place, not its id, keeps an id that is sent very often from skewing.
@@ -42,9 +60,11 @@ def load_vectors(checked: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]
     return store_with_quarantine(without_superseded(checked), folder, columns)
 
 
-def export_vectors(records: DataFrame, key: str, width: int, folder: str) -> int:
-    """Write the usable vectors as JSON lines and return how many records were left out."""
-    judged = records.select(key, "vector", is_usable(F.col("vector"), width).alias("usable"))
+def export_vectors(records: DataFrame, key: str, width: int | None, folder: str) -> int:
+    """Write the finite vectors, of one ``width`` if given, and return how many were left out."""
+    vector = F.col("vector")
+    usable = vector.isNotNull() & ~is_damaged(vector) if width is None else is_usable(vector, width)
+    judged = records.select(key, "vector", usable.alias("usable"))
     left_out = Observation()
     observed = judged.observe(left_out, F.count_if(~F.col("usable")).alias("n"))
     write_vector_folder(observed.where("usable"), folder, key)
@@ -97,19 +117,40 @@ def _as_versions(passages: DataFrame) -> DataFrame:
     return passages.select("id", "record_id", "text", "vector", "written_at", created)
 
 
-def _newest_per_id(versions: DataFrame) -> DataFrame:
-    newest = F.max(F.struct(*RECENCY, "text", "vector")).alias("newest")
-    created = F.min("first_written_at").alias("first_written_at")
-    return versions.groupBy("id").agg(newest, created).select("id", "newest.*", "first_written_at")
-
-
 def upsert_passages(passages: DataFrame, store: VectorStore, name: str, width: int) -> VectorTable:
     """Merge records into a table, created if need be, so that each id has its newest vector."""
     table = store.open_or_begin(name, width)
-    table.merge(_as_versions(passages), ["id"], _newest_per_id)
+    table.merge(_as_versions(passages), _NEWEST_PER_ID)
     return table
 
 
+def switch_model(
+    store: VectorStore, name: str, model: EmbeddingModel, quota: Quota | None = None
+) -> VectorTable:
+    """Embed a table's stored texts with a new model, and replace the table by the result.
+
+    The width of the model's first vector becomes the table's ``width``, and the earlier one its
+    ``previous_width``. Every record stays. Those of failed requests, and those that get a vector of
+    yet another width, have none and are also ``set_aside`` with their error. Until the new version
+    is complete, readers see the old one.
+    """
+    old = store.open(name)
+    texts, width = old.read().drop("vector"), F.array_size("vector")
+    with scratch_scope(store.spark):
+        options = {"model": replace(model, width=None), "requests": PASSAGES_PER_REQUEST}
+        embedded = materialize(embed_texts(spread_over_cores(texts), quota=quota, **options))
+        new_width = successful(embedded).agg(F.min_by(width, "started_us")).first()[0]
+        log.info("Switching %r from width %s to width %s", name, old.width, new_width)
+        error = F.coalesce("error", F.when(width != F.lit(new_width), "wrong_width"))
+        failed = embedded.select(*texts.columns, error.alias("error")).dropna(subset="error")
+        set_aside(failed, "failed-records")
+        records = embedded.select(
+            *texts.columns, F.when(error.isNull(), F.col("vector")).alias("vector")
+        )
+        old.table.overwrite(records, width=new_width, previous_width=old.width)
+    return store.open(name)
+
+
 def count_widths(vectors: DataFrame) -> DataFrame:
     """The widths in ``(table_name, vector)`` rows, with counts of damaged and all-zero vectors.
 
@@ -175,6 +216,18 @@ def vector_table_upsert(spark: SparkSession, data_dir: str, cutover: str = CUTOV
     return merged.withColumn("outcome", outcome.otherwise("inserted")).drop("first_written_at")
 
 
+def vector_table_model_switch(
+    spark: SparkSession, data_dir: str, model: EmbeddingModel = SUCCESSOR_MODEL
+) -> DataFrame:
+    """Store the passages as a vector table, move it to a new model, and reopen it."""
+    root = scratch_path(spark, "vector-store")
+    records = load_table(spark, data_dir, "passages").select("record_id", "id", "text", "vector")
+    VectorStore(spark, root).create("passages", records, PASSAGE_WIDTH)
+    switched = switch_model(VectorStore(spark, root), "passages", model)
+    widths = {"old_width": switched.table.properties["previous_width"], "new_width": switched.width}
+    return switched.read().withColumns({name: F.lit(n).cast("int") for name, n in widths.items()})
+
+
 def vector_width_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The widths that occur in each vector table, and how many vectors are damaged or all zero."""
     passages, embeddings = (

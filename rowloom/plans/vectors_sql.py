@@ -1,6 +1,6 @@
 """The results of ``vectors`` in DuckDB SQL."""
 
-from rowloom.plans.shared_sql import json_object, json_string, usable
+from rowloom.plans.shared_sql import embedded, json_object, json_string, usable
 
 USABLE_PASSAGES = f"SELECT * FROM passages WHERE {usable('vector', 64)}"
 
@@ -12,10 +12,11 @@ _CHECKED_LINES = f"""
                 WHEN id IS NULL THEN 'no_id'
                 WHEN components IS NULL THEN 'no_embedding'
                 WHEN len(components) <> 768 THEN 'wrong_width'
-                WHEN len(list_filter(components, lambda c: isfinite(TRY_CAST(c AS FLOAT)) AND
+                WHEN len(list_filter(components, lambda c: isfinite(TRY_CAST(c AS DOUBLE)) AND
                     regexp_full_match(c, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
                 )) < 768 THEN 'bad_component'
-                ELSE 'ok' END AS verdict
+                ELSE 'ok' END AS verdict,
+           {usable("embedding", 768)} AS fits_floats
     FROM (
         SELECT *, nullif({json_string("record", "$.id")}, '') AS id,
                if(id IS NOT NULL AND json_type(record, '$.embedding') = 'ARRAY',
@@ -24,7 +25,7 @@ _CHECKED_LINES = f"""
     )
 """
 
-VALID_LINES = f"SELECT * FROM ({_CHECKED_LINES}) WHERE verdict = 'ok'"
+VALID_LINES = f"SELECT * FROM ({_CHECKED_LINES}) WHERE verdict = 'ok' AND fits_floats"
 
 LATEST_LINES = f"""
     SELECT id, embedding, file_name, line_no, count(*) OVER (PARTITION BY id) AS n_lines
@@ -100,3 +101,8 @@ VECTOR_COMPONENT_STATS = f"""
     )
     GROUP BY component
 """
+
+VECTOR_TABLE_MODEL_SWITCH = f"""
+    SELECT *, 64 AS old_width, (max(len(vector)) OVER ())::INTEGER AS new_width
+    FROM ({embedded(f"SELECT record_id, id, text FROM ({USABLE_PASSAGES})", width=384)})
+"""

@@ -68,19 +68,24 @@ def embed_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     last_message = F.try_element_at("messages", F.lit(-1)).content.alias("text")
     calls = load_table(spark, data_dir, "chat_calls")
     searches = calls.select(F.col("call_id").alias("query_id"), last_message).distinct()
-    return embedding.successful(embedding.embed_texts(searches)).select("query_id", "vector")
+    return embedding.keep_successful(
+        embedding.embed_texts(searches), ["query_id"], "failed-queries"
+    )
 
 
 def vector_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chunk and embed all documents into a named vector table."""
     chunks = embedding.embed_texts(chunk_text(spark, data_dir), requests=PASSAGES_PER_REQUEST)
-    records = chunks.select(F.concat_ws(":", "doc_id", "chunk_no").alias("id"), "text", "vector")
+    key = F.concat_ws(":", "doc_id", "chunk_no").alias("id")
+    records = chunks.select(key, "text", "vector", F.col("error").alias("reason"))
     store = VectorStore(spark, scratch_path(spark, "vector-store"))
-    return store.create("documents", records, HASHING_MODEL.width).read()
+    table = store.create("documents", records, HASHING_MODEL.width)
+    table.report_rejected()
+    return table.read()
 
 
-def vector_jsonl_sink(spark: SparkSession, data_dir: str, width: int = 64) -> DataFrame:
-    """Write the ready-made embeddings as JSON lines and read them back."""
+def vector_jsonl_sink(spark: SparkSession, data_dir: str, width: int | None = None) -> DataFrame:
+    """Write the finite embeddings, of any or of one width, as JSON lines and read them back."""
     stored = load_table(spark, data_dir, "embeddings").withColumnRenamed("embedding", "vector")
     folder = scratch_path(spark, "embedding-lines")
     export_vectors(stored, "vec_id", width, folder)

@@ -33,7 +33,8 @@ EMBED_QUERIES = f"""
 VECTOR_TABLE_BUILD = embedded(f"SELECT doc_id || ':' || chunk_no AS id, text FROM ({CHUNK_TEXT})")
 
 VECTOR_JSONL_SINK = f"""
-    SELECT vec_id::VARCHAR AS id, embedding FROM embeddings WHERE {usable("embedding", 64)}
+    SELECT vec_id::VARCHAR AS id, embedding FROM embeddings
+    WHERE {usable("embedding", "len(embedding)")}
 """
 
 PROBE_SIMILARITY_SCORES = f"""
