@@ -91,7 +91,9 @@ class Codec:
     def encode(self, text: str) -> np.ndarray:
         if self._words is None:
             return np.frombuffer(self._encode_whole(text), TOKEN_ID)
-        return np.frombuffer(b"".join(map(self._words.__getitem__, text.encode().split())), TOKEN_ID)
+        return np.frombuffer(
+            b"".join(map(self._words.__getitem__, text.encode().split())), TOKEN_ID
+        )
 
     def decode(self, encoded: Sequence[np.ndarray]) -> pa.Array:
         """The texts, special tokens included."""
@@ -108,7 +110,9 @@ class Codec:
         if len(leaves) == 1:
             return leaves[0]
         middle = len(leaves) // 2
-        (left, left_ids), (right, right_ids) = map(self.concatenate, (leaves[:middle], leaves[middle:]))
+        (left, left_ids), (right, right_ids) = map(
+            self.concatenate, (leaves[:middle], leaves[middle:])
+        )
         reach = self._first_reach
         while (ids := self._mend(left, left_ids, right, right_ids, reach)) is None:
             reach *= 2
@@ -181,7 +185,8 @@ def encode_texts(
     ``decode_texts``. Only texts longer than ``leaf_chars`` are shuffled.
 
     A null or empty text has no tokens and decodes to an empty text. There is one result for every
-    row, also if ids are null or rows repeat, and none for an empty table. Other columns are ignored.
+    row, also if ids are null or rows repeat, and none for an empty table. Other columns are
+    ignored.
     """
     codec = _ship_codec(docs.sparkSession, tokenizer_file)
     texts = docs.select(F.col(id_col).alias("id"), or_empty(text_col).alias("text"))

@@ -130,10 +130,14 @@ def fit_language_model(
         )
         table = found.toArrow().sort_by("lang")
     centroids = to_matrix(table["centroid"].combine_chunks(), np.float32).T.copy()
-    return LanguageModel(table["lang"].to_pylist(), centroids, table["max_distance"].to_numpy(), idf)
+    return LanguageModel(
+        table["lang"].to_pylist(), centroids, table["max_distance"].to_numpy(), idf
+    )
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, *, text_col: str = "text") -> DataFrame:
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, *, text_col: str = "text"
+) -> DataFrame:
     """Add ``nearest_lang``, its cosine ``score``, ``rejected`` and the resulting ``lang_pred``.
 
     ``lang_pred`` is the nearest language, or ``und`` if the text is rejected as too far from it.
@@ -224,7 +228,9 @@ def _cluster_language(rows: pa.Table, idf: np.ndarray, training: Training) -> pa
         if np.array_equal(before, clusters):
             break
     used = np.unique(clusters)
-    lowest = [np.percentile(cosines[one, clusters == one], training.outlier_percent) for one in used]
+    lowest = [
+        np.percentile(cosines[one, clusters == one], training.outlier_percent) for one in used
+    ]
     return pa.table(
         {
             "lang": pa.repeat(rows["lang"][0], len(used)),

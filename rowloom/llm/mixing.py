@@ -78,7 +78,7 @@ class Mixer:
         self.total_size = self.sources.agg(F.sum("source_size")).first()[0] or 0
 
     def plan(self, weights: DataFrame, budgets: Sequence[float], max_repeats: float) -> list[Mix]:
-        """One mix for each budget, shared out by the ``weight`` that each source has in ``weights``.
+        """One mix for each budget, shared out by each source's ``weight`` in ``weights``.
 
         A target stops at ``max_repeats`` times its source's size, and the excess goes to the other
         sources by weight. A source without a positive weight gets nothing.
@@ -143,7 +143,9 @@ def _thresholds(draws: DataFrame, targets: DataFrame) -> DataFrame:
     is_nearer_with_it = 2 * F.col("rest") > F.col("size")
     found = boundaries.select(*mix, (F.col("lowest") + is_nearer_with_it.cast("int")).alias("edge"))
     threshold = F.coalesce("edge", F.lit(0)).alias("threshold")
-    return targets.join(found, mix, "left").select(*mix, "source_size", "target", "epochs", threshold)
+    return targets.join(found, mix, "left").select(
+        *mix, "source_size", "target", "epochs", threshold
+    )
 
 
 def _narrowed(boundaries: DataFrame, draws: DataFrame) -> DataFrame:

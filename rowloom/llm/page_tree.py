@@ -29,7 +29,7 @@ _RAW_ENDS = {
     tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>?|\Z", re.IGNORECASE)
     for tag in ("script", "style", "title", "textarea", "iframe", "noscript", "noframes")
 }
-# For tags whose end may be left out: the siblings that they close, and the parents that shield them.
+# For tags whose end may be left out: the siblings they close, and the parents that shield those.
 _IMPLIED_ENDS = {
     "li": (("li",), ("ul", "ol", "menu")),
     "dt": (("dt", "dd"), ("dl",)),

@@ -80,7 +80,9 @@ def failed_rule(line: Column, rules: QualityRules = QualityRules()) -> Column:
         F.regexp_count(line, F.lit(_MENU_SEPARATOR)).cast("bigint"),
         lambda n: (n >= 2) & (length <= rules.max_menu_entry_chars * (n + 1)),
     )
-    is_label = line.rlike(rf"(?i)\A[\s\p{{Punct}}]*+(?:{'|'.join(_MENU_LABELS)})[\s\p{{Punct}}]*+\z")
+    is_label = line.rlike(
+        rf"(?i)\A[\s\p{{Punct}}]*+(?:{'|'.join(_MENU_LABELS)})[\s\p{{Punct}}]*+\z"
+    )
     has_phrase = line.rlike(rf"(?i)\b(?:{'|'.join(_BOILERPLATE_PHRASES)})\b")
     noise = length - F.length(F.regexp_replace(line, _NOISE, ""))
     is_unfinished = F.lit(rules.require_sentence_end) & ~line.rlike(_SENTENCE_END)

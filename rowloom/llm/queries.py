@@ -111,7 +111,8 @@ def tokenize_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> Dat
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give digests of both results."""
-    return tokenize_documents(load_table(spark, data_dir, "documents", spread=True)).drop("token_ids")
+    docs = load_table(spark, data_dir, "documents", spread=True)
+    return tokenize_documents(docs).drop("token_ids")
 
 
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,9 @@ def with_shingles(texts: DataFrame, n_words: int, hash_share: float = 1.0) -> Da
             yield (
                 rows.append_column("fingerprint", pa.array(map(xxhash.xxh3_128_digest, sets)))
                 .append_column("size", pa.array(map(len, sets)))
-                .append_column("shingles", pa.ListArray.from_arrays(offsets, np.concatenate(listed)))
+                .append_column(
+                    "shingles", pa.ListArray.from_arrays(offsets, np.concatenate(listed))
+                )
                 .drop_columns("text")
             )
 

@@ -76,8 +76,8 @@ def learn_templates(
     """
 
     def steps() -> DataFrame:
-        hosted = pages.select(host_of(url_col).alias("host"), F.col(html_col).alias("html")).dropna()
-        hashed = hosted.mapInArrow(_hash_subtrees, "host string, subtrees array<bigint>")
+        hosted = pages.select(host_of(url_col).alias("host"), F.col(html_col).alias("html"))
+        hashed = hosted.dropna().mapInArrow(_hash_subtrees, "host string, subtrees array<bigint>")
         distinct = materialize(hashed.where(F.size("subtrees") > 0).distinct(), "subtrees")
         counts = distinct.select("host", F.explode("subtrees").alias("subtree"))
         counts = counts.groupBy("host", "subtree").count()
@@ -108,7 +108,7 @@ def extract_main_text(
 ) -> DataFrame:
     """Add each page's main ``text``: its blocks in order, one per line, with single spaces.
 
-    ``templates`` is a stored result of ``learn_templates``, by default that of the pages themselves.
+    ``templates`` is a stored result of ``learn_templates``, by default that of these pages.
     It is broadcast if it is measured to fit, and joined with salt on the large hosts otherwise.
 
     Null or empty html gives an empty text, and a page of any length is read whole. A page without
@@ -154,7 +154,7 @@ def main_text(tree: PageTree, template: Iterable[int], article_template: Iterabl
 
 
 def _is_republished(tree: PageTree, article: Sequence[bool], own: Sequence[bool]) -> bool:
-    """An article that recurs with all its headings and most of its text is a copy, not a template."""
+    """An article whose headings and main text all recur is a copy, not a template."""
     if any(own[element.start] for element in tree.elements if element.tag in _HEADINGS):
         return False
     n_all, n_own = (sum(map(len, filter(None, compress(tree.runs, r)))) for r in (article, own))
@@ -216,7 +216,9 @@ def _furniture(tree: PageTree, roles: Sequence[str | None]) -> bytearray:
     return bytearray(a or (b and not c) for a, b, c in zip(covered, in_header, in_heading))
 
 
-def _article(tree: PageTree, roles: Sequence[str | None], furniture: bytearray) -> list[bool] | None:
+def _article(
+    tree: PageTree, roles: Sequence[str | None], furniture: bytearray
+) -> list[bool] | None:
     """The runs of the page's articles, or else of its main element, if either has any text."""
     for wanted in ("article", "main"):
         marked = _covered(tree, [e for e, role in zip(tree.elements, roles) if role == wanted])
