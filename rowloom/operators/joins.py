@@ -68,13 +68,24 @@ def join_dimension(
     return join_stored(facts, materialize(dimension, "dimension"), key, how)
 
 
-def join_stored(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """``join_dimension`` for a dimension that is already stored, and so is cheap to read twice."""
+def join_stored(
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    how: str = "inner",
+    *,
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
+    """``join_dimension`` for a dimension that is already stored, and so is cheap to read twice.
+
+    Hot keys are counted in ``keys_from``, if a table with the facts' keys is cheaper to scan.
+    """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the replicated dimension rows")
     if _fits_in_memory(dimension):
         return facts.join(F.broadcast(dimension), key, how)
-    hot_keys = find_hot_keys(facts.groupBy(key).count(), facts.count())
+    counted = keys_from or facts
+    hot_keys = find_hot_keys(counted.groupBy(key).count(), counted.count())
     if not hot_keys:
         return facts.join(dimension, key, how)
     n_salts = salts_per_key(key, hot_keys)
