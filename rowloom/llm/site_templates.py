@@ -8,39 +8,19 @@ two pages; so what is left is then also stripped of elements whose markup names
 
 from __future__ import annotations
 
-import re
-from bisect import bisect_left
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import compress
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowloom.llm.columns import unpack_row, whole_row
-from rowloom.llm.page_tree import BREAK, Element, PageTree
+from rowloom.llm.page_content import main_text
+from rowloom.llm.page_tree import PageTree
 from rowloom.operators.joins import join_dimension, join_stored
 from rowloom.sources.scratch import materialize, materialize_steps
 
-_FURNITURE_TAGS = frozenset(
-    "aside button dialog footer form header menu nav search select svg template".split()
-)
-# Words by which a class, an id or an ARIA role marks something other than the article.
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb "
-    "breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog footer "
-    "header masthead menu menubar modal nav navbar navigation newsletter notice pager pagination "
-    "popup promo related replies share sharing sidebar social sponsor sponsored subscribe toolbar "
-    "topbar widget".split()
-)
-# In class names such as has-sidebar, these words show that a layout or a subject is described.
-_DESCRIBING_WORDS = frozenset("category has no tag with without".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-
 
 @dataclass(frozen=True)
 class Recurrence:
@@ -51,7 +31,7 @@ class Recurrence:
 
     min_pages: int = 3
     min_share: float = 0.5
-    min_pages_in_article: int = 8
+    min_pages_in_article: int = 4
     min_share_in_article: float = 0.8
 
 
@@ -137,106 +117,3 @@ def _hash_subtrees(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         hashes = [sorted({element.subtree_hash for element in tree.elements}) for tree in trees]
         subtrees = pa.array(hashes, pa.list_(pa.int64()))
         yield pa.record_batch({"host": batch["host"], "subtrees": subtrees})
-
-
-def main_text(tree: PageTree, template: Iterable[int], article_template: Iterable[int]) -> str:
-    """One page without its site's template and its furniture; only its article if it marks one."""
-    roles = [_role(element) for element in tree.elements]
-    furniture = _furniture(tree, roles)
-    article = _article(tree, roles, furniture)
-    recurring = set(article_template if article else template)
-    in_template = _covered(tree, [e for e in tree.elements if e.subtree_hash in recurring])
-    if not article:
-        links = _covered(tree, [element for element in tree.elements if element.tag == "a"])
-        return _join_blocks(tree, [not (a or b) for a, b in zip(in_template, furniture)], links)
-    own = [inside and not common for inside, common in zip(article, in_template)]
-    return _join_blocks(tree, article if _is_republished(tree, article, own) else own)
-
-
-def _is_republished(tree: PageTree, article: Sequence[bool], own: Sequence[bool]) -> bool:
-    """An article whose headings and main text all recur is a copy, not a template."""
-    if any(own[element.start] for element in tree.elements if element.tag in _HEADINGS):
-        return False
-    n_all, n_own = (sum(map(len, filter(None, compress(tree.runs, r)))) for r in (article, own))
-    return 2 * n_own < n_all
-
-
-def _role(element: Element) -> str | None:
-    """``article``, ``main``, ``header`` or ``furniture``, if the element's markup says so."""
-    tag, attributes, words = element.tag, {}, set()
-    if element.attributes and tag not in ("html", "body", "main"):
-        for name, *values in _ATTRIBUTE.findall(element.attributes):
-            attributes.setdefault(name.lower(), "".join(values))
-        if "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style", "")):
-            return "furniture"
-        # The id of a heading is usually made from its text.
-        for source in ("class", "role") if tag in _HEADINGS else ("class", "role", "id"):
-            for name in attributes.get(source, "").split():
-                parts = [part.lower() for part in _NAME_WORD.findall(name)]
-                if _DESCRIBING_WORDS.isdisjoint(parts[:-1]):
-                    words.update(_FURNITURE_WORDS.intersection(parts))
-    if tag in _FURNITURE_TAGS:
-        words.add(tag)
-    if words:
-        return "header" if words == {"header"} else "furniture"
-    marked = tag if tag in ("article", "main") else attributes.get("role")
-    return marked if marked in ("article", "main") else None
-
-
-def _covered(tree: PageTree, elements: Sequence[Element]) -> bytearray:
-    """For each run, whether it lies in one of the elements, which are listed children first."""
-    covered = bytearray(len(tree.runs))
-    for element in reversed(elements):
-        if not covered[element.start]:
-            covered[element.start : element.end] = b"\1" * (element.end - element.start)
-    return covered
-
-
-def _holds(element: Element, starts: Sequence[int]) -> bool:
-    return bisect_left(starts, element.start) < bisect_left(starts, element.end)
-
-
-def _furniture(tree: PageTree, roles: Sequence[str | None]) -> bytearray:
-    """The runs in furniture, except for wrappers around the article and for its own headline."""
-    headlines = sorted(element.start for element in tree.elements if element.tag == "h1")
-    in_article = _covered(tree, [e for e, role in zip(tree.elements, roles) if role == "article"])
-    furniture, article_headers, last_landmark = [], [], -1
-    for element, role in zip(tree.elements, roles):
-        if role == "main" or role == "article" and _holds(element, headlines):
-            last_landmark = element.start
-        elif role == "header" and in_article[element.start]:
-            article_headers.append(element)
-        elif role in ("header", "furniture") and last_landmark < element.start:
-            furniture.append(element)
-    covered = _covered(tree, furniture)
-    if not article_headers:
-        return covered
-    in_header = _covered(tree, article_headers)
-    in_heading = _covered(tree, [element for element in tree.elements if element.tag in _HEADINGS])
-    return bytearray(a or (b and not c) for a, b, c in zip(covered, in_header, in_heading))
-
-
-def _article(
-    tree: PageTree, roles: Sequence[str | None], furniture: bytearray
-) -> list[bool] | None:
-    """The runs of the page's articles, or else of its main element, if either has any text."""
-    for wanted in ("article", "main"):
-        marked = _covered(tree, [e for e, role in zip(tree.elements, roles) if role == wanted])
-        runs = [bool(inside and not other) for inside, other in zip(marked, furniture)]
-        if any(inside and run and not run.isspace() for inside, run in zip(runs, tree.runs)):
-            return runs
-    return None
-
-
-def _join_blocks(tree: PageTree, wanted: Sequence[bool], links: bytearray | None = None) -> str:
-    """The wanted runs as lines. Given ``links``, blocks with no word outside them are menus."""
-    lines, block, is_prose = [], [], False
-    for position, run in enumerate([*tree.runs, BREAK]):
-        if run is BREAK:
-            if block and (is_prose or not any(links[at] for at in block)):
-                lines.append(" ".join("".join([tree.runs[at] for at in block]).split()))
-            block, is_prose = [], False
-        elif wanted[position]:
-            block.append(position)
-            is_prose = is_prose or not links or not links[position] and any(map(str.isalnum, run))
-    return "\n".join(filter(None, lines))

@@ -6,9 +6,10 @@ import time
 
 import pytest
 
+from rowloom.llm.page_content import main_text
 from rowloom.llm.page_tree import PageTree
 from rowloom.llm.queries import page_main_text
-from rowloom.llm.site_templates import extract_main_text, host_of, learn_templates, main_text
+from rowloom.llm.site_templates import extract_main_text, host_of, learn_templates
 from rowloom.sources.tables import load_table
 from tests.llm.support import assert_clashes_survive, prose, table, with_clashes
 from tests.support import rows_of
@@ -82,8 +83,14 @@ def test_learned_templates_clean_later_pages(spark):
         ("out<div role=main>m<section class=comments><article>c</article></section></div>", "m"),
         ("<article><header><h1>t</h1>by me</header><h2 id=cookies>u</h2><footer>f", "t\nu"),
         ("<form><div class=sidebar-left><article><h1>t</h1>a</article><nav>n</nav></form>", "t\na"),
+        ("<header><h1>s</h1></header><form><h1>t</h1>story<nav>n</nav></form>", "t\nstory"),
         ("<div class='post has-sidebar tag-social'>a</div>", "a"),
         ("<div><a>One</a> | <a>Two</a></div><p>see <a>this</a>", "see this"),
+        (
+            "<div><h2>Comments on art</h2>a</div><div> <h3>2 Comments</h3><p>b</div>",
+            "Comments on art\na",
+        ),
+        ("<div><p>a<h2>Comments</h2><p>b</div>", "a\nComments\nb"),
         ("<article><p><a>a link alone</a></article>", "a link alone"),
         ("<ul><li class=ad>x<ul><li>y</ul><li>a</ul><table><td class=ad>z<td>b</table>", "a\nb"),
         ("<b><p>a</b> b</p></div>1 < 2<svg/> c<a href='never closed", "a b\n1 < 2 c"),
