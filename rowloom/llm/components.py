@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not edges.where("moved").isEmpty():
         smallest = materialize(edges.groupBy("node").agg(F.min("root").alias("own")), "smallest")
         known = join_stored(edges, smallest, "node")
-        known = join_stored(known, smallest.toDF("root", "onward"), "root", "left")
+        known = join_stored(known, smallest.toDF("root", "onward"), "root", "left", keys_from=edges)
         is_own = F.col("root") == F.col("own")
         start = F.when(is_own, F.col("node")).otherwise(F.col("own"))
         moved = ~is_own | F.col("onward").isNotNull()
