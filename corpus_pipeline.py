@@ -79,12 +79,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents`` and return the stored tokens."""
     docs = load_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize_steps(spark, partial(stage, spark, spread_over_cores(docs), sf_dir), name)
+        docs = materialize_steps(
+            spark, partial(stage, spark, spread_over_cores(docs), sf_dir), name
+        )
     return docs
 
 
 def main() -> None:
-    parser = argparse.ArgumentParser(description="Turn raw documents into a tokenized training mix.")
+    parser = argparse.ArgumentParser(
+        description="Turn raw documents into a tokenized training mix."
+    )
     parser.add_argument("tables", help="the folder that holds documents.parquet")
     parser.add_argument("output", help="a new folder for the tokens")
     arguments = parser.parse_args()
