@@ -60,9 +60,8 @@ def retrieve(spark: SparkSession, args: Arguments) -> None:
     """Store the passages of downloaded pages and find the nearest for (query_id, text) rows."""
     fetched, searches = spark.read.parquet(args.pages), spark.read.parquet(args.queries)
     store, options = VectorStore(spark, args.store), {"model": args.model, "quota": args.quota}
-    replace_parquet(
-        pages.retrieve_passages(fetched, searches, store, args.name, **options), args.output
-    )
+    found = pages.retrieve_passages(fetched, searches, store, args.name, **options)
+    replace_parquet(found, args.output)
 
 
 def add_pages(spark: SparkSession, args: Arguments) -> None:
@@ -77,9 +76,8 @@ def ask(spark: SparkSession, args: Arguments) -> None:
     """Find a named table's nearest records for (query_id, text) rows."""
     store, options = VectorStore(spark, args.store), {"model": args.model, "quota": args.quota}
     searches = spark.read.parquet(args.queries)
-    replace_parquet(
-        pages.ask_table(searches, store, args.name, key=args.key, **options), args.output
-    )
+    found = pages.ask_table(searches, store, args.name, key=args.key, **options)
+    replace_parquet(found, args.output)
 
 
 def switch_model(spark: SparkSession, args: Arguments) -> None:

@@ -51,10 +51,8 @@ def leading_rows(frame: DataFrame, order: Order, start: int, stop: int) -> DataF
     Each task keeps its first ``stop`` rows and one task merges those, so this suits the first pages
     of a table. For deep ones, store one ``number_rows`` and read ranges of it.
     """
-    first = frame.orderBy(*order).limit(stop)
-    numbered = first.withColumn(
-        "ordinal", F.row_number().over(Window.orderBy(*order)).cast("bigint") - 1
-    )
+    ordinal = F.row_number().over(Window.orderBy(*order)).cast("bigint") - 1
+    numbered = frame.orderBy(*order).limit(stop).withColumn("ordinal", ordinal)
     return numbered.where(F.col("ordinal") >= start)
 
 

@@ -56,9 +56,8 @@ def load_movie_folder(lines: DataFrame, output: str) -> MovieFolder:
     with scratch_scope(spark):
         files = materialize(_describe_files(lines), "headers")
         known = files.where("kind IS NOT NULL").drop("header")
-        typed = materialize(
-            _typed(join_stored(without_headers(lines), known, "file_name")), "typed"
-        )
+        bound = join_stored(without_headers(lines), known, "file_name")
+        typed = materialize(_typed(bound), "typed")
         accepted = typed.where("reason IS NULL")
         tables = [
             accepted.where(F.col("kind") == kind).select(*columns.values(), *_PLACE)
@@ -95,9 +94,8 @@ def _typed(lines: DataFrame) -> DataFrame:
     """Bind the fields by their file's ``names``. Only a line with a ``reason`` keeps its text."""
 
     def value(name: str, column: str) -> Column:
-        text = F.nullif(
-            F.get("fields", (F.array_position("names", name) - 1).cast("int")), F.lit("")
-        )
+        position = (F.array_position("names", name) - 1).cast("int")
+        text = F.nullif(F.get("fields", position), F.lit(""))
         if column not in _NUMBERS:
             return text
         pattern, kind = _NUMBERS[column]

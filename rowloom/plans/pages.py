@@ -128,9 +128,8 @@ def load_page_table(
     quota: Quota | None = None,
 ) -> int:
     """``create_page_table`` and then ``add_pages``."""
-    return _append_pages(
-        pages, create_page_table(store, name, model=model, quota=quota), model, quota
-    )
+    table = create_page_table(store, name, model=model, quota=quota)
+    return _append_pages(pages, table, model, quota)
 
 
 def retrieve_passages(
@@ -216,9 +215,8 @@ def page_table_add_and_ask(
     spark: SparkSession, data_dir: str, model: EmbeddingModel = PRECISE_MODEL
 ) -> DataFrame:
     """Add the earlier and then the later pages to one table, and search it each time."""
-    root, pages = scratch_path(spark, "vector-store"), load_table(
-        spark, data_dir, "web_pages", spread=True
-    )
+    root = scratch_path(spark, "vector-store")
+    pages = load_table(spark, data_dir, "web_pages", spread=True)
     searches = load_table(spark, data_dir, "search_queries")
     is_earlier = F.col("fetched_at") < time_literal(CUTOVER)
     create_page_table(VectorStore(spark, root), "pages", model=model)

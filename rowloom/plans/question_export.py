@@ -114,9 +114,8 @@ class QuestionExport:
             write_vector_folder(successful(embedded), f"{self.folder}/backfill/{attempt}", "id")
             n_failed = _store_failures(embedded, self._failure_folder(attempt))
         self._progress.set_properties(n_backfills=attempt, n_failed=n_failed)
-        log.log(
-            logging.WARNING if n_failed else logging.INFO, "%d questions failed again", n_failed
-        )
+        level = logging.WARNING if n_failed else logging.INFO
+        log.log(level, "%d questions failed again", n_failed)
         return n_failed
 
     def lines(self) -> DataFrame:

@@ -144,9 +144,8 @@ def switch_model(
         error = F.coalesce("error", F.when(width != F.lit(new_width), "wrong_width"))
         failed = embedded.select(*texts.columns, error.alias("error")).dropna(subset="error")
         set_aside(failed, "failed-records")
-        records = embedded.select(
-            *texts.columns, F.when(error.isNull(), F.col("vector")).alias("vector")
-        )
+        vector = F.when(error.isNull(), F.col("vector")).alias("vector")
+        records = embedded.select(*texts.columns, vector)
         old.table.overwrite(records, width=new_width, previous_width=old.width)
     return store.open(name)
 

@@ -68,9 +68,8 @@ def embed_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     last_message = F.try_element_at("messages", F.lit(-1)).content.alias("text")
     calls = load_table(spark, data_dir, "chat_calls")
     searches = calls.select(F.col("call_id").alias("query_id"), last_message).distinct()
-    return embedding.keep_successful(
-        embedding.embed_texts(searches), ["query_id"], "failed-queries"
-    )
+    embedded = embedding.embed_texts(searches)
+    return embedding.keep_successful(embedded, ["query_id"], "failed-queries")
 
 
 def vector_table_build(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -135,14 +135,13 @@ def learn_layout(
     center, at a cost of rows times leaves. An earlier run's ``centers`` are taken as they are.
     """
     points = _usable(records, width).select("id", "vector")
-    n_points, options = points.count(), {"passes": passes, "shard_probes": shard_probes}
+    n_points = points.count()
+    options = {"settle": settle, "passes": passes, "shard_probes": shard_probes}
     # Errors average out over a wide vector, so it can do with fewer bits per component.
     slice_width = math.gcd(width, 2 if width <= 128 else 8)
     learned, codebooks = concurrently(
         records.sparkSession,
-        lambda: centers or learn_centers(
-            points, n_points, width, leaf_size, settle=settle, **options
-        ),
+        lambda: centers or learn_centers(points, n_points, width, leaf_size, **options),
         lambda: train_codebooks(points, n_points, width, slice_width, passes),
     )
     sizes = learned.frame.select("id", "n_vectors")

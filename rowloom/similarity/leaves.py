@@ -83,9 +83,8 @@ def _search_stored_centers(
     routes = probe_leaves(queries, Pinned(means, row_bytes), best_shards)
     visits = materialize(routes.select("query_id", "vector", F.explode("leaves").alias("shard")))
     schema = hit_schema(sharded.schema, queries.schema)
-    return rank_hits(
-        tile_join(sharded, visits, best_of_block(ranking), schema, key="shard"), ranking
-    )
+    hits = tile_join(sharded, visits, best_of_block(ranking), schema, key="shard")
+    return rank_hits(hits, ranking)
 
 
 def assign_leaves(
@@ -102,9 +101,8 @@ def assign_leaves(
     carries on in the same Python worker and returns rows of ``schema``.
     """
     schema = schema or f"{points.schema.toNullable().toDDL()}, leaf_id int, distance double"
-    nearest_one, is_routed = Ranking(1, SQUARED_L2, FINE_DECIMALS), skips_shards(
-        centers, shard_probes
-    )
+    nearest_one = Ranking(1, SQUARED_L2, FINE_DECIMALS)
+    is_routed = skips_shards(centers, shard_probes)
     if not centers.is_small:
         queries = points.select(F.col("id").alias("query_id"), "vector")
         hits = _search_stored_centers(queries, centers, nearest_one, shard_probes)

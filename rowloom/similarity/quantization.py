@@ -92,9 +92,8 @@ def _refine_codebooks(points: DataFrame, codebooks: Codebooks) -> Codebooks:
 
     schema = "slice_no bigint, sums array<double>"
     partial_sums = points.select("vector").mapInArrow(lambda rows: add_up(terms(rows)), schema)
-    totals = to_matrix(
-        sum_arrays(partial_sums).toArrow().sort_by("slice_no")["sums"].combine_chunks()
-    )
+    summed = sum_arrays(partial_sums).toArrow().sort_by("slice_no")
+    totals = to_matrix(summed["sums"].combine_chunks())
 
     def moved(book: np.ndarray, total: np.ndarray) -> np.ndarray:
         counts, sums = np.hsplit(total.reshape(-1, ENTRIES).T[: len(book)], [1])

@@ -45,6 +45,7 @@ _FIT_SCHEMA = (
     "query array<double>, strength double, model array<double>, trial array<double>, "
     "loss double, done boolean"
 )
+_AUDIT_SCHEMA = "n_records long, n_negative long, n_behind long, gap double, extent double"
 _MODEL_SCHEMA = (
     "weights array<double>, bias double, converged boolean, query array<double>, "
     "offset array<double>"
@@ -260,16 +261,13 @@ def confirm_separation(corpus: DataFrame, models: Pinned, min_negative_share: fl
     leave enough records negative. The other choice is the SVM of the plain hinge loss under
     regularization so strong that every example lies inside the margin. Its weights point from the
     records' mean to the query and any bias that keeps the examples there is optimal, so it cuts
-    just behind the query. A query that neither separates keeps the better model, and is reported.
+    just behind the query. A query that neither separates is still answered, and also reported.
     """
 
     def dot(a: str, b: str) -> Column:
         return total(F.zip_with(a, b, lambda x, y: x * y))
 
-    counts = "n_records long, n_negative long, n_behind long"
-    blocks = block_join(
-        corpus, models, _audit, f"{_key_of(models)}, {counts}, gap double, extent double"
-    )
+    blocks = block_join(corpus, models, _audit, f"{_key_of(models)}, {_AUDIT_SCHEMA}")
     figures = blocks.groupBy("query_id").agg(
         (F.sum("n_negative") / F.sum("n_records")).alias("fitted"),
         (F.sum("n_behind") / F.sum("n_records")).alias("plain"),
@@ -279,8 +277,8 @@ def confirm_separation(corpus: DataFrame, models: Pinned, min_negative_share: fl
     ranks_query_high = (dot("weights", "query") + F.col("bias") > 0) & (
         dot("weights", "offset") > 0
     )
-    separates = F.col("fitted") >= F.least(F.lit(min_negative_share), "plain")
-    stays = (F.col("converged") & ranks_query_high & separates) | (F.col("plain") == 0)
+    is_beaten = (F.col("fitted") < min_negative_share) & (F.col("plain") >= min_negative_share)
+    stays = (F.col("converged") & ranks_query_high & ~is_beaten) | (F.col("plain") == 0)
     scale = 2 * F.col("extent")
     plain_weights = F.transform("offset", lambda component: component / scale)
     plain_bias = (F.col("gap") / 2 - dot("offset", "query")) / scale

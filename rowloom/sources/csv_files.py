@@ -77,10 +77,8 @@ def read_records(
     checks = {
         "enforceSchema": False, "columnPruning": False, "columnNameOfCorruptRecord": MALFORMED
     }
-    reader = spark.read.options(**options, **checks).schema(
-        StructType(fields).add(MALFORMED, "string")
-    )
-    return reader.csv(path).toDF(*names, MALFORMED)
+    as_in_file = StructType(fields).add(MALFORMED, "string")
+    return spark.read.options(**options, **checks).csv(path, as_in_file).toDF(*names, MALFORMED)
 
 
 def well_formed(records: DataFrame) -> DataFrame:

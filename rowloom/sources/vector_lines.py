@@ -63,9 +63,8 @@ def newest_in_folder(spark: SparkSession, folder: str, width: int) -> tuple[Data
     The vectors are parsed and stored once. Only the invalid lines need their numbers.
     """
     lines = with_positions(scan_lines(spark, folder))
-    stored = materialize(
-        without_superseded(check_vector_lines(lines, width), PLACE_IN_SCAN), "lines"
-    )
+    checked = check_vector_lines(lines, width)
+    stored = materialize(without_superseded(checked, PLACE_IN_SCAN), "lines")
     invalid = with_line_numbers(stored.where(~is_ok()), lines)
     return stored.where(is_ok()).select("id", "embedding"), rejected_lines(invalid)
 

@@ -215,9 +215,8 @@ class VersionedTable:
         rows = self._scan(version.paths, version.schema)
         if not version.delta_paths:
             return rows
-        rule, deltas = MergeRule(**version.merge_rule), self._scan(
-            version.delta_paths, version.schema
-        )
+        rule = MergeRule(**version.merge_rule)
+        deltas = self._scan(version.delta_paths, version.schema)
         changed = key_set(deltas, rule.keys)
         resolved = rule.resolve(deltas.unionByName(rows.join(changed, rule.keys, "left_semi")))
         return resolved.unionByName(rows.join(changed, rule.keys, "left_anti"))

@@ -1,8 +1,8 @@
-"""Downloading a table of URLs in rounds.
+"""Downloading a table of URLs in passes.
 
-In each round every unfinished download makes one request, and the answers are stored. Retries and
+In each pass every unfinished download makes one request, and the answers are stored. Retries and
 redirects are thus requests like any other: they count towards the quota, and a lost executor
-repeats part of one round only. A round is answered by the network or by a recording.
+repeats part of one pass only. A pass is answered by the network or by a recording.
 """
 
 from __future__ import annotations
@@ -99,9 +99,8 @@ def over_network(
     def connect() -> Callable[[list[str]], list[dict]]:
         return lambda addresses: [fetch(address) for address in addresses]
 
-    service = Service(
-        connect, "response", from_arrow_type(RESPONSE), partial(pa.array, type=RESPONSE)
-    )
+    to_arrow = partial(pa.array, type=RESPONSE)
+    service = Service(connect, "response", from_arrow_type(RESPONSE), to_arrow)
     return lambda asked: call_service(asked, F.col("address"), service, requests=1, quota=quota)
 
 
@@ -160,9 +159,8 @@ def _request_key(address: str) -> Column:
 
 
 def _utc(epoch_microseconds: Column) -> Column:
-    return from_epoch_seconds(epoch_microseconds.cast("decimal(20,0)") / 1_000_000).alias(
-        "fetched_at"
-    )
+    seconds = epoch_microseconds.cast("decimal(20,0)") / 1_000_000
+    return from_epoch_seconds(seconds).alias("fetched_at")
 
 
 def _resolve(addresses: pa.Array, locations: pa.Array) -> pa.Array:

@@ -58,10 +58,8 @@ def start_page_refresh(
         newest = _newer_than_stored(arrived, table.received()) if table.exists() else arrived
         markers = newest.select("url", "fetch_id", "fetched_at")
         embedded = embed_passages(spread_over_cores(newest, arrived), model=model, quota=quota)
-        reason = F.col("error").alias("reason")
-        passages = materialize(
-            embedded.select(*markers.columns, "chunk_no", "text", "vector", reason)
-        )
+        outcome = "chunk_no", "text", "vector", F.col("error").alias("reason")
+        passages = materialize(embedded.select(*markers.columns, *outcome), "passages")
         rows = passages.unionByName(markers, allowMissingColumns=True)
         failed = passages.where("reason IS NOT NULL")
         if n_failed := failed.count():
