@@ -2,7 +2,7 @@
 
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <tables> <output>
 
-Each stage takes ``(spark, docs, data_dir)`` and is stored as Parquet before the next one reads it,
+Each stage takes ``(spark, docs, sf_dir)`` and is stored as Parquet before the next one reads it,
 so a lost executor repeats part of one stage only. All stages but the last return the columns that
 they were given, with ``n_chars`` brought up to date.
 
@@ -41,27 +41,27 @@ def _rewritten(texts: DataFrame, text: Column) -> DataFrame:
     return unpack_row(texts, text=text, n_chars=F.length(text).cast("bigint"))
 
 
-def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that are not prose, and the documents that the rules reject."""
     return _rewritten(clean_documents(_texts(docs)).where("kept"), F.col("clean_text"))
 
 
-def remove_common_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave each line that three or more documents share in only one of them."""
     return _rewritten(drop_common_lines(_texts(docs)), F.col("text"))
 
 
-def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each family of copies and near copies."""
     return drop_near_duplicates(docs)
 
 
-def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop or repeat documents until each source has its share of the words."""
     return plan_training_mix(Mixer(docs)).take(docs)
 
 
-def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every row, and decode it again for a digest to check the ids by."""
     return tokenize_documents(docs)
 
@@ -79,16 +79,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents`` and return the stored tokens."""
     docs = load_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize_steps(
-            spark, partial(stage, spark, spread_over_cores(docs), sf_dir), name
-        )
+        steps = partial(stage, spark, spread_over_cores(docs), sf_dir)
+        docs = materialize_steps(spark, steps, name)
     return docs
 
 
 def main() -> None:
-    parser = argparse.ArgumentParser(
-        description="Turn raw documents into a tokenized training mix."
-    )
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="the folder that holds documents.parquet")
     parser.add_argument("output", help="a new folder for the tokens")
     arguments = parser.parse_args()

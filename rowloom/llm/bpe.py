@@ -91,9 +91,8 @@ class Codec:
     def encode(self, text: str) -> np.ndarray:
         if self._words is None:
             return np.frombuffer(self._encode_whole(text), TOKEN_ID)
-        return np.frombuffer(
-            b"".join(map(self._words.__getitem__, text.encode().split())), TOKEN_ID
-        )
+        words = text.encode().split()
+        return np.frombuffer(b"".join(map(self._words.__getitem__, words)), TOKEN_ID)
 
     def decode(self, encoded: Sequence[np.ndarray]) -> pa.Array:
         """The texts, special tokens included."""
@@ -110,9 +109,8 @@ class Codec:
         if len(leaves) == 1:
             return leaves[0]
         middle = len(leaves) // 2
-        (left, left_ids), (right, right_ids) = map(
-            self.concatenate, (leaves[:middle], leaves[middle:])
-        )
+        left, left_ids = self.concatenate(leaves[:middle])
+        right, right_ids = self.concatenate(leaves[middle:])
         reach = self._first_reach
         while (ids := self._mend(left, left_ids, right, right_ids, reach)) is None:
             reach *= 2

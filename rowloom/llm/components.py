@@ -12,10 +12,10 @@ from rowloom.sources.scratch import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, root)`` for every node that can reach a smaller one, ``root`` being the smallest.
 
-    ``edges`` has two columns, in either direction. In each round a node keeps only the edge to its
+    ``edges`` has two columns, in either direction. In each pass a node keeps only the edge to its
     smallest neighbour and moves it on to that neighbour's smallest; its other edges pass to those
     smallest neighbours too. Paths halve, the edges never grow in number, and when nothing moves
-    every component is a star. Each round is stored, and the look-ups salt a large star's centre.
+    every component is a star. Each pass is stored, and the look-ups salt a large star's centre.
     """
     edges = materialize(_downward(edges, edges[0], edges[1], F.lit(True)), "edges")
     while not edges.where("moved").isEmpty():

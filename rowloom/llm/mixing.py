@@ -143,9 +143,8 @@ def _thresholds(draws: DataFrame, targets: DataFrame) -> DataFrame:
     is_nearer_with_it = 2 * F.col("rest") > F.col("size")
     found = boundaries.select(*mix, (F.col("lowest") + is_nearer_with_it.cast("int")).alias("edge"))
     threshold = F.coalesce("edge", F.lit(0)).alias("threshold")
-    return targets.join(found, mix, "left").select(
-        *mix, "source_size", "target", "epochs", threshold
-    )
+    planned = targets.join(found, mix, "left")
+    return planned.select(*mix, "source_size", "target", "epochs", threshold)
 
 
 def _narrowed(boundaries: DataFrame, draws: DataFrame) -> DataFrame:

@@ -27,12 +27,11 @@ def with_shingles(texts: DataFrame, n_words: int, hash_share: float = 1.0) -> Da
             sets = shingle_sets(rows["text"], n_words)
             listed = [hashes[: hashes.searchsorted(highest, "right")] for hashes in sets]
             offsets = np.cumsum([0, *map(len, listed)], dtype=np.int32)
+            shingles = pa.ListArray.from_arrays(offsets, np.concatenate(listed))
             yield (
                 rows.append_column("fingerprint", pa.array(map(xxhash.xxh3_128_digest, sets)))
                 .append_column("size", pa.array(map(len, sets)))
-                .append_column(
-                    "shingles", pa.ListArray.from_arrays(offsets, np.concatenate(listed))
-                )
+                .append_column("shingles", shingles)
                 .drop_columns("text")
             )
 
