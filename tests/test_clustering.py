@@ -103,9 +103,8 @@ def test_neighbors_without_any_broadcast(spark, either_strategy):
 
 
 def test_neighbors_are_found_in_a_few_of_the_shards(spark):
-    assert missed_neighbors(
-        spark, clustered(4800, 8), 3, leaf_size=4, n_probes=12, shard_probes=2
-    ) <= 0.2
+    effort = {"leaf_size": 4, "n_probes": 12, "shard_probes": 2}
+    assert missed_neighbors(spark, clustered(4800, 8), 3, **effort) <= 0.2
 
 
 @pytest.mark.parametrize("n", [1, 2, 5])

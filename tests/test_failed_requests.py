@@ -42,9 +42,8 @@ def pages(spark, *fetches):
 def test_every_question_is_searched_or_set_aside(spark, questions, quarantined, caplog):
     hits = search_questions(questions, searches(spark, "t1"), model=FUSSY_MODEL, n_matches=20)
     failed = rows_of(quarantined("failed-questions"))
-    assert sorted(
-        [row.id for row in hits.collect()] + [key for key, _ in failed]
-    ) == list(range(11))
+    searched = [row.id for row in hits.collect()]
+    assert sorted([*searched, *dict(failed)]) == list(range(11))
     assert "over 20 characters" in dict(failed)[7]
     assert f"Set aside {len(failed)} failed questions" in caplog.text
 
@@ -62,9 +61,7 @@ def test_a_wrongly_declared_width_stops_a_search(spark, questions):
 
 def test_a_stored_table_grows_and_answers_without_embedding_a_page_again(spark, store, quarantined):
     create_page_table(store, "pets", model=FUSSY_MODEL)
-    assert add_pages(
-        pages(spark, (1, "one", "<p>cats purr")), store, "pets", model=FUSSY_MODEL
-    ) == 0
+    assert add_pages(pages(spark, (1, "one", "cats purr")), store, "pets", model=FUSSY_MODEL) == 0
     files = set(store.open("pets").read().inputFiles())
     assert add_pages(pages(spark, (2, "two", TOO_LONG)), store, "pets", model=FUSSY_MODEL) == 1
     table = store.open("pets")

@@ -52,9 +52,8 @@ def test_short_lists_probe_further_leaves_but_not_in_a_recall_report(spark, stor
     assert sorted(size for _, size in index.leaf_sizes().collect()) == [3, 997]
     hits = rows_of(index.search(asked, sparing))
     assert share_missed(hits, {0: QUERIES[0]}, dict(enumerate(points)), 10) == 0
-    assert rows_of(
-        measure_recall(index, asked, [sparing]).select("recall", "n_scanned")
-    ) == [(0.3, 3)]
+    report = measure_recall(index, asked, [sparing])
+    assert rows_of(report.select("recall", "n_scanned")) == [(0.3, 3)]
 
 
 def test_every_vector_shapes_the_centers_and_the_codebooks(spark):

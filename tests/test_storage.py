@@ -72,9 +72,8 @@ def test_deltas_are_put_together_while_small_and_folded_in_once_large(spark, tab
         table.merge(counts(spark, ("a", 1)), ADD_COUNTS)
     assert (len(table.version().delta_paths), table.received().count()) == (1, 5002)
     table.merge(many, ADD_COUNTS)
-    assert table.version().delta_paths == [] and rows_of(
-        table.read().groupBy("n").count()
-    ) == [(2, 5001)]
+    assert table.version().delta_paths == []
+    assert rows_of(table.read().groupBy("n").count()) == [(2, 5001)]
 
 
 def test_compaction_leaves_large_folders_alone(spark, table, monkeypatch):
