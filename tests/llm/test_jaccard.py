@@ -124,9 +124,8 @@ def test_components_equal_brute_force_across_tiles_and_hot_lists(
     texts = families()
     sets = list(map(shingles, texts))
     expected = zip(range(len(sets)), map(len, sets), lowest_reachable(len(sets), all_links(sets)))
-    assert rows_of(
-        find_components(texts_table(spark, enumerate(texts)), SMALL_TILES)
-    ) == list(expected)
+    found = find_components(texts_table(spark, enumerate(texts)), SMALL_TILES)
+    assert rows_of(found) == list(expected)
 
 
 def test_no_link_is_lost_across_tiles_or_with_a_task(spark):

@@ -55,9 +55,8 @@ def test_each_script_of_a_language_gets_its_own_centroids(spark, labelled, model
 
 def test_an_unknown_language_is_rejected_by_its_distance(spark, model):
     for row in predict(spark, model, [prose(40, 1, "αβγδεζη"), prose(40, 1, "aqrstuvw")]):
-        assert (
-            row.lang_pred, row.rejected
-        ) == ("und", True) and row.nearest_lang in model.languages
+        assert (row.lang_pred, row.rejected) == ("und", True)
+        assert row.nearest_lang in model.languages
 
 
 def test_the_model_depends_on_neither_partitions_nor_repeats(labelled):

@@ -28,7 +28,7 @@ def measures(text):
     )
 
 
-def judge(spark, texts, *columns, rules=QualityRules()):
+def clean(spark, texts, *columns, rules=QualityRules()):
     judged = clean_documents(texts_table(spark, enumerate(texts)), rules)
     return [row[1:] for row in rows_of(judged.select("doc_id", *columns))]
 
@@ -38,7 +38,7 @@ def test_measures_equal_a_plain_count(spark):
     pieces = ["a ", "b ", "A ", "\n", "\x0b", "\r\n", "#🌰", " ", " "]
     texts = ["".join(draw.choices(pieces, [9, 9, 1, 2, 1, 1, 1, 1, 1], k=n)) for n in range(150)]
     texts += [None, "", " \n \n", "a a a a a", "a a a a a a", prose(100_000, 1) + " x y" * 50_000]
-    assert judge(spark, texts, *MEASURES) == list(map(measures, texts))
+    assert clean(spark, texts, *MEASURES) == list(map(measures, texts))
 
 
 def test_each_line_fails_its_first_rule(spark):
@@ -68,20 +68,19 @@ def test_failing_lines_go_and_a_document_that_loses_too_much_goes_too(spark):
     junk = "\n".join(f"entry {n}" for n in range(60))
     texts = [f"{menu}\n{good}\n\nAll rights reserved.\n{good[::-1]}.", f"{good}\n{junk}"]
     columns = "kept", "clean_text", *(f"n_{rule}_lines" for rule in LINE_RULES)
-    assert judge(spark, texts, *columns) == [
+    assert clean(spark, texts, *columns) == [
         (True, f"{good}\n\n{good[::-1]}.", 1, 1, 0),
         (False, good, 0, 0, 60),
     ]
-    assert judge(
-        spark, texts[1:], "kept", rules=QualityRules(require_sentence_end=False)
-    ) == [(True,)]
+    lenient = QualityRules(require_sentence_end=False)
+    assert clean(spark, texts[1:], "kept", rules=lenient) == [(True,)]
 
 
 def test_a_measure_at_its_limit_passes(spark):
     good, twice = prose(20, 1), "a b c d e a b c d e "
     texts = [prose(10, 1), prose(9, 1), twice + prose(40, 2), twice + prose(39, 2)]
     texts += [f"{good}\n{'x' * (len(good) - 1)}", f"{good}\n{'x' * len(good)}"]
-    assert judge(spark, texts, "kept") == [(True,), (False,)] * 3
+    assert clean(spark, texts, "kept") == [(True,), (False,)] * 3
 
 
 def test_odd_rows_and_columns(spark):

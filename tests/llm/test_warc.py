@@ -76,9 +76,8 @@ def test_small_archives_and_lost_tasks_keep_every_page_once(spark, folder):
     options = ArchiveOptions(archive_bytes=8000, training_bytes=10_000)
     manifest = write_warc(unreliable(table(spark, PAGES, SCHEMA)), str(folder), options)
     assert manifest.count() > 6
-    assert rows_of(
-        read_warc(spark, str(folder)).selectExpr("page_id", "url", "string(payload)")
-    ) == PAGES
+    records = read_warc(spark, str(folder))
+    assert rows_of(records.selectExpr("page_id", "url", "string(payload)")) == PAGES
 
 
 def test_a_cut_off_archive_fails_the_read(spark, folder):
