@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +25,17 @@ from rowloom.llm.columns import or_empty, row_key, unpack_row, whole_row
 from rowloom.llm.components import connected_components
 from rowloom.llm.divide_skip import find_links
 from rowloom.llm.shingles import with_shingles
-from rowloom.operators.joins import find_hot_keys, join_dimension, join_salted, join_stored
+from rowloom.operators.joins import join_dimension, join_stored
+from rowloom.operators.sampling import sample_by_key
+from rowloom.session import slice_count
 from rowloom.sources.scratch import materialize, materialize_steps
 
 # By how much the counted part of the hash range exceeds the share in which similar sets may differ.
 _SCREEN_MARGIN = 0.1
+# That count is the join's largest shuffle. It is done in so many parts, each freed before the next.
+_SCREEN_PARTS = 2
+# A sample with this many postings for each slice of the index shows which lists outgrow a slice.
+_SAMPLED_PER_SLICE = 256
 
 
 @dataclass(frozen=True)
@@ -64,7 +71,9 @@ def find_components(
     ids each get their row; a null id never names a component. Other columns are ignored.
     """
     labelled = _label_rows(docs, similarity, id_col, text_col)
-    return labelled.select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"), "component_id")
+    return labelled.select(
+        F.col("id").alias(id_col), F.col("size").alias("n_shingles"), "component_id"
+    )
 
 
 def drop_near_duplicates(
@@ -80,7 +89,7 @@ def drop_near_duplicates(
     """
     labelled = _label_rows(docs, similarity, id_col, text_col).where("root IS NOT NULL")
     first = F.min(F.struct(F.isnull("id"), "id", "key"))["key"]
-    keepers = labelled.groupBy("root").agg(first.alias("key")).select("key", F.lit(True).alias("stays"))
+    keepers = labelled.groupBy("root").agg(first.alias("key"), F.lit(True).alias("stays"))
     fates = labelled.groupBy("key").count().join(keepers, "key", "left")
     exceptions = materialize(fates.where("stays IS NULL OR count > 1"), "duplicates")
     keyed = docs.select(row_key(id_col, text_col).alias("key"), whole_row())
@@ -114,20 +123,23 @@ def find_similar_pairs(
         links = corpus.search(tiles, _list_links, "a bigint, b bigint, jaccard double").distinct()
         links = materialize(links, "links")
         for end in ("a", "b"):
-            ids = corpus.nodes.select(F.col("node").alias(end), F.col("first_id").alias(f"{end}_id"))
+            ids = corpus.nodes.select("node", "first_id").toDF(end, f"{end}_id")
             links = join_stored(links, ids, end)
         originals = corpus.nodes.where("n_rows > 1").select("fingerprint", "first_id")
         copies = join_stored(corpus.rows.select("fingerprint", "id"), originals, "fingerprint")
         pairs = links.select("a_id", "b_id", "jaccard")
         pairs = pairs.union(copies.select("first_id", "id", F.lit(1.0)).distinct())
-        ends = F.least("a_id", "b_id").alias("left_id"), F.greatest("a_id", "b_id").alias("right_id")
-        return pairs.where("a_id != b_id").select(*ends, "jaccard")
+        return pairs.where("a_id != b_id").select(
+            F.least("a_id", "b_id").alias("left_id"),
+            F.greatest("a_id", "b_id").alias("right_id"),
+            "jaccard",
+        )
 
     return materialize_steps(docs.sparkSession, steps, "pairs")
 
 
 def _label_rows(docs: DataFrame, similarity: Similarity, id_col: str, text_col: str) -> DataFrame:
-    """``(id, key, size, root, component_id)`` per row, ``root`` being null for one that is alone."""
+    """``(id, key, size, root, component_id)`` per row; one that is alone has no ``root``."""
 
     def steps() -> DataFrame:
         corpus = _Corpus(docs, similarity, id_col, text_col)
@@ -138,7 +150,7 @@ def _label_rows(docs: DataFrame, similarity: Similarity, id_col: str, text_col:
         )
         families = families.where("n_rows > 1").drop("n_rows")
         named = join_dimension(rooted.select("fingerprint", "root"), families, "root")
-        rows = join_dimension(corpus.rows.drop("shingles"), named, "fingerprint", "left")
+        rows = join_dimension(corpus.rows.drop("n_private"), named, "fingerprint", "left")
         return rows.withColumn("component_id", F.coalesce("component_id", "id")).drop("fingerprint")
 
     return materialize_steps(docs.sparkSession, steps, "components")
@@ -147,10 +159,10 @@ def _label_rows(docs: DataFrame, similarity: Similarity, id_col: str, text_col:
 class _Corpus:
     """The stored tables of one join.
 
-    * ``rows``: the ``id``, ``key``, ``fingerprint`` and ``size`` of every row.
+    * ``rows``: the ``id``, ``key``, ``fingerprint``, ``size`` and ``n_private`` of every row.
     * ``nodes``: each distinct, non-empty set, with its number ``node`` and its ``first_id``.
     * ``sets``: the ``shingles`` of the nodes that may have a link.
-    * ``members``: the groups, each named by its ``anchor``, in which each such node must be searched.
+    * ``members``: the groups, each named by its ``anchor``, in which those nodes are searched.
     """
 
     def __init__(self, docs: DataFrame, similarity: Similarity, id_col: str, text_col: str):
@@ -160,30 +172,64 @@ class _Corpus:
             row_key(id_col, text_col).alias("key"),
             or_empty(text_col).alias("text"),
         )
-        counted_share = min(1.0, 1 - similarity.percent / 100 + _SCREEN_MARGIN)
-        self.rows = materialize(with_shingles(texts, similarity.n_words, counted_share), "rows")
-        distinct = self.rows.where("size > 0").groupBy("fingerprint", "size")
+        self.rows = materialize_steps(docs.sparkSession, lambda: self._screened(texts), "rows")
+        distinct = self.rows.where("size > 0").groupBy("fingerprint", "size", "n_private")
         distinct = distinct.agg(
             F.min("id").alias("first_id"), F.min("key").alias("key"), F.count("*").alias("n_rows")
         )
-        self.nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()), "nodes")
-        self.sets = materialize(self._whole_sets(texts, self._screened_nodes()), "sets")
+        numbered = distinct.withColumn("node", F.monotonically_increasing_id())
+        self.nodes = materialize(numbered, "nodes")
+        size = F.col("size")
+        may_link = 100 * (size - F.col("n_private")) >= similarity.percent * size
+        self.sets = materialize(self._whole_sets(texts, self.nodes.where(may_link)), "sets")
         self.members = materialize(self._with_stripes(self._memberships()), "members")
 
-    def _screened_nodes(self) -> DataFrame:
-        """Leave out the nodes that are seen to have too many shingles that no other set has."""
-        owner = F.xxhash64("fingerprint").alias("owner")
-        holders = self.rows.select(owner, F.explode("shingles").alias("shingle")).groupBy("shingle")
-        holders = holders.agg(F.min("owner").alias("owner"), F.max("owner").alias("other"))
-        private = holders.where("owner = other").groupBy("owner").count()
-        nodes = self.nodes.select("*", owner).join(private, "owner", "left")
-        at_most_shared = F.col("size") - F.coalesce("count", F.lit(0))
-        return nodes.where(100 * at_most_shared >= self._similarity.percent * F.col("size"))
+    def _screened(self, texts: DataFrame) -> DataFrame:
+        """Describe each row's set. At least ``n_private`` of its shingles are in no other set."""
+        counted_share = min(1.0, 1 - self._similarity.percent / 100 + _SCREEN_MARGIN)
+        rows = materialize(with_shingles(texts, self._similarity.n_words, counted_share), "counted")
+        rows = rows.withColumn("owner", F.xxhash64("fingerprint"))
+
+        def count_private(part: int) -> DataFrame:
+            postings = rows.select("owner", F.explode("shingles").alias("shingle"))
+            in_part = F.pmod("shingle", F.lit(_SCREEN_PARTS)) == part
+            holders = postings.where(in_part).groupBy("shingle")
+            holders = holders.agg(F.min("owner").alias("owner"), F.max("owner").alias("other"))
+            return materialize(holders.where("owner = other").groupBy("owner").count(), "private")
+
+        parts = reduce(DataFrame.union, map(count_private, range(_SCREEN_PARTS)))
+        private = parts.groupBy("owner").agg(F.sum("count").alias("n_private"))
+        return rows.join(private, "owner", "left").drop("shingles", "owner").fillna(0, "n_private")
 
     def _whole_sets(self, texts: DataFrame, nodes: DataFrame) -> DataFrame:
         wanted = join_dimension(texts, nodes.select("key", "node"), "key").select("node", "text")
         return with_shingles(wanted.distinct(), self._similarity.n_words).drop("fingerprint")
 
+    def _postings(self) -> DataFrame:
+        """Every shingle of every set, with the ``length`` and ``anchor`` of its inverted list.
+
+        A list is measured by bringing it together, unless it would outgrow a slice of the index.
+        Fewer lists than there are slices can do so, and those take both figures from a sample. The
+        figures only order and name the lists, so no link depends on their being exact.
+        """
+
+        def postings_of(sets: DataFrame) -> DataFrame:
+            return sets.select("node", "size", F.explode("shingles").alias("shingle"))
+
+        n_postings = self.sets.agg(F.sum("size")).first()[0] or 1
+        share = min(1.0, _SAMPLED_PER_SLICE * slice_count(self.sets.sparkSession) / n_postings)
+        sampled = postings_of(sample_by_key(self.sets, "node", share, seed="lists"))
+        sampled = sampled.groupBy("shingle").agg(
+            F.count("*").alias("n_sampled"), F.min("node").alias("first_sampled")
+        )
+        hot = F.broadcast(sampled.where(F.col("n_sampled") > _SAMPLED_PER_SLICE))
+        together = Window.partitionBy("shingle", F.when(F.isnotnull("n_sampled"), F.col("node")))
+        figures = {
+            "length": F.coalesce(F.ceil(F.col("n_sampled") / share), F.count("*").over(together)),
+            "anchor": F.coalesce("first_sampled", F.min("node").over(together)),
+        }
+        return postings_of(self.sets).join(hot, "shingle", "left").withColumns(figures)
+
     def _memberships(self) -> DataFrame:
         """Put each set into the groups of those lists that can be the first it shares in a link.
 
@@ -192,19 +238,13 @@ class _Corpus:
         set, and for the smaller one more still; a set that has so much left ``is_indexed``.
         """
         percent, size = self._similarity.percent, F.col("size")
-        postings = self.sets.select("node", "size", F.explode("shingles").alias("shingle"))
-        lists = postings.groupBy("shingle").agg(
-            F.count("*").alias("length"), F.min("node").alias("anchor")
-        )
-        lists = materialize(lists.where("length > 1"), "lists")
-        n_postings = self.sets.agg(F.sum("size")).first()[0] or 0
-        hot = find_hot_keys(lists.select("shingle", "length"), n_postings)
-        shared = join_salted(postings, lists, "shingle", hot)
+        shared = self._postings().where("length > 1")
         runs = shared.groupBy("node", "size", "length", "anchor").count()
         of_node = Window.partitionBy("node")
+        longest_first = of_node.orderBy(F.desc("length"), F.desc("anchor"))
         runs = runs.withColumns(
             {
-                "remaining": F.sum("count").over(of_node.orderBy(F.desc("length"), F.desc("anchor"))),
+                "remaining": F.sum("count").over(longest_first),
                 "typicality": F.sum(F.col("count") * F.col("length")).over(of_node) / F.sqrt(size),
             }
         )
@@ -249,7 +289,9 @@ class _Corpus:
         split = self.members.where("n_stripes > 1").join(roots, "node", "left")
         split = materialize(split.withColumn("label", F.coalesce("root", "node")), "split")
         parts = split.groupBy("anchor", "label").count().groupBy("anchor")
-        parts = parts.agg(F.max_by("label", "count").alias("largest"), F.count("*").alias("n_parts"))
+        parts = parts.agg(
+            F.max_by("label", "count").alias("largest"), F.count("*").alias("n_parts")
+        )
         unfinished = materialize(parts.where("n_parts > 1"), "unfinished")
         if unfinished.isEmpty():
             return roots
@@ -270,15 +312,17 @@ class _Corpus:
         row_start = _stripe("n_left") * n_right
         row = F.when(left, F.sequence(row_start, row_start + n_right - 1))
         column = F.when(right, F.sequence(_stripe("n_right"), n_left * n_right - 1, n_right))
-        return shaped.withColumn("tile", F.explode(F.coalesce(F.array_union(row, column), row, column)))
+        both = F.coalesce(F.array_union(row, column), row, column)
+        return shaped.withColumn("tile", F.explode(both))
 
     def search(
         self, seats: DataFrame, report: Callable[[pa.Table, int], pa.Table], schema: str
     ) -> DataFrame:
         """Bring each tile's sets together and ``report`` on them."""
         percent = self._similarity.percent
-        seated = seats.select("anchor", "tile", "node", "label", "is_indexed").join(self.sets, "node")
-        return seated.groupBy("anchor", "tile").applyInArrow(lambda t: report(t, percent), schema)
+        seated = seats.select("anchor", "tile", "node", "label", "is_indexed")
+        tiles = seated.join(self.sets, "node").groupBy("anchor", "tile")
+        return tiles.applyInArrow(lambda tile: report(tile, percent), schema)
 
 
 def _stripe(n_stripes: str) -> Column:
