@@ -27,6 +27,11 @@ def _fits_in_memory(stored: DataFrame) -> bool:
     return (stored.agg(F.sum(size)).first()[0] or 0) <= broadcast_budget(stored.sparkSession)
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """A stored table for use in a join, marked for broadcast only if it fits the budget."""
+    return F.broadcast(stored) if _fits_in_memory(stored) else stored
+
+
 def key_set(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys of a stored table for semi and anti joins, broadcast if they fit the budget."""
     wanted = stored.select(*keys)
