@@ -199,7 +199,8 @@ class _Corpus:
 
         parts = reduce(DataFrame.union, map(count_private, range(_SCREEN_PARTS)))
         private = parts.groupBy("owner").agg(F.sum("count").alias("n_private"))
-        return rows.join(private, "owner", "left").drop("shingles", "owner").fillna(0, "n_private")
+        described = join_dimension(rows.drop("shingles"), private, "owner", "left")
+        return described.drop("owner").fillna(0, "n_private")
 
     def _whole_sets(self, texts: DataFrame, nodes: DataFrame) -> DataFrame:
         wanted = join_dimension(texts, nodes.select("key", "node"), "key").select("node", "text")
