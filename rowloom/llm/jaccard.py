@@ -25,7 +25,7 @@ from rowloom.llm.columns import or_empty, row_key, unpack_row, whole_row
 from rowloom.llm.components import connected_components
 from rowloom.llm.divide_skip import find_links
 from rowloom.llm.shingles import with_shingles
-from rowloom.operators.joins import join_dimension, join_stored
+from rowloom.operators.joins import broadcast_if_small, join_dimension, join_stored
 from rowloom.operators.sampling import sample_by_key
 from rowloom.session import slice_count
 from rowloom.sources.scratch import materialize, materialize_steps
@@ -321,8 +321,8 @@ class _Corpus:
     ) -> DataFrame:
         """Bring each tile's sets together and ``report`` on them."""
         percent = self._similarity.percent
-        seated = seats.select("anchor", "tile", "node", "label", "is_indexed")
-        tiles = seated.join(self.sets, "node").groupBy("anchor", "tile")
+        seated = materialize(seats.select("anchor", "tile", "node", "label", "is_indexed"), "seats")
+        tiles = self.sets.join(broadcast_if_small(seated), "node").groupBy("anchor", "tile")
         return tiles.applyInArrow(lambda tile: report(tile, percent), schema)
 
 
