@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowloom.llm.columns import with_fields
-from rowloom.operators.ordering import top_per_group
+from rowloom.operators.joins import key_set
 from rowloom.session import broadcast_budget
 from rowloom.similarity.matrices import to_lists, to_matrix
 from rowloom.sources.scratch import materialize, scratch_scope
@@ -113,15 +113,15 @@ def fit_language_model(
         F.xxhash64(text_col).alias("draw"),
     ).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     with scratch_scope(spark):
-        draws = texts.select("lang", "draw").distinct()
-        chosen = top_per_group(draws, ["lang"], ["draw"], training.max_texts_per_language)
-        cuts = materialize(chosen.groupBy("lang").agg(F.max("draw").alias("cut")), "cuts")
-        n_centroids = cuts.count() * training.centroids_per_language
+        # Each of a language's slots goes to its lowest draw, so no language fills a task.
+        slot = F.pmod("draw", F.lit(training.max_texts_per_language)).alias("slot")
+        chosen = materialize(texts.groupBy("lang", slot).agg(F.min("draw").alias("draw")), "chosen")
+        n_centroids = chosen.select("lang").distinct().count() * training.centroids_per_language
         if not n_centroids:
             return LanguageModel([], np.zeros((n_features, 0)), np.zeros(0), np.ones(n_features))
         if 4 * n_centroids * n_features > broadcast_budget(spark):
             raise ValueError(f"{n_centroids} centroids need fewer feature_bits or a larger budget")
-        sample = texts.join(F.broadcast(cuts), "lang").where("draw <= cut")
+        sample = texts.join(key_set(chosen, ["lang", "draw"]), ["lang", "draw"], "left_semi")
         vectors = materialize(_term_frequencies(sample, n_features), "ngrams")
         idf = _inverse_document_frequencies(vectors, n_features)
         found = vectors.groupBy("lang").applyInArrow(
