@@ -19,6 +19,7 @@ from rowloom.operators.batching import select_chunks
 from rowloom.operators.ordering import Numbering, sort_with_positions
 from rowloom.plans.questions import CHUNK_SIZE, distinct_questions, popularity_order, question_text
 from rowloom.session import concurrently, shuffle_partitions
+from rowloom.sources.files import SharedPath
 from rowloom.sources.scratch import scratch_path, scratch_scope
 from rowloom.sources.tables import empty_frame, load_table, replace_parquet
 from rowloom.sources.vector_lines import (
@@ -229,7 +230,12 @@ class QuestionExport:
 
 
 def _store_failures(embedded: DataFrame, folder: str) -> int:
-    return replace_parquet(embedded.where("error IS NOT NULL").drop("vector"), folder).count()
+    """Store and count the failed rows, in place of those that a stopped run may have left."""
+    failed = embedded.where("error IS NOT NULL").drop("vector")
+    n_failed = failed.count()
+    if n_failed or SharedPath(embedded.sparkSession, folder).exists():
+        replace_parquet(failed, folder)
+    return n_failed
 
 
 def question_embed_export(
