@@ -17,20 +17,36 @@ from rowloom.sources.scratch import materialize
 MAX_PUSHED_VALUES = 10_000
 
 
+def _fetch_if_short(frame: DataFrame, max_text_bytes: int) -> pa.Table | None:
+    """The rows, unless one holds more text than allowed. Such a row never leaves its task."""
+    texts = [name for name, kind in frame.dtypes if "string" in kind or "binary" in kind]
+    if not texts:
+        return frame.toArrow()
+    n_bytes = F.octet_length(F.concat_ws("", *(frame[name].cast("string") for name in texts)))
+    row = F.struct("*").cast(frame.schema.toNullable())
+    (rows,) = frame.select(F.when(n_bytes <= max_text_bytes, row).alias("row")).toArrow().columns
+    return None if rows.null_count else pa.table(rows.flatten(), names=frame.columns)
+
+
 def _fetch_if_small(frame: DataFrame, row_bytes: int, max_rows: int | None) -> pa.Table | None:
     budget = broadcast_budget(frame.sparkSession)
     allowed = min(budget // row_bytes, 1 << 30)
     if max_rows is not None and max_rows > allowed:
         return None
-    rows = (frame.limit(allowed + 1) if max_rows is None else frame).toArrow()
-    return rows.combine_chunks() if len(rows) <= allowed and rows.nbytes <= budget else None
+    if max_rows is None:
+        rows = _fetch_if_short(frame.limit(allowed + 1), row_bytes)
+    else:
+        rows = _fetch_if_short(frame, budget // max(max_rows, 1))
+    fits = rows is not None and len(rows) <= allowed and rows.nbytes <= budget
+    return rows.combine_chunks() if fits else None
 
 
 class Pinned:
     """A table computed once: in memory if it fits the broadcast budget, otherwise in scratch.
 
-    No more rows of ``row_bytes`` are fetched than the budget holds, and what was fetched is then
-    measured. A known bound ``max_rows`` saves that trial for a table that cannot fit.
+    No more rows of ``row_bytes`` are fetched than the budget holds, and none whose text exceeds its
+    share of it. A table that fails this trial is computed again, so give a dear one its known bound
+    ``max_rows``: if it cannot fit, it is then stored at once.
     """
 
     def __init__(self, frame: DataFrame, row_bytes: int, max_rows: int | None = None):

@@ -241,10 +241,10 @@ def ann_search(
     spark: SparkSession, data_dir: str, settings: SearchSettings = SearchSettings()
 ) -> DataFrame:
     """Index the passages and answer every query from the index, with the passages' text."""
-    index = _passage_index(spark, data_dir)
-    hits = by_record(index.search(passage_queries(spark, data_dir), settings))
+    index, queries = _passage_index(spark, data_dir), passage_queries(spark, data_dir)
+    hits = by_record(index.search(queries, settings))
     texts = load_table(spark, data_dir, "passages").select("record_id", "text")
-    return fetch_payload(hits, texts, "record_id")
+    return fetch_payload(hits, texts, "record_id", max_hits=queries.n_rows * settings.n_neighbors)
 
 
 def ann_recall_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -282,9 +282,10 @@ def ann_index_update(spark: SparkSession, data_dir: str, cutover: str = CUTOVER)
     index = _scratch_store(spark).build("passages", current, layout)
     index.upsert(records.where(~is_earlier), "passage", RECENCY)
 
-    hits = by_record(index.search(passage_queries(spark, data_dir)))
+    queries, settings = passage_queries(spark, data_dir), SearchSettings()
+    hits = by_record(index.search(queries, settings))
     names = index.read().select("record_id", F.col("passage").alias("id"))
-    found = fetch_payload(hits, names, "record_id")
+    found = fetch_payload(hits, names, "record_id", max_hits=queries.n_rows * settings.n_neighbors)
     return found.select("query_id", "rank", "record_id", "id", "score")
 
 

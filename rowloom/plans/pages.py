@@ -115,7 +115,8 @@ def ask_table(
     records, queries = table.read(), embed_searches(searches, model, quota)
     corpus = successful(records).select(F.col(key).alias("id"), "vector")
     hits = exact_search(corpus, queries, Ranking(n_passages, SQUARED_L2))
-    found = fetch_payload(hits.withColumnRenamed("id", key), records.drop("vector"), key)
+    keyed, max_hits = hits.withColumnRenamed("id", key), queries.n_rows * n_passages
+    found = fetch_payload(keyed, records.drop("vector"), key, max_hits=max_hits)
     return found.withColumn("distance", F.col("score")).drop("score")
 
 
@@ -156,7 +157,8 @@ def nearest_passages(passages: DataFrame, queries: Pinned, n_passages: int = 4)
     corpus = successful(passages).select(F.struct(*_PASSAGE_KEY).alias("id"), "vector")
     hits = exact_search(corpus, queries, Ranking(n_passages, SQUARED_L2))
     flat = hits.select("query_id", "rank", "id.*", F.col("score").alias("distance"))
-    answers = fetch_payload(flat, passages.select(*_PASSAGE_KEY, "url", "text"), *_PASSAGE_KEY)
+    texts = passages.select(*_PASSAGE_KEY, "url", "text")
+    answers = fetch_payload(flat, texts, *_PASSAGE_KEY, max_hits=queries.n_rows * n_passages)
     return answers.select("query_id", "rank", *_PASSAGE_KEY, "url", "text", "distance")
 
 

@@ -105,10 +105,12 @@ def rank_matches(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     return by_record(exact_search(corpus, passage_queries(spark, data_dir), Ranking(k)))
 
 
-def neighbor_payload_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def neighbor_payload_join(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """Those matches with their stored text, which is fetched only for the winners."""
-    texts = load_table(spark, data_dir, "passages").select("record_id", "text")
-    return fetch_payload(rank_matches(spark, data_dir), texts, "record_id")
+    passages, queries = load_table(spark, data_dir, "passages"), passage_queries(spark, data_dir)
+    hits = by_record(exact_search(passage_corpus(passages), queries, Ranking(k)))
+    texts = passages.select("record_id", "text")
+    return fetch_payload(hits, texts, "record_id", max_hits=queries.n_rows * k)
 
 
 def chat_complete(spark: SparkSession, data_dir: str, engine: str = "default") -> DataFrame:

@@ -161,9 +161,13 @@ def score_statistics(corpus: DataFrame, queries: Pinned) -> DataFrame:
 
 
 def fetch_payload(
-    hits: DataFrame, records: DataFrame, *keys: str, row_bytes: int = HIT_BYTES
+    hits: DataFrame, records: DataFrame, *keys: str, max_hits: int, row_bytes: int = HIT_BYTES
 ) -> DataFrame:
-    """Add the columns of ``records`` to ranked hits, so that the losers' text is never moved."""
-    found = Pinned(hits, row_bytes)
+    """Add the columns of ``records`` to ranked hits, so that the losers' text is never moved.
+
+    ``max_hits``, the queries times the length of a list, settles beforehand whether the hits are
+    broadcast or stored, so the search is not run on trial.
+    """
+    found = Pinned(hits, row_bytes, max_hits)
     joined = found.prune(records, keys[0]).join(found.join_side, list(keys))
     return joined.select(*hits.columns, *records.drop(*keys).columns)

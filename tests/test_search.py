@@ -76,7 +76,8 @@ def test_score_statistics_survive_a_large_mean(spark, either_strategy):
 def test_payload_follows_its_hit(spark, either_strategy):
     corpus = corpus_of(spark, CORPUS)
     hits = exact_search(corpus, queries_of(spark, QUERIES[:3]), Ranking(2))
-    found = fetch_payload(hits, corpus.select("id", (F.col("id") * 2).alias("twice")), "id")
+    payloads = corpus.select("id", (F.col("id") * 2).alias("twice"))
+    found = fetch_payload(hits, payloads, "id", max_hits=6)
     assert rows_of(found) == [(*hit, 2 * hit[2]) for hit in rows_of(hits)]
 
 
