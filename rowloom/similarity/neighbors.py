@@ -13,6 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowloom.operators.joins import join_dimension
 from rowloom.operators.ordering import top_per_group
 from rowloom.operators.pinned import Pinned
 from rowloom.session import parallelism
@@ -41,14 +42,16 @@ _MIN_QUERIES_PER_TILE = 256
 class Effort:
     """A query meets the members of ``n_probes`` leaves, found in ``shard_probes`` shards.
 
-    Its cost therefore hardly grows with the corpus. Its recall slowly falls, which more probes
-    make up for. The leaves are refined by ``passes`` over the whole corpus.
+    Its cost therefore hardly grows with the corpus, but its recall slowly falls. To make up for
+    that, ``nearest_others`` lets a row go on to the leaves that hold its neighbors' neighbors,
+    ``hops`` times. The leaves are refined by ``passes`` over the whole corpus.
     """
 
     n_probes: int = 64
     leaf_size: int = 256
     shard_probes: int | None = SHARD_PROBES
     passes: int = 1
+    hops: int = 1
 
 
 def approximate_search(
@@ -60,19 +63,8 @@ def approximate_search(
     effort: Effort = Effort(),
 ) -> DataFrame:
     """Like ``exact_search``, but a query meets only the members of its most promising leaves."""
-    learned, members = _cut_into_leaves(corpus, width, effort)
-    n_queries = queries.count()
-
-    # With no leaf empty, k probes are sure to find k candidates.
-    used = members.select(F.col("leaf_id").alias("id")).distinct()
-    centers = Pinned(learned.frame.join(used, "id"), vector_bytes(width), max_rows=learned.n_rows)
-    n_probes = max(effort.n_probes, ranking.k)
-    log.info("Probing %d of %d leaves for each of %d queries", n_probes, centers.n_rows, n_queries)
-
-    best_leaves = Ranking(n_probes, ranking.metric, FINE_DECIMALS)
-    asked = spread_over_cores(queries)
-    probes = probe_leaves(asked, centers, best_leaves, shard_probes=effort.shard_probes)
-    return _scan_leaves(members, probes, ranking, n_queries, width)
+    members, probes = _plan_probes(corpus, queries, ranking, width, effort)
+    return _scan_leaves(members, probes, ranking, width).drop("leaf_id")
 
 
 def nearest_others(
@@ -85,8 +77,54 @@ def nearest_others(
     first_copies = top_per_group(corpus.withColumns(digest), list(digest), ["id"], with_self.k)
     candidates = materialize(first_copies.select("id", "vector"), "candidates")
     queries = corpus.select(F.col("id").alias("query_id"), "vector")
-    hits = approximate_search(candidates, queries, with_self, width=width, effort=effort)
-    return rank_hits(hits.where(F.col("id") != F.col("query_id")).drop("rank"), ranking)
+    members, probes = _plan_probes(candidates, queries, with_self, width, effort)
+    hits = _scan_leaves(members, probes, with_self, width)
+    for _ in range(effort.hops):
+        hits = materialize(hits, "neighbors")
+        further = materialize(queries.join(_unvisited_leaves(hits, probes), "query_id"), "probes")
+        if further.isEmpty():
+            break
+        both = hits.unionByName(_scan_leaves(members, further, with_self, width))
+        hits, probes = rank_hits(both.drop("rank"), with_self), probes.unionByName(further)
+    return rank_hits(hits.where(F.col("id") != F.col("query_id")).drop("rank", "leaf_id"), ranking)
+
+
+def _plan_probes(
+    corpus: DataFrame, queries: DataFrame, ranking: Ranking, width: int, effort: Effort
+) -> tuple[DataFrame, DataFrame]:
+    """The stored members of the leaves, and the stored probes of each query's best leaves."""
+    learned, members = _cut_into_leaves(corpus, width, effort)
+
+    # With no leaf empty, k probes are sure to find k candidates.
+    used = members.select(F.col("leaf_id").alias("id")).distinct()
+    centers = Pinned(learned.frame.join(used, "id"), vector_bytes(width), max_rows=learned.n_rows)
+    n_probes = max(effort.n_probes, ranking.k)
+    log.info("Probing %d of %d leaves for each query", n_probes, centers.n_rows)
+
+    best_leaves = Ranking(n_probes, ranking.metric, FINE_DECIMALS)
+    asked = spread_over_cores(queries)
+    probes = probe_leaves(asked, centers, best_leaves, shard_probes=effort.shard_probes)
+    return members, materialize(probes, "probes")
+
+
+def _unvisited_leaves(hits: DataFrame, probes: DataFrame) -> DataFrame:
+    """``(query_id, shard, leaves)``: where a row's hits found their own, and it has not yet been.
+
+    Only leaf numbers travel. A row gathers at most k² of them, and the look-up of a row that is
+    everyone's neighbor is salted.
+    """
+    homes = hits.groupBy("query_id").agg(F.collect_set("leaf_id")).toDF("id", "suggested")
+    suggestions = join_dimension(hits.select("query_id", "id"), homes, "id").drop("id")
+    visits = probes.select("query_id", F.col("leaves").alias("visited"))
+    suggested, visited = (F.flatten(F.collect_list(name)) for name in ("suggested", "visited"))
+    return (
+        suggestions.unionByName(visits, allowMissingColumns=True)
+        .groupBy("query_id")
+        .agg(F.array_except(suggested, visited).alias("leaves"))
+        .select("query_id", F.explode("leaves").alias("leaf_id"))
+        .groupBy("query_id", shard_of(F.col("leaf_id")).alias("shard"))
+        .agg(F.collect_list("leaf_id").alias("leaves"))
+    )
 
 
 def _cut_into_leaves(corpus: DataFrame, width: int, effort: Effort) -> tuple[Pinned, DataFrame]:
@@ -98,18 +136,17 @@ def _cut_into_leaves(corpus: DataFrame, width: int, effort: Effort) -> tuple[Pin
     return centers, materialize(assigned.withColumn("shard", shard_of(F.col("leaf_id"))), "members")
 
 
-def _scan_leaves(
-    members: DataFrame, probes: DataFrame, ranking: Ranking, n_queries: int, width: int
-) -> DataFrame:
-    """Bring the probes to the shards that they name, and rank what they find there."""
-    per_core = max(_MIN_QUERIES_PER_TILE, math.ceil(n_queries / parallelism(members.sparkSession)))
+def _scan_leaves(members: DataFrame, probes: DataFrame, ranking: Ranking, width: int) -> DataFrame:
+    """Bring stored probes to the shards that they name, and rank what they find there."""
+    n_cores = parallelism(members.sparkSession)
+    per_core = max(_MIN_QUERIES_PER_TILE, math.ceil(probes.count() / n_cores))
     hits = tile_join(
         members,
-        materialize(probes, "probes"),
+        probes,
         leaf_scanner(ranking),
         f"{hit_schema(members.schema, probes.schema)}, leaf_id int",
         key="shard",
         left_rows=max_tile_rows(width),
         right_rows=min(max_tile_rows(width) // 2, per_core),
     )
-    return rank_hits(hits.drop("leaf_id"), ranking)
+    return rank_hits(hits, ranking)

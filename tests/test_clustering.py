@@ -11,7 +11,7 @@ from rowloom.operators.pinned import Pinned
 from rowloom.similarity.clustering import seed_centers, settle_centers
 from rowloom.similarity.leaves import assign_leaves
 from rowloom.similarity.matrices import nearest_rows_screened, to_lists, vector_bytes
-from rowloom.similarity.neighbors import Effort, nearest_others
+from rowloom.similarity.neighbors import Effort, approximate_search, nearest_others
 from rowloom.similarity.scoring import Ranking
 from tests.support import rows_of
 from tests.vector_support import (
@@ -107,6 +107,20 @@ def test_neighbors_are_found_in_a_few_of_the_shards(spark):
     assert missed_neighbors(spark, clustered(4800, 8), 3, **effort) <= 0.2
 
 
+def test_neighbors_of_neighbors_recover_some_of_what_few_probes_miss(spark):
+    points, effort = clustered(2400, 8), {"leaf_size": 16, "n_probes": 1, "shard_probes": 1}
+    missed = [missed_neighbors(spark, points, 3, hops=hops, **effort) for hops in (0, 1, 2)]
+    assert missed[2] <= missed[1] < missed[0] * 0.75
+
+
 @pytest.mark.parametrize("n", [1, 2, 5])
 def test_a_tiny_corpus_lists_all_others(spark, n):
     assert missed_neighbors(spark, clustered(n, 4), 10) == 0
+
+
+def test_queries_from_another_table_find_their_neighbors(spark):
+    points, asked = clustered(1200, 8), clustered(300, 8, seed=1)
+    corpus, queries = corpus_of(spark, points), corpus_of(spark, asked).toDF("query_id", "vector")
+    effort = Effort(n_probes=8, leaf_size=16)
+    hits = rows_of(approximate_search(corpus, queries, Ranking(3), width=8, effort=effort))
+    assert share_missed(hits, dict(enumerate(asked)), dict(enumerate(points)), 3) <= 0.1
