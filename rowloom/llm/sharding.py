@@ -27,8 +27,8 @@ def assign_shards(
     """Add each row's ``shard`` and its ``slot`` there, both counted from 0 without gaps.
 
     Shards differ by at most one row. Both rankings are range sorts, so a large source spans many
-    tasks. All columns travel through them: pass what identifies a document and join its text
-    afterwards. The length of a text, or its absence, plays no part.
+    tasks. They sort only row numbers: the rows themselves are stored once and shuffled at most
+    once, to meet their places. The length of a text, or its absence, plays no part.
 
     Null is a source and an id like any other. Repeated rows each get a slot, and ties are broken by
     the other columns, so the result depends only on the rows and the seed. With fewer rows than
@@ -40,20 +40,22 @@ def assign_shards(
         group_key(source_col).alias("stratum"),
         F.xxhash64(F.lit(seed), id_col).alias("draw"),
         F.xxhash64(F.struct("*").cast("string")).alias("content"),
+        F.monotonically_increasing_id().alias("number"),
         whole_row(),
     )
     rows = materialize(drawn, "drawn")
     ranked = with_ordinal(
-        rows, ["draw", "content"], group=["stratum"], keep=["stratum", "row"], name="rank"
+        rows, ["draw", "content"], group=["stratum"], keep=["stratum", "number"], name="rank"
     )
     sized = join_dimension(ranked, rows.groupBy("stratum").count(), "stratum")
     spread = sized.withColumn("fraction", (F.col("rank") + 0.5) / F.col("count"))
-    order = number_rows(spread, ["fraction", "stratum"], keep=["row"])
+    order = number_rows(spread, ["fraction", "stratum"], keep=["number"])
+    placed = rows.select("number", "row").join(order.rows(), "number")
 
     n_rows, ordinal = F.lit(max(order.n_rows, 1)), F.col("ordinal")
     shard = F.call_function("div", ordinal * n_shards, n_rows)
     first_of_shard = F.call_function("div", shard * n_rows + (n_shards - 1), F.lit(n_shards))
-    return unpack_row(order.rows(), shard=shard.cast("int"), slot=ordinal - first_of_shard)
+    return unpack_row(placed, shard=shard.cast("int"), slot=ordinal - first_of_shard)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rowloom.llm.queries import stratified_shards
 from rowloom.llm.sharding import assign_shards, write_shards
+from rowloom.operators import ordering
 from tests.llm.support import assert_clashes_survive, table, with_clashes
 from tests.support import assert_matches_sql, configured, rows_of
 
@@ -75,3 +76,17 @@ def test_the_query_places_every_document(spark, sample_dir):
     shards_of(sharded.collect(), 24)
     expected = "SELECT doc_id, strlen(coalesce(text, '')) + 8 AS size, 'rows' AS law FROM documents"
     assert_matches_sql(sharded.select("doc_id", "size", "law"), expected, sample_dir)
+
+
+def test_texts_keep_their_rows_without_passing_through_a_sort(spark, monkeypatch):
+    sorted_schemas, store = [], ordering.materialize
+
+    def recording(frame, label):
+        sorted_schemas.append(frame.schema.simpleString())
+        return store(frame, label)
+
+    monkeypatch.setattr(ordering, "materialize", recording)
+    rows = [(n // 2, f"source {n % 3}", f"text {n}") for n in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, source string, text string")
+    assert sorted(row[:3] for row in assign_shards(docs, 4).collect()) == sorted(rows)
+    assert len(sorted_schemas) == 2 and not any("text" in schema for schema in sorted_schemas)
