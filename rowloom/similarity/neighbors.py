@@ -6,8 +6,10 @@ are read several times and neither is broadcast.
 
 from __future__ import annotations
 
+import functools
 import logging
 import math
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -16,10 +18,11 @@ from pyspark.sql import functions as F
 from rowloom.operators.joins import join_dimension
 from rowloom.operators.ordering import top_per_group
 from rowloom.operators.pinned import Pinned
+from rowloom.operators.sampling import sample_by_key
 from rowloom.session import parallelism
 from rowloom.similarity.blocks import max_tile_rows, tile_join
 from rowloom.similarity.clustering import refine_centers, seed_centers
-from rowloom.similarity.exact import hit_schema
+from rowloom.similarity.exact import exact_search, hit_schema
 from rowloom.similarity.leaves import (
     FINE_DECIMALS,
     SHARD_PROBES,
@@ -27,24 +30,32 @@ from rowloom.similarity.leaves import (
     leaf_scanner,
     probe_leaves,
     shard_of,
+    skips_shards,
 )
 from rowloom.similarity.matrices import vector_bytes
-from rowloom.similarity.scoring import Ranking, rank_hits
+from rowloom.similarity.scoring import DOT, Ranking, rank_hits
 from rowloom.sources.scratch import materialize
 from rowloom.sources.tables import spread_over_cores
 
 log = logging.getLogger(__name__)
 
 _MIN_QUERIES_PER_TILE = 256
+# Recall is measured on about this many queries, and must clear its target by so many standard
+# errors.
+_AUDITED_QUERIES = 1000
+_STANDARD_ERRORS = 3
 
 
 @dataclass(frozen=True)
 class Effort:
     """A query meets the members of ``n_probes`` leaves, found in ``shard_probes`` shards.
 
-    Its cost therefore hardly grows with the corpus, but its recall slowly falls. To make up for
-    that, ``nearest_others`` lets a row go on to the leaves that hold its neighbors' neighbors,
+    ``nearest_others`` then lets a row go on to the leaves that hold its neighbors' neighbors,
     ``hops`` times. The leaves are refined by ``passes`` over the whole corpus.
+
+    The recall of a fixed effort falls as the corpus grows. With ``min_recall``, both probe counts
+    are only a start: they are doubled for all queries until a sample of the lists reaches that
+    recall against an exact search, if need be until every leaf has been searched.
     """
 
     n_probes: int = 64
@@ -52,6 +63,10 @@ class Effort:
     shard_probes: int | None = SHARD_PROBES
     passes: int = 1
     hops: int = 1
+    min_recall: float | None = None
+
+
+DEFAULT_EFFORT = Effort(min_recall=0.9)
 
 
 def approximate_search(
@@ -60,15 +75,14 @@ def approximate_search(
     ranking: Ranking,
     *,
     width: int,
-    effort: Effort = Effort(),
+    effort: Effort = DEFAULT_EFFORT,
 ) -> DataFrame:
     """Like ``exact_search``, but a query meets only the members of its most promising leaves."""
-    members, probes = _plan_probes(corpus, queries, ranking, width, effort)
-    return _scan_leaves(members, probes, ranking, width).drop("leaf_id")
+    return _search(corpus, queries, ranking, width, replace(effort, hops=0), lambda hits: hits)
 
 
 def nearest_others(
-    corpus: DataFrame, ranking: Ranking, *, width: int, effort: Effort = Effort()
+    corpus: DataFrame, ranking: Ranking, *, width: int, effort: Effort = DEFAULT_EFFORT
 ) -> DataFrame:
     """``(query_id, rank, id, score)`` of every row's approximately best other rows."""
     with_self = replace(ranking, k=ranking.k + 1)
@@ -77,34 +91,91 @@ def nearest_others(
     first_copies = top_per_group(corpus.withColumns(digest), list(digest), ["id"], with_self.k)
     candidates = materialize(first_copies.select("id", "vector"), "candidates")
     queries = corpus.select(F.col("id").alias("query_id"), "vector")
-    members, probes = _plan_probes(candidates, queries, with_self, width, effort)
-    hits = _scan_leaves(members, probes, with_self, width)
-    for _ in range(effort.hops):
-        hits = materialize(hits, "neighbors")
-        further = materialize(queries.join(_unvisited_leaves(hits, probes), "query_id"), "probes")
-        if further.isEmpty():
-            break
-        both = hits.unionByName(_scan_leaves(members, further, with_self, width))
-        hits, probes = rank_hits(both.drop("rank"), with_self), probes.unionByName(further)
-    return rank_hits(hits.where(F.col("id") != F.col("query_id")).drop("rank", "leaf_id"), ranking)
 
+    def others(hits: DataFrame) -> DataFrame:
+        return rank_hits(hits.where(F.col("id") != F.col("query_id")).drop("rank"), ranking)
+
+    return _search(candidates, queries, with_self, width, effort, others)
 
-def _plan_probes(
-    corpus: DataFrame, queries: DataFrame, ranking: Ranking, width: int, effort: Effort
-) -> tuple[DataFrame, DataFrame]:
-    """The stored members of the leaves, and the stored probes of each query's best leaves."""
+
+def _search(
+    corpus: DataFrame,
+    queries: DataFrame,
+    ranking: Ranking,
+    width: int,
+    effort: Effort,
+    finish: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Search more and more leaves, until the lists that ``finish`` makes of the hits suffice."""
     learned, members = _cut_into_leaves(corpus, width, effort)
 
     # With no leaf empty, k probes are sure to find k candidates.
     used = members.select(F.col("leaf_id").alias("id")).distinct()
     centers = Pinned(learned.frame.join(used, "id"), vector_bytes(width), max_rows=learned.n_rows)
-    n_probes = max(effort.n_probes, ranking.k)
-    log.info("Probing %d of %d leaves for each query", n_probes, centers.n_rows)
+    n_probes, shard_probes = max(effort.n_probes, ranking.k), effort.shard_probes
 
-    best_leaves = Ranking(n_probes, ranking.metric, FINE_DECIMALS)
-    asked = spread_over_cores(queries)
-    probes = probe_leaves(asked, centers, best_leaves, shard_probes=effort.shard_probes)
-    return members, materialize(probes, "probes")
+    def best_probes() -> DataFrame:
+        log.info("Probing %d of %d leaves for each query", n_probes, centers.n_rows)
+        best = Ranking(n_probes, ranking.metric, FINE_DECIMALS)
+        return probe_leaves(spread_over_cores(queries), centers, best, shard_probes=shard_probes)
+
+    probes = materialize(best_probes(), "probes")
+    hits = materialize(_scan_leaves(members, probes, ranking, width), "neighbors")
+
+    def visit(further: DataFrame) -> bool:
+        """Add the hits of further probes, and tell whether there were any such probes."""
+        nonlocal hits, probes
+        further = materialize(further, "probes")
+        if further.isEmpty():
+            return False
+        both = hits.unionByName(_scan_leaves(members, further, ranking, width))
+        hits = materialize(rank_hits(both.drop("rank"), ranking), "neighbors")
+        probes = probes.unionByName(further)
+        return True
+
+    @functools.cache
+    def audited() -> tuple[Pinned, DataFrame]:
+        """A sample of the queries, and its exact lists."""
+        share = _AUDITED_QUERIES / max(queries.count(), 1)
+        sample = Pinned(sample_by_key(queries, "query_id", share, "recall"), vector_bytes(width))
+        return sample, materialize(finish(exact_search(corpus, sample, ranking)), "exact")
+
+    def is_enough() -> bool:
+        sample, exact = audited()
+        found = finish(hits.join(sample.join_side, "query_id", "left_semi"))
+        recall, error = _recall(found, exact, ranking.metric)
+        log.info("Recall is %.3f (standard error %.3f) on %d queries", recall, error, sample.n_rows)
+        return recall - _STANDARD_ERRORS * error >= effort.min_recall
+
+    # Once every leaf has been searched, the hits are exact.
+    while n_probes < centers.n_rows or skips_shards(centers, shard_probes):
+        for _ in range(effort.hops):
+            if not visit(queries.join(_unvisited_leaves(hits, probes), "query_id")):
+                break
+        if effort.min_recall is None or is_enough():
+            break
+        n_probes, shard_probes = 2 * n_probes, shard_probes and 2 * shard_probes
+        visit(_without_visited(best_probes(), probes))
+    return finish(hits.drop("leaf_id"))
+
+
+def _recall(found: DataFrame, exact: DataFrame, metric: str) -> tuple[float, float]:
+    """The mean share of a list that is no worse than the last exact hit, and its standard error."""
+    merit = F.col("score") if metric == DOT else -F.col("score")
+    bars = exact.groupBy("query_id").agg(F.min(merit).alias("bar"), F.count("*").alias("n"))
+    lists = bars.join(found, "query_id", "left").groupBy("query_id")
+    shares = lists.agg((F.count_if(merit >= F.col("bar")) / F.max("n")).alias("share"))
+    mean, deviation, n = shares.agg(F.avg("share"), F.stddev_pop("share"), F.count("*")).first()
+    return (mean, deviation / math.sqrt(n)) if n else (1.0, 0.0)
+
+
+def _without_visited(wider: DataFrame, probes: DataFrame) -> DataFrame:
+    """The ``wider`` probes, less the leaves that their queries have already searched."""
+    keys = ["query_id", "shard"]
+    visits = probes.groupBy(*keys).agg(F.flatten(F.collect_list("leaves")).alias("visited"))
+    fresh = F.coalesce(F.array_except("leaves", "visited"), "leaves")
+    further = wider.join(visits, keys, "left").withColumn("leaves", fresh).drop("visited")
+    return further.where(F.size("leaves") > 0)
 
 
 def _unvisited_leaves(hits: DataFrame, probes: DataFrame) -> DataFrame:

@@ -113,6 +113,29 @@ def test_neighbors_of_neighbors_recover_some_of_what_few_probes_miss(spark):
     assert missed[2] <= missed[1] < missed[0] * 0.75
 
 
+def scattered(n, width, seed=0):
+    """Vectors without clusters, whose neighbors lie in many leaves."""
+    return np.random.default_rng(seed).normal(size=(n, width)).astype(np.float32).astype(float)
+
+
+def test_too_few_leaves_and_shards_are_widened_until_the_recall_holds(spark):
+    points, effort = scattered(2400, 16), {"leaf_size": 4, "n_probes": 16, "shard_probes": 1}
+    assert missed_neighbors(spark, points, 3, **effort) > 0.1
+    assert missed_neighbors(spark, points, 3, min_recall=0.9, **effort) <= 0.1
+
+
+def test_widening_can_go_on_until_nothing_is_missed(spark, either_strategy):
+    effort = {"leaf_size": 32, "n_probes": 4, "min_recall": 1}
+    assert missed_neighbors(spark, scattered(300, 32), 3, **effort) == 0
+
+
+def test_the_default_effort_keeps_its_recall_beyond_its_first_probes(spark):
+    points, asked = scattered(70_000, 64), scattered(100, 64, seed=1)
+    corpus, queries = corpus_of(spark, points), corpus_of(spark, asked).toDF("query_id", "vector")
+    hits = rows_of(approximate_search(corpus, queries, Ranking(10), width=64))
+    assert share_missed(hits, dict(enumerate(asked)), dict(enumerate(points)), 10) <= 0.1
+
+
 @pytest.mark.parametrize("n", [1, 2, 5])
 def test_a_tiny_corpus_lists_all_others(spark, n):
     assert missed_neighbors(spark, clustered(n, 4), 10) == 0
