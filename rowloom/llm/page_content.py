@@ -30,6 +30,7 @@ _BOX_HEADING = re.compile(
 )
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BOXES = frozenset("div section td".split())
+_LAYOUT_BOXES = _BOXES - {"td"}
 _MAX_HEADING_RUNS = 16
 # Outside a marked article, a block is a menu if it has this many linked words for each plain one.
 _MENU_LINK_RATIO = 3
@@ -39,7 +40,12 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-def main_text(tree: PageTree, template: Iterable[int], article_template: Iterable[int]) -> str:
+def main_text(
+    tree: PageTree,
+    template: Iterable[int],
+    article_template: Iterable[int],
+    frequent: Iterable[int] = (),
+) -> str:
     """One page without its site's template and its furniture; only its article if it marks one."""
     roles = _roles(tree)
     furniture = _furniture(tree, roles)
@@ -48,10 +54,65 @@ def main_text(tree: PageTree, template: Iterable[int], article_template: Iterabl
     in_template = _covered(tree, [e for e in tree.elements if e.subtree_hash in recurring])
     if not article:
         links = _covered(tree, [element for element in tree.elements if element.tag == "a"])
-        blocks = _blocks(tree, [not (a or b) for a, b in zip(in_template, furniture)])
+        rest = [not (a or b) for a, b in zip(in_template, furniture)]
+        blocks = _blocks_without_layout(tree, rest, set(frequent), is_article=False)
         return _as_lines(tree, (block for block in blocks if not _is_menu(tree, block, links)))
     own = [inside and not common for inside, common in zip(article, in_template)]
-    return _as_lines(tree, _blocks(tree, article if _is_republished(tree, article, own) else own))
+    if _is_republished(tree, article, own):
+        return _as_lines(tree, _blocks(tree, article))
+    return _as_lines(tree, _blocks_without_layout(tree, own, set(frequent), is_article=True))
+
+
+def _blocks_without_layout(
+    tree: PageTree, wanted: Sequence[bool], frequent: set[int], *, is_article: bool
+) -> Iterable[list[int]]:
+    """The wanted blocks, less those that recur on many pages, though not on most of their host's.
+
+    Stories quote each other just as often, so within the story only whole boxes go, and not
+    paragraphs, headings or table cells. A copy of a story stays whole.
+    """
+    elements = [element for element in tree.elements if element.subtree_hash in frequent]
+    boxes = [element for element in elements if element.tag in _LAYOUT_BOXES]
+    if not any(compress(wanted, _covered(tree, boxes if is_article else elements))):
+        return _blocks(tree, wanted)
+    recurring, in_box = _covered(tree, elements), _covered(tree, boxes)
+    filled = [bool(kept and run and not run.isspace()) for kept, run in zip(wanted, tree.runs)]
+    own = [a and not b for a, b in zip(filled, recurring)]
+    if _is_copy(tree, filled, own, elements):
+        return _blocks(tree, wanted)
+    story = range(len(tree.runs)) if is_article else _story(tree, own)
+    stays = [own[at] or filled[at] and at in story and not in_box[at] for at in range(len(own))]
+    return (block for block in _blocks(tree, wanted) if any(stays[at] for at in block))
+
+
+def _holding_most(
+    tree: PageTree, elements: Iterable[Element], counted: Sequence[bool]
+) -> list[Element]:
+    """The elements that hold over half of the counted text, the innermost first."""
+    sizes = (len(run) if counts else 0 for run, counts in zip(tree.runs, counted))
+    offsets = list(accumulate(sizes, initial=0))
+    return [e for e in elements if 2 * (offsets[e.end] - offsets[e.start]) > offsets[-1]]
+
+
+def _story(tree: PageTree, own: Sequence[bool]) -> range:
+    """Where an unmarked story lies: across the page's own text, and the box with most of that."""
+    positions = list(compress(range(len(own)), own))
+    start, end = positions[0], positions[-1] + 1
+    for box in _holding_most(tree, (e for e in tree.elements if e.tag in _BOXES), own)[:1]:
+        start, end = min(start, box.start), max(end, box.end)
+    return range(start, end)
+
+
+def _is_copy(
+    tree: PageTree, filled: Sequence[bool], own: Sequence[bool], recurring: Sequence[Element]
+) -> bool:
+    """Whether the story itself recurs: all but its headings, or most of it with the headline."""
+    in_heading = _covered(tree, [element for element in tree.elements if element.tag in _HEADINGS])
+    if all(compress(in_heading, own)):
+        return True
+    headlines = _covered(tree, [element for element in recurring if element.tag == "h1"])
+    is_story = any(compress(filled, headlines)) or bool(_holding_most(tree, recurring, filled))
+    return is_story and _is_republished(tree, filled, own)
 
 
 def _is_republished(tree: PageTree, article: Sequence[bool], own: Sequence[bool]) -> bool:

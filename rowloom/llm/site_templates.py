@@ -21,18 +21,23 @@ from rowloom.llm.page_tree import PageTree
 from rowloom.operators.joins import join_dimension, join_stored
 from rowloom.sources.scratch import materialize, materialize_steps
 
+_FLAGS = "template", "article_template", "frequent"
+
 
 @dataclass(frozen=True)
 class Recurrence:
     """On how many of a host's distinct pages a subtree must occur to be part of its template.
 
-    Articles quote each other, so more evidence is asked for inside a marked-up article.
+    Articles quote each other, so more evidence is asked for inside a marked-up article. On a host
+    with several layouts no block may reach a share, so ``many_pages`` are enough at any share,
+    except for the running text of a page's story.
     """
 
     min_pages: int = 3
     min_share: float = 0.5
     min_pages_in_article: int = 4
     min_share_in_article: float = 0.8
+    many_pages: int = 10
 
 
 def host_of(url: Column | str) -> Column:
@@ -48,33 +53,15 @@ def learn_templates(
     url_col: str = "url",
     html_col: str = "html",
 ) -> DataFrame:
-    """A stored table of ``(host, template, article_template)``, the latter two lists of hashes.
+    """A stored table with a row for each ``host`` and recurring ``subtree`` hash.
 
+    The flags ``template``, ``article_template`` and ``frequent`` tell which limits it reaches.
     Pages with the same content count once. Counts are added up before each shuffle, so a large
-    host is spread over all tasks. A host's lists are no longer than its average page has elements,
-    divided by ``min_share``.
+    host is spread over all tasks.
     """
 
     def steps() -> DataFrame:
-        hosted = pages.select(host_of(url_col).alias("host"), F.col(html_col).alias("html"))
-        hashed = hosted.dropna().mapInArrow(_hash_subtrees, "host string, subtrees array<bigint>")
-        distinct = materialize(hashed.where(F.size("subtrees") > 0).distinct(), "subtrees")
-        counts = distinct.select("host", F.explode("subtrees").alias("subtree"))
-        counts = counts.groupBy("host", "subtree").count()
-        totals = distinct.groupBy("host").agg(F.count("*").alias("n_pages"))
-        count, share = F.col("count"), F.col("count") / F.col("n_pages")
-        common = join_dimension(counts.where(count >= recurrence.min_pages), totals, "host")
-        in_article = (count >= recurrence.min_pages_in_article) & (
-            share >= recurrence.min_share_in_article
-        )
-        return (
-            common.where(share >= recurrence.min_share)
-            .groupBy("host")
-            .agg(
-                F.collect_list("subtree").alias("template"),
-                F.collect_list(F.when(in_article, F.col("subtree"))).alias("article_template"),
-            )
-        )
+        return _recurring(_hashed(pages, url_col, html_col), recurrence)
 
     return materialize_steps(pages.sparkSession, steps, "templates")
 
@@ -89,26 +76,44 @@ def extract_main_text(
     """Add each page's main ``text``: its blocks in order, one per line, with single spaces.
 
     ``templates`` is a stored result of ``learn_templates``, by default that of these pages.
-    It is broadcast if it is measured to fit, and joined with salt on the large hosts otherwise.
+    It is joined by host and subtree, so a page gets only its own matches, however many its host
+    has. Both joins broadcast what is measured to fit, and salt their hot keys otherwise.
 
     Null or empty html gives an empty text, and a page of any length is read whole. A page without
     a host has no template and is cleaned by its markup alone. A subtree exactly at a limit counts
     as recurring. Repeated rows each get the same text. Other columns pass through, except one
     named ``text``.
     """
-    if templates is None:
-        templates = learn_templates(pages, url_col=url_col, html_col=html_col)
 
-    def extract(html: pa.Array, template: pa.Array, article_template: pa.Array) -> pa.Array:
+    def steps() -> DataFrame:
+        hashed = materialize(_hashed(pages, url_col, html_col), "hashed")
+        known = _recurring(hashed, Recurrence()) if templates is None else templates
+        return _matches_per_page(hashed, known)
+
+    def extract(html: pa.Array, matches: pa.Array) -> pa.Array:
         texts = (
-            main_text(PageTree(page.as_py() or ""), outer.as_py() or (), inner.as_py() or ())
-            for page, outer, inner in zip(html, template, article_template)
+            main_text(PageTree(page.as_py() or ""), *(lists.as_py() or ((), ())))
+            for page, lists in zip(html, matches)
         )
         return pa.array(texts, pa.string(), size=len(html))
 
-    hosted = pages.select(host_of(url_col).alias("host"), whole_row())
-    text = F.arrow_udf(extract, "string")(F.col("row")[html_col], "template", "article_template")
-    return unpack_row(join_stored(hosted, templates, "host", "left"), text=text)
+    matches = materialize_steps(pages.sparkSession, steps, "matches")
+    keyed = pages.select(_page_key(url_col, html_col), whole_row())
+    text = F.arrow_udf(extract, "string")(F.col("row")[html_col], "matches")
+    return unpack_row(join_stored(keyed, matches, "page", "left"), text=text)
+
+
+def _page_key(url_col: str, html_col: str) -> Column:
+    """Equal for the copies of a page on one host; null without a host or without html."""
+    return F.md5(F.concat(host_of(url_col), F.lit(" "), html_col)).alias("page")
+
+
+def _hashed(pages: DataFrame, url_col: str, html_col: str) -> DataFrame:
+    hosted = pages.select(
+        host_of(url_col).alias("host"), _page_key(url_col, html_col), F.col(html_col).alias("html")
+    )
+    schema = "host string, page string, subtrees array<bigint>"
+    return hosted.dropna(subset=["host", "html"]).mapInArrow(_hash_subtrees, schema)
 
 
 def _hash_subtrees(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,4 +121,30 @@ def _hash_subtrees(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         trees = (PageTree(html.as_py()) for html in batch["html"])
         hashes = [sorted({element.subtree_hash for element in tree.elements}) for tree in trees]
         subtrees = pa.array(hashes, pa.list_(pa.int64()))
-        yield pa.record_batch({"host": batch["host"], "subtrees": subtrees})
+        yield pa.record_batch({"host": batch["host"], "page": batch["page"], "subtrees": subtrees})
+
+
+def _recurring(hashed: DataFrame, recurrence: Recurrence) -> DataFrame:
+    filled = hashed.drop("page").where(F.size("subtrees") > 0)
+    distinct = materialize(filled.distinct(), "subtrees")
+    counts = distinct.select("host", F.explode("subtrees").alias("subtree"))
+    counts = counts.groupBy("host", "subtree").count()
+    totals = distinct.groupBy("host").agg(F.count("*").alias("n_pages"))
+    count, share = F.col("count"), F.col("count") / F.col("n_pages")
+    repeated, frequent = count >= recurrence.min_pages, count >= recurrence.many_pages
+    template = repeated & (share >= recurrence.min_share)
+    in_article = (count >= recurrence.min_pages_in_article) & (
+        share >= recurrence.min_share_in_article
+    )
+    common = join_dimension(counts.where(repeated | frequent), totals, "host")
+    flagged = common.withColumns(dict(zip(_FLAGS, (template, template & in_article, frequent))))
+    return flagged.where(template | frequent).select("host", "subtree", *_FLAGS)
+
+
+def _matches_per_page(hashed: DataFrame, templates: DataFrame) -> DataFrame:
+    """``(page, matches)``: for each flag, those of the page's own subtrees that have it."""
+    key = F.xxhash64("host", "subtree").alias("key")
+    held = hashed.select("host", "page", F.explode("subtrees").alias("subtree")).select("page", key)
+    found = join_dimension(held, templates.select(key, "subtree", *_FLAGS), "key")
+    lists = (F.collect_set(F.when(F.col(flag), F.col("subtree"))) for flag in _FLAGS)
+    return found.groupBy("page").agg(F.array(*lists).alias("matches"))

@@ -37,6 +37,26 @@ def test_what_recurs_on_a_host_goes_from_that_host_only(spark, either_strategy):
     assert texts_of(spark, pages) == stories + [whole.format(story) for story in stories[:2]]
 
 
+def test_each_of_three_layouts_goes_but_quotes_and_copied_stories_stay(spark, either_strategy):
+    frames = {
+        "boxes.example": "<p>Desk {0}</p><div>{1}</div><div>Printed in hall {0}.</div>",
+        "flat.example": "<p>Desk {0}</p>{1}<p>Printed in hall {0}.</p>",
+        "marked.example": "<main><div>Desk {0}</div>{1}<div>Printed in hall {0}.</div></main>",
+    }
+    pages, expected = [], []
+    for host, frame in frames.items():
+        for n in range(30):
+            lines = [f"Title {n}", *["Often quoted."] * (n < 12), prose(20, n)]
+            story = f"<h1>{lines[0]}</h1>" + "".join(f"<p>{line}</p>" for line in lines[1:])
+            pages.append((host, frame.format(n % 3, story)))
+            expected.append("\n".join(lines))
+        for n in range(10):
+            pages.append((host, f"<h1>Copy {n}</h1><div>{prose(30, 99)}</div>"))
+            expected.append(f"Copy {n}\n{prose(30, 99)}")
+    pages.append(("other.example", "<p>Desk 0</p><p>Alone.</p>"))
+    assert texts_of(spark, pages) == [*expected, "Desk 0\nAlone."]
+
+
 def test_copies_of_a_page_count_once(spark):
     stories = [prose(10, n) for n in (0,) * 20 + (1, 2)]
     assert texts_of(spark, [("http://a.example", unmarked(story)) for story in stories]) == stories
