@@ -53,7 +53,7 @@ def split_text(text: str | None, size: int, overlap: int = 0) -> list[str]:
     return [chunk for span in spans if (chunk := span.strip(ASCII_WHITESPACE))]
 
 
-def text_chunks(text: Column, size: int = 500, overlap: int = 0) -> Column:
+def text_chunks(text: Column | str, size: int = 500, overlap: int = 0) -> Column:
     """The array of a text's chunks.
 
     Pieces between boundaries are packed greedily, and a piece that is too long is cut at the next

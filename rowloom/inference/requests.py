@@ -23,7 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType, StringType, StructType
 
 from rowloom.inference.pacing import Pacer, Quota, in_waves
+from rowloom.session import limit_batch_bytes
 
+# A reply can be far larger than its input, so replies are passed on after about this many rows.
+_REPLY_ROWS = 512
 _PAYLOAD = "_payload"
 
 # A batch of rows, and the row numbers of each request within it.
@@ -145,6 +148,18 @@ def _with_replies(
     )
 
 
+def _in_parts(cuts: Iterable[_Cut]) -> Iterator[_Cut]:
+    """The same rows and requests in short batches, each of which ends between two requests."""
+    for batch, members in cuts:
+        start, part = 0, []
+        for rows in members:
+            if rows[0] - start >= _REPLY_ROWS:
+                yield batch[start : rows[0]], part
+                start, part = rows[0], []
+            part.append([row - start for row in rows])
+        yield batch[start:], part
+
+
 def _answer(
     cuts: Iterable[_Cut], service: Service, pacer: Pacer | None = None, apply: Callable = map
 ) -> Iterator[pa.RecordBatch]:
@@ -153,7 +168,7 @@ def _answer(
     # The stage tells the waves apart.
     task = TaskContext.get()
     request_ids = (f"{task.stageId()}-{task.partitionId()}-{n}" for n in itertools.count())
-    for batch, members in cuts:
+    for batch, members in _in_parts(cuts):
         if len(batch):
             send = send or partial(_send, service.connect(), pacer)
             values = batch[_PAYLOAD].to_pylist()
@@ -174,6 +189,7 @@ def call_service(
     (epoch microseconds). An exception or a reply of the wrong length fails only its own request.
     A table that needs several waves of the quota is sent at once; otherwise the result is lazy.
     """
+    limit_batch_bytes(frame.sparkSession)
     grouping = SizedRequests(requests) if isinstance(requests, int) else requests
     n_tasks = quota.n_tasks(frame.sparkSession) if quota else None
     schema = (

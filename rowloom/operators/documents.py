@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowloom.functions.chunks import text_chunks
@@ -37,9 +37,14 @@ def latest_fetches(pages: DataFrame) -> DataFrame:
     return latest_per_key(fetched, ["url"], ["fetched_at", "fetch_id"])
 
 
-def chunk_documents(documents: DataFrame, size: int = PASSAGE_CHARS, overlap: int = 0) -> DataFrame:
-    """One row per chunk of ``text``, numbered from 0 by ``chunk_no``. Blank texts give none."""
-    chunks = F.posexplode(text_chunks(F.col("text"), size, overlap)).alias("chunk_no", "text")
+def chunk_documents(
+    documents: DataFrame, size: int = PASSAGE_CHARS, overlap: int = 0, text: Column | str = "text"
+) -> DataFrame:
+    """One row per chunk of ``text``, numbered from 0 by ``chunk_no``. Blank texts give none.
+
+    A ``text`` that a Python function yields is cut in that function's worker, not in a second one.
+    """
+    chunks = F.posexplode(text_chunks(text, size, overlap)).alias("chunk_no", "text")
     return documents.select(*[name for name in documents.columns if name != "text"], chunks)
 
 
@@ -52,8 +57,7 @@ def embed_passages(
     overlap: int = 0,
 ) -> DataFrame:
     """Replace ``html`` by one embedded row per passage. Without a quota nothing is shuffled."""
-    texts = pages.withColumn("text", page_text(F.col("html"))).drop("html")
-    passages = chunk_documents(texts, size, overlap)
+    passages = chunk_documents(pages, size, overlap, page_text(F.col("html"))).drop("html")
     if quota:
         # A paced job counts its rows first, which would otherwise parse every page twice.
         passages = materialize(passages, "passages")
