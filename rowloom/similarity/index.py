@@ -261,7 +261,8 @@ class VectorIndex:
         ranking = Ranking(settings.n_candidates)
 
         def decoded(members: pa.RecordBatch) -> np.ndarray:
-            return codebooks.decode(unpack_codes(members["codes"]))
+            # Entries are stored in single precision, so nothing is lost.
+            return codebooks.decode(unpack_codes(members["codes"]), np.float32)
 
         column, vectors_of = ("vector", None) if settings.shortlist is None else ("codes", decoded)
         kernel = leaf_scanner(ranking, vectors_of)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from rowloom.functions.numeric import floor_div
 from rowloom.operators.pinned import Pinned
+from rowloom.session import limit_batch_bytes
 from rowloom.similarity.blocks import Batches, Kernel, block_join, tile_join
 from rowloom.similarity.exact import best_of_block, exact_search, hit_batch, hit_schema, type_of
 from rowloom.similarity.matrices import (
@@ -100,6 +101,7 @@ def assign_leaves(
     The leaf is that of the nearest center in the probed shards, the lower on a tie. ``then``
     carries on in the same Python worker and returns rows of ``schema``.
     """
+    limit_batch_bytes(points.sparkSession)
     schema = schema or f"{points.schema.toNullable().toDDL()}, leaf_id int, distance double"
     nearest_one = Ranking(1, SQUARED_L2, FINE_DECIMALS)
     is_routed = skips_shards(centers, shard_probes)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowloom.operators.sampling import sample_by_key
-from rowloom.session import parallelism
+from rowloom.session import limit_batch_bytes, parallelism
 from rowloom.similarity.blocks import Batches, add_up, sum_arrays
 from rowloom.similarity.clustering import fit_block
 from rowloom.similarity.exact import type_of
@@ -37,9 +37,12 @@ class Codebooks:
         books = (book.astype(vectors.dtype) for book in self.books)
         return np.column_stack(list(map(nearest_rows, slices, books))).astype(np.uint8)
 
-    def decode(self, codes: np.ndarray) -> np.ndarray:
+    def decode(self, codes: np.ndarray, dtype: type = np.float64) -> np.ndarray:
         """The approximate vectors: each code's entry, end to end."""
-        return np.hstack([book[column] for book, column in zip(self.books, codes.T)])
+        vectors = np.empty((len(codes), sum(book.shape[1] for book in self.books)), dtype)
+        for part, book, column in zip(np.hsplit(vectors, len(self.books)), self.books, codes.T):
+            part[:] = book[column]
+        return vectors
 
 
 def codebooks_to_frame(spark: SparkSession, codebooks: Codebooks) -> DataFrame:
@@ -69,6 +72,7 @@ def train_codebooks(
     """Learn codebooks by Lloyd ``passes`` over all ``(id, vector)`` rows, from a sampled start."""
     if width % slice_width:
         raise ValueError(f"Slices of {slice_width} components do not divide a width of {width}")
+    limit_batch_bytes(points.sparkSession)
     codebooks = _seed_codebooks(points, n_points, width, slice_width)
     for _ in range(passes if n_points else 0):
         codebooks = _refine_codebooks(spread_over_cores(points), codebooks)

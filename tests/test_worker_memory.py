@@ -4,6 +4,7 @@ All texts and vectors here are made up for the tests.
 """
 
 import itertools
+import tracemalloc
 import weakref
 
 import numpy as np
@@ -14,6 +15,10 @@ from pyspark.sql import functions as F
 from rowloom.inference.models import EmbeddingModel
 from rowloom.operators.documents import embed_passages
 from rowloom.session import BATCH_BYTES_KEY, limit_batch_bytes
+from rowloom.similarity.blocks import add_up
+from rowloom.similarity.matrices import to_lists, to_matrix
+from rowloom.similarity.quantization import Codebooks
+from rowloom.similarity.scoring import DOT, SQUARED_L2, Ranking, best_matches
 from tests.support import physical_plan, rows_of
 
 MB = 1 << 20
@@ -65,3 +70,36 @@ def test_the_vectors_of_passages_are_passed_on_in_parts(fresh):
     assert len(held) == 16_000 and held.max() < 2000 and request_sizes.max() == 16
     assert largest_batch(pages) < 5 * MB
     assert physical_plan(vectors).count("ArrowEvalPython") == 1
+
+
+def traced(action):
+    """The result of ``action()``, and the most bytes that Python and NumPy held for it."""
+    tracemalloc.start()
+    try:
+        return action(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_sums_take_little_more_than_a_row_per_key():
+    random = np.random.default_rng(0)
+    values = random.normal(size=(2000, 768))
+    keys = [random.integers(10 * n, 10 * n + 30, len(values)) for n in range(6)]
+    batches = [pa.record_batch({"id": ids, "sums": to_lists(values)}) for ids in keys]
+    (summed,), peak = traced(lambda: list(add_up(batches)))
+    expected = np.zeros((80, 768))
+    for ids in keys:
+        np.add.at(expected, ids, values)
+    assert np.array_equal(to_matrix(summed.sort_by("id")["sums"]), expected)
+    assert peak < 8 * MB
+
+
+@pytest.mark.parametrize("metric", [DOT, SQUARED_L2])
+def test_codes_decoded_to_half_the_space_score_the_same(metric):
+    random = np.random.default_rng(0)
+    codebooks = Codebooks(tuple(random.normal(size=(8, 256, 4)).astype(np.float32).astype(float)))
+    codes = random.integers(256, size=(40, 8), dtype=np.uint8).repeat(30, axis=0)
+    queries, ranking = random.normal(size=(9, 32)), Ranking(5, metric, 12)
+    narrow, wide = codebooks.decode(codes, np.float32), codebooks.decode(codes)
+    assert 2 * narrow.nbytes == wide.nbytes
+    assert np.array_equal(*(best_matches(queries, rows, ranking) for rows in (narrow, wide)))
