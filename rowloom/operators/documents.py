@@ -12,6 +12,7 @@ from rowloom.inference.embedding import embed_texts
 from rowloom.inference.models import HASHING_MODEL, EmbeddingModel
 from rowloom.inference.pacing import Quota
 from rowloom.operators.ordering import latest_per_key
+from rowloom.session import limit_batch_bytes
 from rowloom.sources.scratch import materialize
 
 PASSAGE_CHARS = 500
@@ -20,6 +21,7 @@ PASSAGES_PER_REQUEST = 16
 
 def pages_to_documents(pages: DataFrame) -> DataFrame:
     """Replace ``html`` by ``title``, ``lang`` and ``text``."""
+    limit_batch_bytes(pages.sparkSession)
     page = F.col("html")
     parts = {"title": page_title(page), "lang": page_language(page), "text": page_text(page)}
     return pages.withColumns(parts).drop("html")
@@ -44,6 +46,7 @@ def chunk_documents(
 
     A ``text`` that a Python function yields is cut in that function's worker, not in a second one.
     """
+    limit_batch_bytes(documents.sparkSession)
     chunks = F.posexplode(text_chunks(text, size, overlap)).alias("chunk_no", "text")
     return documents.select(*[name for name in documents.columns if name != "text"], chunks)
 

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowloom.inference.models import EmbeddingModel
-from rowloom.operators.documents import embed_passages
+from rowloom.operators.documents import chunk_documents, embed_passages
 from rowloom.session import BATCH_BYTES_KEY, limit_batch_bytes
 from rowloom.similarity.blocks import add_up
 from rowloom.similarity.matrices import to_lists, to_matrix
@@ -103,3 +103,10 @@ def test_codes_decoded_to_half_the_space_score_the_same(metric):
     narrow, wide = codebooks.decode(codes, np.float32), codebooks.decode(codes)
     assert 2 * narrow.nbytes == wide.nbytes
     assert np.array_equal(*(best_matches(queries, rows, ranking) for rows in (narrow, wide)))
+
+
+def test_long_documents_are_chunked_a_few_megabytes_at_a_time(fresh):
+    text = F.concat(F.repeat(F.lit("word "), 1950), F.col("id"))
+    documents = fresh.range(2000, numPartitions=1).withColumn("text", text)
+    assert chunk_documents(documents).count() == 2000 * 20
+    assert largest_batch(documents) < 5 * MB
