@@ -32,9 +32,11 @@ from rowloom.similarity.leaves import (
 )
 from rowloom.similarity.matrices import (
     nearest_rows,
+    row_slices,
     squared_lengths,
     to_lists,
     to_matrix,
+    to_ordered_matrix,
     vector_bytes,
 )
 from rowloom.sources.scratch import materialize
@@ -52,19 +54,21 @@ _MAX_EXTENT = 100.0
 def fit_block(points: np.ndarray, weights: np.ndarray, k: int, steps: int = 8) -> np.ndarray:
     """Up to ``k`` centers for one task's distinct, weighted points, by Lloyd's algorithm."""
     if len(points) <= k:
-        return points
+        return points.astype(np.float64)
     # Single precision is twice as fast, and ample once the points are centered and scaled.
-    origin = np.median(points[:: math.ceil(len(points) / _MEDIAN_ROWS)], axis=0)
-    extents = np.abs(points - origin).max(axis=1)
+    origin = np.median(points[:: math.ceil(len(points) / _MEDIAN_ROWS)].astype(np.float64), axis=0)
+    slices = list(row_slices(*points.shape))
+    extents = np.concatenate([np.abs(points[rows] - origin).max(axis=1) for rows in slices])
     scale = np.median(extents) or 1.0
     shrunk = np.maximum(scale, extents / _MAX_EXTENT)[:, None]
-    scaled = ((points - origin) / shrunk).astype(np.float32)
+    scaled = np.empty(points.shape, np.float32)
+    for rows in slices:
+        scaled[rows] = (points[rows] - origin) / shrunk[rows]
     centers = _spread_out(scaled, weights, k)
-    weighted = np.ascontiguousarray(scaled.T * weights)
     for _ in range(steps):
         nearest = nearest_rows(scaled, centers)
         mass = np.bincount(nearest, weights, k)[:, None]
-        sums = np.column_stack([np.bincount(nearest, column, k) for column in weighted])
+        sums = np.column_stack([np.bincount(nearest, column * weights, k) for column in scaled.T])
         np.divide(sums, mass, out=centers, where=mass > 0, casting="same_kind")
     return centers * scale + origin
 
@@ -134,9 +138,10 @@ def _fit_cells(sample: DataFrame, k: int, width: int) -> DataFrame:
         cells = numbered.withColumn("cell", shard_of(leaf)).repartitionById(n_tasks, "cell")
 
     def fit(cell: pa.Table) -> pa.Table:
-        cell = cell.sort_by("id")
+        order = np.argsort(cell["id"].to_numpy(), kind="stable")
         first = cell["cell"][0].as_py() * LEAVES_PER_SHARD
-        vectors, weights = to_matrix(cell["vector"].combine_chunks()), cell["weight"].to_numpy()
+        vectors = to_ordered_matrix(cell["vector"], order)
+        weights = cell["weight"].to_numpy()[order]
         centers = _as_tour(fit_block(vectors, weights, min(LEAVES_PER_SHARD, k - first)))
         ids = np.arange(first, first + len(centers), dtype=np.int32)
         sizes = np.bincount(nearest_rows(vectors, centers), weights, len(centers)).astype(np.int64)

@@ -21,7 +21,7 @@ from rowloom.session import limit_batch_bytes
 from rowloom.similarity.blocks import Batches, Kernel, block_join, tile_join
 from rowloom.similarity.exact import best_of_block, exact_search, hit_batch, hit_schema, type_of
 from rowloom.similarity.matrices import (
-    nearest_rows_screened,
+    NearestCenters,
     row_slices,
     runs_of,
     squared_lengths,
@@ -112,13 +112,20 @@ def assign_leaves(
         assigned = points.join(homes, "id").select(*points.columns, "leaf_id", "distance")
         return assigned if then is iter else assigned.mapInArrow(then, schema)
 
+    # Every block of a task meets the same broadcast centers, which are made ready for the first.
+    ready: tuple[pa.RecordBatch, NearestCenters | None] | None = None
+
     def assign(block: pa.RecordBatch, leaves: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        leaves = leaves.sort_by("id")
+        nonlocal ready
+        if ready is None:
+            leaves = leaves.sort_by("id")
+            ready = leaves, None if is_routed else NearestCenters(to_matrix(leaves["vector"]))
+        leaves, finder = ready
         vectors, positions = to_matrix(block["vector"]), to_matrix(leaves["vector"])
         if is_routed:
             _, nearest = _best_centers(vectors, leaves, nearest_one, shard_probes)
         else:
-            nearest = nearest_rows_screened(vectors, positions)
+            nearest = finder.rows_screened(vectors)
         distances = squared_lengths(vectors - positions[nearest])
         block = block.append_column("leaf_id", leaves["id"].take(nearest))
         yield block.append_column("distance", pa.array(distances))

@@ -16,7 +16,8 @@ from rowloom.inference.models import EmbeddingModel
 from rowloom.operators.documents import chunk_documents, embed_passages
 from rowloom.session import BATCH_BYTES_KEY, limit_batch_bytes
 from rowloom.similarity.blocks import add_up
-from rowloom.similarity.matrices import to_lists, to_matrix
+from rowloom.similarity.clustering import fit_block
+from rowloom.similarity.matrices import to_lists, to_matrix, to_ordered_matrix
 from rowloom.similarity.quantization import Codebooks
 from rowloom.similarity.scoring import DOT, SQUARED_L2, Ranking, best_matches
 from tests.support import physical_plan, rows_of
@@ -110,3 +111,18 @@ def test_long_documents_are_chunked_a_few_megabytes_at_a_time(fresh):
     documents = fresh.range(2000, numPartitions=1).withColumn("text", text)
     assert chunk_documents(documents).count() == 2000 * 20
     assert largest_batch(documents) < 5 * MB
+
+
+def test_fitting_centers_takes_one_working_copy_of_the_points():
+    points = np.random.default_rng(0).normal(size=(8000, 768)).astype(np.float32)
+    weights = np.arange(1.0, len(points) + 1)
+    centers, peak = traced(lambda: fit_block(points, weights, 16, steps=2))
+    assert peak < 1.5 * points.nbytes
+    assert np.array_equal(centers, fit_block(points.astype(float), weights, 16, steps=2))
+
+
+def test_a_column_of_several_chunks_is_ordered_in_its_own_precision():
+    rows, order = np.arange(20, dtype=np.float32).reshape(5, 4), np.array([3, 0, 4, 2, 1])
+    column = to_lists(rows)
+    matrix = to_ordered_matrix(pa.chunked_array([column[:2], column[2:2], column[2:]]), order)
+    assert matrix.dtype == np.float32 and np.array_equal(matrix, rows[order])
