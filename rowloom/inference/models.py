@@ -42,19 +42,24 @@ class ChatModel:
 
 
 class _TokenComponents(dict):
-    """Maps a token to its vector component, remembering a bounded number of tokens."""
+    """Maps a token to its vector component, remembering a bounded number of short tokens."""
 
-    MAX_TOKENS = 500_000
+    # The table is rebuilt by whichever thread fills it, and each thread's heap keeps that space.
+    MAX_TOKENS = 40_000
+    # In a script without spaces a token is a whole paragraph, which hardly ever comes again.
+    MAX_TOKEN_BYTES = 32
 
     def __init__(self, width: int):
         super().__init__()
         self._width = width
 
     def __missing__(self, token: bytes) -> int:
-        if len(self) >= self.MAX_TOKENS:
-            self.clear()
         digest = hashlib.md5(token, usedforsecurity=False).digest()
-        self[token] = component = int.from_bytes(digest[:4]) % self._width
+        component = int.from_bytes(digest[:4]) % self._width
+        if len(token) <= self.MAX_TOKEN_BYTES:
+            if len(self) >= self.MAX_TOKENS:
+                self.clear()
+            self[token] = component
         return component
 
 

@@ -12,8 +12,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from rowloom.inference.models import EmbeddingModel
+from rowloom.inference.models import EmbeddingModel, HashingEmbedder
+from rowloom.inference.pacing import Quota
 from rowloom.operators.documents import chunk_documents, embed_passages
+from rowloom.plans.documents import embed_documents
 from rowloom.session import BATCH_BYTES_KEY, limit_batch_bytes
 from rowloom.similarity.blocks import add_up
 from rowloom.similarity.clustering import fit_block
@@ -126,3 +128,20 @@ def test_a_column_of_several_chunks_is_ordered_in_its_own_precision():
     column = to_lists(rows)
     matrix = to_ordered_matrix(pa.chunked_array([column[:2], column[2:2], column[2:]]), order)
     assert matrix.dtype == np.float32 and np.array_equal(matrix, rows[order])
+
+
+@pytest.mark.parametrize(("n_tokens", "digits"), [(1500, 8), (100, 1000)])
+def test_the_hashing_model_stays_small_over_ever_new_tokens(n_tokens, digits):
+    texts = [" ".join(f"{n}-{m:0{digits}}" for m in range(n_tokens)) for n in range(100)]
+    embed = HashingEmbedder(16)
+    vectors, peak = traced(lambda: embed(texts + texts[:1]))
+    assert peak < 5 * MB
+    assert np.array_equal(vectors[0], vectors[-1])
+
+
+def test_paced_vectors_are_passed_on_in_parts(fresh, tmp_path):
+    documents = fresh.range(6000).withColumn("text", F.col("id").cast("string"))
+    quota = Quota(per_second=100_000, in_flight=1, max_tasks=1)
+    stored = embed_documents(documents, f"{tmp_path}/out", model=counting_model(), quota=quota)
+    held, request_sizes = np.array([vector for (vector,) in rows_of(stored.select("vector"))]).T
+    assert len(held) == 6000 and held.max() < 2000 and set(request_sizes) == {5}
