@@ -37,6 +37,8 @@ LEAVES_PER_SHARD = 256
 SHARD_PROBES = 8
 # Internal rankings need far finer rounding than reported scores.
 FINE_DECIMALS = 12
+# A probe gathers several times as many candidates as it keeps, so only this many search at once.
+_PROBES_AT_ONCE = 8192
 
 
 def shard_of(leaf: Column) -> Column:
@@ -178,15 +180,18 @@ def leaf_scanner(
 
     def scan(members: pa.RecordBatch, probes: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         members = members.sort_by("id")
-        candidates = vectors_of(members) if vectors_of else to_matrix(members["vector"])
-        matches = BestMatches(to_matrix(probes["vector"]), candidates, ranking)
-        visitors = probes["leaves"].value_parent_indices().to_numpy()
-        visits = runs_of(probes["leaves"].flatten().to_numpy())
-        for leaf, rows in runs_of(members["leaf_id"].to_numpy()).items():
-            if leaf in visits:
-                matches.compare(visitors[visits[leaf]], rows)
-        query_rows, member_rows, scores = matches.result()
-        hits = hit_batch(members, probes, query_rows, member_rows, scores)
-        yield hits.append_column("leaf_id", members["leaf_id"].take(member_rows))
+        candidates = vectors_of(members) if vectors_of else to_matrix(members["vector"], None)
+        leaves = runs_of(members["leaf_id"].to_numpy())
+        for start in range(0, len(probes), _PROBES_AT_ONCE):
+            part = probes.slice(start, _PROBES_AT_ONCE)
+            matches = BestMatches(to_matrix(part["vector"]), candidates, ranking)
+            visitors = part["leaves"].value_parent_indices().to_numpy()
+            for leaf, visits in runs_of(part["leaves"].flatten().to_numpy()).items():
+                if leaf in leaves:
+                    matches.compare(visitors[visits], leaves[leaf])
+            query_rows, member_rows, scores = matches.result()
+            del matches
+            hits = hit_batch(members, part, query_rows, member_rows, scores)
+            yield hits.append_column("leaf_id", members["leaf_id"].take(member_rows))
 
     return scan

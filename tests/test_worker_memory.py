@@ -19,6 +19,7 @@ from rowloom.plans.documents import embed_documents
 from rowloom.session import BATCH_BYTES_KEY, limit_batch_bytes
 from rowloom.similarity.blocks import add_up
 from rowloom.similarity.clustering import fit_block
+from rowloom.similarity.leaves import leaf_scanner
 from rowloom.similarity.matrices import to_lists, to_matrix, to_ordered_matrix
 from rowloom.similarity.quantization import Codebooks
 from rowloom.similarity.scoring import DOT, SQUARED_L2, Ranking, best_matches
@@ -145,3 +146,24 @@ def test_paced_vectors_are_passed_on_in_parts(fresh, tmp_path):
     stored = embed_documents(documents, f"{tmp_path}/out", model=counting_model(), quota=quota)
     held, request_sizes = np.array([vector for (vector,) in rows_of(stored.select("vector"))]).T
     assert len(held) == 6000 and held.max() < 2000 and set(request_sizes) == {5}
+
+
+def test_scanning_leaves_takes_no_more_memory_for_more_probes():
+    random = np.random.default_rng(0)
+    vectors = random.integers(-99, 99, size=(40_000, 32)).astype(np.float32)
+    ids = np.arange(len(vectors), dtype=np.int32)
+    members = pa.record_batch({"id": ids, "vector": to_lists(vectors), "leaf_id": ids % 7})[:210]
+    visited = np.argsort(random.random((len(ids), 8)))[:, :3].astype(np.int32)
+    columns = {"query_id": ids, "vector": to_lists(vectors), "leaves": to_lists(visited)}
+    probes, scan = pa.record_batch(columns), leaf_scanner(Ranking(3))
+    _, few = traced(lambda: sum(map(len, scan(members, probes[:10_000]))))
+    _, many = traced(lambda: sum(map(len, scan(members, probes))))
+    assert many < 1.5 * few
+
+    is_met = (visited[:, :, None] == ids[:210] % 7).any(axis=1)
+    scores = np.where(is_met, vectors @ vectors[:210].T, -np.inf)
+    best = np.argsort(-scores, kind="stable")[:, :3]
+    hits = pa.Table.from_batches(scan(members, probes))
+    assert np.array_equal(hits["query_id"], ids.repeat(3))
+    assert np.array_equal(hits["id"], best.ravel())
+    assert np.array_equal(hits["score"], np.take_along_axis(scores, best, 1).ravel())
