@@ -6,6 +6,7 @@ All texts and vectors here are made up for the tests.
 import itertools
 import tracemalloc
 import weakref
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,12 +16,14 @@ from pyspark.sql import functions as F
 from rowloom.inference.models import EmbeddingModel, HashingEmbedder
 from rowloom.inference.pacing import Quota
 from rowloom.operators.documents import chunk_documents, embed_passages
+from rowloom.operators.pinned import Pinned
 from rowloom.plans.documents import embed_documents
 from rowloom.session import BATCH_BYTES_KEY, limit_batch_bytes
 from rowloom.similarity.blocks import add_up
 from rowloom.similarity.clustering import fit_block
+from rowloom.similarity.exact import exact_search
 from rowloom.similarity.leaves import leaf_scanner
-from rowloom.similarity.matrices import to_lists, to_matrix, to_ordered_matrix
+from rowloom.similarity.matrices import to_lists, to_matrix, to_ordered_matrix, vector_bytes
 from rowloom.similarity.quantization import Codebooks
 from rowloom.similarity.scoring import DOT, SQUARED_L2, Ranking, best_matches
 from tests.support import physical_plan, rows_of
@@ -167,3 +170,21 @@ def test_scanning_leaves_takes_no_more_memory_for_more_probes():
     assert np.array_equal(hits["query_id"], ids.repeat(3))
     assert np.array_equal(hits["id"], best.ravel())
     assert np.array_equal(hits["score"], np.take_along_axis(scores, best, 1).ravel())
+
+
+def test_an_exact_search_reads_wide_vectors_a_few_megabytes_at_a_time(fresh):
+    vector = F.array_repeat(F.col("id").cast("double"), 768)
+    corpus = fresh.range(3000, numPartitions=1).withColumn("vector", vector)
+    queries = Pinned(corpus.where("id = 2000").toDF("query_id", "vector"), vector_bytes(768))
+    hits = exact_search(corpus, queries, Ranking(3, SQUARED_L2)).orderBy("rank").collect()
+    assert [(hit.id, hit.score) for hit in hits] == [(2000, 0), (1999, 768), (2001, 768)]
+    assert largest_batch(corpus) < 5 * MB
+
+
+def test_a_search_by_distance_makes_no_full_copy_of_its_vectors():
+    vectors = np.random.default_rng(0).normal(size=(4000, 768))
+    for queries, candidates in ((vectors[:20], vectors), (vectors, vectors[:20])):
+        search = partial(best_matches, queries, candidates, Ranking(1, SQUARED_L2))
+        (_, nearest, distances), peak = traced(search)
+        assert peak < vectors.nbytes
+        assert np.array_equal(nearest[:20], range(20)) and not distances[:20].any()
