@@ -26,6 +26,9 @@ from rowloom.similarity.leaves import leaf_scanner
 from rowloom.similarity.matrices import to_lists, to_matrix, to_ordered_matrix, vector_bytes
 from rowloom.similarity.quantization import Codebooks
 from rowloom.similarity.scoring import DOT, SQUARED_L2, Ranking, best_matches
+from rowloom.sources.vector_lines import read_vector_folder
+from rowloom.streaming.documents import DOCUMENTS_SCHEMA, start_document_export
+from rowloom.streaming.runner import watch_parquet
 from tests.support import physical_plan, rows_of
 
 MB = 1 << 20
@@ -188,3 +191,15 @@ def test_a_search_by_distance_makes_no_full_copy_of_its_vectors():
         (_, nearest, distances), peak = traced(search)
         assert peak < vectors.nbytes
         assert np.array_equal(nearest[:20], range(20)) and not distances[:20].any()
+
+
+@pytest.mark.parametrize(("n_words", "most_held"), [(1, 600), (10_000, 100)])
+def test_a_stream_embeds_a_large_delivery_in_parts(fresh, tmp_path, n_words, most_held):
+    inbox, folder = f"{tmp_path}/inbox", f"{tmp_path}/vectors"
+    text = F.repeat(F.lit("word "), n_words).alias("text")
+    fresh.range(1500, numPartitions=1).toDF("doc_id").select("*", text).write.parquet(inbox)
+    documents = watch_parquet(fresh, inbox, DOCUMENTS_SCHEMA)
+    start_document_export(documents, folder, model=counting_model()).awaitTermination()
+    exported = read_vector_folder(fresh, folder).collect()
+    assert sorted(int(row.id) for row in exported) == list(range(1500))
+    assert max(row.embedding[0] for row in exported) < most_held
